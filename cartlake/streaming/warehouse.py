@@ -1,0 +1,135 @@
+"""Keep customers, locations and the order item fact up to date from streams, in any order of arrival."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from cartlake.analytics.places import ZIP, valid_points
+from cartlake.entities import BATCH, PERSON
+from cartlake.functions.exact import with_plain_numbers
+from cartlake.layers import star
+from cartlake.operators.joins import lookup
+from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED, with_fresh_keys
+from cartlake.operators.survivors import fields_of, latest_rows, newest_first, smallest_rows
+from cartlake.session import run_each
+from cartlake.sources.extracts import Extracts, typed
+from cartlake.sources.scratch import materialize, materialize_measured, scratch_folder
+from cartlake.sources.versions import TableSet
+from cartlake.streaming.increments import add_unseen, drain, fold_in, table_writer
+from cartlake.tables import FACT
+from cartlake.warehouse.history import HEADER_ORDER, History, with_key_if_known
+from cartlake.warehouse.load import IS_REFUSED, loaded_on_batch_date, refused_rows
+
+CUSTOMER_TABLES = {
+    "dim_customer": f"customer_key bigint, customer_id string, {PERSON} string, {ZIP} string, {LAST_LOADED} date"
+}
+LOCATION_TABLES = {
+    "points": f"{ZIP} string, lat double, lng double",
+    "locations": f"{ZIP} string, point_count bigint, lat_sum decimal(38,18), lng_sum decimal(38,18)",
+}
+# The last delivery's seller and product are kept only to choose among later rows of the same date.
+FACT_TABLES = {
+    "fact_order": f"""order_id string, order_item_id bigint, customer_id string, product_id string,
+        seller_id string, order_date_key int, price decimal(12,2), freight_value decimal(12,2),
+        order_status string, {FIRST_LOADED} date, {LAST_LOADED} date, last_seller string, last_product string"""
+}
+FACT_REJECTS = "fact_order_rejects"
+
+
+def customer_writer(customers: DataFrame, folder: str) -> DataStreamWriter:
+    """Upsert customer rows into ``dim_customer``. An older batch never overwrites a newer one."""
+    attributes = [PERSON, ZIP]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        # Keys on offer lie above all stored ones, so the smallest is the one already given.
+        chosen = rows.groupBy("customer_id").agg(
+            F.min("customer_key").alias("customer_key"), F.min(newest_first(LAST_LOADED, attributes)).alias("row")
+        )
+        return chosen.select("customer_key", "customer_id", *fields_of("row", [*attributes, LAST_LOADED]))
+
+    def upsert(tables: TableSet, increment: DataFrame) -> None:
+        rows = increment.dropna(subset="customer_id").withColumnsRenamed({f"customer_{ZIP}": ZIP, BATCH: LAST_LOADED})
+        highest = tables.notes.get("highest_key", 0)
+        keyed = with_fresh_keys(latest_rows(rows, ["customer_id"], LAST_LOADED, attributes), "customer_key", ["customer_id"], highest)
+        offered, seen = materialize_measured(keyed, "customers", highest=F.max("customer_key"))
+        fold_in(tables, "dim_customer", offered, ["customer_id"], newest, LAST_LOADED)
+        tables.notes["highest_key"] = seen["highest"] or highest
+
+    return table_writer(customers, folder, CUSTOMER_TABLES, upsert)
+
+
+def location_writer(geolocation: DataFrame, folder: str) -> DataStreamWriter:
+    """Keep each zip's count and coordinate sums in ``locations``, adding every distinct point once."""
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(ZIP).agg(*(F.sum(name).alias(name) for name in ("point_count", "lat_sum", "lng_sum")))
+
+    def add_points(tables: TableSet, increment: DataFrame) -> None:
+        fresh = add_unseen(tables, "points", valid_points(typed("geolocation", increment)))
+        sums = (f"CAST({axis} AS decimal(38,18)) AS {axis}_sum" for axis in ("lat", "lng"))
+        fold_in(tables, "locations", fresh.selectExpr(ZIP, "1L AS point_count", *sums), [ZIP], totals, ZIP)
+
+    return table_writer(geolocation, folder, LOCATION_TABLES, add_points)
+
+
+def _first_and_last_delivery(rows: DataFrame) -> DataFrame:
+    first = f"min(struct({FIRST_LOADED}, seller_id, product_id, customer_id, order_date_key)) AS first"
+    last = ["last_seller", "last_product", "price", "freight_value", "order_status"]
+    items = rows.groupBy(*FACT.key).agg(F.expr(first), F.min(newest_first(LAST_LOADED, last)).alias("last"))
+    return items.select(*FACT.key, "first.*", *fields_of("last", [LAST_LOADED, *last])).select(*rows.columns)
+
+
+def fact_writer(items: DataFrame, at_rest: Extracts, folder: str) -> DataStreamWriter:
+    """Merge item rows into ``fact_order`` by the daily load's rules, and keep refused rows apart.
+
+    Orders, customers, products and sellers are read from ``at_rest`` once, when the writer is made.
+    """
+    history = History(at_rest)
+    headers = with_key_if_known(star.order_headers(at_rest.typed), history.first_seen("customer", "customer_id"), "customer")
+    # Of an order's rows with a known customer only the smallest can win. The others matter as refusals.
+    headers = headers.withColumn("stranger", F.expr("IF(customer_key IS NULL, customer_id, NULL)"))
+    headers = smallest_rows(headers, [*star.ORDER_IN_BATCH, "stranger"], [*HEADER_ORDER, "customer_key"]).drop("stranger")
+    prepared = (headers, history.first_seen("product", "product_id"), history.first_seen("seller", "seller_id"))
+    headers, products, sellers = run_each(at_rest.spark, lambda rows: materialize(rows, "at-rest"), prepared)
+
+    def merge_items(tables: TableSet, increment: DataFrame) -> None:
+        rows = star.sellable_items(lambda entity: typed(entity, increment))
+        rows = with_key_if_known(with_key_if_known(rows, products, "product"), sellers, "seller")
+        pairs = materialize(lookup(rows, headers, star.ORDER_IN_BATCH, "inner"), "pairs")
+        tables.append(FACT_REJECTS, refused_rows(pairs))
+        accepted = loaded_on_batch_date(pairs.where(f"NOT ({IS_REFUSED})"))
+        offered = accepted.selectExpr("*", "seller_id AS last_seller", "product_id AS last_product")
+        offered = offered.select(*tables[FACT.name].columns)
+        fold_in(tables, FACT.name, offered, FACT.key, _first_and_last_delivery, FACT.clustered_by)
+
+    return table_writer(items, folder, FACT_TABLES, merge_items)
+
+
+def location_centroids(tables: TableSet) -> DataFrame:
+    means = (f"double({axis}_sum) / point_count AS avg_{axis}" for axis in ("lat", "lng"))
+    return tables["locations"].selectExpr(ZIP, "point_count", *means)
+
+
+def streamed_fact(tables: TableSet) -> DataFrame:
+    return with_plain_numbers(tables[FACT.name].drop("last_seller", "last_product"))
+
+
+def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension, with stable keys, after streaming all customer rows."""
+    folder = scratch_folder(spark, "customers")
+    drain(customer_writer(Extracts(spark, data_dir).stream("customer"), folder))
+    return TableSet(spark, folder)["dim_customer"]
+
+
+def stream_location_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zip's mean coordinate over all the distinct points ever streamed."""
+    folder = scratch_folder(spark, "locations")
+    drain(location_writer(Extracts(spark, data_dir).stream("geolocation"), folder))
+    return location_centroids(TableSet(spark, folder))
+
+
+def stream_warehouse_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order item fact after streaming all item rows."""
+    extracts, folder = Extracts(spark, data_dir), scratch_folder(spark, "fact")
+    drain(fact_writer(extracts.stream("order_item"), extracts, folder))
+    return streamed_fact(TableSet(spark, folder))

@@ -1,0 +1,210 @@
+"""The warehouse jobs and views, run on an archive of extracts. Stored tables go to the scratch folder."""
+
+from collections.abc import Iterator
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartlake.entities import BATCH
+from cartlake.functions.exact import with_plain_numbers
+from cartlake.layers.gold import backfill_gold, read_gold
+from cartlake.operators.joins import lookup
+from cartlake.session import report_frame
+from cartlake.sources.extracts import Extracts
+from cartlake.sources.scratch import scratch_folder
+from cartlake.tables import (
+    CREATED_AT,
+    DIM_CUSTOMER,
+    DIM_LOCATION,
+    DIM_PRODUCT,
+    DIM_SELLER,
+    DIM_TIME,
+    FACT,
+    TABLES,
+    Table,
+)
+from cartlake.warehouse import views
+from cartlake.warehouse.addresses import address_history, merge_addresses
+from cartlake.warehouse.constraints import gold_violations, stored_violations
+from cartlake.warehouse.history import SALES, History, backfill_warehouse
+from cartlake.warehouse.load import REFUSALS, LoadResult, Warehouse, load_warehouse
+from cartlake.warehouse.quality import VOLUME_THRESHOLD, check_warehouse, results_frame
+from cartlake.warehouse.recovery import load_with_recovery, recovery_report
+from cartlake.warehouse.repair import repair_fact
+
+# The day from which reports on an archive count recency, unless they are given another.
+REPORT_DATE = date(2025, 4, 1)
+
+
+def gold_of_all_dates(extracts: Extracts, only: str | None = None) -> str:
+    """Build every date's gold snapshot in a scratch folder, and return that folder."""
+    gold_dir = scratch_folder(extracts.spark, "gold")
+    backfill_gold(extracts, gold_dir, only)
+    return gold_dir
+
+
+def _batches(extracts: Extracts, table: Table) -> Iterator[tuple[date, DataFrame]]:
+    """One gold table, date by date. The archive is scanned once, however many dates it has."""
+    gold = read_gold(extracts.spark, gold_of_all_dates(extracts, table.name), table.name)
+    return ((day, gold.where(F.col(BATCH) == day)) for day in extracts.dates())
+
+
+def _loaded_dimension(extracts: Extracts, table: Table) -> DataFrame:
+    warehouse = Warehouse(extracts.spark, scratch_folder(extracts.spark, "warehouse"))
+    warehouse.create_tables()
+    for _, batch in _batches(extracts, table):
+        warehouse.load_dimension(table, batch)
+        warehouse.commit()
+    return warehouse[table.name].drop(CREATED_AT)
+
+
+def warehouse_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension after upserting every batch in turn."""
+    return _loaded_dimension(Extracts(spark, data_dir, ["geolocation"]), DIM_LOCATION)
+
+
+def warehouse_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension after upserting every batch in turn."""
+    return _loaded_dimension(Extracts(spark, data_dir, ["order"]), DIM_TIME)
+
+
+def warehouse_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension after upserting every batch in turn."""
+    return _loaded_dimension(Extracts(spark, data_dir, ["product", "category_translation"]), DIM_PRODUCT)
+
+
+def warehouse_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension after upserting every batch in turn."""
+    return _loaded_dimension(Extracts(spark, data_dir, ["customer"]), DIM_CUSTOMER)
+
+
+def warehouse_dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seller dimension after upserting every batch in turn."""
+    return _loaded_dimension(Extracts(spark, data_dir, ["seller"]), DIM_SELLER)
+
+
+def seller_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's addresses as periods of validity, after merging every batch in turn."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    for day, sellers in _batches(Extracts(spark, data_dir, ["seller"]), DIM_SELLER):
+        merge_addresses(warehouse, sellers, day)
+    return address_history(warehouse)
+
+
+def load_every_date(extracts: Extracts, warehouse_dir: str) -> dict[date, list[LoadResult]]:
+    """Load an archive into a warehouse one date at a time, oldest first."""
+    gold_dir = gold_of_all_dates(extracts)
+    return {day: load_warehouse(extracts.spark, gold_dir, warehouse_dir, day) for day in extracts.dates()}
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every batch in turn, and report what each load did to each table."""
+    loads = load_every_date(Extracts(spark, data_dir), scratch_folder(spark, "warehouse"))
+    counts = ", ".join(f"{name} bigint" for name in LoadResult._fields[1:])
+    rows = [(day, *result) for day, results in loads.items() for result in results]
+    return report_frame(spark, rows, f"{BATCH} date, table_name string, {counts}")
+
+
+def readable_fact(warehouse: Warehouse) -> DataFrame:
+    """The stored fact with each dimension key replaced by the id or zip that it points to."""
+    warehouse.create_tables()
+    fact = warehouse[FACT.name]
+    shown = {link: link.gold_column.removesuffix("_code_prefix") for link in FACT.resolved_links}
+    for link, name in shown.items():
+        dimension = TABLES[link.dimension]
+        ids = warehouse[link.dimension].selectExpr(
+            f"{dimension.surrogate_key} AS {link.column}", f"{dimension.key[0]} AS {name}"
+        )
+        fact = lookup(fact, ids, link.column)
+    plain = [name for name in FACT.attributes if name in FACT.columns]
+    return with_plain_numbers(fact.select(FACT.surrogate_key, *FACT.key, *shown.values(), *plain))
+
+
+def warehouse_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after loading every batch in turn."""
+    warehouse_dir = scratch_folder(spark, "warehouse")
+    load_every_date(Extracts(spark, data_dir), warehouse_dir)
+    return readable_fact(Warehouse(spark, warehouse_dir))
+
+
+def warehouse_fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine and list the fact rows that the loads refuse, each with all its reasons."""
+    quarantine = Warehouse(spark, scratch_folder(spark, "warehouse")).rejects
+    refused = quarantine.replace_slices(History.of_sales(spark, data_dir).refused_deliveries())
+    return with_plain_numbers(refused.select(BATCH, *FACT.key, "customer_id", "product_id", "seller_id", "price", *REFUSALS))
+
+
+def warehouse_stale_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the date keys that stayed frozen at first load, and list what changed."""
+    history = History.of_sales(spark, data_dir)
+    return repair_fact(backfill_warehouse(history.extracts, scratch_folder(spark, "warehouse")), history)
+
+
+def warehouse_late_item_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every batch while holding refused items for a retry, and report what became of each."""
+    extracts = Extracts(spark, data_dir, SALES)
+    gold_dir, warehouse_dir = gold_of_all_dates(extracts), scratch_folder(spark, "warehouse")
+    for day in extracts.dates():
+        load_with_recovery(spark, gold_dir, warehouse_dir, day)
+    return recovery_report(Warehouse(spark, warehouse_dir))
+
+
+def warehouse_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test every gold snapshot against the declared lengths, required columns, keys and links."""
+    gold_dir = gold_of_all_dates(Extracts(spark, data_dir))
+    return gold_violations({name: read_gold(spark, gold_dir, name) for name in TABLES})
+
+
+def _backfilled(spark: SparkSession, data_dir: str) -> Warehouse:
+    return backfill_warehouse(Extracts(spark, data_dir), scratch_folder(spark, "warehouse"))
+
+
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the loaded warehouse against the constraints that a database would have enforced."""
+    return stored_violations(_backfilled(spark, data_dir))
+
+
+def quality_checks(spark: SparkSession, data_dir: str, volume_threshold: int = VOLUME_THRESHOLD) -> DataFrame:
+    """Load the archive and run the seventeen checks on the stored warehouse."""
+    return results_frame(spark, check_warehouse(spark, _backfilled(spark, data_dir).folder, volume_threshold))
+
+
+def refresh_views(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Load the archive, publish the five views, and total each as read under its name."""
+    views.refresh_warehouse_views(spark, _backfilled(spark, data_dir).folder, as_of)
+    totals = (
+        spark.table(name).selectExpr(
+            f"'{name}' AS view_name", "count(*) AS row_count", f"double(coalesce(sum({revenue}), 0)) AS revenue"
+        )
+        for name, revenue in views.VIEWS.items()
+    )
+    return reduce(DataFrame.union, totals)
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders, customers and revenue per purchase month."""
+    return with_plain_numbers(views.revenue_by_month(History.of_sales(spark, data_dir)))
+
+
+def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and customers per customer location, ready for a map."""
+    return with_plain_numbers(views.revenue_by_region(History.of_sales(spark, data_dir, "geolocation")))
+
+
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue, review score and customers per seller and place."""
+    history = History.of_sales(spark, data_dir, "geolocation", "order_review")
+    return with_plain_numbers(views.revenue_by_seller(history))
+
+
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items sold, revenue, review score and mean price per English category."""
+    history = History.of_sales(spark, data_dir, "category_translation", "order_review")
+    return with_plain_numbers(views.revenue_by_category(history))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Every person's recency, frequency and spend, scored in exact fifths of the customer base."""
+    return with_plain_numbers(views.rfm_scores(History.of_sales(spark, data_dir), as_of))

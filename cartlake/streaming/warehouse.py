@@ -87,8 +87,8 @@ def fact_writer(items: DataFrame, at_rest: Extracts, folder: str) -> DataStreamW
     history = History(at_rest)
     headers = with_key_if_known(star.order_headers(at_rest.typed), history.first_seen("customer", "customer_id"), "customer")
     # Of an order's rows with a known customer only the smallest can win. The others matter as refusals.
-    headers = headers.withColumn("stranger", F.expr("IF(customer_key IS NULL, customer_id, NULL)"))
-    headers = smallest_rows(headers, [*star.ORDER_IN_BATCH, "stranger"], [*HEADER_ORDER, "customer_key"]).drop("stranger")
+    winners = smallest_rows(headers.dropna(subset="customer_key"), star.ORDER_IN_BATCH, [*HEADER_ORDER, "customer_key"])
+    headers = winners.unionByName(headers.where("customer_key IS NULL"))
     prepared = (headers, history.first_seen("product", "product_id"), history.first_seen("seller", "seller_id"))
     headers, products, sellers = run_each(at_rest.spark, lambda rows: materialize(rows, "at-rest"), prepared)
 

@@ -1,79 +1,104 @@
 """Who the buyers are, whether they come back, and how their standing changes."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.analytics.subjects import people
 from cartlake.entities import IS_DELIVERED, PERSON, PURCHASED
+from cartlake.frames import union_all
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.operators.components import component_roots
 from cartlake.operators.joins import lookup
-from cartlake.session import run_each
+from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize
 from cartlake.tables import Star
-from cartlake.warehouse.history import SALES, History
-from cartlake.warehouse.queries import REPORT_DATE
+from cartlake.warehouse.history import REPORT_DATE, SALES, History
 from cartlake.warehouse.views import rfm_scores
 
 
-def people(extracts: Extracts, *columns: str) -> DataFrame:
-    """The current customers whose person is known."""
-    return extracts.current("customer", PERSON, *columns).dropna(subset=PERSON)
-
-
 def segment_moves(spark: SparkSession, before: Star, after: Star) -> DataFrame:
-    """How many people went from each RFM segment to each other, 'none' where they were absent."""
+    """How many people went from each RFM segment to each other between two states of a warehouse."""
     old, new = run_each(spark, lambda star: rfm_scores(star, REPORT_DATE), (before, after))
-    sides = old.selectExpr(PERSON, "rfm_segment AS old", "NULL AS new", "-monetary AS change").union(
-        new.selectExpr(PERSON, "NULL", "rfm_segment", "monetary")
+    sides = [
+        old.selectExpr(PERSON, "rfm_segment AS old", "-monetary AS change"),
+        new.selectExpr(PERSON, "rfm_segment AS new", "monetary AS change"),
+    ]
+    # Grouping, unlike a join, also brings together the two rows of the null person.
+    moves = (
+        union_all(sides)
+        .groupBy(PERSON)
+        .agg(
+            F.expr("coalesce(max(old), 'none') AS from_segment"),
+            F.expr("coalesce(max(new), 'none') AS to_segment"),
+            F.expr("sum(change) AS change"),
+        )
     )
-    moves = sides.groupBy(PERSON).agg(
-        F.expr("coalesce(max(old), 'none') AS from_segment"),
-        F.expr("coalesce(max(new), 'none') AS to_segment"),
-        F.expr("sum(change) AS change"),
+    return moves.groupBy("from_segment", "to_segment").agg(
+        F.count("*").alias("people"), F.sum("change").alias("monetary_change")
     )
-    return moves.groupBy("from_segment", "to_segment").agg(F.count("*").alias("people"), F.sum("change").alias("monetary_change"))
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the newest load moved people between recency, frequency and spend segments."""
+    """How the newest load moved people between recency, frequency and spend segments.
+
+    One row per pair of segments before and after that load, with the people who made the move and
+    the change in their spend. Someone who is absent on one side has the segment 'none' there.
+    """
     extracts = Extracts(spark, data_dir, SALES)
-    newest = max(extracts.dates(), default=date.today())
+    newest = max(extracts.dates(), default=REPORT_DATE)
     return with_plain_numbers(segment_moves(spark, History(extracts.before(newest)), History(extracts)))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's first-time buyers, and count how many have an order delivered in later months."""
+    """Follow each month's first-time buyers, and count how many buy again in later months.
+
+    Only delivered orders count, under the month of their purchase. One row per cohort and number
+    of months since, where anyone ordered; ``retention`` is the share of the cohort that did.
+    """
     extracts = Extracts(spark, data_dir)
     orders = extracts.current("order", "customer_id", "order_status", PURCHASED).where(IS_DELIVERED).dropna()
     # Both windows run over months, of one person and then of one cohort.
-    months = lookup(orders, people(extracts), "customer_id", "inner").groupBy(
-        PERSON, F.trunc(F.to_date(PURCHASED), "month").alias("month")
-    )
     cohorts = (
-        months.count()
+        lookup(orders, people(extracts), "customer_id", "inner")
+        .groupBy(PERSON, F.trunc(F.to_date(PURCHASED), "month").alias("month"))
+        .count()
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON)))
-        .withColumn("months_since", F.expr("(year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month)"))
-        .groupBy("cohort_month", "months_since")
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count("*").alias("active_people"), F.sum("count").alias("order_count"))
     )
+    # Everyone is active in their first month, so that month's count is the largest.
     sized = cohorts.withColumn("cohort_size", F.max("active_people").over(Window.partitionBy("cohort_month")))
     return sized.withColumn("retention", F.col("active_people") / F.col("cohort_size"))
 
 
-def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite person ids that ever shared a customer id, directly or in a chain, as merged accounts do."""
-    seen = Extracts(spark, data_dir).text("customer").select("customer_id", PERSON).dropna(subset=PERSON).distinct()
-    # Linking every person of a customer id to its smallest one connects them without forming all pairs.
+def _identity_links(customers: DataFrame) -> DataFrame:
+    """Each person with the ``anchor``, the smallest person, of every customer id that it occurs with.
+
+    Linking to an anchor connects the persons of an id without forming all pairs. ``ids`` counts the
+    customer ids that the person itself anchors, so each id counts once in its group.
+    """
+    seen = customers.select("customer_id", PERSON).dropna(subset=PERSON).distinct()
     anchors = seen.dropna().groupBy("customer_id").agg(F.min(PERSON).alias("anchor"))
-    links = materialize(
-        lookup(seen, anchors, "customer_id").groupBy(PERSON, "anchor").agg(F.expr(f"count_if({PERSON} = anchor) AS ids")),
-        "links",
-    )
+    anchored = lookup(seen, anchors, "customer_id")
+    return anchored.groupBy(PERSON, "anchor").agg(F.expr(f"count_if({PERSON} = anchor) AS ids"))
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite person ids that ever shared a customer id, directly or in a chain, as merged accounts do.
+
+    One row per person id of any batch. Its group is named after its smallest member, and comes
+    with its number of person ids and of customer ids.
+    """
+    links = materialize(_identity_links(Extracts(spark, data_dir).text("customer")), "links")
     roots = component_roots(links, PERSON, "anchor").withColumnRenamed("node", PERSON)
-    members = links.groupBy(PERSON).agg(F.sum("ids").alias("ids")).join(roots, PERSON, "left")
-    members = members.withColumn("group_id", F.coalesce("root", PERSON))
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("ids").alias("customer_count"))
+    members = (
+        links.groupBy(PERSON)
+        .agg(F.sum("ids").alias("ids"))
+        .join(roots, PERSON, "left")
+        .withColumn("group_id", F.coalesce("root", PERSON))
+    )
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.sum("ids").alias("customer_count")
+    )
     return lookup(members, groups, "group_id").select(PERSON, "group_id", "group_size", "customer_count")

@@ -1,24 +1,29 @@
 """Answers from mergeable sketches, whose size does not depend on the number of rows."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.analytics.customers import people
+from cartlake.analytics.subjects import people
 from cartlake.entities import BATCH, CATEGORY, PERSON, PURCHASED
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
-from cartlake.warehouse.history import History
-from cartlake.warehouse.queries import REPORT_DATE
+from cartlake.sources.versions import TableSet
+from cartlake.warehouse.history import REPORT_DATE, History
 from cartlake.warehouse.views import rfm_measures, rfm_orderings
 
+BUYER_SKETCHES = "buyer_sketches"
+
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 10_000
+PRICE_PERCENTS = (25, 50, 75, 95)
+FIFTHS = (0.2, 0.4, 0.6, 0.8)
 # Counting this many values at a time keeps a count's error below 0.1% of all rows.
 TRACKED_VALUES = 4_000
 # A value is reported from this share on: safely below 1%, and safely above 0.5%.
@@ -34,8 +39,10 @@ def store_buyer_sketches(extracts: Extracts, folder: str) -> DataFrame:
         # Hashed first, because the sketch would ignore an id that is empty text.
         .agg(F.count("*").alias("orders"), F.hll_sketch_agg(F.xxhash64(PERSON), SKETCH_BITS).alias("buyers"))
     )
-    sketches.write.mode("overwrite").parquet(folder)
-    return extracts.spark.read.schema(sketches.schema).parquet(folder)
+    tables = TableSet(extracts.spark, folder)
+    tables.replace(BUYER_SKETCHES, sketches)
+    tables.commit()
+    return tables[BUYER_SKETCHES]
 
 
 def combine_buyer_sketches(sketches: DataFrame) -> DataFrame:
@@ -46,51 +53,74 @@ def combine_buyer_sketches(sketches: DataFrame) -> DataFrame:
         sketches.selectExpr("*", periods)
         .selectExpr("period", scopes, "orders", "buyers")
         .groupBy("period", "all_states", "customer_state")
-        .agg(F.sum("orders").alias("order_count"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"))
+        .agg(
+            F.sum("orders").alias("order_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
+        )
     )
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct buyers for months, years and all time from stored monthly sketches."""
-    return combine_buyer_sketches(store_buyer_sketches(Extracts(spark, data_dir), scratch_folder(spark, "sketches")))
+def approx_distinct_buyers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Estimate distinct buyers for months, years and all time from stored monthly sketches.
+
+    One row per period ('2024-03', '2024' or 'all') and customer state, and one per period for all
+    states together. Distinct counts cannot be added up, but their sketches, kept in ``store_dir``,
+    can: a buyer of several months or states counts once. Order counts are exact.
+    """
+    folder = store_dir or scratch_folder(spark, "sketches")
+    return combine_buyer_sketches(store_buyer_sketches(Extracts(spark, data_dir), folder))
 
 
 def approx_customer_rfm(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Score people against approximate cut points. There is no sort, and equal values get equal scores."""
-    measures = rfm_measures(History.of_sales(spark, data_dir), as_of).drop("last_order_date")
+    """Score every person from 1 (best) to 5 against approximate cut points of recency, frequency and spend.
+
+    The measures are exact. Unlike exact fifths this needs no sort, and equal values always get
+    equal scores, so groups may be uneven or empty.
+    """
+    measures = rfm_measures(History.of_archive(spark, data_dir), as_of).drop("last_order_date")
     orderings = {score: value.cast("double") for score, value in rfm_orderings().items()}
-    fifths = (F.percentile_approx(value, [0.2, 0.4, 0.6, 0.8], QUANTILE_ACCURACY) for value in orderings.values())
+    sketches = (F.percentile_approx(value, FIFTHS, QUANTILE_ACCURACY) for value in orderings.values())
     scores = {
         score: sum(((value > cut).cast("int") for cut in cuts or ()), F.lit(1))
-        for (score, value), cuts in zip(orderings.items(), measures.agg(*fifths).first())
+        for (score, value), cuts in zip(orderings.items(), measures.agg(*sketches).first())
     }
     return with_plain_numbers(measures.withColumns(scores))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each category's price quartiles and 95th percentile, for price bands and outlier limits."""
+    """Estimate each category's price quartiles and 95th percentile, for price bands and outlier limits.
+
+    One row per source category of the current items, unknown products forming the null category.
+    Each quantile is a price that occurs; the count, minimum and maximum are exact.
+    """
     extracts = Extracts(spark, data_dir)
     items = with_plain_numbers(extracts.current("order_item", "product_id", "price").where("price >= 0"))
-    percents = (25, 50, 75, 95)
-    quantiles = F.percentile_approx("price", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("price", [percent / 100 for percent in PRICE_PERCENTS], QUANTILE_ACCURACY)
     return (
         lookup(items, extracts.current("product", CATEGORY), "product_id")
         .groupBy(CATEGORY)
         .agg(
             F.count("*").alias("item_count"),
             F.min("price").alias("min_price"),
-            *(quantiles[position].alias(f"p{percent}") for position, percent in enumerate(percents)),
+            *(quantiles[position].alias(f"p{percent}") for position, percent in enumerate(PRICE_PERCENTS)),
             F.max("price").alias("max_price"),
         )
     )
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sellers and products with about 1% or more of a batch's item rows. Only sketches are shuffled."""
-    cells = Extracts(spark, data_dir).text("order_item").unpivot(BATCH, ["seller_id", "product_id"], "key_column", "value")
-    leaders = F.expr(f"approx_top_k(value, {int(1 / HEAVY_SHARE) * 2}, {TRACKED_VALUES}) AS leaders")
+    """The sellers and products that dominate a batch's item rows, found without counting every key.
+
+    One row per ingestion date, key column and value. Every value with 1% of the rows is listed and
+    none with less than 0.5%. Only sketches are shuffled, so this is a cheap warning of skew.
+    """
+    items = Extracts(spark, data_dir).text("order_item")
+    # No more values than this can reach the share, even with their counts overestimated.
+    most = ceil(2 / HEAVY_SHARE)
+    leaders = F.expr(f"approx_top_k(value, {most}, {TRACKED_VALUES}) AS leaders")
     return (
-        cells.dropna()
+        items.unpivot(BATCH, ["seller_id", "product_id"], "key_column", "value")
+        .dropna()
         .groupBy(BATCH, "key_column")
         .agg(F.count("*").alias("total_rows"), leaders)
         .selectExpr("*", "inline(leaders) AS (key_value, approx_rows)")

@@ -1,49 +1,42 @@
-"""Deliveries, backlogs and freight."""
+"""Deliveries, backlogs and freight. A shipment is one seller's part in an order."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.analytics.places import with_distance
+from cartlake.analytics.subjects import completed_orders, shipments
+from cartlake.entities import APPROVED, CARRIED, DELIVERED, HAS_VALID_AMOUNTS, PURCHASED
 from cartlake.functions.dates import days_between
 from cartlake.functions.exact import share
-from cartlake.analytics.places import with_distance
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts
-from cartlake.entities import APPROVED, CARRIED, DELIVERED, HAS_VALID_AMOUNTS, IS_DELIVERED, PROMISED, PURCHASED
 
 BAND_KM = 250
-
-
-def shipments(extracts: Extracts) -> DataFrame:
-    """Each seller's part in an order: the distinct order and seller ids of the current items."""
-    return extracts.current("order_item", "seller_id").select("order_id", "seller_id").dropna().distinct()
-
-
-def completed_orders(extracts: Extracts) -> DataFrame:
-    """Delivered orders with all three of their times, and whether they arrived ``late``."""
-    orders = extracts.current("order", "customer_id", "order_status", PURCHASED, DELIVERED, PROMISED)
-    timed = orders.where(IS_DELIVERED).dropna(subset=[PURCHASED, DELIVERED, PROMISED])
-    return timed.withColumn("late", days_between(PROMISED, DELIVERED) > 0)
+UNKNOWN_BAND = -1
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery days and broken promises on every route from a seller's state to a customer's."""
+    """Delivery days and broken promises on every route from a seller's state to a customer's.
+
+    One row per route, null standing for an unknown state. It counts the shipments of delivered
+    orders, and those that arrived after the promised day, and gives the mean, the exact median and
+    the exact 90th percentile of the calendar days from purchase to delivery.
+    """
     extracts = Extracts(spark, data_dir)
     orders = completed_orders(extracts).where(f"{DELIVERED} >= {PURCHASED}")
-    orders = orders.withColumn("days", days_between(PURCHASED, DELIVERED))
     orders = lookup(orders, extracts.current("customer", "customer_state"), "customer_id")
     parcels = lookup(shipments(extracts), extracts.current("seller", "seller_state"), "seller_id")
     route = ["seller_state", "customer_state"]
     # Exact percentiles come from a histogram, which has one row per number of days however busy the route.
     histogram = (
         lookup(parcels, orders, "order_id", "inner")
-        .groupBy(*route, "days")
+        .groupBy(*route, days_between(PURCHASED, DELIVERED).alias("days"))
         .agg(F.count("*").alias("parcels"), F.count_if("late").alias("late"))
     )
     on_route = Window.partitionBy(*route)
     return (
-        histogram.withColumns(
-            {"so_far": F.sum("parcels").over(on_route.orderBy("days")), "total": F.sum("parcels").over(on_route)}
-        )
+        histogram.withColumn("so_far", F.sum("parcels").over(on_route.orderBy("days")))
+        .withColumn("total", F.sum("parcels").over(on_route))
         .groupBy(*route)
         .agg(
             F.expr("sum(parcels) AS shipments"),
@@ -56,7 +49,12 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day on which it changes, how many approved orders a seller has yet to hand to the carrier."""
+    """How many approved orders each seller has yet to hand to the carrier, day by day.
+
+    A shipment opens on its approval day and closes on its carrier day. Canceled and unavailable
+    orders do not count, nor do those that closed before they opened. One row per seller and day on
+    which a shipment opens or closes, with the ``backlog`` at the end of that day.
+    """
     extracts = Extracts(spark, data_dir)
     spans = (
         extracts.current("order", "order_status", APPROVED, CARRIED)
@@ -64,21 +62,29 @@ def seller_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("order_id", f"date({APPROVED}) AS opens", f"date({CARRIED}) AS closes")
         .where("opens <= coalesce(closes, opens)")
     )
-    events = lookup(shipments(extracts), spans, "order_id", "inner").selectExpr(
-        "seller_id", "stack(2, opens, 1, 0, closes, 0, 1) AS (event_date, opened, closed)"
+    days = (
+        lookup(shipments(extracts), spans, "order_id", "inner")
+        .selectExpr("seller_id", "stack(2, opens, 1, 0, closes, 0, 1) AS (event_date, opened, closed)")
+        .dropna()
+        .groupBy("seller_id", "event_date")
+        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
     )
     # The running sum is over a seller's days, not over its shipments.
-    days = events.dropna().groupBy("seller_id", "event_date")
-    backlog = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy("seller_id").orderBy("event_date"))
-    return days.agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")).withColumn("backlog", backlog)
+    so_far = Window.partitionBy("seller_id").orderBy("event_date")
+    return days.withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(so_far))
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freight charges per band of distance between seller and customer. Band -1 is the unknown distance."""
+    """Freight charges per 250 km band of great-circle distance between seller and customer.
+
+    One row per band, named by its lower end; band -1 holds the items of unknown distance.
+    ``freight_ratio`` is the band's total freight over its total price.
+    """
     extracts = Extracts(spark, data_dir)
     items = extracts.current("order_item", "seller_id", "price", "freight_value").where(HAS_VALID_AMOUNTS)
     items = with_distance(extracts, lookup(items, extracts.current("order", "customer_id"), "order_id"))
-    return items.groupBy(F.expr(f"coalesce(int(km / {BAND_KM}) * {BAND_KM}, -1) AS band_km")).agg(
+    band = F.expr(f"coalesce(int(km / {BAND_KM}) * {BAND_KM}, {UNKNOWN_BAND}) AS band_km")
+    return items.groupBy(band).agg(
         F.count("*").alias("item_count"),
         F.avg("km").alias("avg_km"),
         share(F.sum("freight_value"), F.count("*")).alias("avg_freight"),

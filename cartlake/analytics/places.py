@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.entities import ZIP
 from cartlake.functions.geo import folded_place_name, great_circle_km
 from cartlake.operators.joins import lookup
 from cartlake.operators.nearest import nearest_sites
@@ -10,37 +11,45 @@ from cartlake.operators.ranking import exact_medians
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize
 
-ZIP = "zip_code_prefix"
+PARTIES = ("customer", "seller")
+
+# A point is a stray when either coordinate is farther than this from its zip's median.
 STRAY_DEGREES = 1
 
 
-def valid_points(geolocation: DataFrame) -> DataFrame:
-    """The distinct typed points that lie on the globe: a zip prefix, ``lat`` and ``lng``."""
+def on_the_globe(geolocation: DataFrame) -> DataFrame:
+    """The typed address rows that have a zip prefix and a possible ``lat`` and ``lng``."""
     points = geolocation.selectExpr(ZIP, "geolocation_lat AS lat", "geolocation_lng AS lng")
-    return points.where(f"{ZIP} IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180").distinct()
+    return points.where(f"{ZIP} IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180")
 
 
 def zip_positions(extracts: Extracts) -> DataFrame:
-    """Each zip prefix's position: the mean of its valid points over all batches."""
-    zips = valid_points(extracts.typed("geolocation")).groupBy(ZIP)
+    """Each zip prefix's position: the mean of its distinct points over all batches."""
+    zips = on_the_globe(extracts.typed("geolocation")).distinct().groupBy(ZIP)
     return zips.agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
 
 
 def with_distance(extracts: Extracts, rows: DataFrame) -> DataFrame:
-    """Add the ``customer_state`` and the ``km`` between each row's seller and customer, null if unknown."""
-    positions = materialize(zip_positions(extracts), "positions")
-    for party, more in (("customer", ["customer_state"]), ("seller", [])):
-        located = positions.toDF(f"{party}_{ZIP}", f"{party}_lat", f"{party}_lng")
-        homes = lookup(extracts.current(party, f"{party}_{ZIP}", *more), located, f"{party}_{ZIP}")
-        rows = lookup(rows, homes, f"{party}_id")
-    return rows.withColumn("km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
+    """Add the ``km`` between the zips of each row's seller and customer, null if either is unknown."""
+    positions, located = materialize(zip_positions(extracts), "positions"), rows
+    for party in PARTIES:
+        own_zip = f"{party}_{ZIP}"
+        own_positions = positions.toDF(own_zip, f"{party}_lat", f"{party}_lng")
+        homes = lookup(extracts.current(party, own_zip), own_positions, own_zip, "inner")
+        located = lookup(located, homes, f"{party}_id")
+    km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
+    return located.select(*rows.columns, km.alias("km"))
 
 
 def nearest_seller_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every customer zip, the nearest zip that has a seller. Long distances reveal poorly served areas."""
+    """For every customer zip, the nearest zip that has a seller. Long distances reveal poorly served areas.
+
+    One row per customer zip with a known position: the seller zip at the least great-circle
+    distance, however far and the smallest on ties, and the current customers and sellers of the two.
+    """
     extracts = Extracts(spark, data_dir)
     zips = zip_positions(extracts)
-    for party in ("customer", "seller"):
+    for party in PARTIES:
         residents = extracts.current(party, f"{party}_{ZIP}").groupBy(F.col(f"{party}_{ZIP}").alias(ZIP))
         zips = zips.join(residents.agg(F.count("*").alias(f"{party}_count")), ZIP, "left")
     zips = materialize(zips, "zips")
@@ -54,15 +63,18 @@ def nearest_seller_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def _agreed_cities(geolocation: DataFrame) -> DataFrame:
     # Spellings are counted before they are folded, so each is folded once per zip.
     spellings = geolocation.dropna(subset=ZIP).groupBy(ZIP, "city").count()
-    names = spellings.withColumn("city", folded_place_name("city")).groupBy(ZIP, "city").agg(F.sum("count").alias("votes"))
+    folded = spellings.withColumn("city", folded_place_name("city"))
+    names = folded.groupBy(ZIP, "city").agg(F.sum("count").alias("votes"))
     return names.groupBy(ZIP).agg(F.expr("min(struct(city IS NULL, -votes, city)).city AS city"))
 
 
 def _robust_centres(points: DataFrame) -> DataFrame:
-    coordinates = points.selectExpr(ZIP, "stack(2, 'lat', lat, lng, 'lng', lng, lat) AS (axis, degrees, across)")
-    medians = exact_medians(coordinates, [ZIP, "axis"], "degrees", tie_break="across")
+    # Both axes go through one sort. The other coordinate tells a zip's points apart.
+    axes = "stack(2, 'lat', lat, lng, 'lng', lng, lat) AS (axis, degrees, across)"
+    medians = exact_medians(points.selectExpr(ZIP, axes), [ZIP, "axis"], "degrees", tie_break="across")
     centres = medians.groupBy(ZIP).agg(
-        *(F.expr(f"max(IF(axis = '{axis}', median, NULL)) AS median_{axis}") for axis in ("lat", "lng"))
+        F.expr("max(IF(axis = 'lat', median, NULL)) AS median_lat"),
+        F.expr("max(IF(axis = 'lng', median, NULL)) AS median_lng"),
     )
     is_stray = f"greatest(abs(lat - median_lat), abs(lng - median_lng)) > {STRAY_DEGREES}"
     return (
@@ -73,9 +85,14 @@ def _robust_centres(points: DataFrame) -> DataFrame:
 
 
 def location_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each zip its most common city spelling, and a median centre that far-off points cannot move."""
+    """Give each zip its most common city spelling, and a median centre that far-off points cannot move.
+
+    One row per zip prefix of any batch. City names are compared without case, accents and hyphens.
+    The centre is the exact median of the zip's distinct points on the globe, and ``stray_points``
+    counts those more than a degree away from it.
+    """
     geolocation = Extracts(spark, data_dir).typed("geolocation")
-    centres = _robust_centres(materialize(valid_points(geolocation), "points"))
+    centres = _robust_centres(materialize(on_the_globe(geolocation).distinct(), "points"))
     return (
         _agreed_cities(geolocation)
         .join(centres, ZIP, "left")

@@ -1,4 +1,7 @@
-"""What is bought together: product pairs, the network they form, and sets of categories."""
+"""What is bought together: product pairs, the network they form, and sets of categories.
+
+A basket is the set of products among an order's current items; several units count once.
+"""
 
 from fractions import Fraction
 from math import ceil
@@ -7,25 +10,39 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.analytics.subjects import ordered_products
 from cartlake.entities import CATEGORY
+from cartlake.frames import empty_frame
 from cartlake.operators.baskets import describe_members, neighbour_counts, repeated_pairs
 from cartlake.operators.joins import lookup
-from cartlake.session import empty_frame
+from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize, materialize_measured
 
 DAMPING = 0.85
+# Scores are written down after this many iterations, which bounds the plan and the work lost to a failure.
+ITERATIONS_PER_TABLE = 4
+
+
+def _basket_members(extracts: Extracts) -> DataFrame:
+    return materialize(ordered_products(extracts).distinct(), "members")
 
 
-def _ordered_products(extracts: Extracts) -> DataFrame:
-    return extracts.current("order_item", "product_id").select("order_id", "product_id").dropna()
+def _count_baskets(members: DataFrame) -> int:
+    return members.select("order_id").distinct().count()
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share at least two orders, with confidence and lift for cross-selling."""
-    members = materialize(_ordered_products(Extracts(spark, data_dir)).distinct(), "members")
-    all_baskets = members.select("order_id").distinct().count()
-    return repeated_pairs(materialize(describe_members(members), "described")).selectExpr(
+    """Pairs of products that share at least two orders, with confidence and lift for cross-selling.
+
+    One row per pair, the smaller id first. Baskets of every size count. Confidence is the share of
+    one product's baskets that hold the other; a lift above 1 means more often than by chance.
+    """
+    members = _basket_members(Extracts(spark, data_dir))
+    described, all_baskets = run_together(
+        spark, lambda: materialize(describe_members(members), "described"), lambda: _count_baskets(members)
+    )
+    return repeated_pairs(described).selectExpr(
         "*",
         "together / baskets_a AS confidence_ab",
         "together / baskets_b AS confidence_ba",
@@ -33,58 +50,73 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Weighted PageRank of products, two being linked once for every order that they share.
+def _spokes(members: DataFrame) -> DataFrame:
+    """The connections between products and hubs that stand in for the links between products.
 
-    The links are never listed. Products pour their share into their orders and take back each
-    order's total, so an iteration is linear in the items. What a product thereby takes back from
-    itself is cancelled by one more hub, its own, with a negative weight.
+    Each order is a hub. Products pour their share into their hubs and take back each hub's total,
+    so the links are never listed and an iteration is linear in the items. What a product thereby
+    takes back from itself is cancelled by one more hub, its own, with a negative weight.
     """
-    members = materialize(_ordered_products(Extracts(spark, data_dir)).distinct(), "members")
-    shared = members.groupBy("order_id").count().where("count > 1")
-    members, seen = materialize_measured(
-        describe_members(lookup(members, shared, "order_id", "left_semi")),
-        "described",
-        products=F.expr("count_if(order_id = largest_order)"),
-    )
-    products = members.where("order_id = largest_order")
-    in_orders = members.selectExpr("product_id", "link_weight", "false AS is_own", "order_id AS hub", "1L AS weight")
-    spokes = in_orders.union(products.selectExpr("product_id", "link_weight", "true", "product_id AS hub", "-baskets"))
-    spokes = materialize(spokes, "spokes")
+    product = ["product_id", "link_weight"]
+    orders = members.selectExpr(*product, "false AS is_own", "order_id AS hub", "1L AS weight")
+    once_each = members.where("order_id = largest_order")
+    own = once_each.selectExpr(*product, "true AS is_own", "product_id AS hub", "-baskets AS weight")
+    return orders.union(own)
+
 
+def _page_rank(members: DataFrame, iterations: int) -> DataFrame:
+    spokes, seen = materialize_measured(_spokes(members), "spokes", products=F.count_if("is_own"))
     uniform = 1 / max(seen["products"], 1)
     poured = F.expr("sum(score / link_weight) AS poured")
     score = ((1 - DAMPING) * uniform + DAMPING * F.expr("sum(weight * poured)")).alias("score")
-    scores = products.select("product_id", F.lit(uniform).alias("score"))
+    scores = spokes.where("is_own").select("product_id", F.lit(uniform).alias("score"))
     for iteration in range(1, iterations + 1):
-        hubs = lookup(spokes, scores, "product_id", "inner").groupBy("is_own", "hub").agg(poured)
-        scores = lookup(spokes, hubs, ["is_own", "hub"], "inner").groupBy("product_id").agg(score)
-        if iteration % 4 == 0:
+        hubs = lookup(spokes, scores, "product_id", "inner").groupBy("hub", "is_own").agg(poured)
+        scores = lookup(spokes, hubs, ["hub", "is_own"], "inner").groupBy("product_id").agg(score)
+        if iteration % ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores, "scores")
-    return neighbour_counts(members).join(scores, "product_id")
+    return scores
+
+
+def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
+    """Rank products by how central they are in the network of products bought together.
+
+    Two products are linked once for every order that they share. One row per linked product, with
+    its number of distinct ``neighbours`` and its weighted PageRank; the scores add up to 1.
+    """
+    members = _basket_members(Extracts(spark, data_dir))
+    shared = members.groupBy("order_id").count().where("count > 1")
+    linked = materialize(describe_members(lookup(members, shared, "order_id", "left_semi")), "described")
+    return neighbour_counts(linked).join(_page_rank(linked, iterations), "product_id")
 
 
 def frequent_category_sets(
     spark: SparkSession, data_dir: str, min_baskets: int = 5, min_support: Fraction = Fraction(2, 1000)
 ) -> DataFrame:
-    """All sets of categories, of any size, that occur together in enough orders."""
+    """All sets of categories, of any size, that are often bought in one order.
+
+    One row per set that occurs in at least ``min_baskets`` orders and in ``min_support`` of all
+    orders with a known category, with its sorted members and that count and share.
+    """
     extracts = Extracts(spark, data_dir)
-    bought = lookup(_ordered_products(extracts), extracts.current("product", CATEGORY).dropna(), "product_id", "inner")
+    categories = extracts.current("product", CATEGORY).dropna()
+    bought = lookup(ordered_products(extracts), categories, "product_id", "inner")
     members = materialize(bought.select("order_id", CATEGORY).distinct(), "members")
-    all_baskets = members.select("order_id").distinct().count()
+    all_baskets = _count_baskets(members)
     needed = max(min_baskets, ceil(min_support * all_baskets))
     # A rare category is in no frequent set, so a basket is gathered from the frequent ones alone.
     common = members.groupBy(CATEGORY).count().where(F.col("count") >= needed)
-    baskets, seen = materialize_measured(
-        lookup(members, common, CATEGORY, "left_semi").groupBy("order_id").agg(F.collect_list(CATEGORY).alias("items")),
-        "baskets",
-        count=F.count("*"),
-    )
+    orders = lookup(members, common, CATEGORY, "left_semi").groupBy("order_id")
+    gathered = orders.agg(F.collect_list(CATEGORY).alias("items")).drop("order_id")
+    baskets, seen = materialize_measured(gathered, "baskets", count=F.count("*"))
     if seen["count"]:
-        # The miner rounds the support up to whole baskets; half a basket less keeps that exact.
+        # The miner takes the support up to whole baskets; half a basket less keeps that exact.
         sets = FPGrowth(minSupport=(needed - 0.5) / seen["count"]).fit(baskets).freqItemsets
     else:
         sets = empty_frame(spark, "items array<string>, freq bigint")
     return sets.selectExpr(
-        "sort_array(items) AS categories", "size(items) AS set_size", "freq AS baskets", f"freq / {all_baskets} AS support"
+        "sort_array(items) AS categories",
+        "size(items) AS set_size",
+        "freq AS baskets",
+        f"freq / {all_baskets} AS support",
     )

@@ -1,24 +1,36 @@
 """Revenue and payments, cut in the ways that the five views do not offer."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.entities import IS_DELIVERED
+from cartlake.frames import union_all
 from cartlake.functions.dates import key_date, key_year
 from cartlake.functions.exact import share, with_plain_numbers
-from cartlake.operators.joins import lookup
 from cartlake.operators.survivors import smallest_rows
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize
 from cartlake.tables import FACT, Star
 from cartlake.warehouse.history import History
-from cartlake.warehouse.views import gross_revenue, with_category, with_location
+from cartlake.warehouse.views import AMOUNTS, gross_revenue, with_category, with_location
+
+CUBE_AXES = ("year", "state", "category")
+
+# What was paid matches what was billed when they differ by no more than this.
+TOLERANCE = "0.01"
+
+
+def _delivered_items(star: Star, *columns: str) -> DataFrame:
+    items = star.fact("order_status", "order_date_key", *columns).where(IS_DELIVERED)
+    return items.withColumn("year", key_year("order_date_key"))
 
 
 def payments_by_month(star: Star) -> DataFrame:
     """Payments per month and type. An order's payment repeats on its items, so one item stands for it."""
-    items = star[FACT.name].withColumn("largest_first", -F.col("payment_value"))
     shown = ["order_date_key", "payment_type", "payment_installments", "payment_value"]
+    items = star.fact(*FACT.key, *shown).withColumn("largest_first", -F.col("payment_value"))
     orders = smallest_rows(items, ["order_id"], ["largest_first", "order_item_id", *shown])
     return orders.groupBy(F.expr("int(order_date_key div 100) AS order_month"), "payment_type").agg(
         F.expr("count(*) AS order_count"),
@@ -29,26 +41,24 @@ def payments_by_month(star: Star) -> DataFrame:
 
 
 def delivered_cube(star: Star) -> DataFrame:
-    """Delivered sales by year, customer state and category, with all subtotals.
-
-    ``level`` adds 4, 2 and 1 when year, state and category are summed over, which tells a subtotal
-    from a value that is really null.
-    """
-    delivered = star[FACT.name].where(IS_DELIVERED).withColumn("year", key_year("order_date_key"))
-    items = with_category(star, with_location(star, delivered, "customer", "left"))
-    axes = ["year", "state", "category"]
+    """Delivered sales by year, customer state and category, with all subtotals."""
+    items = _delivered_items(star, "order_id", "seller_key", "product_key", "customer_location_key", *AMOUNTS)
+    items = with_category(star, with_location(star, items, "customer", "left"))
     # Orders and sellers are reduced before the cube copies each row eight times, and then share one
     # distinct count. Two distinct counts on the cube of items would copy each item 24 times.
-    members = items.selectExpr("*", "stack(2, true, order_id, false, string(seller_key)) AS (is_order, member)")
-    reduced = members.groupBy(*axes, "is_order", "member").agg(F.count("*").alias("items"), gross_revenue().alias("revenue"))
-    subsets = [[axis for bit, axis in enumerate(axes) if chosen >> bit & 1] for chosen in range(8)]
-    per_kind = reduced.groupingSets([["is_order", *subset] for subset in subsets], "is_order", *axes).agg(
+    members = (
+        items.selectExpr("*", "stack(2, true, order_id, false, string(seller_key)) AS (is_order, member)")
+        .groupBy(*CUBE_AXES, "is_order", "member")
+        .agg(F.count("*").alias("items"), gross_revenue().alias("revenue"))
+    )
+    subsets = [axes for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size)]
+    per_kind = members.groupingSets([["is_order", *axes] for axes in subsets], "is_order", *CUBE_AXES).agg(
         F.grouping_id().cast("int").alias("level"),
         F.count_distinct("member").alias("members"),
         F.sum("items").alias("items"),
         F.sum("revenue").alias("revenue"),
     )
-    return per_kind.groupBy("level", *axes).agg(
+    return per_kind.groupBy("level", *CUBE_AXES).agg(
         F.expr("max(items) AS item_count"),
         F.expr("max(IF(is_order, members, 0)) AS order_count"),
         F.expr("max(IF(is_order, 0, members)) AS seller_count"),
@@ -58,50 +68,75 @@ def delivered_cube(star: Star) -> DataFrame:
 
 def best_sellers(star: Star, places: int = 3) -> DataFrame:
     """The products with the most delivered revenue in each category and quarter, and their share of it."""
-    delivered = star[FACT.name].where(IS_DELIVERED).dropna(subset="order_date_key")
-    period = [key_year("order_date_key").alias("year"), F.quarter(key_date("order_date_key")).alias("quarter")]
-    sales = delivered.groupBy(*period, "product_key").agg(F.count("*").alias("items_sold"), F.sum("price").alias("revenue"))
-    sales = materialize(with_category(star, sales), "product-sales")
+    products = (
+        _delivered_items(star, "product_key", "price")
+        .dropna(subset="order_date_key")
+        .groupBy("year", F.quarter(key_date("order_date_key")).alias("quarter"), "product_key")
+        .agg(F.count("*").alias("items_sold"), F.sum("price").alias("revenue"))
+    )
+    sales = materialize(with_category(star, products), "product-sales")
     shelf = ["year", "quarter", "category"]
     # Spark applies a limit on row_number in every task before the shuffle. A sum in the same window
     # would prevent that, so the totals are aggregated apart.
     place = F.row_number().over(Window.partitionBy(*shelf).orderBy(F.desc("revenue"), "product_id"))
-    leaders = sales.withColumn("place", place).where(F.col("place") <= places)
     totals = sales.groupBy(*shelf).agg(F.sum("revenue").alias("total"))
-    revenue_share = share(F.col("revenue"), F.col("total")).alias("revenue_share")
-    return leaders.join(totals, shelf).select(*shelf, "place", "product_id", "items_sold", "revenue", revenue_share)
+    return (
+        sales.withColumn("place", place)
+        .where(F.col("place") <= places)
+        .join(totals, shelf)
+        .withColumn("revenue_share", share(F.col("revenue"), F.col("total")))
+        .select(*shelf, "place", "product_id", "items_sold", "revenue", "revenue_share")
+    )
 
 
 def order_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total payments by month and type, each order counted once."""
-    return with_plain_numbers(payments_by_month(History.of_sales(spark, data_dir, "order_payment")))
+    """Total payments by purchase month and payment type, each order counted once.
+
+    The fact repeats an order's payment on all its items, and items loaded on different dates may
+    disagree. The item with the largest payment, and then the lowest id, stands for the order.
+    """
+    return with_plain_numbers(payments_by_month(History.of_archive(spark, data_dir)))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered revenue for every combination of year, customer state and category."""
-    return with_plain_numbers(delivered_cube(History.of_sales(spark, data_dir, "geolocation", "category_translation")))
+    """Delivered items, orders, sellers and revenue for every combination of year, state and category.
 
+    All subtotals are included and all counts are exact. ``level`` adds 4, 2 and 1 when year,
+    customer state and category are summed over, which tells a subtotal from a value that is null.
+    """
+    return with_plain_numbers(delivered_cube(History.of_archive(spark, data_dir)))
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best-selling products of every category in every quarter."""
-    return with_plain_numbers(best_sellers(History.of_sales(spark, data_dir, "category_translation")))
+
+def top_products_per_category(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """The three best-selling products of every English category in every quarter.
+
+    Products rank by delivered revenue without freight, then by id. ``revenue_share`` is a product's
+    part of its whole category's revenue in that quarter.
+    """
+    return with_plain_numbers(best_sellers(History.of_archive(spark, data_dir), places))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what each order was billed for items and freight with what was paid, to within a cent."""
+    """Compare what each order was billed for items and freight with what was paid.
+
+    One row per order with a current item or payment; missing amounts count as 0. The outcome is
+    'matched' to within a cent, 'overpaid' or 'underpaid', or else 'no_items' or 'no_payment'.
+    """
     extracts = Extracts(spark, data_dir)
-    bills = extracts.current("order_item", "price", "freight_value").selectExpr(
-        "order_id", "coalesce(price, 0) + coalesce(freight_value, 0) AS billed"
-    )
-    payments = extracts.current("order_payment", "payment_value").selectExpr("order_id", "coalesce(payment_value, 0) AS paid")
-    orders = bills.unionByName(payments, allowMissingColumns=True).groupBy("order_id")
-    reconciled = orders.agg(F.sum("billed").alias("billed"), F.sum("paid").alias("paid")).selectExpr(
-        "*",
-        "paid - billed AS difference",
-        """CASE WHEN billed IS NULL THEN 'no_items'
-                WHEN paid IS NULL THEN 'no_payment'
-                WHEN abs(paid - billed) <= 0.01 THEN 'matched'
-                WHEN paid > billed THEN 'overpaid'
-                ELSE 'underpaid' END AS outcome""",
+    items = extracts.current("order_item", *AMOUNTS)
+    payments = extracts.current("order_payment", "payment_value")
+    entries = [
+        items.selectExpr("order_id", "coalesce(price, 0) + coalesce(freight_value, 0) AS billed"),
+        payments.selectExpr("order_id", "coalesce(payment_value, 0) AS paid"),
+    ]
+    outcome = f"""CASE WHEN billed IS NULL THEN 'no_items'
+                       WHEN paid IS NULL THEN 'no_payment'
+                       WHEN abs(paid - billed) <= {TOLERANCE} THEN 'matched'
+                       WHEN paid > billed THEN 'overpaid'
+                       ELSE 'underpaid' END AS outcome"""
+    return with_plain_numbers(
+        union_all(entries)
+        .groupBy("order_id")
+        .agg(F.sum("billed").alias("billed"), F.sum("paid").alias("paid"))
+        .selectExpr("*", "paid - billed AS difference", outcome)
     )
-    return with_plain_numbers(reconciled)

@@ -1,23 +1,22 @@
-"""Sellers' revenue over time, the marketplace's dependence on them, and their ratings."""
+"""Sellers' revenue over time, and how much the marketplace depends on a few of them."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.analytics.logistics import shipments
-from cartlake.entities import ANSWERED, IS_VALID_SCORE, PURCHASED
+from cartlake.entities import PURCHASED
 from cartlake.functions.exact import share, with_plain_numbers
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import with_running_total
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import materialize, materialize_measured
-from cartlake.tables import FACT, Star
+from cartlake.tables import Star
 from cartlake.warehouse.history import History
 
 
 def revenue_ranking(star: Star) -> DataFrame:
     """All sellers by revenue. Tier A brings the first 80% of it, B the next 15% and C the rest."""
-    totals = star[FACT.name].groupBy("seller_key").agg(F.sum("price").alias("revenue"))
+    totals = star.fact("seller_key", "price").groupBy("seller_key").agg(F.sum("price").alias("revenue"))
     sellers = totals.join(star["dim_seller"], "seller_key").select("seller_id", "revenue")
+    # Whole factors keep the comparisons with 4/5 and 19/20 of the total exact.
     tier = """CASE WHEN (running_total - revenue) * 5 < grand_total * 4 THEN 'A'
                    WHEN (running_total - revenue) * 20 < grand_total * 19 THEN 'B'
                    ELSE 'C' END AS tier"""
@@ -32,23 +31,31 @@ def revenue_ranking(star: Star) -> DataFrame:
 
 
 def seller_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all sellers by revenue with their cumulative share."""
-    return with_plain_numbers(revenue_ranking(History.of_sales(spark, data_dir)))
+    """Rank all sellers by revenue with their cumulative share, to show how much depends on a few.
+
+    One row per seller with a sale of any status, by revenue without freight and then by id. A seller
+    is in tier 'A' while those before it hold under 80% of the revenue, in 'B' under 95%, else in 'C'.
+    """
+    return with_plain_numbers(revenue_ranking(History.of_archive(spark, data_dir)))
 
 
 def seller_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's revenue per day with sales, with trailing 7-day, 28-day and lifetime totals."""
+    """Each seller's daily revenue with trailing 7-day, 28-day and lifetime totals.
+
+    One row per seller and purchase day with a sale of any status. The spans are calendar days up
+    to and including that day, so days without sales use them up too. Freight is not counted.
+    """
     extracts = Extracts(spark, data_dir)
     items = extracts.current("order_item", "seller_id", "price").where("seller_id IS NOT NULL AND price >= 0")
-    orders = extracts.current("order", PURCHASED).selectExpr("order_id", f"date({PURCHASED}) AS purchase_date").dropna()
+    orders = extracts.current("order", PURCHASED).dropna()
     # An order has one purchase day, so daily order counts add up, and the windows see only days.
     days = (
         lookup(items, orders, "order_id", "inner")
-        .groupBy("seller_id", "purchase_date")
+        .groupBy("seller_id", F.to_date(PURCHASED).alias("purchase_date"))
         .agg(F.sum("price").alias("revenue"), F.count_distinct("order_id").alias("orders"))
     )
-    calendar = Window.partitionBy("seller_id").orderBy(F.unix_date("purchase_date"))
-    rolling = days.withColumns(
+    calendar = Window.partitionBy("seller_id").orderBy("day")
+    rolling = days.withColumn("day", F.unix_date("purchase_date")).withColumns(
         {
             "revenue_7d": F.sum("revenue").over(calendar.rangeBetween(-6, 0)),
             "revenue_28d": F.sum("revenue").over(calendar.rangeBetween(-27, 0)),
@@ -56,82 +63,4 @@ def seller_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             "orders_28d": F.sum("orders").over(calendar.rangeBetween(-27, 0)),
         }
     )
-    return with_plain_numbers(rolling.drop("orders"))
-
-
-def _standing_before(moments: DataFrame, partition: list[str], order: str, suffix: str) -> DataFrame:
-    earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return moments.select(
-        *partition,
-        order,
-        F.coalesce(F.sum("reviews").over(earlier), F.lit(0)).alias(f"reviews_{suffix}"),
-        F.coalesce(F.sum("points").over(earlier), F.lit(0)).alias(f"points_{suffix}"),
-        F.last("score", ignorenulls=True).over(earlier).alias(f"score_{suffix}"),
-    )
-
-
-def seller_rating_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each order the rating that its seller had at that moment, using no later review.
-
-    This as-of join is two running sums, over a seller's days and over the seconds of one day, so
-    no window holds more rows than the calendar or the clock has, however large the seller.
-    """
-    extracts = Extracts(spark, data_dir)
-    bought = extracts.current("order", PURCHASED).withColumnRenamed(PURCHASED, "moment")
-    parcels = materialize(lookup(shipments(extracts), bought, "order_id"), "parcels")
-    purchases = parcels.dropna().withColumn("day", F.to_date("moment"))
-    reviews = extracts.current("order_review", "review_score", ANSWERED).where(IS_VALID_SCORE).dropna()
-    ratings = lookup(parcels, reviews, "order_id", "inner").selectExpr("seller_id", f"{ANSWERED} AS moment", "review_score")
-    moments = materialize(
-        ratings.unionByName(purchases.select("seller_id", "moment"), allowMissingColumns=True)
-        .groupBy("seller_id", F.to_date("moment").alias("day"), "moment")
-        .agg(F.count("review_score").alias("reviews"), F.sum("review_score").alias("points"), F.min("review_score").alias("score")),
-        "moments",
-    )
-    days = moments.groupBy("seller_id", "day").agg(
-        F.expr("sum(reviews) AS reviews"),
-        F.expr("sum(points) AS points"),
-        F.expr("max_by(score, IF(reviews > 0, moment, NULL)) AS score"),
-    )
-    same_day = _standing_before(moments, ["seller_id", "day"], "moment", "today")
-    rated = lookup(purchases, same_day, ["seller_id", "day", "moment"])
-    rated = lookup(rated, _standing_before(days, ["seller_id"], "day", "earlier"), ["seller_id", "day"])
-    return rated.selectExpr(
-        "order_id",
-        "seller_id",
-        "moment AS purchased_at",
-        "reviews_today + reviews_earlier AS prior_reviews",
-        "try_divide(points_today + points_earlier, reviews_today + reviews_earlier) AS prior_avg_score",
-        "coalesce(score_today, score_earlier) AS last_score",
-    )
-
-
-def seller_adjusted_rating(spark: SparkSession, data_dir: str, sweeps: int = 10, shrinkage: int = 5) -> DataFrame:
-    """Rate sellers apart from what they sell.
-
-    An order's score is modelled as the overall mean plus a product effect plus a seller effect. The
-    two are fitted in turn, each pulled towards 0 as if by ``shrinkage`` average observations.
-    """
-    extracts = Extracts(spark, data_dir)
-    reviews = extracts.current("order_review", "review_score").where(IS_VALID_SCORE)
-    scores = reviews.groupBy("order_id").agg(F.avg("review_score").alias("score"))
-    sold = extracts.current("order_item", "product_id", "seller_id").drop("order_item_id").dropna().distinct()
-    # The sweeps need only a count and a sum for each pair of seller and product.
-    offers, seen = materialize_measured(
-        lookup(sold, scores, "order_id", "inner")
-        .groupBy("seller_id", "product_id")
-        .agg(F.count("*").alias("seen"), F.sum("score").alias("points")),
-        "offers",
-        mean=F.expr("sum(points) / sum(seen)"),
-    )
-    mean = seen["mean"] or 0.0
-    refit = (F.sum(F.col("points") - F.col("seen") * (mean + F.col("effect"))) / (F.sum("seen") + shrinkage)).alias("effect")
-    rows = offers.withColumn("effect", F.lit(0.0))
-    for step, party in enumerate(["product_id", "seller_id"] * sweeps, start=1):
-        effects = rows.groupBy(party).agg(refit)
-        rows = lookup(offers, materialize(effects, "effects") if step % 5 == 0 else effects, party, "inner")
-    return rows.groupBy("seller_id").agg(
-        F.expr("sum(seen) AS observations"),
-        F.expr("sum(points) / sum(seen) AS raw_score"),
-        (mean + F.max("effect")).alias("adjusted_score"),
-    )
+    return with_plain_numbers(rolling.drop("orders", "day"))

@@ -5,18 +5,22 @@ from collections.abc import Callable
 from importlib import import_module
 from pkgutil import walk_packages
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 import cartlake
 
-Query = Callable[[SparkSession, str], DataFrame]
+# Called with a session and a folder of extracts; any further parameters have defaults.
+Query = Callable[..., DataFrame]
 
 
-def _is_query(name: str, member: Callable) -> bool:
-    return not name.startswith("_") and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 
 
 def all_queries() -> dict[str, Query]:
-    modules = (import_module(module.name) for module in walk_packages(cartlake.__path__, "cartlake."))
-    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return dict(sorted((name, function) for name, function in set(functions) if _is_query(name, function)))
+    found = {}
+    for module in walk_packages(cartlake.__path__, "cartlake."):
+        found.update(inspect.getmembers(import_module(module.name), _is_query))
+    return dict(sorted(found.items()))

@@ -2,11 +2,11 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.catalog import all_queries
 from cartlake.layers.bronze import ingest_bronze
@@ -17,11 +17,12 @@ from cartlake.plans.publish import load_and_publish
 from cartlake.session import build_session
 from cartlake.sources.extracts import Extracts
 from cartlake.warehouse.history import History, backfill_warehouse
-from cartlake.warehouse.load import Warehouse, load_warehouse
+from cartlake.warehouse.load import load_warehouse
+from cartlake.warehouse.publication import published_as_of, refresh_warehouse_views, register_views
 from cartlake.warehouse.quality import VOLUME_THRESHOLD, CheckResult, check_warehouse, failed_numbers
 from cartlake.warehouse.recovery import load_with_recovery
 from cartlake.warehouse.repair import repair_fact
-from cartlake.warehouse.views import refresh_warehouse_views
+from cartlake.warehouse.store import Warehouse
 
 log = logging.getLogger("cartlake")
 
@@ -35,6 +36,13 @@ def _require_clean(results: Sequence[CheckResult]) -> None:
         raise ChecksFailed(f"checks {', '.join(map(str, failed))} failed")
 
 
+def _output(result: DataFrame, output_dir: str | None) -> None:
+    if output_dir:
+        result.write.parquet(output_dir)
+    else:
+        result.show(truncate=False)
+
+
 def _check(spark: SparkSession, **options) -> None:
     """Run the quality checks on a stored warehouse."""
     _require_clean(check_warehouse(spark, **options))
@@ -46,7 +54,7 @@ def _publish(spark: SparkSession, **options) -> None:
 
 
 def _daily(spark: SparkSession, root_dir: str, day: date, **options) -> None:
-    """Run all stages for one date."""
+    """Run all stages for one date, from its CSV deliveries to the views."""
     folders = Folders.under(root_dir)
     result = run_daily(spark, folders, day, **options)
     log.info("%s", summarize_run(spark, folders, day))
@@ -60,81 +68,127 @@ def _backfill(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
 
 def _repair(spark: SparkSession, data_dir: str, warehouse_dir: str, **options) -> None:
     """Bring frozen fact columns up to each item's latest delivery in an archive."""
-    repairs = repair_fact(Warehouse(spark, warehouse_dir), History(Extracts(spark, data_dir)), **options)
+    repairs = repair_fact(Warehouse(spark, warehouse_dir), History.of_archive(spark, data_dir), **options)
     log.info("repaired %d items", repairs.count())
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> None:
-    """Run a named query on an archive of extracts."""
-    result = all_queries()[name](spark, data_dir)
-    if output_dir:
-        result.write.parquet(output_dir)
-    else:
-        result.show(truncate=False)
+def _sql(spark: SparkSession, statement: str, warehouse_dir: str, output_dir: str | None = None) -> None:
+    """Run SQL on the six tables and the published views of a stored warehouse."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.register_tables()
+    if published_as_of(warehouse):
+        register_views(warehouse)
+    _output(spark.sql(statement), output_dir)
 
 
-OPTIONS = {
-    "raw_dir": {"required": True, "help": "holds <entity>/ingestion_date=<date>/ with CSV files"},
-    "bronze_dir": {"required": True},
-    "silver_dir": {"required": True},
-    "gold_dir": {"required": True},
-    "warehouse_dir": {"required": True},
-    "root_dir": {"required": True, "help": "holds raw/, and receives bronze/, silver/, gold/ and warehouse/"},
-    "data_dir": {"required": True, "help": "holds the raw_<entity>.parquet extracts"},
-    "day": {"required": True, "type": date.fromisoformat, "help": "the ingestion date, as yyyy-mm-dd"},
-    "only": {"help": "the entities or tables to build, separated by commas; one entity for bronze"},
-    "overwrite": {"nargs": "+", "metavar": "COLUMN", "help": "the fact columns that a new delivery overwrites"},
-    "columns": {"nargs": "+", "metavar": "COLUMN", "help": "the columns to repair (default: the date keys)"},
-    "volume_threshold": {"type": int, "help": f"the fact must have more rows (default: {VOLUME_THRESHOLD})"},
-    "retry_delay": {"type": float, "help": f"seconds before a failed stage is retried (default: {RETRY_DELAY_SECONDS})"},
-    "as_of": {"type": date.fromisoformat, "help": "the day from which recency counts (default: today)"},
-    "output_dir": {"help": "a new folder for the whole result as Parquet (default: print the first rows)"},
+def _expired_files(spark: SparkSession, warehouse_dir: str, **options) -> None:
+    """Print the data files that the newest versions of a warehouse no longer use."""
+    for path in Warehouse(spark, warehouse_dir).expired_files(**options):
+        print(path)
+
+
+def _query(spark: SparkSession, name: str, output_dir: str | None = None, **options) -> None:
+    """Run a named query on an archive of extracts."""
+    _output(all_queries()[name](spark, **options), output_dir)
+
+
+ARGUMENTS = {
+    "name": {"help": "a query's name, as the list command shows it"},
+    "statement": {"help": "a Spark SQL query"},
+    "--raw-dir": {"required": True, "help": "holds <entity>/ingestion_date=<date>/ with CSV files"},
+    "--bronze-dir": {"required": True},
+    "--silver-dir": {"required": True},
+    "--gold-dir": {"required": True},
+    "--warehouse-dir": {"required": True},
+    "--root-dir": {"required": True, "help": "holds raw/, and gets bronze/, silver/, gold/ and warehouse/"},
+    "--data-dir": {"required": True, "help": "holds the raw_<entity>.parquet extracts"},
+    "--day": {"required": True, "type": date.fromisoformat, "help": "the ingestion date, as yyyy-mm-dd"},
+    "--only": {"help": "the entities or tables to build, separated by commas; one entity for bronze"},
+    "--workers": {"type": int, "help": "how many tables to build at a time"},
+    "--overwrite": {"nargs": "+", "metavar": "COLUMN", "help": "the fact columns that a new delivery sets"},
+    "--columns": {"nargs": "+", "metavar": "COLUMN", "help": "the columns to repair (default: date keys)"},
+    "--volume-threshold": {"type": int, "help": f"rows that the fact must exceed ({VOLUME_THRESHOLD})"},
+    "--retry-delay": {"type": float, "help": f"seconds before a stage is retried ({RETRY_DELAY_SECONDS})"},
+    "--as-of": {"type": date.fromisoformat, "help": "the day from which recency counts (default: today)"},
+    "--versions-kept": {"type": int, "help": "how many of the newest versions must stay readable (2)"},
+    "--store-dir": {"help": "where a query that stores tables or a model keeps them (default: scratch)"},
+    "--output-dir": {"help": "a new folder for the whole result as Parquet (default: print the first rows)"},
 }
 
 COMMANDS: dict[str, tuple[Callable, str]] = {
-    "bronze": (ingest_bronze, "raw_dir bronze_dir day only"),
-    "silver": (build_silver, "bronze_dir silver_dir day only"),
-    "gold": (build_gold, "silver_dir gold_dir day only"),
-    "load": (load_warehouse, "gold_dir warehouse_dir day overwrite"),
-    "load-with-recovery": (load_with_recovery, "gold_dir warehouse_dir day"),
-    "check": (_check, "warehouse_dir volume_threshold"),
-    "views": (refresh_warehouse_views, "warehouse_dir as_of"),
-    "publish": (_publish, "gold_dir warehouse_dir day volume_threshold"),
-    "daily": (_daily, "root_dir day volume_threshold retry_delay"),
-    "backfill": (_backfill, "data_dir warehouse_dir"),
-    "repair": (_repair, "data_dir warehouse_dir columns"),
-    "query": (_query, "data_dir output_dir"),
+    "bronze": (ingest_bronze, "--raw-dir --bronze-dir --day --only"),
+    "silver": (build_silver, "--bronze-dir --silver-dir --day --only --workers"),
+    "gold": (build_gold, "--silver-dir --gold-dir --day --only --workers"),
+    "load": (load_warehouse, "--gold-dir --warehouse-dir --day --overwrite"),
+    "load-with-recovery": (load_with_recovery, "--gold-dir --warehouse-dir --day --overwrite"),
+    "check": (_check, "--warehouse-dir --volume-threshold"),
+    "views": (refresh_warehouse_views, "--warehouse-dir --as-of"),
+    "publish": (_publish, "--gold-dir --warehouse-dir --day --volume-threshold"),
+    "daily": (_daily, "--root-dir --day --volume-threshold --retry-delay --workers"),
+    "backfill": (_backfill, "--data-dir --warehouse-dir"),
+    "repair": (_repair, "--data-dir --warehouse-dir --columns"),
+    "sql": (_sql, "statement --warehouse-dir --output-dir"),
+    "expired-files": (_expired_files, "--warehouse-dir --versions-kept"),
+    "query": (_query, "name --data-dir --store-dir --output-dir"),
 }
 
 
+def _description(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return _description(function).splitlines()[0]
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("cartlake", description="Build and query a marketplace's order warehouse.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (function, options) in COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(function), description=inspect.getdoc(function))
-        for option in options.split():
-            command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
-    commands.choices["query"].add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
-    commands.add_parser("list", help="List the named queries.")
+    for name, (function, arguments) in COMMANDS.items():
+        command = commands.add_parser(
+            name,
+            help=_summary(function),
+            description=_description(function),
+            formatter_class=RawDescriptionHelpFormatter,
+        )
+        for argument in arguments.split():
+            command.add_argument(argument, **ARGUMENTS[argument])
+    listing = commands.add_parser("list", help="List the named queries, or describe one.")
+    listing.add_argument("name", nargs="?")
     return parser
 
 
+def _parse(arguments: Sequence[str] | None) -> dict:
+    """The arguments that were given. Mistakes end the program before Spark is started."""
+    parser = _parser()
+    given = {name: value for name, value in vars(parser.parse_args(arguments)).items() if value is not None}
+    if name := given.get("name"):
+        if name not in all_queries():
+            parser.error(f"there is no query {name}; see the list command")
+        if "store_dir" in given and "store_dir" not in inspect.signature(all_queries()[name]).parameters:
+            parser.error(f"{name} stores nothing, so it takes no --store-dir")
+    return given
+
+
+def _print_queries(name: str | None = None) -> None:
+    if name:
+        print(_description(all_queries()[name]))
+    else:
+        print(*(f"{known:30} {_summary(query)}" for known, query in all_queries().items()), sep="\n")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status, which is 1 when a quality check fails."""
-    options = {name: value for name, value in vars(_parser().parse_args(arguments)).items() if value is not None}
+    options = _parse(arguments)
     command = options.pop("command")
     if command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:30} {_summary(query)}")
+        _print_queries(**options)
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    function, _ = COMMANDS[command]
     try:
-        COMMANDS[command][0](SparkSession.getActiveSession() or build_session(f"cartlake {command}"), **options)
+        function(SparkSession.getActiveSession() or build_session(f"cartlake {command}"), **options)
     except ChecksFailed as verdict:
         log.error("%s", verdict)
         return 1

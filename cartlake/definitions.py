@@ -16,16 +16,19 @@ from pathlib import Path
 
 from cartlake.entities import BATCH, ENTITIES, Entity
 
+# How each type is read from the delivered text, for which "$" stands.
 _NUMBER = r"regexp_full_match($, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *')"
-_TIME = r"regexp_full_match($, ' *[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3])(:[0-5][0-9]){2})? *')"
+_CLOCK = r"[ T]([01][0-9]|2[0-3])(:[0-5][0-9]){2}"
+_TIME = rf"regexp_full_match($, ' *[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}({_CLOCK})? *') AND trim($) >= '0001'"
 _DIGITS = r"regexp_replace(trim($), '^([+-]?)([0-9]*).*', '\10\2')"
+_CENTS = "TRY_CAST(TRY_CAST($ AS DECIMAL(18, 2)) AS DECIMAL(12, 2))"
 _TYPING = {
     "string": "$",
     "int": f"CASE WHEN {_NUMBER} THEN TRY_CAST({_DIGITS} AS INTEGER) END",
     "bigint": f"CASE WHEN {_NUMBER} THEN TRY_CAST({_DIGITS} AS BIGINT) END",
     "double": f"CASE WHEN {_NUMBER} AND isfinite(TRY_CAST($ AS DOUBLE)) THEN TRY_CAST($ AS DOUBLE) END",
-    "decimal(12,2)": f"CASE WHEN {_NUMBER} THEN TRY_CAST(TRY_CAST($ AS DECIMAL(18, 2)) AS DECIMAL(12, 2)) END",
-    "timestamp_ntz": f"CASE WHEN {_TIME} AND trim($) >= '0001' THEN TRY_CAST(trim($) AS TIMESTAMP) END",
+    "decimal(12,2)": f"CASE WHEN {_NUMBER} THEN {_CENTS} END",
+    "timestamp_ntz": f"CASE WHEN {_TIME} THEN TRY_CAST(trim($) AS TIMESTAMP) END",
 }
 
 

@@ -8,6 +8,7 @@ from cartlake.functions.typed import BIGINT, INT, MONEY, REAL, TEXT, TIME, Kind
 # Short names for the columns and conditions that many jobs use.
 BATCH = "ingestion_date"
 PERSON = "customer_unique_id"
+ZIP = "zip_code_prefix"
 CATEGORY = "product_category_name"
 ENGLISH_CATEGORY = "product_category_name_english"
 PRODUCT_SIZES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
@@ -28,7 +29,10 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class Entity:
-    """One kind of delivered record. ``columns`` are named as delivered, ``key`` as after typing."""
+    """One kind of delivered record. ``columns`` are named as delivered, ``key`` as after typing.
+
+    Repeated rows of a lookup entity say nothing new, so silver removes them.
+    """
 
     name: str
     columns: Mapping[str, Kind]
@@ -49,11 +53,6 @@ class Entity:
     def text_schema(self) -> str:
         return ", ".join(f"{name} string" for name in self.columns)
 
-    @property
-    def typed_schema(self) -> str:
-        kinds = zip(self.typed_names, self.columns.values())
-        return ", ".join(f"{name} {kind.sql_type}" for name, kind in kinds)
-
     @property
     def typing(self) -> dict[str, str]:
         """For each typed column, the SQL expression that reads it from the delivered text."""

@@ -11,9 +11,9 @@ def _nth_word(words: str, number: Column) -> Column:
     return F.try_element_at(F.split(F.lit(words), " "), number)
 
 
-def date_key(moment: Column | str) -> Column:
+def date_key(moment: str) -> Column:
     """The day of a date or time as the number ``yyyyMMdd``."""
-    return F.year(moment) * 10000 + F.month(moment) * 100 + F.dayofmonth(moment)
+    return F.expr(f"year({moment}) * 10000 + month({moment}) * 100 + day({moment})")
 
 
 def key_year(key: str) -> Column:

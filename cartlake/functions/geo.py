@@ -27,6 +27,7 @@ def unit_vector(lat: str, lng: str) -> dict[str, Column]:
 def folded_place_name(name: str) -> Column:
     """A name without accents, capitals, hyphens or spare spaces; null if nothing is left."""
     # Spark SQL has no Unicode normalization; the ICU library that ships with Spark does it in the JVM.
-    decomposed = F.expr(f"java_method('com.ibm.icu.text.Normalizer', 'decompose', coalesce({name}, ''), false)")
+    normalizer = "com.ibm.icu.text.Normalizer"
+    decomposed = F.expr(f"java_method('{normalizer}', 'decompose', coalesce({name}, ''), false)")
     plain = F.lower(F.regexp_replace(decomposed, r"\p{M}+", ""))
     return F.nullif(F.trim(F.regexp_replace(plain, "[ -]+", " ")), F.lit(""))

@@ -6,10 +6,15 @@ time with a zone) and differ between ANSI and legacy mode, so a pattern guards e
 
 from dataclasses import dataclass
 
-# Accepted notations. Spaces around a value are ignored.
-_IS_NUMBER = r"$text RLIKE r'\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++) *+\z'"
-_HAS_WHOLE_PART = r"$text RLIKE r'\A *+[+-]?+[0-9]++\.?+[0-9]*+ *+\z'"
-_IS_TIME = r"$text RLIKE r'\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?+ *+\z'"
+
+def _matches(notation: str) -> str:
+    """The SQL condition that ``$text`` is written in a notation, spaces around it aside."""
+    return rf"$text RLIKE r'\A *+{notation} *+\z'"
+
+
+_IS_NUMBER = _matches(r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)")
+_HAS_WHOLE_PART = _matches(r"[+-]?+[0-9]++\.?+[0-9]*+")
+_IS_TIME = _matches(r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?+")
 
 # The fraction is cut off as text: a detour through a double would round large values.
 _WHOLE = f"""CASE WHEN {_HAS_WHOLE_PART} THEN try_cast(substring_index($text, '.', 1) AS $type)

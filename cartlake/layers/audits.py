@@ -1,40 +1,50 @@
 """Audits that show what typing, key conflicts and late arrivals would otherwise hide."""
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH, ENTITIES, Entity
+from cartlake.frames import union_all
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.functions.typed import TEXT
 from cartlake.layers.star import ORDER_IN_BATCH
 from cartlake.operators.joins import lookup
 from cartlake.operators.survivors import row_order
-from cartlake.session import run_each
+from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.slices import DatedTable
 
 
 class Relation(NamedTuple):
+    """A ``column`` of a ``child`` entity that points to rows of a ``parent`` entity."""
+
     child: str
-    child_column: str
+    column: str
     parent: str
-    parent_column: str
 
 
 RELATIONS = {
-    "item_order": Relation("order_item", "order_id", "order", "order_id"),
-    "payment_order": Relation("order_payment", "order_id", "order", "order_id"),
-    "review_order": Relation("order_review", "order_id", "order", "order_id"),
-    "order_customer": Relation("order", "customer_id", "customer", "customer_id"),
-    "item_product": Relation("order_item", "product_id", "product", "product_id"),
-    "item_seller": Relation("order_item", "seller_id", "seller", "seller_id"),
-    "customer_zip": Relation("customer", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
-    "seller_zip": Relation("seller", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+    "item_order": Relation("order_item", "order_id", "order"),
+    "payment_order": Relation("order_payment", "order_id", "order"),
+    "review_order": Relation("order_review", "order_id", "order"),
+    "order_customer": Relation("order", "customer_id", "customer"),
+    "item_product": Relation("order_item", "product_id", "product"),
+    "item_seller": Relation("order_item", "seller_id", "seller"),
+    "customer_zip": Relation("customer", "customer_zip_code_prefix", "geolocation"),
+    "seller_zip": Relation("seller", "seller_zip_code_prefix", "geolocation"),
+}
+# The column by which each parent entity is pointed to.
+PARENT_IDS = {
+    "order": "order_id",
+    "customer": "customer_id",
+    "product": "product_id",
+    "seller": "seller_id",
+    "geolocation": "geolocation_zip_code_prefix",
 }
+ARRIVALS = ("null_reference", "same_batch", "earlier", "later", "never")
 
 
 def unreadable_rows(entity: Entity, text_rows: DataFrame) -> DataFrame:
@@ -60,80 +70,102 @@ def quarantine_unreadable_values(extracts: Extracts, quarantine_dir: str) -> Dat
         )
 
     with_types = [entity for entity in ENTITIES.values() if set(entity.columns.values()) != {TEXT}]
-    cells = reduce(DataFrame.union, run_each(extracts.spark, quarantine, with_types))
+    cells = union_all(run_each(extracts.spark, quarantine, with_types))
     return cells.groupBy(*cells.columns).agg(F.count("*").alias("occurrences"))
 
 
-def silver_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered values that typing turns into null, counted so that the source can fix them."""
-    return quarantine_unreadable_values(Extracts(spark, data_dir), scratch_folder(spark, "unreadable"))
+def silver_cast_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The delivered values that typing turns into null, counted so that the source can fix them.
+
+    One row per entity, ingestion date, column and value as delivered. A value that is merely padded,
+    rounded or cut to a whole number is fine. The affected rows are quarantined in ``store_dir``.
+    """
+    quarantine_dir = store_dir or scratch_folder(spark, "unreadable")
+    return quarantine_unreadable_values(Extracts(spark, data_dir), quarantine_dir)
 
 
 def _key_states(entity: Entity, rows: DataFrame) -> DataFrame:
     """One row per key and batch: its copies, whether they disagree, and how it compares with before."""
     content = row_order(entity.attributes)
     keys = rows.groupBy(*entity.key, BATCH).agg(
-        F.count("*").alias("copies"), F.min(content).alias("smallest"), F.max(content).alias("largest")
+        F.count("*").alias("copies"),
+        F.min(content).alias("smallest"),
+        (F.min(content) != F.max(content)).alias("disagree"),
     )
     # After the grouping a key has one row per batch, however many copies it had.
     earlier = F.lag("smallest").over(Window.partitionBy(*entity.key).orderBy(BATCH))
-    state = (
-        F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in entity.key)), "null")
-        .when(earlier.isNull(), "new")
-        .when(earlier == F.col("smallest"), "unchanged")
-        .otherwise("changed")
-    )
-    disagree = F.col("smallest") != F.col("largest")
-    return keys.select(F.lit(entity.name).alias("entity"), BATCH, "copies", disagree.alias("disagree"), state.alias("state"))
+    has_null_key = " OR ".join(f"{name} IS NULL" for name in entity.key)
+    state = f"""CASE WHEN {has_null_key} THEN 'null'
+                     WHEN earlier IS NULL THEN 'new'
+                     WHEN earlier = smallest THEN 'unchanged'
+                     ELSE 'changed' END AS state"""
+    compared = keys.withColumn("earlier", earlier)
+    return compared.selectExpr(f"'{entity.name}' AS entity", BATCH, "copies", "disagree", state)
 
 
 def raw_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count null, repeated, conflicting, new and changed natural keys in every batch."""
+    """Count null, repeated, conflicting, new and changed natural keys in every batch.
+
+    One row per keyed entity and ingestion date. A key is repeated when it has several rows, and
+    conflicting when their typed values differ. Its smallest row is then compared with that of the
+    last earlier batch that had the key, which shows what a load is about to add and overwrite.
+    """
     extracts = Extracts(spark, data_dir)
-    states = (_key_states(entity, extracts.typed(name)) for name, entity in ENTITIES.items() if entity.key)
-    return (
-        reduce(DataFrame.union, states)
-        .groupBy("entity", BATCH)
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(IF(state = 'null', copies, 0)) AS null_key_rows"),
-            F.expr("count_if(state != 'null') AS key_count"),
-            F.expr("count_if(state != 'null' AND copies > 1) AS repeated_keys"),
-            F.expr("count_if(state != 'null' AND disagree) AS conflicting_keys"),
-            *(F.expr(f"count_if(state = '{state}') AS {state}_keys") for state in ("new", "changed", "unchanged")),
-        )
+    keyed = (entity for entity in ENTITIES.values() if entity.key)
+    states = union_all(_key_states(entity, extracts.typed(entity.name)) for entity in keyed)
+    return states.groupBy("entity", BATCH).agg(
+        F.expr("sum(copies) AS row_count"),
+        F.expr("sum(IF(state = 'null', copies, 0)) AS null_key_rows"),
+        F.expr("count_if(state != 'null') AS key_count"),
+        F.expr("count_if(state != 'null' AND copies > 1) AS repeated_keys"),
+        F.expr("count_if(state != 'null' AND disagree) AS conflicting_keys"),
+        F.expr("count_if(state = 'new') AS new_keys"),
+        F.expr("count_if(state = 'changed') AS changed_keys"),
+        F.expr("count_if(state = 'unchanged') AS unchanged_keys"),
     )
 
 
-def raw_reference_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the row that another row points to arrives with it, earlier, later or never."""
-    extracts = Extracts(spark, data_dir)
-    parents = {relation.parent: relation.parent_column for relation in RELATIONS.values()}
-    mentions = [
-        extracts.text(child).selectExpr(f"'{parent}' AS parent", f"{column} AS id", BATCH, f"'{link}' AS link")
-        for link, (child, column, parent, _) in RELATIONS.items()
+def _id_mentions(extracts: Extracts) -> DataFrame:
+    """Rows counted per parent ``id``, batch and ``link``. The parent's own rows have no link.
+
+    Children and parents thus meet by grouping, not by a join, and a hot id is left with few rows.
+    """
+    children = [
+        extracts.text(child).selectExpr(f"'{parent}' AS parent", f"{name} AS id", BATCH, f"'{link}' AS link")
+        for link, (child, name, parent) in RELATIONS.items()
+    ]
+    parents = [
+        extracts.text(parent).selectExpr(f"'{parent}' AS parent", f"{name} AS id", BATCH)
+        for parent, name in PARENT_IDS.items()
     ]
-    mentions += [extracts.text(name).selectExpr(f"'{name}'", column, BATCH, "NULL") for name, column in parents.items()]
-    # Children and parents meet by grouping, not by a join: an id is left with one row per batch and link.
-    counted = reduce(DataFrame.union, mentions).groupBy("parent", "id", BATCH, "link").agg(F.count("*").alias("rows"))
+    mentions = union_all(children + parents)
+    return mentions.groupBy("id", "parent", BATCH, "link").agg(F.count("*").alias("rows"))
+
+
+def raw_reference_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the row that another row points to arrives with it, earlier, later or never.
+
+    One row per link, such as 'item_seller', and ingestion date of the pointing rows. Each of those
+    counts under the first arrival that applies. ``max_wait_days`` is the longest wait for a later one.
+    """
     is_parent = F.col("link").isNull()
-    first_seen = F.min(F.when(is_parent, F.col(BATCH))).over(Window.partitionBy("parent", "id"))
+    first_seen = F.min(F.when(is_parent, F.col(BATCH))).over(Window.partitionBy("id", "parent"))
     arrival = (
         F.when(F.col("id").isNull(), "null_reference")
-        .when(F.max(is_parent).over(Window.partitionBy("parent", "id", BATCH)), "same_batch")
+        .when(F.max(is_parent).over(Window.partitionBy("id", "parent", BATCH)), "same_batch")
         .when(F.col("wait") < 0, "earlier")
         .when(F.col("wait") > 0, "later")
         .otherwise("never")
     )
-    arrivals = ("null_reference", "same_batch", "earlier", "later", "never")
     return (
-        counted.withColumn("wait", F.datediff(first_seen, BATCH))
+        _id_mentions(Extracts(spark, data_dir))
+        .withColumn("wait", F.datediff(first_seen, BATCH))
         .withColumn("arrival", arrival)
         .where(~is_parent)
         .groupBy("link", BATCH)
         .agg(
             F.sum("rows").alias("child_rows"),
-            *(F.expr(f"sum(IF(arrival = '{name}', rows, 0)) AS {name}") for name in arrivals),
+            *(F.expr(f"sum(IF(arrival = '{name}', rows, 0)) AS {name}") for name in ARRIVALS),
             F.expr("max(IF(arrival = 'later', wait, NULL)) AS max_wait_days"),
         )
     )
@@ -142,24 +174,27 @@ def raw_reference_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_outcomes(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Give each typed item row its ``outcome`` in gold, and the ``fact_rows`` that it yields there."""
     headers = orders.groupBy(*ORDER_IN_BATCH).agg(F.count("customer_id").alias("usable_headers"))
-    outcome = F.expr(
-        """CASE WHEN order_id IS NULL THEN 'null_order_id'
-                WHEN usable_headers IS NULL THEN 'no_order'
-                WHEN usable_headers = 0 THEN 'null_customer'
-                WHEN product_id IS NULL THEN 'null_product'
-                WHEN seller_id IS NULL THEN 'null_seller'
-                WHEN (price >= 0) IS NOT TRUE THEN 'bad_price'
-                WHEN (freight_value >= 0) IS NOT TRUE THEN 'bad_freight'
-                ELSE 'kept' END"""
+    outcome = """CASE WHEN order_id IS NULL THEN 'null_order_id'
+                      WHEN usable_headers IS NULL THEN 'no_order'
+                      WHEN usable_headers = 0 THEN 'null_customer'
+                      WHEN product_id IS NULL THEN 'null_product'
+                      WHEN seller_id IS NULL THEN 'null_seller'
+                      WHEN (price >= 0) IS NOT TRUE THEN 'bad_price'
+                      WHEN (freight_value >= 0) IS NOT TRUE THEN 'bad_freight'
+                      ELSE 'kept' END"""
+    return (
+        lookup(items, headers, ORDER_IN_BATCH)
+        .withColumn("outcome", F.expr(outcome))
+        .withColumn("fact_rows", F.expr("IF(outcome = 'kept', usable_headers, 0)"))
+        .drop("usable_headers")
     )
-    judged = lookup(items, headers, ORDER_IN_BATCH).withColumn("outcome", outcome)
-    return judged.withColumn("fact_rows", F.expr("IF(outcome = 'kept', usable_headers, 0)")).drop("usable_headers")
 
 
 def account_for_items(extracts: Extracts, quarantine_dir: str) -> DataFrame:
     """Copy the item rows that gold drops to a quarantine, and total all item rows by outcome."""
     outcomes = item_outcomes(extracts.typed("order"), extracts.typed("order_item"))
-    DatedTable(extracts.spark, quarantine_dir).replace_slices(outcomes.where("outcome != 'kept'").drop("fact_rows"))
+    dropped = outcomes.where("outcome != 'kept'").drop("fact_rows")
+    DatedTable(extracts.spark, quarantine_dir).replace_slices(dropped)
     return outcomes.groupBy(BATCH, "outcome").agg(
         F.count("*").alias("item_rows"),
         F.expr("coalesce(sum(price), 0) AS price_total"),
@@ -167,6 +202,11 @@ def account_for_items(extracts: Extracts, quarantine_dir: str) -> DataFrame:
     )
 
 
-def gold_item_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every delivered item row: kept in the gold fact, or dropped for a named reason."""
-    return with_plain_numbers(account_for_items(Extracts(spark, data_dir), scratch_folder(spark, "dropped-items")))
+def gold_item_accounting(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Account for every delivered item row: kept in the gold fact, or dropped for a named reason.
+
+    One row per ingestion date and outcome, with the item rows, their total price and the fact rows
+    that they yield. The dropped rows are quarantined in ``store_dir`` with their reason.
+    """
+    quarantine_dir = store_dir or scratch_folder(spark, "dropped-items")
+    return with_plain_numbers(account_for_items(Extracts(spark, data_dir), quarantine_dir))

@@ -2,13 +2,13 @@
 
 import logging
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import ENTITIES
-from cartlake.session import run_each
+from cartlake.frames import union_all
+from cartlake.parallel import run_each
 from cartlake.sources import files
 from cartlake.sources.deliveries import delivery_folder, read_delivery
 from cartlake.sources.extracts import Extracts
@@ -22,8 +22,11 @@ def ingest_bronze(
 ) -> list[str]:
     """Copy one date's CSV deliveries into bronze, for all entities or just ``only``.
 
-    A delivery replaces its own date and no other, and one with nothing but a header empties it.
-    An entity without a folder is skipped and keeps what it had. Returns the entities ingested.
+    Fields stay text exactly as delivered, except that an empty one becomes null, and rows gain
+    ``processed_at`` and ``batch_ingest_date``. A delivery replaces its own date and no other, and
+    one with nothing but a header empties it. An entity without a folder is skipped with a warning
+    and keeps what it had. A file that lacks a required column fails its entity before anything of
+    it is replaced. Returns the entities ingested.
     """
     if only and only not in ENTITIES:
         raise ValueError(f"{only!r} is not one of the entities {', '.join(ENTITIES)}")
@@ -51,20 +54,28 @@ def import_extracts(extracts: Extracts, bronze_dir: str) -> None:
 
 
 def profile_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Rows, nulls, distinct values and characters per entity, date and column, to reconcile with the source."""
-    cells = (
+    """Control totals with which bronze can be reconciled with its source.
+
+    One row per entity, date and delivered column: its rows, nulls, distinct values and characters.
+    """
+    cells = union_all(
         DatedTable(spark, f"{bronze_dir}/{name}")
         .read(entity.text_schema)
         .unpivot([F.lit(name).alias("entity"), SLICE], list(entity.columns), "column_name", "value")
         for name, entity in ENTITIES.items()
     )
-    return (
-        reduce(DataFrame.union, cells)
-        .groupBy("entity", SLICE, "column_name")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(value IS NULL) AS null_count"),
-            F.expr("count(DISTINCT value) AS distinct_count"),
-            F.expr("coalesce(sum(length(value)), 0) AS total_chars"),
-        )
+    return cells.groupBy("entity", SLICE, "column_name").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(value IS NULL) AS null_count"),
+        F.expr("count(DISTINCT value) AS distinct_count"),
+        F.expr("coalesce(sum(length(value)), 0) AS total_chars"),
+    )
+
+
+def bronze_sizes(spark: SparkSession, bronze_dir: str) -> dict[tuple[str, date], int]:
+    """The number of rows of each entity and date that has any."""
+    rows = union_all(
+        DatedTable(spark, f"{bronze_dir}/{name}").read(entity.text_schema).withColumn("entity", F.lit(name))
+        for name, entity in ENTITIES.items()
     )
+    return {(entity, day): count for entity, day, count in rows.groupBy("entity", SLICE).count().collect()}

@@ -1,22 +1,23 @@
 """Gold: the star-shaped snapshot of one batch, which the warehouse load reads."""
 
 import logging
-from collections.abc import Callable
 from datetime import date
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH
+from cartlake.frames import report_frame, union_all
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.layers import star
 from cartlake.layers.selection import select_names
 from cartlake.layers.silver import backfill_silver, read_typed
-from cartlake.session import report_frame, run_each
+from cartlake.parallel import WORKERS, run_each
+from cartlake.sources import files
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
-from cartlake.tables import TABLES
+from cartlake.tables import TABLES, Table
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,9 @@ def build_gold(
 ) -> list[str]:
     """Replace the gold tables, or those in the comma list ``only``, with one date of silver.
 
-    An entity without rows that date counts as empty. The first failure stops the stage: no further
-    table is started. Returns the tables built.
+    Tables that are not chosen stay as they were. An entity without rows that date counts as empty.
+    ``workers`` tables are built at a time, and none is started after one has failed. Returns the
+    tables built.
     """
 
     @cache
@@ -47,83 +49,114 @@ def build_gold(
     return run_each(spark, build, select_names(star.GOLD_TABLES, only), workers)
 
 
-def backfill_gold(extracts: Extracts, gold_dir: str, only: str | None = None) -> None:
-    """Write the gold snapshots of all dates side by side into a new folder, one pass per table."""
+def gold_of_all_dates(extracts: Extracts, only: str | None = None) -> str:
+    """Write the gold snapshots of all dates side by side into a scratch folder, and return that folder.
+
+    The archive is read once per table, however many dates it has.
+    """
+    gold_dir = scratch_folder(extracts.spark, "gold")
 
     def build(name: str) -> None:
         star.GOLD_TABLES[name](extracts.typed).write.partitionBy(BATCH).parquet(f"{gold_dir}/{name}")
 
     run_each(extracts.spark, build, select_names(star.GOLD_TABLES, only))
+    return gold_dir
 
 
 def read_gold(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
     """A stored gold table, whether it holds one date or a backfill of many."""
-    return spark.read.schema(TABLES[name].gold_schema).parquet(f"{gold_dir}/{name}")
+    return spark.read.schema(TABLES[name].gold_schema).parquet(files.literal(f"{gold_dir}/{name}"))
 
 
 def gold_sizes(spark: SparkSession, gold_dir: str) -> dict[str, tuple[int, int]]:
     """The rows and the distinct natural keys of each stored gold table."""
-    keys = (
-        read_gold(spark, gold_dir, name).select(
-            F.lit(name).alias("name"), F.array(*(F.col(key).cast("string") for key in table.key)).alias("key")
-        )
-        for name, table in TABLES.items()
-    )
-    counts = reduce(DataFrame.union, keys).groupBy("name").agg(F.count("*"), F.count_distinct("key"))
-    return dict.fromkeys(TABLES, (0, 0)) | {name: (rows, distinct) for name, rows, distinct in counts.collect()}
+
+    def keys_of(table: Table) -> DataFrame:
+        parts = ", ".join(f"string({name})" for name in table.key)
+        rows = read_gold(spark, gold_dir, table.name)
+        return rows.selectExpr(f"'{table.name}' AS name", f"array({parts}) AS key")
+
+    keys = union_all(map(keys_of, TABLES.values()))
+    counts = keys.groupBy("name").agg(F.count("*"), F.count_distinct("key")).collect()
+    return dict.fromkeys(TABLES, (0, 0)) | {name: (rows, distinct) for name, rows, distinct in counts}
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gold from silver for one date after another, and report the size of each snapshot."""
+    """Build gold from silver for one date after another, and report the size of each snapshot.
+
+    One row per ingestion date and table, counted in what was written: its rows and its distinct
+    natural keys. They differ only in the fact, where repeated order and item rows multiply.
+    """
     extracts = Extracts(spark, data_dir)
     silver_dir, gold_dir = scratch_folder(spark, "silver"), scratch_folder(spark, "gold")
     run_each(spark, lambda entity: backfill_silver(extracts, entity, silver_dir), extracts.entities)
     report = []
     for day in extracts.dates():
-        build_gold(spark, silver_dir, gold_dir, day)
+        build_gold(spark, silver_dir, gold_dir, day, workers=WORKERS)
         report += [(day, name, *sizes) for name, sizes in gold_sizes(spark, gold_dir).items()]
     return report_frame(spark, report, f"{BATCH} date, table_name string, row_count bigint, key_count bigint")
 
 
-def _every_batch(rule: Callable[[star.TypedSource], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+def _every_batch(rule: star.Rule, spark: SparkSession, data_dir: str) -> DataFrame:
     return with_plain_numbers(rule(Extracts(spark, data_dir).typed))
 
 
 def gold_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's zip prefixes, each with a city, a state and a mean coordinate."""
+    """Every batch's zip prefixes, each with a city, a state and a mean coordinate.
+
+    City and state are the smallest pair delivered. Latitude and longitude are averaged over the
+    batch's distinct address rows, far-off ones included, and rounded to six places.
+    """
     return _every_batch(star.dim_location, spark, data_dir)
 
 
 def gold_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's customers, one row per id."""
+    """Every batch's customers, one row per id.
+
+    Of rows that disagree, the one with the smallest person id and then zip prefix wins, nulls last.
+    """
     return _every_batch(star.dim_customer, spark, data_dir)
 
 
 def gold_dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's sellers, one row per id."""
+    """Every batch's sellers, one row per id, with the smallest zip prefix delivered for it."""
     return _every_batch(star.dim_seller, spark, data_dir)
 
 
 def gold_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's products with sizes and English category names."""
+    """Every batch's products, one row per id, with sizes and the English category name.
+
+    Only translations of the same batch count; without one the English name is 'unknown'.
+    """
     return _every_batch(star.dim_product, spark, data_dir)
 
 
 def gold_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's calendar of purchase, approval and delivery days."""
+    """Every batch's calendar: one row per day on which an order was bought, approved or delivered.
+
+    ``date_key`` is the day as yyyyMMdd. Weeks are ISO weeks, and day 1 of the week is Sunday.
+    """
     return _every_batch(star.dim_time, spark, data_dir)
 
 
 def gold_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's payments, reduced to one row per order."""
+    """Every batch's payments, reduced to one row per order.
+
+    The row has the most frequent payment type (the smallest on ties), the installments of the
+    first payment, and the exact total. Repeated rows count each time.
+    """
     return _every_batch(star.order_payments, spark, data_dir)
 
 
 def gold_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's mean review score per order."""
+    """Every batch's mean review score per order, to one place. Repeated rows count each time."""
     return _every_batch(star.order_reviews, spark, data_dir)
 
 
 def gold_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's order items with date keys, zips, and their order's payment and review."""
+    """Every batch's order items with date keys, zips, and their order's payment and review.
+
+    One row per pair of an order row and an item row of that order and batch. Pairs need a customer,
+    a product and a seller id, known or not, and a price and freight of at least 0.
+    """
     return _every_batch(star.fact_order, spark, data_dir)

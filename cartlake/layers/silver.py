@@ -1,18 +1,22 @@
-"""Silver: each bronze batch typed and renamed. Unreadable values become null and their rows stay."""
+"""Silver: each bronze batch typed and renamed.
+
+Unreadable numbers and times become null and their rows stay. Text is never trimmed or recased, and
+only the two lookup entities, geolocation and category translation, lose their repeated rows.
+"""
 
 import logging
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH, ENTITIES, Entity
+from cartlake.frames import union_all
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.layers.bronze import import_extracts
 from cartlake.layers.selection import select_names
-from cartlake.session import run_each
+from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.slices import SLICE, DatedTable, as_date
@@ -41,13 +45,14 @@ def build_silver(
 ) -> list[str]:
     """Rebuild one date of silver from bronze, for all entities or the comma list ``only``.
 
-    An entity without a bronze slice counts as empty. The first failure stops the stage: no further
-    entity is started. Returns the entities built.
+    Only that date is read and replaced. Extra bronze columns are dropped and a missing one is an
+    error; an entity without a bronze slice counts as empty. ``workers`` entities are built at a
+    time, and none is started after one has failed. Returns the entities built.
     """
 
     def build(name: str) -> str:
         entity, bronze = ENTITIES[name], DatedTable(spark, f"{bronze_dir}/{name}")
-        # The stored schema is used where there is one, so that a missing column fails and is not read as null.
+        # A slice is read by its own schema, so that a missing column fails and is not read as null.
         text = bronze.read_slice(day, None if bronze.has_slice(day) else entity.text_schema)
         rows = to_silver(entity, text.withColumn(BATCH, F.lit(as_date(day))))
         DatedTable(spark, f"{silver_dir}/{name}").replace_slice(day, rows.drop(BATCH))
@@ -57,6 +62,12 @@ def build_silver(
     return run_each(spark, build, select_names(ENTITIES, only), workers)
 
 
+def backfill_silver(extracts: Extracts, entity: str, silver_dir: str) -> DataFrame:
+    """Write all dates of one entity to silver in a single pass, and return the stored table."""
+    rows = to_silver(ENTITIES[entity], extracts.text(entity))
+    return DatedTable(extracts.spark, f"{silver_dir}/{entity}").replace_slices(rows)
+
+
 def _typed_layout(entity: Entity) -> Mapping[str, str]:
     """The silver columns that hold an entity's typed values, and their types."""
     kinds = zip(entity.typed_names, entity.columns.values())
@@ -75,7 +86,11 @@ def read_typed(spark: SparkSession, silver_dir: str, entity: str, day: date | st
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver for every date, and count the rows that went in and the rows and nulls written."""
+    """Build silver from bronze for every date, and count what went in and what was written.
+
+    One row per entity and ingestion date with input. ``rows_out`` falls short of ``rows_in`` only
+    by the repeats of a lookup entity; ``null_cells`` counts the missing and unreadable values.
+    """
     extracts = Extracts(spark, data_dir)
     bronze_dir, silver_dir = scratch_folder(spark, "bronze"), scratch_folder(spark, "silver")
     import_extracts(extracts, bronze_dir)
@@ -84,12 +99,13 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     def tallies(entity: Entity) -> DataFrame:
         layout = _typed_layout(entity)
         nulls = " + ".join(f"int({name} IS NULL)" for name in layout)
+        stored = DatedTable(spark, f"{silver_dir}/{entity.name}").read(_schema(layout))
         read = extracts.text(entity.name).selectExpr(BATCH, "true AS is_input", "0 AS nulls")
-        written = DatedTable(spark, f"{silver_dir}/{entity.name}").read(_schema(layout))
-        return read.union(written.selectExpr(SLICE, "false", nulls)).withColumn("entity", F.lit(entity.name))
+        written = stored.selectExpr(f"{SLICE} AS {BATCH}", "false AS is_input", f"{nulls} AS nulls")
+        return read.union(written).withColumn("entity", F.lit(entity.name))
 
     return (
-        reduce(DataFrame.union, map(tallies, ENTITIES.values()))
+        union_all(map(tallies, ENTITIES.values()))
         .groupBy("entity", BATCH)
         .agg(
             F.count_if("is_input").alias("rows_in"),
@@ -99,57 +115,66 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_silver(extracts: Extracts, entity: str, silver_dir: str) -> DataFrame:
-    """Write all dates of one entity to silver in a single pass, and return the stored table."""
-    rows = to_silver(ENTITIES[entity], extracts.text(entity))
-    return DatedTable(extracts.spark, f"{silver_dir}/{entity}").replace_slices(rows)
-
-
-def _silver_listing(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+def _written_rows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     stored = backfill_silver(Extracts(spark, data_dir), entity, scratch_folder(spark, "silver"))
     return with_plain_numbers(stored.select(BATCH, *ENTITIES[entity].typed_names))
 
 
 def silver_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order headers with their five lifecycle times as wall-clock times."""
-    return _silver_listing(spark, data_dir, "order")
+    """Write and list the order headers, with their five lifecycle times as wall-clock times.
+
+    One row per delivered row. Times that are out of sequence are kept as they are.
+    """
+    return _written_rows(spark, data_dir, "order")
 
 
 def silver_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order items with amounts exact to the cent, and the item id as delivered."""
-    return _silver_listing(spark, data_dir, "order_item")
+    """Write and list the order items, with amounts exact to the cent.
+
+    One row per delivered row, zero and negative amounts included. The item id is shown as delivered.
+    """
+    return _written_rows(spark, data_dir, "order_item")
 
 
 def silver_order_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments with whole sequence numbers and installments, and amounts exact to the cent."""
-    return _silver_listing(spark, data_dir, "order_payment")
+    """Write and list the payments, with whole installments and amounts exact to the cent."""
+    return _written_rows(spark, data_dir, "order_payment")
 
 
 def silver_order_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews with a typed score and times, and their free text untouched."""
-    return _silver_listing(spark, data_dir, "order_review")
+    """Write and list the reviews, with a typed score and times and their free text untouched.
+
+    One row per delivered row. Scores outside 1 to 5 stay, for the quality checks to find.
+    """
+    return _written_rows(spark, data_dir, "order_review")
 
 
 def silver_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checkout identities, all text, so that zip prefixes keep their leading zeros."""
-    return _silver_listing(spark, data_dir, "customer")
+    """Write and list the checkout identities, as text, so that zips keep their leading zeros."""
+    return _written_rows(spark, data_dir, "customer")
 
 
 def silver_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's seller list, all text."""
-    return _silver_listing(spark, data_dir, "seller")
+    """Write and list each batch's sellers, as text."""
+    return _written_rows(spark, data_dir, "seller")
 
 
 def silver_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product catalog with typed counts and sizes."""
-    return _silver_listing(spark, data_dir, "product")
+    """Write and list the product catalog, with typed counts and sizes.
+
+    One row per delivered row. Of the source's two misspelled columns, only the description's is renamed.
+    """
+    return _written_rows(spark, data_dir, "product")
 
 
 def silver_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Address points with typed coordinates, each once per batch."""
-    return _silver_listing(spark, data_dir, "geolocation")
+    """Write and list the address points, each once per batch.
+
+    Coordinates compare as numbers, so 1.5 and 1.500 are one point. Impossible ones stay.
+    """
+    return _written_rows(spark, data_dir, "geolocation")
 
 
 def silver_category_translation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """English category names, each pair once per batch."""
-    return _silver_listing(spark, data_dir, "category_translation")
+    """Write and list the English category names, each pair of names once per batch."""
+    return _written_rows(spark, data_dir, "category_translation")

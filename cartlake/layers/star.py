@@ -17,8 +17,10 @@ from cartlake.entities import (
     DELIVERED,
     ENGLISH_CATEGORY,
     HAS_VALID_AMOUNTS,
+    PERSON,
     PRODUCT_SIZES,
     PURCHASED,
+    ZIP,
 )
 from cartlake.functions.dates import calendar_columns, date_key
 from cartlake.functions.exact import rounded_mean, rounded_real_mean
@@ -28,9 +30,11 @@ from cartlake.tables import FACT
 
 # Gives an entity's typed rows with their ingestion date.
 TypedSource = Callable[[str], DataFrame]
+Rule = Callable[[TypedSource], DataFrame]
 
 UNTRANSLATED = "unknown"
-ORDER_IN_BATCH = (BATCH, "order_id")
+ORDER_IN_BATCH = ["order_id", BATCH]
+PAYMENT_COLUMNS = ("payment_type", "payment_installments", "payment_value")
 
 # Each date key of the fact, and the time that it is taken from.
 DATE_KEYS = {"order_date_key": PURCHASED, "approved_date_key": APPROVED, "delivered_date_key": DELIVERED}
@@ -38,35 +42,37 @@ DATE_KEYS = {"order_date_key": PURCHASED, "approved_date_key": APPROVED, "delive
 
 def dim_location(source: TypedSource) -> DataFrame:
     """Per zip prefix, one real pair of city and state, and the mean of its distinct address rows."""
-    points = source("geolocation").dropna(subset="zip_code_prefix").distinct()
-    zips = points.groupBy(BATCH, "zip_code_prefix").agg(
+    points = source("geolocation").dropna(subset=ZIP).distinct()
+    zips = points.groupBy(ZIP, BATCH).agg(
         F.min(row_order(["city", "state"])).alias("place"),
         rounded_real_mean("geolocation_lat", 6).alias("avg_lat"),
         rounded_real_mean("geolocation_lng", 6).alias("avg_lng"),
     )
-    return zips.select(BATCH, "zip_code_prefix", "place.city", "place.state", "avg_lat", "avg_lng")
+    return zips.select(BATCH, ZIP, "place.city", "place.state", "avg_lat", "avg_lng")
 
 
 def dim_customer(source: TypedSource) -> DataFrame:
     """Per customer id, the person and zip prefix of one real row."""
-    rows = source("customer").dropna(subset="customer_id")
-    rows = rows.withColumnRenamed("customer_zip_code_prefix", "zip_code_prefix")
-    return smallest_rows(rows, [BATCH, "customer_id"], ["customer_unique_id", "zip_code_prefix"])
+    rows = source("customer").dropna(subset="customer_id").withColumnRenamed(f"customer_{ZIP}", ZIP)
+    customers = smallest_rows(rows, ["customer_id", BATCH], [PERSON, ZIP])
+    return customers.select(BATCH, "customer_id", PERSON, ZIP)
 
 
 def dim_seller(source: TypedSource) -> DataFrame:
     """Per seller id, the smallest zip prefix given for it."""
-    sellers = source("seller").dropna(subset="seller_id").groupBy(BATCH, "seller_id")
-    return sellers.agg(F.min("seller_zip_code_prefix").alias("zip_code_prefix"))
+    rows = source("seller").dropna(subset="seller_id")
+    sellers = rows.groupBy("seller_id", BATCH).agg(F.min(f"seller_{ZIP}").alias(ZIP))
+    return sellers.select(BATCH, "seller_id", ZIP)
 
 
 def dim_product(source: TypedSource) -> DataFrame:
     """Per product id, its category and sizes, and the English name that its own batch gives."""
     rows = source("product").dropna(subset="product_id")
-    products = smallest_rows(rows, [BATCH, "product_id"], [CATEGORY, *PRODUCT_SIZES])
-    names = source("category_translation").groupBy(BATCH, CATEGORY).agg(F.min(ENGLISH_CATEGORY).alias("english"))
-    english = F.coalesce("english", F.lit(UNTRANSLATED)).alias(ENGLISH_CATEGORY)
-    return lookup(products, names, [BATCH, CATEGORY]).select(BATCH, "product_id", CATEGORY, english, *PRODUCT_SIZES)
+    products = smallest_rows(rows, ["product_id", BATCH], [CATEGORY, *PRODUCT_SIZES])
+    translations = source("category_translation").groupBy(CATEGORY, BATCH)
+    names = translations.agg(F.min(ENGLISH_CATEGORY).alias(ENGLISH_CATEGORY))
+    translated = lookup(products, names, [CATEGORY, BATCH]).fillna({ENGLISH_CATEGORY: UNTRANSLATED})
+    return translated.select(BATCH, "product_id", CATEGORY, ENGLISH_CATEGORY, *PRODUCT_SIZES)
 
 
 def dim_time(source: TypedSource) -> DataFrame:
@@ -80,21 +86,23 @@ def order_payments(source: TypedSource) -> DataFrame:
     rows = source("order_payment").dropna(subset="order_id")
     # Counting by type first keeps a fixed-size state per group, which the built-in mode does not.
     per_type = rows.groupBy(*ORDER_IN_BATCH, "payment_type").agg(
-        F.when(F.col("payment_type").isNotNull(), -F.count("*")).alias("rarity"),
+        F.expr("IF(payment_type IS NULL, NULL, -count(*)) AS rarity"),
         F.min(row_order(["payment_sequential", "payment_installments"])).alias("opening"),
         F.sum("payment_value").alias("paid"),
     )
-    return per_type.groupBy(*ORDER_IN_BATCH).agg(
+    per_order = per_type.groupBy(*ORDER_IN_BATCH).agg(
         F.min(row_order(["rarity", "payment_type"]))["payment_type"].alias("payment_type"),
         F.min("opening")["payment_installments"].alias("payment_installments"),
-        F.sum("paid").cast("decimal(22,2)").alias("payment_value"),
+        F.sum("paid").cast(FACT.columns["payment_value"]).alias("payment_value"),
     )
+    return per_order.select(BATCH, "order_id", *PAYMENT_COLUMNS)
 
 
 def order_reviews(source: TypedSource) -> DataFrame:
     """Per order, the mean of its review scores to one place."""
-    orders = source("order_review").dropna(subset="order_id").groupBy(*ORDER_IN_BATCH)
-    return orders.agg(rounded_mean("review_score", 1).cast("decimal(11,1)").alias("review_score"))
+    score = rounded_mean("review_score", 1).cast(FACT.columns["review_score"]).alias("review_score")
+    per_order = source("order_review").dropna(subset="order_id").groupBy(*ORDER_IN_BATCH).agg(score)
+    return per_order.select(BATCH, "order_id", "review_score")
 
 
 def order_headers(source: TypedSource) -> DataFrame:
@@ -104,26 +112,16 @@ def order_headers(source: TypedSource) -> DataFrame:
     return orders.select(*ORDER_IN_BATCH, "customer_id", *keys, "order_status")
 
 
-def sellable_items(source: TypedSource) -> DataFrame:
+def sellable(items: DataFrame) -> DataFrame:
     """The item rows that name their order, product and seller and have no negative or missing amount."""
-    items = source("order_item").dropna(subset=["order_id", "product_id", "seller_id"])
-    return items.where(HAS_VALID_AMOUNTS).drop("shipping_limit_date")
+    named = items.dropna(subset=["order_id", "product_id", "seller_id"])
+    return named.where(HAS_VALID_AMOUNTS).drop("shipping_limit_date")
 
 
 def with_zip(rows: DataFrame, dimension: DataFrame, party: str) -> DataFrame:
     """Add the zip prefix that the batch's dimension gives the row's 'customer' or 'seller'."""
-    zips = dimension.selectExpr(BATCH, f"{party}_id", f"zip_code_prefix AS {party}_zip_code_prefix")
-    return lookup(rows, zips, [BATCH, f"{party}_id"])
-
-
-def assemble_fact(
-    source: TypedSource, orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame
-) -> DataFrame:
-    """Pair orders with their items. Order-level values are looked up before the pairing multiplies rows."""
-    orders = with_zip(orders, customers, "customer")
-    for per_order in (order_payments, order_reviews):
-        orders = lookup(orders, per_order(source), ORDER_IN_BATCH)
-    return lookup(with_zip(items, sellers, "seller"), orders, ORDER_IN_BATCH, "inner").select(BATCH, *FACT.columns)
+    zips = dimension.selectExpr(f"{party}_id", BATCH, f"{ZIP} AS {party}_{ZIP}")
+    return lookup(rows, zips, [f"{party}_id", BATCH])
 
 
 def fact_order(source: TypedSource) -> DataFrame:
@@ -132,10 +130,19 @@ def fact_order(source: TypedSource) -> DataFrame:
     Payment values and the review score belong to the order and repeat on each of its items, so
     they must not be summed over this table.
     """
-    orders, items = order_headers(source), sellable_items(source)
-    return assemble_fact(source, orders, items, dim_customer(source), dim_seller(source))
-
-
-GOLD_TABLES: Mapping[str, Callable[[TypedSource], DataFrame]] = {
-    rule.__name__: rule for rule in (dim_location, dim_customer, dim_seller, dim_product, dim_time, fact_order)
+    # Both are grouped by order, so they meet without a shuffle, and before items multiply the rows.
+    per_order = order_payments(source).join(order_reviews(source), ORDER_IN_BATCH, "full")
+    orders = with_zip(order_headers(source), dim_customer(source), "customer")
+    orders = lookup(orders, per_order, ORDER_IN_BATCH)
+    items = with_zip(sellable(source("order_item")), dim_seller(source), "seller")
+    return lookup(items, orders, ORDER_IN_BATCH, "inner").select(BATCH, *FACT.columns)
+
+
+GOLD_TABLES: Mapping[str, Rule] = {
+    "dim_location": dim_location,
+    "dim_customer": dim_customer,
+    "dim_seller": dim_seller,
+    "dim_product": dim_product,
+    "dim_time": dim_time,
+    "fact_order": fact_order,
 }

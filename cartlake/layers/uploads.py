@@ -1,16 +1,16 @@
 """CSV files dropped off by a storefront: each is judged on its own, then loaded or quarantined."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH, ENTITIES, Entity
+from cartlake.frames import union_all
 from cartlake.functions import csv_text
-from cartlake.session import run_each
+from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import scratch_folder, workspace
 from cartlake.sources.slices import SLICE, DatedTable
 
 OK = "ok"
@@ -59,7 +59,8 @@ def read_records(judged: DataFrame) -> DataFrame:
 
     Values are found by the file's own header. Fields that a short record lacks are null.
     """
-    positions = F.transform(_required_columns(), lambda name: F.array_position("header", name).cast("int") - 1)
+    positions = F.transform(_required_columns(), lambda name: F.array_position("header", name) - 1)
+    values = F.transform("positions", lambda at: csv_text.field_value(F.get("fields", at.cast("int"))))
     file_columns = ["file_path", "entity", BATCH]
     return (
         judged.where(F.col("status") == OK)
@@ -67,9 +68,9 @@ def read_records(judged: DataFrame) -> DataFrame:
         .select(*file_columns, "positions", F.explode(_data_records()).alias("record"))
         # Spread the records, so that one large file is not parsed by one task.
         .hint("rebalance")
+        # Exploding a single element keeps the optimizer from splitting the record anew for each column.
         .withColumn("fields", F.explode(F.array(csv_text.raw_fields(F.col("record")))))
-        .withColumn("field_values", F.transform("positions", lambda at: csv_text.field_value(F.get("fields", at))))
-        .select(*file_columns, "field_values")
+        .select(*file_columns, values.alias("field_values"))
     )
 
 
@@ -101,29 +102,40 @@ def validate_uploads(uploads: DataFrame, quarantine_dir: str) -> DataFrame:
 def ingest_uploads(uploads: DataFrame, bronze_dir: str) -> dict[str, DataFrame]:
     """Load the sound files into bronze, replacing the dates they fill, and return each entity's table."""
     spark = uploads.sparkSession
-    records = materialize(read_records(judge_files(uploads)), "records")
+    with workspace(spark, "uploads") as scratch:
+        records = scratch.materialize(read_records(judge_files(uploads)), partitioned_by="entity")
 
-    def write(entity: Entity) -> DataFrame:
-        return DatedTable(spark, f"{bronze_dir}/{entity.name}").replace_slices(entity_records(records, entity))
+        def write(entity: Entity) -> DataFrame:
+            table = DatedTable(spark, f"{bronze_dir}/{entity.name}")
+            return table.replace_slices(entity_records(records, entity))
 
-    return dict(zip(ENTITIES, run_each(spark, write, ENTITIES.values())))
+        return dict(zip(ENTITIES, run_each(spark, write, ENTITIES.values())))
 
 
-def bronze_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every uploaded file for a known entity, sound quoting and the required header."""
-    return validate_uploads(Extracts(spark, data_dir).uploads(), scratch_folder(spark, "refused-files"))
+def bronze_file_validation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Check every uploaded file for a known entity, sound quoting and the required header.
+
+    One row per file, with the status that ``judge_files`` gives it. For a sound file it counts the
+    records, and those with more or fewer fields than the header. The others are quarantined whole
+    in ``store_dir``; one bad file never stops the rest.
+    """
+    quarantine_dir = store_dir or scratch_folder(spark, "refused-files")
+    return validate_uploads(Extracts(spark, data_dir).uploads(), quarantine_dir)
 
 
-def bronze_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the uploaded files into bronze and list the records that bronze then holds."""
-    tables = ingest_uploads(Extracts(spark, data_dir).uploads(), scratch_folder(spark, "bronze"))
-    listings = (
+def bronze_csv_records(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the sound uploaded files into bronze, and list the records that bronze then holds.
+
+    One row per record, repeats included, with its file and its values in the entity's column
+    order, whatever order the file had. The bronze tables are written to ``store_dir``.
+    """
+    bronze_dir = store_dir or scratch_folder(spark, "bronze")
+    return union_all(
         rows.select(
             "file_path",
             F.lit(entity).alias("entity"),
             F.col(BATCH).alias(SLICE),
             F.array(*ENTITIES[entity].columns).alias("field_values"),
         )
-        for entity, rows in tables.items()
+        for entity, rows in ingest_uploads(Extracts(spark, data_dir).uploads(), bronze_dir).items()
     )
-    return reduce(DataFrame.union, listings)

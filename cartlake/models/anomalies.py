@@ -9,18 +9,22 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.analytics.customers import people
+from cartlake.analytics.subjects import people
 from cartlake.entities import APPROVED, CARRIED, DELIVERED, PERSON, PURCHASED
 from cartlake.models.freight import parcel_weights
+from cartlake.models.linear import tamed
+from cartlake.models.store import ModelStore
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize, scratch_folder
-from cartlake.sources.versions import TableSet
+
+Matrix = list[list[float]]
 
 # The inverse hyperbolic sine is a logarithm that also takes zero and negative values.
 FEATURES = {
     "price": "asinh(price)",
-    "freight": "asinh(freight)",
+    # Free shipping is a promotion. Counted as a charge, it would make any other charge look ordinary.
+    "freight": "asinh(nullif(freight, 0))",
     "item_count": "asinh(items)",
     "weight": "asinh(kg)",
     "payment": "asinh(paid) - asinh(price + freight)",
@@ -37,69 +41,102 @@ NOISE = 0.1**2
 FLAGGED_SHARE = 0.01
 
 
+def _basket_totals(extracts: Extracts) -> DataFrame:
+    items = extracts.current("order_item", "product_id", "price", "freight_value")
+    return (
+        lookup(items, parcel_weights(extracts), "product_id")
+        .groupBy("order_id")
+        .agg(
+            F.expr("sum(price) AS price"),
+            F.expr("sum(freight_value) AS freight"),
+            F.expr("count(*) AS items"),
+            F.expr("avg(greatest(kg, volume_kg)) * count(*) AS kg"),
+        )
+    )
+
+
+def _payment_totals(extracts: Extracts) -> DataFrame:
+    payments = extracts.current("order_payment", "payment_installments", "payment_value")
+    return payments.groupBy("order_id").agg(
+        F.sum("payment_value").alias("paid"), F.max("payment_installments").alias("installments")
+    )
+
+
 def order_features(extracts: Extracts) -> DataFrame:
     """One row per current order, with a column per feature; null where its inputs are missing."""
-    items = lookup(extracts.current("order_item", "product_id", "price", "freight_value"), parcel_weights(extracts), "product_id")
-    baskets = items.groupBy("order_id").agg(
-        F.expr("sum(price) AS price"),
-        F.expr("sum(freight_value) AS freight"),
-        F.expr("count(*) AS items"),
-        F.expr("avg(greatest(kg, volume_kg)) * count(*) AS kg"),
-    )
-    payments = extracts.current("order_payment", "payment_installments", "payment_value").groupBy("order_id")
-    payments = payments.agg(F.sum("payment_value").alias("paid"), F.max("payment_installments").alias("installments"))
     orders = extracts.current("order", "customer_id", PURCHASED, APPROVED, CARRIED, DELIVERED)
     orders = lookup(orders, people(extracts), "customer_id").withColumn("day", F.to_date(PURCHASED))
     bursts = orders.groupBy(PERSON, "day").agg(F.count("*").alias("orders_that_day"))
-    described = lookup(orders, bursts, [PERSON, "day"]).join(baskets, "order_id", "left").join(payments, "order_id", "left")
-    return described.selectExpr("order_id", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
-
-
-def _scored(features: DataFrame, centre: list[float], precision: list[list[float]]) -> DataFrame:
-    deviations = features.selectExpr("order_id", *(f"coalesce({name} - {at!r}D, 0) AS {name}" for name, at in zip(FEATURES, centre)))
-    pulls = (" + ".join(f"{weight!r}D * {name}" for name, weight in zip(FEATURES, row)) for row in precision)
-    parts = deviations.selectExpr("order_id", *(f"{name} * ({pull}) AS part_{name}" for name, pull in zip(FEATURES, pulls)))
-    reasons = ", ".join(f"struct(part_{name} AS part, '{name}' AS name)" for name in FEATURES)
-    return parts.selectExpr(
-        "order_id",
-        f"{' + '.join(f'part_{name}' for name in FEATURES)} AS anomaly_score",
-        f"greatest({reasons}).name AS main_reason",
+    return (
+        lookup(orders, bursts, [PERSON, "day"])
+        .join(_basket_totals(extracts), "order_id", "left")
+        .join(_payment_totals(extracts), "order_id", "left")
+        .selectExpr("order_id", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
     )
 
 
-def train_anomalies(features: DataFrame, model_dir: str) -> None:
-    """Learn what is normal from ``order_features``, and store the model."""
-    quantiles = features.selectExpr(*(f"percentile_approx({name}, array({TAIL}, 0.5, {1 - TAIL}))" for name in FEATURES))
-    bounds = [found or [0.0, 0.0, 0.0] for found in quantiles.first()]
-    clipped = features.selectExpr(
-        *(
-            f"least(greatest(coalesce({name}, {middle!r}D), {low!r}D), {high!r}D) - {middle!r}D AS {name}"
-            for name, (low, middle, high) in zip(FEATURES, bounds)
+def _second_moments(deviations: DataFrame) -> np.ndarray:
+    """The mean product of every two columns, from one pass."""
+    names = deviations.columns
+    rows, columns = np.triu_indices(len(names))
+    products = (f"coalesce(avg({names[row]} * {names[column]}), 0)" for row, column in zip(rows, columns))
+    moments = np.zeros((len(names), len(names)))
+    moments[rows, columns] = moments[columns, rows] = list(deviations.selectExpr(*products).first())
+    return moments
+
+
+def _scored(features: DataFrame, centre: list[float], precision: Matrix) -> DataFrame:
+    """Each order's distance from the centre, and the feature without which it would shrink most."""
+    diagonal = {name: precision[n][n] for n, name in enumerate(FEATURES)}
+    # A feature's pull is how far it lies from what the others predict for it, times its diagonal entry.
+    pulls = {
+        f"pull_{name}": F.expr(" + ".join(f"{at!r}D * coalesce({of}, 0)" for of, at in zip(FEATURES, row)))
+        for name, row in zip(FEATURES, precision)
+    }
+    # A missing value is taken to be what the others predict, so that it is not odd in itself.
+    filled = {name: F.expr(f"coalesce({name}, -pull_{name} / {diagonal[name]!r}D)") for name in FEATURES}
+    reasons = (f"struct(pow(pull_{name}, 2) / {diagonal[name]!r}D, '{name}' AS name)" for name in FEATURES)
+    return (
+        features.withColumns({name: F.col(name) - at for name, at in zip(FEATURES, centre)})
+        .withColumns(pulls)
+        .withColumns(filled)
+        .withColumns(pulls)
+        .selectExpr(
+            "order_id",
+            " + ".join(f"{name} * pull_{name}" for name in FEATURES) + " AS anomaly_score",
+            f"greatest({', '.join(reasons)}).name AS main_reason",
         )
     )
-    names, (rows, columns) = list(FEATURES), np.triu_indices(len(FEATURES))
-    moments = clipped.selectExpr(*(f"coalesce(avg({names[a]} * {names[b]}), 0)" for a, b in zip(rows, columns))).first()
-    covariance = np.zeros((len(names), len(names)))
-    covariance[rows, columns] = covariance[columns, rows] = list(moments)
-    model = {
-        "centre": [middle for _, middle, _ in bounds],
-        "precision": np.linalg.inv(covariance + NOISE * np.eye(len(names))).tolist(),
-    }
-    (threshold,) = _scored(features, **model).selectExpr(f"percentile_approx(anomaly_score, {1 - FLAGGED_SHARE})").first()
-    store = TableSet(features.sparkSession, model_dir)
-    store.notes.update(gaussian=model, threshold=threshold or 0.0)
-    store.commit()
+
+
+def train_anomalies(features: DataFrame, model_dir: str) -> None:
+    """Learn what is normal from ``order_features``, and store the model."""
+    quantiles = (F.percentile_approx(name, [TAIL, 0.5, 1 - TAIL]) for name in FEATURES)
+    bounds = {name: found or [0.0] * 3 for name, found in zip(FEATURES, features.agg(*quantiles).first())}
+    centre = [median for _, median, _ in bounds.values()]
+    clipped = (f"{tamed(name, bounds[name])} - {at!r}D AS {name}" for name, at in zip(FEATURES, centre))
+    covariance = _second_moments(features.selectExpr(*clipped)) + NOISE * np.eye(len(FEATURES))
+    precision = np.linalg.inv(covariance).tolist()
+    scores = _scored(features, centre, precision)
+    (threshold,) = scores.agg(F.percentile_approx("anomaly_score", 1 - FLAGGED_SHARE)).first()
+    store = ModelStore(features.sparkSession, model_dir)
+    store.save(centre=centre, precision=precision, threshold=threshold or 0.0)
 
 
 def score_anomalies(features: DataFrame, model_dir: str) -> DataFrame:
-    """Each order's ``anomaly_score``, the feature that is its ``main_reason``, and whether it ``is_anomaly``."""
-    notes = TableSet(features.sparkSession, model_dir).notes
-    return _scored(features, **notes["gaussian"]).withColumn("is_anomaly", F.col("anomaly_score") > notes["threshold"])
+    """Score ``order_features`` with the stored model."""
+    model = ModelStore(features.sparkSession, model_dir).parameters
+    scores = _scored(features, model["centre"], model["precision"])
+    return scores.withColumn("is_anomaly", F.col("anomaly_score") > model["threshold"])
+
 
+def order_anomaly_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Flag orders whose price, freight, payment and timing are odd together, which fixed checks miss.
 
-def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every order by how odd its price, freight, payment and timing are together; flag the oddest 1%."""
+    One row per current order: its ``anomaly_score``, the feature that is the ``main_reason`` for it,
+    and ``is_anomaly`` for the oddest 1%. The model is kept in ``store_dir``.
+    """
     features = materialize(order_features(Extracts(spark, data_dir)), "order-features")
-    model_dir = scratch_folder(spark, "anomaly-model")
+    model_dir = store_dir or scratch_folder(spark, "anomaly-model")
     train_anomalies(features, model_dir)
     return score_anomalies(features, model_dir)

@@ -10,12 +10,15 @@ from math import exp
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.analytics.subjects import ordered_products
 from cartlake.entities import CATEGORY, PURCHASED
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize
 
+# The Monday from which weeks are forecast, unless another is given.
 FIRST_WEEK = date(2025, 1, 6)
+# Growth is measured over this many weeks, and believed up to this rate either way.
 TREND_WEEKS = 52
 MAX_WEEKLY_GROWTH = 0.05
 # A week weighs this much of the week after it in a category's level.
@@ -23,7 +26,7 @@ MEMORY = 0.92
 
 
 def forecast_units(weekly: DataFrame, horizon: int) -> DataFrame:
-    """Forecast weeks 0 to ``horizon - 1`` from each category's ``units`` per ``week``, all of them negative."""
+    """Forecast weeks 0 to ``horizon - 1`` from each category's ``units`` per past, negative, ``week``."""
     totals = weekly.groupBy("week").agg(F.sum("units").alias("units"))
     growth, first_week = totals.selectExpr(
         f"regr_slope(log(units), IF(week >= -{TREND_WEEKS}, week, NULL))", "min(week)"
@@ -39,11 +42,15 @@ def forecast_units(weekly: DataFrame, horizon: int) -> DataFrame:
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, first_week: date = FIRST_WEEK, horizon: int = 8
 ) -> DataFrame:
-    """Forecast each category's units for the weeks from ``first_week`` on, beside what was really sold."""
+    """Forecast each category's weekly units sold, beside what was really sold.
+
+    Only purchases before ``first_week`` are learned from, whatever their status. Every source category
+    with such a purchase gets one row for each of the ``horizon`` weeks from that day on.
+    """
     extracts = Extracts(spark, data_dir)
     week = F.floor(F.datediff(F.to_date(PURCHASED), F.lit(first_week)) / 7).cast("int").alias("week")
     orders = extracts.current("order", PURCHASED).select("order_id", week).where(F.col("week") < horizon)
-    units = lookup(extracts.current("order_item", "product_id"), orders, "order_id", "inner")
+    units = lookup(ordered_products(extracts), orders, "order_id", "inner")
     units = lookup(units, extracts.current("product", CATEGORY).dropna(), "product_id", "inner")
     weekly = materialize(units.groupBy(CATEGORY, "week").agg(F.count("*").alias("units")), "weekly-units")
     return (

@@ -1,5 +1,6 @@
 """Quote an item's freight from its weight, its size and the distance that it travels."""
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,18 @@ from pyspark.sql import functions as F
 
 from cartlake.analytics.places import with_distance
 from cartlake.entities import PRODUCT_SIZES, PURCHASED
-from cartlake.models.linear import HOLDOUT_START, LinearModel, fit_regression, is_before
+from cartlake.functions.exact import with_plain_numbers
+from cartlake.models.holdout import HOLDOUT_START, is_before
+from cartlake.models.linear import LinearModel, fit_regression
+from cartlake.models.store import ModelStore
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize, scratch_folder
-from cartlake.sources.versions import TableSet
 
 # Carriers bill the larger of real and volumetric weight, taking this many cubic centimetres as a kilogram.
 CM3_PER_KG = 6000
+# A size in grams or centimetres from here on is a typing error.
+IMPLAUSIBLE_SIZE = 10_000_000
 # No amount exceeds ten digits, and so no quote does.
 MAX_QUOTE = 1e10
 
@@ -32,7 +37,7 @@ FEATURES = {
 
 def parcel_weights(extracts: Extracts) -> DataFrame:
     """Each product's ``kg`` and ``volume_kg``; null where a size is missing or implausible."""
-    grams, *sides = (f"IF({size} > 0 AND {size} < 1e7, {size}, NULL)" for size in PRODUCT_SIZES)
+    grams, *sides = (f"IF({s} > 0 AND {s} < {IMPLAUSIBLE_SIZE}, {s}, NULL)" for s in PRODUCT_SIZES)
     return extracts.current("product", *PRODUCT_SIZES).selectExpr(
         "product_id", f"{grams} / 1000 AS kg", f"{' * '.join(sides)} / {CM3_PER_KG} AS volume_kg"
     )
@@ -40,8 +45,7 @@ def parcel_weights(extracts: Extracts) -> DataFrame:
 
 def describe_items(extracts: Extracts, items: DataFrame) -> DataFrame:
     """Add weights and the distance to rows that name a product, a seller and a customer."""
-    described = lookup(with_distance(extracts, items), parcel_weights(extracts), "product_id")
-    return described.select(*items.columns, "kg", "volume_kg", "km")
+    return lookup(with_distance(extracts, items), parcel_weights(extracts), "product_id")
 
 
 def train_freight(examples: DataFrame, model_dir: str) -> None:
@@ -51,23 +55,31 @@ def train_freight(examples: DataFrame, model_dir: str) -> None:
     a promotion and says nothing about cost, so it is left out.
     """
     model = fit_regression(examples.where("freight_value > 0"), FEATURES, "log1p(freight_value)")
-    model.save(TableSet(examples.sparkSession, model_dir))
+    ModelStore(examples.sparkSession, model_dir).save(**asdict(model))
 
 
 def quote_freight(items: DataFrame, model_dir: str) -> DataFrame:
     """Add the stored model's ``predicted_freight`` to described items."""
-    quote = F.expm1(LinearModel.load(TableSet(items.sparkSession, model_dir)).score(FEATURES))
+    model = LinearModel(**ModelStore(items.sparkSession, model_dir).parameters)
+    quote = F.expm1(model.score(FEATURES))
     return items.withColumn("predicted_freight", F.least(F.greatest(quote, F.lit(0.0)), F.lit(MAX_QUOTE)))
 
 
-def freight_cost_model(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Train on items bought before ``holdout_start``, and quote those bought from then on."""
-    extracts, model_dir = Extracts(spark, data_dir), scratch_folder(spark, "freight-model")
-    items = extracts.current("order_item", "product_id", "seller_id", "freight_value").where("freight_value >= 0")
+def freight_cost_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
+    """Learn to quote an item's freight from its size, its weight and the distance that it travels.
+
+    The model is trained on items bought before ``holdout_start`` and kept in ``store_dir``. One row
+    per item bought from then on, with the freight really charged and the quote. Missing or absurd
+    sizes and distances drop no item.
+    """
+    extracts, model_dir = Extracts(spark, data_dir), store_dir or scratch_folder(spark, "freight-model")
+    items = extracts.current("order_item", "product_id", "seller_id", "freight_value")
     orders = extracts.current("order", "customer_id", PURCHASED).dropna(subset=PURCHASED)
-    described = describe_items(extracts, lookup(items, orders, "order_id", "inner"))
-    examples = materialize(described.drop("product_id", "seller_id", "customer_id"), "items")
-    train_freight(examples.where(is_before(PURCHASED, holdout_start)), model_dir)
-    return quote_freight(examples.where(~is_before(PURCHASED, holdout_start)), model_dir).selectExpr(
-        "order_id", "order_item_id", "double(freight_value) AS freight_value", "predicted_freight"
-    )
+    sold = lookup(items.where("freight_value >= 0"), orders, "order_id", "inner")
+    described = describe_items(extracts, sold).drop("product_id", "seller_id", "customer_id")
+    examples, is_past = materialize(described, "items"), is_before(PURCHASED, holdout_start)
+    train_freight(examples.where(is_past), model_dir)
+    quotes = with_plain_numbers(quote_freight(examples.where(~is_past), model_dir))
+    return quotes.select("order_id", "order_item_id", "freight_value", "predicted_freight")

@@ -1,19 +1,21 @@
 """Predict at the time of purchase whether an order will miss its promised day."""
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.analytics.logistics import completed_orders, shipments
 from cartlake.analytics.places import with_distance
+from cartlake.analytics.subjects import completed_orders, shipments
 from cartlake.entities import DELIVERED, PROMISED, PURCHASED
-from cartlake.models.linear import HOLDOUT_START, LinearModel, fit_classifier, is_before, logistic
+from cartlake.models.holdout import HOLDOUT_START, is_before
+from cartlake.models.linear import LinearModel, fit_classifier, logistic
+from cartlake.models.store import ModelStore
 from cartlake.operators.joins import lookup
-from cartlake.session import run_each
+from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize, scratch_folder
-from cartlake.sources.versions import TableSet
 
 # Columns whose past share of late orders is a feature, each smoothed as if by this many average orders.
 TRACK_RECORDS = ("customer_state", "seller_id")
@@ -30,43 +32,63 @@ FEATURES = {
 
 def describe_orders(extracts: Extracts, orders: DataFrame) -> DataFrame:
     """Add what is known at purchase: the customer's state, the number of sellers and the farthest one."""
-    parcels = with_distance(extracts, lookup(shipments(extracts), orders.select("order_id", "customer_id"), "order_id", "inner"))
-    routes = parcels.groupBy("order_id").agg(F.count("*").alias("sellers"), F.max(F.struct("km", "seller_id")).alias("far"))
-    located = lookup(orders, extracts.current("customer", "customer_state"), "customer_id")
-    return located.join(routes.select("order_id", "sellers", "far.*"), "order_id", "left")
+    parcels = lookup(shipments(extracts), orders.select("order_id", "customer_id"), "order_id", "inner")
+    routes = (
+        with_distance(extracts, parcels)
+        .groupBy("order_id")
+        .agg(F.count("*").alias("sellers"), F.max(F.struct("km", "seller_id")).alias("farthest"))
+        .select("order_id", "sellers", "farthest.*")
+    )
+    routed = orders.join(routes, "order_id", "left")
+    return lookup(routed, extracts.current("customer", "customer_state"), "customer_id")
 
 
-def _with_rates(orders: DataFrame, store: TableSet, own_outcome: str | None = None) -> DataFrame:
+def _with_rates(orders: DataFrame, store: ModelStore, base_rate: float, in_training: bool) -> DataFrame:
     """Add each track record's late rate. In training an order's own outcome is taken out of it."""
-    own_late, own_order = (own_outcome, 1) if own_outcome else (0, 0)
+    own_late, own_order = ("int(late)", 1) if in_training else (0, 0)
+    late = f"coalesce(late_orders - {own_late}, 0) + {SMOOTHING_ORDERS * base_rate!r}D"
+    total = f"coalesce(all_orders - {own_order}, 0) + {SMOOTHING_ORDERS}"
     for name in TRACK_RECORDS:
-        late = f"coalesce(late_orders - {own_late}, 0) + {SMOOTHING_ORDERS * store.notes['base_rate']!r}D"
-        rate = f"({late}) / (coalesce(all_orders - {own_order}, 0) + {SMOOTHING_ORDERS}) AS {name}_rate"
+        rate = f"({late}) / ({total}) AS {name}_rate"
         orders = lookup(orders, store[name], name).selectExpr("* EXCEPT (late_orders, all_orders)", rate)
     return orders
 
 
 def train_lateness(examples: DataFrame, model_dir: str) -> None:
     """Learn from described orders whose ``late`` outcome is known, and store the model."""
-    store = TableSet(examples.sparkSession, model_dir)
+    store = ModelStore(examples.sparkSession, model_dir)
     counts = (F.count_if("late").alias("late_orders"), F.count("*").alias("all_orders"))
-    run_each(store.spark, lambda name: store.replace(name, examples.groupBy(name).agg(*counts)), TRACK_RECORDS)
+
+    def store_record(name: str) -> None:
+        store.replace(name, examples.groupBy(name).agg(*counts))
+
+    run_each(store.spark, store_record, TRACK_RECORDS)
     late, total = examples.agg(*counts).first()
-    store.notes["base_rate"] = (late + 1) / (total + 2)
-    fit_classifier(_with_rates(examples, store, "int(late)"), FEATURES, "int(late)").save(store)
+    base_rate = (late + 1) / (total + 2)
+    model = fit_classifier(_with_rates(examples, store, base_rate, in_training=True), FEATURES, "int(late)")
+    store.save(base_rate=base_rate, model=asdict(model))
 
 
 def score_lateness(orders: DataFrame, model_dir: str) -> DataFrame:
     """Add the stored model's ``late_probability`` to described orders."""
-    store = TableSet(orders.sparkSession, model_dir)
-    probability = logistic(LinearModel.load(store).score(FEATURES))
-    return _with_rates(orders, store).select(*orders.columns, probability.alias("late_probability"))
+    store = ModelStore(orders.sparkSession, model_dir)
+    rated = _with_rates(orders, store, store.parameters["base_rate"], in_training=False)
+    probability = logistic(LinearModel(**store.parameters["model"]).score(FEATURES))
+    return rated.select(*orders.columns, probability.alias("late_probability"))
+
 
+def late_delivery_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
+    """Learn to predict, from what is known at purchase, whether an order will arrive late.
 
-def late_delivery_model(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Train on orders that had arrived before ``holdout_start``, and score those bought from then on."""
-    extracts, model_dir = Extracts(spark, data_dir), scratch_folder(spark, "lateness-model")
+    The model is trained on orders that had arrived before ``holdout_start`` and kept in ``store_dir``.
+    It weighs the promised time, the distance, the season, and the record of the seller and of the
+    customer's state. One row per delivered order bought from then on, with outcome and prediction.
+    """
+    extracts, model_dir = Extracts(spark, data_dir), store_dir or scratch_folder(spark, "lateness-model")
     orders = materialize(describe_orders(extracts, completed_orders(extracts)), "orders")
     bought_before = is_before(PURCHASED, holdout_start)
     train_lateness(orders.where(bought_before & is_before(DELIVERED, holdout_start)), model_dir)
-    return score_lateness(orders.where(~bought_before), model_dir).select("order_id", "late", "late_probability")
+    scored = score_lateness(orders.where(~bought_before), model_dir)
+    return scored.select("order_id", "late", "late_probability")

@@ -1,10 +1,11 @@
 """Linear and logistic models that are fitted with MLlib and scored as a plain column expression."""
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from datetime import date
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from math import log
+from typing import NamedTuple
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -12,84 +13,81 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.sources.scratch import materialize_measured
-from cartlake.sources.versions import TableSet
 
-# Models are evaluated on what happened from this day on, having learned from what came before.
-HOLDOUT_START = date(2025, 1, 1)
+# SQL expressions by name.
+Features = Mapping[str, str]
 
 REGULARIZATION = 0.001
 
 
-def is_before(moment: str, day: date) -> Column:
-    return F.to_date(moment) < day
-
-
 def logistic(margin: Column) -> Column:
+    """The probability that log odds stand for."""
     return 1 / (1 + F.exp(-margin))
 
 
+def tamed(feature: str, bounds: Sequence[float]) -> str:
+    """SQL for a feature held within (low, usual, high): missing it is usual, absurd it is at a bound."""
+    low, usual, high = bounds
+    return f"least(greatest(coalesce({feature}, {usual!r}D), {low!r}D), {high!r}D)"
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and a weight per feature, with each feature's (low, mean, high) in training.
 
-    A missing feature takes the mean and an absurd one the nearer bound, so every row gets a finite
-    score. Features are SQL expressions by name; one that never varied in training has no weight.
+    Features are tamed to those ranges, so every row gets a finite score. One that never varied in
+    training has no weight.
     """
 
     intercept: float
-    weights: dict[str, float]
-    ranges: dict[str, list[float]]
-
-    def score(self, features: Mapping[str, str]) -> Column:
-        terms = (f"{weight!r}D * {_tamed(features[name], self.ranges[name])}" for name, weight in self.weights.items())
-        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+    weights: dict[str, float] = field(default_factory=dict)
+    ranges: dict[str, list[float]] = field(default_factory=dict)
 
-    def save(self, store: TableSet) -> None:
-        """Commit the model together with the tables staged on ``store``."""
-        store.notes["linear_model"] = asdict(self)
-        store.commit()
+    def score(self, features: Features) -> Column:
+        terms = [f"{self.intercept!r}D"]
+        for name, weight in self.weights.items():
+            terms.append(f"{weight!r}D * {tamed(features[name], self.ranges[name])}")
+        return F.expr(" + ".join(terms))
 
-    @classmethod
-    def load(cls, store: TableSet) -> "LinearModel":
-        return cls(**store.notes["linear_model"])
 
+class _TrainingSet(NamedTuple):
+    """The stored features and ``label`` of the examples, and the ranges of the features that vary."""
 
-def _tamed(feature: str, bounds: list[float]) -> str:
-    low, mean, high = bounds
-    return f"least(greatest(coalesce({feature}, {mean!r}D), {low!r}D), {high!r}D)"
+    rows: DataFrame
+    ranges: dict[str, list[float]]
+    size: int
+    mean_label: float
 
 
-def _prepare(examples: DataFrame, features: Mapping[str, str], label: str) -> tuple[DataFrame, dict, int, float]:
-    """The training table, the ranges of the features that vary, the number of rows and their mean label."""
-    columns = examples.selectExpr(*(f"double({sql}) AS {name}" for name, sql in {**features, "label": label}.items()))
-    stored, seen = materialize_measured(
-        columns,
-        "training",
-        examples=F.count("*"),
-        label=F.avg("label"),
-        **{name: F.expr(f"array(min({name}), avg({name}), max({name}))") for name in features},
+def _training_set(examples: DataFrame, features: Features, label: str) -> _TrainingSet:
+    columns = (f"double({sql}) AS {name}" for name, sql in {**features, "label": label}.items())
+    spans = {name: F.expr(f"array(min({name}), avg({name}), max({name}))") for name in features}
+    rows, seen = materialize_measured(
+        examples.selectExpr(*columns), "training", examples=F.count("*"), label=F.avg("label"), **spans
     )
-    ranges = {name: list(seen[name]) for name in features if seen[name][0] != seen[name][2]}
-    vector = F.expr(f"array({', '.join(_tamed(name, bounds) for name, bounds in ranges.items())})")
-    table = stored.select("label", array_to_vector(vector.cast("array<double>")).alias("features"))
-    return table, ranges, seen["examples"], seen["label"] or 0.0
+    ranges = {name: list(seen[name]) for name in features if seen[name][0] != seen[name][-1]}
+    return _TrainingSet(rows, ranges, seen["examples"], seen["label"] or 0.0)
 
 
-def _from_mllib(fitted, ranges: dict) -> LinearModel:
-    return LinearModel(fitted.intercept, dict(zip(ranges, fitted.coefficients.toArray().tolist())), ranges)
+def _fit(estimator: Estimator, training: _TrainingSet) -> LinearModel:
+    values = F.array(*(F.expr(tamed(name, bounds)) for name, bounds in training.ranges.items()))
+    fitted = estimator.fit(training.rows.select("label", array_to_vector(values).alias("features")))
+    weights = dict(zip(training.ranges, fitted.coefficients.toArray().tolist()))
+    return LinearModel(fitted.intercept, weights, training.ranges)
 
 
-def fit_regression(examples: DataFrame, features: Mapping[str, str], label: str) -> LinearModel:
+def fit_regression(examples: DataFrame, features: Features, label: str) -> LinearModel:
     """Ridge regression. With nothing to learn from, the model is the mean label, or 0."""
-    table, ranges, _, mean = _prepare(examples, features, label)
-    if not ranges:
-        return LinearModel(mean, {}, {})
-    return _from_mllib(LinearRegression(regParam=REGULARIZATION, solver="normal").fit(table), ranges)
-
-
-def fit_classifier(examples: DataFrame, features: Mapping[str, str], label: str) -> LinearModel:
-    """Logistic regression, whose score is the log odds. With nothing to learn from, the smoothed base rate."""
-    table, ranges, count, rate = _prepare(examples, features, label)
-    if not ranges or rate in (0, 1):
-        return LinearModel(log((rate * count + 1) / ((1 - rate) * count + 1)), {}, {})
-    return _from_mllib(LogisticRegression(regParam=REGULARIZATION, maxIter=30, tol=1e-4).fit(table), ranges)
+    training = _training_set(examples, features, label)
+    if not training.ranges:
+        return LinearModel(training.mean_label)
+    return _fit(LinearRegression(regParam=REGULARIZATION, solver="normal"), training)
+
+
+def fit_classifier(examples: DataFrame, features: Features, label: str) -> LinearModel:
+    """Logistic regression, whose score is the log odds. With nothing to learn from, the base rate."""
+    training = _training_set(examples, features, label)
+    if not training.ranges or training.mean_label in (0, 1):
+        positives = training.mean_label * training.size
+        return LinearModel(log((positives + 1) / (training.size - positives + 1)))
+    return _fit(LogisticRegression(regParam=REGULARIZATION, maxIter=30, tol=1e-4), training)

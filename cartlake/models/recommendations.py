@@ -1,8 +1,9 @@
 """Recommend products from what other people bought just before and after a person's own purchases.
 
-A candidate's score is its share of all purchases plus its mean affinity to the person's products.
-Affinities are sparse, so every other candidate is ranked by popularity alone, and a person's best
-ten are found exactly without scoring the whole catalog for them.
+A candidate's score is its share of all purchases plus its strongest affinity to any product that
+the person owns. Every product thus has a ranked list of related ones, and the bestsellers are one
+more list that everyone gets. A person's own products are all that can block places, so reading each
+of their lists that much further finds their best candidates exactly, without scoring the catalog.
 """
 
 from datetime import date
@@ -10,42 +11,63 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.analytics.customers import people
+from cartlake.analytics.subjects import ordered_products, people
 from cartlake.entities import PERSON, PURCHASED
-from cartlake.models.linear import HOLDOUT_START, is_before
+from cartlake.frames import union_all
+from cartlake.models.holdout import HOLDOUT_START, is_before
 from cartlake.operators.joins import lookup
-from cartlake.operators.ranking import with_places
-from cartlake.session import run_each
+from cartlake.operators.ranking import with_group_places, with_places
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import materialize
 
-# The model: purchases up to CONTEXT steps apart are related, a product is described by its
-# NEIGHBOURS strongest relations, and those of rarely bought products are damped by SMOOTHING.
+# Purchases up to this many steps apart in a person's history are related.
 CONTEXT = 3
-NEIGHBOURS = 20
+# The affinities of a rarely bought product are damped as if it had this many more relations.
 SMOOTHING = 20
 
-
-def _leaders(rows: DataFrame, group: str, score: str, count: int) -> DataFrame:
-    # Spark applies the limit in every task before the shuffle, so a large group stays spread out.
-    place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(score), "product_id"))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+# What names a ranked list. That of the bestsellers has no source product.
+LIST = ["source", "is_bestsellers"]
+_BESTSELLERS = ("'' AS source", "true AS is_bestsellers")
 
 
 def _affinities(owned: DataFrame) -> DataFrame:
-    earlier = owned.selectExpr(PERSON, "product_id AS earlier", f"explode(sequence(place + 1, place + {CONTEXT})) AS place")
-    steps = earlier.join(owned, [PERSON, "place"]).selectExpr(
-        "stack(2, earlier, product_id, product_id, earlier) AS (source, product_id)"
-    )
-    related = materialize(steps.groupBy("source", "product_id").count(), "related")
+    """For each ``source`` product, the share of its relations that lead to each other product."""
+    following = f"explode(sequence(place + 1, place + {CONTEXT})) AS place"
+    steps = owned.selectExpr(PERSON, "product_id AS earlier", following).join(owned, [PERSON, "place"])
+    both_ways = steps.selectExpr("stack(2, earlier, product_id, product_id, earlier) AS (source, product_id)")
+    related = both_ways.groupBy("source", "product_id").count()
     totals = related.groupBy("source").agg(F.sum("count").alias("total"))
-    strongest = _leaders(related, "source", "count", NEIGHBOURS).join(totals, "source")
-    return strongest.selectExpr("source", "product_id", f"count / (total + {SMOOTHING}) AS affinity")
+    affinity = f"count / (total + {SMOOTHING}) AS affinity"
+    return lookup(related, totals, "source", "inner").selectExpr("source", "product_id", affinity)
+
+
+def _ranked_lists(owned: DataFrame, purchases: int) -> DataFrame:
+    """Every list's products with their ``score`` and their ``place`` in it."""
+    popularity = owned.groupBy("product_id").agg(F.expr(f"count(*) / {purchases} AS share"))
+    related = lookup(_affinities(owned), popularity, "product_id", "inner")
+    entries = [
+        related.selectExpr("source", "false AS is_bestsellers", "product_id", "share + affinity AS score"),
+        popularity.selectExpr(*_BESTSELLERS, "product_id", "share AS score"),
+    ]
+    return with_group_places(union_all(entries), LIST, [F.desc("score"), "product_id"])
 
 
-def _popularity(owned: DataFrame) -> DataFrame:
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    return with_places(buyers, [F.desc("buyers"), "product_id"])[0]
+def _page(place: str) -> str:
+    """SQL for the page of a list that a place is on. The first has 16 places and later ones double."""
+    return f"length(bin(({place} - 1) div 8))"
+
+
+def _candidates(owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """For each person, the entries of their lists down to the ``depth`` that the best must lie within."""
+    depths = owned.groupBy(PERSON).agg((F.count("*") + count).alias("depth"))
+    products = lookup(owned, depths, PERSON, "inner")
+    readers = [
+        products.selectExpr(PERSON, "depth", "product_id AS source", "false AS is_bestsellers"),
+        depths.selectExpr(PERSON, "depth", *_BESTSELLERS),
+    ]
+    # Joining by page keeps a person from meeting the whole list of a popular product.
+    pages = union_all(readers).selectExpr("*", f"explode(sequence(1, {_page('depth')})) AS page")
+    entries = lists.selectExpr("*", f"{_page('place')} AS page")
+    return lookup(pages, entries, [*LIST, "page"], "inner").where("place <= depth")
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
@@ -53,31 +75,28 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     firsts = purchases.groupBy(PERSON, "product_id").agg(F.min(PURCHASED).alias("since"))
     # Global places line up each person's purchases without a window over the person.
     owned, total = with_places(firsts, [PERSON, "since", "product_id"])
-    affinities, popularity = run_each(owned.sparkSession, lambda learn: learn(owned), (_affinities, _popularity))
-    spans = owned.groupBy(PERSON).agg(F.min("place").alias("start"), F.count("*").alias("owns"))
-    history = lookup(owned, spans, PERSON, "inner")
-
-    related = lookup(history.withColumnRenamed("product_id", "source"), affinities, "source", "inner")
-    # Each product that a person owns may block one bestseller, so each opens one more place.
-    places = f"explode(sequence(IF(place = start, 1, place - start + {count + 1}), place - start + {count + 1})) AS place"
-    bestsellers = lookup(history.selectExpr(PERSON, places), popularity, "place", "inner")
-    candidates = (
-        related.selectExpr(PERSON, "product_id", "affinity / owns AS pull", "false AS is_owned")
-        .union(bestsellers.selectExpr(PERSON, "product_id", "0", "false"))
-        .union(owned.selectExpr(PERSON, "product_id", "0", "true"))
+    offers = _candidates(owned, _ranked_lists(owned, total), count).select(PERSON, "product_id", "score")
+    # Owned products join in without a score, which marks them.
+    unowned = (
+        union_all([offers, owned.select(PERSON, "product_id")])
         .groupBy(PERSON, "product_id")
-        .agg(F.expr("sum(CAST(pull AS decimal(13,12))) AS pull"), F.max("is_owned").alias("is_owned"))
-        .where("NOT is_owned")
-    )
-    scored = lookup(candidates, popularity.drop("place"), "product_id").selectExpr(
-        PERSON, "product_id", f"double(pull) + buyers / {total} AS score"
+        .agg(F.max("score").alias("score"), F.expr("every(score IS NOT NULL) AS is_new"))
+        .where("is_new")
     )
-    return _leaders(scored, PERSON, "score", count).select(PERSON, "place", "product_id", "score")
+    # Spark applies the limit in every task before the shuffle, so a large group stays spread out.
+    place = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id"))
+    return unowned.select(PERSON, place.alias("place"), "product_id", "score").where(F.col("place") <= count)
+
 
+def product_recommendations(
+    spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
+    """Ten products for every buyer, learned from what people bought before ``holdout_start``.
 
-def product_recommendations(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Ten products for everyone who bought before ``holdout_start``, learned from those purchases alone."""
+    One row per person with such a purchase and ``place``, best first. A person is never offered a
+    product that they had already bought.
+    """
     extracts = Extracts(spark, data_dir)
     orders = extracts.current("order", "customer_id", PURCHASED).where(is_before(PURCHASED, holdout_start))
     orders = lookup(orders, people(extracts), "customer_id", "inner")
-    return recommend(lookup(extracts.current("order_item", "product_id").dropna(), orders, "order_id", "inner"))
+    return recommend(lookup(ordered_products(extracts), orders, "order_id", "inner"))

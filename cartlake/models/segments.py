@@ -2,18 +2,18 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.exact import with_plain_numbers
-from cartlake.session import run_each
-from cartlake.sources.scratch import materialize
-from cartlake.warehouse.history import History
-from cartlake.warehouse.queries import REPORT_DATE
+from cartlake.parallel import run_each
+from cartlake.sources.scratch import materialize_measured
+from cartlake.warehouse.history import REPORT_DATE, History
 from cartlake.warehouse.views import rfm_measures
 
+Point = list[float]
+
 MEASURES = ("double(recency_days)", "log(frequency)", "log1p(monetary)")
 # People this close, in standard deviations, are clustered as one weighted point.
 CELL_WIDTH = 0.05
@@ -21,44 +21,59 @@ CELL_WIDTH = 0.05
 STARTS = 3
 
 
-def _standardized(people: DataFrame) -> list[str] | None:
-    """Each measure scaled to mean 0 and deviation 1, as SQL; None if there is nobody."""
+def _standardized(people: DataFrame) -> list[str]:
+    """SQL for each measure scaled to mean 0 and deviation 1. A measure that does not vary becomes 0."""
     moments = people.selectExpr(*(f"struct(avg({sql}), stddev_pop({sql}))" for sql in MEASURES)).first()
-    if moments[0][0] is None:
-        return None
-    return [f"({sql} - {mean!r}D) / {spread!r}D" if spread else "0D" for sql, (mean, spread) in zip(MEASURES, moments)]
-
-
-def _centres(people: DataFrame, axes: list[str], count: int) -> list[list[float]]:
-    cells = people.groupBy(*(F.expr(f"floor({axis} / {CELL_WIDTH}) AS cell_{n}") for n, axis in enumerate(axes)))
-    centroid = array_to_vector(F.array(*(F.expr(f"avg({axis})") for axis in axes)))
-    points = materialize(cells.agg(centroid.alias("features"), F.count("*").alias("people")), "cells")
-
-    def fit(seed: int):
-        return KMeans(k=count, seed=seed, weightCol="people", tol=0.01).fit(points)
-
-    best = min(run_each(people.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return [
+        f"({sql} - {mean!r}D) / {spread!r}D" if spread else "0D"
+        for sql, (mean, spread) in zip(MEASURES, moments)
+    ]
+
+
+def _centres(people: DataFrame, axes: list[str], count: int) -> list[Point]:
+    """Up to ``count`` cluster centres. People are reduced to grid cells once; only those are iterated."""
+    grid = (F.expr(f"floor({axis} / {CELL_WIDTH}) AS cell_{n}") for n, axis in enumerate(axes))
+    centroid = F.array(*(F.expr(f"avg({axis})") for axis in axes))
+    cells = people.groupBy(*grid).agg(centroid.alias("features"), F.count("*").alias("people"))
+    points, seen = materialize_measured(cells, "cells", cells=F.count("*"))
+    if seen["cells"] <= count:
+        return sorted(row.features for row in points.collect())
+
+    def fit(seed: int) -> KMeansModel:
+        # MLlib fails if its seeding finds fewer points than clusters; every step finds at least one more.
+        return KMeans(k=count, initSteps=count, seed=seed, weightCol="people", tol=0.01).fit(points)
+
+    models = run_each(people.sparkSession, fit, range(STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _nearest(axes: list[str], centres: list[list[float]]) -> Column:
-    distances = (" + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(axes, centre)) for centre in centres)
-    options = ", ".join(f"struct({distance} AS distance, {n} AS cluster)" for n, distance in enumerate(distances))
-    return F.expr(f"array_min(array({options})).cluster")
+def _nearest(axes: list[str], centres: list[Point]) -> Column:
+    """The number of the centre that a person is closest to."""
+    options = []
+    for number, centre in enumerate(centres):
+        distance = " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(axes, centre))
+        options.append(f"struct({distance} AS distance, {number} AS cluster)")
+    return F.expr(f"array_min(array({', '.join(options)})).cluster")
 
 
 def with_segments(people: DataFrame, count: int = 5) -> DataFrame:
-    """Add to people's recency, frequency and spend their ``segment``, numbered from the highest mean spend."""
+    """Add a ``segment`` to people's recency, frequency and spend, numbered from the highest mean spend."""
     axes = _standardized(people)
-    if axes is None:
+    centres = _centres(people, axes, count)
+    if len(centres) <= 1:
         return people.withColumn("segment", F.lit(1))
-    cluster = _nearest(axes, _centres(people, axes, count))
+    cluster = _nearest(axes, centres)
     spend = dict(people.groupBy(cluster).agg(F.avg("monetary")).collect())
     richest_first = F.lit(sorted(spend, key=lambda number: (-spend[number], number)))
     return people.withColumn("segment", F.array_position(richest_first, cluster).cast("int"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Sort every person into one of five learned segments."""
-    people = rfm_measures(History.of_sales(spark, data_dir), as_of).drop("last_order_date")
+    """Sort every person into one of five segments learned from recency, frequency and spend.
+
+    Frequency and spend count by their logarithms, and all three on one scale. Segment 1 spends most
+    on average. People with equal measures share a segment.
+    """
+    people = rfm_measures(History.of_archive(spark, data_dir), as_of).drop("last_order_date")
     return with_plain_numbers(with_segments(people))

@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import ANSWERED, IS_VALID_SCORE
-from cartlake.models.linear import HOLDOUT_START, is_before, logistic
+from cartlake.models.holdout import HOLDOUT_START, is_before
+from cartlake.models.linear import logistic
+from cartlake.models.store import ModelStore
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize, materialize_measured, scratch_folder
-from cartlake.sources.versions import TableSet
 
 TITLE = "review_comment_title"
 MESSAGE = "review_comment_message"
 
 
 def _words() -> Column:
+    """The distinct words and emoji of a review's whole title and message, in lower case."""
     text = F.lower(F.concat_ws(" ", TITLE, MESSAGE))
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0))
 
@@ -36,26 +38,33 @@ def train_sentiment(examples: DataFrame, model_dir: str) -> None:
     )
     # Decimal weights add up the same in any order, so equal texts get exactly equal scores.
     weight = (F.expr("log((sad + 1) / (glad + 1))") + (seen["balance"] or 0.0)).cast("decimal(8,5)")
-    store = TableSet(examples.sparkSession, model_dir)
+    store = ModelStore(examples.sparkSession, model_dir)
     store.replace("word_weights", counts.select("word", weight.alias("weight")))
     sad, glad = examples.agg(*tally).first()
-    store.notes["prior_log_odds"] = log((sad + 1) / (glad + 1))
-    store.commit()
+    store.save(prior_log_odds=log((sad + 1) / (glad + 1)))
 
 
 def score_sentiment(reviews: DataFrame, model_dir: str, keys: list[str]) -> DataFrame:
     """The stored model's ``unhappy_probability`` for each review, identified by ``keys``."""
-    store = TableSet(reviews.sparkSession, model_dir)
-    words = lookup(reviews.select(*keys, F.explode_outer(_words()).alias("word")), store["word_weights"], "word")
-    evidence = F.coalesce(F.sum("weight").cast("double"), F.lit(0.0))
-    return words.groupBy(*keys).agg(logistic(evidence + store.notes["prior_log_odds"]).alias("unhappy_probability"))
+    store = ModelStore(reviews.sparkSession, model_dir)
+    words = reviews.select(*keys, F.explode_outer(_words()).alias("word"))
+    log_odds = F.expr("double(coalesce(sum(weight), 0))") + store.parameters["prior_log_odds"]
+    weighted = lookup(words, store["word_weights"], "word")
+    return weighted.groupBy(*keys).agg(logistic(log_odds).alias("unhappy_probability"))
 
 
-def review_text_model(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Train on reviews answered before ``holdout_start``, and score the later ones. Scores 1 and 2 are unhappy."""
+def review_text_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
+    """Learn to recognise unhappy customers, those who score 1 or 2, from the words of their reviews.
+
+    The model is trained on reviews answered before ``holdout_start`` and kept in ``store_dir``. One
+    row per later review with a message, with the truth and a probability that depends on its text alone.
+    """
     reviews = Extracts(spark, data_dir).current("order_review", "review_score", TITLE, MESSAGE, ANSWERED)
     reviews = reviews.where(IS_VALID_SCORE).dropna(subset=[MESSAGE, ANSWERED])
     examples = materialize(reviews.withColumn("unhappy", F.col("review_score") <= 2), "reviews")
-    model_dir, is_past = scratch_folder(spark, "sentiment-model"), is_before(ANSWERED, holdout_start)
+    model_dir = store_dir or scratch_folder(spark, "sentiment-model")
+    is_past = is_before(ANSWERED, holdout_start)
     train_sentiment(examples.where(is_past), model_dir)
     return score_sentiment(examples.where(~is_past), model_dir, ["review_id", "order_id", "unhappy"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
 
+# About this many products of a basket are paired with the rest of it in one task.
 TILE_WIDTH = 256
 
 
@@ -35,16 +36,25 @@ def _in_smaller_baskets(members: DataFrame) -> DataFrame:
     return members.where("order_id != largest_order AND basket_size > 1")
 
 
-def _partners(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Members ``a`` of ``left`` with the members ``b`` of ``right`` in the same order."""
-    tiles = f"(basket_size + {TILE_WIDTH - 1}) div {TILE_WIDTH}"
+def _side(members: DataFrame, name: str, *more: str) -> DataFrame:
+    return members.selectExpr(
+        "order_id",
+        f"product_id AS product_{name}",
+        f"baskets AS baskets_{name}",
+        f"largest_order AS largest_{name}",
+        *more,
+    )
 
-    def side(rows: DataFrame, name: str, tile: str) -> DataFrame:
-        described = (f"product_id AS product_{name}", f"baskets AS baskets_{name}", f"largest_order AS largest_{name}")
-        return rows.selectExpr("order_id", f"{tile} AS tile", *described)
 
-    dealt = side(left, "a", f"pmod(xxhash64(product_id), {tiles})")
-    return dealt.join(side(right, "b", f"explode(sequence(0, {tiles} - 1))"), ["order_id", "tile"])
+def _partners(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Members ``a`` of ``left`` with the members ``b`` of ``right`` in the same order.
+
+    ``left`` is dealt into tiles, and ``right`` is copied only to the tiles that got a member.
+    """
+    tile = f"pmod(xxhash64(product_id), ceil(basket_size / {TILE_WIDTH})) AS tile"
+    dealt = _side(left, "a", tile)
+    copied = lookup(_side(right, "b"), dealt.select("order_id", "tile").distinct(), "order_id", "inner")
+    return dealt.join(copied, ["order_id", "tile"])
 
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
@@ -59,14 +69,17 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
         key = [f"largest_{host}", f"product_{guest}"]
         holds = members.selectExpr(f"order_id AS {key[0]}", f"product_id AS {key[1]}", f"1 AS in_{host}")
         pairs = lookup(pairs, holds, key)
+    # The two largest baskets may be one and the same, which then holds both products and counts once.
     together = "count + coalesce(in_a, 0) + coalesce(in_b, 0) - int(largest_a = largest_b) AS together"
-    return pairs.selectExpr("product_a", "product_b", together, "baskets_a", "baskets_b").where("together >= 2")
+    counted = pairs.selectExpr("product_a", "product_b", together, "baskets_a", "baskets_b")
+    return counted.where("together >= 2")
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """Per product, its distinct ``neighbours``: all of its largest basket, and those met only elsewhere."""
-    met = _partners(_in_smaller_baskets(members), members).select("product_a", "largest_a", "product_b").distinct()
+    met = _partners(_in_smaller_baskets(members), members).select("product_a", "largest_a", "product_b")
     in_largest = members.selectExpr("order_id AS largest_a", "product_id AS product_b")
-    elsewhere = lookup(met, in_largest, in_largest.columns, "left_anti").selectExpr("product_a", "1")
+    strangers = lookup(met.distinct(), in_largest, in_largest.columns, "left_anti")
+    elsewhere = strangers.selectExpr("product_a AS product_id", "1L AS found")
     at_home = members.where("order_id = largest_order").selectExpr("product_id", "largest_size - 1 AS found")
     return at_home.union(elsewhere).groupBy("product_id").agg(F.sum("found").alias("neighbours"))

@@ -4,22 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-_SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
     Nothing is broadcast on trust: Spark does so when it has measured a side as small. Otherwise
     adaptive execution splits the partitions of hot keys over many tasks, but only if both sides
-    come straight from a shuffle, and a table that was just grouped by the key does not. Adding
-    the key's hash to the join keys gives both sides a shuffle of their own, and costs nothing
-    when one of them is broadcast. Unless the session has decided otherwise, splitting is also
-    allowed where the next step then needs another shuffle.
+    come straight from a shuffle and the next step does not rely on the join's partitioning. A
+    grouping by the same key, before or after the join, would silently rule that out. Adding the
+    key's hash to the join keys gives the join shuffles of its own, so it can always be split.
+
+    Where neither side can hold a hot key, a plain ``join`` is cheaper: it reuses their partitioning.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_SPLIT_SKEW_SETTING, None) is None:
-        settings.set(_SPLIT_SKEW_SETTING, "true")
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *keys], how)

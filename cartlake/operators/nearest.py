@@ -15,20 +15,24 @@ from cartlake.sources.scratch import materialize, materialize_measured
 
 # Each level cuts a cell into four along every axis. The last one's cells are about 12 metres wide.
 LEVELS = 10
+# The descent ends at the first level whose cells hold no more sites than this.
 LEAF_SITES = 32
 # Allowance for rounding, in sphere radii, so that a tie is never pruned.
 SLACK = 1e-9
 
+# Squared distances from a point to a cell's bounding box, and to one of the cell's sites.
 _TO_BOX = " + ".join(f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in "xyz")
 _TO_SAMPLE = " + ".join(f"pow(sample.{axis} - {axis}, 2)" for axis in "xyz")
 
 
 def _cell(level: str | int) -> str:
+    """SQL for the cell that a position falls in: its three grid steps packed into one number."""
     steps = [f"bigint(({axis} + 1) / 2 * pow(4, {level}))" for axis in "xyz"]
     return f"shiftleft({steps[0]}, 42) + shiftleft({steps[1]}, 21) + {steps[2]}"
 
 
 def _cell_summaries(sites: DataFrame) -> DataFrame:
+    """Every occupied cell of every level, with its parent, its bounding box and one of its sites."""
     levelled = sites.selectExpr(*"xyz", f"explode(sequence(1, {LEVELS})) AS level")
     placed = levelled.selectExpr("*", f"{_cell('level - 1')} AS parent", f"{_cell('level')} AS cell")
     return placed.groupBy("level", "parent", "cell").agg(
@@ -39,6 +43,13 @@ def _cell_summaries(sites: DataFrame) -> DataFrame:
     )
 
 
+def _in_reach(candidates: DataFrame) -> DataFrame:
+    """Of each point's candidate cells, those that may hold a site as near as the nearest sample."""
+    reach = F.min(F.expr(f"sqrt({_TO_SAMPLE})")).over(Window.partitionBy("point"))
+    kept = candidates.withColumn("reach", reach).where(f"sqrt({_TO_BOX}) <= reach + {SLACK}")
+    return kept.select("point", "lat", "lng", *"xyz", "cell")
+
+
 def nearest_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
     """Each ``point`` with its nearest ``site``, the smallest on ties, and their ``distance_km``.
 
@@ -53,16 +64,20 @@ def nearest_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
         last_crowded=F.expr(f"max(IF(sites > {LEAF_SITES}, level, NULL))"),
     )
     depth = min((seen["last_crowded"] or 0) + 1, LEVELS)
-    top_cells = F.explode(F.lit(list(seen["top_cells"])).cast("array<bigint>"))
-    points = points.select("point", "lat", "lng").withColumns(unit_vector("lat", "lng"))
-    frontier = points.withColumn("cell", top_cells)
-    for level in range(1, depth + 1):
-        key = "cell" if level == 1 else "parent"
-        candidates = lookup(frontier.withColumnRenamed("cell", key), cells.where(f"level = {level}"), key, "inner")
-        reach = F.min(F.expr(f"sqrt({_TO_SAMPLE})")).over(Window.partitionBy("point"))
-        in_reach = candidates.withColumn("reach", reach).where(f"sqrt({_TO_BOX}) <= reach + {SLACK}")
-        frontier = in_reach.select(*points.columns, "cell")
+
+    # The first level has at most five cells along each axis, however many sites there are.
+    top_cells = F.explode(F.lit(list(seen["top_cells"])).cast("array<bigint>")).alias("cell")
+    starts = points.select("point", "lat", "lng", top_cells).withColumns(unit_vector("lat", "lng"))
+    frontier = _in_reach(starts.join(F.broadcast(cells.where("level = 1")), "cell"))
+    for level in range(2, depth + 1):
+        parents = frontier.withColumnRenamed("cell", "parent")
+        frontier = _in_reach(lookup(parents, cells.where(f"level = {level}"), "parent", "inner"))
+
     leaves = sites.selectExpr(f"{_cell(depth)} AS cell", "site", "lat AS site_lat", "lng AS site_lng")
     distance = great_circle_km("lat", "lng", "site_lat", "site_lng").alias("distance_km")
-    best = lookup(frontier, leaves, "cell", "inner").groupBy("point").agg(F.min(F.struct(distance, "site")).alias("best"))
-    return best.select("point", "best.site", "best.distance_km")
+    return (
+        lookup(frontier, leaves, "cell", "inner")
+        .groupBy("point")
+        .agg(F.min(F.struct(distance, "site")).alias("best"))
+        .select("point", "best.site", "best.distance_km")
+    )

@@ -8,16 +8,22 @@ all earlier ranges, and those sizes are one number per shuffle partition.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
 
+Order = Sequence[Column | str]
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+# The lower 33 bits of Spark's increasing id count the rows of a partition.
+_POSITION_MASK = (1 << 33) - 1
+_TOTAL_TYPE = "decimal(36,2)"
+
+
+def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # The lower 33 bits of the increasing id count the rows of a partition.
-    position = "(monotonically_increasing_id() & 8589934591) + 1 AS _position"
+    position = f"(monotonically_increasing_id() & {_POSITION_MASK}) + 1 AS _position"
     return materialize(ranged.selectExpr("*", "spark_partition_id() AS _range", position), "ranges")
 
 
@@ -28,11 +34,12 @@ def _range_totals(ranges: DataFrame, *totals: Column) -> list[list]:
     return [list(accumulate((value or 0 for value in column), initial=0)) for column in zip(*per_range)]
 
 
-def _of_range(values: Sequence, sql_type: str) -> Column:
-    return F.expr(f"CAST(split('{' '.join(map(str, values))}', ' ') AS array<{sql_type}>)[_range]")
+def _of_range(numbers: Sequence, sql_type: str) -> Column:
+    """The one of ``numbers`` that belongs to the row's range."""
+    return F.expr(f"CAST(array({', '.join(map(str, numbers))}) AS array<{sql_type}>)[_range]")
 
 
-def with_places(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+def with_places(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     """Add ``place``, counting from 1 without gaps, and return the number of rows too.
 
     ``order`` must tell all rows apart: equal rows cannot be spread over ranges.
@@ -43,17 +50,28 @@ def with_places(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFra
     return placed.drop("_range", "_position"), before[-1]
 
 
-def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -> DataFrame:
+def with_group_places(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Add each row's ``place`` within its group, and the ``group_size``. Group columns are never null.
+
+    This is ``row_number`` for groups of any size: a large one simply spans many ranges.
+    """
+    placed, _ = with_places(rows, [*group, *order])
+    spans = placed.groupBy(*group).agg(F.min("place").alias("_start"), F.count("*").alias("group_size"))
+    spanned = lookup(placed, spans, group, "inner")
+    return spanned.withColumn("place", F.expr("place - _start + 1")).drop("_start")
+
+
+def with_running_total(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     """Add ``place``, the ``running_total`` of an amount up to that place, and its ``grand_total``."""
     ranges = _sorted_ranges(rows, order)
     rows_before, amount_before = _range_totals(ranges, F.count("*"), F.sum(amount))
     so_far = Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-    money = "decimal(36,2)"
+    in_range = F.sum(amount).over(so_far).cast(_TOTAL_TYPE)
     return ranges.withColumns(
         {
             "place": _of_range(rows_before, "bigint") + F.col("_position"),
-            "running_total": _of_range(amount_before, money) + F.sum(amount).over(so_far).cast(money),
-            "grand_total": F.lit(str(amount_before[-1])).cast(money),
+            "running_total": _of_range(amount_before, _TOTAL_TYPE) + in_range,
+            "grand_total": F.lit(amount_before[-1]).cast(_TOTAL_TYPE),
         }
     ).drop("_range", "_position")
 
@@ -65,26 +83,29 @@ def tile_ends(row_count: int, tiles: int) -> list[int]:
     return [end for end in ends if end < row_count]
 
 
-def with_tiles(rows: DataFrame, measures: Mapping[str, Column], tie_break: str, tiles: int) -> DataFrame:
-    """Add one exact ``NTILE`` column per measure: ascending, ties by the unique ``tie_break``, null last.
-
-    Measures are numbers that are never null. They are sorted together only to find the few rows
-    at which a tile ends; each row then compares itself with those, so nothing is joined back.
-    ``rows`` is read several times and should be materialized.
-    """
-    entries = [
-        F.struct(F.lit(number).alias("measure"), value.alias("value"))
-        for number, value in enumerate(measures.values())
-    ]
+def _last_rows_of_tiles(rows: DataFrame, measures: Sequence[Column], tie_break: str, tiles: int) -> list[Row]:
+    """The ``value`` and ``tie`` at which each tile of each ``measure`` ends, found by one shared sort."""
+    entries = [F.struct(F.lit(n).alias("measure"), value.alias("value")) for n, value in enumerate(measures)]
     stacked = rows.select(F.inline(F.array(*entries)), F.col(tie_break).alias("tie"))
     placed, total = with_places(stacked, ["measure", "value", F.asc_nulls_last("tie")])
     row_count = total // len(measures)
     places = [n * row_count + end for n in range(len(measures)) for end in tile_ends(row_count, tiles)]
-    ends = placed.where(F.col("place").isin(places)).collect()
+    return placed.where(F.col("place").isin(places)).collect()
+
+
+def with_tiles(rows: DataFrame, measures: Mapping[str, Column], tie_break: str, tiles: int) -> DataFrame:
+    """Add one exact ``NTILE`` column per measure: ascending, ties by the unique ``tie_break``, null last.
+
+    Measures are numbers that are never null. They are sorted only to find the few rows at which a
+    tile ends; each row then compares itself with those, so nothing is joined back. ``rows`` is read
+    several times and should be materialized.
+    """
+    ends = _last_rows_of_tiles(rows, list(measures.values()), tie_break, tiles)
+    tie = F.col(tie_break)
 
-    def is_past(value: Column, end) -> Column:
-        later_tie = F.lit(False) if end.tie is None else F.coalesce(F.col(tie_break) > end.tie, F.lit(True))
-        return ((value > end.value) | ((value == end.value) & later_tie)).cast("int")
+    def is_past(value: Column, end: Row) -> Column:
+        is_later_tie = F.lit(False) if end.tie is None else tie.isNull() | (tie > end.tie)
+        return ((value > end.value) | ((value == end.value) & is_later_tie)).cast("int")
 
     return rows.withColumns(
         {

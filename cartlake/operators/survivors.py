@@ -1,10 +1,11 @@
 """Choose one row per key, the same one however rows are ordered, repeated or partitioned.
 
 The choice is an aggregate, not a window: every task reduces its own rows before the shuffle, so
-a key with a billion copies sends one row per task.
+a key with a billion copies sends one row per task. Spark sorts for this kind of aggregate and
+compares the first key column fastest, so callers name the most selective one first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,24 @@ def row_order(columns: Sequence[str]) -> Column:
 
 def newest_first(day: str, columns: Sequence[str]) -> Column:
     """A struct of ``day`` and ``columns`` that sorts later days first, then like ``row_order``."""
-    return F.expr(f"struct({', '.join([f'-unix_date({day}) AS _age', day, *_nulls_last(columns)])})")
+    fields = [f"-unix_date({day}) AS _age", day, *_nulls_last(columns)]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def fields_of(struct: str, names: Sequence[str]) -> list[str]:
+    """Expressions that select the named fields of a struct column."""
     return [f"{struct}.{name}" for name in names]
 
 
+def deciding_columns(order: Sequence[str], wanted: Collection[str]) -> list[str]:
+    """The columns of ``order`` up to the last one wanted.
+
+    Rows that agree in these give the same result whichever wins, so the rest need not be read.
+    """
+    count = max((position for position, name in enumerate(order, start=1) if name in wanted), default=0)
+    return list(order[:count])
+
+
 def smallest_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the ``columns`` of the row that comes first in ``row_order``."""
     chosen = rows.groupBy(*keys).agg(F.min(row_order(columns)).alias("_row"))

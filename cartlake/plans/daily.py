@@ -2,24 +2,27 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.entities import ENTITIES
+from cartlake.entities import BATCH, ENTITIES
+from cartlake.frames import report_frame, union_all
 from cartlake.layers.bronze import ingest_bronze
 from cartlake.layers.gold import build_gold, read_gold
 from cartlake.layers.silver import build_silver
-from cartlake.plans.publish import check_and_record, check_log
-from cartlake.sources.slices import DatedTable, as_date
+from cartlake.parallel import WORKERS
+from cartlake.plans.publish import check_and_record
+from cartlake.sources.slices import PROCESSED_AT, DatedTable, as_date, read_existing
 from cartlake.tables import FACT
-from cartlake.warehouse.load import LoadResult, Warehouse, load_warehouse
+from cartlake.warehouse.load import LoadResult, load_warehouse
+from cartlake.warehouse.publication import published_as_of, refresh_warehouse_views
 from cartlake.warehouse.quality import RESULT_SCHEMA, VOLUME_THRESHOLD, CheckResult, failed_numbers
-from cartlake.warehouse.views import published_as_of, refresh_warehouse_views
+from cartlake.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +30,9 @@ Result = TypeVar("Result")
 
 RETRY_DELAY_SECONDS = 120
 
+SUMMARY_SCHEMA = f"""{BATCH} date, bronze_rows bigint, silver_rows bigint, gold_fact_rows bigint,
+    warehouse_fact_rows bigint, failed_checks int, views_refreshed boolean, delivered_revenue double"""
+
 
 @dataclass(frozen=True)
 class Folders:
@@ -46,6 +52,8 @@ class Folders:
 
 @dataclass(frozen=True)
 class DailyResult:
+    """What the stages of one run reported."""
+
     loads: list[LoadResult]
     checks: list[CheckResult]
     views_refreshed: bool
@@ -83,7 +91,7 @@ def run_daily(
     day: date | str,
     volume_threshold: int = VOLUME_THRESHOLD,
     retry_delay: float = RETRY_DELAY_SECONDS,
-    workers: int = 9,
+    workers: int = WORKERS,
 ) -> DailyResult:
     """Run all stages for one ingestion date, each reading what the one before it wrote.
 
@@ -108,20 +116,32 @@ def summarize_run(spark: SparkSession, folders: Folders, day: date | str) -> Run
     """Read back what the latest run, that of ``day``, wrote in every layer."""
     day, warehouse = as_date(day), Warehouse(spark, folders.warehouse)
 
-    def slices(layer_dir: str) -> list[DataFrame]:
-        return [DatedTable(spark, f"{layer_dir}/{name}").read_slice(day, "processed_at timestamp") for name in ENTITIES]
+    def slices(layer_dir: str) -> DataFrame:
+        of_day = (DatedTable(spark, f"{layer_dir}/{entity}").slice_folder(day) for entity in ENTITIES)
+        return read_existing(spark, f"{PROCESSED_AT} timestamp", *of_day)
 
     counted = {
         "bronze_rows": slices(folders.bronze),
         "silver_rows": slices(folders.silver),
-        "gold_fact_rows": [read_gold(spark, folders.gold, FACT.name)],
-        "warehouse_fact_rows": [warehouse[FACT.name]],
-        "failed_checks": [check_log(spark, folders.warehouse).read_slice(day, RESULT_SCHEMA).where("NOT passed")],
+        "gold_fact_rows": read_gold(spark, folders.gold, FACT.name),
+        "warehouse_fact_rows": warehouse[FACT.name],
+        "failed_checks": warehouse.check_log.read_slice(day, RESULT_SCHEMA).where("NOT passed"),
     }
-    labelled = (rows.selectExpr(f"'{name}' AS name") for name, tables in counted.items() for rows in tables)
-    counts = dict.fromkeys(counted, 0) | dict(reduce(DataFrame.union, labelled).groupBy("name").count().collect())
-    refreshed = not counts["failed_checks"] and published_as_of(warehouse) == day
-    revenue = None
-    if refreshed:
-        (revenue,) = warehouse["vw_monthly_revenue"].selectExpr("double(coalesce(sum(gross_revenue), 0))").first()
-    return RunSummary(day, **counts, views_refreshed=refreshed, delivered_revenue=revenue)
+    labelled = union_all(rows.selectExpr(f"'{name}' AS name") for name, rows in counted.items())
+    counts = dict.fromkeys(counted, 0) | dict(labelled.groupBy("name").count().collect())
+    if counts["failed_checks"] or published_as_of(warehouse) != day:
+        return RunSummary(day, **counts, views_refreshed=False, delivered_revenue=None)
+    (revenue,) = warehouse["vw_monthly_revenue"].selectExpr("double(coalesce(sum(gross_revenue), 0))").first()
+    return RunSummary(day, **counts, views_refreshed=True, delivered_revenue=revenue)
+
+
+def run_dates(spark: SparkSession, folders: Folders, days: Iterable[date], **options) -> DataFrame:
+    """Run the daily job for several dates, oldest first, and return one ``RunSummary`` row for each.
+
+    A failed check ends only that date's run. ``options`` are those of ``run_daily``.
+    """
+    summaries = []
+    for day in sorted(days):
+        run_daily(spark, folders, day, **options)
+        summaries.append(summarize_run(spark, folders, day))
+    return report_frame(spark, summaries, SUMMARY_SCHEMA)

@@ -6,58 +6,73 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.entities import BATCH
-from cartlake.session import report_frame
+from cartlake.frames import report_frame
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
-from cartlake.sources.slices import DatedTable
-from cartlake.warehouse.load import Warehouse, load_warehouse
-from cartlake.warehouse.quality import VOLUME_THRESHOLD, CheckResult, check_warehouse, failed_numbers, results_frame
-from cartlake.warehouse.queries import gold_of_all_dates
-from cartlake.warehouse.views import published_as_of, refresh_warehouse_views
+from cartlake.warehouse import quality
+from cartlake.warehouse.load import load_warehouse
+from cartlake.warehouse.publication import published_as_of, refresh_warehouse_views
+from cartlake.warehouse.quality import VOLUME_THRESHOLD, CheckResult
+from cartlake.warehouse.replay import gold_and_dates
+from cartlake.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+REPORT_SCHEMA = f"""{BATCH} date, failed_checks string, published_date date, published_items bigint,
+    published_revenue double"""
 
-def check_log(spark: SparkSession, warehouse_dir: str) -> DatedTable:
-    """The check results of every date that was loaded."""
-    return DatedTable(spark, f"{warehouse_dir}/check_results")
 
-
-def check_and_record(spark: SparkSession, warehouse_dir: str, day: date, volume_threshold: int) -> list[CheckResult]:
+def check_and_record(
+    spark: SparkSession, warehouse_dir: str, day: date, volume_threshold: int
+) -> list[CheckResult]:
     """Check the whole warehouse and keep the results under the date that was just loaded."""
-    results = check_warehouse(spark, warehouse_dir, volume_threshold)
-    check_log(spark, warehouse_dir).replace_slice(day, results_frame(spark, results).hint("rebalance"))
+    results = quality.check_warehouse(spark, warehouse_dir, volume_threshold)
+    # One row per check, so one file is enough.
+    rows = quality.results_frame(spark, results).coalesce(1)
+    Warehouse(spark, warehouse_dir).check_log.replace_slice(day, rows)
     return results
 
 
 def load_and_publish(
-    spark: SparkSession, gold_dir: str, warehouse_dir: str, day: date, volume_threshold: int = VOLUME_THRESHOLD
+    spark: SparkSession,
+    gold_dir: str,
+    warehouse_dir: str,
+    day: date,
+    volume_threshold: int = VOLUME_THRESHOLD,
 ) -> list[CheckResult]:
     """Load one date, check, and publish on a clean verdict. After a failed one the load stays."""
     load_warehouse(spark, gold_dir, warehouse_dir, day)
     results = check_and_record(spark, warehouse_dir, day, volume_threshold)
-    if failed := failed_numbers(results):
+    if failed := quality.failed_numbers(results):
         log.error("checks %s failed after loading %s; readers keep the earlier views", failed, day)
     else:
         refresh_warehouse_views(spark, warehouse_dir, day)
     return results
 
 
-def load_check_publish(spark: SparkSession, data_dir: str, volume_threshold: int = 0) -> DataFrame:
-    """Load, check and publish every batch in turn, and report what readers see after each."""
-    extracts = Extracts(spark, data_dir)
-    gold_dir, warehouse_dir = gold_of_all_dates(extracts), scratch_folder(spark, "warehouse")
-    report = []
-    for day in extracts.dates():
-        failed = failed_numbers(load_and_publish(spark, gold_dir, warehouse_dir, day, volume_threshold))
-        report.append((day, ",".join(map(str, failed)), *_published_totals(Warehouse(spark, warehouse_dir))))
-    schema = f"{BATCH} date, failed_checks string, published_date date, published_items bigint, published_revenue double"
-    return report_frame(spark, report, schema)
-
-
 def _published_totals(warehouse: Warehouse) -> tuple[date | None, int | None, float | None]:
     as_of = published_as_of(warehouse)
     if as_of is None:
         return None, None, None
-    totals = warehouse["vw_product_performance"].selectExpr("sum(total_items_sold)", "double(sum(total_revenue))")
-    return as_of, *totals.first()
+    categories = warehouse["vw_product_performance"]
+    items, revenue = categories.selectExpr("sum(total_items_sold)", "double(sum(total_revenue))").first()
+    return as_of, items, revenue
+
+
+def load_check_publish(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, volume_threshold: int = 0
+) -> DataFrame:
+    """Load, check and publish every batch in turn, and report what readers see after each.
+
+    One row per ingestion date: the numbers of the checks that failed, the latest date that passed,
+    and the items and revenue that the product view shows as of that date. The last three are null
+    while nothing has been published. The warehouse is kept in ``store_dir``.
+    """
+    gold_dir, dates = gold_and_dates(Extracts(spark, data_dir))
+    warehouse_dir = store_dir or scratch_folder(spark, "warehouse")
+    report = []
+    for day in dates:
+        results = load_and_publish(spark, gold_dir, warehouse_dir, day, volume_threshold)
+        failed = ",".join(map(str, quality.failed_numbers(results)))
+        report.append((day, failed, *_published_totals(Warehouse(spark, warehouse_dir))))
+    return report_frame(spark, report, REPORT_SCHEMA)

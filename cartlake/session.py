@@ -1,22 +1,14 @@
-"""The Spark session that the command line uses, and helpers for work within any session."""
+"""The Spark session that the command line uses. The jobs themselves run in any session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from threading import Event
-from typing import TypeVar
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-from pyspark.util import inheritable_thread_target
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split the partitions of a hot key even where the step after the join then needs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run over several dates repeats a few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs more than planning a daily batch.
@@ -27,45 +19,3 @@ SETTINGS = {
 def build_session(app_name: str = "cartlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def run_each(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], workers: int = 9
-) -> list[Result]:
-    """Run ``job`` for every item, up to ``workers`` at a time, and return the results in order.
-
-    Independent Spark jobs submitted together fill the cores that each would leave idle. No item
-    starts after one has failed; those already running finish, and the first failure is raised.
-    """
-    items = list(items)
-    if workers <= 1 or len(items) <= 1:
-        return [job(item) for item in items]
-    failed = Event()
-
-    def guarded(item: Item) -> Result | None:
-        if failed.is_set():
-            return None
-        try:
-            return job(item)
-        except BaseException:
-            failed.set()
-            raise
-
-    with ThreadPoolExecutor(workers) as pool:
-        # Wrapped once per item, so that each thread gets its own copy of the job group and tags.
-        futures = [pool.submit(inheritable_thread_target(spark)(guarded), item) for item in items]
-    return [future.result() for future in futures]
-
-
-def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few summary rows, built without starting Python workers."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """A DataFrame without rows, which the optimizer removes from joins and unions."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in struct]
-    return spark.range(1).selectExpr(*columns).limit(0)

@@ -5,16 +5,21 @@ from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH, Entity
-from cartlake.session import empty_frame, run_each
+from cartlake.frames import empty_frame, union_all
+from cartlake.parallel import run_each
 from cartlake.sources import files
 from cartlake.sources.slices import PROCESSED_AT, SLICE, as_date
 
 # RFC 4180: a quote inside a field is doubled, and a quoted field may span lines.
 CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"'}
 
+# Reading a header is one short request to the storage, so many can wait at once.
+HEADER_READERS = 32
+
+Header = tuple[str, ...]
+
 
 def delivery_folder(raw_dir: str, entity: str, day: date | str) -> str:
     return f"{raw_dir}/{entity}/{BATCH}={as_date(day)}"
@@ -28,32 +33,31 @@ def read_delivery(spark: SparkSession, folder: str, entity: Entity) -> DataFrame
     scan of its own. Extra columns are kept; a missing one raises ``MissingColumnsError``.
     """
     paths = [f"{folder}/{entry.name}" for entry in files.list_files(spark, folder)]
+    headers = run_each(spark, lambda path: _read_header(spark, path), paths, HEADER_READERS)
     layouts = defaultdict(list)
-    for path, header in zip(paths, run_each(spark, lambda path: _header(spark, path), paths, workers=32)):
+    for path, header in zip(paths, headers):
         if header:
             entity.require_columns(header, path)
             layouts[header].append(files.literal(path))
     if not layouts:
         return empty_frame(spark, entity.text_schema)
-    rows, *others = (_read_layout(spark, entity, header, group) for header, group in layouts.items())
-    for other in others:
-        rows = rows.unionByName(other, allowMissingColumns=True)
-    return rows
+    return union_all(_read_layout(spark, entity, header, group) for header, group in layouts.items())
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+def _read_header(spark: SparkSession, path: str) -> Header:
     with files.open_lines(spark, path) as lines:
         records = csv.reader(line.removeprefix("\N{BYTE ORDER MARK}") + "\n" for line in lines)
         return tuple(next(filter(None, records), ()))
 
 
-def _read_layout(spark: SparkSession, entity: Entity, header: tuple[str, ...], paths: list[str]) -> DataFrame:
+def _read_layout(spark: SparkSession, entity: Entity, header: Header, paths: list[str]) -> DataFrame:
     # Spark compares column names without case; of names that collide, the required or first one wins.
     taken = {"", PROCESSED_AT, SLICE}
-    columns = []
+    names = []
     for name in (*entity.columns, *header):
         if name.lower() not in taken:
             taken.add(name.lower())
-            columns.append(F.col(f"field_{header.index(name)}").alias(name))
+            names.append(name)
     schema = ", ".join(f"field_{position} string" for position in range(len(header)))
-    return spark.read.schema(schema).options(**CSV_DIALECT).csv(paths).select(*columns)
+    fields = spark.read.schema(schema).options(**CSV_DIALECT).csv(paths)
+    return fields.selectExpr(*(f"field_{header.index(name)}" for name in names)).toDF(*names)

@@ -1,20 +1,20 @@
 """The archive of extracts: one Parquet table ``raw_<entity>.parquet`` per entity.
 
 Each table holds the delivered text of all batches and the ``ingestion_date`` of every row. The
-table ``raw_csv_upload.parquet`` holds whole CSV files that a storefront dropped off.
+table ``raw_csv_upload.parquet`` holds whole CSV files that a storefront dropped off. A table is a
+single file or a folder of files.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH, ENTITIES
-from cartlake.operators.survivors import latest_rows
-from cartlake.session import empty_frame
+from cartlake.frames import empty_frame, union_all
+from cartlake.operators.survivors import deciding_columns, latest_rows
 from cartlake.sources import files
 
 UPLOADS = "csv_upload"
@@ -27,7 +27,8 @@ def _schema(table: str) -> str:
 
 def typed(entity: str, text_rows: DataFrame) -> DataFrame:
     """Delivered rows of an entity with their batch, typed and renamed."""
-    return text_rows.selectExpr(BATCH, *(f"{sql} AS {name}" for name, sql in ENTITIES[entity].typing.items()))
+    columns = (f"{sql} AS {name}" for name, sql in ENTITIES[entity].typing.items())
+    return text_rows.selectExpr(BATCH, *columns)
 
 
 @dataclass(frozen=True)
@@ -38,36 +39,37 @@ class Extracts:
     folder: str
     entities: Collection[str] = tuple(ENTITIES)
     cutoff: date | None = None
-    _typed: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    # Each table is listed once, so that all steps of a job see the same files.
+    _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def before(self, day: date) -> "Extracts":
         """The archive as it stood before the batch of ``day`` arrived."""
         return replace(self, cutoff=day)
 
     def text(self, entity: str) -> DataFrame:
+        """An entity's rows as delivered, with their ``ingestion_date``."""
         if entity not in self.entities:
             return empty_frame(self.spark, _schema(entity))
-        rows = self._read(entity)
+        rows = self._scan(entity)
         return rows.where(F.col(BATCH) < self.cutoff) if self.cutoff else rows
 
     def typed(self, entity: str) -> DataFrame:
-        if entity not in self._typed:
-            self._typed[entity] = typed(entity, self.text(entity))
-        return self._typed[entity]
+        """An entity's rows with numbers and times read from their text, null where that fails."""
+        return typed(entity, self.text(entity))
 
     def current(self, entity: str, *columns: str) -> DataFrame:
         """The key and ``columns`` of each key's current row: the smallest in its latest batch."""
-        key, attributes = ENTITIES[entity].key, ENTITIES[entity].attributes
-        # Columns after the last one wanted cannot change the result, so they are not even read.
-        deciding = attributes[: max(map(attributes.index, columns)) + 1]
+        key = ENTITIES[entity].key
+        deciding = deciding_columns(ENTITIES[entity].attributes, columns)
         return latest_rows(self.typed(entity).dropna(subset=key), key, BATCH, deciding).select(*key, *columns)
 
     def uploads(self) -> DataFrame:
-        return self._read(UPLOADS)
+        """The dropped-off files, one row each."""
+        return self._scan(UPLOADS)
 
     def dates(self) -> list[date]:
         """The ingestion dates of any entity, oldest first."""
-        days = reduce(DataFrame.union, (self.text(entity).select(BATCH) for entity in self.entities))
+        days = union_all(self.text(entity).select(BATCH) for entity in self.entities)
         return sorted(row[BATCH] for row in days.distinct().collect())
 
     def stream(self, table: str, files_per_increment: int | None = None) -> DataFrame:
@@ -75,12 +77,17 @@ class Extracts:
         reader = self.spark.readStream.schema(_schema(table))
         if files_per_increment:
             reader = reader.option("maxFilesPerTrigger", files_per_increment)
-        path = files.literal(self._path(table))
-        # A file source watches a folder or a pattern, so a lone file is named by a pattern.
-        return reader.parquet(f"{path[:-1]}[t]" if files.is_file(self.spark, self._path(table)) else path)
+        pattern = files.literal(self._path(table))
+        if files.is_file(self.spark, self._path(table)):
+            # A file source watches a folder or a pattern, so a lone file is named by a pattern.
+            pattern = pattern.removesuffix("parquet") + "{parquet}"
+        return reader.parquet(pattern)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/raw_{table}.parquet"
 
-    def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_schema(table)).parquet(self._path(table))
+    def _scan(self, table: str) -> DataFrame:
+        if table not in self._scans:
+            reader = self.spark.read.schema(_schema(table))
+            self._scans.setdefault(table, reader.parquet(files.literal(self._path(table))))
+        return self._scans[table]

@@ -1,4 +1,8 @@
-"""Folder listings and small text files on whatever file system a path names."""
+"""Folder listings and small text files on whatever file system a path names.
+
+PySpark has no API for these, so this one module reaches Hadoop's through the session's JVM. Paths
+thus mean the same, and use the same credentials, as in Spark's own readers and writers.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,20 +15,36 @@ _GLOB_CHARACTERS = str.maketrans({character: "\\" + character for character in "
 
 
 class Entry(NamedTuple):
+    """A file in a folder, with its size in bytes."""
+
     name: str
     size: int
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _children(spark: SparkSession, folder: str) -> list:
+    file_system, location = _resolve(spark, folder)
+    return list(file_system.listStatus(location)) if file_system.exists(location) else []
+
+
 def literal(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a pattern."""
     return path.translate(_GLOB_CHARACTERS)
 
 
+def unique_name(prefix: str) -> str:
+    """A file or folder name that nothing has used yet."""
+    return f"{prefix}-{uuid4().hex[:16]}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -37,27 +57,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def list_files(spark: SparkSession, folder: str) -> list[Entry]:
     """The files of a folder by name, without those that Spark hides. A missing folder has none."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    statuses = [status for status in file_system.listStatus(location) if status.isFile()]
+    statuses = (status for status in _children(spark, folder) if status.isFile())
     entries = (Entry(status.getPath().getName(), status.getLen()) for status in statuses)
     return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's subfolders. A missing folder has none."""
+    return sorted(status.getPath().getName() for status in _children(spark, folder) if status.isDirectory())
+
+
 @contextmanager
 def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
     """Read a UTF-8 file lazily, line by line, decompressing it if its suffix says so."""
-    java = spark._jvm
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
         if not path.endswith((".csv", ".json")):
-            codecs = getattr(java, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+            codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
             codec = codecs(file_system.getConf()).getCodec(location)
             stream = codec.createInputStream(stream) if codec else stream
-        decoded = getattr(java, "java.io.InputStreamReader")(stream, "UTF-8")
-        yield iter(getattr(java, "java.io.BufferedReader")(decoded).readLine, None)
+        decoded = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+        yield iter(_java_class(spark, "java.io.BufferedReader")(decoded).readLine, None)
     finally:
         stream.close()
 
@@ -65,7 +86,7 @@ def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is an error."""
     folder, _ = path.rsplit("/", 1)
-    file_system, draft = _resolve(spark, f"{folder}/_draft-{uuid4().hex}")
+    file_system, draft = _resolve(spark, f"{folder}/{unique_name('_draft')}")
     _, target = _resolve(spark, path)
     stream = file_system.create(draft, False)
     try:
@@ -74,3 +95,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder below ``parent``, and remove that folder, and nothing else, after the block."""
+    folder = f"{parent}/{unique_name(prefix)}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

@@ -1,15 +1,20 @@
 """Working space in the shared folder named by ``spark.checkpoint.dir``.
 
 What a job keeps there survives the loss of any executor. Each application writes below a folder
-of its own, ``cartlake-<application id>``, which can be expired once the application has ended.
+of its own, ``cartlake-<application id>``. Tables that only one step needs are removed after it.
+Those that a returned DataFrame still reads stay, and can be expired once the application has ended.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cache
 from tempfile import TemporaryDirectory
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cartlake.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,15 +23,24 @@ def _local_fallback() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="cartlake-", ignore_cleanup_errors=True)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet and every executor can reach."""
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         shared = _local_fallback().name
-    return f"{shared.rstrip('/')}/cartlake-{context.applicationId}/{purpose}-{uuid4().hex[:12]}"
+    return f"{shared.rstrip('/')}/cartlake-{context.applicationId}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing has used yet and every executor can reach."""
+    return f"{_application_folder(spark)}/{files.unique_name(purpose)}"
+
+
+def _write_and_read(rows: DataFrame, folder: str, partitioned_by: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=partitioned_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -34,14 +48,37 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, and later plans get column pruning and the table's true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Have the next write of ``rows`` take the named aggregates on its way.
+
+    Call it last before writing: only in that stage is a task that runs again not counted twice.
+    """
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return rows.observe(observation, *named), observation
 
 
 def materialize_measured(rows: DataFrame, purpose: str, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and take the named aggregates in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, purpose), observation.get
+    rows, observation = observed(rows, **measures)
+    return materialize(rows, purpose), observation.get
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """Holds the scratch tables of one step. They cannot be read after its ``workspace`` block."""
+
+    folder: str
+
+    def materialize(self, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
+        return _write_and_read(rows, f"{self.folder}/{files.unique_name('table')}", partitioned_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """Scratch space for a step that recurs, such as a load or a stream's increment."""
+    with files.temporary_folder(spark, _application_folder(spark), purpose) as folder:
+        yield Workspace(folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.entities import BATCH
-from cartlake.session import empty_frame
+from cartlake.frames import Schema, empty_frame
 from cartlake.sources import files
 
 SLICE = "batch_ingest_date"
@@ -20,10 +20,10 @@ def as_date(day: date | str) -> date:
     return date.fromisoformat(str(day))
 
 
-def read_or_empty(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
-    if not files.exists(spark, folder):
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(folder)
+def read_existing(spark: SparkSession, schema: Schema, *folders: str) -> DataFrame:
+    """The rows of those Parquet folders that exist."""
+    found = [files.literal(folder) for folder in folders if files.exists(spark, folder)]
+    return spark.read.schema(schema).parquet(*found) if found else empty_frame(spark, schema)
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,12 @@ class DatedTable:
     def read_slice(self, day: date | str, schema: str | None = None) -> DataFrame:
         """One date's rows, without listing other dates. Given a schema, a missing slice is empty."""
         if schema is None:
-            return self.spark.read.parquet(self.slice_folder(day))
-        return read_or_empty(self.spark, self.slice_folder(day), schema)
+            return self.spark.read.parquet(files.literal(self.slice_folder(day)))
+        return read_existing(self.spark, schema, self.slice_folder(day))
 
     def read(self, schema: str) -> DataFrame:
         """The given columns of all dates, with the date as ``batch_ingest_date``."""
-        return read_or_empty(self.spark, self.folder, f"{schema}, {SLICE} date")
+        return read_existing(self.spark, f"{schema}, {SLICE} date", self.folder)
 
     def replace_slice(self, day: date | str, rows: DataFrame) -> None:
         """Make ``rows`` the content of one date, even if there are none.
@@ -62,7 +62,8 @@ class DatedTable:
 
         Returns the stored table, with the columns of ``rows``.
         """
-        stored = read_or_empty(self.spark, self.folder, self._replace_partitions(rows))
+        schema = self._replace_partitions(rows)
+        stored = read_existing(self.spark, schema, self.folder)
         return stored.withColumnRenamed(SLICE, BATCH).selectExpr(*rows.columns)
 
     def add_increment(self, number: int, rows: DataFrame) -> None:

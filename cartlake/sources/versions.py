@@ -1,21 +1,23 @@
 """Parquet tables that change together or not at all.
 
-Data files are never modified. A small numbered manifest lists the files of every table, and a
-change becomes visible when the next manifest appears. So a job that stops early leaves only files
-that nothing refers to, and a reader keeps one consistent state for as long as it likes. A folder
-takes one writer at a time; a writer that finds its version number taken fails.
+Spark writes every change into a new folder, and no data file is ever modified. A small numbered
+manifest lists the files of each table, and a change becomes visible when the next manifest appears.
+So a job that stops early leaves only files that nothing refers to, and a reader keeps one consistent
+state for as long as it likes. A folder takes one writer at a time; a writer that finds its version
+number taken fails.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
 from itertools import accumulate
-from uuid import uuid4
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cartlake.frames import Schema, as_struct, empty_frame
 from cartlake.operators.joins import lookup
-from cartlake.session import empty_frame
 from cartlake.sources import files
 
 # A table's smallest files, up to this total, are cheaper to rewrite than to search. Rewriting them
@@ -30,6 +32,32 @@ class MissingTableError(LookupError):
     """The folder holds no table of that name."""
 
 
+@dataclass
+class _Listing:
+    """A table's entry in the manifest. Files are named ``<folder of their write>/<file>``."""
+
+    schema: dict
+    file_sizes: dict[str, int] = field(default_factory=dict)
+    # Folders whose files all still belong to the table. Spark lists those faster than it finds each file.
+    intact_folders: list[str] = field(default_factory=list)
+
+    def swap(self, outgoing: Collection[str], incoming: dict[str, int]) -> None:
+        for path in outgoing:
+            del self.file_sizes[path]
+        self.file_sizes.update(incoming)
+        intact = set(self.intact_folders).difference(map(dirname, outgoing))
+        self.intact_folders = sorted(intact.union(map(dirname, incoming)))
+
+    def small_files(self) -> list[str]:
+        paths = sorted(self.file_sizes, key=self.file_sizes.get)
+        totals = accumulate(self.file_sizes[path] for path in paths)
+        return [path for path, total in zip(paths, totals) if total <= SMALL_FILE_BYTES]
+
+    def paths_to_read(self) -> list[str]:
+        intact = set(self.intact_folders)
+        return self.intact_folders + [path for path in self.file_sizes if dirname(path) not in intact]
+
+
 class TableSet:
     """The latest committed state of a folder of tables, plus the changes staged on this object.
 
@@ -42,12 +70,7 @@ class TableSet:
         self.folder = folder
         manifests = files.list_files(spark, f"{folder}/_versions")
         self.version = max((int(entry.name.removesuffix(".json")) for entry in manifests), default=0)
-        manifest = {"tables": {}, "notes": {}}
-        if self.version:
-            with files.open_lines(spark, self._manifest_path(self.version)) as lines:
-                manifest = json.loads(next(lines))
-        self._tables: dict[str, dict] = manifest["tables"]
-        self.notes: dict = manifest["notes"]
+        self._tables, self.notes = self._read_manifest(self.version)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -55,25 +78,29 @@ class TableSet:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise MissingTableError(f"{self.folder} has no table {name}")
-        return self._read_files(name, self.data_files(name))
+        return self._read(name, self._tables[name].paths_to_read())
 
     def data_files(self, name: str) -> list[str]:
         """The files that make up a table, relative to its folder."""
-        return list(self._tables[name]["files"])
+        return list(self._tables[name].file_sizes)
 
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: Schema) -> None:
         """Declare an empty table unless it exists."""
-        self._tables.setdefault(name, {"schema": schema.jsonValue(), "files": {}})
+        if name not in self:
+            self._tables[name] = _Listing(as_struct(schema).jsonValue())
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "files": self.write_files(name, rows)}
+        """Make ``rows`` the whole content of a table."""
+        listing = _Listing(rows.schema.jsonValue())
+        listing.swap([], self.write_files(name, rows))
+        self._tables[name] = listing
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
         self.create(name, rows.schema)
-        if len(small := self._small_files(name)) > MAX_SMALL_FILES:
-            self._swap(name, small, self._read_files(name, small).hint("rebalance"))
-        return self._read_files(name, self._swap(name, [], rows))
+        if len(small := self._tables[name].small_files()) > MAX_SMALL_FILES:
+            self._swap(name, small, self._read(name, small).hint("rebalance"))
+        return self._read(name, set(map(dirname, self._swap(name, [], rows))))
 
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The stored rows that equal a row of ``keys`` in its columns."""
@@ -85,45 +112,82 @@ class TableSet:
         All other files are carried over, and only their key columns are read. ``change`` must
         pass on the rows that it has no business with, and may add new ones.
         """
-        touched = self._small_files(name)
-        if others := sorted(set(self.data_files(name)) - set(touched)):
-            stored = self._read_files(name, others).selectExpr(*keys.columns, "_metadata.file_name AS _file")
+        touched = self._tables[name].small_files()
+        if others := sorted(set(self.data_files(name)).difference(touched)):
+            stored = self[name].selectExpr(*keys.columns, "_metadata.file_name AS _file")
             hits = lookup(stored, keys.distinct(), keys.columns, "left_semi").select("_file").distinct()
             names = {row["_file"] for row in hits.collect()}
-            touched += [path for path in others if path.rsplit("/", 1)[1] in names]
-        self._swap(name, touched, change(self._read_files(name, touched)))
+            touched += [path for path in others if basename(path) in names]
+        self._swap(name, touched, change(self._read(name, touched)))
+
+    def clustered(self, name: str, rows: DataFrame, age: str) -> DataFrame:
+        """Arrange rows for writing, so that those of one ``age`` share files.
+
+        Changes mostly concern young rows, so a later ``rewrite`` then leaves the settled files
+        alone. A table so small that it is rewritten whole anyway is spared the shuffle.
+        """
+        size = sum(self._tables[name].file_sizes.values())
+        return rows if 0 < size <= SMALL_FILE_BYTES else rows.hint("rebalance", age)
 
     def commit(self) -> None:
-        manifest = json.dumps({"tables": self._tables, "notes": self.notes})
+        """Show all staged changes to readers at once."""
+        tables = {name: asdict(listing) for name, listing in self._tables.items()}
+        manifest = json.dumps({"tables": tables, "notes": self.notes})
         files.create_text(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version += 1
 
     def write_files(self, name: str, rows: DataFrame) -> dict[str, int]:
         """Write rows into a fresh folder of a table, and return the size of each file."""
-        part = f"v{self.version + 1}-{uuid4().hex[:12]}"
+        part = files.unique_name(f"v{self.version + 1}")
         folder = f"{self.folder}/{name}/{part}"
         rows.write.parquet(folder)
         return {f"{part}/{entry.name}": entry.size for entry in files.list_files(self.spark, folder)}
 
-    def _swap(self, name: str, outgoing: Sequence[str], rows: DataFrame) -> list[str]:
+    def expired_files(self, versions_kept: int = 2) -> list[str]:
+        """The data files that neither the newest ``versions_kept`` versions nor a running writer use.
+
+        They are only listed. Whether older readers may still need them is for their owner to judge.
+        """
+        if versions_kept < 1:
+            raise ValueError("the newest version must be kept")
+        versions = range(self.version, max(self.version - versions_kept, 0), -1)
+        kept = [self._read_manifest(version)[0] for version in versions]
+        expired = []
+        for name in self._tables:
+            used = {path for tables in kept if name in tables for path in tables[name].file_sizes}
+            unused = (path for path in self._finished_files(name) if path not in used)
+            expired += [f"{self.folder}/{name}/{path}" for path in unused]
+        return expired
+
+    def _finished_files(self, name: str) -> list[str]:
+        """All files written for this or an earlier version, whether or not they were committed."""
+        folder = f"{self.folder}/{name}"
+        finished = {f"v{version}" for version in range(1, self.version + 1)}
+        return [
+            f"{part}/{entry.name}"
+            for part in files.list_folders(self.spark, folder)
+            if part.partition("-")[0] in finished
+            for entry in files.list_files(self.spark, f"{folder}/{part}")
+        ]
+
+    def _swap(self, name: str, outgoing: Collection[str], rows: DataFrame) -> list[str]:
         written = self.write_files(name, rows)
-        sizes = self._tables[name]["files"]
-        for path in outgoing:
-            del sizes[path]
-        sizes.update(written)
+        self._tables[name].swap(outgoing, written)
         return list(written)
 
-    def _small_files(self, name: str) -> list[str]:
-        sizes = self._tables[name]["files"]
-        paths = sorted(sizes, key=sizes.get)
-        totals = accumulate(sizes[path] for path in paths)
-        return [path for path, total in zip(paths, totals) if total <= SMALL_FILE_BYTES]
-
-    def _read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
+    def _read(self, name: str, paths: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name].schema)
         if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}/{path}" for path in paths))
+        folder = files.literal(f"{self.folder}/{name}")
+        return self.spark.read.schema(schema).parquet(*(f"{folder}/{path}" for path in paths))
+
+    def _read_manifest(self, version: int) -> tuple[dict[str, _Listing], dict]:
+        if not version:
+            return {}, {}
+        with files.open_lines(self.spark, self._manifest_path(version)) as lines:
+            manifest = json.loads(next(lines))
+        return {name: _Listing(**entry) for name, entry in manifest["tables"].items()}, manifest["notes"]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:010d}.json"

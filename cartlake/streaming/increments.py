@@ -4,36 +4,44 @@ A report may arrive months late and must still count, which rules out watermarks
 Spark's own state would grow for ever on the executors. So state lives in versioned tables. An
 increment's changes are committed together with its number, and one that is offered again after a
 restart is skipped.
+
+Every ``stream_`` query keeps its tables and its checkpoint in ``store_dir``. Given the same folder
+again, it carries on with the files that have arrived since.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from cartlake.operators.joins import lookup
 from cartlake.sources.versions import TableSet
 
+Update = Callable[[TableSet, DataFrame], None]
+Reduction = Callable[[DataFrame], DataFrame]
+
 
 def table_writer(
-    stream: DataFrame, folder: str, schemas: Mapping[str, str], apply: Callable[[TableSet, DataFrame], None]
+    stream: DataFrame, folder: str, schemas: Mapping[str, str], update: Update
 ) -> DataStreamWriter:
-    """A writer that calls ``apply`` on each increment. ``folder`` holds the tables and the checkpoint."""
+    """A writer that calls ``update`` with the tables in ``folder`` and each increment of ``stream``.
+
+    Spark cannot prune an increment's columns afterwards, so the stream should have only those needed.
+    """
     declared = TableSet(stream.sparkSession, folder)
     if not all(name in declared for name in schemas):
         for name, schema in schemas.items():
-            declared.create(name, StructType.fromDDL(schema))
+            declared.create(name, schema)
         declared.commit()
 
-    def apply_once(increment: DataFrame, number: int) -> None:
+    def update_once(increment: DataFrame, number: int) -> None:
         tables = TableSet(increment.sparkSession, folder)
         if number > tables.notes.get("increment", -1):
-            apply(tables, increment)
+            update(tables, increment)
             tables.notes["increment"] = number
             tables.commit()
 
-    return stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(apply_once)
+    return stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(update_once)
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -47,19 +55,24 @@ def add_unseen(tables: TableSet, name: str, rows: DataFrame) -> DataFrame:
 
 
 def fold_in(
-    tables: TableSet, name: str, rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame], age: str
+    tables: TableSet, name: str, rows: DataFrame, key: Sequence[str], reduce: Reduction, age: str
 ) -> None:
     """Reduce ``rows`` together with the stored rows of the same keys.
 
     Rows of one ``age`` are written together, so that later increments leave settled files alone.
     """
-    tables.rewrite(name, rows.select(*key), lambda stored: reduce(stored.unionByName(rows)).hint("rebalance", age))
+
+    def folded(stored: DataFrame) -> DataFrame:
+        return tables.clustered(name, reduce(stored.unionByName(rows)), age)
+
+    tables.rewrite(name, rows.select(*key), folded)
 
 
 def replace_groups(tables: TableSet, name: str, keys: DataFrame, rows: DataFrame, age: str) -> None:
     """Replace all stored rows that match ``keys`` with ``rows``. ``age`` is as in ``fold_in``."""
 
     def replaced(stored: DataFrame) -> DataFrame:
-        return lookup(stored, keys.distinct(), keys.columns, "left_anti").unionByName(rows).hint("rebalance", age)
+        kept = lookup(stored, keys.distinct(), keys.columns, "left_anti")
+        return tables.clustered(name, kept.unionByName(rows), age)
 
     tables.rewrite(name, keys, replaced)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.entities import BATCH, IS_DELIVERED
+from cartlake.frames import union_all
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts, typed
 from cartlake.sources.scratch import scratch_folder
@@ -20,12 +21,18 @@ STATUS_TABLES = {
 }
 MATCH_TABLES = {
     "arrivals": f"order_id string, {BATCH} date, is_payment boolean, payment_sequential int",
-    "payment_matches": f"order_id string, {BATCH} date, payment_count bigint, first_payment_date date, outcome string",
+    "payment_matches": f"""order_id string, {BATCH} date, payment_count bigint, first_payment_date date,
+        outcome string""",
 }
 
 
+def _one_report_per_date(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id", BATCH).agg(F.min("order_status").alias("order_status"))
+
+
 def status_paths(reports: DataFrame) -> DataFrame:
     """Summarize each order's reports, of which there is one per ingestion date."""
+    # Inside a struct a null status equals another, and differs from having no earlier report.
     status = F.struct("order_status")
     changed = F.lag(status).over(Window.partitionBy("order_id").orderBy(BATCH)) != status
     delivered_on = f"min(IF({IS_DELIVERED}, {BATCH}, NULL))"
@@ -44,32 +51,29 @@ def status_paths(reports: DataFrame) -> DataFrame:
 
 
 def status_writer(orders: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep ``order_status``: each order's path through its statuses, by report date and not by arrival."""
-
-    def one_per_date(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_id", BATCH).agg(F.min("order_status").alias("order_status"))
+    """Keep ``order_status`` up to date. Only the orders that an increment names are summarized again."""
 
     def update(tables: TableSet, increment: DataFrame) -> None:
-        reports = increment.select("order_id", BATCH, "order_status").dropna(subset="order_id")
-        fold_in(tables, "reports", reports, ["order_id", BATCH], one_per_date, BATCH)
-        touched = reports.select("order_id")
-        replace_groups(tables, "order_status", touched, status_paths(tables.matching("reports", touched)), "delivered_on")
+        fold_in(tables, "reports", increment, ["order_id", BATCH], _one_report_per_date, age=BATCH)
+        touched = increment.select("order_id")
+        paths = status_paths(tables.matching("reports", touched))
+        replace_groups(tables, "order_status", touched, paths, age="delivered_on")
 
-    return table_writer(orders, folder, STATUS_TABLES, update)
+    reports = orders.select("order_id", BATCH, "order_status").dropna(subset="order_id")
+    return table_writer(reports, folder, STATUS_TABLES, update)
 
 
 def match_payments(arrivals: DataFrame) -> DataFrame:
     """Match distinct order reports with the payments that arrive from their date to 31 days later."""
     reports = arrivals.where("NOT is_payment").select("order_id", BATCH)
-    payments = arrivals.where("is_payment").selectExpr("order_id", f"{BATCH} AS paid_on", "payment_sequential")
-    matches = lookup(payments, reports, "order_id", "inner").where(
-        f"datediff(paid_on, {BATCH}) BETWEEN 0 AND {PAYMENT_WAIT_DAYS}"
-    )
+    payments = arrivals.where("is_payment").withColumnRenamed(BATCH, "paid_on")
+    in_time = f"datediff(paid_on, {BATCH}) BETWEEN 0 AND {PAYMENT_WAIT_DAYS}"
+    matches = lookup(payments, reports, "order_id", "inner").where(in_time)
     outcome = f"""CASE WHEN min(paid_on) = {BATCH} THEN 'same_batch'
                        WHEN min(paid_on) > {BATCH} THEN 'late'
                        ELSE 'unmatched' END AS outcome"""
     return (
-        matches.unionByName(reports, allowMissingColumns=True)
+        union_all([matches, reports])
         .groupBy("order_id", BATCH)
         .agg(
             F.count_distinct("payment_sequential").alias("payment_count"),
@@ -80,27 +84,38 @@ def match_payments(arrivals: DataFrame) -> DataFrame:
 
 
 def payment_match_writer(orders: DataFrame, payments: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep ``payment_matches``. A report shows as unmatched at once and is corrected when a payment follows."""
-    reported = orders.selectExpr("order_id", BATCH, "false AS is_payment", "CAST(NULL AS int) AS payment_sequential")
-    paid = typed("order_payment", payments).selectExpr("order_id", BATCH, "true", "payment_sequential")
+    """Keep ``payment_matches``. A report shows as unmatched at once, until a payment corrects that."""
 
     def update(tables: TableSet, increment: DataFrame) -> None:
-        fold_in(tables, "arrivals", increment, ["order_id", BATCH], DataFrame.distinct, BATCH)
+        fold_in(tables, "arrivals", increment, ["order_id", BATCH], lambda rows: rows.distinct(), age=BATCH)
         touched = increment.select("order_id")
-        replace_groups(tables, "payment_matches", touched, match_payments(tables.matching("arrivals", touched)), BATCH)
+        matches = match_payments(tables.matching("arrivals", touched))
+        replace_groups(tables, "payment_matches", touched, matches, age=BATCH)
+
+    reported = orders.selectExpr("order_id", BATCH, "false AS is_payment")
+    paid = typed("order_payment", payments).withColumn("is_payment", F.lit(True))
+    arrivals = union_all([reported, paid.select(*reported.columns, "payment_sequential")])
+    return table_writer(arrivals.dropna(subset="order_id"), folder, MATCH_TABLES, update)
 
-    return table_writer(reported.union(paid).where("order_id IS NOT NULL"), folder, MATCH_TABLES, update)
 
+def stream_order_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every order's path through its statuses, from a stream of repeated and out-of-order reports.
 
-def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order's path through its statuses, after streaming all order reports."""
-    folder = scratch_folder(spark, "statuses")
+    An order has one report per ingestion date, with the smallest status given that day, and reports
+    are ordered by that date, not by arrival. One row per order: its first and last status, how often
+    the status changed, when it was first reported delivered, and whether that was later ``reverted``.
+    """
+    folder = store_dir or scratch_folder(spark, "statuses")
     drain(status_writer(Extracts(spark, data_dir).stream("order"), folder))
     return TableSet(spark, folder)["order_status"]
 
 
-def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order report and whether a payment followed in time, after streaming orders and payments."""
-    extracts, folder = Extracts(spark, data_dir), scratch_folder(spark, "payment-matches")
+def stream_order_payment_match(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Match the order stream with the payment stream, and flag reports that see no payment in 31 days.
+
+    One row per order and ingestion date that reports it, with its distinct payments from that date
+    on and the date of the first. The outcome is 'same_batch', 'late' or, so far, 'unmatched'.
+    """
+    extracts, folder = Extracts(spark, data_dir), store_dir or scratch_folder(spark, "payment-matches")
     drain(payment_match_writer(extracts.stream("order"), extracts.stream("order_payment"), folder))
     return TableSet(spark, folder)["payment_matches"]

@@ -2,19 +2,20 @@
 
 Time is cut into slots as long as the allowed pause, so all events in one slot share a session.
 Sessions are then merged from slots, and even a person who places a third of all orders has no more
-slots than the calendar.
+slots than the calendar. Times are kept as seconds on the wall clock.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartlake.analytics.customers import people
+from cartlake.analytics.subjects import people
 from cartlake.entities import PERSON, PURCHASED
+from cartlake.frames import union_all
 from cartlake.functions.dates import from_wall_seconds, wall_seconds
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts, typed
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import materialize, scratch_folder, workspace
 from cartlake.sources.versions import TableSet
 from cartlake.streaming.increments import add_unseen, drain, replace_groups, table_writer
 
@@ -22,31 +23,49 @@ MAX_PAUSE_SECONDS = 30 * 60
 
 SESSION_TABLES = {
     "events": f"{PERSON} string, order_id string, second bigint",
-    "sessions": f"{PERSON} string, opens bigint, closes bigint, order_count bigint, day bigint",
+    "sessions": f"{PERSON} string, opens bigint, closes bigint, order_count bigint, day date",
 }
 
 
-def _slot(second: str) -> str:
-    return f"floor({second} / {MAX_PAUSE_SECONDS})"
+def _slot(second: str) -> Column:
+    return F.floor(F.col(second) / MAX_PAUSE_SECONDS)
 
 
-def _merged_spans(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Merge stored sessions with fresh events. Returns the pieces of each session that thereby changes."""
-    slots = fresh.groupBy(PERSON, F.expr(_slot("second"))).agg(F.min("second").alias("opens"), F.max("second").alias("closes"))
-    pieces = slots.selectExpr(PERSON, "opens", "closes", "true AS is_fresh").union(
-        stored.selectExpr(PERSON, "opens", "closes", "false")
+def _changed_pieces(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Merge stored sessions with fresh events into sessions that run from ``start`` to ``end``.
+
+    Returns the pieces, stored sessions and fresh slots, of each session that thereby changes.
+    """
+    slots = fresh.groupBy(PERSON, _slot("second").alias("slot")).agg(
+        F.min("second").alias("opens"), F.max("second").alias("closes")
+    )
+    pieces = union_all(
+        rows.select(PERSON, "opens", "closes", F.lit(is_fresh).alias("is_fresh"))
+        for rows, is_fresh in ((slots, True), (stored, False))
     )
     timeline = Window.partitionBy(PERSON).orderBy("opens", "is_fresh")
-    pause = F.col("opens") - F.max("closes").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    starts = pieces.withColumn("start", F.when(pause <= MAX_PAUSE_SECONDS, None).otherwise(F.col("opens")))
     session = Window.partitionBy(PERSON, "start")
+    pause = F.col("opens") - F.max("closes").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        starts.withColumn("start", F.max("start").over(timeline))
+        pieces.withColumn("start", F.when(pause <= MAX_PAUSE_SECONDS, None).otherwise(F.col("opens")))
+        .withColumn("start", F.max("start").over(timeline))
         .withColumns({"end": F.max("closes").over(session), "changes": F.max("is_fresh").over(session)})
         .where("changes")
     )
 
 
+def _counted_sessions(pieces: DataFrame, events: DataFrame) -> DataFrame:
+    """The sessions that ``pieces`` make up, each with the distinct orders among its events."""
+    covered = F.explode(F.sequence(_slot("opens"), _slot("closes"))).alias("slot")
+    slots = pieces.select(PERSON, "start", "end", covered).distinct()
+    return (
+        lookup(events.withColumn("slot", _slot("second")), slots, [PERSON, "slot"], "inner")
+        .groupBy(PERSON, F.col("start").alias("opens"), F.col("end").alias("closes"))
+        .agg(F.count_distinct("order_id").alias("order_count"))
+        .withColumn("day", F.to_date(from_wall_seconds(F.col("opens"))))
+    )
+
+
 def session_writer(orders: DataFrame, at_rest: Extracts, folder: str) -> DataStreamWriter:
     """Keep ``sessions``. A late order may extend or unite sessions; only those are counted again.
 
@@ -55,23 +74,22 @@ def session_writer(orders: DataFrame, at_rest: Extracts, folder: str) -> DataStr
     persons = materialize(people(at_rest), "persons")
 
     def update(tables: TableSet, increment: DataFrame) -> None:
-        bought = lookup(typed("order", increment), persons, "customer_id", "inner")
-        fresh = add_unseen(tables, "events", bought.select(PERSON, "order_id", wall_seconds(PURCHASED).alias("second")).dropna())
-        pieces = materialize(_merged_spans(tables.matching("sessions", fresh.select(PERSON)), fresh), "pieces")
-        slots = pieces.selectExpr(PERSON, "start", "end", f"explode(sequence({_slot('opens')}, {_slot('closes')})) AS slot")
-        events = tables["events"].withColumn("slot", F.expr(_slot("second")))
-        sessions = (
-            lookup(events, slots.distinct(), [PERSON, "slot"], "inner")
-            .groupBy(PERSON, F.col("start").alias("opens"), F.col("end").alias("closes"))
-            .agg(F.count_distinct("order_id").alias("order_count"))
-            .withColumn("day", F.expr("opens div 86400"))
-        )
-        replace_groups(tables, "sessions", pieces.where("NOT is_fresh").select(PERSON, "opens"), sessions, "day")
-
-    return table_writer(orders, folder, SESSION_TABLES, update)
+        events = lookup(increment, persons, "customer_id", "inner").select(PERSON, "order_id", "second")
+        fresh = add_unseen(tables, "events", events)
+        stored = tables.matching("sessions", fresh.select(PERSON))
+        with workspace(tables.spark, "sessions") as scratch:
+            pieces = scratch.materialize(_changed_pieces(stored, fresh))
+            superseded = pieces.where("NOT is_fresh").select(PERSON, "opens")
+            sessions = _counted_sessions(pieces, tables["events"])
+            replace_groups(tables, "sessions", superseded, sessions, age="day")
+
+    second = wall_seconds(PURCHASED).alias("second")
+    purchases = typed("order", orders).select("customer_id", "order_id", second).dropna()
+    return table_writer(purchases, folder, SESSION_TABLES, update)
 
 
 def purchase_sessions(tables: TableSet) -> DataFrame:
+    """The stored sessions with their times."""
     return tables["sessions"].select(
         PERSON,
         from_wall_seconds(F.col("opens")).alias("session_start"),
@@ -80,8 +98,12 @@ def purchase_sessions(tables: TableSet) -> DataFrame:
     )
 
 
-def stream_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every person's shopping sessions, after streaming all order reports."""
-    extracts, folder = Extracts(spark, data_dir), scratch_folder(spark, "sessions")
+def stream_purchase_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every person's shopping sessions, from the stream of order reports.
+
+    A purchase continues a session if it follows the one before within 30 minutes. One row per person
+    and session, with its first and last purchase time and its distinct orders.
+    """
+    extracts, folder = Extracts(spark, data_dir), store_dir or scratch_folder(spark, "sessions")
     drain(session_writer(extracts.stream("order"), extracts, folder))
     return purchase_sessions(TableSet(spark, folder))

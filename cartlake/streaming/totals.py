@@ -1,6 +1,7 @@
 """Running totals over the order stream. A correction takes back what the row it replaces had added."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,74 +11,117 @@ from cartlake.entities import BATCH, HAS_VALID_AMOUNTS, IS_DELIVERED, PURCHASED
 from cartlake.functions.dates import from_wall_seconds, wall_seconds
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.operators.survivors import latest_rows, newest_first
+from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts, typed
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import materialize, scratch_folder, workspace
 from cartlake.sources.versions import TableSet
 from cartlake.streaming.increments import drain, replace_groups, table_writer
 
+HOUR_SECONDS = 3600
+REVENUE_TYPE = "decimal(30,2)"
+
 REVENUE_TABLES = {
     "orders": f"""order_id string, {BATCH} date, customer_id string, order_status string,
-        {PURCHASED} timestamp_ntz, item_count bigint, gross_revenue decimal(30,2)""",
-    "monthly_revenue": "year int, month int, total_orders bigint, item_count bigint, gross_revenue decimal(30,2)",
+        {PURCHASED} timestamp_ntz, item_count bigint, gross_revenue {REVENUE_TYPE}""",
+    "monthly_revenue": f"""year int, month int, total_orders bigint, item_count bigint,
+        gross_revenue {REVENUE_TYPE}""",
 }
 HOURLY_TABLES = {
     "purchases": "order_id string, second bigint, first_reported date",
     "arrivals": "hour bigint, first_reported date, purchases bigint",
-    "hourly_orders": "window_start timestamp_ntz, purchases bigint, purchases_24h bigint, late_purchases bigint",
+    "hourly_orders": """window_start timestamp_ntz, purchases bigint, purchases_24h bigint,
+        late_purchases bigint""",
 }
 
 
-def _corrections(tables: TableSet, name: str, offered: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
-    """The offered rows that ``rank`` before their stored row with ``sign`` 1, and those stored rows with -1."""
-    offered = materialize(offered, "offered")
+class Ledger(NamedTuple):
+    """A table of the one row per ``key`` that counts so far: the first by ``rank``."""
+
+    name: str
+    key: list[str]
+    rank: Column
+    age: str
+
+
+def _corrections(tables: TableSet, ledger: Ledger, offered: DataFrame) -> DataFrame:
+    """The offered rows that beat their stored row with ``sign`` 1, and the beaten rows with -1."""
 
     def side(rows: DataFrame, alias: str) -> DataFrame:
-        return rows.select(*key, rank.alias(f"{alias}_rank"), F.struct(*offered.columns).alias(alias))
+        whole_row = F.struct(*offered.columns).alias(alias)
+        return rows.select(*ledger.key, ledger.rank.alias(f"{alias}_rank"), whole_row)
+
+    stored = tables.matching(ledger.name, offered.select(ledger.key))
+    return (
+        side(offered, "new")
+        .join(side(stored, "old"), ledger.key, "left")
+        .where("old IS NULL OR new_rank < old_rank")
+        .selectExpr("inline(array(struct(new AS row, 1 AS sign), struct(old AS row, -1 AS sign)))")
+        .where("row IS NOT NULL")
+        .select("row.*", "sign")
+    )
 
-    stored = tables.matching(name, offered.select(*key))
-    better = side(offered, "new").join(side(stored, "old"), list(key), "left").where("old IS NULL OR new_rank < old_rank")
-    signed = better.selectExpr("inline(array(struct(new AS row, 1 AS sign), struct(old AS row, -1 AS sign)))")
-    return materialize(signed.where("row IS NOT NULL").select("row.*", "sign"), "corrections")
 
+def _post(tables: TableSet, ledger: Ledger, offered: DataFrame, adjust: Callable[[DataFrame], None]) -> None:
+    """Enter rows with distinct keys into a ledger, and have ``adjust`` apply the signed corrections."""
+    with workspace(tables.spark, ledger.name) as scratch:
+        corrections = scratch.materialize(_corrections(tables, ledger, offered))
+        winners = corrections.where("sign = 1").drop("sign")
+        run_together(
+            tables.spark,
+            lambda: replace_groups(tables, ledger.name, winners.select(ledger.key), winners, ledger.age),
+            lambda: adjust(corrections),
+        )
 
-def _store_corrected(tables: TableSet, name: str, corrections: DataFrame, key: Sequence[str], age: str) -> None:
-    winners = corrections.where("sign = 1").drop("sign")
-    replace_groups(tables, name, winners.select(*key), winners, age)
 
+def _add_to_totals(tables: TableSet, name: str, key: list[str], changes: DataFrame, count: str) -> None:
+    """Add signed changes to a small table of totals, and drop the rows whose ``count`` falls to 0."""
+    sums = (F.sum(column).alias(column) for column in changes.columns if column not in key)
+    totals = tables[name].unionByName(changes).groupBy(key).agg(*sums)
+    tables.replace(name, totals.where(F.col(count) > 0))
 
-def revenue_writer(orders: DataFrame, at_rest: Extracts, folder: str) -> DataStreamWriter:
-    """Keep ``monthly_revenue`` of delivered orders, taking back those later canceled or redated.
 
-    The orders' items are read from ``at_rest`` once, when the writer is made.
-    """
-    items = at_rest.current("order_item", "price", "freight_value").where(HAS_VALID_AMOUNTS)
-    values = items.groupBy("order_id").agg(
-        F.expr("count(*) AS item_count"), F.expr("CAST(sum(price + freight_value) AS decimal(30,2)) AS gross_revenue")
+def _monthly_changes(corrections: DataFrame) -> DataFrame:
+    return corrections.where(f"{IS_DELIVERED} AND {PURCHASED} IS NOT NULL AND item_count > 0").selectExpr(
+        f"year({PURCHASED}) AS year",
+        f"month({PURCHASED}) AS month",
+        "sign AS total_orders",
+        "sign * item_count AS item_count",
+        "sign * gross_revenue AS gross_revenue",
+    )
+
+
+def _order_values(extracts: Extracts) -> DataFrame:
+    items = extracts.current("order_item", "price", "freight_value").where(HAS_VALID_AMOUNTS)
+    return items.groupBy("order_id").agg(
+        F.expr("count(*) AS item_count"),
+        F.expr(f"CAST(sum(price + freight_value) AS {REVENUE_TYPE}) AS gross_revenue"),
     )
-    values = materialize(values, "order-values")
+
+
+def revenue_writer(orders: DataFrame, at_rest: Extracts, folder: str) -> DataStreamWriter:
+    """Keep ``monthly_revenue``. Items are read from ``at_rest`` once, when the writer is made."""
+    values = materialize(_order_values(at_rest), "order-values")
     deciding = ["customer_id", "order_status", PURCHASED]
+    ledger = Ledger("orders", ["order_id"], rank=newest_first(BATCH, deciding), age=BATCH)
 
     def update(tables: TableSet, increment: DataFrame) -> None:
-        reports = latest_rows(typed("order", increment).dropna(subset="order_id"), ["order_id"], BATCH, deciding)
-        offered = reports.join(values, "order_id", "left")
-        corrections = _corrections(tables, "orders", offered, ["order_id"], newest_first(BATCH, deciding))
-        changes = corrections.where(f"{IS_DELIVERED} AND {PURCHASED} IS NOT NULL AND item_count > 0").selectExpr(
-            f"year({PURCHASED})", f"month({PURCHASED})", "sign", "sign * item_count", "sign * gross_revenue"
-        )
-        months = tables["monthly_revenue"].union(changes).groupBy("year", "month")
-        months = months.agg(*(F.sum(name).alias(name) for name in ("total_orders", "item_count", "gross_revenue")))
-        tables.replace("monthly_revenue", months.where("total_orders > 0"))
-        _store_corrected(tables, "orders", corrections, ["order_id"], BATCH)
+        def adjust(corrections: DataFrame) -> None:
+            changes = _monthly_changes(corrections)
+            _add_to_totals(tables, "monthly_revenue", ["year", "month"], changes, count="total_orders")
+
+        newest = latest_rows(increment, ledger.key, BATCH, deciding)
+        _post(tables, ledger, newest.join(values, "order_id", "left"), adjust)
 
-    return table_writer(orders, folder, REVENUE_TABLES, update)
+    reports = typed("order", orders).select("order_id", BATCH, *deciding).dropna(subset="order_id")
+    return table_writer(reports, folder, REVENUE_TABLES, update)
 
 
 def _hourly_orders(arrivals: DataFrame, batch_dates: Sequence[str]) -> DataFrame:
     """The hourly table from purchases counted by hour and first report, a table bounded by the calendar."""
     dates = F.lit(list(batch_dates)).cast("array<date>")
-    missed_batch = F.array_max(F.filter(dates, lambda day: day < F.col("first_reported")))
-    start = from_wall_seconds(F.col("hour") * 3600)
-    late = F.when(missed_batch > F.to_date(start), F.col("purchases")).otherwise(0)
+    batch_before = F.array_max(F.filter(dates, lambda day: day < F.col("first_reported")))
+    start = from_wall_seconds(F.col("hour") * HOUR_SECONDS)
+    late = F.when(batch_before > F.to_date(start), F.col("purchases")).otherwise(0)
     hours = arrivals.groupBy("hour").agg(F.sum("purchases").alias("own"), F.sum(late).alias("late"))
     # Each hour adds itself to the 23 after it, which needs no window over all hours.
     return (
@@ -93,33 +137,43 @@ def _hourly_orders(arrivals: DataFrame, batch_dates: Sequence[str]) -> DataFrame
 
 
 def hourly_writer(orders: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep ``hourly_orders``: distinct purchases per hour and trailing day, and those that missed a batch."""
-    key = ["order_id", "second"]
+    """Keep ``hourly_orders``. A late report corrects the hours that were already written."""
+    ledger = Ledger("purchases", ["order_id", "second"], rank=F.col("first_reported"), age="first_reported")
 
     def update(tables: TableSet, increment: DataFrame) -> None:
-        reports = typed("order", increment).select("order_id", wall_seconds(PURCHASED).alias("second"), BATCH)
-        offered = reports.dropna().groupBy(*key).agg(F.min(BATCH).alias("first_reported"))
-        corrections = _corrections(tables, "purchases", offered, key, F.col("first_reported"))
-        changes = corrections.selectExpr("floor(second / 3600)", "first_reported", "sign")
-        arrivals = tables["arrivals"].union(changes).groupBy("hour", "first_reported")
-        tables.replace("arrivals", arrivals.agg(F.sum("purchases").alias("purchases")).where("purchases > 0"))
         new_dates = {row[BATCH].isoformat() for row in increment.select(BATCH).distinct().collect()}
         tables.notes["batch_dates"] = sorted(new_dates.union(tables.notes.get("batch_dates", ())))
-        tables.replace("hourly_orders", _hourly_orders(tables["arrivals"], tables.notes["batch_dates"]))
-        _store_corrected(tables, "purchases", corrections, key, "first_reported")
 
-    return table_writer(orders, folder, HOURLY_TABLES, update)
+        def adjust(corrections: DataFrame) -> None:
+            hour = f"floor(second / {HOUR_SECONDS}) AS hour"
+            changes = corrections.selectExpr(hour, "first_reported", "sign AS purchases")
+            _add_to_totals(tables, "arrivals", ["hour", "first_reported"], changes, count="purchases")
+            tables.replace("hourly_orders", _hourly_orders(tables["arrivals"], tables.notes["batch_dates"]))
 
+        purchases = increment.dropna().groupBy(ledger.key).agg(F.min(BATCH).alias("first_reported"))
+        _post(tables, ledger, purchases, adjust)
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered revenue per month after streaming all order reports."""
-    extracts, folder = Extracts(spark, data_dir), scratch_folder(spark, "revenue")
+    reports = typed("order", orders).select("order_id", wall_seconds(PURCHASED).alias("second"), BATCH)
+    return table_writer(reports, folder, HOURLY_TABLES, update)
+
+
+def stream_monthly_revenue(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Delivered orders, items and revenue per purchase month, kept up to date from the order stream.
+
+    An order counts while its newest report says that it is delivered. A newer report can thus add
+    it, take it back or move it to another month; an older one changes nothing, whenever it arrives.
+    """
+    extracts, folder = Extracts(spark, data_dir), store_dir or scratch_folder(spark, "revenue")
     drain(revenue_writer(extracts.stream("order"), extracts, folder))
     return with_plain_numbers(TableSet(spark, folder)["monthly_revenue"])
 
 
-def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases per hour and trailing day of event time, after streaming all order reports."""
-    folder = scratch_folder(spark, "hours")
+def stream_hourly_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Purchases per clock hour and per trailing 24 hours, kept up to date from the order stream.
+
+    A purchase is an order id with its purchase time, so an order that is sent again counts once. It
+    is late if a batch after its day went by without reporting it. One row per hour with a purchase.
+    """
+    folder = store_dir or scratch_folder(spark, "hours")
     drain(hourly_writer(Extracts(spark, data_dir).stream("order"), folder))
     return TableSet(spark, folder)["hourly_orders"]

@@ -1,16 +1,15 @@
 """Ingest dropped-off CSV files into bronze as they arrive."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.entities import BATCH, ENTITIES
+from cartlake.frames import union_all
 from cartlake.layers.uploads import OK, entity_records, judge_files, read_records, refused_files
-from cartlake.session import run_each
+from cartlake.parallel import run_each
 from cartlake.sources.extracts import UPLOADS, Extracts
-from cartlake.sources.scratch import materialize_measured, scratch_folder
+from cartlake.sources.scratch import scratch_folder, workspace
 from cartlake.sources.slices import SLICE, DatedTable
 from cartlake.streaming.increments import drain
 
@@ -27,11 +26,16 @@ def upload_writer(uploads: DataFrame, bronze_dir: str) -> DataStreamWriter:
 
     def ingest(increment: DataFrame, number: int) -> None:
         spark, judged = increment.sparkSession, judge_files(increment)
-        records, seen = materialize_measured(read_records(judged), "records", entities=F.collect_set("entity"))
-        outputs = {name: entity_records(records, ENTITIES[name]) for name in seen["entities"]}
-        outputs[LOADED_FILES] = judged.where(F.col("status") == OK).select("file_path", "entity", BATCH)
-        outputs[REFUSED_FILES] = refused_files(judged)
-        run_each(spark, lambda name: DatedTable(spark, f"{bronze_dir}/{name}").add_increment(number, outputs[name]), outputs)
+        with workspace(spark, "uploads") as scratch:
+            records = scratch.materialize(read_records(judged), partitioned_by="entity")
+            outputs = {name: entity_records(records, entity) for name, entity in ENTITIES.items()}
+            outputs[LOADED_FILES] = judged.where(F.col("status") == OK).select("file_path", "entity", BATCH)
+            outputs[REFUSED_FILES] = refused_files(judged)
+
+            def write(name: str) -> None:
+                DatedTable(spark, f"{bronze_dir}/{name}").add_increment(number, outputs[name])
+
+            run_each(spark, write, outputs)
 
     return uploads.writeStream.option("checkpointLocation", f"{bronze_dir}/_checkpoint").foreachBatch(ingest)
 
@@ -39,18 +43,28 @@ def upload_writer(uploads: DataFrame, bronze_dir: str) -> DataStreamWriter:
 def upload_totals(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Files loaded, files refused and records stored, per entity and date."""
 
-    def read(name: str, entity: str, kind: str) -> DataFrame:
-        rows = DatedTable(spark, f"{bronze_dir}/{name}").read("entity string")
-        return rows.selectExpr(f"{entity} AS entity", f"{SLICE} AS {BATCH}", f"'{kind}' AS kind")
+    def read(table: str, schema: str) -> DataFrame:
+        return DatedTable(spark, f"{bronze_dir}/{table}").read(schema).withColumn("source", F.lit(table))
 
-    parts = [read(LOADED_FILES, "entity", "files_loaded"), read(REFUSED_FILES, "entity", "files_refused")]
-    parts += [read(name, f"'{name}'", "record_count") for name in ENTITIES]
-    counts = (F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("files_loaded", "files_refused", "record_count"))
-    return reduce(DataFrame.union, parts).groupBy("entity", BATCH).agg(*counts)
+    parts = [read(table, "entity string") for table in (LOADED_FILES, REFUSED_FILES)]
+    parts += [read(name, "file_path string").withColumn("entity", F.lit(name)) for name in ENTITIES]
+    return (
+        union_all(parts)
+        .groupBy("entity", F.col(SLICE).alias(BATCH))
+        .agg(
+            F.expr(f"count_if(source = '{LOADED_FILES}') AS files_loaded"),
+            F.expr(f"count_if(source = '{REFUSED_FILES}') AS files_refused"),
+            F.count_if(F.col("source").isin(*ENTITIES)).alias("record_count"),
+        )
+    )
 
 
-def stream_bronze_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the uploaded files into bronze, and report what was loaded and refused."""
-    bronze_dir = scratch_folder(spark, "bronze")
+def stream_bronze_uploads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stream the uploaded files into bronze, each exactly once, and report what was loaded and refused.
+
+    One row per entity, known or not, and ingestion date, counted in what was written to ``store_dir``.
+    Unlike a daily delivery, a file for an old date adds to that date and replaces nothing.
+    """
+    bronze_dir = store_dir or scratch_folder(spark, "bronze")
     drain(upload_writer(Extracts(spark, data_dir).stream(UPLOADS), bronze_dir))
     return upload_totals(spark, bronze_dir)

@@ -12,12 +12,19 @@ from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 CREATED_AT = "created_at"
 
 
-class Star(Protocol):
-    """Anything that gives the stored form of the six tables by name."""
+class Tables(Protocol):
+    """Anything that gives the six tables by name."""
 
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
+class Star(Tables, Protocol):
+    """What reports read: a stored warehouse, or the one that an archive's batches would leave."""
+
+    def fact(self, *columns: str) -> DataFrame:
+        """The named columns of the fact. A star that computes its fact can skip the work for the others."""
+
+
 class Link(NamedTuple):
     """A fact column that points to a dimension row, and the gold column that it is resolved from."""
 
@@ -31,6 +38,7 @@ class Table:
     """A table of the star. ``columns`` maps the gold columns to their types, ``key`` is the natural key.
 
     A load overwrites the ``updatable`` stored columns of a known key; by default that is all of them.
+    ``required`` columns, like keys, must not be null. Rows equal in ``clustered_by`` share files.
     """
 
     name: str
@@ -55,6 +63,10 @@ class Table:
         """The links that a load turns from an id or zip into a surrogate key."""
         return [link for link in self.links if link.column != link.gold_column]
 
+    def gold_name(self, column: str) -> str:
+        """The gold column that a stored column comes from."""
+        return next((link.gold_column for link in self.links if link.column == column), column)
+
     @property
     def attributes(self) -> dict[str, str]:
         """The stored columns that come from the batch, apart from the natural key."""
@@ -78,15 +90,21 @@ class Table:
 
 DIM_LOCATION = Table(
     "dim_location",
-    "location_key",
-    ("zip_code_prefix",),
-    {"zip_code_prefix": "string", "city": "string", "state": "string", "avg_lat": "double", "avg_lng": "double"},
+    surrogate_key="location_key",
+    key=("zip_code_prefix",),
+    columns={
+        "zip_code_prefix": "string",
+        "city": "string",
+        "state": "string",
+        "avg_lat": "double",
+        "avg_lng": "double",
+    },
 )
 DIM_TIME = Table(
     "dim_time",
-    None,
-    ("date_key",),
-    {
+    surrogate_key=None,
+    key=("date_key",),
+    columns={
         "date_key": "int",
         "full_date": "date",
         "year": "int",
@@ -103,9 +121,9 @@ DIM_TIME = Table(
 )
 DIM_PRODUCT = Table(
     "dim_product",
-    "product_key",
-    ("product_id",),
-    {
+    surrogate_key="product_key",
+    key=("product_id",),
+    columns={
         "product_id": "string",
         "product_category_name": "string",
         "product_category_name_english": "string",
@@ -117,16 +135,21 @@ DIM_PRODUCT = Table(
 )
 DIM_CUSTOMER = Table(
     "dim_customer",
-    "customer_key",
-    ("customer_id",),
-    {"customer_id": "string", "customer_unique_id": "string", "zip_code_prefix": "string"},
+    surrogate_key="customer_key",
+    key=("customer_id",),
+    columns={"customer_id": "string", "customer_unique_id": "string", "zip_code_prefix": "string"},
+)
+DIM_SELLER = Table(
+    "dim_seller",
+    surrogate_key="seller_key",
+    key=("seller_id",),
+    columns={"seller_id": "string", "zip_code_prefix": "string"},
 )
-DIM_SELLER = Table("dim_seller", "seller_key", ("seller_id",), {"seller_id": "string", "zip_code_prefix": "string"})
 FACT = Table(
     "fact_order",
-    "order_item_sk",
-    ("order_id", "order_item_id"),
-    {
+    surrogate_key="order_item_sk",
+    key=("order_id", "order_item_id"),
+    columns={
         "order_id": "string",
         "order_item_id": "bigint",
         "customer_id": "string",

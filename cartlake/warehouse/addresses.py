@@ -2,49 +2,71 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from cartlake.entities import BATCH, ZIP
+from cartlake.frames import union_all
+from cartlake.layers.gold import read_gold
+from cartlake.sources.extracts import Extracts
 from cartlake.sources.versions import TableSet
+from cartlake.tables import DIM_SELLER
+from cartlake.warehouse.replay import gold_and_dates, open_warehouse
 
 HISTORY = "seller_address_history"
-HISTORY_SCHEMA = "seller_id string, version int, zip_code_prefix string, valid_from date, valid_to date, is_current boolean"
+HISTORY_SCHEMA = f"""seller_id string, version int, {ZIP} string, valid_from date, valid_to date,
+    is_current boolean"""
 
 
 def address_history(tables: TableSet) -> DataFrame:
     """The stored history, declared empty if there is none. ``valid_to`` is exclusive."""
-    tables.create(HISTORY, StructType.fromDDL(HISTORY_SCHEMA))
+    tables.create(HISTORY, HISTORY_SCHEMA)
     return tables[HISTORY]
 
 
+def _versions(addresses: DataFrame) -> DataFrame:
+    """Turn stored versions and fresh reports, which have no ``version`` yet, into numbered periods."""
+    # A seller has at most one stored row per batch. On the same date the fresh report comes last and wins.
+    timeline = Window.partitionBy("seller_id").orderBy("valid_from", F.asc_nulls_last("version"))
+    address, next_start = F.struct(ZIP), F.lead("valid_from").over(timeline)
+    return (
+        addresses.withColumn("is_superseded", next_start.eqNullSafe(F.col("valid_from")))
+        .where("NOT is_superseded")
+        .withColumn("is_unchanged", F.lag(address).over(timeline).eqNullSafe(address))
+        .where("NOT is_unchanged")
+        .withColumns({"version": F.row_number().over(timeline), "valid_to": next_start})
+        .selectExpr("seller_id", "version", ZIP, "valid_from", "valid_to", "valid_to IS NULL AS is_current")
+    )
+
+
 def merge_addresses(tables: TableSet, sellers: DataFrame, day: date) -> None:
     """Merge one date's gold seller dimension into the stored history, and commit.
 
-    A new seller or a changed zip starts a version; missing from a batch ends nothing. The newest
-    date can be merged again, but an older one cannot: the history does not remember the dates that
-    merely confirmed an address.
+    The newest date can be merged again, but an older one cannot: the history does not remember the
+    dates that merely confirmed an address.
     """
     if day.isoformat() < tables.notes.get(f"{HISTORY}.newest", ""):
         raise ValueError(f"the address history is already past {day}")
-    columns = address_history(tables).columns
-    reported = sellers.select("seller_id", "zip_code_prefix", F.lit(day).alias("valid_from"))
-    # A seller has at most one row per batch. On the same date the fresh report, without a version, is last.
-    timeline = Window.partitionBy("seller_id").orderBy("valid_from", F.asc_nulls_last("version"))
+    reported = sellers.select("seller_id", ZIP, F.lit(day).alias("valid_from"))
+
+    def with_reports(stored: DataFrame) -> DataFrame:
+        return _versions(union_all([stored, reported]))
 
-    def with_report(stored: DataFrame) -> DataFrame:
-        address = F.struct("zip_code_prefix")
-        return (
-            stored.unionByName(reported, allowMissingColumns=True)
-            .withColumn("is_superseded", F.lead("valid_from").over(timeline).eqNullSafe(F.col("valid_from")))
-            .where("NOT is_superseded")
-            .withColumn("is_unchanged", F.lag(address).over(timeline).eqNullSafe(address))
-            .where("NOT is_unchanged")
-            .withColumns({"version": F.row_number().over(timeline), "valid_to": F.lead("valid_from").over(timeline)})
-            .withColumn("is_current", F.col("valid_to").isNull())
-            .select(*columns)
-        )
-
-    tables.rewrite(HISTORY, reported.select("seller_id"), with_report)
+    tables.create(HISTORY, HISTORY_SCHEMA)
+    tables.rewrite(HISTORY, reported.select("seller_id"), with_reports)
     tables.notes[f"{HISTORY}.newest"] = day.isoformat()
     tables.commit()
+
+
+def seller_address_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each seller's addresses as periods of validity, after merging every batch in turn.
+
+    One row per seller and version. A changed zip starts a version, even when the seller moves back;
+    missing from a batch ends nothing. ``valid_to`` is exclusive, and null for the current version.
+    The history table is kept in ``store_dir``.
+    """
+    gold_dir, dates = gold_and_dates(Extracts(spark, data_dir, ["seller"]), only=DIM_SELLER.name)
+    sellers, warehouse = read_gold(spark, gold_dir, DIM_SELLER.name), open_warehouse(spark, store_dir)
+    for day in dates:
+        merge_addresses(warehouse, sellers.where(F.col(BATCH) == day), day)
+    return address_history(warehouse)

@@ -1,16 +1,15 @@
 """Compare successive states of a warehouse, for example before and after an interrupted load."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.entities import IS_DELIVERED
+from cartlake.frames import report_frame, union_all
 from cartlake.operators.joins import lookup
-from cartlake.session import report_frame
 from cartlake.tables import CREATED_AT, FACT, TABLES
-from cartlake.warehouse.load import Warehouse
+from cartlake.warehouse.store import Warehouse
 
 MEASURES = {
     "fact_rows": "bigint",
@@ -23,35 +22,40 @@ MEASURES = {
 
 
 def _fact_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
-    fact = tables[FACT.name]
-    for link in FACT.links:
-        key = TABLES[link.dimension].primary_key
-        targets = tables[link.dimension].selectExpr("step", f"{key} AS {link.column}", f"true AS has_{link.column}")
-        fact = lookup(fact, targets.distinct(), ["step", link.column])
-    dangles = " OR ".join(f"{link.column} IS NOT NULL AND has_{link.column} IS NULL" for link in FACT.links)
+    """What each fact row of each step adds to the measures."""
+    fact, dangling = tables[FACT.name], []
+    for column, _, dimension in FACT.links:
+        key = TABLES[dimension].primary_key
+        targets = tables[dimension].selectExpr("step", f"{key} AS {column}", f"true AS has_{column}")
+        fact = lookup(fact, targets.distinct(), [column, "step"])
+        dangling.append(f"({column} IS NOT NULL AND has_{column} IS NULL)")
     return fact.selectExpr(
         "step",
         "1 AS fact_rows",
         f"int({IS_DELIVERED}) AS delivered_rows",
         "price + freight_value AS revenue",
-        f"int({dangles}) AS orphan_rows",
+        f"int({' OR '.join(dangling)}) AS orphan_rows",
     )
 
 
 def _key_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
-    identities = (
+    """For each natural key and step, whether it is stored twice and whether its identity has changed."""
+    identities = union_all(
         tables[name].selectExpr(
             "step",
             f"'{name}' AS name",
             f"concat_ws('/', {', '.join(table.key)}) AS key",
-            f"struct(bigint({table.primary_key}) AS number, {CREATED_AT}) AS identity",
+            f"bigint({table.primary_key}) AS number",
+            CREATED_AT,
         )
         for name, table in TABLES.items()
     )
-    keys = reduce(DataFrame.union, identities).groupBy("name", "key", "step")
-    so_far = Window.partitionBy("name", "key").orderBy("step")
+    keys = identities.groupBy("key", "name", "step").agg(
+        F.count("*").alias("copies"), F.struct(F.max("number"), F.max(CREATED_AT)).alias("identity")
+    )
+    so_far = Window.partitionBy("key", "name").orderBy("step")
     has_changed = F.min("identity").over(so_far) != F.max("identity").over(so_far)
-    return keys.agg(F.count("*").alias("copies"), F.max("identity").alias("identity")).select(
+    return keys.select(
         "step", F.expr("int(copies > 1) AS duplicate_keys"), has_changed.cast("int").alias("rekeyed_rows")
     )
 
@@ -62,13 +66,14 @@ def audit_states(spark: SparkSession, states: Mapping[str, Warehouse]) -> DataFr
     Those are the natural keys stored twice, the fact rows with a key missing from its dimension,
     and the rows whose surrogate key or creation time differs from an earlier state.
     """
-    for state in states.values():
+    steps = list(enumerate(states.values()))
+    for _, state in steps:
         state.create_tables()
     tables = {
-        name: reduce(DataFrame.union, (state[name].selectExpr("*", f"{n} AS step") for n, state in enumerate(states.values())))
+        name: union_all(state[name].selectExpr("*", f"{step} AS step") for step, state in steps)
         for name in TABLES
     }
-    findings = _fact_findings(tables).unionByName(_key_findings(tables), allowMissingColumns=True)
-    totals = findings.groupBy("step").agg(*(F.sum(name).cast(kind).alias(name) for name, kind in MEASURES.items()))
+    sums = (F.sum(name).cast(sql_type).alias(name) for name, sql_type in MEASURES.items())
+    totals = union_all([_fact_findings(tables), _key_findings(tables)]).groupBy("step").agg(*sums)
     stages = report_frame(spark, enumerate(states), "step int, stage string")
     return stages.join(totals, "step", "left").fillna(0).select("stage", *MEASURES)

@@ -5,85 +5,118 @@ rules are 'too_long', 'null', 'duplicate' (rows beyond a key's first) and 'orpha
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH
-from cartlake.tables import FACT, MAX_LENGTHS, TABLES, Link, Star, Table
+from cartlake.frames import union_all
+from cartlake.layers.gold import gold_of_all_dates, read_gold
+from cartlake.sources.extracts import Extracts
+from cartlake.sources.scratch import scratch_folder
+from cartlake.tables import FACT, MAX_LENGTHS, TABLES, Link, Table, Tables
+from cartlake.warehouse.history import backfill_warehouse
+
+
+def _labelled(counts: DataFrame, **labels: str) -> DataFrame:
+    return counts.selectExpr("*", *(f"'{value}' AS {name}" for name, value in labels.items()))
 
 
 def _cell_violations(table: Table, rows: DataFrame, required: Sequence[str], by: Sequence[str]) -> DataFrame:
-    rules = [(name, "too_long", f"length({name}) > {MAX_LENGTHS[name]}") for name in rows.columns if name in MAX_LENGTHS]
+    """Overlong and missing values of all columns, from one scan."""
+    limits = {name: MAX_LENGTHS[name] for name in rows.columns if name in MAX_LENGTHS}
+    rules = [(name, "too_long", f"length({name}) > {limit}") for name, limit in limits.items()]
     rules += [(name, "null", f"{name} IS NULL") for name in dict.fromkeys(required)]
     counts = ", ".join(
-        f"struct('{table.name}' AS table_name, '{name}' AS column_name, '{rule}' AS rule,"
-        f" count_if({is_broken}) AS violations)"
+        f"struct('{name}' AS column_name, '{rule}' AS rule, count_if({is_broken}) AS violations)"
         for name, rule, is_broken in rules
     )
-    return rows.groupBy(*by).agg(F.expr(f"array({counts}) AS counts")).selectExpr(*by, "inline(counts)")
+    found = rows.groupBy(*by).agg(F.expr(f"array({counts}) AS counts")).selectExpr(*by, "inline(counts)")
+    return _labelled(found, table_name=table.name)
 
 
 def _duplicates(table: Table, rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     copies = rows.dropna(subset=list(key)).groupBy(*by, *key).count()
     surplus = copies.groupBy(*by).agg(F.sum(F.col("count") - 1).alias("violations"))
-    return surplus.selectExpr(*by, f"'{table.name}'", f"'{key[-1]}'", "'duplicate'", "violations")
+    return _labelled(surplus, table_name=table.name, column_name=key[-1], rule="duplicate")
 
 
 def _pointers(fact: DataFrame, targets: dict[str, str], sql_type: str, by: Sequence[str]) -> DataFrame:
     """Fact rows counted per pointing column and value, so that a hot value meets its dimension once."""
     cells = ", ".join(
-        f"struct('{name}' AS column_name, '{dimension}' AS dimension, CAST({name} AS {sql_type}) AS value)"
+        f"struct('{name}' AS column_name, '{dimension}' AS dimension, {sql_type}({name}) AS value)"
         for name, dimension in targets.items()
     )
     pointers = fact.selectExpr(*by, f"inline(array({cells}))").dropna(subset="value")
     return pointers.groupBy(*pointers.columns).count()
 
 
-def orphan_counts(star: Star, links: Sequence[Link]) -> DataFrame:
+def orphan_counts(star: Tables, links: Sequence[Link]) -> DataFrame:
     """Per ``column_name`` that has any, the stored fact rows whose key is missing from its dimension."""
-    keys = (
-        star[name].selectExpr(f"'{name}' AS dimension", f"CAST({TABLES[name].primary_key} AS bigint) AS value")
-        for name in dict.fromkeys(link.dimension for link in links)
+    targets = {link.column: link.dimension for link in links}
+    keys = union_all(
+        star[name].selectExpr(f"'{name}' AS dimension", f"bigint({TABLES[name].primary_key}) AS value")
+        for name in dict.fromkeys(targets.values())
     )
-    pointers = _pointers(star[FACT.name], {link.column: link.dimension for link in links}, "bigint", [])
-    orphans = pointers.join(reduce(DataFrame.union, keys), ["dimension", "value"], "left_anti")
+    pointers = _pointers(star[FACT.name], targets, "bigint", by=[])
+    orphans = pointers.join(keys, ["value", "dimension"], "left_anti")
     return orphans.groupBy("column_name").agg(F.sum("count").alias("violations"))
 
 
-def _gold_orphans(gold: Star) -> DataFrame:
+def _gold_orphans(gold: Tables) -> DataFrame:
     # A zip need not be known: the load stores a null location for it.
     targets = {link.gold_column: link.dimension for link in FACT.links if link.dimension != "dim_location"}
-    keys = (
-        gold[name].selectExpr(f"'{name}' AS dimension", f"CAST({TABLES[name].key[0]} AS string) AS value", BATCH)
+    keys = union_all(
+        gold[name].selectExpr(f"'{name}' AS dimension", f"string({TABLES[name].key[0]}) AS value", BATCH)
         for name in dict.fromkeys(targets.values())
     )
-    known = reduce(DataFrame.union, keys).groupBy("dimension", "value").agg(F.min(BATCH).alias("known_since"))
-    pointers = _pointers(gold[FACT.name], targets, "string", [BATCH]).join(known, ["dimension", "value"], "left")
-    orphans = pointers.where(f"known_since IS NULL OR known_since > {BATCH}")
-    return orphans.groupBy(BATCH, "column_name").agg(F.sum("count").alias("violations"))
+    known = keys.groupBy("value", "dimension").agg(F.min(BATCH).alias("known_since"))
+    return (
+        _pointers(gold[FACT.name], targets, "string", by=[BATCH])
+        .join(known, ["value", "dimension"], "left")
+        .where(f"known_since IS NULL OR known_since > {BATCH}")
+        .groupBy(BATCH, "column_name")
+        .agg(F.sum("count").alias("violations"))
+    )
 
 
 def _report(parts: list[DataFrame], orphans: DataFrame, by: Sequence[str]) -> DataFrame:
-    labelled = orphans.selectExpr(*by, f"'{FACT.name}'", "column_name", "'orphan'", "violations")
-    return reduce(DataFrame.union, [*parts, labelled]).where("violations > 0")
+    found = union_all([*parts, _labelled(orphans, table_name=FACT.name, rule="orphan")])
+    return found.where("violations > 0").select(*by, "table_name", "column_name", "rule", "violations")
 
 
-def gold_violations(gold: Star) -> DataFrame:
-    """Test the gold snapshots of all dates before they are loaded, per ``ingestion_date``.
-
-    An id or date key is an orphan when no dimension of that or an earlier date holds it.
-    """
-    parts = [_cell_violations(table, gold[name], table.key, [BATCH]) for name, table in TABLES.items()]
-    parts.append(_duplicates(FACT, gold[FACT.name], FACT.key, [BATCH]))
-    return _report(parts, _gold_orphans(gold), [BATCH])
+def gold_violations(gold: Tables) -> DataFrame:
+    """Test the gold snapshots of all dates before they are loaded, per ``ingestion_date``."""
+    parts = [_cell_violations(table, gold[name], table.key, by=[BATCH]) for name, table in TABLES.items()]
+    parts.append(_duplicates(FACT, gold[FACT.name], FACT.key, by=[BATCH]))
+    return _report(parts, _gold_orphans(gold), by=[BATCH])
 
 
-def stored_violations(star: Star) -> DataFrame:
+def stored_violations(star: Tables) -> DataFrame:
     """Test a stored warehouse, including its surrogate keys and all eight links of the fact."""
     parts = []
     for name, table in TABLES.items():
-        parts.append(_cell_violations(table, star[name], [table.primary_key, *table.key, *table.required], []))
-        parts += [_duplicates(table, star[name], key, []) for key in dict.fromkeys([table.key, (table.primary_key,)])]
-    return _report(parts, orphan_counts(star, FACT.links), [])
+        rows, unique_keys = star[name], dict.fromkeys([table.key, (table.primary_key,)])
+        parts.append(_cell_violations(table, rows, [table.primary_key, *table.key, *table.required], by=[]))
+        parts += [_duplicates(table, rows, key, by=[]) for key in unique_keys]
+    return _report(parts, orphan_counts(star, FACT.links), by=[])
+
+
+def warehouse_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test every gold snapshot against the declared lengths, required columns, keys and links.
+
+    One row per ingestion date, table, column and broken rule, with the number of offending rows.
+    An id or date key of the fact is an orphan when no dimension of that or an earlier date holds it.
+    """
+    gold_dir = gold_of_all_dates(Extracts(spark, data_dir))
+    return gold_violations({name: read_gold(spark, gold_dir, name) for name in TABLES})
+
+
+def warehouse_integrity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the archive, and test the warehouse against the constraints that a database would enforce.
+
+    One row per table, column and broken rule, with the number of offending rows. The warehouse is
+    built in ``store_dir``, which must not hold one yet.
+    """
+    warehouse = backfill_warehouse(Extracts(spark, data_dir), store_dir or scratch_folder(spark, "warehouse"))
+    return stored_violations(warehouse)

@@ -6,26 +6,36 @@ accepted delivery and the updatable ones of its last. So a backfill, or a report
 was never loaded, costs the same few shuffles whether the archive has five batches or a thousand.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import BATCH
+from cartlake.entities import BATCH, ZIP
 from cartlake.layers import star
+from cartlake.layers.star import ORDER_IN_BATCH
 from cartlake.operators.joins import lookup
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
-from cartlake.operators.survivors import fields_of, smallest_rows
-from cartlake.session import run_each
+from cartlake.operators.survivors import deciding_columns, fields_of, smallest_rows
+from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
 from cartlake.tables import DIMENSIONS, FACT, TABLES, Table
-from cartlake.warehouse.load import Warehouse, refused_rows
+from cartlake.warehouse.load import refused_rows
+from cartlake.warehouse.store import Warehouse
+
+# The day from which reports on an archive count recency, unless they are given another.
+REPORT_DATE = date(2025, 4, 1)
 
 # The entities that decide which items the fact holds. The others only add columns to them.
 SALES = ("order", "order_item", "customer", "seller", "product")
 
 # What decides between the item rows, and between the order rows, of one item in one batch.
-ITEM_ORDER = ("seller_id", "product_id", "price", "freight_value")
+ITEM_ORDER = ("seller_id", "product_id", f"seller_{ZIP}", "price", "freight_value")
 HEADER_ORDER = ("customer_id", *star.DATE_KEYS, "order_status")
 
+IS_LOADABLE_ITEM = "order_item_id IS NOT NULL AND product_key IS NOT NULL AND seller_key IS NOT NULL"
+
 
 def with_key_if_known(rows: DataFrame, first_seen: DataFrame, party: str) -> DataFrame:
     """Add ``<party>_key``: the party's id if it had appeared by the row's date, else null."""
@@ -33,71 +43,89 @@ def with_key_if_known(rows: DataFrame, first_seen: DataFrame, party: str) -> Dat
     return lookup(rows, first_seen, f"{party}_id").selectExpr("* EXCEPT (known_since)", key)
 
 
+def winning_headers(keyed_headers: DataFrame, wanted: Collection[str] = HEADER_ORDER) -> DataFrame:
+    """Of an order's rows in one batch, the smallest whose customer is known.
+
+    A load picks the smallest of all pairings of an item's rows with its order's rows. That pairing
+    uses this row, so repeated orders can be reduced before they multiply their items.
+    """
+    deciding = deciding_columns(HEADER_ORDER, {"customer_id", *wanted})
+    return smallest_rows(keyed_headers.dropna(subset="customer_key"), ORDER_IN_BATCH, deciding)
+
+
 class History:
     """The final star schema of an archive.
 
-    ``history[name]`` has the columns of the stored table, so views run on either. Its dimension
-    keys are the natural ids themselves, which spares the joins that numbering them would take.
+    It has the columns of the stored tables, so reports run on either. Its dimension keys are the
+    natural ids themselves, which spares the joins that numbering them would take.
     """
 
     def __init__(self, extracts: Extracts):
         self.extracts = extracts
 
     @classmethod
-    def of_sales(cls, spark: SparkSession, data_dir: str, *more_entities: str) -> "History":
-        """A history that reads only the five sales entities and ``more_entities``."""
-        return cls(Extracts(spark, data_dir, (*SALES, *more_entities)))
+    def of_archive(cls, spark: SparkSession, data_dir: str) -> "History":
+        return cls(Extracts(spark, data_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
         table = TABLES[name]
         if table is FACT:
-            return self.fact().withColumnsRenamed({link.gold_column: link.column for link in FACT.resolved_links})
+            return self.fact(*FACT.key, *FACT.attributes)
         return self.dimension(table).withColumn(table.primary_key, F.col(table.key[0]))
 
+    def fact(self, *columns: str) -> DataFrame:
+        """Columns of the final fact. Entities that they do not depend on are not read."""
+        in_gold = [FACT.gold_name(name) for name in columns]
+        return self.final_items(in_gold).selectExpr(*in_gold).toDF(*columns)
+
     def dimension(self, table: Table) -> DataFrame:
         """Each key's latest gold row, with the first and last date that delivered it."""
         batches = star.GOLD_TABLES[table.name](self.extracts.typed).withColumnRenamed(BATCH, LAST_LOADED)
-        latest = F.max(F.struct(LAST_LOADED, *table.attributes)).alias("latest")
-        keys = batches.groupBy(*table.key).agg(F.min(LAST_LOADED).alias(FIRST_LOADED), latest)
-        return keys.select(*table.key, FIRST_LOADED, "latest.*")
+        # A key has one row per batch. One aggregate per attribute lets the optimizer drop the unused.
+        return batches.groupBy(*table.key).agg(
+            *(F.expr(f"max_by({name}, {LAST_LOADED}) AS {name}") for name in table.attributes),
+            F.min(LAST_LOADED).alias(FIRST_LOADED),
+            F.max(LAST_LOADED).alias(LAST_LOADED),
+        )
 
     def first_seen(self, entity: str, column: str) -> DataFrame:
         """The date, ``known_since``, on which each value of an id column first appeared."""
         ids = self.extracts.typed(entity).dropna(subset=column).groupBy(column)
         return ids.agg(F.min(BATCH).alias("known_since"))
 
-    def accepted_deliveries(self) -> DataFrame:
-        """The gold fact rows of all dates that their date's load accepts and that can win.
+    def keyed_headers(self) -> DataFrame:
+        """The order rows of all dates, with a ``customer_key`` where the customer was known by then."""
+        return self._keyed(star.order_headers(self.extracts.typed), "customer")
 
-        A load picks the smallest of all pairings of an item's rows with its order's rows. That
-        pairing uses the smallest order row, so repeated orders are reduced before they multiply.
-        """
-        source = self.extracts.typed
-        orders = smallest_rows(self._known(star.order_headers(source), "customer"), star.ORDER_IN_BATCH, HEADER_ORDER)
-        items = star.sellable_items(source).dropna(subset="order_item_id")
-        items = self._known(self._known(items, "product"), "seller")
-        customers, sellers = (self._with_known_zip(rule(source)) for rule in (star.dim_customer, star.dim_seller))
-        return star.assemble_fact(source, orders, items, customers, sellers)
+    def keyed_items(self) -> DataFrame:
+        """The item rows of all dates, with a ``product_key`` and a ``seller_key`` where known by then."""
+        items = star.sellable(self.extracts.typed("order_item"))
+        return self._keyed(self._keyed(items, "product"), "seller")
 
     def refused_deliveries(self) -> DataFrame:
         """The pairs of order row and item row that their date's load refuses, flagged with the reasons."""
-        source = self.extracts.typed
-        orders = self._keyed(star.order_headers(source), "customer")
-        items = self._keyed(self._keyed(star.sellable_items(source), "product"), "seller")
-        return refused_rows(lookup(items, orders, star.ORDER_IN_BATCH, "inner"))
-
-    def fact(self, updatable: tuple[str, ...] = FACT.updatable) -> DataFrame:
-        """The final fact in gold's columns, as loads that overwrite the ``updatable`` columns leave it."""
-        in_gold = {link.column: link.gold_column for link in FACT.links}
-        latest = [in_gold.get(name, name) for name in updatable]
-        frozen = [name for name in FACT.columns if name not in (*FACT.key, *latest)]
-
-        def winner(day_order: str, columns: list[str]):
-            payload = ", ".join(dict.fromkeys([*ITEM_ORDER, BATCH, *columns]))
-            return F.expr(f"min(struct({day_order}unix_date({BATCH}) AS _day, {payload}))")
-
-        items = self.accepted_deliveries().groupBy(*FACT.key)
-        return items.agg(winner("+", frozen).alias("first"), winner("-", latest).alias("last")).selectExpr(
+        return refused_rows(lookup(self.keyed_items(), self.keyed_headers(), ORDER_IN_BATCH, "inner"))
+
+    def final_items(self, columns: Sequence[str], updatable: Sequence[str] = FACT.updatable) -> DataFrame:
+        """One row per loaded item, as loads that overwrite the ``updatable`` columns leave it.
+
+        It has the item's key, the gold ``columns`` asked for, ``first_loaded`` and ``last_loaded``.
+        """
+        overwritten = set(map(FACT.gold_name, updatable))
+        latest = [name for name in columns if name in overwritten]
+        frozen = [name for name in columns if name not in (*FACT.key, *latest)]
+        deliveries = self._accepted_deliveries(set(columns))
+        item_order = [name for name in ITEM_ORDER if name in deliveries.columns]
+
+        def winner(day_order: str, wanted: list[str]) -> Column:
+            payload = ", ".join(dict.fromkeys([*deciding_columns(item_order, wanted), BATCH, *wanted]))
+            return F.expr(f"min(struct({day_order} AS _day, {payload}))")
+
+        items = deliveries.groupBy(*FACT.key).agg(
+            winner(f"unix_date({BATCH})", frozen).alias("first"),
+            winner(f"-unix_date({BATCH})", latest).alias("last"),
+        )
+        return items.selectExpr(
             *FACT.key,
             *fields_of("first", frozen),
             *fields_of("last", latest),
@@ -105,15 +133,27 @@ class History:
             f"last.{BATCH} AS {LAST_LOADED}",
         )
 
+    def _accepted_deliveries(self, wanted: set[str]) -> DataFrame:
+        """The gold fact rows of all dates that their date's load accepts and that can win."""
+        source = self.extracts.typed
+        orders = winning_headers(self.keyed_headers(), wanted)
+        items = self.keyed_items().where(IS_LOADABLE_ITEM)
+        # Orders, payments and reviews are all grouped by order and batch, so they meet without a shuffle.
+        if wanted.intersection(star.PAYMENT_COLUMNS):
+            orders = orders.join(star.order_payments(source), ORDER_IN_BATCH, "left")
+        if "review_score" in wanted:
+            orders = orders.join(star.order_reviews(source), ORDER_IN_BATCH, "left")
+        if f"customer_{ZIP}" in wanted:
+            orders = star.with_zip(orders, self._with_known_zip(star.dim_customer(source)), "customer")
+        if f"seller_{ZIP}" in wanted:
+            items = star.with_zip(items, self._with_known_zip(star.dim_seller(source)), "seller")
+        return lookup(items, orders, ORDER_IN_BATCH, "inner")
+
     def _keyed(self, rows: DataFrame, party: str) -> DataFrame:
         return with_key_if_known(rows, self.first_seen(party, f"{party}_id"), party)
 
-    def _known(self, rows: DataFrame, party: str) -> DataFrame:
-        seen = lookup(rows, self.first_seen(party, f"{party}_id"), f"{party}_id", "inner")
-        return seen.where(f"known_since <= {BATCH}").drop("known_since")
-
     def _with_known_zip(self, dimension: DataFrame) -> DataFrame:
-        seen = lookup(dimension, self.first_seen("geolocation", "zip_code_prefix"), "zip_code_prefix", "inner")
+        seen = lookup(dimension, self.first_seen("geolocation", ZIP), ZIP, "inner")
         return seen.where(f"known_since <= {BATCH}")
 
 
@@ -123,7 +163,8 @@ def backfill_warehouse(extracts: Extracts, warehouse_dir: str) -> Warehouse:
     if warehouse.version:
         raise ValueError(f"{warehouse_dir} already holds a warehouse")
     warehouse.create_tables()
-    run_each(extracts.spark, lambda table: warehouse.upsert(table, history.dimension(table)), DIMENSIONS)
-    warehouse.upsert(FACT, warehouse.resolve_keys(history.fact()))
+    run_each(extracts.spark, lambda table: warehouse.insert(table, history.dimension(table)), DIMENSIONS)
+    items = history.final_items(list(FACT.columns))
+    warehouse.insert(FACT, warehouse.resolve_keys(items, as_of=LAST_LOADED))
     warehouse.commit()
     return warehouse

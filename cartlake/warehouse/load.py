@@ -1,24 +1,26 @@
-"""The load: upsert one gold snapshot into the stored star schema, as a single commit."""
+"""The load: upsert gold snapshots into the stored star schema, dimensions first, as a single commit.
+
+Nothing is ever deleted. Dimensions take all attributes of a new delivery, even nulls. The fact takes
+only its seven updatable columns, and refuses rows whose customer, product or seller is unknown.
+"""
 
 import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartlake.entities import BATCH
 from cartlake.layers.gold import read_gold
-from cartlake.operators.joins import lookup
-from cartlake.operators.merge import CHANGE, FIRST_LOADED, LAST_LOADED, merge, with_fresh_keys
+from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.operators.survivors import smallest_rows
-from cartlake.session import run_each
-from cartlake.sources.scratch import materialize_measured
-from cartlake.sources.slices import DatedTable, as_date
-from cartlake.sources.versions import TableSet
-from cartlake.tables import CREATED_AT, DIMENSIONS, FACT, TABLES, Table
+from cartlake.parallel import run_each, run_together
+from cartlake.sources.scratch import workspace
+from cartlake.sources.slices import as_date
+from cartlake.tables import DIMENSIONS, FACT, Table
+from cartlake.warehouse.store import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +32,7 @@ REFUSALS = {
     "unknown_seller": "seller_key IS NULL",
 }
 IS_REFUSED = " OR ".join(REFUSALS.values())
+IS_ACCEPTED = f"NOT ({IS_REFUSED})"
 
 
 class LoadResult(NamedTuple):
@@ -44,141 +47,94 @@ class LoadResult(NamedTuple):
     total_rows: int
 
 
-class Warehouse(TableSet):
-    """The stored star schema. Nothing that is loaded into it shows before ``commit``."""
-
-    @property
-    def rejects(self) -> DatedTable:
-        """The quarantine of refused fact rows."""
-        return DatedTable(self.spark, f"{self.folder}/quarantine/{FACT.name}")
-
-    def create_tables(self) -> None:
-        for table in TABLES.values():
-            if table.name not in self:
-                self.create(table.name, StructType.fromDDL(table.stored_schema))
-
-    def row_count(self, table: Table) -> int:
-        return self.notes.get(f"{table.name}.rows", 0)
-
-    def upsert(self, table: Table, rows: DataFrame, overwrite: Sequence[str] | None = None) -> tuple[int, int, int]:
-        """Merge rows with distinct keys into a table; return how many were inserted, updated, unchanged.
-
-        Besides the key and the attributes, ``rows`` hold ``first_loaded`` and ``last_loaded``.
-        """
-        if overwrite is None:
-            overwrite = table.updatable or list(table.attributes)
-        if unknown := set(overwrite) - set(table.attributes):
-            raise ValueError(f"{table.name} has no attributes {', '.join(sorted(unknown))}")
-        self.create_tables()
-        highest_key = self.notes.get(f"{table.name}.highest_key", 0)
-        offered = _as_stored(table, rows, highest_key)
-        observation = Observation()
-        changes = ("inserted", "updated", "unchanged")
-
-        def merged(stored: DataFrame) -> DataFrame:
-            # Rows of one age share files, so that later loads leave the settled ones alone.
-            clustered = merge(stored, offered, table.key, overwrite).hint("rebalance", table.clustered_by)
-            # Counted in the writing stage, where a task that is run again is not counted twice.
-            counts = (F.expr(f"count_if({CHANGE} = '{change}') AS {change}") for change in changes)
-            return clustered.observe(observation, *counts, F.max(table.primary_key).alias("key")).drop(CHANGE)
-
-        self.rewrite(table.name, rows.select(*table.key), merged)
-        seen = observation.get
-        self.notes[f"{table.name}.highest_key"] = max(highest_key, seen["key"] or 0)
-        self.notes[f"{table.name}.rows"] = self.row_count(table) + seen["inserted"]
-        return tuple(seen[change] for change in changes)
-
-    def load_dimension(self, table: Table, batch: DataFrame) -> LoadResult:
-        """Upsert one date's gold dimension. All attributes are overwritten, even with null."""
-        if batch.isEmpty():
-            return self._skip(table)
-        changes = self.upsert(table, loaded_on_batch_date(batch))
-        return LoadResult(table.name, sum(changes), 0, *changes, self.row_count(table))
-
-    def resolve_keys(self, rows: DataFrame) -> DataFrame:
-        """Add to gold fact rows the surrogate key of each id and zip, null where it is unknown."""
-        for link in FACT.resolved_links:
-            dimension = TABLES[link.dimension]
-            keys = self[link.dimension].selectExpr(
-                f"{dimension.key[0]} AS {link.gold_column}", f"{dimension.surrogate_key} AS {link.column}"
-            )
-            rows = lookup(rows, keys, link.gold_column)
-        return rows
-
-    def load_fact(self, batch: DataFrame, day: date, overwrite: Sequence[str] | None = None) -> LoadResult:
-        """Upsert one date's gold fact, and quarantine the rows whose keys do not resolve."""
-        if batch.isEmpty():
-            if self.rejects.has_slice(day):
-                self.rejects.replace_slice(day, refused_rows(self.resolve_keys(batch)).drop(BATCH))
-            return self._skip(FACT)
-        staged, seen = materialize_measured(
-            self.resolve_keys(batch), "staged-fact", rows=F.count("*"), refused=F.count_if(F.expr(IS_REFUSED))
-        )
-        steps = (
-            lambda: self.upsert(FACT, loaded_on_batch_date(accepted_rows(staged)), overwrite),
-            lambda: self.rejects.replace_slice(day, refused_rows(staged).drop(BATCH)),
-        )
-        changes, _ = run_each(self.spark, lambda step: step(), steps)
-        return LoadResult(FACT.name, seen["rows"], seen["refused"], *changes, self.row_count(FACT))
-
-    def load(self, gold_dir: str, day: date | str, overwrite: Sequence[str] | None = None) -> list[LoadResult]:
-        """Stage the gold snapshot of one date: the five dimensions side by side, then the fact."""
-        day = as_date(day)
-
-        def batch(table: Table) -> DataFrame:
-            return read_gold(self.spark, gold_dir, table.name).where(F.col(BATCH) == day)
-
-        self.create_tables()
-        results = run_each(self.spark, lambda table: self.load_dimension(table, batch(table)), DIMENSIONS)
-        return [*results, self.load_fact(batch(FACT), day, overwrite)]
-
-    def _skip(self, table: Table) -> LoadResult:
-        log.warning("the batch has no rows for %s, which stays as it is", table.name)
-        self.create_tables()
-        return LoadResult(table.name, 0, 0, 0, 0, 0, self.row_count(table))
-
-
 def load_warehouse(
-    spark: SparkSession, gold_dir: str, warehouse_dir: str, day: date | str, overwrite: Sequence[str] | None = None
+    spark: SparkSession,
+    gold_dir: str,
+    warehouse_dir: str,
+    day: date | str,
+    overwrite: Sequence[str] | None = None,
 ) -> list[LoadResult]:
     """Load one date of gold into the warehouse, creating its tables if need be.
 
     All six tables change at once or not at all, and loading a date again changes nothing.
     ``overwrite`` replaces the list of fact columns that a known item takes from a new delivery.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    results = warehouse.load(gold_dir, day, overwrite)
+    day, warehouse = as_date(day), Warehouse(spark, warehouse_dir)
+    results = load_dates(warehouse, gold_dir, [day], overwrite)[day]
     warehouse.commit()
     for result in results:
         log.info("loaded %s: %s", day, result)
     return results
 
 
+def load_dates(
+    warehouse: Warehouse, gold_dir: str, days: Sequence[date], overwrite: Sequence[str] | None = None
+) -> dict[date, list[LoadResult]]:
+    """Upsert the gold snapshots of ``days`` one after another, oldest first. The caller commits.
+
+    The dimensions do not depend on each other and go side by side. Each date's fact rows see them
+    only as they stood on that date, so catching up on several dates equals loading them singly.
+    """
+    spark, days = warehouse.spark, sorted(days)
+
+    def load_in_turn(table: Table) -> list[LoadResult]:
+        gold = read_gold(spark, gold_dir, table.name)
+        return [load_dimension(warehouse, table, gold.where(F.col(BATCH) == day)) for day in days]
+
+    warehouse.create_tables()
+    per_table = run_each(spark, load_in_turn, DIMENSIONS)
+    with workspace(spark, "load") as scratch:
+        gold = read_gold(spark, gold_dir, FACT.name).where(F.col(BATCH).isin(days))
+        resolved = scratch.materialize(warehouse.resolve_keys(gold), partitioned_by=BATCH)
+        per_table.append([_load_fact(warehouse, resolved, day, overwrite) for day in days])
+    return {day: list(results) for day, results in zip(days, zip(*per_table))}
+
+
+def load_dimension(warehouse: Warehouse, table: Table, batch: DataFrame) -> LoadResult:
+    """Upsert one date's rows of a gold dimension. An empty batch warns and leaves the table as it is."""
+    changes = _skipped(table) if batch.isEmpty() else warehouse.upsert(table, loaded_on_batch_date(batch))
+    return LoadResult(table.name, sum(changes), 0, *changes, warehouse.row_count(table))
+
+
+def _load_fact(
+    warehouse: Warehouse, resolved: DataFrame, day: date, overwrite: Sequence[str] | None
+) -> LoadResult:
+    """Upsert one date's fact rows whose keys resolved, and quarantine the others."""
+    batch = resolved.where(F.col(BATCH) == day)
+
+    def upsert() -> Changes:
+        if batch.isEmpty():
+            return _skipped(FACT)
+        return warehouse.upsert(FACT, loaded_on_batch_date(accepted_rows(batch)), overwrite)
+
+    def count() -> tuple[int, int]:
+        return batch.selectExpr("count(*)", f"count_if({IS_REFUSED})").first()
+
+    def quarantine() -> None:
+        warehouse.rejects.replace_slice(day, refused_rows(batch).drop(BATCH))
+
+    changes, (input_rows, rejected), _ = run_together(warehouse.spark, upsert, count, quarantine)
+    return LoadResult(FACT.name, input_rows, rejected, *changes, warehouse.row_count(FACT))
+
+
+def _skipped(table: Table) -> Changes:
+    log.warning("the batch has no rows for %s, which stays as it is", table.name)
+    return Changes()
+
+
 def loaded_on_batch_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({FIRST_LOADED: F.col(BATCH), LAST_LOADED: F.col(BATCH)})
+    """Mark rows as first and last loaded on their own ingestion date."""
+    return rows.selectExpr("*", f"{BATCH} AS {FIRST_LOADED}", f"{BATCH} AS {LAST_LOADED}")
 
 
 def accepted_rows(resolved: DataFrame) -> DataFrame:
     """Of each item's rows whose keys resolved, the earliest batch's smallest in gold's column order."""
     deciding = [BATCH, *(name for name in FACT.columns if name not in FACT.key)]
     keys = [link.column for link in FACT.resolved_links]
-    return smallest_rows(resolved.where(f"NOT ({IS_REFUSED})"), FACT.key, deciding + keys)
+    return smallest_rows(resolved.where(IS_ACCEPTED), FACT.key, deciding + keys)
 
 
 def refused_rows(resolved: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, with a flag for each reason instead of their keys."""
-    flags = {name: F.expr(condition) for name, condition in REFUSALS.items()}
-    return resolved.where(IS_REFUSED).withColumns(flags).drop(*(link.column for link in FACT.resolved_links))
-
-
-def _as_stored(table: Table, rows: DataFrame, highest_key: int) -> DataFrame:
-    """Rows as they would be inserted: in the table's types, keyed, stamped, and with null for NaN."""
-    rows = rows.withColumn(CREATED_AT, F.current_timestamp())
-    if table.surrogate_key:
-        rows = with_fresh_keys(rows, table.surrogate_key, table.key, highest_key)
-    return rows.selectExpr(
-        *(
-            f"CAST({f'nanvl({name}, NULL)' if sql_type == 'double' else name} AS {sql_type}) AS {name}"
-            for name, sql_type in table.stored_columns.items()
-        )
-    )
+    flagged = resolved.where(IS_REFUSED).withColumns({name: F.expr(rule) for name, rule in REFUSALS.items()})
+    return flagged.drop(*(link.column for link in FACT.resolved_links))

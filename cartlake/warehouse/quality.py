@@ -3,16 +3,19 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.session import report_frame, run_each
-from cartlake.tables import FACT, Link, Star
+from cartlake.frames import report_frame, union_all
+from cartlake.parallel import run_each
+from cartlake.sources.extracts import Extracts
+from cartlake.sources.scratch import scratch_folder
+from cartlake.tables import FACT, Link, Tables
 from cartlake.warehouse.constraints import orphan_counts
-from cartlake.warehouse.load import Warehouse
+from cartlake.warehouse.history import backfill_warehouse
+from cartlake.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +45,8 @@ class Check:
 
 
 class CheckResult(NamedTuple):
+    """The outcome of one check. ``observed`` is None if the check could not run."""
+
     check_no: int
     check_name: str
     observed: int | None
@@ -69,23 +74,27 @@ def standard_checks(volume_threshold: int = VOLUME_THRESHOLD) -> list[Check]:
     ]
 
 
-def _measure(star: Star, checks: Sequence[Check]) -> list[int]:
-    """Measure checks in one job: one scan per table for the row counts, and one for all orphans."""
-    parts = []
-    for table in dict.fromkeys(check.table for check in checks if not check.orphans):
-        counts = [
-            F.struct(F.lit(check.name).alias("name"), F.count_if(F.expr(check.where)).alias("observed"))
-            for check in checks
-            if check.table == table and not check.orphans
-        ]
-        parts.append(star[table].agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+def _row_counts(star: Tables, table: str, checks: Sequence[Check]) -> DataFrame:
+    """One ``name`` and ``observed`` count per check on a table's own rows, all from a single scan."""
+    counts = [
+        F.struct(F.lit(check.name).alias("name"), F.expr(f"count_if({check.where}) AS observed"))
+        for check in checks
+        if check.table == table
+    ]
+    return star[table].agg(F.array(*counts).alias("counts")).selectExpr("inline(counts)")
+
+
+def _measure(star: Tables, checks: Sequence[Check]) -> list[int]:
+    """Measure checks in one query: one scan per table for the row counts, and one for all orphans."""
+    counting = [check for check in checks if not check.orphans]
+    parts = [_row_counts(star, table, counting) for table in sorted({check.table for check in counting})]
     if links := [check.orphans for check in checks if check.orphans]:
-        parts.append(orphan_counts(star, links))
-    observed = dict(reduce(DataFrame.union, parts).collect())
-    return [observed.get(check.orphans.column, 0) if check.orphans else observed[check.name] for check in checks]
+        parts.append(orphan_counts(star, links).toDF("name", "observed"))
+    found = dict(union_all(parts).collect())
+    return [found.get(check.orphans.column, 0) if check.orphans else found[check.name] for check in checks]
 
 
-def run_checks(spark: SparkSession, star: Star, checks: Sequence[Check]) -> list[CheckResult]:
+def run_checks(spark: SparkSession, star: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     """Run all checks and log each outcome. A check that cannot run fails without stopping the others."""
 
     def measure_alone(check: Check) -> int | None:
@@ -124,3 +133,17 @@ def failed_numbers(results: Sequence[CheckResult]) -> list[int]:
 
 def results_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:
     return report_frame(spark, results, RESULT_SCHEMA)
+
+
+def quality_checks(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, volume_threshold: int = VOLUME_THRESHOLD
+) -> DataFrame:
+    """Load the archive and run the seventeen checks on the stored warehouse.
+
+    One row per check, whatever the verdict. Checks 1 to 7 count the rows of a table and need more
+    than none, or than ``volume_threshold``. The others count fact rows with a missing key, a
+    dangling key, a negative amount or an impossible review score, and need 0. The warehouse is built
+    in ``store_dir``, which must not hold one yet.
+    """
+    warehouse = backfill_warehouse(Extracts(spark, data_dir), store_dir or scratch_folder(spark, "warehouse"))
+    return results_frame(spark, check_warehouse(spark, warehouse.folder, volume_threshold))

@@ -1,85 +1,98 @@
 """A load that holds back items whose customer, product or seller is late, and loads them once it arrives."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartlake.entities import BATCH
+from cartlake.frames import union_all
+from cartlake.operators.joins import lookup
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
-from cartlake.session import run_each
-from cartlake.sources.scratch import materialize_measured
+from cartlake.parallel import run_together
+from cartlake.sources.extracts import Extracts
+from cartlake.sources.scratch import observed, workspace
 from cartlake.sources.slices import as_date
 from cartlake.tables import FACT
-from cartlake.warehouse.load import IS_REFUSED, LoadResult, Warehouse, accepted_rows
+from cartlake.warehouse.history import SALES
+from cartlake.warehouse.load import IS_ACCEPTED, IS_REFUSED, LoadResult, accepted_rows, load_dates
+from cartlake.warehouse.replay import gold_and_dates, open_warehouse
+from cartlake.warehouse.store import Warehouse
 
 WAITING = "fact_order_waiting"
 RELEASED = "fact_order_released"
 RELEASED_SCHEMA = "order_id string, order_item_id bigint, refused_on date, ready_on date, inserted boolean"
 
 
-def load_with_recovery(spark: SparkSession, gold_dir: str, warehouse_dir: str, day: date | str) -> list[LoadResult]:
+def load_with_recovery(
+    spark: SparkSession,
+    gold_dir: str,
+    warehouse_dir: str,
+    day: date | str,
+    overwrite: Sequence[str] | None = None,
+) -> list[LoadResult]:
     """Load one date as usual, retry the rows that were waiting, and hold this date's refusals.
 
     All three are one commit. A waiting row is only ever inserted: it is older than any delivery
     that got through, so it never overwrites a loaded item.
     """
-    day = as_date(day)
-    warehouse = Warehouse(spark, warehouse_dir)
-    create_recovery_tables(warehouse)
-    results = warehouse.load(gold_dir, day)
-    # Rows of this date are dropped first, so that running a date again does not hold them twice.
-    waiting = warehouse[WAITING].where(F.col(BATCH) != day)
+    day, warehouse = as_date(day), Warehouse(spark, warehouse_dir)
+    _create_tables(warehouse)
+    results = load_dates(warehouse, gold_dir, [day], overwrite)[day]
     refused = warehouse.rejects.read_slice(day, FACT.gold_schema).withColumn(BATCH, F.lit(day))
-    steps = []
-    if warehouse.data_files(WAITING):
-        retried, seen = materialize_measured(
-            _with_loaded_flag(warehouse, warehouse.resolve_keys(waiting)),
-            "retried",
-            ready=F.count_if(~F.expr(IS_REFUSED)),
-        )
-        waiting = retried.where(IS_REFUSED).select(*waiting.columns)
-        if seen["ready"]:
-            steps += [lambda: _insert_ready(warehouse, retried, day), lambda: _log_released(warehouse, retried, day)]
-    steps.append(lambda: warehouse.replace(WAITING, waiting.unionByName(refused.dropna(subset="order_item_id"))))
-    run_each(spark, lambda step: step(), steps)
+    # No later delivery can mend an unreadable item id, so such rows do not wait.
+    _retry_and_hold(warehouse, refused.dropna(subset="order_item_id"), day)
     warehouse.commit()
     return results
 
 
-def create_recovery_tables(warehouse: Warehouse) -> None:
+def _create_tables(warehouse: Warehouse) -> None:
     warehouse.create_tables()
-    warehouse.create(WAITING, StructType.fromDDL(FACT.gold_schema))
-    warehouse.create(RELEASED, StructType.fromDDL(RELEASED_SCHEMA))
+    warehouse.create(WAITING, FACT.gold_schema)
+    warehouse.create(RELEASED, RELEASED_SCHEMA)
 
 
-def _with_loaded_flag(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    loaded = warehouse.matching(FACT.name, warehouse[WAITING].select(*FACT.key))
-    return rows.join(loaded.selectExpr(*FACT.key, "true AS is_loaded"), list(FACT.key), "left")
+def _retry_and_hold(warehouse: Warehouse, newly_refused: DataFrame, day: date) -> None:
+    """Release the waiting rows whose keys resolve by ``day``, and let the new refusals join the rest."""
+    if not warehouse.data_files(WAITING):
+        warehouse.replace(WAITING, newly_refused)
+        return
+    with workspace(warehouse.spark, "retry") as scratch:
+        rows, observation = observed(_retried(warehouse, day), ready=F.expr(f"count_if({IS_ACCEPTED})"))
+        retried = scratch.materialize(rows)
+        ready, unready = retried.where(IS_ACCEPTED), retried.where(IS_REFUSED)
 
+        def hold() -> None:
+            warehouse.replace(WAITING, unready.select(*newly_refused.columns).union(newly_refused))
 
-def _insert_ready(warehouse: Warehouse, retried: DataFrame, day: date) -> None:
-    ready = accepted_rows(retried.where("is_loaded IS NULL"))
-    warehouse.upsert(FACT, ready.withColumns({FIRST_LOADED: F.lit(day), LAST_LOADED: F.lit(day)}), overwrite=())
+        def insert() -> None:
+            dates = {FIRST_LOADED: F.lit(day), LAST_LOADED: F.lit(day)}
+            warehouse.insert(FACT, accepted_rows(ready.where("is_loaded IS NULL")).withColumns(dates))
 
+        def record() -> None:
+            outcome = (f"{BATCH} AS refused_on", "retried_on AS ready_on", "is_loaded IS NULL AS inserted")
+            warehouse.append(RELEASED, ready.selectExpr(*FACT.key, *outcome))
 
-def _log_released(warehouse: Warehouse, retried: DataFrame, day: date) -> None:
-    ready = retried.where(f"NOT ({IS_REFUSED})").withColumn("ready_on", F.lit(day))
-    warehouse.append(RELEASED, ready.selectExpr(*FACT.key, f"{BATCH} AS refused_on", "ready_on", "is_loaded IS NULL AS inserted"))
+        steps = [hold, insert, record] if observation.get["ready"] else [hold]
+        run_together(warehouse.spark, *steps)
 
 
-def recovery_report(warehouse: Warehouse) -> DataFrame:
-    """One row per item that ever waited: since when, until when, and what became of it.
+def _retried(warehouse: Warehouse, day: date) -> DataFrame:
+    """The waiting rows with their keys as of ``day``, and ``is_loaded`` where the fact has their item."""
+    # Rows of this very date are left out, so that running a date again does not hold them twice.
+    waiting = warehouse[WAITING].where(F.col(BATCH) != day).withColumn("retried_on", F.lit(day))
+    loaded = warehouse.matching(FACT.name, waiting.select(*FACT.key))
+    resolved = warehouse.resolve_keys(waiting, as_of="retried_on")
+    return lookup(resolved, loaded.selectExpr(*FACT.key, "true AS is_loaded"), FACT.key)
 
-    The outcome is 'loaded_anyway' if an ordinary load accepted the item at any time, 'recovered'
-    if only the retry brought it in, and otherwise 'waiting'.
-    """
-    create_recovery_tables(warehouse)
+
+def recovery_report(warehouse: Warehouse) -> DataFrame:
+    """One row per item that ever waited: since when, until when, and what became of it."""
+    _create_tables(warehouse)
     still_waiting = warehouse[WAITING].selectExpr(*FACT.key, f"{BATCH} AS refused_on")
     items = (
-        warehouse[RELEASED]
-        .unionByName(still_waiting, allowMissingColumns=True)
+        union_all([warehouse[RELEASED], still_waiting])
         .groupBy(*FACT.key)
         .agg(
             F.min("refused_on").alias("first_refused"),
@@ -87,7 +100,7 @@ def recovery_report(warehouse: Warehouse) -> DataFrame:
             F.expr("min(IF(inserted, ready_on, NULL)) AS inserted_on"),
         )
     )
-    return items.join(warehouse[FACT.name].select(*FACT.key, LAST_LOADED), list(FACT.key), "left").selectExpr(
+    return items.join(warehouse.fact(*FACT.key, LAST_LOADED), list(FACT.key), "left").selectExpr(
         *FACT.key,
         "first_refused",
         "ready_on",
@@ -96,3 +109,19 @@ def recovery_report(warehouse: Warehouse) -> DataFrame:
                  WHEN {LAST_LOADED} = inserted_on THEN 'recovered'
                  ELSE 'loaded_anyway' END AS outcome""",
     )
+
+
+def warehouse_late_item_recovery(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Load every batch while holding refused items for a retry, and report what became of each.
+
+    One row per item that ever waited. Its outcome is 'loaded_anyway' if an ordinary load accepted
+    it at any time, 'recovered' if only the retry brought it in, and otherwise 'waiting'. Only the
+    five sales entities are loaded into the warehouse in ``store_dir``.
+    """
+    gold_dir, dates = gold_and_dates(Extracts(spark, data_dir, SALES))
+    warehouse_dir = open_warehouse(spark, store_dir).folder
+    for day in dates:
+        load_with_recovery(spark, gold_dir, warehouse_dir, day)
+    return recovery_report(Warehouse(spark, warehouse_dir))

@@ -6,30 +6,25 @@ delivery day. The repair brings such columns up to the item's latest accepted de
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.layers.star import DATE_KEYS
 from cartlake.operators.merge import LAST_LOADED
+from cartlake.sources.extracts import Extracts
+from cartlake.sources.scratch import scratch_folder
 from cartlake.tables import FACT
-from cartlake.warehouse.history import History
-from cartlake.warehouse.load import Warehouse
+from cartlake.warehouse.history import SALES, History, backfill_warehouse
+from cartlake.warehouse.store import Warehouse
 
 LAST_REPAIR = "fact_order_last_repair"
 
 
-def repair_fact(warehouse: Warehouse, history: History, columns: Sequence[str] = tuple(DATE_KEYS)) -> DataFrame:
-    """Overwrite ``columns`` of the stored fact as if every load had, and commit.
-
-    Other columns and the surrogate keys stay, as do rows loaded after the history ends. Returns the
-    changed items with ``old_`` and ``new_`` values; that list is stored with the repaired fact.
-    """
-    if not columns or not set(columns) <= set(FACT.attributes):
-        raise ValueError(f"choose the columns to repair among {', '.join(FACT.attributes)}")
-    latest = history.fact(updatable=tuple(columns))
-    if any(link.column in columns for link in FACT.resolved_links):
-        latest = warehouse.resolve_keys(latest)
+def stale_items(warehouse: Warehouse, history: History, columns: Sequence[str]) -> DataFrame:
+    """The items whose stored ``columns`` differ from their latest delivery, as ``old_`` and ``new_``."""
+    latest = history.final_items([FACT.gold_name(name) for name in columns], updatable=columns)
+    latest = warehouse.resolve_keys(latest, as_of=LAST_LOADED)
     is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in columns)
-    stale = (
+    return (
         warehouse[FACT.name]
         .alias("old")
         .join(latest.alias("new"), list(FACT.key))
@@ -40,7 +35,19 @@ def repair_fact(warehouse: Warehouse, history: History, columns: Sequence[str] =
             *(f"{side}.{name} AS {side}_{name}" for name in columns for side in ("old", "new")),
         )
     )
-    warehouse.replace(LAST_REPAIR, stale)
+
+
+def repair_fact(
+    warehouse: Warehouse, history: History, columns: Sequence[str] = tuple(DATE_KEYS)
+) -> DataFrame:
+    """Overwrite ``columns`` of the stored fact as if every load had, and commit.
+
+    Other columns and the surrogate keys stay, as do rows loaded after the history ends. Returns the
+    ``stale_items`` that were changed; that list is stored with the repaired fact.
+    """
+    if not columns or not set(columns) <= set(FACT.attributes):
+        raise ValueError(f"choose the columns to repair among {', '.join(FACT.attributes)}")
+    warehouse.replace(LAST_REPAIR, stale_items(warehouse, history, columns))
     repairs = warehouse[LAST_REPAIR]
 
     def repaired(stored: DataFrame) -> DataFrame:
@@ -48,8 +55,20 @@ def repair_fact(warehouse: Warehouse, history: History, columns: Sequence[str] =
             f"IF(source_date IS NULL, {name}, new_{name}) AS {name}" if name in columns else name
             for name in stored.columns
         )
-        return stored.join(repairs, list(FACT.key), "left").selectExpr(*values).hint("rebalance", FACT.clustered_by)
+        rows = stored.join(repairs, list(FACT.key), "left").selectExpr(*values)
+        return warehouse.clustered(FACT.name, rows, FACT.clustered_by)
 
     warehouse.rewrite(FACT.name, repairs.select(*FACT.key), repaired)
     warehouse.commit()
     return repairs
+
+
+def warehouse_stale_repair(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the archive, repair the date keys that stayed frozen at first load, and list what changed.
+
+    One row per repaired item, with the batch that the new values come from and each date key before
+    and after. The five sales entities are loaded into ``store_dir``, which must not hold a warehouse.
+    """
+    extracts = Extracts(spark, data_dir, SALES)
+    warehouse = backfill_warehouse(extracts, store_dir or scratch_folder(spark, "warehouse"))
+    return repair_fact(warehouse, History(extracts))

@@ -1,101 +1,94 @@
-"""The five analytics views, and their publication as one all-or-nothing change."""
+"""The five analytics views. Each is a function of a star, be it stored or computed from an archive."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import ENGLISH_CATEGORY, IS_DELIVERED
+from cartlake.entities import ENGLISH_CATEGORY, IS_DELIVERED, PERSON
 from cartlake.functions.dates import key_date, key_month, key_year, month_name
-from cartlake.functions.exact import rounded_mean, rounded_ratio
+from cartlake.functions.exact import rounded_mean, rounded_ratio, with_plain_numbers
 from cartlake.layers.star import UNTRANSLATED
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import with_tiles
-from cartlake.session import run_each
 from cartlake.sources.scratch import materialize
-from cartlake.tables import FACT, Star
-from cartlake.warehouse.load import Warehouse
-
-log = logging.getLogger(__name__)
+from cartlake.tables import Star
+from cartlake.warehouse.history import REPORT_DATE, History
 
+AMOUNTS = ("price", "freight_value")
+PLACE = ("state", "city", "avg_lat", "avg_lng")
 RFM_SCORES = ("r_score", "f_score", "m_score")
 
-# Each view and its revenue column.
-VIEWS = {
-    "vw_monthly_revenue": "gross_revenue",
-    "vw_sales_by_region": "total_revenue",
-    "vw_seller_performance": "total_revenue",
-    "vw_product_performance": "total_revenue",
-    "vw_customer_rfm": "monetary",
-}
-
 
 def gross_revenue() -> Column:
     """Aggregate: the exact sum of price and freight."""
     return F.expr("sum(price + freight_value)")
 
 
-def _orders() -> Column:
-    return F.count_distinct("order_id").alias("total_orders")
-
-
-def _customers() -> Column:
-    return F.count_distinct("customer_key").alias("unique_customers")
-
-
 def with_location(star: Star, rows: DataFrame, party: str, how: str = "inner") -> DataFrame:
     """Add the place that the fact row gives its 'customer' or 'seller'."""
     key = f"{party}_location_key"
-    places = star["dim_location"].selectExpr(f"location_key AS {key}", "state", "city", "avg_lat", "avg_lng")
-    return lookup(rows, places, key, how)
+    return lookup(rows, star["dim_location"].selectExpr(f"location_key AS {key}", *PLACE), key, how)
 
 
 def with_category(star: Star, rows: DataFrame) -> DataFrame:
     """Add the ``product_id`` and the English ``category`` of each row's product."""
     category = f"coalesce({ENGLISH_CATEGORY}, '{UNTRANSLATED}') AS category"
-    return lookup(rows, star["dim_product"].selectExpr("product_key", "product_id", category), "product_key", "inner")
+    products = star["dim_product"].selectExpr("product_key", "product_id", category)
+    return lookup(rows, products, "product_key", "inner")
 
 
 def revenue_by_month(star: Star) -> DataFrame:
-    """Delivered sales per purchase month. ``avg_order_value`` is, despite its name, a mean per item."""
-    delivered = star[FACT.name].where(IS_DELIVERED).dropna(subset="order_date_key")
-    month = key_month("order_date_key")
+    """Delivered sales per purchase month. The date key gives the month, so the calendar is not joined."""
+    items = star.fact("order_id", "customer_key", "order_date_key", "order_status", *AMOUNTS)
+    year, month = key_year("order_date_key"), key_month("order_date_key")
     return (
-        delivered.groupBy(
-            key_year("order_date_key").alias("year"), month.alias("month"), month_name(month).alias("month_name")
-        )
+        items.where(f"{IS_DELIVERED} AND order_date_key IS NOT NULL")
+        .groupBy(year.alias("year"), month.alias("month"))
         .agg(
-            _orders(),
-            _customers(),
+            month_name(month).alias("month_name"),
+            F.count_distinct("order_id").alias("total_orders"),
+            F.count_distinct("customer_key").alias("unique_customers"),
             gross_revenue().alias("gross_revenue"),
             rounded_ratio(gross_revenue(), F.count("*"), 2).alias("avg_order_value"),
         )
-        .orderBy("year", "month")
     )
 
 
 def revenue_by_region(star: Star) -> DataFrame:
-    """Sales of every status per customer place. Coordinates are part of the place, so a city may split."""
-    places = with_location(star, star[FACT.name], "customer").groupBy("state", "city", "avg_lat", "avg_lng")
-    return places.agg(_orders(), gross_revenue().alias("total_revenue"), _customers()).orderBy(F.desc("total_revenue"))
+    """Sales of every status per customer place."""
+    items = star.fact("order_id", "customer_key", "customer_location_key", *AMOUNTS)
+    return (
+        with_location(star, items, "customer")
+        .groupBy(*PLACE)
+        .agg(
+            F.count_distinct("order_id").alias("total_orders"),
+            gross_revenue().alias("total_revenue"),
+            F.count_distinct("customer_key").alias("unique_customers"),
+        )
+    )
 
 
 def revenue_by_seller(star: Star) -> DataFrame:
-    """Sales without freight per seller and the place sold from. Reviews weigh by items."""
-    sellers = star["dim_seller"].select("seller_key", "seller_id")
-    sales = lookup(with_location(star, star[FACT.name], "seller"), sellers, "seller_key", "inner")
-    return sales.groupBy("seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state")).agg(
-        _orders(),
-        F.sum("price").alias("total_revenue"),
-        rounded_mean("review_score", 2).alias("avg_review_score"),
-        _customers(),
+    """Sales without freight per seller and the place sold from. Seller ids are joined to the totals."""
+    keys = ("order_id", "customer_key", "seller_key", "seller_location_key")
+    totals = (
+        with_location(star, star.fact(*keys, "price", "review_score"), "seller")
+        .groupBy("seller_key", F.col("city").alias("seller_city"), F.col("state").alias("seller_state"))
+        .agg(
+            F.count_distinct("order_id").alias("total_orders"),
+            F.sum("price").alias("total_revenue"),
+            rounded_mean("review_score", 2).alias("avg_review_score"),
+            F.count_distinct("customer_key").alias("unique_customers"),
+        )
     )
+    return star["dim_seller"].select("seller_key", "seller_id").join(totals, "seller_key").drop("seller_key")
 
 
 def revenue_by_category(star: Star) -> DataFrame:
     """Sales without freight per English category. The fact is reduced to products before the join."""
-    products = star[FACT.name].groupBy("product_key").agg(
+    items = star.fact("product_key", "price", "review_score")
+    products = items.groupBy("product_key").agg(
         F.count("*").alias("items"),
         F.sum("price").alias("revenue"),
         F.count("review_score").alias("reviews"),
@@ -110,16 +103,15 @@ def revenue_by_category(star: Star) -> DataFrame:
             rounded_ratio(F.sum("points"), F.sum("reviews"), 2).alias("avg_review_score"),
             rounded_ratio(F.sum("revenue"), F.sum("items"), 2).alias("avg_price"),
         )
-        .orderBy(F.desc("total_revenue"))
     )
 
 
 def rfm_measures(star: Star, as_of: date) -> DataFrame:
     """Each person's last order, days since then, number of orders and spend, materialized."""
-    people = star["dim_customer"].select("customer_key", "customer_unique_id")
-    dated = lookup(star[FACT.name].dropna(subset="order_date_key"), people, "customer_key", "inner")
+    items = star.fact("order_id", "customer_key", "order_date_key", *AMOUNTS).dropna(subset="order_date_key")
+    bought = lookup(items, star["dim_customer"].select("customer_key", PERSON), "customer_key", "inner")
     last_order = F.max(key_date("order_date_key"))
-    measures = dated.groupBy("customer_unique_id").agg(
+    measures = bought.groupBy(PERSON).agg(
         last_order.alias("last_order_date"),
         F.datediff(F.lit(as_of), last_order).alias("recency_days"),
         F.count_distinct("order_id").alias("frequency"),
@@ -135,37 +127,52 @@ def rfm_orderings() -> dict[str, Column]:
 
 def rfm_scores(star: Star, as_of: date) -> DataFrame:
     """People scored in exact fifths of the whole base, 1 best, by recency, frequency and spend."""
-    scored = with_tiles(rfm_measures(star, as_of), rfm_orderings(), "customer_unique_id", tiles=5)
+    scored = with_tiles(rfm_measures(star, as_of), rfm_orderings(), tie_break=PERSON, tiles=5)
     return scored.withColumn("rfm_segment", F.concat(*(F.col(score).cast("string") for score in RFM_SCORES)))
 
 
-def publish_views(warehouse: Warehouse, as_of: date) -> None:
-    """Compute the five views from one state of the warehouse and commit them together.
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders, customers and revenue per purchase month, oldest first.
+
+    Revenue is price plus freight, and customers are checkout identities, not persons.
+    ``avg_order_value`` is, despite its name, the mean per item.
+    """
+    months = revenue_by_month(History.of_archive(spark, data_dir))
+    return with_plain_numbers(months.orderBy("year", "month"))
+
+
+def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and customers per customer location, ready for a map, largest revenue first.
 
-    The results are stored, so later loads do not show through until they are published in turn.
-    If any view fails, nothing is committed and readers keep all five earlier ones.
+    Every status counts; items without a known location do not. Coordinates are part of the
+    location, so a city with several zip prefixes has several rows.
     """
-    rules = (revenue_by_month, revenue_by_region, revenue_by_seller, revenue_by_category, lambda star: rfm_scores(star, as_of))
-    definitions = dict(zip(VIEWS, rules, strict=True))
-    run_each(warehouse.spark, lambda name: warehouse.replace(name, definitions[name](warehouse)), VIEWS)
-    warehouse.notes["views.as_of"] = as_of.isoformat()
-    warehouse.commit()
-    register_views(warehouse)
-    log.info("published the views as of %s", as_of)
+    places = revenue_by_region(History.of_archive(spark, data_dir))
+    return with_plain_numbers(places.orderBy(F.desc("total_revenue")))
 
 
-def published_as_of(warehouse: Warehouse) -> date | None:
-    """The date of the views that readers see; None while nothing has been published."""
-    as_of = warehouse.notes.get("views.as_of")
-    return date.fromisoformat(as_of) if as_of else None
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue without freight, review score and customers per seller and place.
 
+    The place is the one that each item was sold from, so a seller who moved has several rows.
+    An order weighs in the review score by its number of items.
+    """
+    return with_plain_numbers(revenue_by_seller(History.of_archive(spark, data_dir)))
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make the published views available to SQL in this session, each under its name."""
-    for name, rows in {name: warehouse[name] for name in VIEWS}.items():
-        rows.createOrReplaceTempView(name)
 
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items sold, revenue without freight, review score and mean price per English category.
 
-def refresh_warehouse_views(spark: SparkSession, warehouse_dir: str, as_of: date | None = None) -> None:
-    """Replace the five views of a stored warehouse. Recency counts from ``as_of``, by default today."""
-    publish_views(Warehouse(spark, warehouse_dir), as_of or date.today())
+    Every item counts, those of untranslated categories under 'unknown'. Largest revenue comes first.
+    """
+    categories = revenue_by_category(History.of_archive(spark, data_dir))
+    return with_plain_numbers(categories.orderBy(F.desc("total_revenue")))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Every person's recency, frequency and spend, scored in exact fifths of the customer base.
+
+    Recency counts the days from the last order to ``as_of``. Score 1 is the best fifth, and ties
+    are split by person id so that the fifths are even. ``rfm_segment`` is the three digits as text.
+    """
+    return with_plain_numbers(rfm_scores(History.of_archive(spark, data_dir), as_of))

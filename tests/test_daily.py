@@ -6,8 +6,8 @@ from cartlake.cli import main
 from cartlake.plans import daily
 from cartlake.plans.daily import Folders, run_daily, summarize_run
 from cartlake.plans.publish import load_check_publish
-from cartlake.warehouse.load import Warehouse
-from cartlake.warehouse.views import published_as_of
+from cartlake.warehouse.publication import published_as_of
+from cartlake.warehouse.store import Warehouse
 from tests.archives import DAY_1, DAY_2, combined, sale, write_deliveries
 
 CLEAN_THEN_MISRATED = combined(sale(DAY_1), sale(DAY_2, "o2", without=["geolocation"], review_score="9"))

@@ -6,11 +6,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.frames import report_frame
 from cartlake.functions.dates import calendar_columns, from_wall_seconds, wall_seconds
 from cartlake.functions.exact import rounded_mean, rounded_real_mean
 from cartlake.functions.geo import folded_place_name, great_circle_km
 from cartlake.functions.typed import BIGINT, INT, MONEY, REAL, TIME
-from cartlake.session import report_frame
 
 NOT_NUMBERS = dict.fromkeys([None, "", " ", ".", "-", "12,50", "$5", "NaN", "1d", "0x10", "1 2", "٣", "1.2.3"])
 NOT_TIMES = dict.fromkeys([None, "", "now", "2025-02-30", "31/01/2025", "0000-01-01", "2025-01-01 24:00:00"])

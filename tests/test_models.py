@@ -10,6 +10,7 @@ import pytest
 
 from cartlake.definitions import standalone
 from cartlake.entities import ANSWERED, DELIVERED, ENTITIES, PROMISED, PURCHASED
+from cartlake.frames import report_frame
 from cartlake.models.anomalies import order_anomaly_scores
 from cartlake.models.demand import category_demand_forecast
 from cartlake.models.freight import freight_cost_model
@@ -17,7 +18,6 @@ from cartlake.models.lateness import late_delivery_model
 from cartlake.models.recommendations import product_recommendations
 from cartlake.models.segments import customer_segments, with_segments
 from cartlake.models.sentiment import review_text_model
-from cartlake.session import report_frame
 from tests.archives import DAY_2, combined, sale
 from tests.compare import assert_same_rows, rows_of, run_sql
 

@@ -11,13 +11,13 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.frames import report_frame
 from cartlake.operators import baskets
 from cartlake.operators.components import component_roots
 from cartlake.operators.merge import merge, with_fresh_keys
 from cartlake.operators.nearest import nearest_sites
 from cartlake.operators.ranking import exact_medians, with_running_total, with_tiles
 from cartlake.operators.survivors import latest_rows, smallest_rows
-from cartlake.session import report_frame
 from cartlake.sources.scratch import materialize
 from tests.archives import DAY_1, DAY_2, DAY_3
 from tests.compare import assert_same_rows, rows_of

@@ -27,7 +27,9 @@ def test_lookup_splits_a_hot_key_even_between_aggregations(spark, configure, how
     configure(NO_BROADCASTS | tiny)
     rows = spark.range(0, 60_000, 1, 4).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     table = spark.range(60_000).selectExpr("id div 2 AS key").groupBy("key").count()
-    totals = lookup(rows, table, "key", how).groupBy("key").agg({"text": "max"})
+    joined = lookup(rows, table, "key", how)
+    # Every column is used, or the optimizer would drop the left join altogether.
+    totals = joined.groupBy("key").agg(dict.fromkeys(joined.columns, "max"))
     totals.collect()
     assert "skew=true" in plan_of(totals)
 

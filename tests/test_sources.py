@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.session import run_each
+from cartlake.parallel import run_each
 from cartlake.sources import versions
 from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.slices import DatedTable

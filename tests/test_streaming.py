@@ -1,6 +1,8 @@
 """Streams end up equal to their batch definitions, whatever the arrival order, increments and restarts."""
 
+from collections.abc import Callable
 from random import Random
+from typing import NamedTuple
 
 import pytest
 
@@ -9,21 +11,36 @@ from cartlake.functions.exact import with_plain_numbers
 from cartlake.sources import versions
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.versions import TableSet
-from cartlake.streaming import orders, sessions, totals, warehouse
+from cartlake.streaming import dimensions, fact, orders, sessions, totals
 from cartlake.streaming.increments import drain
 from tests.archives import DAY_1, DAY_2, messy_archive, sale, write_table
 from tests.compare import assert_matches_sql, run_sql
 
-# For each stream: its writer, the entities that it streams, whether it needs tables at rest, and its result.
+
+class Stream(NamedTuple):
+    """How a stream is written, and its result: a stored table's name or a function of all its tables."""
+
+    make_writer: Callable
+    entities: list[str]
+    result: str | Callable
+    needs_rest: bool = False
+
+
 STREAMS = {
-    "stream_dim_customer": (warehouse.customer_writer, ["customer"], False, lambda tables: tables["dim_customer"]),
-    "stream_location_centroids": (warehouse.location_writer, ["geolocation"], False, warehouse.location_centroids),
-    "stream_warehouse_fact": (warehouse.fact_writer, ["order_item"], True, warehouse.streamed_fact),
-    "stream_order_status": (orders.status_writer, ["order"], False, lambda tables: tables["order_status"]),
-    "stream_order_payment_match": (orders.payment_match_writer, ["order", "order_payment"], False, lambda tables: tables["payment_matches"]),
-    "stream_monthly_revenue": (totals.revenue_writer, ["order"], True, lambda tables: tables["monthly_revenue"]),
-    "stream_hourly_orders": (totals.hourly_writer, ["order"], False, lambda tables: tables["hourly_orders"]),
-    "stream_purchase_sessions": (sessions.session_writer, ["order"], True, sessions.purchase_sessions),
+    "stream_dim_customer": Stream(dimensions.customer_writer, ["customer"], "dim_customer"),
+    "stream_location_centroids": Stream(
+        dimensions.location_writer, ["geolocation"], dimensions.location_centroids
+    ),
+    "stream_warehouse_fact": Stream(fact.fact_writer, ["order_item"], fact.streamed_fact, needs_rest=True),
+    "stream_order_status": Stream(orders.status_writer, ["order"], "order_status"),
+    "stream_order_payment_match": Stream(
+        orders.payment_match_writer, ["order", "order_payment"], "payment_matches"
+    ),
+    "stream_monthly_revenue": Stream(totals.revenue_writer, ["order"], "monthly_revenue", needs_rest=True),
+    "stream_hourly_orders": Stream(totals.hourly_writer, ["order"], "hourly_orders"),
+    "stream_purchase_sessions": Stream(
+        sessions.session_writer, ["order"], sessions.purchase_sessions, needs_rest=True
+    ),
 }
 
 
@@ -31,8 +48,8 @@ class Feed:
     """Drops files for one stream, and runs it from its stored state."""
 
     def __init__(self, spark, name: str, folder, at_rest_dir: str):
-        self.spark, self.folder, self.at_rest = spark, folder, Extracts(spark, at_rest_dir)
-        self.make_writer, self.entities, self.needs_rest, self.read_result = STREAMS[name]
+        self.spark, self.folder, self.stream = spark, folder, STREAMS[name]
+        self.at_rest = [Extracts(spark, at_rest_dir)] if self.stream.needs_rest else []
         self.files = 0
 
     def drop(self, entity: str, rows: list[dict]) -> None:
@@ -40,9 +57,10 @@ class Feed:
         write_table(self.folder / f"raw_{entity}.parquet" / f"{self.files}.parquet", entity, rows)
 
     def run(self):
-        sources = [Extracts(self.spark, str(self.folder)).stream(entity, 1) for entity in self.entities]
-        drain(self.make_writer(*sources, *([self.at_rest] if self.needs_rest else []), f"{self.folder}/state"))
-        return with_plain_numbers(self.read_result(self.tables()))
+        arriving, result = Extracts(self.spark, str(self.folder)), self.stream.result
+        sources = [arriving.stream(entity, files_per_increment=1) for entity in self.stream.entities]
+        drain(self.stream.make_writer(*sources, *self.at_rest, f"{self.folder}/state"))
+        return with_plain_numbers(result(self.tables()) if callable(result) else self.tables()[result])
 
     def tables(self) -> TableSet:
         return TableSet(self.spark, f"{self.folder}/state")
@@ -52,7 +70,7 @@ class Feed:
 def test_shuffled_increments_with_a_crash_after_a_commit(spark, messy_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(versions, "SMALL_FILE_BYTES", 0)
     feed = Feed(spark, name, tmp_path, messy_dir)
-    for entity in feed.entities:
+    for entity in feed.stream.entities:
         rows = messy_archive()[entity]
         Random(6).shuffle(rows)
         for part in range(3):
@@ -69,7 +87,7 @@ def test_shuffled_increments_with_a_crash_after_a_commit(spark, messy_dir, tmp_p
     assert_matches_sql(feed.run(), messy_dir, definition(name))
     if name == "stream_warehouse_fact":
         _, refused = run_sql(messy_dir, definition("warehouse_fact_rejects"))
-        assert feed.tables()[warehouse.FACT_REJECTS].count() == len(refused)
+        assert feed.tables()[fact.FACT_REJECTS].count() == len(refused)
 
 
 def test_a_cancellation_takes_its_month_back_despite_a_crash_before_the_commit(spark, archive_dir, tmp_path, monkeypatch):

@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.session import report_frame
+from cartlake.frames import report_frame
+from cartlake.layers.gold import gold_of_all_dates
 from cartlake.sources import versions
 from cartlake.sources.extracts import Extracts
 from cartlake.tables import DIM_LOCATION, FACT, TABLES
@@ -15,10 +16,12 @@ from cartlake.warehouse.addresses import address_history, merge_addresses
 from cartlake.warehouse.audit import audit_states
 from cartlake.warehouse.constraints import stored_violations
 from cartlake.warehouse.history import History, backfill_warehouse
-from cartlake.warehouse.load import Warehouse, load_warehouse
-from cartlake.warehouse.queries import gold_of_all_dates, readable_fact
+from cartlake.warehouse.load import load_dimension, load_warehouse
+from cartlake.warehouse.publication import VIEWS, refresh_warehouse_views, register_views
 from cartlake.warehouse.recovery import load_with_recovery, recovery_report
 from cartlake.warehouse.repair import repair_fact
+from cartlake.warehouse.replay import readable_fact
+from cartlake.warehouse.store import Warehouse
 from tests.archives import DAY_1, DAY_2, DAY_3, combined, sale, write_archive
 from tests.compare import assert_same_rows, rows_of
 
@@ -150,7 +153,8 @@ def test_an_empty_batch_warns_and_touches_nothing(spark, gold_dir, after_second,
 
 def test_not_a_number_is_stored_as_null(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.load_dimension(DIM_LOCATION, report_frame(spark, [(DAY_1, "1", "a", "b", float("nan"), 2.0)], DIM_LOCATION.gold_schema))
+    batch = report_frame(spark, [(DAY_1, "1", "a", "b", float("nan"), 2.0)], DIM_LOCATION.gold_schema)
+    load_dimension(warehouse, DIM_LOCATION, batch)
     assert warehouse[DIM_LOCATION.name].select("avg_lat", "avg_lng").collect() == [(None, 2.0)]
 
 
@@ -186,17 +190,17 @@ def test_waiting_items_are_inserted_once_and_overwrite_nothing(spark, gold_dir,
 
 def test_readers_keep_all_five_views_until_a_refresh_succeeds(spark, gold_dir, after_first, tmp_path, monkeypatch):
     def seen_by_readers() -> list:
-        views.register_views(Warehouse(spark, folder))
-        return [spark.sql(f"SELECT sum({revenue}) FROM {name}").first()[0] for name, revenue in views.VIEWS.items()]
+        register_views(Warehouse(spark, folder))
+        return [spark.sql(f"SELECT sum({revenue}) FROM {name}").first()[0] for name, revenue in VIEWS.items()]
 
     folder = copy_of(after_first, tmp_path).folder
-    views.refresh_warehouse_views(spark, folder)
+    refresh_warehouse_views(spark, folder)
     load_warehouse(spark, gold_dir, folder, DAY_2)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="no_such_column"):
         patch.setattr(views, "rfm_measures", lambda star, as_of: star[FACT.name].select("no_such_column"))
-        views.refresh_warehouse_views(spark, folder)
+        refresh_warehouse_views(spark, folder)
     assert seen_by_readers() == [None, 12.5, 10, 10, 12.5]
-    views.refresh_warehouse_views(spark, folder)
+    refresh_warehouse_views(spark, folder)
     assert seen_by_readers() == [46, 46, 41, 41, 46]
 
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ def _centres(people: DataFrame, axes: list[str], count: int) -> list[Point]:
     points, seen = materialize_measured(cells, "cells", cells=F.count("*"))
     if seen["cells"] <= count:
         return sorted(row.features for row in points.collect())
+    points = points.withColumn("features", array_to_vector("features"))
 
     def fit(seed: int) -> KMeansModel:
         # MLlib fails if its seeding finds fewer points than clusters; every step finds at least one more.

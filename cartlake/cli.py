@@ -16,6 +16,7 @@ from cartlake.plans.daily import RETRY_DELAY_SECONDS, Folders, run_daily, summar
 from cartlake.plans.publish import load_and_publish
 from cartlake.session import build_session
 from cartlake.sources.extracts import Extracts
+from cartlake.sources.scratch import temporary_scratch
 from cartlake.warehouse.history import History, backfill_warehouse
 from cartlake.warehouse.load import load_warehouse
 from cartlake.warehouse.publication import published_as_of, refresh_warehouse_views, register_views
@@ -101,7 +102,7 @@ ARGUMENTS = {
     "--gold-dir": {"required": True},
     "--warehouse-dir": {"required": True},
     "--root-dir": {"required": True, "help": "holds raw/, and gets bronze/, silver/, gold/ and warehouse/"},
-    "--data-dir": {"required": True, "help": "holds the raw_<entity>.parquet extracts"},
+    "--data-dir": {"required": True, "help": "a bronze folder, or one of raw_<entity>.parquet extracts"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "the ingestion date, as yyyy-mm-dd"},
     "--only": {"help": "the entities or tables to build, separated by commas; one entity for bronze"},
     "--workers": {"type": int, "help": "how many tables to build at a time"},
@@ -111,7 +112,7 @@ ARGUMENTS = {
     "--retry-delay": {"type": float, "help": f"seconds before a stage is retried ({RETRY_DELAY_SECONDS})"},
     "--as-of": {"type": date.fromisoformat, "help": "the day from which recency counts (default: today)"},
     "--versions-kept": {"type": int, "help": "how many of the newest versions must stay readable (2)"},
-    "--store-dir": {"help": "where a query that stores tables or a model keeps them (default: scratch)"},
+    "--store-dir": {"help": "where a query that stores tables or a model keeps them (default: nowhere)"},
     "--output-dir": {"help": "a new folder for the whole result as Parquet (default: print the first rows)"},
 }
 
@@ -187,8 +188,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     function, _ = COMMANDS[command]
+    spark = SparkSession.getActiveSession() or build_session(f"cartlake {command}")
     try:
-        function(SparkSession.getActiveSession() or build_session(f"cartlake {command}"), **options)
+        with temporary_scratch(spark):
+            function(spark, **options)
     except ChecksFailed as verdict:
         log.error("%s", verdict)
         return 1

@@ -10,7 +10,7 @@ from cartlake.frames import union_all
 from cartlake.functions import csv_text
 from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import scratch_folder, workspace
+from cartlake.sources.scratch import materialize, scratch_folder, temporary_scratch
 from cartlake.sources.slices import SLICE, DatedTable
 
 OK = "ok"
@@ -102,8 +102,8 @@ def validate_uploads(uploads: DataFrame, quarantine_dir: str) -> DataFrame:
 def ingest_uploads(uploads: DataFrame, bronze_dir: str) -> dict[str, DataFrame]:
     """Load the sound files into bronze, replacing the dates they fill, and return each entity's table."""
     spark = uploads.sparkSession
-    with workspace(spark, "uploads") as scratch:
-        records = scratch.materialize(read_records(judge_files(uploads)), partitioned_by="entity")
+    with temporary_scratch(spark):
+        records = materialize(read_records(judge_files(uploads)), "records", partitioned_by="entity")
 
         def write(entity: Entity) -> DataFrame:
             table = DatedTable(spark, f"{bronze_dir}/{entity.name}")

@@ -29,12 +29,13 @@ def merge(stored: DataFrame, offered: DataFrame, keys: Sequence[str], overwrite:
 
     A new key is inserted whole. For a known key only the ``overwrite`` columns change, even to
     null, and only if the offer is not older than the stored row, so running an old date again does
-    not undo newer ones. ``first_loaded`` and ``last_loaded`` widen to span both rows. The added
-    column ``_change`` is 'inserted', 'updated', 'unchanged', or null for a row without an offer.
+    not undo newer ones. An offer without ``last_loaded`` overwrites nothing. ``first_loaded`` and
+    ``last_loaded`` widen to span both rows. The added column ``_change`` is 'inserted', 'updated',
+    'unchanged', or null for a row without an offer.
     """
     both = stored.alias("old").join(offered.alias("new"), list(keys), "full")
-    is_new = f"old.{LAST_LOADED} IS NULL"
-    is_current = f"new.{LAST_LOADED} >= old.{LAST_LOADED}"
+    is_new = f"old.{FIRST_LOADED} IS NULL"
+    is_current = f"new.{LAST_LOADED} = greatest(old.{LAST_LOADED}, new.{LAST_LOADED})"
     is_same = " AND ".join(["true", *(f"old.{name} <=> new.{name}" for name in overwrite)])
 
     def merged(name: str) -> str:
@@ -47,6 +48,6 @@ def merge(stored: DataFrame, offered: DataFrame, keys: Sequence[str], overwrite:
 
     change = (
         f"CASE WHEN {is_new} THEN 'inserted' WHEN {is_current} AND NOT ({is_same}) THEN 'updated' "
-        f"WHEN new.{LAST_LOADED} IS NOT NULL THEN 'unchanged' END AS {CHANGE}"
+        f"WHEN new.{FIRST_LOADED} IS NOT NULL THEN 'unchanged' END AS {CHANGE}"
     )
     return both.selectExpr(*map(merged, stored.columns), change)

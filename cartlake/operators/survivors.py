@@ -15,9 +15,12 @@ def _nulls_last(columns: Sequence[str]) -> list[str]:
     return [f"{name} IS NULL AS _no_{name}, {name}" for name in columns]
 
 
-def row_order(columns: Sequence[str]) -> Column:
-    """A struct of ``columns`` that sorts by each in turn, ascending with nulls last."""
-    return F.expr(f"struct({', '.join(_nulls_last(columns))})")
+def row_order(columns: Sequence[str], carried: Sequence[str] = ()) -> Column:
+    """A struct of ``columns`` that sorts by each in turn, ascending with nulls last.
+
+    ``carried`` columns follow from the others, so they ride along without deciding anything.
+    """
+    return F.expr(f"struct({', '.join([*_nulls_last(columns), *carried])})")
 
 
 def newest_first(day: str, columns: Sequence[str]) -> Column:
@@ -40,10 +43,12 @@ def deciding_columns(order: Sequence[str], wanted: Collection[str]) -> list[str]
     return list(order[:count])
 
 
-def smallest_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the ``columns`` of the row that comes first in ``row_order``."""
-    chosen = rows.groupBy(*keys).agg(F.min(row_order(columns)).alias("_row"))
-    return chosen.selectExpr(*keys, *fields_of("_row", columns))
+def smallest_rows(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, the ``columns`` and ``carried`` columns of the row that comes first in ``row_order``."""
+    chosen = rows.groupBy(*keys).agg(F.min(row_order(columns, carried)).alias("_row"))
+    return chosen.selectExpr(*keys, *fields_of("_row", [*columns, *carried]))
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], day: str, columns: Sequence[str]) -> DataFrame:

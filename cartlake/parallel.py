@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from threading import Event
 from typing import Any, TypeVar
 
@@ -37,8 +38,10 @@ def run_each(
             raise
 
     with ThreadPoolExecutor(workers) as pool:
-        # Wrapped once per item, so that each thread gets its own copy of the job group and tags.
-        futures = [pool.submit(inheritable_thread_target(spark)(guarded), item) for item in items]
+        # Each item gets its own copy of the caller's context variables, job group and tags.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(guarded), item) for item in items
+        ]
     return [future.result() for future in futures]
 
 

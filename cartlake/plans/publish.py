@@ -13,7 +13,7 @@ from cartlake.warehouse import quality
 from cartlake.warehouse.load import load_warehouse
 from cartlake.warehouse.publication import published_as_of, refresh_warehouse_views
 from cartlake.warehouse.quality import VOLUME_THRESHOLD, CheckResult
-from cartlake.warehouse.replay import gold_and_dates
+from cartlake.warehouse.replay import temporary_gold
 from cartlake.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,11 +68,11 @@ def load_check_publish(
     and the items and revenue that the product view shows as of that date. The last three are null
     while nothing has been published. The warehouse is kept in ``store_dir``.
     """
-    gold_dir, dates = gold_and_dates(Extracts(spark, data_dir))
     warehouse_dir = store_dir or scratch_folder(spark, "warehouse")
     report = []
-    for day in dates:
-        results = load_and_publish(spark, gold_dir, warehouse_dir, day, volume_threshold)
-        failed = ",".join(map(str, quality.failed_numbers(results)))
-        report.append((day, failed, *_published_totals(Warehouse(spark, warehouse_dir))))
+    with temporary_gold(Extracts(spark, data_dir)) as (gold_dir, dates):
+        for day in dates:
+            results = load_and_publish(spark, gold_dir, warehouse_dir, day, volume_threshold)
+            failed = ",".join(map(str, quality.failed_numbers(results)))
+            report.append((day, failed, *_published_totals(Warehouse(spark, warehouse_dir))))
     return report_frame(spark, report, REPORT_SCHEMA)

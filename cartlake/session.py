@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot key even where the step after the join then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from that split.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A run over several dates repeats a few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs more than planning a daily batch.

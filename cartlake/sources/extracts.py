@@ -3,19 +3,23 @@
 Each table holds the delivered text of all batches and the ``ingestion_date`` of every row. The
 table ``raw_csv_upload.parquet`` holds whole CSV files that a storefront dropped off. A table is a
 single file or a folder of files.
+
+A bronze folder holds the same text by date, so it can be read as an archive too. Every report thus
+also runs on what the daily job has ingested.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH, ENTITIES
 from cartlake.frames import empty_frame, union_all
 from cartlake.operators.survivors import deciding_columns, latest_rows
 from cartlake.sources import files
+from cartlake.sources.slices import SLICE, DatedTable
 
 UPLOADS = "csv_upload"
 UPLOAD_SCHEMA = f"file_path string, entity string, content string, {BATCH} date"
@@ -31,27 +35,34 @@ def typed(entity: str, text_rows: DataFrame) -> DataFrame:
     return text_rows.selectExpr(BATCH, *columns)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Extracts:
-    """A folder of extracts. Entities outside ``entities`` are never opened and count as empty."""
+    """A folder of extracts, or the part of it whose ``batches`` meet a condition.
+
+    Entities outside ``entities`` are never opened and count as empty.
+    """
 
     spark: SparkSession
     folder: str
     entities: Collection[str] = tuple(ENTITIES)
-    cutoff: date | None = None
+    batches: Column | None = None
     # Each table is listed once, so that all steps of a job see the same files.
-    _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def before(self, day: date) -> "Extracts":
         """The archive as it stood before the batch of ``day`` arrived."""
-        return replace(self, cutoff=day)
+        return replace(self, batches=F.col(BATCH) < day)
+
+    def of_date(self, day: date) -> "Extracts":
+        """The batch of ``day`` alone."""
+        return replace(self, batches=F.col(BATCH) == day)
 
     def text(self, entity: str) -> DataFrame:
         """An entity's rows as delivered, with their ``ingestion_date``."""
         if entity not in self.entities:
             return empty_frame(self.spark, _schema(entity))
         rows = self._scan(entity)
-        return rows.where(F.col(BATCH) < self.cutoff) if self.cutoff else rows
+        return rows if self.batches is None else rows.where(self.batches)
 
     def typed(self, entity: str) -> DataFrame:
         """An entity's rows with numbers and times read from their text, null where that fails."""
@@ -74,20 +85,34 @@ class Extracts:
 
     def stream(self, table: str, files_per_increment: int | None = None) -> DataFrame:
         """An entity's text rows, or the uploads, as a stream of the files that the table gains."""
-        reader = self.spark.readStream.schema(_schema(table))
+        reader = self.spark.readStream
         if files_per_increment:
             reader = reader.option("maxFilesPerTrigger", files_per_increment)
+        if bronze := self._in_bronze(table):
+            reader = reader.schema(f"{ENTITIES[table].text_schema}, {SLICE} date")
+            return reader.parquet(files.literal(bronze.folder)).withColumnRenamed(SLICE, BATCH)
         pattern = files.literal(self._path(table))
         if files.is_file(self.spark, self._path(table)):
             # A file source watches a folder or a pattern, so a lone file is named by a pattern.
             pattern = pattern.removesuffix("parquet") + "{parquet}"
-        return reader.parquet(pattern)
+        return reader.schema(_schema(table)).parquet(pattern)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/raw_{table}.parquet"
 
+    def _in_bronze(self, table: str) -> DatedTable | None:
+        """An entity's bronze table, if this is a bronze folder."""
+        if table == UPLOADS or files.exists(self.spark, self._path(table)):
+            return None
+        is_bronze = not ENTITIES.keys().isdisjoint(files.list_folders(self.spark, self.folder))
+        return DatedTable(self.spark, f"{self.folder}/{table}") if is_bronze else None
+
+    def _open(self, table: str) -> DataFrame:
+        if bronze := self._in_bronze(table):
+            return bronze.read(ENTITIES[table].text_schema).withColumnRenamed(SLICE, BATCH)
+        return self.spark.read.schema(_schema(table)).parquet(files.literal(self._path(table)))
+
     def _scan(self, table: str) -> DataFrame:
         if table not in self._scans:
-            reader = self.spark.read.schema(_schema(table))
-            self._scans.setdefault(table, reader.parquet(files.literal(self._path(table))))
+            self._scans.setdefault(table, self._open(table))
         return self._scans[table]

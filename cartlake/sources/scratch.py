@@ -1,13 +1,14 @@
 """Working space in the shared folder named by ``spark.checkpoint.dir``.
 
 What a job keeps there survives the loss of any executor. Each application writes below a folder
-of its own, ``cartlake-<application id>``. Tables that only one step needs are removed after it.
-Those that a returned DataFrame still reads stay, and can be expired once the application has ended.
+of its own, ``cartlake-<application id>``. Tables written inside a ``temporary_scratch`` block are
+removed after it. The others stay, because a returned DataFrame may still read them, and can be
+expired once the application has ended.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 
@@ -17,6 +18,9 @@ from cartlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder of the innermost temporary_scratch block.
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 @cache
 def _local_fallback() -> TemporaryDirectory:
@@ -33,28 +37,44 @@ def _application_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/cartlake-{context.applicationId}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet and every executor can reach."""
-    return f"{_application_folder(spark)}/{files.unique_name(purpose)}"
+def _parent_folder(spark: SparkSession) -> str:
+    return _temporary_folder.get() or _application_folder(spark)
 
 
-def _write_and_read(rows: DataFrame, folder: str, partitioned_by: str | None = None) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=partitioned_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a block in a new folder, which is removed after the block.
 
+    This is for steps that recur, such as a load or a stream's increment. Their results must be
+    stored elsewhere, or collected, before the block ends.
+    """
+    with files.temporary_folder(spark, _parent_folder(spark), "step") as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing has used yet and every executor can reach."""
+    return f"{_parent_folder(spark)}/{files.unique_name(purpose)}"
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+
+def materialize(rows: DataFrame, purpose: str, partitioned_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     This cuts the lineage, and later plans get column pruning and the table's true size.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, partitionBy=partitioned_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
 
 
 def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have the next write of ``rows`` take the named aggregates on its way.
 
-    Call it last before writing: only in that stage is a task that runs again not counted twice.
+    No shuffle may follow: only in the writing stage is a task that runs again not counted twice.
     """
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
@@ -65,20 +85,3 @@ def materialize_measured(rows: DataFrame, purpose: str, /, **measures: Column) -
     """Like ``materialize``, and take the named aggregates in the same pass."""
     rows, observation = observed(rows, **measures)
     return materialize(rows, purpose), observation.get
-
-
-@dataclass(frozen=True)
-class Workspace:
-    """Holds the scratch tables of one step. They cannot be read after its ``workspace`` block."""
-
-    folder: str
-
-    def materialize(self, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
-        return _write_and_read(rows, f"{self.folder}/{files.unique_name('table')}", partitioned_by)
-
-
-@contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
-    """Scratch space for a step that recurs, such as a load or a stream's increment."""
-    with files.temporary_folder(spark, _application_folder(spark), purpose) as folder:
-        yield Workspace(folder)

@@ -11,7 +11,7 @@ from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.operators.survivors import fields_of, newest_first
 from cartlake.parallel import run_each, run_together
 from cartlake.sources.extracts import Extracts, typed
-from cartlake.sources.scratch import materialize, scratch_folder, workspace
+from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.versions import TableSet
 from cartlake.streaming.increments import drain, fold_in, table_writer
 from cartlake.tables import FACT
@@ -63,14 +63,13 @@ def fact_writer(items: DataFrame, at_rest: Extracts, folder: str) -> DataStreamW
 
     def merge_items(tables: TableSet, increment: DataFrame) -> None:
         keyed = with_key_if_known(with_key_if_known(increment, products, "product"), sellers, "seller")
-        with workspace(tables.spark, "items") as scratch:
-            keyed = scratch.materialize(keyed)
-            refused = refused_rows(lookup(keyed, headers, ORDER_IN_BATCH, "inner"))
-            run_together(
-                tables.spark,
-                lambda: _merge_accepted(tables, keyed, headers),
-                lambda: tables.append(FACT_REJECTS, refused),
-            )
+        keyed = materialize(keyed, "items")
+        refused = refused_rows(lookup(keyed, headers, ORDER_IN_BATCH, "inner"))
+        run_together(
+            tables.spark,
+            lambda: _merge_accepted(tables, keyed, headers),
+            lambda: tables.append(FACT_REJECTS, refused),
+        )
 
     return table_writer(sellable(typed("order_item", items)), folder, FACT_TABLES, merge_items)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.operators.joins import lookup
+from cartlake.sources.scratch import temporary_scratch
 from cartlake.sources.versions import TableSet
 
 Update = Callable[[TableSet, DataFrame], None]
@@ -27,6 +28,7 @@ def table_writer(
     """A writer that calls ``update`` with the tables in ``folder`` and each increment of ``stream``.
 
     Spark cannot prune an increment's columns afterwards, so the stream should have only those needed.
+    Scratch tables that ``update`` writes are removed after it.
     """
     declared = TableSet(stream.sparkSession, folder)
     if not all(name in declared for name in schemas):
@@ -37,7 +39,8 @@ def table_writer(
     def update_once(increment: DataFrame, number: int) -> None:
         tables = TableSet(increment.sparkSession, folder)
         if number > tables.notes.get("increment", -1):
-            update(tables, increment)
+            with temporary_scratch(tables.spark):
+                update(tables, increment)
             tables.notes["increment"] = number
             tables.commit()
 

@@ -15,7 +15,7 @@ from cartlake.frames import union_all
 from cartlake.functions.dates import from_wall_seconds, wall_seconds
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts, typed
-from cartlake.sources.scratch import materialize, scratch_folder, workspace
+from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.versions import TableSet
 from cartlake.streaming.increments import add_unseen, drain, replace_groups, table_writer
 
@@ -77,11 +77,10 @@ def session_writer(orders: DataFrame, at_rest: Extracts, folder: str) -> DataStr
         events = lookup(increment, persons, "customer_id", "inner").select(PERSON, "order_id", "second")
         fresh = add_unseen(tables, "events", events)
         stored = tables.matching("sessions", fresh.select(PERSON))
-        with workspace(tables.spark, "sessions") as scratch:
-            pieces = scratch.materialize(_changed_pieces(stored, fresh))
-            superseded = pieces.where("NOT is_fresh").select(PERSON, "opens")
-            sessions = _counted_sessions(pieces, tables["events"])
-            replace_groups(tables, "sessions", superseded, sessions, age="day")
+        pieces = materialize(_changed_pieces(stored, fresh), "pieces")
+        superseded = pieces.where("NOT is_fresh").select(PERSON, "opens")
+        sessions = _counted_sessions(pieces, tables["events"])
+        replace_groups(tables, "sessions", superseded, sessions, age="day")
 
     second = wall_seconds(PURCHASED).alias("second")
     purchases = typed("order", orders).select("customer_id", "order_id", second).dropna()

@@ -13,7 +13,7 @@ from cartlake.functions.exact import with_plain_numbers
 from cartlake.operators.survivors import latest_rows, newest_first
 from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts, typed
-from cartlake.sources.scratch import materialize, scratch_folder, workspace
+from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.versions import TableSet
 from cartlake.streaming.increments import drain, replace_groups, table_writer
 
@@ -63,14 +63,13 @@ def _corrections(tables: TableSet, ledger: Ledger, offered: DataFrame) -> DataFr
 
 def _post(tables: TableSet, ledger: Ledger, offered: DataFrame, adjust: Callable[[DataFrame], None]) -> None:
     """Enter rows with distinct keys into a ledger, and have ``adjust`` apply the signed corrections."""
-    with workspace(tables.spark, ledger.name) as scratch:
-        corrections = scratch.materialize(_corrections(tables, ledger, offered))
-        winners = corrections.where("sign = 1").drop("sign")
-        run_together(
-            tables.spark,
-            lambda: replace_groups(tables, ledger.name, winners.select(ledger.key), winners, ledger.age),
-            lambda: adjust(corrections),
-        )
+    corrections = materialize(_corrections(tables, ledger, offered), "corrections")
+    winners = corrections.where("sign = 1").drop("sign")
+    run_together(
+        tables.spark,
+        lambda: replace_groups(tables, ledger.name, winners.select(ledger.key), winners, ledger.age),
+        lambda: adjust(corrections),
+    )
 
 
 def _add_to_totals(tables: TableSet, name: str, key: list[str], changes: DataFrame, count: str) -> None:

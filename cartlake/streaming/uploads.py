@@ -9,7 +9,7 @@ from cartlake.frames import union_all
 from cartlake.layers.uploads import OK, entity_records, judge_files, read_records, refused_files
 from cartlake.parallel import run_each
 from cartlake.sources.extracts import UPLOADS, Extracts
-from cartlake.sources.scratch import scratch_folder, workspace
+from cartlake.sources.scratch import materialize, scratch_folder, temporary_scratch
 from cartlake.sources.slices import SLICE, DatedTable
 from cartlake.streaming.increments import drain
 
@@ -26,8 +26,8 @@ def upload_writer(uploads: DataFrame, bronze_dir: str) -> DataStreamWriter:
 
     def ingest(increment: DataFrame, number: int) -> None:
         spark, judged = increment.sparkSession, judge_files(increment)
-        with workspace(spark, "uploads") as scratch:
-            records = scratch.materialize(read_records(judged), partitioned_by="entity")
+        with temporary_scratch(spark):
+            records = materialize(read_records(judged), "records", partitioned_by="entity")
             outputs = {name: entity_records(records, entity) for name, entity in ENTITIES.items()}
             outputs[LOADED_FILES] = judged.where(F.col("status") == OK).select("file_path", "entity", BATCH)
             outputs[REFUSED_FILES] = refused_files(judged)

@@ -11,7 +11,7 @@ from cartlake.layers.gold import read_gold
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.versions import TableSet
 from cartlake.tables import DIM_SELLER
-from cartlake.warehouse.replay import gold_and_dates, open_warehouse
+from cartlake.warehouse.replay import open_warehouse, temporary_gold
 
 HISTORY = "seller_address_history"
 HISTORY_SCHEMA = f"""seller_id string, version int, {ZIP} string, valid_from date, valid_to date,
@@ -65,8 +65,9 @@ def seller_address_history(spark: SparkSession, data_dir: str, store_dir: str |
     missing from a batch ends nothing. ``valid_to`` is exclusive, and null for the current version.
     The history table is kept in ``store_dir``.
     """
-    gold_dir, dates = gold_and_dates(Extracts(spark, data_dir, ["seller"]), only=DIM_SELLER.name)
-    sellers, warehouse = read_gold(spark, gold_dir, DIM_SELLER.name), open_warehouse(spark, store_dir)
-    for day in dates:
-        merge_addresses(warehouse, sellers.where(F.col(BATCH) == day), day)
+    warehouse = open_warehouse(spark, store_dir)
+    with temporary_gold(Extracts(spark, data_dir, ["seller"]), only=DIM_SELLER.name) as (gold_dir, dates):
+        sellers = read_gold(spark, gold_dir, DIM_SELLER.name)
+        for day in dates:
+            merge_addresses(warehouse, sellers.where(F.col(BATCH) == day), day)
     return address_history(warehouse)

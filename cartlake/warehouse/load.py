@@ -17,7 +17,7 @@ from cartlake.layers.gold import read_gold
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.operators.survivors import smallest_rows
 from cartlake.parallel import run_each, run_together
-from cartlake.sources.scratch import workspace
+from cartlake.sources.scratch import materialize, observed, temporary_scratch
 from cartlake.sources.slices import as_date
 from cartlake.tables import DIMENSIONS, FACT, Table
 from cartlake.warehouse.store import Changes, Warehouse
@@ -34,6 +34,8 @@ REFUSALS = {
 IS_REFUSED = " OR ".join(REFUSALS.values())
 IS_ACCEPTED = f"NOT ({IS_REFUSED})"
 
+_RESOLVED_KEYS = [link.column for link in FACT.resolved_links]
+
 
 class LoadResult(NamedTuple):
     """What a load did to one table. Repeated fact keys count once, except in ``input_rows``."""
@@ -62,9 +64,13 @@ def load_warehouse(
     day, warehouse = as_date(day), Warehouse(spark, warehouse_dir)
     results = load_dates(warehouse, gold_dir, [day], overwrite)[day]
     warehouse.commit()
+    log_results(day, results)
+    return results
+
+
+def log_results(day: date, results: Sequence[LoadResult]) -> None:
     for result in results:
         log.info("loaded %s: %s", day, result)
-    return results
 
 
 def load_dates(
@@ -72,21 +78,31 @@ def load_dates(
 ) -> dict[date, list[LoadResult]]:
     """Upsert the gold snapshots of ``days`` one after another, oldest first. The caller commits.
 
-    The dimensions do not depend on each other and go side by side. Each date's fact rows see them
-    only as they stood on that date, so catching up on several dates equals loading them singly.
+    Each date's fact rows see the dimensions only as they stood on that date, so catching up on
+    several dates equals loading them singly, while their keys are resolved in one pass.
     """
-    spark, days = warehouse.spark, sorted(days)
+    days = sorted(days)
+    results = load_dimensions(warehouse, gold_dir, days)
+    gold = read_gold(warehouse.spark, gold_dir, FACT.name).where(F.col(BATCH).isin(days))
+    with temporary_scratch(warehouse.spark):
+        keyed = warehouse.resolve_keys(loaded_on_batch_date(gold))
+        resolved = materialize(keyed, "resolved", partitioned_by=BATCH if len(days) > 1 else None)
+        for day in days:
+            results[day].append(load_fact(warehouse, resolved.where(F.col(BATCH) == day), day, overwrite))
+    return results
+
+
+def load_dimensions(
+    warehouse: Warehouse, gold_dir: str, days: Sequence[date]
+) -> dict[date, list[LoadResult]]:
+    """Upsert the dimensions of ``days`` in that order. The five are independent and go side by side."""
 
     def load_in_turn(table: Table) -> list[LoadResult]:
-        gold = read_gold(spark, gold_dir, table.name)
+        gold = read_gold(warehouse.spark, gold_dir, table.name)
         return [load_dimension(warehouse, table, gold.where(F.col(BATCH) == day)) for day in days]
 
     warehouse.create_tables()
-    per_table = run_each(spark, load_in_turn, DIMENSIONS)
-    with workspace(spark, "load") as scratch:
-        gold = read_gold(spark, gold_dir, FACT.name).where(F.col(BATCH).isin(days))
-        resolved = scratch.materialize(warehouse.resolve_keys(gold), partitioned_by=BATCH)
-        per_table.append([_load_fact(warehouse, resolved, day, overwrite) for day in days])
+    per_table = run_each(warehouse.spark, load_in_turn, DIMENSIONS)
     return {day: list(results) for day, results in zip(days, zip(*per_table))}
 
 
@@ -96,25 +112,24 @@ def load_dimension(warehouse: Warehouse, table: Table, batch: DataFrame) -> Load
     return LoadResult(table.name, sum(changes), 0, *changes, warehouse.row_count(table))
 
 
-def _load_fact(
+def load_fact(
     warehouse: Warehouse, resolved: DataFrame, day: date, overwrite: Sequence[str] | None
 ) -> LoadResult:
-    """Upsert one date's fact rows whose keys resolved, and quarantine the others."""
-    batch = resolved.where(F.col(BATCH) == day)
+    """Upsert the fact rows whose keys resolved, and make the others of ``day`` that date's quarantine."""
 
     def upsert() -> Changes:
-        if batch.isEmpty():
+        if resolved.isEmpty():
             return _skipped(FACT)
-        return warehouse.upsert(FACT, loaded_on_batch_date(accepted_rows(batch)), overwrite)
+        return warehouse.upsert(FACT, _accepted_rows(resolved), overwrite)
 
-    def count() -> tuple[int, int]:
-        return batch.selectExpr("count(*)", f"count_if({IS_REFUSED})").first()
+    def quarantine() -> dict[str, int]:
+        of_day = resolved.where(F.col(BATCH) == day).select(*FACT.columns, *_RESOLVED_KEYS)
+        counted, counts = observed(of_day, rows=F.count("*"), refused=F.expr(f"count_if({IS_REFUSED})"))
+        warehouse.rejects.replace_slice(day, refused_rows(counted))
+        return counts.get
 
-    def quarantine() -> None:
-        warehouse.rejects.replace_slice(day, refused_rows(batch).drop(BATCH))
-
-    changes, (input_rows, rejected), _ = run_together(warehouse.spark, upsert, count, quarantine)
-    return LoadResult(FACT.name, input_rows, rejected, *changes, warehouse.row_count(FACT))
+    changes, counts = run_together(warehouse.spark, upsert, quarantine)
+    return LoadResult(FACT.name, counts["rows"], counts["refused"], *changes, warehouse.row_count(FACT))
 
 
 def _skipped(table: Table) -> Changes:
@@ -127,14 +142,17 @@ def loaded_on_batch_date(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{BATCH} AS {FIRST_LOADED}", f"{BATCH} AS {LAST_LOADED}")
 
 
-def accepted_rows(resolved: DataFrame) -> DataFrame:
-    """Of each item's rows whose keys resolved, the earliest batch's smallest in gold's column order."""
-    deciding = [BATCH, *(name for name in FACT.columns if name not in FACT.key)]
-    keys = [link.column for link in FACT.resolved_links]
-    return smallest_rows(resolved.where(IS_ACCEPTED), FACT.key, deciding + keys)
+def _accepted_rows(resolved: DataFrame) -> DataFrame:
+    """Of each item's rows whose keys resolved, the smallest in gold's column order.
+
+    Rows that are only being retried have no ``last_loaded``. They come last, oldest batch first.
+    """
+    deciding = [LAST_LOADED, BATCH, *(name for name in FACT.columns if name not in FACT.key)]
+    accepted = resolved.where(IS_ACCEPTED)
+    return smallest_rows(accepted, FACT.key, deciding, carried=[FIRST_LOADED, *_RESOLVED_KEYS])
 
 
 def refused_rows(resolved: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, with a flag for each reason instead of their keys."""
-    flagged = resolved.where(IS_REFUSED).withColumns({name: F.expr(rule) for name, rule in REFUSALS.items()})
-    return flagged.drop(*(link.column for link in FACT.resolved_links))
+    flags = {name: F.expr(rule) for name, rule in REFUSALS.items()}
+    return resolved.where(IS_REFUSED).withColumns(flags).drop(*_RESOLVED_KEYS)

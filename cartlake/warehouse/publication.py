@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartlake.frames import report_frame, union_all
 from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import scratch_folder
+from cartlake.sources.scratch import scratch_folder, temporary_scratch
 from cartlake.warehouse import views
 from cartlake.warehouse.history import REPORT_DATE, backfill_warehouse
 from cartlake.warehouse.store import Warehouse
@@ -44,7 +44,8 @@ def refresh_warehouse_views(spark: SparkSession, warehouse_dir: str, as_of: date
         "vw_product_performance": views.revenue_by_category,
         "vw_customer_rfm": lambda star: views.rfm_scores(star, as_of),
     }
-    run_each(spark, lambda name: warehouse.replace(name, rules[name](warehouse)), VIEWS)
+    with temporary_scratch(spark):
+        run_each(spark, lambda name: warehouse.replace(name, rules[name](warehouse)), VIEWS)
     warehouse.notes["views.as_of"] = as_of.isoformat()
     warehouse.commit()
     register_views(warehouse)

@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH
 from cartlake.frames import union_all
-from cartlake.operators.joins import lookup
+from cartlake.layers.gold import read_gold
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import observed, workspace
+from cartlake.sources.scratch import materialize, temporary_scratch
 from cartlake.sources.slices import as_date
 from cartlake.tables import FACT
+from cartlake.warehouse import load
 from cartlake.warehouse.history import SALES
-from cartlake.warehouse.load import IS_ACCEPTED, IS_REFUSED, LoadResult, accepted_rows, load_dates
-from cartlake.warehouse.replay import gold_and_dates, open_warehouse
+from cartlake.warehouse.load import IS_ACCEPTED, IS_REFUSED, LoadResult
+from cartlake.warehouse.replay import open_warehouse, temporary_gold
 from cartlake.warehouse.store import Warehouse
 
 WAITING = "fact_order_waiting"
 RELEASED = "fact_order_released"
-RELEASED_SCHEMA = "order_id string, order_item_id bigint, refused_on date, ready_on date, inserted boolean"
+RELEASED_SCHEMA = "order_id string, order_item_id bigint, refused_on date, ready_on date"
 
 
 def load_with_recovery(
@@ -34,16 +35,13 @@ def load_with_recovery(
 ) -> list[LoadResult]:
     """Load one date as usual, retry the rows that were waiting, and hold this date's refusals.
 
-    All three are one commit. A waiting row is only ever inserted: it is older than any delivery
-    that got through, so it never overwrites a loaded item.
+    All three are one commit. A waiting row is only ever inserted and never overwrites a loaded item.
+    A recovered item has no ``last_loaded`` until an ordinary delivery of it is accepted.
     """
     day, warehouse = as_date(day), Warehouse(spark, warehouse_dir)
-    _create_tables(warehouse)
-    results = load_dates(warehouse, gold_dir, [day], overwrite)[day]
-    refused = warehouse.rejects.read_slice(day, FACT.gold_schema).withColumn(BATCH, F.lit(day))
-    # No later delivery can mend an unreadable item id, so such rows do not wait.
-    _retry_and_hold(warehouse, refused.dropna(subset="order_item_id"), day)
+    results = _load_dates(warehouse, gold_dir, [day], overwrite)[day]
     warehouse.commit()
+    load.log_results(day, results)
     return results
 
 
@@ -53,38 +51,38 @@ def _create_tables(warehouse: Warehouse) -> None:
     warehouse.create(RELEASED, RELEASED_SCHEMA)
 
 
-def _retry_and_hold(warehouse: Warehouse, newly_refused: DataFrame, day: date) -> None:
-    """Release the waiting rows whose keys resolve by ``day``, and let the new refusals join the rest."""
-    if not warehouse.data_files(WAITING):
-        warehouse.replace(WAITING, newly_refused)
-        return
-    with workspace(warehouse.spark, "retry") as scratch:
-        rows, observation = observed(_retried(warehouse, day), ready=F.expr(f"count_if({IS_ACCEPTED})"))
-        retried = scratch.materialize(rows)
-        ready, unready = retried.where(IS_ACCEPTED), retried.where(IS_REFUSED)
-
-        def hold() -> None:
-            warehouse.replace(WAITING, unready.select(*newly_refused.columns).union(newly_refused))
-
-        def insert() -> None:
-            dates = {FIRST_LOADED: F.lit(day), LAST_LOADED: F.lit(day)}
-            warehouse.insert(FACT, accepted_rows(ready.where("is_loaded IS NULL")).withColumns(dates))
-
-        def record() -> None:
-            outcome = (f"{BATCH} AS refused_on", "retried_on AS ready_on", "is_loaded IS NULL AS inserted")
-            warehouse.append(RELEASED, ready.selectExpr(*FACT.key, *outcome))
-
-        steps = [hold, insert, record] if observation.get["ready"] else [hold]
-        run_together(warehouse.spark, *steps)
+def _load_dates(
+    warehouse: Warehouse, gold_dir: str, days: Sequence[date], overwrite: Sequence[str] | None = None
+) -> dict[date, list[LoadResult]]:
+    _create_tables(warehouse)
+    results = load.load_dimensions(warehouse, gold_dir, days)
+    gold = read_gold(warehouse.spark, gold_dir, FACT.name)
+    for day in days:
+        with temporary_scratch(warehouse.spark):
+            results[day].append(_load_and_retry(warehouse, gold, day, overwrite))
+    return results
 
 
-def _retried(warehouse: Warehouse, day: date) -> DataFrame:
-    """The waiting rows with their keys as of ``day``, and ``is_loaded`` where the fact has their item."""
-    # Rows of this very date are left out, so that running a date again does not hold them twice.
-    waiting = warehouse[WAITING].where(F.col(BATCH) != day).withColumn("retried_on", F.lit(day))
-    loaded = warehouse.matching(FACT.name, waiting.select(*FACT.key))
-    resolved = warehouse.resolve_keys(waiting, as_of="retried_on")
-    return lookup(resolved, loaded.selectExpr(*FACT.key, "true AS is_loaded"), FACT.key)
+def _load_and_retry(
+    warehouse: Warehouse, gold: DataFrame, day: date, overwrite: Sequence[str] | None
+) -> LoadResult:
+    """Offer a date's fact rows and the waiting ones in a single merge, and store what still has to wait."""
+    is_of_day = F.col(BATCH) == day
+    # Waiting rows of this very date are left out, so that running a date again does not hold them twice.
+    retried = warehouse[WAITING].where(~is_of_day).withColumn(FIRST_LOADED, F.lit(day))
+    offered = union_all([load.loaded_on_batch_date(gold.where(is_of_day)), retried])
+    resolved = materialize(warehouse.resolve_keys(offered, as_of=FIRST_LOADED), "resolved")
+    # No later delivery can mend an unreadable item id, so such rows do not wait.
+    held = resolved.where(IS_REFUSED).dropna(subset="order_item_id").select(BATCH, *FACT.columns)
+    released = resolved.where(IS_ACCEPTED).where(~is_of_day)
+    dates = (f"{BATCH} AS refused_on", f"{FIRST_LOADED} AS ready_on")
+    result, _, _ = run_together(
+        warehouse.spark,
+        lambda: load.load_fact(warehouse, resolved, day, overwrite),
+        lambda: warehouse.replace(WAITING, held),
+        lambda: warehouse.append(RELEASED, released.selectExpr(*FACT.key, *dates)),
+    )
+    return result
 
 
 def recovery_report(warehouse: Warehouse) -> DataFrame:
@@ -94,20 +92,16 @@ def recovery_report(warehouse: Warehouse) -> DataFrame:
     items = (
         union_all([warehouse[RELEASED], still_waiting])
         .groupBy(*FACT.key)
-        .agg(
-            F.min("refused_on").alias("first_refused"),
-            F.min("ready_on").alias("ready_on"),
-            F.expr("min(IF(inserted, ready_on, NULL)) AS inserted_on"),
-        )
+        .agg(F.min("refused_on").alias("first_refused"), F.min("ready_on").alias("ready_on"))
     )
-    return items.join(warehouse.fact(*FACT.key, LAST_LOADED), list(FACT.key), "left").selectExpr(
+    return items.join(warehouse[FACT.name], list(FACT.key), "left").selectExpr(
         *FACT.key,
         "first_refused",
         "ready_on",
         "datediff(ready_on, first_refused) AS wait_days",
-        f"""CASE WHEN {LAST_LOADED} IS NULL THEN 'waiting'
-                 WHEN {LAST_LOADED} = inserted_on THEN 'recovered'
-                 ELSE 'loaded_anyway' END AS outcome""",
+        f"""CASE WHEN {LAST_LOADED} IS NOT NULL THEN 'loaded_anyway'
+                 WHEN {FIRST_LOADED} IS NOT NULL THEN 'recovered'
+                 ELSE 'waiting' END AS outcome""",
     )
 
 
@@ -120,8 +114,8 @@ def warehouse_late_item_recovery(
     it at any time, 'recovered' if only the retry brought it in, and otherwise 'waiting'. Only the
     five sales entities are loaded into the warehouse in ``store_dir``.
     """
-    gold_dir, dates = gold_and_dates(Extracts(spark, data_dir, SALES))
-    warehouse_dir = open_warehouse(spark, store_dir).folder
-    for day in dates:
-        load_with_recovery(spark, gold_dir, warehouse_dir, day)
-    return recovery_report(Warehouse(spark, warehouse_dir))
+    warehouse = open_warehouse(spark, store_dir)
+    with temporary_gold(Extracts(spark, data_dir, SALES)) as (gold_dir, dates):
+        _load_dates(warehouse, gold_dir, dates)
+    warehouse.commit()
+    return recovery_report(warehouse)

@@ -3,6 +3,8 @@
 Each query keeps its warehouse in ``store_dir``, by default a new scratch folder.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from cartlake.layers.gold import gold_of_all_dates, read_gold
 from cartlake.operators.joins import lookup
 from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import scratch_folder
+from cartlake.sources.scratch import scratch_folder, temporary_scratch
 from cartlake.tables import CREATED_AT, FACT, TABLES
 from cartlake.warehouse.history import History
 from cartlake.warehouse.load import REFUSALS, LoadResult, load_dates, load_dimension
@@ -41,15 +43,19 @@ def open_warehouse(spark: SparkSession, store_dir: str | None) -> Warehouse:
     return warehouse
 
 
-def gold_and_dates(extracts: Extracts, only: str | None = None) -> tuple[str, list[date]]:
+@contextmanager
+def temporary_gold(extracts: Extracts, only: str | None = None) -> Iterator[tuple[str, list[date]]]:
     """What a replay works from: a folder with the gold of all dates, and those dates, oldest first."""
-    gold_dir, dates = run_together(extracts.spark, lambda: gold_of_all_dates(extracts, only), extracts.dates)
-    return gold_dir, dates
+    spark = extracts.spark
+    with temporary_scratch(spark):
+        gold_dir, dates = run_together(spark, lambda: gold_of_all_dates(extracts, only), extracts.dates)
+        yield gold_dir, dates
 
 
 def load_archive(extracts: Extracts, warehouse: Warehouse) -> dict[date, list[LoadResult]]:
     """Upsert every batch of an archive, oldest first, and commit."""
-    results = load_dates(warehouse, *gold_and_dates(extracts))
+    with temporary_gold(extracts) as (gold_dir, dates):
+        results = load_dates(warehouse, gold_dir, dates)
     warehouse.commit()
     return results
 
@@ -102,11 +108,12 @@ def warehouse_fact_rejects(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def _replay_dimension(name: str, spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
-    gold_dir, dates = gold_and_dates(Extracts(spark, data_dir, DIMENSION_SOURCES[name]), only=name)
-    gold, warehouse = read_gold(spark, gold_dir, name), open_warehouse(spark, store_dir)
-    for day in dates:
-        load_dimension(warehouse, TABLES[name], gold.where(F.col(BATCH) == day))
-        warehouse.commit()
+    warehouse = open_warehouse(spark, store_dir)
+    with temporary_gold(Extracts(spark, data_dir, DIMENSION_SOURCES[name]), only=name) as (gold_dir, dates):
+        gold = read_gold(spark, gold_dir, name)
+        for day in dates:
+            load_dimension(warehouse, TABLES[name], gold.where(F.col(BATCH) == day))
+            warehouse.commit()
     return warehouse[name].drop(CREATED_AT)
 
 

@@ -10,12 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.layers.gold import gold_of_all_dates
 from cartlake.operators.merge import LAST_LOADED
+from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts
+from cartlake.sources.scratch import scratch_folder, temporary_scratch
 from cartlake.tables import FACT
 from cartlake.warehouse.audit import audit_states
+from cartlake.warehouse.history import REPORT_DATE, backfill_warehouse
 from cartlake.warehouse.load import load_dates, load_warehouse
-from cartlake.warehouse.replay import gold_and_dates, open_warehouse
 from cartlake.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,16 +58,19 @@ def warehouse_restart(spark: SparkSession, data_dir: str, store_dir: str | None
 
     Four rows, each from a fresh read of the warehouse in ``store_dir``: 'before', 'stopped',
     'restarted' and 'repeated'. The first two must agree, as must the last two, and none may show
-    duplicate keys, orphan rows or renumbered rows.
+    duplicate keys, orphan rows or renumbered rows. The folder must not hold a warehouse yet.
     """
-    gold_dir, dates = gold_and_dates(Extracts(spark, data_dir))
-    warehouse = open_warehouse(spark, store_dir)
-    load_dates(warehouse, gold_dir, dates[:-1])
-    warehouse.commit()
-    states = {"before": Warehouse(spark, warehouse.folder)}
+    extracts, folder = Extracts(spark, data_dir), store_dir or scratch_folder(spark, "warehouse")
+    newest = max(extracts.dates(), default=REPORT_DATE)
     attempts = {"stopped": abort_load, "restarted": load_warehouse, "repeated": load_warehouse}
-    for stage, load_newest in attempts.items():
-        if dates:
-            load_newest(spark, gold_dir, warehouse.folder, dates[-1])
-        states[stage] = Warehouse(spark, warehouse.folder)
+    with temporary_scratch(spark):
+        _, gold_dir = run_together(
+            spark,
+            lambda: backfill_warehouse(extracts.before(newest), folder),
+            lambda: gold_of_all_dates(extracts.of_date(newest)),
+        )
+        states = {"before": Warehouse(spark, folder)}
+        for stage, load_newest in attempts.items():
+            load_newest(spark, gold_dir, folder, newest)
+            states[stage] = Warehouse(spark, folder)
     return audit_states(spark, states)

@@ -13,7 +13,7 @@ from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.versions import TableSet
-from cartlake.warehouse.history import REPORT_DATE, History
+from cartlake.warehouse.history import REPORT_DATE, open_star
 from cartlake.warehouse.views import rfm_measures, rfm_orderings
 
 BUYER_SKETCHES = "buyer_sketches"
@@ -77,7 +77,7 @@ def approx_customer_rfm(spark: SparkSession, data_dir: str, as_of: date = REPORT
     The measures are exact. Unlike exact fifths this needs no sort, and equal values always get
     equal scores, so groups may be uneven or empty.
     """
-    measures = rfm_measures(History.of_archive(spark, data_dir), as_of).drop("last_order_date")
+    measures = rfm_measures(open_star(spark, data_dir), as_of).drop("last_order_date")
     orderings = {score: value.cast("double") for score, value in rfm_orderings().items()}
     sketches = (F.percentile_approx(value, FIFTHS, QUANTILE_ACCURACY) for value in orderings.values())
     scores = {

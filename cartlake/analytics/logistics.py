@@ -14,6 +14,8 @@ from cartlake.sources.extracts import Extracts
 BAND_KM = 250
 UNKNOWN_BAND = -1
 
+IS_TO_BE_SHIPPED = "order_status IS NULL OR order_status NOT IN ('canceled', 'unavailable')"
+
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery days and broken promises on every route from a seller's state to a customer's.
@@ -58,7 +60,7 @@ def seller_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     spans = (
         extracts.current("order", "order_status", APPROVED, CARRIED)
-        .where("order_status IS NULL OR order_status NOT IN ('canceled', 'unavailable')")
+        .where(IS_TO_BE_SHIPPED)
         .selectExpr("order_id", f"date({APPROVED}) AS opens", f"date({CARRIED}) AS closes")
         .where("opens <= coalesce(closes, opens)")
     )
@@ -74,6 +76,30 @@ def seller_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(so_far))
 
 
+def seller_deadline_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each seller hands its items to the carrier by their shipping deadline.
+
+    One row per seller and month of the deadline: the items due, those handed over on time, late or
+    not yet, and the mean hours by which the late ones missed it. Canceled and unavailable orders do
+    not count. This tells a slow seller from a slow carrier.
+    """
+    extracts = Extracts(spark, data_dir)
+    items = extracts.current("order_item", "seller_id", "shipping_limit_date").dropna()
+    orders = extracts.current("order", "order_status", CARRIED).where(IS_TO_BE_SHIPPED)
+    return (
+        lookup(items, orders, "order_id", "inner")
+        .withColumn("overrun", F.expr(f"bigint({CARRIED} - shipping_limit_date)"))
+        .groupBy("seller_id", F.trunc(F.to_date("shipping_limit_date"), "month").alias("due_month"))
+        .agg(
+            F.expr("count(*) AS items_due"),
+            F.expr("count_if(overrun <= 0) AS on_time"),
+            F.expr("count_if(overrun > 0) AS late"),
+            F.expr("count_if(overrun IS NULL) AS not_handed_over"),
+            F.expr("avg(IF(overrun > 0, overrun, NULL)) / 3600 AS avg_hours_late"),
+        )
+    )
+
+
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight charges per 250 km band of great-circle distance between seller and customer.
 

@@ -15,6 +15,7 @@ from cartlake.entities import CATEGORY
 from cartlake.frames import empty_frame
 from cartlake.operators.baskets import describe_members, neighbour_counts, repeated_pairs
 from cartlake.operators.joins import lookup
+from cartlake.operators.merge import with_fresh_keys
 from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize, materialize_measured
@@ -50,32 +51,34 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _spokes(members: DataFrame) -> DataFrame:
+def _spokes(members: DataFrame, products: DataFrame) -> DataFrame:
     """The connections between products and hubs that stand in for the links between products.
 
     Each order is a hub. Products pour their share into their hubs and take back each hub's total,
     so the links are never listed and an iteration is linear in the items. What a product thereby
-    takes back from itself is cancelled by one more hub, its own, with a negative weight.
+    takes back from itself is cancelled by one more hub, its own, with a negative number and weight.
     """
-    product = ["product_id", "link_weight"]
-    orders = members.selectExpr(*product, "false AS is_own", "order_id AS hub", "1L AS weight")
-    once_each = members.where("order_id = largest_order")
-    own = once_each.selectExpr(*product, "true AS is_own", "product_id AS hub", "-baskets AS weight")
-    return orders.union(own)
+    numbered = lookup(members, products.select("product_id", "product"), "product_id", "inner")
+    orders = numbered.selectExpr("product", "link_weight", "order_id AS hub", "1L AS weight")
+    return orders.union(products.selectExpr("product", "link_weight", "-product", "-baskets"))
 
 
 def _page_rank(members: DataFrame, iterations: int) -> DataFrame:
-    spokes, seen = materialize_measured(_spokes(members), "spokes", products=F.count_if("is_own"))
-    uniform = 1 / max(seen["products"], 1)
+    """Each product's ``score``, from described members whose orders are positive numbers."""
+    once_each = members.where("order_id = largest_order").select("product_id", "baskets", "link_weight")
+    numbered = with_fresh_keys(once_each, "product", ["product_id"], above=0)
+    products, seen = materialize_measured(numbered, "products", count=F.count("*"))
+    spokes = materialize(_spokes(members, products), "spokes")
+    uniform = 1 / max(seen["count"], 1)
     poured = F.expr("sum(score / link_weight) AS poured")
     score = ((1 - DAMPING) * uniform + DAMPING * F.expr("sum(weight * poured)")).alias("score")
-    scores = spokes.where("is_own").select("product_id", F.lit(uniform).alias("score"))
+    scores = products.select("product", F.lit(uniform).alias("score"))
     for iteration in range(1, iterations + 1):
-        hubs = lookup(spokes, scores, "product_id", "inner").groupBy("hub", "is_own").agg(poured)
-        scores = lookup(spokes, hubs, ["hub", "is_own"], "inner").groupBy("product_id").agg(score)
+        hubs = lookup(spokes, scores, "product", "inner").groupBy("hub").agg(poured)
+        scores = lookup(spokes, hubs, "hub", "inner").groupBy("product").agg(score)
         if iteration % ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores, "scores")
-    return scores
+    return scores.join(products, "product").select("product_id", "score")
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
@@ -85,8 +88,10 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int
     its number of distinct ``neighbours`` and its weighted PageRank; the scores add up to 1.
     """
     members = _basket_members(Extracts(spark, data_dir))
+    # The iterations shuffle every id forty times, so they work with numbers in place of text.
     shared = members.groupBy("order_id").count().where("count > 1")
-    linked = materialize(describe_members(lookup(members, shared, "order_id", "left_semi")), "described")
+    numbered = lookup(members, with_fresh_keys(shared, "number", ["order_id"], above=0), "order_id", "inner")
+    linked = materialize(describe_members(numbered.selectExpr("number AS order_id", "product_id")), "linked")
     return neighbour_counts(linked).join(_page_rank(linked, iterations), "product_id")
 
 

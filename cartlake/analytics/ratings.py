@@ -1,11 +1,12 @@
-"""What reviews say about sellers. Only current reviews with a score from 1 to 5 count."""
+"""What reviews say about sellers and deliveries. Only current reviews with a score from 1 to 5 count."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.analytics.subjects import shipments
-from cartlake.entities import ANSWERED, IS_VALID_SCORE, PURCHASED
+from cartlake.analytics.subjects import completed_orders, shipments
+from cartlake.entities import ANSWERED, DELIVERED, IS_VALID_SCORE, PROMISED, PURCHASED, UNHAPPY_SCORE
 from cartlake.frames import union_all
+from cartlake.functions.dates import days_between
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize, materialize_measured
@@ -20,6 +21,27 @@ def order_scores(extracts: Extracts) -> DataFrame:
     return reviews.groupBy("order_id").agg(F.avg("review_score").alias("score"))
 
 
+def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a broken delivery promise costs in review scores.
+
+    One row per number of started weeks by which delivered orders missed their promised day; 0 and
+    below are on time. It has their mean score and the share of reviewed orders that scored 2 or less.
+    """
+    extracts = Extracts(spark, data_dir)
+    weeks_late = F.ceil(days_between(PROMISED, DELIVERED) / 7).cast("int").alias("weeks_late")
+    return (
+        completed_orders(extracts)
+        .join(order_scores(extracts), "order_id", "left")
+        .groupBy(weeks_late)
+        .agg(
+            F.expr("count(*) AS order_count"),
+            F.expr("count(score) AS reviewed_orders"),
+            F.expr("avg(score) AS avg_score"),
+            F.expr(f"avg(int(score <= {UNHAPPY_SCORE})) AS unhappy_share"),
+        )
+    )
+
+
 def _timeline(ratings: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per seller and ``moment`` of a rating or purchase, with the ratings given at that moment."""
     events = union_all([ratings, purchases.select("seller_id", "moment")])

@@ -13,7 +13,7 @@ from cartlake.operators.survivors import smallest_rows
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize
 from cartlake.tables import FACT, Star
-from cartlake.warehouse.history import History
+from cartlake.warehouse.history import open_star
 from cartlake.warehouse.views import AMOUNTS, gross_revenue, with_category, with_location
 
 CUBE_AXES = ("year", "state", "category")
@@ -95,7 +95,7 @@ def order_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     The fact repeats an order's payment on all its items, and items loaded on different dates may
     disagree. The item with the largest payment, and then the lowest id, stands for the order.
     """
-    return with_plain_numbers(payments_by_month(History.of_archive(spark, data_dir)))
+    return with_plain_numbers(payments_by_month(open_star(spark, data_dir)))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     All subtotals are included and all counts are exact. ``level`` adds 4, 2 and 1 when year,
     customer state and category are summed over, which tells a subtotal from a value that is null.
     """
-    return with_plain_numbers(delivered_cube(History.of_archive(spark, data_dir)))
+    return with_plain_numbers(delivered_cube(open_star(spark, data_dir)))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
@@ -113,7 +113,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str, places: int =
     Products rank by delivered revenue without freight, then by id. ``revenue_share`` is a product's
     part of its whole category's revenue in that quarter.
     """
-    return with_plain_numbers(best_sellers(History.of_archive(spark, data_dir), places))
+    return with_plain_numbers(best_sellers(open_star(spark, data_dir), places))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import with_running_total
 from cartlake.sources.extracts import Extracts
 from cartlake.tables import Star
-from cartlake.warehouse.history import History
+from cartlake.warehouse.history import open_star
 
 
 def revenue_ranking(star: Star) -> DataFrame:
@@ -36,7 +36,7 @@ def seller_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFram
     One row per seller with a sale of any status, by revenue without freight and then by id. A seller
     is in tier 'A' while those before it hold under 80% of the revenue, in 'B' under 95%, else in 'C'.
     """
-    return with_plain_numbers(revenue_ranking(History.of_archive(spark, data_dir)))
+    return with_plain_numbers(revenue_ranking(open_star(spark, data_dir)))
 
 
 def seller_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ IS_DELIVERED = "order_status = 'delivered'"
 IS_VALID_SCORE = "review_score BETWEEN 1 AND 5"
 HAS_VALID_AMOUNTS = "price >= 0 AND freight_value >= 0"
 
+# The highest review score of an unhappy customer.
+UNHAPPY_SCORE = 2
+
 
 class MissingColumnsError(ValueError):
     """A delivery lacks columns that its entity requires."""

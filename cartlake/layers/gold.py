@@ -153,6 +153,14 @@ def gold_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return _every_batch(star.order_reviews, spark, data_dir)
 
 
+def gold_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch's orders with their customer's zip and three date keys, also those without items.
+
+    One row per delivered order row that has an order id and a customer id.
+    """
+    return _every_batch(star.located_orders, spark, data_dir)
+
+
 def gold_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch's order items with date keys, zips, and their order's payment and review.
 

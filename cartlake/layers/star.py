@@ -124,6 +124,12 @@ def with_zip(rows: DataFrame, dimension: DataFrame, party: str) -> DataFrame:
     return lookup(rows, zips, [f"{party}_id", BATCH])
 
 
+def located_orders(source: TypedSource) -> DataFrame:
+    """The order headers with their customer's zip prefix."""
+    orders = with_zip(order_headers(source), dim_customer(source), "customer")
+    return orders.select(BATCH, "order_id", "customer_id", f"customer_{ZIP}", *DATE_KEYS, "order_status")
+
+
 def fact_order(source: TypedSource) -> DataFrame:
     """One row per order row and item row of that order in the same batch.
 
@@ -132,8 +138,7 @@ def fact_order(source: TypedSource) -> DataFrame:
     """
     # Both are grouped by order, so they meet without a shuffle, and before items multiply the rows.
     per_order = order_payments(source).join(order_reviews(source), ORDER_IN_BATCH, "full")
-    orders = with_zip(order_headers(source), dim_customer(source), "customer")
-    orders = lookup(orders, per_order, ORDER_IN_BATCH)
+    orders = lookup(located_orders(source), per_order, ORDER_IN_BATCH)
     items = with_zip(sellable(source("order_item")), dim_seller(source), "seller")
     return lookup(items, orders, ORDER_IN_BATCH, "inner").select(BATCH, *FACT.columns)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.parallel import run_each
 from cartlake.sources.scratch import materialize_measured
-from cartlake.warehouse.history import REPORT_DATE, History
+from cartlake.warehouse.history import REPORT_DATE, open_star
 from cartlake.warehouse.views import rfm_measures
 
 Point = list[float]
@@ -77,5 +77,5 @@ def customer_segments(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     Frequency and spend count by their logarithms, and all three on one scale. Segment 1 spends most
     on average. People with equal measures share a segment.
     """
-    people = rfm_measures(History.of_archive(spark, data_dir), as_of).drop("last_order_date")
+    people = rfm_measures(open_star(spark, data_dir), as_of).drop("last_order_date")
     return with_plain_numbers(with_segments(people))

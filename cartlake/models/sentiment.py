@@ -10,7 +10,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import ANSWERED, IS_VALID_SCORE
+from cartlake.entities import ANSWERED, IS_VALID_SCORE, UNHAPPY_SCORE
 from cartlake.models.holdout import HOLDOUT_START, is_before
 from cartlake.models.linear import logistic
 from cartlake.models.store import ModelStore
@@ -63,7 +63,7 @@ def review_text_model(
     """
     reviews = Extracts(spark, data_dir).current("order_review", "review_score", TITLE, MESSAGE, ANSWERED)
     reviews = reviews.where(IS_VALID_SCORE).dropna(subset=[MESSAGE, ANSWERED])
-    examples = materialize(reviews.withColumn("unhappy", F.col("review_score") <= 2), "reviews")
+    examples = materialize(reviews.withColumn("unhappy", F.col("review_score") <= UNHAPPY_SCORE), "reviews")
     model_dir = store_dir or scratch_folder(spark, "sentiment-model")
     is_past = is_before(ANSWERED, holdout_start)
     train_sentiment(examples.where(is_past), model_dir)

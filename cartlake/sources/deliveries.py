@@ -1,23 +1,32 @@
 """CSV deliveries: the files of ``<raw folder>/<entity>/ingestion_date=<date>/``."""
 
 import csv
+import logging
 from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH, Entity
 from cartlake.frames import empty_frame, union_all
 from cartlake.parallel import run_each
-from cartlake.sources import files
+from cartlake.sources import files, large_csv
 from cartlake.sources.slices import PROCESSED_AT, SLICE, as_date
 
-# RFC 4180: a quote inside a field is doubled, and a quoted field may span lines.
-CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"'}
+log = logging.getLogger(__name__)
+
+# RFC 4180: a quote inside a field is doubled.
+QUOTING = {"escape": '"'}
 
 # Reading a header is one short request to the storage, so many can wait at once.
 HEADER_READERS = 32
 
+# Splitting a file over tasks costs extra passes. That pays for one that is larger than this, and
+# that also holds more than this share of its delivery, so that the other tasks would wait for it.
+LARGE_FILE_BYTES = 1 << 30
+LARGE_FILE_SHARE = 0.02
+
 Header = tuple[str, ...]
 
 
@@ -32,16 +41,21 @@ def read_delivery(spark: SparkSession, folder: str, entity: Entity) -> DataFrame
     another file orders them differently. So files are grouped by header and each layout gets a
     scan of its own. Extra columns are kept; a missing one raises ``MissingColumnsError``.
     """
-    paths = [f"{folder}/{entry.name}" for entry in files.list_files(spark, folder)]
-    headers = run_each(spark, lambda path: _read_header(spark, path), paths, HEADER_READERS)
-    layouts = defaultdict(list)
-    for path, header in zip(paths, headers):
-        if header:
-            entity.require_columns(header, path)
-            layouts[header].append(files.literal(path))
-    if not layouts:
-        return empty_frame(spark, entity.text_schema)
-    return union_all(_read_layout(spark, entity, header, group) for header, group in layouts.items())
+    sizes = {f"{folder}/{entry.name}": entry.size for entry in files.list_files(spark, folder)}
+    headers = run_each(spark, lambda path: _read_header(spark, path), sizes, HEADER_READERS)
+    large_size = max(LARGE_FILE_BYTES, LARGE_FILE_SHARE * sum(sizes.values()))
+    layouts, large_files = defaultdict(list), []
+    for path, header in zip(sizes, headers):
+        if not header:
+            continue
+        entity.require_columns(header, path)
+        if sizes[path] > large_size and path.endswith(".csv"):
+            large_files.append((header, path))
+        else:
+            layouts[header].append(path)
+    parts = [_read_files(spark, entity, header, paths) for header, paths in layouts.items()]
+    parts += run_each(spark, lambda file: _read_large_file(spark, entity, *file), large_files)
+    return union_all(parts) if parts else empty_frame(spark, entity.text_schema)
 
 
 def _read_header(spark: SparkSession, path: str) -> Header:
@@ -50,7 +64,26 @@ def _read_header(spark: SparkSession, path: str) -> Header:
         return tuple(next(filter(None, records), ()))
 
 
-def _read_layout(spark: SparkSession, entity: Entity, header: Header, paths: list[str]) -> DataFrame:
+def _field_schema(header: Header) -> str:
+    return ", ".join(f"field_{position} string" for position in range(len(header)))
+
+
+def _read_files(spark: SparkSession, entity: Entity, header: Header, paths: list[str]) -> DataFrame:
+    """Files of one layout, each read by one task, since a quoted field may span lines."""
+    reader = spark.read.schema(_field_schema(header)).options(header=True, multiLine=True, **QUOTING)
+    return _named(reader.csv(list(map(files.literal, paths))), entity, header)
+
+
+def _read_large_file(spark: SparkSession, entity: Entity, header: Header, path: str) -> DataFrame:
+    records = large_csv.data_records(spark, path)
+    if records is None:
+        log.warning("%s has stray quotes or carriage returns, so a single task has to read it", path)
+        return _read_files(spark, entity, header, [path])
+    fields = records.select(F.from_csv("text", _field_schema(header), QUOTING).alias("fields"))
+    return _named(fields.select("fields.*"), entity, header)
+
+
+def _named(fields: DataFrame, entity: Entity, header: Header) -> DataFrame:
     # Spark compares column names without case; of names that collide, the required or first one wins.
     taken = {"", PROCESSED_AT, SLICE}
     names = []
@@ -58,6 +91,4 @@ def _read_layout(spark: SparkSession, entity: Entity, header: Header, paths: lis
         if name.lower() not in taken:
             taken.add(name.lower())
             names.append(name)
-    schema = ", ".join(f"field_{position} string" for position in range(len(header)))
-    fields = spark.read.schema(schema).options(**CSV_DIALECT).csv(paths)
     return fields.selectExpr(*(f"field_{header.index(name)}" for name in names)).toDF(*names)

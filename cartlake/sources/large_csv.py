@@ -1,0 +1,75 @@
+"""Split one very large CSV file into records with many tasks, although quoted fields may span lines.
+
+Spark leaves such a file to a single task, because a block in its middle cannot tell whether it
+starts inside quotes. But in sound CSV only a line with an odd number of quotes, a toggle, enters or
+leaves a field that spans lines. So the toggles before a line tell where it stands, and counting them
+takes one number per block of the file.
+"""
+
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from cartlake.frames import report_frame
+from cartlake.functions import csv_text
+from cartlake.operators.joins import lookup
+from cartlake.sources import files
+from cartlake.sources.scratch import materialize_measured
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``text`` and ``place``, and whether it is sound if it starts outside or inside quotes."""
+
+    def is_sound(open_quotes: int) -> Column:
+        closing = F.when(F.col("toggles") + open_quotes == 1, '"\n').otherwise("\n")
+        return csv_text.is_well_formed(F.concat(F.lit('"' * open_quotes), "text", closing))
+
+    lines = spark.read.text(files.literal(path), lineSep="\n").selectExpr(
+        "value AS text",
+        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS place",
+        """regexp_count(value, '"') % 2 AS toggles""",
+    )
+    return lines.withColumns({"sound_outside": is_sound(0), "sound_inside": is_sound(1)})
+
+
+def _with_toggles_before(lines: DataFrame) -> DataFrame:
+    by_block = lines.withColumn("block", F.col("place.block"))
+    blocks, toggles = zip(*sorted(by_block.groupBy("block").sum("toggles").collect()))
+    earlier = zip(blocks, accumulate(toggles, initial=0))
+    offsets = report_frame(lines.sparkSession, earlier, "block bigint, in_earlier_blocks bigint")
+    in_block = F.sum("toggles").over(Window.partitionBy("block").orderBy("place.line"))
+    before = F.col("in_earlier_blocks") + in_block - F.col("toggles")
+    return lookup(by_block, offsets, "block").withColumn("toggles_before", before)
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """Unite the lines from each opening toggle to its closing one. The others are records already."""
+    is_piece = F.expr("toggles = 1 OR toggles_before % 2 = 1")
+    pieces = F.sort_array(F.collect_list(F.struct("place", "text")))
+    spans = lines.where(is_piece).groupBy(F.expr("toggles_before div 2"))
+    united = spans.agg(F.min("place").alias("place"), F.array_join(pieces["text"], "\n").alias("text"))
+    return lines.where(~is_piece).select("place", "text").union(united.select("place", "text"))
+
+
+def data_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ``text`` of every record after the header, or None if the file's quoting is not sound.
+
+    The lines are written to a scratch table first, which fixes their places for good.
+    """
+    lines, seen = materialize_measured(
+        _lines(spark, path),
+        "lines",
+        toggles=F.expr("coalesce(sum(toggles), 0)"),
+        incomplete=F.expr("count_if(toggles = 1 OR NOT sound_outside)"),
+        header=F.expr(r"min(IF(text IN ('', '\r'), NULL, array(place.block, place.line)))"),
+    )
+    if seen["incomplete"]:
+        lines = _with_toggles_before(lines)
+        unsound = lines.where("NOT IF(toggles_before % 2 = 1, sound_inside, sound_outside)")
+        if seen["toggles"] % 2 or not unsound.isEmpty():
+            return None
+        lines = _joined(lines)
+    header_place = F.lit(list(seen["header"] or ())).cast("array<bigint>")
+    records = lines.where(F.array("place.block", "place.line") != header_place)
+    return records.select(F.rtrim("text", F.lit("\r")).alias("text")).where("text != ''")

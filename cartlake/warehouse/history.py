@@ -20,7 +20,7 @@ from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.operators.survivors import deciding_columns, fields_of, smallest_rows
 from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
-from cartlake.tables import DIMENSIONS, FACT, TABLES, Table
+from cartlake.tables import DIMENSIONS, FACT, TABLES, Star, Table
 from cartlake.warehouse.load import refused_rows
 from cartlake.warehouse.store import Warehouse
 
@@ -157,6 +157,12 @@ class History:
         return seen.where(f"known_since <= {BATCH}")
 
 
+def open_star(spark: SparkSession, folder: str) -> Star:
+    """The warehouse that a folder holds, or else the one that loading it as an archive would leave."""
+    stored = Warehouse(spark, folder)
+    return stored if stored.version else History.of_archive(spark, folder)
+
+
 def backfill_warehouse(extracts: Extracts, warehouse_dir: str) -> Warehouse:
     """Fill a new warehouse with a whole archive in one commit. Daily loads can carry on from there."""
     history, warehouse = History(extracts), Warehouse(extracts.spark, warehouse_dir)

@@ -13,7 +13,7 @@ from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import with_tiles
 from cartlake.sources.scratch import materialize
 from cartlake.tables import Star
-from cartlake.warehouse.history import REPORT_DATE, History
+from cartlake.warehouse.history import REPORT_DATE, open_star
 
 AMOUNTS = ("price", "freight_value")
 PLACE = ("state", "city", "avg_lat", "avg_lng")
@@ -137,7 +137,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     Revenue is price plus freight, and customers are checkout identities, not persons.
     ``avg_order_value`` is, despite its name, the mean per item.
     """
-    months = revenue_by_month(History.of_archive(spark, data_dir))
+    months = revenue_by_month(open_star(spark, data_dir))
     return with_plain_numbers(months.orderBy("year", "month"))
 
 
@@ -147,7 +147,7 @@ def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     Every status counts; items without a known location do not. Coordinates are part of the
     location, so a city with several zip prefixes has several rows.
     """
-    places = revenue_by_region(History.of_archive(spark, data_dir))
+    places = revenue_by_region(open_star(spark, data_dir))
     return with_plain_numbers(places.orderBy(F.desc("total_revenue")))
 
 
@@ -157,7 +157,7 @@ def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     The place is the one that each item was sold from, so a seller who moved has several rows.
     An order weighs in the review score by its number of items.
     """
-    return with_plain_numbers(revenue_by_seller(History.of_archive(spark, data_dir)))
+    return with_plain_numbers(revenue_by_seller(open_star(spark, data_dir)))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every item counts, those of untranslated categories under 'unknown'. Largest revenue comes first.
     """
-    categories = revenue_by_category(History.of_archive(spark, data_dir))
+    categories = revenue_by_category(open_star(spark, data_dir))
     return with_plain_numbers(categories.orderBy(F.desc("total_revenue")))
 
 
@@ -175,4 +175,4 @@ def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE)
     Recency counts the days from the last order to ``as_of``. Score 1 is the best fifth, and ties
     are split by person id so that the fifths are even. ``rfm_segment`` is the three digits as text.
     """
-    return with_plain_numbers(rfm_scores(History.of_archive(spark, data_dir), as_of))
+    return with_plain_numbers(rfm_scores(open_star(spark, data_dir), as_of))

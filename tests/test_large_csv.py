@@ -1,0 +1,66 @@
+"""A large CSV file is read in blocks exactly as one task would. The files are made up for the tests."""
+
+import csv
+import io
+from random import Random
+
+import pytest
+
+from cartlake.entities import ENTITIES
+from cartlake.sources import deliveries
+from cartlake.sources.large_csv import data_records
+from tests.compare import assert_same_rows, rows_of
+
+ENTITY = ENTITIES["category_translation"]
+HEADER = ",".join(ENTITY.columns)
+
+
+@pytest.fixture(autouse=True)
+def tiny_blocks(configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
+
+
+@pytest.fixture
+def read(spark, tmp_path, monkeypatch):
+    """Read a file's text as a delivery, with files from a given size on counting as large."""
+
+    def read_text(text: str, large_file_bytes: int = 0) -> list[tuple]:
+        (tmp_path / "file [1].csv").write_bytes(text.encode())
+        monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", large_file_bytes)
+        return rows_of(deliveries.read_delivery(spark, str(tmp_path), ENTITY))
+
+    return read_text
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [[], ["\n", "\n\n", "\r\n", "long\n" * 150]], ids=["plain", "multiline"])
+def test_records_survive_a_round_trip_through_blocks(read, caplog, line_end, breaks):
+    random = Random(7)
+    pieces = ["a", " ", ",", '"', '""', "\\", "é😀", "#", HEADER, *breaks]
+    records = [["".join(random.choices(pieces, k=random.randrange(4))) for _ in "ab"] for _ in range(80)]
+    records.append(list(ENTITY.columns))
+    file = io.StringIO()
+    csv.writer(file, lineterminator=line_end).writerows([[], list(ENTITY.columns), [], *records])
+    found = read("\N{BYTE ORDER MARK}" + file.getvalue().removesuffix(line_end))
+    assert_same_rows(found, [tuple(value or None for value in record) for record in records])
+    assert "single task" not in caplog.text
+
+
+def test_ragged_records_and_reordered_columns_are_read_as_in_a_small_file(read):
+    first, second = ENTITY.columns
+    text = f'{second},"two\nlines",{first}\n' + 'short\n \n1,2,3,surplus\n"a\nb","c\nd",e\n' * 40
+    assert_same_rows(read(text), read(text, large_file_bytes=len(text)))
+
+
+@pytest.mark.parametrize("damage", ['5" disk,b\n', '5" disk,b\nc,d\n3" disk,e\n', 'a,"cut off', "a\rb,c\n"])
+def test_unsound_quoting_is_left_to_the_lenient_reader(read, caplog, damage):
+    text = f"{HEADER}\n" + "x,y\n" * 200 + damage
+    assert_same_rows(read(text), read(text, large_file_bytes=len(text)))
+    assert "single task" in caplog.text
+
+
+def test_one_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "file.csv").write_text(f"{HEADER}\n" + "x,y\n" * 1000)
+    records = data_records(spark, str(tmp_path / "file.csv"))
+    assert len(records.inputFiles()) > 5
+    assert records.count() == 1000

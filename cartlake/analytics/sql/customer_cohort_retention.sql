@@ -2,7 +2,8 @@ WITH orders AS (
     SELECT customer_unique_id AS person, date_trunc('month', order_purchase_timestamp)::DATE AS bought,
            min(bought) OVER (PARTITION BY customer_unique_id) AS cohort_month
     FROM current_order JOIN current_customer USING (customer_id)
-    WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL AND customer_unique_id IS NOT NULL
+    WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
+      AND customer_unique_id IS NOT NULL
 ), sizes AS (
     SELECT cohort_month, count(DISTINCT person) AS cohort_size FROM orders GROUP BY ALL
 )

@@ -2,7 +2,8 @@ WITH RECURSIVE scores AS (
     SELECT order_id, avg(review_score) AS score FROM current_order_review
     WHERE review_score BETWEEN 1 AND 5 GROUP BY ALL
 ), observed AS (
-    SELECT DISTINCT order_id, seller_id, product_id, score FROM current_order_item JOIN scores USING (order_id)
+    SELECT DISTINCT order_id, seller_id, product_id, score
+    FROM current_order_item JOIN scores USING (order_id)
     WHERE seller_id IS NOT NULL AND product_id IS NOT NULL
 ), fitted(step, seller_id, product_id, score, mean, effect) AS (
     -- Odd steps hold the product's effect and even steps the seller's.

@@ -7,5 +7,7 @@ WITH sellers AS (
 )
 SELECT seller_id, place, own::DOUBLE AS revenue, so_far::DOUBLE AS cumulative_revenue,
        so_far::DOUBLE / nullif(total, 0)::DOUBLE AS cumulative_share,
-       CASE WHEN so_far - own < total * 0.80 THEN 'A' WHEN so_far - own < total * 0.95 THEN 'B' ELSE 'C' END AS tier
+       CASE WHEN so_far - own < total * 0.80 THEN 'A'
+            WHEN so_far - own < total * 0.95 THEN 'B'
+            ELSE 'C' END AS tier
 FROM sellers

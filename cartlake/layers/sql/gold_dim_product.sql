@@ -8,4 +8,5 @@ FROM typed_product p
 WHERE product_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY ingestion_date, product_id
-    ORDER BY product_category_name, product_weight_g, product_length_cm, product_height_cm, product_width_cm) = 1
+    ORDER BY product_category_name, product_weight_g,
+             product_length_cm, product_height_cm, product_width_cm) = 1

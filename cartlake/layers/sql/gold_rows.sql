@@ -10,5 +10,7 @@ UNION ALL SELECT ingestion_date, 'dim_product', product_id,
 UNION ALL SELECT ingestion_date, 'dim_customer', customer_id,
                  to_json((customer_unique_id, zip_code_prefix))::VARCHAR
           FROM gold_dim_customer
-UNION ALL SELECT ingestion_date, 'dim_seller', seller_id, to_json([zip_code_prefix])::VARCHAR FROM gold_dim_seller
-UNION ALL SELECT ingestion_date, 'fact_order', to_json((order_id, order_item_id))::VARCHAR, NULL FROM fact_per_batch
+UNION ALL SELECT ingestion_date, 'dim_seller', seller_id, to_json([zip_code_prefix])::VARCHAR
+          FROM gold_dim_seller
+UNION ALL SELECT ingestion_date, 'fact_order', to_json((order_id, order_item_id))::VARCHAR, NULL
+          FROM fact_per_batch

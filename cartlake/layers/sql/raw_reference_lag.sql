@@ -24,6 +24,7 @@ WITH children AS (
 SELECT link, ingestion_date, count(*) AS child_rows,
        count(*) FILTER (arrival = 'null') AS null_reference, count(*) FILTER (arrival = 'same') AS same_batch,
        count(*) FILTER (arrival = 'earlier') AS earlier, count(*) FILTER (arrival = 'later') AS later,
-       count(*) FILTER (arrival = 'never') AS never, (max(wait) FILTER (arrival = 'later'))::INT AS max_wait_days
+       count(*) FILTER (arrival = 'never') AS never,
+       (max(wait) FILTER (arrival = 'later'))::INT AS max_wait_days
 FROM judged
 GROUP BY link, ingestion_date

@@ -20,19 +20,27 @@ from cartlake.sources.scratch import materialize, scratch_folder
 
 Matrix = list[list[float]]
 
-# The inverse hyperbolic sine is a logarithm that also takes zero and negative values.
+
+def _log(value: str) -> str:
+    """SQL for a logarithm that also takes zero and negative values: the inverse hyperbolic sine.
+
+    Spark's own cancels to minus infinity for large negative values, so it is only given positive ones.
+    """
+    return f"sign({value}) * asinh(abs(double({value})))"
+
+
 FEATURES = {
-    "price": "asinh(price)",
+    "price": _log("price"),
     # Free shipping is a promotion. Counted as a charge, it would make any other charge look ordinary.
-    "freight": "asinh(nullif(freight, 0))",
-    "item_count": "asinh(items)",
-    "weight": "asinh(kg)",
-    "payment": "asinh(paid) - asinh(price + freight)",
-    "installments": "asinh(installments)",
-    "approval_time": f"asinh(bigint({APPROVED} - {PURCHASED}) / 3600)",
-    "handover_time": f"asinh(bigint({CARRIED} - {PURCHASED}) / 86400)",
-    "delivery_time": f"asinh(bigint({DELIVERED} - {PURCHASED}) / 86400)",
-    "orders_that_day": "asinh(orders_that_day)",
+    "freight": _log("nullif(freight, 0)"),
+    "item_count": _log("items"),
+    "weight": _log("kg"),
+    "payment": f"{_log('paid')} - {_log('price + freight')}",
+    "installments": _log("installments"),
+    "approval_time": _log(f"bigint({APPROVED} - {PURCHASED}) / 3600"),
+    "handover_time": _log(f"bigint({CARRIED} - {PURCHASED}) / 86400"),
+    "delivery_time": _log(f"bigint({DELIVERED} - {PURCHASED}) / 86400"),
+    "orders_that_day": _log("orders_that_day"),
 }
 # Training ignores how far a value lies beyond this share at either end, so outliers cannot look normal.
 TAIL = 0.01

@@ -34,9 +34,13 @@ def forecast_units(weekly: DataFrame, horizon: int) -> DataFrame:
     growth = max(-MAX_WEEKLY_GROWTH, min(MAX_WEEKLY_GROWTH, growth or 0.0))
     # What the weighted sum of units would be at a level of 1. Weeks without sales count in it too.
     expected = sum(MEMORY**-week * exp(growth * week) for week in range(first_week or -1, 0))
-    levels = weekly.groupBy(CATEGORY).agg((F.expr(f"sum(units * pow({MEMORY}, -week))") / expected).alias("level"))
-    weeks = levels.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-    return weeks.select(CATEGORY, "week", (F.col("level") * F.exp(growth * F.col("week"))).alias("forecast_units"))
+    level = F.expr(f"sum(units * pow({MEMORY}, -week))") / expected
+    return (
+        weekly.groupBy(CATEGORY)
+        .agg(level.alias("level"))
+        .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+        .select(CATEGORY, "week", (F.col("level") * F.exp(growth * F.col("week"))).alias("forecast_units"))
+    )
 
 
 def category_demand_forecast(

@@ -16,8 +16,8 @@ from cartlake.sources.slices import PROCESSED_AT, SLICE, as_date
 
 log = logging.getLogger(__name__)
 
-# RFC 4180: a quote inside a field is doubled.
-QUOTING = {"escape": '"'}
+# RFC 4180: a quote inside a field is doubled. Without the second option Spark drops NUL characters.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Reading a header is one short request to the storage, so many can wait at once.
 HEADER_READERS = 32

@@ -24,6 +24,9 @@ from cartlake.sources.slices import SLICE, DatedTable
 UPLOADS = "csv_upload"
 UPLOAD_SCHEMA = f"file_path string, entity string, content string, {BATCH} date"
 
+# A stream works off a backlog in increments of this size, so that a stop loses little work.
+INCREMENT_BYTES = 256 << 30
+
 
 def _schema(table: str) -> str:
     return UPLOAD_SCHEMA if table == UPLOADS else f"{ENTITIES[table].text_schema}, {BATCH} date"
@@ -85,9 +88,10 @@ class Extracts:
 
     def stream(self, table: str, files_per_increment: int | None = None) -> DataFrame:
         """An entity's text rows, or the uploads, as a stream of the files that the table gains."""
-        reader = self.spark.readStream
         if files_per_increment:
-            reader = reader.option("maxFilesPerTrigger", files_per_increment)
+            reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_increment)
+        else:
+            reader = self.spark.readStream.option("maxBytesPerTrigger", INCREMENT_BYTES)
         if bronze := self._in_bronze(table):
             reader = reader.schema(f"{ENTITIES[table].text_schema}, {SLICE} date")
             return reader.parquet(files.literal(bronze.folder)).withColumnRenamed(SLICE, BATCH)

@@ -20,6 +20,10 @@ from cartlake.frames import Schema, as_struct, empty_frame
 from cartlake.operators.joins import lookup
 from cartlake.sources import files
 
+# A table up to this size has so few files that a change touches them all. So it is rewritten whole,
+# without being searched or arranged.
+SMALL_TABLE_BYTES = 1 << 30
+
 # A table's smallest files, up to this total, are cheaper to rewrite than to search. Rewriting them
 # with every change also keeps small files from piling up.
 SMALL_FILE_BYTES = 64 << 20
@@ -48,6 +52,10 @@ class _Listing:
         intact = set(self.intact_folders).difference(map(dirname, outgoing))
         self.intact_folders = sorted(intact.union(map(dirname, incoming)))
 
+    @property
+    def is_small(self) -> bool:
+        return sum(self.file_sizes.values()) <= SMALL_TABLE_BYTES
+
     def small_files(self) -> list[str]:
         paths = sorted(self.file_sizes, key=self.file_sizes.get)
         totals = accumulate(self.file_sizes[path] for path in paths)
@@ -112,8 +120,9 @@ class TableSet:
         All other files are carried over, and only their key columns are read. ``change`` must
         pass on the rows that it has no business with, and may add new ones.
         """
-        touched = self._tables[name].small_files()
-        if others := sorted(set(self.data_files(name)).difference(touched)):
+        listing = self._tables[name]
+        touched = list(listing.file_sizes) if listing.is_small else listing.small_files()
+        if others := sorted(set(listing.file_sizes).difference(touched)):
             stored = self[name].selectExpr(*keys.columns, "_metadata.file_name AS _file")
             hits = lookup(stored, keys.distinct(), keys.columns, "left_semi").select("_file").distinct()
             names = {row["_file"] for row in hits.collect()}
@@ -121,13 +130,12 @@ class TableSet:
         self._swap(name, touched, change(self._read(name, touched)))
 
     def clustered(self, name: str, rows: DataFrame, age: str) -> DataFrame:
-        """Arrange rows for writing, so that those of one ``age`` share files.
+        """Arrange rows for a table that is already large, so that those of one ``age`` share files.
 
         Changes mostly concern young rows, so a later ``rewrite`` then leaves the settled files
-        alone. A table so small that it is rewritten whole anyway is spared the shuffle.
+        alone. Spark splits an age that is too large for one task.
         """
-        size = sum(self._tables[name].file_sizes.values())
-        return rows if 0 < size <= SMALL_FILE_BYTES else rows.hint("rebalance", age)
+        return rows if self._tables[name].is_small else rows.hint("rebalance", age)
 
     def commit(self) -> None:
         """Show all staged changes to readers at once."""

@@ -9,6 +9,7 @@ WITH bought AS (
     GROUP BY 1
 )
 SELECT window_start, purchases,
-       (sum(purchases) OVER (ORDER BY window_start RANGE INTERVAL 23 HOURS PRECEDING))::BIGINT AS purchases_24h,
+       (sum(purchases) OVER (ORDER BY window_start RANGE INTERVAL 23 HOURS PRECEDING))::BIGINT
+           AS purchases_24h,
        late_purchases
 FROM hours

@@ -5,7 +5,8 @@ WITH events AS (
 ), paused AS (
     SELECT *, moment - lag(moment) OVER (PARTITION BY person ORDER BY moment) AS pause FROM events
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY person ORDER BY moment) AS number
+    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES)
+                  OVER (PARTITION BY person ORDER BY moment) AS number
     FROM paused
 )
 SELECT person AS customer_unique_id, min(moment) AS session_start, max(moment) AS session_end,

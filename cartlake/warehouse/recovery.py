@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import BATCH
+from cartlake.entities import BATCH, ZIP
 from cartlake.frames import union_all
 from cartlake.layers.gold import read_gold
+from cartlake.operators.joins import lookup
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts
@@ -63,13 +64,23 @@ def _load_dates(
     return results
 
 
+def _with_arrived_zips(warehouse: Warehouse, waiting: DataFrame, day: date) -> DataFrame:
+    """Fill in the zip of a customer or seller that arrived on ``day``; the row's own batch had none."""
+    for party in ("customer", "seller"):
+        arrived = warehouse[f"dim_{party}"].where(F.col(FIRST_LOADED) == day).select(f"{party}_id", ZIP)
+        own_zip = F.coalesce(f"{party}_{ZIP}", ZIP)
+        waiting = lookup(waiting, arrived, f"{party}_id").withColumn(f"{party}_{ZIP}", own_zip).drop(ZIP)
+    return waiting
+
+
 def _load_and_retry(
     warehouse: Warehouse, gold: DataFrame, day: date, overwrite: Sequence[str] | None
 ) -> LoadResult:
     """Offer a date's fact rows and the waiting ones in a single merge, and store what still has to wait."""
     is_of_day = F.col(BATCH) == day
     # Waiting rows of this very date are left out, so that running a date again does not hold them twice.
-    retried = warehouse[WAITING].where(~is_of_day).withColumn(FIRST_LOADED, F.lit(day))
+    waiting = warehouse[WAITING].where(~is_of_day)
+    retried = _with_arrived_zips(warehouse, waiting, day).withColumn(FIRST_LOADED, F.lit(day))
     offered = union_all([load.loaded_on_batch_date(gold.where(is_of_day)), retried])
     resolved = materialize(warehouse.resolve_keys(offered, as_of=FIRST_LOADED), "resolved")
     # No later delivery can mend an unreadable item id, so such rows do not wait.

@@ -6,7 +6,8 @@ WITH items AS (
 )
 SELECT year(day)::INT AS year, month(day)::INT AS month, monthname(day) AS month_name,
        count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
-       sum(cents) / 100 AS gross_revenue, (sum(cents) * 2 + count(*)) // (2 * count(*)) / 100 AS avg_order_value
+       sum(cents) / 100 AS gross_revenue,
+       (sum(cents) * 2 + count(*)) // (2 * count(*)) / 100 AS avg_order_value
 FROM items
 GROUP BY ALL
 ORDER BY ALL

@@ -5,7 +5,8 @@ WITH counts AS (
             (SELECT count(*) FROM warehouse_dim_time), count(*), count(*),
             count(*) - count(customer_id), count(*) - count(product_id), count(*) - count(seller_id),
             count(*) - count(order_date_key), 0, 0, count(*) FILTER (price < 0),
-            count(*) FILTER (freight_value < 0), count(*) FILTER (review_score < 1 OR review_score > 5), 0] AS found
+            count(*) FILTER (freight_value < 0),
+            count(*) FILTER (review_score < 1 OR review_score > 5), 0] AS found
     FROM final_fact
 ), numbered AS (
     SELECT generate_subscripts(found, 1)::INT AS check_no, unnest(found) AS observed FROM counts

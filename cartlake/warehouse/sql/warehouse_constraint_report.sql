@@ -13,7 +13,8 @@ WITH all_rows AS (
     FROM cells JOIN declared_lengths USING (column_name)
     WHERE length(cell) > longest
     UNION ALL
-    SELECT ingestion_date, 'fact_order', 'order_item_id', 'null' FROM fact_per_batch WHERE order_item_id IS NULL
+    SELECT ingestion_date, 'fact_order', 'order_item_id', 'null'
+    FROM fact_per_batch WHERE order_item_id IS NULL
     UNION ALL
     SELECT ingestion_date, 'fact_order', 'order_item_id', 'duplicate'
     FROM fact_per_batch

@@ -1,4 +1,4 @@
-"""Small archives of extracts and CSV deliveries. All values, the corrupt ones too, are made up for the tests."""
+"""Small archives and CSV deliveries. All values, the corrupt ones too, are made up for the tests."""
 
 import csv
 from collections.abc import Mapping, Sequence
@@ -16,14 +16,36 @@ DAY_1, DAY_2, DAY_3 = date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 10)
 
 Archive = Mapping[str, Sequence[dict]]
 
-_ODD_NUMBERS = ["", " 3 ", "3.7", "-.5", "+2", "02", "12,50", "$5", "NaN", "1d", "-4", "99999999999", "19.905"]
+_ODD_NUMBERS = [
+    "",
+    " 3 ",
+    "3.7",
+    "-.5",
+    "+2",
+    "02",
+    "12,50",
+    "$5",
+    "NaN",
+    "1d",
+    "-4",
+    "99999999999",
+    "19.905",
+]
 _ODD_VALUES = {
     TEXT: ["", " ", "Ünï", "x" * 101, 'a,"b"\nc\\'],
     INT: _ODD_NUMBERS,
     BIGINT: _ODD_NUMBERS,
     MONEY: _ODD_NUMBERS,
     REAL: _ODD_NUMBERS,
-    TIME: ["", "soon", "2025-02-30", "31/01/2025", "2024-12-31", " 2024-03-10T02:30:00 ", "1500-01-01 00:00:00"],
+    TIME: [
+        "",
+        "soon",
+        "2025-02-30",
+        "31/01/2025",
+        "2024-12-31",
+        " 2024-03-10T02:30:00 ",
+        "1500-01-01 00:00:00",
+    ],
 }
 
 
@@ -47,7 +69,9 @@ def write_deliveries(raw_dir: Path, archive: Archive) -> str:
             folder = raw_dir / entity / f"{BATCH}={day}"
             folder.mkdir(parents=True, exist_ok=True)
             with open(folder / "part.csv", "w", newline="", encoding="utf-8") as file:
-                writer = csv.DictWriter(file, ENTITIES[entity].columns, extrasaction="ignore", lineterminator="\n")
+                writer = csv.DictWriter(
+                    file, ENTITIES[entity].columns, extrasaction="ignore", lineterminator="\n"
+                )
                 writer.writeheader()
                 writer.writerows(row for row in rows if row[BATCH] == day)
     return str(raw_dir)
@@ -103,7 +127,14 @@ def messy_archive(seed: int = 0) -> Archive:
         return str(start + timedelta(minutes=15 * random.randrange(10), seconds=random.choice([0, 0, 1])))
 
     def plain(column: str, kind) -> str:
-        pools = {"order_id": 110, "customer_id": 90, "customer_unique_id": 150, "product_id": 40, "seller_id": 14, "review_id": 90}
+        pools = {
+            "order_id": 110,
+            "customer_id": 90,
+            "customer_unique_id": 150,
+            "product_id": 40,
+            "seller_id": 14,
+            "review_id": 90,
+        }
         if column in pools:
             return pick(column[0], pools[column])
         if "zip" in column:
@@ -111,7 +142,9 @@ def messy_archive(seed: int = 0) -> Archive:
         if column == "order_status":
             return random.choice(["delivered"] * 5 + ["shipped", "canceled", "unavailable", "Delivered"])
         if "city" in column:
-            return random.choice(["São João", "sao-joao", " SAO  JOAO ", "São João", "Belém", "-"])
+            return random.choice(
+                ["São João", "sao-joao", " SAO  JOAO ", "Sa\u0303o Joa\u0303o", "Belém", "-"]
+            )
         if kind in (INT, BIGINT):
             return str(random.randint(1, 5))
         if kind is MONEY:
@@ -122,9 +155,18 @@ def messy_archive(seed: int = 0) -> Archive:
 
     def cell(column: str, kind) -> str | None:
         luck = random.random()
-        return None if luck < 0.04 else random.choice(_ODD_VALUES[kind]) if luck < 0.1 else plain(column, kind)
-
-    sizes = {"order": 260, "order_item": 700, "customer": 200, "seller": 30, "product": 90, "category_translation": 16}
+        if luck < 0.04:
+            return None
+        return random.choice(_ODD_VALUES[kind]) if luck < 0.1 else plain(column, kind)
+
+    sizes = {
+        "order": 260,
+        "order_item": 700,
+        "customer": 200,
+        "seller": 30,
+        "product": 90,
+        "category_translation": 16,
+    }
     archive = {}
     for name, entity in ENTITIES.items():
         rows = [

@@ -46,7 +46,7 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> int:
-    """Compare a result with SQL, check that its surrogate keys are positive and unique, and count its rows."""
+    """Compare a result with SQL and count its rows. Its surrogate keys must be positive and unique."""
     names, expected = run_sql(data_dir, sql)
     table = frame.toArrow()
     assert [name for name in frame.columns if name not in OPEN_COLUMNS] == names

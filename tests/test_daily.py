@@ -11,7 +11,14 @@ from cartlake.warehouse.store import Warehouse
 from tests.archives import DAY_1, DAY_2, combined, sale, write_deliveries
 
 CLEAN_THEN_MISRATED = combined(sale(DAY_1), sale(DAY_2, "o2", without=["geolocation"], review_score="9"))
-STAGES = ["ingest_bronze", "build_silver", "build_gold", "load_warehouse", "check_and_record", "refresh_warehouse_views"]
+STAGES = [
+    "ingest_bronze",
+    "build_silver",
+    "build_gold",
+    "load_warehouse",
+    "check_and_record",
+    "refresh_warehouse_views",
+]
 
 
 def test_a_failed_check_keeps_the_load_but_not_the_views(spark, tmp_path):
@@ -19,7 +26,9 @@ def test_a_failed_check_keeps_the_load_but_not_the_views(spark, tmp_path):
     write_deliveries(tmp_path / "raw", CLEAN_THEN_MISRATED)
 
     def run(day) -> tuple:
-        status = main(["daily", f"--root-dir={tmp_path}", f"--day={day}", "--volume-threshold=0", "--retry-delay=0"])
+        status = main(
+            ["daily", f"--root-dir={tmp_path}", f"--day={day}", "--volume-threshold=0", "--retry-delay=0"]
+        )
         return status, summarize_run(spark, folders, day)
 
     assert run(DAY_1) == run(DAY_1) == (0, (DAY_1, 9, 9, 1, 1, 0, True, 12.5))
@@ -51,7 +60,8 @@ def test_the_stages_can_be_run_one_by_one(spark, tmp_path):
 def test_queries_can_be_listed_and_written(spark, archive_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "payment_reconciliation" in capsys.readouterr().out
-    assert main(["query", "payment_reconciliation", f"--data-dir={archive_dir(sale(DAY_1))}", f"--output-dir={tmp_path}/out"]) == 0
+    folders = [f"--data-dir={archive_dir(sale(DAY_1))}", f"--output-dir={tmp_path}/out"]
+    assert main(["query", "payment_reconciliation", *folders]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").collect() == [("o1", 12.5, 12.5, 0.0, "matched")]
 
 

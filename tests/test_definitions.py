@@ -16,13 +16,29 @@ def test_on_messy_rows(spark, messy_dir, name):
     assert assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, definition(name)) > 0
 
 
+@pytest.mark.parametrize("name", ["warehouse_load", "warehouse_stale_repair", "seller_address_history"])
+def test_on_large_tables_without_broadcasts(spark, configure, messy_dir, large_tables, many_partitions, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, definition(name)) > 0
+
+
 @pytest.mark.parametrize("name", VIEWS)
 def test_views_on_sample_data(spark, sample_dir, name):
     assert assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, definition(name)) > 0
 
 
 @pytest.mark.parametrize(
-    "name", ["refresh_views", "revenue_cube", "nearest_seller_location", "frequent_category_sets", "stream_hourly_orders"]
+    "name",
+    [
+        "refresh_views",
+        "revenue_cube",
+        "nearest_seller_location",
+        "frequent_category_sets",
+        "stream_hourly_orders",
+        "warehouse_restart",
+        "warehouse_late_item_recovery",
+        "product_copurchase_rank",
+    ],
 )
 def test_on_an_empty_archive(spark, archive_dir, name):
     folder = archive_dir({})

@@ -51,7 +51,8 @@ def test_distinct_buyers_are_within_five_percent(spark, crowded_dir):
 
 def test_price_quantiles_are_real_prices_within_one_percent_of_their_rank(spark, crowded_dir):
     sql = """SELECT product_category_name, list(price::DOUBLE ORDER BY price)
-             FROM current_order_item LEFT JOIN current_product USING (product_id) WHERE price >= 0 GROUP BY ALL"""
+             FROM current_order_item LEFT JOIN current_product USING (product_id)
+             WHERE price >= 0 GROUP BY ALL"""
     groups = dict(exact(crowded_dir, sql))
     found = estimates.approx_price_quantiles(spark, crowded_dir).collect()
     assert len(found) == len(groups)
@@ -83,7 +84,11 @@ def test_approximate_scores_follow_the_share_of_better_people(spark, sample_dir)
     found = estimates.approx_customer_rfm(spark, sample_dir).collect()
     _, people = run_sql(sample_dir, definition("customer_rfm"))
     assert_same_rows([row[:4] for row in found], [(person[0], *person[2:5]) for person in people])
-    for measure, sign, score in (("recency_days", 1, "r_score"), ("frequency", -1, "f_score"), ("monetary", -1, "m_score")):
+    for measure, sign, score in (
+        ("recency_days", 1, "r_score"),
+        ("frequency", -1, "f_score"),
+        ("monetary", -1, "m_score"),
+    ):
         ordered = sorted(sign * row[measure] for row in found)
         assert len({(row[measure], row[score]) for row in found}) == len(set(ordered))
         for row in found:

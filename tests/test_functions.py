@@ -12,7 +12,9 @@ from cartlake.functions.exact import rounded_mean, rounded_real_mean
 from cartlake.functions.geo import folded_place_name, great_circle_km
 from cartlake.functions.typed import BIGINT, INT, MONEY, REAL, TIME
 
-NOT_NUMBERS = dict.fromkeys([None, "", " ", ".", "-", "12,50", "$5", "NaN", "1d", "0x10", "1 2", "٣", "1.2.3"])
+NOT_NUMBERS = dict.fromkeys(
+    [None, "", " ", ".", "-", "12,50", "$5", "NaN", "1d", "0x10", "1 2", "٣", "1.2.3"]
+)
 NOT_TIMES = dict.fromkeys([None, "", "now", "2025-02-30", "31/01/2025", "0000-01-01", "2025-01-01 24:00:00"])
 READINGS = {
     INT: NOT_NUMBERS
@@ -21,7 +23,12 @@ READINGS = {
     BIGINT: NOT_NUMBERS | {"9223372036854775807": 2**63 - 1, "9223372036854775808": None},
     REAL: NOT_NUMBERS | {" 1.500 ": 1.5, "-.25": -0.25, "9" * 400: None, "0." + "0" * 400: 0.0},
     MONEY: NOT_NUMBERS
-    | {"19.905": Decimal("19.91"), "-19.905": Decimal("-19.91"), " 5. ": Decimal(5), "0" * 50 + "1": Decimal(1)}
+    | {
+        "19.905": Decimal("19.91"),
+        "-19.905": Decimal("-19.91"),
+        " 5. ": Decimal(5),
+        "0" * 50 + "1": Decimal(1),
+    }
     | {"9999999999.99": Decimal("9999999999.99"), "9999999999.995": None, "10000000000": None},
     TIME: NOT_TIMES
     | {"2024-02-29": datetime(2024, 2, 29), " 2024-03-10T02:30:00 ": datetime(2024, 3, 10, 2, 30)},
@@ -51,24 +58,36 @@ def test_wall_seconds_ignore_daylight_saving(spark):
     assert found == [((moment - datetime(1970, 1, 1)).total_seconds(), moment) for moment in moments]
 
 
-@pytest.mark.parametrize(("scores", "mean"), [([4, 4, 4, 5], "4.3"), ([-4, -4, -4, -5, None], "-4.3"), ([None], None)])
+@pytest.mark.parametrize(
+    ("scores", "mean"), [([4, 4, 4, 5], "4.3"), ([-4, -4, -4, -5, None], "-4.3"), ([None], None)]
+)
 def test_means_of_scores_go_half_away_from_zero(spark, scores, mean):
     rows = report_frame(spark, zip(scores), "score int")
     assert rows.agg(rounded_mean("score", 1).cast("string")).first()[0] == mean
 
 
-@pytest.mark.parametrize(("values", "mean"), [([-21.85555, -21.85555, -21.85555, -21.85556], -21.855553), ([1e30, 3e30], 2e30)])
+@pytest.mark.parametrize(
+    ("values", "mean"), [([-21.85555, -21.85555, -21.85555, -21.85556], -21.855553), ([1e30, 3e30], 2e30)]
+)
 def test_means_of_coordinates_settle_ties_and_survive_huge_values(spark, values, mean):
     rows = report_frame(spark, zip(values), "value double")
     assert rows.agg(rounded_real_mean("value", 6)).first()[0] == pytest.approx(mean, rel=1e-15)
 
 
 def test_place_names_fold_to_one_spelling(spark):
-    folded = {"São João": "sao joao", "São-JOÃO ": "sao joao", "Łódź": "łodz", " - ": None, None: None}
+    folded = {
+        "São João": "sao joao",
+        "Sa\u0303o-JOA\u0303O ": "sao joao",
+        "Łódź": "łodz",
+        " - ": None,
+        None: None,
+    }
     names = report_frame(spark, zip(folded), "name string")
     assert dict(names.select("name", folded_place_name("name")).collect()) == folded
 
 
 def test_distance_reaches_the_antipode_and_stays_null_when_unknown(spark):
-    ends = report_frame(spark, [(10.0, 20.0, -10.0, -160.0), (None, 0.0, 1.0, 1.0)], "a double, b double, c double, d double")
+    ends = report_frame(
+        spark, [(10.0, 20.0, -10.0, -160.0), (None, 0.0, 1.0, 1.0)], "a double, b double, c double, d double"
+    )
     assert ends.select(F.floor(great_circle_km(*"abcd"))).collect() == [(20015,), (None,)]

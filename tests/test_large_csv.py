@@ -36,7 +36,7 @@ def read(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("breaks", [[], ["\n", "\n\n", "\r\n", "long\n" * 150]], ids=["plain", "multiline"])
 def test_records_survive_a_round_trip_through_blocks(read, caplog, line_end, breaks):
     random = Random(7)
-    pieces = ["a", " ", ",", '"', '""', "\\", "é😀", "#", HEADER, *breaks]
+    pieces = ["a", " ", ",", '"', '""', "\\", "é😀", "#", "\0", HEADER, *breaks]
     records = [["".join(random.choices(pieces, k=random.randrange(4))) for _ in "ab"] for _ in range(80)]
     records.append(list(ENTITY.columns))
     file = io.StringIO()

@@ -43,7 +43,7 @@ def test_every_file_is_read_by_its_own_header(deliver):
     bronze = deliver(
         DAY_1,
         {
-            "marked [1].csv": f'﻿"{NAMES[0]}",{NAMES[1]}\r\n a ,"x,""y"""\r\n\r\nb,""',
+            "marked [1].csv": f'\ufeff"{NAMES[0]}",{NAMES[1]}\r\n a ,"x,""y"""\r\n\r\nb,""',
             "swapped.csv": f"{NAMES[1]},note.1,{NAMES[0]},{NAMES[0]}\nbooks,extra,livros,again\nshort\n",
             "packed.csv.gz": f'\n{HEADER}\n"two\nlines",back\\slash,surplus\n',
             "empty.csv": "",
@@ -52,14 +52,25 @@ def test_every_file_is_read_by_its_own_header(deliver):
     assert bronze.columns == [*NAMES, "note.1", "processed_at", "batch_ingest_date"]
     assert_same_rows(
         rows_of(bronze.select(*NAMES, "`note.1`")),
-        [(" a ", 'x,"y"', None), ("b", None, None), ("livros", "books", "extra"), (None, "short", None), ("two\nlines", "back\\slash", None)],
+        [
+            (" a ", 'x,"y"', None),
+            ("b", None, None),
+            ("livros", "books", "extra"),
+            (None, "short", None),
+            ("two\nlines", "back\\slash", None),
+        ],
     )
 
 
 def test_bronze_returns_awkward_text_unchanged(spark, tmp_path):
     reviews = [row for row in messy_archive()["order_review"] if row["ingestion_date"] == DAY_1]
-    reviews += [{"ingestion_date": DAY_1, "review_id": text} for text in ["#1", "a\r\nb", '\\"', '"', "😀", "null", "z" * 200_000, None]]
-    ingest_bronze(spark, write_deliveries(tmp_path / "raw", {"order_review": reviews}), str(tmp_path / "bronze"), DAY_1)
+    reviews += [
+        {"ingestion_date": DAY_1, "review_id": text}
+        for text in ["#1", "a\r\nb", '\0"', '\\"', '"', "😀", "null", "z" * 200_000, None]
+    ]
+    ingest_bronze(
+        spark, write_deliveries(tmp_path / "raw", {"order_review": reviews}), str(tmp_path / "bronze"), DAY_1
+    )
     columns = list(ENTITIES["order_review"].columns)
     stored = spark.read.parquet(str(tmp_path / "bronze" / "order_review")).select(columns)
     assert_same_rows(rows_of(stored), [tuple(row.get(name) or None for name in columns) for row in reviews])
@@ -72,7 +83,10 @@ def test_a_second_delivery_replaces_only_its_date(spark, deliver, tmp_path, capl
     assert deliver(DAY_2, {}).count() == 2
     assert "no delivery" in caplog.text
     profile = profile_bronze(spark, str(tmp_path)).where(f"batch_ingest_date = '{DAY_2}'")
-    assert sorted(profile.collect()) == [(ENTITY, DAY_2, NAMES[0], 1, 0, 1, 2), (ENTITY, DAY_2, NAMES[1], 1, 1, 0, 0)]
+    assert sorted(profile.collect()) == [
+        (ENTITY, DAY_2, NAMES[0], 1, 0, 1, 2),
+        (ENTITY, DAY_2, NAMES[1], 1, 1, 0, 0),
+    ]
     assert deliver(DAY_2, {"a.csv": HEADER}).collect() == first
 
 
@@ -90,7 +104,9 @@ def test_bronze_refuses_an_unknown_entity(spark, tmp_path):
 
 def test_silver_builds_only_the_asked_date_and_known_entities(spark, tmp_path, archive_dir, caplog):
     bronze, silver = str(tmp_path / "bronze"), tmp_path / "silver"
-    import_extracts(Extracts(spark, archive_dir(combined(sale(DAY_1), sale(DAY_2))), ["order", "seller"]), bronze)
+    import_extracts(
+        Extracts(spark, archive_dir(combined(sale(DAY_1), sale(DAY_2))), ["order", "seller"]), bronze
+    )
     assert build_silver(spark, bronze, str(silver), DAY_1, "wishlist") == []
     assert "nothing to build" in caplog.text
     assert build_silver(spark, bronze, str(silver), DAY_1, "wishlist, seller") == ["seller"]
@@ -108,12 +124,15 @@ def test_silver_drops_extra_columns_and_stops_at_a_missing_one(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="seller_id"):
         build_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", DAY_1, f"{ENTITY},seller,order")
     assert folders_in(tmp_path / "silver") == [ENTITY]
-    assert spark.read.parquet(f"{tmp_path}/silver/{ENTITY}").columns == [*NAMES, "processed_at", "batch_ingest_date"]
+    stored = spark.read.parquet(f"{tmp_path}/silver/{ENTITY}")
+    assert stored.columns == [*NAMES, "processed_at", "batch_ingest_date"]
 
 
 def test_gold_replaces_the_chosen_tables_and_stops_at_a_failure(spark, tmp_path, archive_dir):
     silver, gold = f"{tmp_path}/silver", f"{tmp_path}/gold"
-    extracts = Extracts(spark, archive_dir(combined(sale(DAY_1), sale(DAY_2, seller_id="s2", customer_id="c2"))))
+    extracts = Extracts(
+        spark, archive_dir(combined(sale(DAY_1), sale(DAY_2, seller_id="s2", customer_id="c2")))
+    )
     for entity in ("seller", "customer"):
         backfill_silver(extracts, entity, silver)
     build_gold(spark, silver, gold, DAY_1, "dim_seller,dim_customer,dim_wish")
@@ -127,9 +146,13 @@ def test_gold_replaces_the_chosen_tables_and_stops_at_a_failure(spark, tmp_path,
 
 
 def test_quarantines_hold_the_affected_rows(spark, tmp_path, archive_dir):
-    extracts = Extracts(spark, archive_dir(combined(sale(DAY_1), sale(DAY_1, "o2", price="$5", order_item_id=""))))
+    extracts = Extracts(
+        spark, archive_dir(combined(sale(DAY_1), sale(DAY_1, "o2", price="$5", order_item_id="")))
+    )
     quarantine_unreadable_values(extracts, f"{tmp_path}/values")
-    unreadable = spark.read.parquet(f"{tmp_path}/values/order_item").select("order_id", "price", "failed_columns")
-    assert unreadable.collect() == [("o2", "$5", ["order_item_id", "price"])]
+    unreadable = spark.read.parquet(f"{tmp_path}/values/order_item")
+    failures = unreadable.select("order_id", "price", "failed_columns")
+    assert failures.collect() == [("o2", "$5", ["order_item_id", "price"])]
     account_for_items(extracts, f"{tmp_path}/items")
-    assert spark.read.parquet(f"{tmp_path}/items").select("order_id", "outcome").collect() == [("o2", "bad_price")]
+    dropped = spark.read.parquet(f"{tmp_path}/items")
+    assert dropped.select("order_id", "outcome").collect() == [("o2", "bad_price")]

@@ -1,4 +1,4 @@
-"""Models beat their baselines on held-out rows, do not peek at them, and cope with odd or no training data."""
+"""Models beat their baselines on held-out rows without peeking, and cope with odd or no training data."""
 
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -29,7 +29,8 @@ HELD_OUT = {
     freight_cost_model: f"""SELECT order_id, order_item_id, freight_value::DOUBLE FROM {SOLD}
         WHERE freight_value >= 0 AND {PURCHASED} >= '2025-01-01'""",
     review_text_model: f"""SELECT review_id, order_id, review_score < 3 FROM current_order_review
-        WHERE review_score BETWEEN 1 AND 5 AND review_comment_message IS NOT NULL AND {ANSWERED} >= '2025-01-01'""",
+        WHERE review_score BETWEEN 1 AND 5 AND review_comment_message IS NOT NULL
+          AND {ANSWERED} >= '2025-01-01'""",
 }
 
 
@@ -62,14 +63,17 @@ def test_lateness_is_predicted_without_the_held_out_outcomes(spark, sample_dir,
         if order["order_id"] in held_out:
             order[DELIVERED] = "2026-01-01"
     all_late = predictions(spark, late_delivery_model, archive_dir(archive))
-    assert all_late.late.all() and list(all_late.late_probability) == pytest.approx(list(found.late_probability))
+    assert all_late.late.all()
+    assert list(all_late.late_probability) == pytest.approx(list(found.late_probability))
 
 
 def test_freight_quotes_halve_the_error_of_the_median(spark, sample_dir):
     found = predictions(spark, freight_cost_model, sample_dir)
-    sql = f"SELECT median(freight_value::DOUBLE) FROM {SOLD} WHERE freight_value >= 0 AND {PURCHASED} < '2025-01-01'"
+    sql = f"""SELECT median(freight_value::DOUBLE) FROM {SOLD}
+              WHERE freight_value >= 0 AND {PURCHASED} < '2025-01-01'"""
     [(median,)] = exact(sample_dir, sql)
-    assert (found.predicted_freight - found.freight_value).abs().mean() <= 0.5 * (median - found.freight_value).abs().mean()
+    error = (found.predicted_freight - found.freight_value).abs().mean()
+    assert error <= 0.5 * (median - found.freight_value).abs().mean()
 
 
 def test_unhappy_reviews_are_recognised(spark, sample_dir):
@@ -106,9 +110,12 @@ def test_recommendations_are_complete_and_beat_the_bestsellers(spark, request, d
     for person, owned in earlier.items():
         candidates = [product for product in bestsellers if product not in owned]
         places, products, scores = map(list, zip(*offered[person]))
-        assert places == list(range(1, min(10, len(candidates)) + 1)) and scores == sorted(scores, reverse=True)
+        assert places == list(range(1, min(10, len(candidates)) + 1))
+        assert scores == sorted(scores, reverse=True)
         assert len(set(products) & set(candidates)) == len(places)
-        hits.update(model=bool(later[person] & set(products)), baseline=bool(later[person] & set(candidates[:10])))
+        hits.update(
+            model=bool(later[person] & set(products)), baseline=bool(later[person] & set(candidates[:10]))
+        )
     if data == "sample_dir":
         assert hits["model"] > 1.25 * hits["baseline"]
 
@@ -119,12 +126,17 @@ def test_segments_are_tight_and_numbered_by_spend(spark, sample_dir):
     points = (points - points.mean()) / points.std(ddof=0)
     within = ((points - points.groupby(found.segment).transform("mean")) ** 2).to_numpy().sum()
     assert within <= 0.3 * (points**2).to_numpy().sum()
-    assert list(found.groupby("segment").monetary.mean().sort_values(ascending=False).index) == [1, 2, 3, 4, 5]
+    spend = found.groupby("segment").monetary.mean()
+    assert list(spend.sort_values(ascending=False).index) == [1, 2, 3, 4, 5]
 
 
-@pytest.mark.parametrize(("spends", "segments"), [([], []), ([5.0, 5.0], [1, 1]), ([1.0, 1.0, 9.0], [2, 2, 1])])
+@pytest.mark.parametrize(
+    ("spends", "segments"), [([], []), ([5.0, 5.0], [1, 1]), ([1.0, 1.0, 9.0], [2, 2, 1])]
+)
 def test_fewer_distinct_people_than_segments(spark, spends, segments):
-    people = report_frame(spark, [(3, 1, spend) for spend in spends], "recency_days int, frequency bigint, monetary double")
+    people = report_frame(
+        spark, [(3, 1, spend) for spend in spends], "recency_days int, frequency bigint, monetary double"
+    )
     assert [row.segment for row in with_segments(people).collect()] == segments
 
 
@@ -137,12 +149,20 @@ def test_the_forecast_beats_last_years_mean(spark, sample_dir):
     mondays = pd.date_range("2025-01-06", periods=8, freq="7D").date
     known = {category for category, week in units if week < 0}
     found = rows_of(category_demand_forecast(spark, sample_dir))
-    expected = [(category, monday, sold[category, week]) for category in known for week, monday in enumerate(mondays)]
+    expected = [
+        (category, monday, sold[category, week]) for category in known for week, monday in enumerate(mondays)
+    ]
     assert_same_rows([row[:3] for row in found], expected)
     error = sum(abs(forecast - actual) for _, _, actual, forecast in found)
     assert error < sum(abs(last_year[category] / 52 - actual) for category, _, actual, _ in found)
 
 
+def test_extreme_amounts_get_a_finite_anomaly_score(spark, archive_dir):
+    extreme = sale(DAY_2, "o2", price="-9999999999.99", payment_installments="-2147483648")
+    scores = order_anomaly_scores(spark, archive_dir(combined(sale(DAY_2), extreme))).toPandas()
+    assert len(scores) == 2 and np.isfinite(scores.anomaly_score).all()
+
+
 def test_orders_that_do_not_add_up_are_flagged_with_their_reason(spark, sample_dir, archive_dir):
     usual = {"price": "80.00", "freight_value": "14.00", "payment_value": "94.00", "product_weight_g": "600"}
     planted = {
@@ -151,9 +171,14 @@ def test_orders_that_do_not_add_up_are_flagged_with_their_reason(spark, sample_d
         "freight": {"freight_value": "900.00", "payment_value": "980.00"},
         "delivery_time": {DELIVERED: "2024-11-01"},
     }
-    orders = (sale(DAY_2, name, customer_id=name, customer_unique_id=name, **usual | odd) for name, odd in planted.items())
+    orders = (
+        sale(DAY_2, name, customer_id=name, customer_unique_id=name, **usual | odd)
+        for name, odd in planted.items()
+    )
     scores = order_anomaly_scores(spark, archive_dir(combined(read_archive(sample_dir), *orders))).toPandas()
     assert scores.order_id.is_unique and np.isfinite(scores.anomaly_score).all()
     assert scores.is_anomaly.mean() == pytest.approx(0.01, abs=0.002)
     flagged = scores[scores.is_anomaly & scores.order_id.isin(planted)]
-    assert dict(zip(flagged.order_id, flagged.main_reason)) == {name: name for name in planted if name != "usual"}
+    assert dict(zip(flagged.order_id, flagged.main_reason)) == {
+        name: name for name in planted if name != "usual"
+    }

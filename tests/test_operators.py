@@ -38,7 +38,9 @@ def test_tiles_equal_ntile(spark, count):
     rows = [(None if n == 2 else f"id{n}", random.randrange(3), 7) for n in range(count)]
     frame = report_frame(spark, rows, "id string, few int, same int")
     found = with_tiles(frame, {"a": -F.col("few"), "b": F.col("same")}, "id", 5)
-    expected = frame.selectExpr("*", *(f"ntile(5) OVER (ORDER BY {by}, id NULLS LAST)" for by in ("few DESC", "same")))
+    expected = frame.selectExpr(
+        "*", *(f"ntile(5) OVER (ORDER BY {by}, id NULLS LAST)" for by in ("few DESC", "same"))
+    )
     assert_same_rows(rows_of(found), expected.collect())
 
 
@@ -46,7 +48,9 @@ def test_running_total_carries_over_ranges(spark):
     amounts = [Decimal(n * 37 % 101) / 4 for n in range(300)]
     frame = report_frame(spark, enumerate(amounts), "id int, amount decimal(12,2)")
     found = with_running_total(frame, ["id"], "amount").select("place", "running_total", "grand_total")
-    assert sorted(found.collect()) == [(n, total, sum(amounts)) for n, total in enumerate(accumulate(amounts), 1)]
+    assert sorted(found.collect()) == [
+        (n, total, sum(amounts)) for n, total in enumerate(accumulate(amounts), 1)
+    ]
 
 
 def test_median_of_a_group_that_spans_ranges(spark):
@@ -72,7 +76,12 @@ def test_merge_overwrites_listed_columns_even_with_null_but_not_from_the_past(sp
         return report_frame(spark, [(*row, row[-1]) for row in rows], schema)
 
     stored = table(*((key, "old", "old", DAY_2) for key in ("absent", "nulled", "same", "stale")))
-    offered = table(("new", "new", "new", DAY_3), ("nulled", None, "new", DAY_3), ("same", "old", "new", DAY_3), ("stale", "new", "new", DAY_1))
+    offered = table(
+        ("new", "new", "new", DAY_3),
+        ("nulled", None, "new", DAY_3),
+        ("same", "old", "new", DAY_3),
+        ("stale", "new", "new", DAY_1),
+    )
     assert sorted(merge(stored, offered, ["key"], ["moving"]).collect()) == [
         ("absent", "old", "old", DAY_2, DAY_2, None),
         ("new", "new", "new", DAY_3, DAY_3, "inserted"),
@@ -82,9 +91,23 @@ def test_merge_overwrites_listed_columns_even_with_null_but_not_from_the_past(sp
     ]
 
 
+def test_an_undated_offer_overwrites_nothing_and_gives_way_to_any_dated_one(spark):
+    schema = "key string, value string, first_loaded date, last_loaded date"
+    dated = report_frame(spark, [("k", "dated", DAY_1, DAY_1)], schema)
+    undated = report_frame(spark, [("k", "undated", DAY_2, None)], schema)
+    assert merge(dated, undated, ["key"], ["value"]).collect() == [("k", "dated", DAY_1, DAY_1, "unchanged")]
+    assert merge(undated, dated, ["key"], ["value"]).collect() == [("k", "dated", DAY_1, DAY_1, "updated")]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = Random(2).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((1999, n) for n in range(1000, 1400)), (2001, 2002), (2002, 2000), (2000, 2001)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((1999, n) for n in range(1000, 1400)),
+        (2001, 2002),
+        (2002, 2000),
+        (2000, 2001),
+    ]
     links += [(3000, 3000), (3001, None)]
     found = dict(component_roots(report_frame(spark, links, "a int, b int"), "a", "b").collect())
     assert found == {node: node // 1000 * 1000 for link in links[:-2] for node in link if node % 1000}
@@ -98,11 +121,18 @@ def test_pairs_and_neighbours_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(baskets, "TILE_WIDTH", 7)
     random = Random(3)
     orders = [sorted(random.sample(range(80), size)) for size in [70, 40, 40, 1, 1] + [2, 3, 5] * 20]
-    members = _described(report_frame(spark, [(n, p) for n, order in enumerate(orders) for p in order], "order_id int, product_id int"))
+    members = _described(
+        report_frame(
+            spark, [(n, p) for n, order in enumerate(orders) for p in order], "order_id int, product_id int"
+        )
+    )
     together = Counter(pair for order in orders for pair in combinations(order, 2))
-    found = {(row.product_a, row.product_b): row.together for row in baskets.repeated_pairs(members).collect()}
+    found = {
+        (row.product_a, row.product_b): row.together for row in baskets.repeated_pairs(members).collect()
+    }
     assert found == {pair: count for pair, count in together.items() if count >= 2}
-    assert Counter(dict(baskets.neighbour_counts(members).collect())) == Counter(p for pair in together for p in pair)
+    neighbours = Counter(dict(baskets.neighbour_counts(members).collect()))
+    assert neighbours == Counter(p for pair in together for p in pair)
 
 
 def test_a_huge_basket_is_never_paired_up(spark):
@@ -114,7 +144,9 @@ def test_a_huge_basket_is_never_paired_up(spark):
 
 def _km(a, b) -> float:
     lat_a, lng_a, lat_b, lng_b = map(radians, (*a, *b))
-    return 2 * 6371 * asin(sqrt(sin((lat_b - lat_a) / 2) ** 2 + cos(lat_a) * cos(lat_b) * sin((lng_b - lng_a) / 2) ** 2))
+    return 2 * 6371 * asin(
+        sqrt(sin((lat_b - lat_a) / 2) ** 2 + cos(lat_a) * cos(lat_b) * sin((lng_b - lng_a) / 2) ** 2)
+    )
 
 
 def test_nearest_sites_equal_brute_force_in_clusters_at_poles_and_over_the_date_line(spark):
@@ -128,7 +160,9 @@ def test_nearest_sites_equal_brute_force_in_clusters_at_poles_and_over_the_date_
     points = scatter(200) + [(0.0, -179.9), (90.0, 77.0), (-90.0, 0.0), (50.0, 0.0), sites[0]]
 
     def frame(name: str, places: list):
-        return report_frame(spark, [(n, *place) for n, place in enumerate(places)], f"{name} int, lat double, lng double")
+        return report_frame(
+            spark, [(n, *place) for n, place in enumerate(places)], f"{name} int, lat double, lng double"
+        )
 
     found = sorted(nearest_sites(frame("point", points), frame("site", sites)).collect())
     expected = [min((_km(point, site), n) for n, site in enumerate(sites)) for point in points]

@@ -21,7 +21,8 @@ def one_row_star(spark, **fact_values: str) -> dict:
     """A star in which every value is 1, apart from the given SQL values in the fact."""
     row = spark.range(0, 1, 1, 1)
     fact = row.selectExpr(*(f"double({fact_values.get(name, 1)}) AS {name}" for name in FACT_COLUMNS))
-    return {name: row.selectExpr(f"1 AS {key}") for name, key in DIMENSION_KEYS.items()} | {"fact_order": fact}
+    dimensions = {name: row.selectExpr(f"1 AS {key}") for name, key in DIMENSION_KEYS.items()}
+    return dimensions | {"fact_order": fact}
 
 
 def failures(spark, star: dict, volume_threshold: int = 0) -> list[int]:
@@ -30,7 +31,8 @@ def failures(spark, star: dict, volume_threshold: int = 0) -> list[int]:
 
 def test_a_sound_star_passes_and_every_check_is_logged(spark, caplog):
     caplog.set_level("INFO", "cartlake")
-    assert failures(spark, one_row_star(spark, price="0", review_score="NULL", seller_location_key="NULL")) == []
+    star = one_row_star(spark, price="0", review_score="NULL", seller_location_key="NULL")
+    assert failures(spark, star) == []
     assert caplog.text.count(": pass (observed") == 17
 
 
@@ -79,7 +81,8 @@ def test_checks_that_cannot_run_fail_alone(spark):
     star["fact_order"] = star["fact_order"].drop("price")
     del star["dim_seller"]
     results = run_checks(spark, star, standard_checks(0))
-    assert [(result.check_no, result.observed) for result in results if not result.passed] == [(3, None), (14, None)]
+    failed = [(result.check_no, result.observed) for result in results if not result.passed]
+    assert failed == [(3, None), (14, None)]
 
 
 def test_a_missing_warehouse_fails_every_check(spark, tmp_path):

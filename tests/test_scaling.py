@@ -63,4 +63,6 @@ def test_current_rows_read_only_the_columns_that_decide(spark, configure, messy_
 
 
 def test_top_products_are_limited_before_the_shuffle(spark, messy_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(all_queries()["top_products_per_category"](spark, messy_dir)))
+    assert re.search(
+        r"WindowGroupLimit .*Partial", plan_of(all_queries()["top_products_per_category"](spark, messy_dir))
+    )

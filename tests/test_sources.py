@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.parallel import run_each
-from cartlake.sources import versions
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources import files, versions
+from cartlake.sources.scratch import materialize, scratch_folder, temporary_scratch
 from cartlake.sources.slices import DatedTable
 from cartlake.sources.versions import MissingTableError, TableSet
 
@@ -36,8 +36,7 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
         second.commit()
 
 
-def test_rewrite_leaves_files_without_the_keys_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "SMALL_FILE_BYTES", 0)
+def test_rewrite_leaves_files_without_the_keys_alone(spark, tmp_path, large_tables):
     tables = TableSet(spark, str(tmp_path))
     tables.append("numbers", spark.range(0, 2, 1, 1))
     (settled,) = tables.data_files("numbers")
@@ -61,6 +60,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_temporary_scratch_removes_only_its_own_tables_also_those_of_other_threads(spark):
+    def stored_file(number: int) -> str:
+        return materialize(spark.range(number), "numbers").inputFiles()[0]
+
+    earlier = stored_file(1)
+    with temporary_scratch(spark):
+        temporary = run_each(spark, stored_file, [2, 3])
+    found = [files.exists(spark, path) for path in (earlier, *temporary, stored_file(4))]
+    assert found == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -75,7 +85,8 @@ def test_only_a_date_can_name_a_slice(spark, tmp_path):
 def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("caller", "nightly")
-    assert run_each(spark, lambda n: (n, context.getLocalProperty("caller")), range(20)) == [(n, "nightly") for n in range(20)]
+    results = run_each(spark, lambda n: (n, context.getLocalProperty("caller")), range(20))
+    assert results == [(n, "nightly") for n in range(20)]
 
 
 def test_no_job_starts_after_a_failure(spark):

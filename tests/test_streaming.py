@@ -8,7 +8,6 @@ import pytest
 
 from cartlake.definitions import definition
 from cartlake.functions.exact import with_plain_numbers
-from cartlake.sources import versions
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.versions import TableSet
 from cartlake.streaming import dimensions, fact, orders, sessions, totals
@@ -67,8 +66,8 @@ class Feed:
 
 
 @pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.usefixtures("large_tables")
 def test_shuffled_increments_with_a_crash_after_a_commit(spark, messy_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(versions, "SMALL_FILE_BYTES", 0)
     feed = Feed(spark, name, tmp_path, messy_dir)
     for entity in feed.stream.entities:
         rows = messy_archive()[entity]
@@ -90,7 +89,9 @@ def test_shuffled_increments_with_a_crash_after_a_commit(spark, messy_dir, tmp_p
         assert feed.tables()[fact.FACT_REJECTS].count() == len(refused)
 
 
-def test_a_cancellation_takes_its_month_back_despite_a_crash_before_the_commit(spark, archive_dir, tmp_path, monkeypatch):
+def test_a_cancellation_takes_its_month_back_despite_a_crash_before_the_commit(
+    spark, archive_dir, tmp_path, monkeypatch
+):
     feed = Feed(spark, "stream_monthly_revenue", tmp_path, archive_dir(sale(DAY_1)))
     feed.drop("order", sale(DAY_1)["order"])
     assert feed.run().collect() == [(2024, 12, 1, 1, 12.5)]
@@ -106,7 +107,10 @@ def test_a_customer_keeps_its_key(spark, tmp_path):
     feed = Feed(spark, "stream_dim_customer", tmp_path, "unused")
     feed.drop("customer", sale(DAY_1)["customer"])
     key = feed.run().first().customer_key
-    feed.drop("customer", sale(DAY_2, customer_unique_id=None)["customer"] + sale(DAY_2, customer_id="c0")["customer"])
+    feed.drop(
+        "customer",
+        sale(DAY_2, customer_unique_id=None)["customer"] + sale(DAY_2, customer_id="c0")["customer"],
+    )
     assert feed.run().where(f"customer_key = {key}").collect() == [(key, "c1", None, "00001", DAY_2)]
 
 
@@ -118,5 +122,7 @@ def test_a_late_order_unites_two_sessions(spark, archive_dir, tmp_path):
     feed.drop("order", order("a", "10:00:00") + order("a", "11:00:00") + order("b", "11:30:01"))
     assert feed.run().count() == 3
     feed.drop("order", order("c", "10:30:00"))
-    found = [(f"{row.session_start:%X}", f"{row.session_end:%X}", row.order_count) for row in feed.run().collect()]
+    found = [
+        (f"{row.session_start:%X}", f"{row.session_end:%X}", row.order_count) for row in feed.run().collect()
+    ]
     assert sorted(found) == [("10:00:00", "11:00:00", 2), ("11:30:01", "11:30:01", 1)]

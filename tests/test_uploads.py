@@ -21,7 +21,7 @@ HEADER = ",".join(ENTITIES["category_translation"].columns)
 
 def parse(content: str) -> list[list[str]] | None:
     """The records of a file, or None if it breaks the quoting rules."""
-    text, records, record, field, state = content.removeprefix("﻿"), [], [], [], "start"
+    text, records, record, field, state = content.removeprefix("\ufeff"), [], [], [], "start"
     for position, character in enumerate(text + "\n"):
         if state == "quoted" and character != '"':
             field.append(character)
@@ -72,12 +72,25 @@ def expected_totals(uploads: list[dict]) -> list[tuple]:
 @pytest.fixture(scope="module")
 def uploads(sample_dir) -> list[dict]:
     random = Random(5)
-    pieces = ["a", " ", ",", ",", "\n", "\r\n", '"', '""', ',"x,\r\n""y""",', "\\", "é😀", "\r", "﻿"]
+    pieces = ["a", " ", ",", ",", "\n", "\r\n", '"', '""', ',"x,\r\n""y""",', "\\", "é😀", "\r", "\ufeff"]
     contents = [f"{HEADER}\n" + "".join(random.choices(pieces, k=random.randrange(8))) for _ in range(400)]
-    contents += ["", "﻿", "\n\r\n", HEADER, f"﻿﻿{HEADER}", f"\n{HEADER.upper()}", f",{HEADER},{HEADER}\n0,1,2,3,4"]
+    contents += [
+        "",
+        "\ufeff",
+        "\n\r\n",
+        HEADER,
+        f"\ufeff\ufeff{HEADER}",
+        f"\n{HEADER.upper()}",
+        f",{HEADER},{HEADER}\n0,1,2,3,4",
+    ]
     contents += [f"{HEADER}\n" + 'a,"b"\n' * 20_000, f'{HEADER}\n"' + 'x""' * 50_000 + '"' + "," * 50_000]
     made_up = [
-        {"file_path": f"made-up/{n}.csv", "entity": "category_translation", "content": text, BATCH: (DAY_1, DAY_2)[n % 2]}
+        {
+            "file_path": f"made-up/{n}.csv",
+            "entity": "category_translation",
+            "content": text,
+            BATCH: (DAY_1, DAY_2)[n % 2],
+        }
         for n, text in enumerate(contents)
     ]
     return made_up + pq.read_table(Path(sample_dir, "raw_csv_upload.parquet")).to_pylist()
@@ -117,7 +130,9 @@ def test_streaming_all_files_at_once(spark, uploads, uploads_dir):
 
 def test_an_increment_that_is_written_twice_counts_once(spark, uploads, tmp_path, monkeypatch):
     def arrive(number: int) -> None:
-        write_table(tmp_path / "raw_csv_upload.parquet" / f"{number}.parquet", UPLOADS, uploads[number * 50 :][:50])
+        write_table(
+            tmp_path / "raw_csv_upload.parquet" / f"{number}.parquet", UPLOADS, uploads[number * 50 :][:50]
+        )
 
     def run() -> None:
         drain(upload_writer(Extracts(spark, str(tmp_path)).stream(UPLOADS), f"{tmp_path}/bronze"))

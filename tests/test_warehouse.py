@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cartlake.frames import report_frame
 from cartlake.layers.gold import gold_of_all_dates
-from cartlake.sources import versions
 from cartlake.sources.extracts import Extracts
 from cartlake.tables import DIM_LOCATION, FACT, TABLES
 from cartlake.warehouse import views
@@ -102,13 +101,15 @@ def test_refused_rows_are_quarantined_by_date(after_second):
 def test_the_columns_to_overwrite_can_be_chosen(spark, gold_dir, after_first, tmp_path):
     folder = copy_of(after_first, tmp_path).folder
     load_warehouse(spark, gold_dir, folder, DAY_2, overwrite=["delivered_date_key"])
-    assert changes_of_first_order(after_first, Warehouse(spark, folder)) == {"delivered_date_key": 20250105, "last_loaded": DAY_2}
+    assert changes_of_first_order(after_first, Warehouse(spark, folder)) == {
+        "delivered_date_key": 20250105,
+        "last_loaded": DAY_2,
+    }
 
 
 def test_a_load_that_dies_in_the_fact_shows_nothing_and_can_be_restarted_and_repeated(
-    spark, gold_dir, after_first, tmp_path, monkeypatch
+    spark, gold_dir, after_first, tmp_path, monkeypatch, large_tables
 ):
-    monkeypatch.setattr(versions, "SMALL_FILE_BYTES", 0)
     folder = copy_of(after_first, tmp_path).folder
 
     def failing_write(self, name, rows, write=Warehouse.write_files):
@@ -136,7 +137,8 @@ def test_audits_find_doubled_renumbered_and_dangling_keys(spark, after_first, tm
     damaged = copy_of(after_first, tmp_path)
     damaged.append("dim_product", damaged["dim_product"])
     damaged.replace("dim_seller", damaged["dim_seller"].withColumn("seller_key", F.lit(-1).cast("bigint")))
-    assert audit_states(spark, {"sound": after_first, "damaged": damaged}).where("stage = 'damaged'").first()[-3:] == (1, 1, 1)
+    audit = audit_states(spark, {"sound": after_first, "damaged": damaged})
+    assert audit.where("stage = 'damaged'").first()[-3:] == (1, 1, 1)
     assert sorted(stored_violations(damaged).collect()) == [
         ("dim_product", "product_id", "duplicate", 1),
         ("dim_product", "product_key", "duplicate", 1),
@@ -161,7 +163,10 @@ def test_not_a_number_is_stored_as_null(spark, tmp_path):
 def test_daily_loads_carry_on_from_a_backfill(spark, extracts, gold_dir, after_second, tmp_path):
     backfill_warehouse(extracts.before(DAY_2), str(tmp_path))
     load_warehouse(spark, gold_dir, str(tmp_path), DAY_2)
-    found, expected = (readable_fact(state).drop("order_item_sk") for state in (Warehouse(spark, str(tmp_path)), after_second))
+    found, expected = (
+        readable_fact(state).drop("order_item_sk")
+        for state in (Warehouse(spark, str(tmp_path)), after_second)
+    )
     assert_same_rows(rows_of(found), rows_of(expected))
     with pytest.raises(ValueError, match="already holds"):
         backfill_warehouse(extracts, str(tmp_path))
@@ -172,7 +177,10 @@ def test_repair_changes_just_its_columns_and_only_once(spark, extracts, after_se
     repairs = repair_fact(copy_of(after_second, tmp_path), History(extracts), columns)
     assert repairs.collect() == [("o1", 1, DAY_2, None, 20250105, "voucher", "wallet")]
     repaired = Warehouse(spark, str(tmp_path))
-    assert changes_of_first_order(after_second, repaired) == {"delivered_date_key": 20250105, "payment_type": "wallet"}
+    assert changes_of_first_order(after_second, repaired) == {
+        "delivered_date_key": 20250105,
+        "payment_type": "wallet",
+    }
     assert repair_fact(repaired, History(extracts), columns).isEmpty()
 
 
@@ -180,7 +188,7 @@ def test_waiting_items_are_inserted_once_and_overwrite_nothing(spark, gold_dir,
     for day in (DAY_1, DAY_2, DAY_2):
         load_with_recovery(spark, gold_dir, str(tmp_path), day)
     warehouse = Warehouse(spark, str(tmp_path))
-    assert sorted(warehouse[FACT.name].select("order_id", "price").collect()) == [("o1", 11), ("o2", 10), ("o3", 30)]
+    assert sorted(warehouse.fact("order_id", "price").collect()) == [("o1", 11), ("o2", 10), ("o3", 30)]
     assert sorted(recovery_report(warehouse).collect()) == [
         ("o2", 1, DAY_1, DAY_2, 31, "recovered"),
         ("o3", 1, DAY_1, DAY_2, 31, "loaded_anyway"),
@@ -188,7 +196,20 @@ def test_waiting_items_are_inserted_once_and_overwrite_nothing(spark, gold_dir,
     ]
 
 
-def test_readers_keep_all_five_views_until_a_refresh_succeeds(spark, gold_dir, after_first, tmp_path, monkeypatch):
+def test_a_recovered_item_keeps_its_key_when_it_is_delivered_again(spark, archive_dir, tmp_path):
+    story = combined(sale(DAY_1, without=["seller"]), sale(DAY_2, "o2"), sale(DAY_3, price="7.00"))
+    gold_dir, states = gold_of_all_dates(Extracts(spark, archive_dir(story))), []
+    for day in (DAY_1, DAY_2, DAY_3):
+        load_with_recovery(spark, gold_dir, str(tmp_path), day)
+        states.append(Warehouse(spark, str(tmp_path)))
+    outcomes = [recovery_report(state).first().outcome for state in states]
+    assert outcomes == ["waiting", "recovered", "loaded_anyway"]
+    assert changes_of_first_order(*states[1:]) == {"price": Decimal("7.00"), "last_loaded": DAY_3}
+
+
+def test_readers_keep_all_five_views_until_a_refresh_succeeds(
+    spark, gold_dir, after_first, tmp_path, monkeypatch
+):
     def seen_by_readers() -> list:
         register_views(Warehouse(spark, folder))
         return [spark.sql(f"SELECT sum({revenue}) FROM {name}").first()[0] for name, revenue in VIEWS.items()]
@@ -208,7 +229,9 @@ def test_address_history_takes_a_repeat_and_a_correction_but_no_older_date(spark
     tables = Warehouse(spark, str(tmp_path))
 
     def history_after(day, zip_prefix: str | None) -> list:
-        merge_addresses(tables, report_frame(spark, [("s", zip_prefix)], "seller_id string, zip_code_prefix string"), day)
+        merge_addresses(
+            tables, report_frame(spark, [("s", zip_prefix)], "seller_id string, zip_code_prefix string"), day
+        )
         return sorted(address_history(tables).collect())
 
     unmoved = history_after(DAY_1, None)

@@ -104,6 +104,7 @@ ARGUMENTS = {
     "--root-dir": {"required": True, "help": "holds raw/, and gets bronze/, silver/, gold/ and warehouse/"},
     "--data-dir": {"required": True, "help": "a bronze folder, or one of raw_<entity>.parquet extracts"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "the ingestion date, as yyyy-mm-dd"},
+    "--only-day": {"dest": "day", "type": date.fromisoformat, "help": "load no other date that gold holds"},
     "--only": {"help": "the entities or tables to build, separated by commas; one entity for bronze"},
     "--workers": {"type": int, "help": "how many tables to build at a time"},
     "--overwrite": {"nargs": "+", "metavar": "COLUMN", "help": "the fact columns that a new delivery sets"},
@@ -120,8 +121,8 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "bronze": (ingest_bronze, "--raw-dir --bronze-dir --day --only"),
     "silver": (build_silver, "--bronze-dir --silver-dir --day --only --workers"),
     "gold": (build_gold, "--silver-dir --gold-dir --day --only --workers"),
-    "load": (load_warehouse, "--gold-dir --warehouse-dir --day --overwrite"),
-    "load-with-recovery": (load_with_recovery, "--gold-dir --warehouse-dir --day --overwrite"),
+    "load": (load_warehouse, "--gold-dir --warehouse-dir --only-day --overwrite"),
+    "load-with-recovery": (load_with_recovery, "--gold-dir --warehouse-dir --only-day --overwrite"),
     "check": (_check, "--warehouse-dir --volume-threshold"),
     "views": (refresh_warehouse_views, "--warehouse-dir --as-of"),
     "publish": (_publish, "--gold-dir --warehouse-dir --day --volume-threshold"),

@@ -15,7 +15,7 @@ from cartlake.layers.selection import select_names
 from cartlake.layers.silver import backfill_silver, read_typed
 from cartlake.parallel import WORKERS, run_each
 from cartlake.sources import files
-from cartlake.sources.extracts import Extracts
+from cartlake.sources.extracts import Extracts, distinct_dates
 from cartlake.sources.scratch import scratch_folder
 from cartlake.tables import TABLES, Table
 
@@ -68,6 +68,11 @@ def read_gold(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].gold_schema).parquet(files.literal(f"{gold_dir}/{name}"))
 
 
+def gold_dates(spark: SparkSession, gold_dir: str) -> list[date]:
+    """The ingestion dates that the stored gold tables hold, oldest first."""
+    return distinct_dates(read_gold(spark, gold_dir, name) for name in TABLES)
+
+
 def gold_sizes(spark: SparkSession, gold_dir: str) -> dict[str, tuple[int, int]]:
     """The rows and the distinct natural keys of each stored gold table."""
 

@@ -22,7 +22,9 @@ FIRST_WEEK = date(2025, 1, 6)
 TREND_WEEKS = 52
 MAX_WEEKLY_GROWTH = 0.05
 # A week weighs this much of the week after it in a category's level.
-MEMORY = 0.92
+MEMORY = 0.97
+# Weekly counts lean to the right, so the typical week lies about this many units below the mean.
+MEAN_ABOVE_MEDIAN = 0.5
 
 
 def forecast_units(weekly: DataFrame, horizon: int) -> DataFrame:
@@ -35,18 +37,19 @@ def forecast_units(weekly: DataFrame, horizon: int) -> DataFrame:
     # What the weighted sum of units would be at a level of 1. Weeks without sales count in it too.
     expected = sum(MEMORY**-week * exp(growth * week) for week in range(first_week or -1, 0))
     level = F.expr(f"sum(units * pow({MEMORY}, -week))") / expected
+    typical = F.greatest(F.col("level") * F.exp(growth * F.col("week")) - MEAN_ABOVE_MEDIAN, F.lit(0.0))
     return (
         weekly.groupBy(CATEGORY)
         .agg(level.alias("level"))
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-        .select(CATEGORY, "week", (F.col("level") * F.exp(growth * F.col("week"))).alias("forecast_units"))
+        .select(CATEGORY, "week", typical.alias("forecast_units"))
     )
 
 
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, first_week: date = FIRST_WEEK, horizon: int = 8
 ) -> DataFrame:
-    """Forecast each category's weekly units sold, beside what was really sold.
+    """Forecast the units that each category typically sells in a week, beside what was really sold.
 
     Only purchases before ``first_week`` are learned from, whatever their status. Every source category
     with such a purchase gets one row for each of the ``horizon`` weeks from that day on.

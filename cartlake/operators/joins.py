@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
-    Nothing is broadcast on trust: Spark does so when it has measured a side as small. Otherwise
-    adaptive execution splits the partitions of hot keys over many tasks, but only if both sides
-    come straight from a shuffle and the next step does not rely on the join's partitioning. A
+    Nothing is broadcast on trust: Spark does so when a side's files or shuffle show it to be small.
+    Otherwise adaptive execution splits the partitions of hot keys over many tasks, but only if both
+    sides come straight from a shuffle and the next step does not rely on the join's partitioning. A
     grouping by the same key, before or after the join, would silently rule that out. Adding the
     key's hash to the join keys gives the join shuffles of its own, so it can always be split.
 

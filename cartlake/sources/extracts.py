@@ -8,7 +8,7 @@ A bronze folder holds the same text by date, so it can be read as an archive too
 also runs on what the daily job has ingested.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -38,6 +38,12 @@ def typed(entity: str, text_rows: DataFrame) -> DataFrame:
     return text_rows.selectExpr(BATCH, *columns)
 
 
+def distinct_dates(tables: Iterable[DataFrame]) -> list[date]:
+    """The ingestion dates that occur in any of the tables, oldest first."""
+    days = union_all(rows.select(BATCH) for rows in tables).distinct()
+    return sorted(row[BATCH] for row in days.collect())
+
+
 @dataclass(frozen=True, eq=False)
 class Extracts:
     """A folder of extracts, or the part of it whose ``batches`` meet a condition.
@@ -83,8 +89,7 @@ class Extracts:
 
     def dates(self) -> list[date]:
         """The ingestion dates of any entity, oldest first."""
-        days = union_all(self.text(entity).select(BATCH) for entity in self.entities)
-        return sorted(row[BATCH] for row in days.distinct().collect())
+        return distinct_dates(map(self.text, self.entities))
 
     def stream(self, table: str, files_per_increment: int | None = None) -> DataFrame:
         """An entity's text rows, or the uploads, as a stream of the files that the table gains."""

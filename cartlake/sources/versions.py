@@ -22,7 +22,7 @@ from cartlake.sources import files
 
 # A table up to this size has so few files that a change touches them all. So it is rewritten whole,
 # without being searched or arranged.
-SMALL_TABLE_BYTES = 1 << 30
+SMALL_TABLE_BYTES = 256 << 20
 
 # A table's smallest files, up to this total, are cheaper to rewrite than to search. Rewriting them
 # with every change also keeps small files from piling up.
@@ -121,8 +121,8 @@ class TableSet:
         pass on the rows that it has no business with, and may add new ones.
         """
         listing = self._tables[name]
-        touched = list(listing.file_sizes) if listing.is_small else listing.small_files()
-        if others := sorted(set(listing.file_sizes).difference(touched)):
+        touched = self.data_files(name) if listing.is_small else listing.small_files()
+        if others := sorted(set(self.data_files(name)).difference(touched)):
             stored = self[name].selectExpr(*keys.columns, "_metadata.file_name AS _file")
             hits = lookup(stored, keys.distinct(), keys.columns, "left_semi").select("_file").distinct()
             names = {row["_file"] for row in hits.collect()}

@@ -12,7 +12,7 @@ from cartlake.functions.dates import from_wall_seconds, wall_seconds
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.operators.survivors import latest_rows, newest_first
 from cartlake.parallel import run_together
-from cartlake.sources.extracts import Extracts, typed
+from cartlake.sources.extracts import Extracts, distinct_dates, typed
 from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.versions import TableSet
 from cartlake.streaming.increments import drain, replace_groups, table_writer
@@ -140,7 +140,7 @@ def hourly_writer(orders: DataFrame, folder: str) -> DataStreamWriter:
     ledger = Ledger("purchases", ["order_id", "second"], rank=F.col("first_reported"), age="first_reported")
 
     def update(tables: TableSet, increment: DataFrame) -> None:
-        new_dates = {row[BATCH].isoformat() for row in increment.select(BATCH).distinct().collect()}
+        new_dates = {day.isoformat() for day in distinct_dates([increment])}
         tables.notes["batch_dates"] = sorted(new_dates.union(tables.notes.get("batch_dates", ())))
 
         def adjust(corrections: DataFrame) -> None:

@@ -5,7 +5,7 @@ only its seven updatable columns, and refuses rows whose customer, product or se
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH
-from cartlake.layers.gold import read_gold
+from cartlake.layers.gold import gold_dates, read_gold
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.operators.survivors import smallest_rows
 from cartlake.parallel import run_each, run_together
@@ -53,24 +53,28 @@ def load_warehouse(
     spark: SparkSession,
     gold_dir: str,
     warehouse_dir: str,
-    day: date | str,
+    day: date | str | None = None,
     overwrite: Sequence[str] | None = None,
 ) -> list[LoadResult]:
-    """Load one date of gold into the warehouse, creating its tables if need be.
+    """Load what the gold folder holds, or only its rows of ``day``, creating the tables if need be.
 
     All six tables change at once or not at all, and loading a date again changes nothing.
     ``overwrite`` replaces the list of fact columns that a known item takes from a new delivery.
     """
-    day, warehouse = as_date(day), Warehouse(spark, warehouse_dir)
-    results = load_dates(warehouse, gold_dir, [day], overwrite)[day]
-    warehouse.commit()
-    log_results(day, results)
-    return results
+    warehouse = Warehouse(spark, warehouse_dir)
+    days = [as_date(day)] if day else gold_dates(spark, gold_dir)
+    return commit_loads(warehouse, load_dates(warehouse, gold_dir, days, overwrite))
 
 
-def log_results(day: date, results: Sequence[LoadResult]) -> None:
-    for result in results:
-        log.info("loaded %s: %s", day, result)
+def commit_loads(warehouse: Warehouse, loads: Mapping[date, Sequence[LoadResult]]) -> list[LoadResult]:
+    """Show the loads to readers, log them, and return their results in order."""
+    warehouse.commit()
+    if not loads:
+        log.warning("gold has no rows, so the warehouse stays as it is")
+    for day, results in loads.items():
+        for result in results:
+            log.info("loaded %s: %s", day, result)
+    return [result for results in loads.values() for result in results]
 
 
 def load_dates(

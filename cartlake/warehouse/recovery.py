@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH, ZIP
 from cartlake.frames import union_all
-from cartlake.layers.gold import read_gold
+from cartlake.layers.gold import gold_dates, read_gold
 from cartlake.operators.joins import lookup
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.parallel import run_together
@@ -31,19 +31,17 @@ def load_with_recovery(
     spark: SparkSession,
     gold_dir: str,
     warehouse_dir: str,
-    day: date | str,
+    day: date | str | None = None,
     overwrite: Sequence[str] | None = None,
 ) -> list[LoadResult]:
-    """Load one date as usual, retry the rows that were waiting, and hold this date's refusals.
+    """Load gold as usual, retry the rows that were waiting, and hold the new refusals.
 
     All three are one commit. A waiting row is only ever inserted and never overwrites a loaded item.
     A recovered item has no ``last_loaded`` until an ordinary delivery of it is accepted.
     """
-    day, warehouse = as_date(day), Warehouse(spark, warehouse_dir)
-    results = _load_dates(warehouse, gold_dir, [day], overwrite)[day]
-    warehouse.commit()
-    load.log_results(day, results)
-    return results
+    warehouse = Warehouse(spark, warehouse_dir)
+    days = [as_date(day)] if day else gold_dates(spark, gold_dir)
+    return load.commit_loads(warehouse, _load_dates(warehouse, gold_dir, days, overwrite))
 
 
 def _create_tables(warehouse: Warehouse) -> None:

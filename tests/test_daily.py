@@ -50,7 +50,7 @@ def test_the_stages_can_be_run_one_by_one(spark, tmp_path):
     assert main(["bronze", folder("raw"), folder("bronze"), f"--day={DAY_1}"]) == 0
     assert main(["silver", folder("bronze"), folder("silver"), f"--day={DAY_1}"]) == 0
     assert main(["gold", folder("silver"), folder("gold"), f"--day={DAY_1}"]) == 0
-    assert main(["load", folder("gold"), folder("warehouse"), f"--day={DAY_1}"]) == 0
+    assert main(["load", folder("gold"), folder("warehouse")]) == 0
     assert main(["check", folder("warehouse")]) == 1
     assert main(["check", folder("warehouse"), "--volume-threshold=0"]) == 0
     assert main(["views", folder("warehouse"), "--as-of=2024-12-25"]) == 0

@@ -73,6 +73,10 @@ def copy_of(warehouse: Warehouse, folder) -> Warehouse:
     return Warehouse(warehouse.spark, str(folder))
 
 
+def assert_same_facts(found: Warehouse, expected: Warehouse) -> None:
+    assert_same_rows(*(rows_of(readable_fact(state).drop("order_item_sk")) for state in (found, expected)))
+
+
 def changes_of_first_order(before: Warehouse, after: Warehouse) -> dict:
     old, new = (state[FACT.name].where("order_id = 'o1'").first().asDict() for state in (before, after))
     return {name: value for name, value in new.items() if value != old[name]}
@@ -153,6 +157,18 @@ def test_an_empty_batch_warns_and_touches_nothing(spark, gold_dir, after_second,
     assert all(Warehouse(spark, folder).data_files(name) == after_second.data_files(name) for name in TABLES)
 
 
+def test_without_a_date_a_load_takes_all_that_gold_holds(spark, gold_dir, after_second, tmp_path):
+    assert len(load_warehouse(spark, gold_dir, str(tmp_path))) == 2 * len(TABLES)
+    assert_same_facts(Warehouse(spark, str(tmp_path)), after_second)
+
+
+def test_empty_gold_warns_and_leaves_six_empty_tables(spark, archive_dir, tmp_path, caplog):
+    empty_gold = gold_of_all_dates(Extracts(spark, archive_dir({})))
+    assert load_warehouse(spark, empty_gold, str(tmp_path)) == []
+    assert "gold has no rows" in caplog.text
+    assert all(Warehouse(spark, str(tmp_path))[name].isEmpty() for name in TABLES)
+
+
 def test_not_a_number_is_stored_as_null(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     batch = report_frame(spark, [(DAY_1, "1", "a", "b", float("nan"), 2.0)], DIM_LOCATION.gold_schema)
@@ -163,11 +179,7 @@ def test_not_a_number_is_stored_as_null(spark, tmp_path):
 def test_daily_loads_carry_on_from_a_backfill(spark, extracts, gold_dir, after_second, tmp_path):
     backfill_warehouse(extracts.before(DAY_2), str(tmp_path))
     load_warehouse(spark, gold_dir, str(tmp_path), DAY_2)
-    found, expected = (
-        readable_fact(state).drop("order_item_sk")
-        for state in (Warehouse(spark, str(tmp_path)), after_second)
-    )
-    assert_same_rows(rows_of(found), rows_of(expected))
+    assert_same_facts(Warehouse(spark, str(tmp_path)), after_second)
     with pytest.raises(ValueError, match="already holds"):
         backfill_warehouse(extracts, str(tmp_path))
 

@@ -22,8 +22,9 @@ QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Reading a header is one short request to the storage, so many can wait at once.
 HEADER_READERS = 32
 
-# Splitting a file over tasks costs extra passes. That pays for one that is larger than this, and
-# that also holds more than this share of its delivery, so that the other tasks would wait for it.
+# Splitting a file over tasks takes about this many times the work of reading it in one.
+SPLIT_COST = 8
+# It is never worth the extra jobs for a file below this size, or below this share of its delivery.
 LARGE_FILE_BYTES = 1 << 30
 LARGE_FILE_SHARE = 0.02
 
@@ -43,7 +44,7 @@ def read_delivery(spark: SparkSession, folder: str, entity: Entity) -> DataFrame
     """
     sizes = {f"{folder}/{entry.name}": entry.size for entry in files.list_files(spark, folder)}
     headers = run_each(spark, lambda path: _read_header(spark, path), sizes, HEADER_READERS)
-    large_size = max(LARGE_FILE_BYTES, LARGE_FILE_SHARE * sum(sizes.values()))
+    large_size = _size_worth_splitting(spark, sum(sizes.values()))
     layouts, large_files = defaultdict(list), []
     for path, header in zip(sizes, headers):
         if not header:
@@ -58,6 +59,12 @@ def read_delivery(spark: SparkSession, folder: str, entity: Entity) -> DataFrame
     return union_all(parts) if parts else empty_frame(spark, entity.text_schema)
 
 
+def _size_worth_splitting(spark: SparkSession, delivery_size: int) -> float:
+    """The size above which all tasks together read a file sooner than one could while the others wait."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(LARGE_FILE_BYTES, delivery_size * max(LARGE_FILE_SHARE, SPLIT_COST / tasks))
+
+
 def _read_header(spark: SparkSession, path: str) -> Header:
     with files.open_lines(spark, path) as lines:
         records = csv.reader(line.removeprefix("\N{BYTE ORDER MARK}") + "\n" for line in lines)

@@ -3,7 +3,7 @@
 Spark leaves such a file to a single task, because a block in its middle cannot tell whether it
 starts inside quotes. But in sound CSV only a line with an odd number of quotes, a toggle, enters or
 leaves a field that spans lines. So the toggles before a line tell where it stands, and counting them
-takes one number per block of the file.
+takes one number per stretch of lines.
 """
 
 from itertools import accumulate
@@ -17,30 +17,35 @@ from cartlake.operators.joins import lookup
 from cartlake.sources import files
 from cartlake.sources.scratch import materialize_measured
 
+# Lines are counted in stretches of this many: short for a task, and few enough to add up in one place.
+STRETCH_LINES = 200_000
+
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line's ``text`` and ``place``, and whether it is sound if it starts outside or inside quotes."""
+    # Most lines have no quote and no carriage return before their end, and need no closer look.
+    is_plain = F.expr(r"""NOT contains(text, '"') AND NOT contains(left(text, length(text) - 1), '\r')""")
 
     def is_sound(open_quotes: int) -> Column:
         closing = F.when(F.col("toggles") + open_quotes == 1, '"\n').otherwise("\n")
-        return csv_text.is_well_formed(F.concat(F.lit('"' * open_quotes), "text", closing))
+        return is_plain | csv_text.is_well_formed(F.concat(F.lit('"' * open_quotes), "text", closing))
 
     lines = spark.read.text(files.literal(path), lineSep="\n").selectExpr(
         "value AS text",
-        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS place",
-        """regexp_count(value, '"') % 2 AS toggles""",
+        "array(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
     )
     return lines.withColumns({"sound_outside": is_sound(0), "sound_inside": is_sound(1)})
 
 
 def _with_toggles_before(lines: DataFrame) -> DataFrame:
-    by_block = lines.withColumn("block", F.col("place.block"))
-    blocks, toggles = zip(*sorted(by_block.groupBy("block").sum("toggles").collect()))
-    earlier = zip(blocks, accumulate(toggles, initial=0))
-    offsets = report_frame(lines.sparkSession, earlier, "block bigint, in_earlier_blocks bigint")
-    in_block = F.sum("toggles").over(Window.partitionBy("block").orderBy("place.line"))
-    before = F.col("in_earlier_blocks") + in_block - F.col("toggles")
-    return lookup(by_block, offsets, "block").withColumn("toggles_before", before)
+    lines = lines.withColumn("stretch", F.expr(f"array(place[0], place[1] div {STRETCH_LINES})"))
+    stretches, toggles = zip(*sorted(lines.groupBy("stretch").sum("toggles").collect()))
+    earlier = zip(stretches, accumulate(toggles, initial=0))
+    offsets = report_frame(lines.sparkSession, earlier, "stretch array<bigint>, before_stretch bigint")
+    in_stretch = F.sum("toggles").over(Window.partitionBy("stretch").orderBy(F.col("place")[1]))
+    before = F.col("before_stretch") + in_stretch - F.col("toggles")
+    return lookup(lines, offsets, "stretch").withColumn("toggles_before", before)
 
 
 def _joined(lines: DataFrame) -> DataFrame:
@@ -62,7 +67,7 @@ def data_records(spark: SparkSession, path: str) -> DataFrame | None:
         "lines",
         toggles=F.expr("coalesce(sum(toggles), 0)"),
         incomplete=F.expr("count_if(toggles = 1 OR NOT sound_outside)"),
-        header=F.expr(r"min(IF(text IN ('', '\r'), NULL, array(place.block, place.line)))"),
+        header=F.expr(r"min(IF(text IN ('', '\r'), NULL, place))"),
     )
     if seen["incomplete"]:
         lines = _with_toggles_before(lines)
@@ -71,5 +76,5 @@ def data_records(spark: SparkSession, path: str) -> DataFrame | None:
             return None
         lines = _joined(lines)
     header_place = F.lit(list(seen["header"] or ())).cast("array<bigint>")
-    records = lines.where(F.array("place.block", "place.line") != header_place)
+    records = lines.where(F.col("place") != header_place)
     return records.select(F.rtrim("text", F.lit("\r")).alias("text")).where("text != ''")

@@ -7,8 +7,7 @@ from random import Random
 import pytest
 
 from cartlake.entities import ENTITIES
-from cartlake.sources import deliveries
-from cartlake.sources.large_csv import data_records
+from cartlake.sources import deliveries, large_csv
 from tests.compare import assert_same_rows, rows_of
 
 ENTITY = ENTITIES["category_translation"]
@@ -16,7 +15,9 @@ HEADER = ",".join(ENTITY.columns)
 
 
 @pytest.fixture(autouse=True)
-def tiny_blocks(configure):
+def tiny_blocks(configure, monkeypatch):
+    monkeypatch.setattr(large_csv, "STRETCH_LINES", 17)
+    monkeypatch.setattr(deliveries, "SPLIT_COST", 1)
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
 
 
@@ -59,8 +60,14 @@ def test_unsound_quoting_is_left_to_the_lenient_reader(read, caplog, damage):
     assert "single task" in caplog.text
 
 
+def test_a_file_is_not_split_when_there_are_too_few_tasks_to_gain(spark, read, monkeypatch):
+    monkeypatch.setattr(deliveries, "SPLIT_COST", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    monkeypatch.setattr(large_csv, "data_records", lambda *arguments: pytest.fail("the file was split"))
+    assert read(f"{HEADER}\nx,y") == [("x", "y")]
+
+
 def test_one_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "file.csv").write_text(f"{HEADER}\n" + "x,y\n" * 1000)
-    records = data_records(spark, str(tmp_path / "file.csv"))
+    records = large_csv.data_records(spark, str(tmp_path / "file.csv"))
     assert len(records.inputFiles()) > 5
     assert records.count() == 1000

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.analytics.places import with_distance
-from cartlake.analytics.subjects import completed_orders, shipments
+from cartlake.analytics.subjects import completed_orders, shipments, with_address
 from cartlake.entities import APPROVED, CARRIED, DELIVERED, HAS_VALID_AMOUNTS, PURCHASED
 from cartlake.functions.dates import days_between
 from cartlake.functions.exact import share
@@ -108,7 +108,8 @@ def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extracts = Extracts(spark, data_dir)
     items = extracts.current("order_item", "seller_id", "price", "freight_value").where(HAS_VALID_AMOUNTS)
-    items = with_distance(extracts, lookup(items, extracts.current("order", "customer_id"), "order_id"))
+    orders = with_address(extracts, extracts.current("order", "customer_id"))
+    items = with_distance(extracts, lookup(items, orders, "order_id"))
     band = F.expr(f"coalesce(int(km / {BAND_KM}) * {BAND_KM}, {UNKNOWN_BAND}) AS band_km")
     return items.groupBy(band).agg(
         F.count("*").alias("item_count"),

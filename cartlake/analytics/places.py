@@ -30,15 +30,19 @@ def zip_positions(extracts: Extracts) -> DataFrame:
 
 
 def with_distance(extracts: Extracts, rows: DataFrame) -> DataFrame:
-    """Add the ``km`` between the zips of each row's seller and customer, null if either is unknown."""
-    positions, located = materialize(zip_positions(extracts), "positions"), rows
-    for party in PARTIES:
+    """Add the ``km`` from each row's seller to its customer's zip prefix, null if either is unknown.
+
+    Callers bring that prefix along with the order, which is cheaper than a lookup for every item.
+    """
+    positions = materialize(zip_positions(extracts), "positions")
+
+    def located(parties: DataFrame, party: str) -> DataFrame:
         own_zip = f"{party}_{ZIP}"
-        own_positions = positions.toDF(own_zip, f"{party}_lat", f"{party}_lng")
-        homes = lookup(extracts.current(party, own_zip), own_positions, own_zip, "inner")
-        located = lookup(located, homes, f"{party}_id")
+        return lookup(parties, positions.toDF(own_zip, f"{party}_lat", f"{party}_lng"), own_zip)
+
+    sellers = located(extracts.current("seller", f"seller_{ZIP}"), "seller")
     km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-    return located.select(*rows.columns, km.alias("km"))
+    return lookup(located(rows, "customer"), sellers, "seller_id").select(*rows.columns, km.alias("km"))
 
 
 def nearest_seller_location(spark: SparkSession, data_dir: str) -> DataFrame:

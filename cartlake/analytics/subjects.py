@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from cartlake.entities import DELIVERED, IS_DELIVERED, PERSON, PROMISED, PURCHASED
+from cartlake.entities import DELIVERED, IS_DELIVERED, PERSON, PROMISED, PURCHASED, ZIP
 from cartlake.functions.dates import days_between
+from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts
 
 
@@ -12,6 +13,11 @@ def people(extracts: Extracts, *columns: str) -> DataFrame:
     return extracts.current("customer", PERSON, *columns).dropna(subset=PERSON)
 
 
+def with_address(extracts: Extracts, orders: DataFrame, *columns: str) -> DataFrame:
+    """Add the zip prefix and other ``columns`` of each order's current customer, null if that is unknown."""
+    return lookup(orders, extracts.current("customer", f"customer_{ZIP}", *columns), "customer_id")
+
+
 def shipments(extracts: Extracts) -> DataFrame:
     """Each seller's part in an order: the distinct order and seller ids of the current items."""
     return extracts.current("order_item", "seller_id").select("order_id", "seller_id").dropna().distinct()

@@ -19,6 +19,12 @@ def _is_query(member: object) -> bool:
     return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 
 
+def parameters_of(query: Query) -> dict[str, object]:
+    """The optional parameters of a query, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
 def all_queries() -> dict[str, Query]:
     found = {}
     for module in walk_packages(cartlake.__path__, "cartlake."):

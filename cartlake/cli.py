@@ -2,13 +2,14 @@
 
 import inspect
 import logging
+import re
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.catalog import all_queries
+from cartlake.catalog import all_queries, parameters_of
 from cartlake.layers.bronze import ingest_bronze
 from cartlake.layers.gold import build_gold
 from cartlake.layers.silver import build_silver
@@ -89,7 +90,7 @@ def _expired_files(spark: SparkSession, warehouse_dir: str, **options) -> None:
 
 
 def _query(spark: SparkSession, name: str, output_dir: str | None = None, **options) -> None:
-    """Run a named query on an archive of extracts."""
+    """Run a named query: a report, an audit, a stream or a model."""
     _output(all_queries()[name](spark, **options), output_dir)
 
 
@@ -102,7 +103,10 @@ ARGUMENTS = {
     "--gold-dir": {"required": True},
     "--warehouse-dir": {"required": True},
     "--root-dir": {"required": True, "help": "holds raw/, and gets bronze/, silver/, gold/ and warehouse/"},
-    "--data-dir": {"required": True, "help": "a bronze folder, or one of raw_<entity>.parquet extracts"},
+    "--data-dir": {
+        "required": True,
+        "help": "bronze or raw_<entity>.parquet extracts; for reports, a warehouse too",
+    },
     "--day": {"required": True, "type": date.fromisoformat, "help": "the ingestion date, as yyyy-mm-dd"},
     "--only-day": {"dest": "day", "type": date.fromisoformat, "help": "load no other date that gold holds"},
     "--only": {"help": "the entities or tables to build, separated by commas; one entity for bronze"},
@@ -114,6 +118,7 @@ ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "help": "the day from which recency counts (default: today)"},
     "--versions-kept": {"type": int, "help": "how many of the newest versions must stay readable (2)"},
     "--store-dir": {"help": "where a query that stores tables or a model keeps them (default: nowhere)"},
+    "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a setting that the list command shows"},
     "--output-dir": {"help": "a new folder for the whole result as Parquet (default: print the first rows)"},
 }
 
@@ -131,35 +136,52 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "repair": (_repair, "--data-dir --warehouse-dir --columns"),
     "sql": (_sql, "statement --warehouse-dir --output-dir"),
     "expired-files": (_expired_files, "--warehouse-dir --versions-kept"),
-    "query": (_query, "name --data-dir --store-dir --output-dir"),
+    "query": (_query, "name --data-dir --store-dir --set --output-dir"),
 }
 
 
-def _description(function: Callable) -> str:
-    return inspect.getdoc(function).replace("``", "")
+def _description(function: Callable, arguments: Sequence[str] = ()) -> str:
+    """A function's docstring as help text, with its parameters named by the flags that set them."""
+    flags = {ARGUMENTS[flag].get("dest", flag.lstrip("-").replace("-", "_")): flag for flag in arguments}
+    return re.sub("``(.+?)``", lambda quoted: flags.get(quoted[1], quoted[1]), inspect.getdoc(function))
 
 
-def _summary(function: Callable) -> str:
-    return _description(function).splitlines()[0]
+def _summary(function: Callable, arguments: Sequence[str] = ()) -> str:
+    return _description(function, arguments).splitlines()[0]
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("cartlake", description="Build and query a marketplace's order warehouse.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (function, arguments) in COMMANDS.items():
+    for name, (function, argument_list) in COMMANDS.items():
+        arguments = argument_list.split()
         command = commands.add_parser(
             name,
-            help=_summary(function),
-            description=_description(function),
+            help=_summary(function, arguments),
+            description=_description(function, arguments),
             formatter_class=RawDescriptionHelpFormatter,
         )
-        for argument in arguments.split():
+        for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])
     listing = commands.add_parser("list", help="List the named queries, or describe one.")
     listing.add_argument("name", nargs="?")
     return parser
 
 
+def _settings_of(name: str) -> dict[str, object]:
+    defaults = parameters_of(all_queries()[name])
+    return {setting: default for setting, default in defaults.items() if setting != "store_dir"}
+
+
+def _read_setting(name: str, assignment: str) -> tuple[str, object]:
+    """A query's setting and its value, which is read as the type of its default."""
+    setting, _, text = assignment.partition("=")
+    if setting not in _settings_of(name):
+        raise ValueError(f"{name} has no setting {setting}")
+    kind = type(_settings_of(name)[setting])
+    return setting, date.fromisoformat(text) if kind is date else kind(text)
+
+
 def _parse(arguments: Sequence[str] | None) -> dict:
     """The arguments that were given. Mistakes end the program before Spark is started."""
     parser = _parser()
@@ -167,14 +189,20 @@ def _parse(arguments: Sequence[str] | None) -> dict:
     if name := given.get("name"):
         if name not in all_queries():
             parser.error(f"there is no query {name}; see the list command")
-        if "store_dir" in given and "store_dir" not in inspect.signature(all_queries()[name]).parameters:
+        if "store_dir" in given and "store_dir" not in parameters_of(all_queries()[name]):
             parser.error(f"{name} stores nothing, so it takes no --store-dir")
+        try:
+            given.update(_read_setting(name, assignment) for assignment in given.pop("set", ()))
+        except ValueError as mistake:
+            parser.error(str(mistake))
     return given
 
 
 def _print_queries(name: str | None = None) -> None:
     if name:
         print(_description(all_queries()[name]))
+        for setting, default in _settings_of(name).items():
+            print(f"  --set {setting}={default}")
     else:
         print(*(f"{known:30} {_summary(query)}" for known, query in all_queries().items()), sep="\n")
 

@@ -95,23 +95,29 @@ def _second_moments(deviations: DataFrame) -> np.ndarray:
 
 def _scored(features: DataFrame, centre: list[float], precision: Matrix) -> DataFrame:
     """Each order's distance from the centre, and the feature without which it would shrink most."""
-    diagonal = {name: precision[n][n] for n, name in enumerate(FEATURES)}
-    # A feature's pull is how far it lies from what the others predict for it, times its diagonal entry.
+    deviations = {
+        f"off_{name}": F.expr(f"coalesce({name} - {at!r}D, 0)") for name, at in zip(FEATURES, centre)
+    }
+    # A feature's pull is how far it lies from what the others predict for it, over its variance given them.
+    variances = {name: 1 / precision[n][n] for n, name in enumerate(FEATURES)}
     pulls = {
-        f"pull_{name}": F.expr(" + ".join(f"{at!r}D * coalesce({of}, 0)" for of, at in zip(FEATURES, row)))
+        f"pull_{name}": F.expr(" + ".join(f"{at!r}D * off_{other}" for other, at in zip(FEATURES, row)))
         for name, row in zip(FEATURES, precision)
     }
     # A missing value is taken to be what the others predict, so that it is not odd in itself.
-    filled = {name: F.expr(f"coalesce({name}, -pull_{name} / {diagonal[name]!r}D)") for name in FEATURES}
-    reasons = (f"struct(pow(pull_{name}, 2) / {diagonal[name]!r}D, '{name}' AS name)" for name in FEATURES)
+    predicted = {
+        f"off_{name}": F.expr(f"IF({name} IS NULL, pull_{name} * {-variance!r}D, off_{name})")
+        for name, variance in variances.items()
+    }
+    reasons = (f"struct(pow(pull_{name}, 2) * {variances[name]!r}D, '{name}' AS name)" for name in FEATURES)
     return (
-        features.withColumns({name: F.col(name) - at for name, at in zip(FEATURES, centre)})
+        features.withColumns(deviations)
         .withColumns(pulls)
-        .withColumns(filled)
+        .withColumns(predicted)
         .withColumns(pulls)
         .selectExpr(
             "order_id",
-            " + ".join(f"{name} * pull_{name}" for name in FEATURES) + " AS anomaly_score",
+            " + ".join(f"off_{name} * pull_{name}" for name in FEATURES) + " AS anomaly_score",
             f"greatest({', '.join(reasons)}).name AS main_reason",
         )
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.analytics.places import with_distance
+from cartlake.analytics.subjects import with_address
 from cartlake.entities import PRODUCT_SIZES, PURCHASED
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.models.holdout import HOLDOUT_START, is_before
@@ -44,7 +45,7 @@ def parcel_weights(extracts: Extracts) -> DataFrame:
 
 
 def describe_items(extracts: Extracts, items: DataFrame) -> DataFrame:
-    """Add weights and the distance to rows that name a product, a seller and a customer."""
+    """Add weights and the distance to rows that name a product, a seller and a customer's zip prefix."""
     return lookup(with_distance(extracts, items), parcel_weights(extracts), "product_id")
 
 
@@ -77,7 +78,7 @@ def freight_cost_model(
     extracts, model_dir = Extracts(spark, data_dir), store_dir or scratch_folder(spark, "freight-model")
     items = extracts.current("order_item", "product_id", "seller_id", "freight_value")
     orders = extracts.current("order", "customer_id", PURCHASED).dropna(subset=PURCHASED)
-    sold = lookup(items.where("freight_value >= 0"), orders, "order_id", "inner")
+    sold = lookup(items.where("freight_value >= 0"), with_address(extracts, orders), "order_id", "inner")
     described = describe_items(extracts, sold).drop("product_id", "seller_id", "customer_id")
     examples, is_past = materialize(described, "items"), is_before(PURCHASED, holdout_start)
     train_freight(examples.where(is_past), model_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.analytics.places import with_distance
-from cartlake.analytics.subjects import completed_orders, shipments
+from cartlake.analytics.subjects import completed_orders, shipments, with_address
 from cartlake.entities import DELIVERED, PROMISED, PURCHASED
 from cartlake.models.holdout import HOLDOUT_START, is_before
 from cartlake.models.linear import LinearModel, fit_classifier, logistic
@@ -32,15 +32,14 @@ FEATURES = {
 
 def describe_orders(extracts: Extracts, orders: DataFrame) -> DataFrame:
     """Add what is known at purchase: the customer's state, the number of sellers and the farthest one."""
-    parcels = lookup(shipments(extracts), orders.select("order_id", "customer_id"), "order_id", "inner")
+    addressed = materialize(with_address(extracts, orders, "customer_state"), "addressed")
     routes = (
-        with_distance(extracts, parcels)
+        with_distance(extracts, lookup(shipments(extracts), addressed, "order_id", "inner"))
         .groupBy("order_id")
         .agg(F.count("*").alias("sellers"), F.max(F.struct("km", "seller_id")).alias("farthest"))
         .select("order_id", "sellers", "farthest.*")
     )
-    routed = orders.join(routes, "order_id", "left")
-    return lookup(routed, extracts.current("customer", "customer_state"), "customer_id")
+    return addressed.join(routes, "order_id", "left")
 
 
 def _with_rates(orders: DataFrame, store: ModelStore, base_rate: float, in_training: bool) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartlake.entities import BATCH, Entity
 from cartlake.frames import empty_frame, union_all
@@ -71,14 +72,34 @@ def _read_header(spark: SparkSession, path: str) -> Header:
         return tuple(next(filter(None, records), ()))
 
 
-def _field_schema(header: Header) -> str:
-    return ", ".join(f"field_{position} string" for position in range(len(header)))
+def _kept_fields(entity: Entity, header: Header) -> dict[int, str]:
+    """The position and name of each field that becomes a column, the entity's own first.
+
+    Spark compares column names without case. Of names that collide, the required or first one wins.
+    """
+    taken, kept = {"", PROCESSED_AT, SLICE}, {}
+    for name in (*entity.columns, *header):
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            kept[header.index(name)] = name
+    return kept
+
+
+def _record_schema(entity: Entity, header: Header) -> StructType:
+    kept = _kept_fields(entity, header)
+    names = (kept.get(position, f"_dropped_{position}") for position in range(len(header)))
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _columns(entity: Entity, header: Header) -> list[str]:
+    """The kept names in quotes, as an extra column may have any characters in its name."""
+    return [f"`{name.replace('`', '``')}`" for name in _kept_fields(entity, header).values()]
 
 
 def _read_files(spark: SparkSession, entity: Entity, header: Header, paths: list[str]) -> DataFrame:
     """Files of one layout, each read by one task, since a quoted field may span lines."""
-    reader = spark.read.schema(_field_schema(header)).options(header=True, multiLine=True, **QUOTING)
-    return _named(reader.csv(list(map(files.literal, paths))), entity, header)
+    reader = spark.read.schema(_record_schema(entity, header)).options(header=True, multiLine=True, **QUOTING)
+    return reader.csv(list(map(files.literal, paths))).select(_columns(entity, header))
 
 
 def _read_large_file(spark: SparkSession, entity: Entity, header: Header, path: str) -> DataFrame:
@@ -86,16 +107,5 @@ def _read_large_file(spark: SparkSession, entity: Entity, header: Header, path:
     if records is None:
         log.warning("%s has stray quotes or carriage returns, so a single task has to read it", path)
         return _read_files(spark, entity, header, [path])
-    fields = records.select(F.from_csv("text", _field_schema(header), QUOTING).alias("fields"))
-    return _named(fields.select("fields.*"), entity, header)
-
-
-def _named(fields: DataFrame, entity: Entity, header: Header) -> DataFrame:
-    # Spark compares column names without case; of names that collide, the required or first one wins.
-    taken = {"", PROCESSED_AT, SLICE}
-    names = []
-    for name in (*entity.columns, *header):
-        if name.lower() not in taken:
-            taken.add(name.lower())
-            names.append(name)
-    return fields.selectExpr(*(f"field_{header.index(name)}" for name in names)).toDF(*names)
+    fields = F.from_csv("text", _record_schema(entity, header).toDDL(), QUOTING)
+    return records.select(fields.alias("fields")).select("fields.*").select(_columns(entity, header))

@@ -46,6 +46,13 @@ def test_a_report_runs_on_bronze_and_on_the_warehouse(lake, result_of, layer):
     assert result_of("query", "monthly_revenue", f"--data-dir={lake / layer}") == [DECEMBER]
 
 
+def test_a_querys_settings_are_listed_and_can_be_changed(lake, result_of, capsys):
+    assert main(["list", "customer_rfm"]) == 0
+    assert "--set as_of=" in capsys.readouterr().out
+    (person,) = result_of("query", "customer_rfm", f"--data-dir={lake}/warehouse", "--set=as_of=2024-12-23")
+    assert person.recency_days == 3
+
+
 def test_a_stream_over_bronze_carries_on_with_the_next_date(spark, tmp_path, result_of):
     write_deliveries(tmp_path / "raw", {"order": SHIPPED_THEN_DELIVERED["order"]})
     folders = [f"--data-dir={tmp_path}/bronze", f"--store-dir={tmp_path}/statuses"]
@@ -90,6 +97,8 @@ def test_a_command_leaves_no_scratch_tables(spark, lake, result_of):
     [
         (["list", "wishlist"], "there is no query wishlist"),
         (["query", "monthly_revenue", "--data-dir=in", "--store-dir=out"], "stores nothing"),
+        (["query", "monthly_revenue", "--data-dir=in", "--set=places=5"], "has no setting places"),
+        (["query", "customer_rfm", "--data-dir=in", "--set=as_of=today"], "today"),
         (["daily", "--root-dir=lake", "--day=yesterday"], "--day"),
     ],
 )

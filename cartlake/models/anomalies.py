@@ -109,16 +109,18 @@ def _scored(features: DataFrame, centre: list[float], precision: Matrix) -> Data
         f"off_{name}": F.expr(f"IF({name} IS NULL, pull_{name} * {-variance!r}D, off_{name})")
         for name, variance in variances.items()
     }
-    reasons = (f"struct(pow(pull_{name}, 2) * {variances[name]!r}D, '{name}' AS name)" for name in FEATURES)
+    shares = F.zip_with(F.array(*pulls), F.lit([*variances.values()]), lambda pull, spread: pull**2 * spread)
+    names = ", ".join(map(repr, FEATURES))
     return (
         features.withColumns(deviations)
         .withColumns(pulls)
         .withColumns(predicted)
         .withColumns(pulls)
+        .withColumn("shares", shares)
         .selectExpr(
             "order_id",
             " + ".join(f"off_{name} * pull_{name}" for name in FEATURES) + " AS anomaly_score",
-            f"greatest({', '.join(reasons)}).name AS main_reason",
+            f"element_at(array({names}), int(array_position(shares, array_max(shares)))) AS main_reason",
         )
     )
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A run over several dates repeats a few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # There is one user. A class loader for each of its sessions and streams would compile them all anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a daily batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,8 +12,7 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.entities import BATCH, ENTITIES
 from cartlake.frames import empty_frame, union_all
@@ -44,9 +43,9 @@ def distinct_dates(tables: Iterable[DataFrame]) -> list[date]:
     return sorted(row[BATCH] for row in days.collect())
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Extracts:
-    """A folder of extracts, or the part of it whose ``batches`` meet a condition.
+    """A folder of extracts, or the part of it whose ``batches`` meet a SQL condition.
 
     Entities outside ``entities`` are never opened and count as empty.
     """
@@ -54,24 +53,23 @@ class Extracts:
     spark: SparkSession
     folder: str
     entities: Collection[str] = tuple(ENTITIES)
-    batches: Column | None = None
+    batches: str = "true"
     # Each table is listed once, so that all steps of a job see the same files.
-    _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def before(self, day: date) -> "Extracts":
         """The archive as it stood before the batch of ``day`` arrived."""
-        return replace(self, batches=F.col(BATCH) < day)
+        return replace(self, batches=f"{self.batches} AND {BATCH} < DATE '{day}'")
 
     def of_date(self, day: date) -> "Extracts":
         """The batch of ``day`` alone."""
-        return replace(self, batches=F.col(BATCH) == day)
+        return replace(self, batches=f"{self.batches} AND {BATCH} = DATE '{day}'")
 
     def text(self, entity: str) -> DataFrame:
         """An entity's rows as delivered, with their ``ingestion_date``."""
         if entity not in self.entities:
             return empty_frame(self.spark, _schema(entity))
-        rows = self._scan(entity)
-        return rows if self.batches is None else rows.where(self.batches)
+        return self._scan(entity).where(self.batches)
 
     def typed(self, entity: str) -> DataFrame:
         """An entity's rows with numbers and times read from their text, null where that fails."""

@@ -31,6 +31,9 @@ SMALL_FILE_BYTES = 64 << 20
 # An append merges the table's small files once there are more than this many.
 MAX_SMALL_FILES = 32
 
+# Manifests are filed in folders of this many, so that a stream that has run for years lists only a few.
+VERSIONS_PER_FOLDER = 500
+
 
 class MissingTableError(LookupError):
     """The folder holds no table of that name."""
@@ -76,8 +79,7 @@ class TableSet:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        manifests = files.list_files(spark, f"{folder}/_versions")
-        self.version = max((int(entry.name.removesuffix(".json")) for entry in manifests), default=0)
+        self.version = self._latest_version()
         self._tables, self.notes = self._read_manifest(self.version)
 
     def __contains__(self, name: str) -> bool:
@@ -190,6 +192,13 @@ class TableSet:
         folder = files.literal(f"{self.folder}/{name}")
         return self.spark.read.schema(schema).parquet(*(f"{folder}/{path}" for path in paths))
 
+    def _latest_version(self) -> int:
+        root = f"{self.folder}/_versions"
+        for shelf in reversed(files.list_folders(self.spark, root)):
+            if manifests := files.list_files(self.spark, f"{root}/{shelf}"):
+                return int(manifests[-1].name.removesuffix(".json"))
+        return 0
+
     def _read_manifest(self, version: int) -> tuple[dict[str, _Listing], dict]:
         if not version:
             return {}, {}
@@ -198,4 +207,4 @@ class TableSet:
         return {name: _Listing(**entry) for name, entry in manifest["tables"].items()}, manifest["notes"]
 
     def _manifest_path(self, version: int) -> str:
-        return f"{self.folder}/_versions/{version:010d}.json"
+        return f"{self.folder}/_versions/{version // VERSIONS_PER_FOLDER:08d}/{version:010d}.json"

@@ -2,8 +2,8 @@
 
 A report may arrive months late and must still count, which rules out watermarks, and without one
 Spark's own state would grow for ever on the executors. So state lives in versioned tables. An
-increment's changes are committed together with its number, and one that is offered again after a
-restart is skipped.
+increment's changes are committed together with its number and its stream's id, and one that is
+offered again after a restart is skipped.
 
 Every ``stream_`` query keeps its tables and its checkpoint in ``store_dir``. Given the same folder
 again, it carries on with the files that have arrived since.
@@ -38,10 +38,12 @@ def table_writer(
 
     def update_once(increment: DataFrame, number: int) -> None:
         tables = TableSet(increment.sparkSession, folder)
-        if number > tables.notes.get("increment", -1):
+        # A stream that starts from a new checkpoint has a new id, and counts its increments from 0 again.
+        stream_id = tables.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stream_id != tables.notes.get("stream") or number > tables.notes.get("increment", -1):
             with temporary_scratch(tables.spark):
                 update(tables, increment)
-            tables.notes["increment"] = number
+            tables.notes.update(stream=stream_id, increment=number)
             tables.commit()
 
     return stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(update_once)

@@ -29,6 +29,14 @@ def test_changes_show_only_after_commit_and_readers_keep_their_state(spark, tmp_
     assert ids(TableSet(spark, str(tmp_path))["numbers"]) == [5]
 
 
+def test_the_latest_version_is_found_among_many_and_past_an_unfinished_commit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "VERSIONS_PER_FOLDER", 3)
+    for _ in range(11):
+        TableSet(spark, str(tmp_path)).commit()
+    (tmp_path / "_versions" / "00000004").mkdir()
+    assert TableSet(spark, str(tmp_path)).version == 11
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = TableSet(spark, str(tmp_path)), TableSet(spark, str(tmp_path))
     first.commit()

@@ -1,5 +1,6 @@
 """Streams end up equal to their batch definitions, whatever the arrival order, increments and restarts."""
 
+import shutil
 from collections.abc import Callable
 from random import Random
 from typing import NamedTuple
@@ -103,6 +104,16 @@ def test_a_cancellation_takes_its_month_back_despite_a_crash_before_the_commit(
     assert feed.run().collect() == []
 
 
+def test_tables_that_were_restored_without_their_checkpoint_miss_no_rows(spark, tmp_path):
+    original, restored = (Feed(spark, "stream_dim_customer", tmp_path / name, "unused") for name in "ab")
+    original.drop("customer", sale(DAY_1)["customer"])
+    original.run()
+    without_checkpoint = shutil.ignore_patterns("_checkpoint")
+    shutil.copytree(original.folder / "state", restored.folder / "state", ignore=without_checkpoint)
+    restored.drop("customer", sale(DAY_2, customer_id="c2")["customer"])
+    assert sorted(row.customer_id for row in restored.run().collect()) == ["c1", "c2"]
+
+
 def test_a_customer_keeps_its_key(spark, tmp_path):
     feed = Feed(spark, "stream_dim_customer", tmp_path, "unused")
     feed.drop("customer", sale(DAY_1)["customer"])

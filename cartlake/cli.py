@@ -10,10 +10,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.catalog import all_queries, parameters_of
-from cartlake.layers.bronze import ingest_bronze
+from cartlake.layers.bronze import bronze_sizes, ingest_bronze, profile_bronze
 from cartlake.layers.gold import build_gold
 from cartlake.layers.silver import build_silver
-from cartlake.plans.daily import RETRY_DELAY_SECONDS, Folders, run_daily, summarize_run
+from cartlake.plans.daily import (
+    RETRY_DELAY_SECONDS,
+    Folders,
+    pending_dates,
+    run_daily,
+    run_dates,
+    summarize_run,
+)
 from cartlake.plans.publish import load_and_publish
 from cartlake.session import build_session
 from cartlake.sources.extracts import Extracts
@@ -63,6 +70,21 @@ def _daily(spark: SparkSession, root_dir: str, day: date, **options) -> None:
     _require_clean(result.checks)
 
 
+def _catch_up(spark: SparkSession, root_dir: str, **options) -> None:
+    """Run all stages for every date that was delivered since the last finished run, oldest first."""
+    folders = Folders.under(root_dir)
+    runs = run_dates(spark, folders, pending_dates(spark, folders), **options).collect()
+    for run in runs:
+        log.info("%s", run)
+    if failed := [str(run.ingestion_date) for run in runs if run.failed_checks]:
+        raise ChecksFailed(f"checks failed after loading {', '.join(failed)}")
+
+
+def _profile(spark: SparkSession, bronze_dir: str, sizes_only: bool, output_dir: str | None = None) -> None:
+    """Show control totals of bronze, to reconcile it with the source."""
+    _output((bronze_sizes if sizes_only else profile_bronze)(spark, bronze_dir), output_dir)
+
+
 def _backfill(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
     """Fill a new warehouse from an archive of extracts in one pass."""
     backfill_warehouse(Extracts(spark, data_dir), warehouse_dir)
@@ -116,6 +138,7 @@ ARGUMENTS = {
     "--volume-threshold": {"type": int, "help": f"rows that the fact must exceed ({VOLUME_THRESHOLD})"},
     "--retry-delay": {"type": float, "help": f"seconds before a stage is retried ({RETRY_DELAY_SECONDS})"},
     "--as-of": {"type": date.fromisoformat, "help": "the day from which recency counts (default: today)"},
+    "--sizes-only": {"action": "store_true", "help": "count rows per entity and date, not values per column"},
     "--versions-kept": {"type": int, "help": "how many of the newest versions must stay readable (2)"},
     "--store-dir": {"help": "where a query that stores tables or a model keeps them (default: nowhere)"},
     "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a setting that the list command shows"},
@@ -132,6 +155,8 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "views": (refresh_warehouse_views, "--warehouse-dir --as-of"),
     "publish": (_publish, "--gold-dir --warehouse-dir --day --volume-threshold"),
     "daily": (_daily, "--root-dir --day --volume-threshold --retry-delay --workers"),
+    "catch-up": (_catch_up, "--root-dir --volume-threshold --retry-delay --workers"),
+    "profile": (_profile, "--bronze-dir --sizes-only --output-dir"),
     "backfill": (_backfill, "--data-dir --warehouse-dir"),
     "repair": (_repair, "--data-dir --warehouse-dir --columns"),
     "sql": (_sql, "statement --warehouse-dir --output-dir"),

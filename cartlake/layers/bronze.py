@@ -74,10 +74,10 @@ def profile_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def bronze_sizes(spark: SparkSession, bronze_dir: str) -> dict[tuple[str, date], int]:
-    """The number of rows of each entity and date that has any."""
+def bronze_sizes(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The ``row_count`` of each entity and date that has rows. No values are read for it."""
     rows = union_all(
         DatedTable(spark, f"{bronze_dir}/{name}").read(entity.text_schema).withColumn("entity", F.lit(name))
         for name, entity in ENTITIES.items()
     )
-    return {(entity, day): count for entity, day, count in rows.groupBy("entity", SLICE).count().collect()}
+    return rows.groupBy("entity", SLICE).agg(F.count("*").alias("row_count"))

@@ -17,7 +17,8 @@ from cartlake.layers.gold import build_gold, read_gold
 from cartlake.layers.silver import build_silver
 from cartlake.parallel import WORKERS
 from cartlake.plans.publish import check_and_record
-from cartlake.sources.slices import PROCESSED_AT, DatedTable, as_date, read_existing
+from cartlake.sources.deliveries import delivered_dates
+from cartlake.sources.slices import PROCESSED_AT, SLICE, DatedTable, as_date, read_existing
 from cartlake.tables import FACT
 from cartlake.warehouse.load import LoadResult, load_warehouse
 from cartlake.warehouse.publication import published_as_of, refresh_warehouse_views
@@ -135,6 +136,17 @@ def summarize_run(spark: SparkSession, folders: Folders, day: date | str) -> Run
     return RunSummary(day, **counts, views_refreshed=True, delivered_revenue=revenue)
 
 
+def pending_dates(spark: SparkSession, folders: Folders) -> list[date]:
+    """The delivered dates after the last run that came to its end: in new views, or in a failed check."""
+    warehouse = Warehouse(spark, folders.warehouse)
+    failures = warehouse.check_log.read(RESULT_SCHEMA).where("NOT passed")
+    (last_failed,) = failures.selectExpr(f"max({SLICE})").first()
+    finished = max(last_failed or date.min, published_as_of(warehouse) or date.min)
+    # Views can also be refreshed by hand, as of any day, so only a date that was checked counts.
+    last_run = max((day for day in warehouse.check_log.dates() if day <= finished), default=date.min)
+    return [day for day in delivered_dates(spark, folders.raw) if day > last_run]
+
+
 def run_dates(spark: SparkSession, folders: Folders, days: Iterable[date], **options) -> DataFrame:
     """Run the daily job for several dates, oldest first, and return one ``RunSummary`` row for each.
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cartlake.entities import BATCH, Entity
+from cartlake.entities import BATCH, ENTITIES, Entity
 from cartlake.frames import empty_frame, union_all
 from cartlake.parallel import run_each
 from cartlake.sources import files, large_csv
-from cartlake.sources.slices import PROCESSED_AT, SLICE, as_date
+from cartlake.sources.slices import PROCESSED_AT, SLICE, as_date, folder_dates
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,11 @@ def delivery_folder(raw_dir: str, entity: str, day: date | str) -> str:
     return f"{raw_dir}/{entity}/{BATCH}={as_date(day)}"
 
 
+def delivered_dates(spark: SparkSession, raw_dir: str) -> list[date]:
+    """The dates on which any entity was delivered, oldest first."""
+    return sorted({day for entity in ENTITIES for day in folder_dates(spark, f"{raw_dir}/{entity}", BATCH)})
+
+
 def read_delivery(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """All records of a delivery as text, each file read by its own header.
 

@@ -20,6 +20,12 @@ def as_date(day: date | str) -> date:
     return date.fromisoformat(str(day))
 
 
+def folder_dates(spark: SparkSession, folder: str, column: str) -> list[date]:
+    """The dates of the subfolders that are named ``<column>=<date>``, oldest first."""
+    names = (name.partition("=") for name in files.list_folders(spark, folder))
+    return sorted(as_date(day) for name, _, day in names if name == column)
+
+
 def read_existing(spark: SparkSession, schema: Schema, *folders: str) -> DataFrame:
     """The rows of those Parquet folders that exist."""
     found = [files.literal(folder) for folder in folders if files.exists(spark, folder)]
@@ -36,6 +42,9 @@ class DatedTable:
     def slice_folder(self, day: date | str) -> str:
         return f"{self.folder}/{SLICE}={as_date(day)}"
 
+    def dates(self) -> list[date]:
+        return folder_dates(self.spark, self.folder, SLICE)
+
     def has_slice(self, day: date | str) -> bool:
         return files.exists(self.spark, self.slice_folder(day))
 

@@ -46,6 +46,12 @@ def test_a_report_runs_on_bronze_and_on_the_warehouse(lake, result_of, layer):
     assert result_of("query", "monthly_revenue", f"--data-dir={lake / layer}") == [DECEMBER]
 
 
+def test_bronze_is_profiled_by_column_or_just_counted(lake, result_of):
+    bronze = f"--bronze-dir={lake}/bronze"
+    assert ("order", DAY_1, "order_status", 1, 0, 1, len("shipped")) in result_of("profile", bronze)
+    assert ("order", DAY_1, 1) in result_of("profile", bronze, "--sizes-only")
+
+
 def test_a_querys_settings_are_listed_and_can_be_changed(lake, result_of, capsys):
     assert main(["list", "customer_rfm"]) == 0
     assert "--set as_of=" in capsys.readouterr().out

@@ -4,11 +4,12 @@ import pytest
 
 from cartlake.cli import main
 from cartlake.plans import daily
-from cartlake.plans.daily import Folders, run_daily, summarize_run
+from cartlake.plans.daily import Folders, pending_dates, run_daily, summarize_run
 from cartlake.plans.publish import load_check_publish
 from cartlake.warehouse.publication import published_as_of
+from cartlake.warehouse.quality import CheckResult, results_frame
 from cartlake.warehouse.store import Warehouse
-from tests.archives import DAY_1, DAY_2, combined, sale, write_deliveries
+from tests.archives import DAY_1, DAY_2, DAY_3, combined, sale, write_deliveries
 
 CLEAN_THEN_MISRATED = combined(sale(DAY_1), sale(DAY_2, "o2", without=["geolocation"], review_score="9"))
 STAGES = [
@@ -36,6 +37,28 @@ def test_a_failed_check_keeps_the_load_but_not_the_views(spark, tmp_path):
     assert published_as_of(Warehouse(spark, folders.warehouse)) == DAY_1
 
 
+def test_catching_up_runs_each_delivered_date_once(spark, tmp_path, caplog):
+    write_deliveries(tmp_path / "raw", CLEAN_THEN_MISRATED)
+    command = ["catch-up", f"--root-dir={tmp_path}", "--volume-threshold=0"]
+    assert main(command) == 1
+    assert f"checks failed after loading {DAY_2}" in caplog.text
+    caught_up = Warehouse(spark, f"{tmp_path}/warehouse")
+    assert (published_as_of(caught_up), caught_up["fact_order"].count()) == (DAY_1, 2)
+    assert main(command) == 0
+    assert Warehouse(spark, caught_up.folder).version == caught_up.version
+
+
+def test_a_date_is_pending_until_its_views_are_published(spark, tmp_path):
+    folders = Folders.under(str(tmp_path))
+    write_deliveries(tmp_path / "raw", CLEAN_THEN_MISRATED)
+    warehouse = Warehouse(spark, folders.warehouse)
+    warehouse.check_log.replace_slice(DAY_1, results_frame(spark, [CheckResult(1, "any", 1, True)]))
+    assert pending_dates(spark, folders) == [DAY_1, DAY_2]
+    warehouse.notes["views.as_of"] = DAY_3.isoformat()
+    warehouse.commit()
+    assert pending_dates(spark, folders) == [DAY_2]
+
+
 def test_readers_see_the_last_state_that_passed(spark, archive_dir):
     runs = load_check_publish(spark, archive_dir(CLEAN_THEN_MISRATED))
     assert runs.collect() == [(DAY_1, "", DAY_1, 1, 10.0), (DAY_2, "16", DAY_1, 1, 10.0)]

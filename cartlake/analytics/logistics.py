@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.analytics.places import with_distance
 from cartlake.analytics.subjects import completed_orders, shipments, with_address
-from cartlake.entities import APPROVED, CARRIED, DELIVERED, HAS_VALID_AMOUNTS, PURCHASED
+from cartlake.entities import APPROVED, CARRIED, DELIVERED, HAS_VALID_AMOUNTS, IS_TO_BE_SHIPPED, PURCHASED
 from cartlake.functions.dates import days_between
 from cartlake.functions.exact import share
 from cartlake.operators.joins import lookup
@@ -14,7 +14,8 @@ from cartlake.sources.extracts import Extracts
 BAND_KM = 250
 UNKNOWN_BAND = -1
 
-IS_TO_BE_SHIPPED = "order_status IS NULL OR order_status NOT IN ('canceled', 'unavailable')"
+# The steps of an order's way, and the times at which each starts and ends.
+STEPS = {"approval": (PURCHASED, APPROVED), "handover": (APPROVED, CARRIED), "delivery": (CARRIED, DELIVERED)}
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,30 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's orders got through approval, handover and delivery, and how fast.
+
+    One row per purchase month and step: the orders of any status, those that ``reached`` its end,
+    and the mean hours that it took. A step that ended before it started is counted, not averaged.
+    """
+    orders = Extracts(spark, data_dir).current("order", PURCHASED, APPROVED, CARRIED, DELIVERED)
+    steps = (
+        F.expr(f"struct('{step}' AS step, {end} AS ended, bigint({end} - {start}) AS seconds)")
+        for step, (start, end) in STEPS.items()
+    )
+    return (
+        orders.dropna(subset=PURCHASED)
+        .select(F.trunc(F.to_date(PURCHASED), "month").alias("purchase_month"), F.inline(F.array(*steps)))
+        .groupBy("purchase_month", "step")
+        .agg(
+            F.expr("count(*) AS order_count"),
+            F.expr("count(ended) AS reached"),
+            F.expr("count_if(seconds < 0) AS out_of_sequence"),
+            F.expr("avg(IF(seconds >= 0, seconds, NULL)) / 3600 AS avg_hours"),
+        )
+    )
+
+
 def seller_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many approved orders each seller has yet to hand to the carrier, day by day.
 

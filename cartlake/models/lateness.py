@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.analytics.places import with_distance
 from cartlake.analytics.subjects import completed_orders, shipments, with_address
-from cartlake.entities import DELIVERED, PROMISED, PURCHASED
+from cartlake.entities import DELIVERED, IS_DELIVERED, IS_TO_BE_SHIPPED, PROMISED, PURCHASED
 from cartlake.models.holdout import HOLDOUT_START, is_before
 from cartlake.models.linear import LinearModel, fit_classifier, logistic
 from cartlake.models.store import ModelStore
@@ -91,3 +91,25 @@ def late_delivery_model(
     train_lateness(orders.where(bought_before & is_before(DELIVERED, holdout_start)), model_dir)
     scored = score_lateness(orders.where(~bought_before), model_dir)
     return scored.select("order_id", "late", "late_probability")
+
+
+def open_order_lateness_risk(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """How likely each order that is still on its way is to miss its promised day, so that someone can act.
+
+    One row per order with a purchase time and a promised day that is neither delivered nor called
+    off. It is scored by the model in ``store_dir``; if there is none, one is first trained on all
+    delivered orders.
+    """
+    extracts, model_dir = Extracts(spark, data_dir), store_dir or scratch_folder(spark, "lateness-model")
+    if not ModelStore(spark, model_dir).is_trained:
+        train_lateness(
+            materialize(describe_orders(extracts, completed_orders(extracts)), "orders"), model_dir
+        )
+    under_way = (
+        extracts.current("order", "customer_id", "order_status", PURCHASED, DELIVERED, PROMISED)
+        .where(IS_TO_BE_SHIPPED)
+        .where(f"({IS_DELIVERED}) IS NOT TRUE AND {DELIVERED} IS NULL")
+        .dropna(subset=[PURCHASED, PROMISED])
+    )
+    scored = score_lateness(describe_orders(extracts, under_way), model_dir)
+    return scored.select("order_id", F.to_date(PROMISED).alias("promised_day"), "late_probability")

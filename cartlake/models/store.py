@@ -9,9 +9,13 @@ class ModelStore(TableSet):
     Saving shows both at once, so scoring never mixes the parts of two trainings.
     """
 
+    @property
+    def is_trained(self) -> bool:
+        return "parameters" in self.notes
+
     @property
     def parameters(self) -> dict:
-        if "parameters" not in self.notes:
+        if not self.is_trained:
             raise FileNotFoundError(f"{self.folder} holds no trained model")
         return self.notes["parameters"]
 

@@ -8,6 +8,7 @@ import pytest
 from cartlake.entities import ENTITIES, MissingColumnsError
 from cartlake.layers.audits import account_for_items, quarantine_unreadable_values
 from cartlake.layers.bronze import import_extracts, ingest_bronze, profile_bronze
+from cartlake.layers.drift import silver_null_drift
 from cartlake.layers.gold import build_gold, read_gold
 from cartlake.layers.silver import backfill_silver, build_silver
 from cartlake.sources.extracts import Extracts
@@ -145,6 +146,12 @@ def test_gold_replaces_the_chosen_tables_and_stops_at_a_failure(spark, tmp_path,
     assert read_gold(spark, gold, "dim_customer").select("customer_id").collect() == [("c1",)]
 
 
+def test_only_the_column_that_breaks_is_flagged_as_drifting(spark, archive_dir):
+    batches = [sale(DAY_1)] * 20 + [sale(DAY_2, price="10,00")] * 20
+    found = silver_null_drift(spark, archive_dir(combined(*batches))).where("is_drift")
+    assert [row[:3] for row in found.collect()] == [("order_item", DAY_2, "price")]
+
+
 def test_quarantines_hold_the_affected_rows(spark, tmp_path, archive_dir):
     extracts = Extracts(
         spark, archive_dir(combined(sale(DAY_1), sale(DAY_1, "o2", price="$5", order_item_id="")))

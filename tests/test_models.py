@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -14,11 +15,12 @@ from cartlake.frames import report_frame
 from cartlake.models.anomalies import order_anomaly_scores
 from cartlake.models.demand import category_demand_forecast
 from cartlake.models.freight import freight_cost_model
-from cartlake.models.lateness import late_delivery_model
-from cartlake.models.recommendations import product_recommendations
+from cartlake.models.lateness import late_delivery_model, open_order_lateness_risk
+from cartlake.models.recommendations import CONTEXT, SMOOTHING, product_recommendations, recommend
 from cartlake.models.segments import customer_segments, with_segments
 from cartlake.models.sentiment import review_text_model
-from tests.archives import DAY_2, combined, sale
+from cartlake.models.store import ModelStore
+from tests.archives import DAY_2, combined, messy_archive, sale
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 SOLD = "current_order_item JOIN current_order USING (order_id)"
@@ -67,6 +69,30 @@ def test_lateness_is_predicted_without_the_held_out_outcomes(spark, sample_dir,
     assert list(all_late.late_probability) == pytest.approx(list(found.late_probability))
 
 
+def test_open_orders_are_scored_by_a_model_that_is_trained_once(spark, archive_dir, tmp_path):
+    archive = messy_archive()
+    for order in archive["order"][::2]:
+        order[DELIVERED] = None
+    data_dir = archive_dir(archive)
+    sql = f"""SELECT order_id, {PROMISED}::DATE FROM current_order
+              WHERE coalesce(order_status, '') NOT IN ('delivered', 'canceled', 'unavailable')
+                AND {DELIVERED} IS NULL AND {PURCHASED} IS NOT NULL AND {PROMISED} IS NOT NULL"""
+    first, second = (rows_of(open_order_lateness_risk(spark, data_dir, str(tmp_path))) for _ in range(2))
+    assert_same_rows([row[:2] for row in first], exact(data_dir, sql))
+    assert first and all(0 < probability < 1 for _, _, probability in first)
+    assert_same_rows(second, first)
+    assert ModelStore(spark, str(tmp_path)).version == 1
+
+
+def test_a_stored_model_finds_a_tight_promise_riskier(spark, sample_dir, archive_dir, tmp_path):
+    late_delivery_model(spark, sample_dir, str(tmp_path))
+    promises = {"tight": "2024-12-24", "loose": "2025-02-20"}
+    orders = (sale(DAY_2, name, order_status="shipped", **{PROMISED: day}) for name, day in promises.items())
+    scored = open_order_lateness_risk(spark, archive_dir(combined(*orders)), str(tmp_path))
+    risks = dict(scored.drop("promised_day").collect())
+    assert risks["tight"] > 2 * risks["loose"]
+
+
 def test_freight_quotes_halve_the_error_of_the_median(spark, sample_dir):
     found = predictions(spark, freight_cost_model, sample_dir)
     sql = f"""SELECT median(freight_value::DOUBLE) FROM {SOLD}
@@ -120,6 +146,29 @@ def test_recommendations_are_complete_and_beat_the_bestsellers(spark, request, d
         assert hits["model"] > 1.25 * hits["baseline"]
 
 
+def test_recommendations_equal_scoring_the_whole_catalog(spark, many_partitions):
+    random = Random(8)
+    sizes = [70, 65, 30, *([1, 2, 6] * 25)]
+    histories = {person: random.sample(range(70), size) for person, size in enumerate(sizes)}
+    buyers, related = Counter(), defaultdict(Counter)
+    for history in histories.values():
+        buyers.update(history)
+        for at, product in enumerate(history):
+            related[product].update(history[max(at - CONTEXT, 0) : at] + history[at + 1 : at + 1 + CONTEXT])
+
+    def score(history: list[int], product: int) -> float:
+        affinity = max(related[own][product] / (related[own].total() + SMOOTHING) for own in history)
+        return buyers[product] / buyers.total() + affinity
+
+    purchases, expected = [], []
+    for person, history in histories.items():
+        purchases += [(person, str(product), at) for at, product in enumerate(history)]
+        ranked = sorted((-score(history, new), str(new)) for new in buyers.keys() - history)
+        expected += [(person, place, new, -loss) for place, (loss, new) in enumerate(ranked[:10], start=1)]
+    frame = report_frame(spark, purchases, f"customer_unique_id int, product_id string, {PURCHASED} int")
+    assert_same_rows(rows_of(recommend(frame)), expected)
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, sample_dir):
     found = customer_segments(spark, sample_dir).toPandas()
     points = pd.concat([found.recency_days, np.log(found.frequency), np.log1p(found.monetary)], axis=1)

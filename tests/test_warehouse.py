@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.frames import report_frame
 from cartlake.layers.gold import gold_of_all_dates
 from cartlake.sources.extracts import Extracts
-from cartlake.tables import DIM_LOCATION, FACT, TABLES
+from cartlake.tables import DIM_LOCATION, DIM_SELLER, FACT, TABLES
 from cartlake.warehouse import views
 from cartlake.warehouse.addresses import address_history, merge_addresses
 from cartlake.warehouse.audit import audit_states
@@ -176,6 +176,24 @@ def test_not_a_number_is_stored_as_null(spark, tmp_path):
     assert warehouse[DIM_LOCATION.name].select("avg_lat", "avg_lng").collect() == [(None, 2.0)]
 
 
+def test_a_change_to_young_rows_leaves_the_files_of_old_ones_alone(
+    spark, tmp_path, large_tables, many_partitions
+):
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    def files_after(day, *sellers: str) -> dict[str, str]:
+        batch = report_frame(spark, [(day, seller, str(day)) for seller in sellers], DIM_SELLER.gold_schema)
+        load_dimension(warehouse, DIM_SELLER, batch)
+        return dict(warehouse[DIM_SELLER.name].select("seller_id", "_metadata.file_name").collect())
+
+    old = [f"old{number}" for number in range(50)]
+    files_after(DAY_1, *old)
+    before = files_after(DAY_2, *old, "young")
+    after = files_after(DAY_3, "young", "new")
+    assert {seller for seller in after if after[seller] != before.get(seller)} == {"young", "new"}
+    assert len(after) == warehouse.row_count(DIM_SELLER) == 52
+
+
 def test_daily_loads_carry_on_from_a_backfill(spark, extracts, gold_dir, after_second, tmp_path):
     backfill_warehouse(extracts.before(DAY_2), str(tmp_path))
     load_warehouse(spark, gold_dir, str(tmp_path), DAY_2)

@@ -9,7 +9,8 @@ Every ``stream_`` query keeps its tables and its checkpoint in ``store_dir``. Gi
 again, it carries on with the files that have arrived since.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,6 +23,15 @@ Update = Callable[[TableSet, DataFrame], None]
 Reduction = Callable[[DataFrame], DataFrame]
 
 
+@contextmanager
+def cached(increment: DataFrame) -> Iterator[DataFrame]:
+    """Keep an increment for the block, so that its source is read once however many jobs use it."""
+    try:
+        yield increment.persist()
+    finally:
+        increment.unpersist()
+
+
 def table_writer(
     stream: DataFrame, folder: str, schemas: Mapping[str, str], update: Update
 ) -> DataStreamWriter:
@@ -41,7 +51,7 @@ def table_writer(
         # A stream that starts from a new checkpoint has a new id, and counts its increments from 0 again.
         stream_id = tables.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id != tables.notes.get("stream") or number > tables.notes.get("increment", -1):
-            with temporary_scratch(tables.spark):
+            with temporary_scratch(tables.spark), cached(increment):
                 update(tables, increment)
             tables.notes.update(stream=stream_id, increment=number)
             tables.commit()

@@ -11,7 +11,7 @@ from cartlake.parallel import run_each
 from cartlake.sources.extracts import UPLOADS, Extracts
 from cartlake.sources.scratch import materialize, scratch_folder, temporary_scratch
 from cartlake.sources.slices import SLICE, DatedTable
-from cartlake.streaming.increments import drain
+from cartlake.streaming.increments import cached, drain
 
 LOADED_FILES = "loaded_files"
 REFUSED_FILES = "refused_files"
@@ -25,8 +25,8 @@ def upload_writer(uploads: DataFrame, bronze_dir: str) -> DataStreamWriter:
     """
 
     def ingest(increment: DataFrame, number: int) -> None:
-        spark, judged = increment.sparkSession, judge_files(increment)
-        with temporary_scratch(spark):
+        spark = increment.sparkSession
+        with temporary_scratch(spark), cached(judge_files(increment)) as judged:
             records = materialize(read_records(judged), "records", partitioned_by="entity")
             outputs = {name: entity_records(records, entity) for name, entity in ENTITIES.items()}
             outputs[LOADED_FILES] = judged.where(F.col("status") == OK).select("file_path", "entity", BATCH)

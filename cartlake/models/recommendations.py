@@ -18,6 +18,7 @@ from cartlake.models.holdout import HOLDOUT_START, is_before
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import with_group_places, with_places
 from cartlake.sources.extracts import Extracts
+from cartlake.sources.scratch import materialize
 
 # Purchases up to this many steps apart in a person's history are related.
 CONTEXT = 3
@@ -34,7 +35,7 @@ def _affinities(owned: DataFrame) -> DataFrame:
     following = f"explode(sequence(place + 1, place + {CONTEXT})) AS place"
     steps = owned.selectExpr(PERSON, "product_id AS earlier", following).join(owned, [PERSON, "place"])
     both_ways = steps.selectExpr("stack(2, earlier, product_id, product_id, earlier) AS (source, product_id)")
-    related = both_ways.groupBy("source", "product_id").count()
+    related = materialize(both_ways.groupBy("source", "product_id").count(), "related")
     totals = related.groupBy("source").agg(F.sum("count").alias("total"))
     affinity = f"count / (total + {SMOOTHING}) AS affinity"
     return lookup(related, totals, "source", "inner").selectExpr("source", "product_id", affinity)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cartlake.catalog import all_queries
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts
+from cartlake.streaming.increments import drain, table_writer
 from tests.archives import DAY_2
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -46,6 +47,10 @@ def test_lookup_splits_a_hot_key_even_between_aggregations(spark, configure, how
         "delivery_performance",
         "customer_cohort_retention",
         "seller_revenue_concentration",
+        "customer_rfm",
+        "view_coverage",
+        "warehouse_fact_conflicts",
+        "silver_null_drift",
     ],
 )
 def test_plans_have_no_forced_broadcast_cross_join_single_task_or_python(spark, configure, messy_dir, name):
@@ -54,6 +59,16 @@ def test_plans_have_no_forced_broadcast_cross_join_single_task_or_python(spark,
     assert not re.findall("Broadcast|CartesianProduct|SinglePartition|EvalPython|InPandas", plan)
 
 
+def test_increments_are_planned_adaptively_so_that_their_hot_keys_are_split_too(spark, messy_dir, tmp_path):
+    plans = []
+
+    def note_plan(tables, increment: DataFrame) -> None:
+        plans.append(plan_of(increment.groupBy("seller_id").count()))
+
+    drain(table_writer(Extracts(spark, messy_dir).stream("seller"), str(tmp_path), {}, note_plan))
+    assert len(plans) == 1 and plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_current_rows_read_only_the_columns_that_decide(spark, configure, messy_dir):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(Extracts(spark, messy_dir).before(DAY_2).current("order_review", "review_score"))

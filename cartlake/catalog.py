@@ -3,15 +3,16 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from pkgutil import walk_packages
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
-import cartlake
-
 # Called with a session and a folder of extracts; any further parameters have defaults.
 Query = Callable[..., DataFrame]
 
+# The packages whose queries read the marketplace's extracts.
+PACKAGES = ("analytics", "layers", "models", "plans", "streaming", "warehouse")
+
 
 def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
@@ -27,6 +28,8 @@ def parameters_of(query: Query) -> dict[str, object]:
 
 def all_queries() -> dict[str, Query]:
     found = {}
-    for module in walk_packages(cartlake.__path__, "cartlake."):
-        found.update(inspect.getmembers(import_module(module.name), _is_query))
+    for name in PACKAGES:
+        package = import_module(f"cartlake.{name}")
+        for module in iter_modules(package.__path__, f"{package.__name__}."):
+            found.update(inspect.getmembers(import_module(module.name), _is_query))
     return dict(sorted(found.items()))

@@ -56,7 +56,7 @@ def tally(hashes: DataFrame) -> DataFrame:
 
 def drop_common_lines(docs: DataFrame, hashes: DataFrame, runs: LineRuns) -> DataFrame:
     """Take the common lines out of ``text``, and add ``n_lines`` before that and ``n_dropped``."""
-    lost = lookup(hashes, runs.common_lines(), "line_hash", "inner").where("doc_id != keeper")
+    lost = lookup(hashes, runs.common_among(hashes), "line_hash", "inner").where("doc_id != keeper")
     places = lost.groupBy("doc_id").agg(F.collect_list("place").alias("dropped"))
     text = F.col("document.text").cast("string")
     split = with_notes(docs, places).withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n"))

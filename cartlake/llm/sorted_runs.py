@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.frames import empty_frame, union_all
 from cartlake.sources import files
 
 # ``holders`` counts the documents with the line, and ``keeper`` is the largest of their ids.
@@ -69,19 +68,27 @@ class LineRuns:
         files.create_text(self._spark, f"{self._folder}/manifests/{len(batches):010}.json", json.dumps(state))
         self.runs, self.batches = runs, batches
 
-    def common_lines(self) -> DataFrame:
-        """The ``line_hash`` and ``keeper`` of every line that is common over all batches so far."""
-        return _merged(self._read_all(self.runs)).where(F.col("holders") >= self.min_docs).drop("holders")
+    def common_among(self, lines: DataFrame) -> DataFrame:
+        """Each ``line_hash`` of ``lines`` that is common over all batches so far, with its ``keeper``."""
+        found = lines.select("line_hash").distinct().selectExpr("*", "0L AS holders", "bigint(NULL) AS keeper")
+        for run in self.runs:
+            known = self._read(run).toDF("line_hash", "known_holders", "known_keeper")
+            found = found.join(known.hint("merge"), "line_hash", "left").selectExpr(
+                "line_hash",
+                "holders + coalesce(known_holders, 0) AS holders",
+                "greatest(keeper, known_keeper) AS keeper",
+            )
+        return found.where(F.col("holders") >= self.min_docs).drop("holders")
 
     def _compacted(self, runs: list[Run]) -> list[Run]:
         while len(full := [run for run in runs if run.level == runs[-1].level]) >= self._fan_in:
-            merged = _merged(self._read_all(full).repartition(self._buckets, "line_hash"))
-            runs = [*runs[: -len(full)], self._write(merged, full[0].level + 1)]
+            # Read as plain files: Spark 4.1 may plan on a union of bucketed tables keeping its buckets,
+            # and then scan it without them, which would leave equal hashes unmerged.
+            folders = (files.literal(self._location(run.name)) for run in full)
+            tallies = self._spark.read.schema(SCHEMA).parquet(*folders).repartition(self._buckets, "line_hash")
+            runs = [*runs[: -len(full)], self._write(_merged(tallies), full[0].level + 1)]
         return runs
 
-    def _read_all(self, runs: list[Run]) -> DataFrame:
-        return union_all(map(self._read, runs)) if runs else empty_frame(self._spark, SCHEMA)
-
     def _read(self, run: Run) -> DataFrame:
         """Spark learns of buckets only from its catalog, so the run is listed there while it is opened."""
         table = files.unique_name("line_run").replace("-", "_")

@@ -14,7 +14,7 @@ from cartlake.operators.joins import lookup
 from cartlake.operators.survivors import row_order
 from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import scratch_folder
+from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.slices import DatedTable
 
 
@@ -193,6 +193,7 @@ def item_outcomes(orders: DataFrame, items: DataFrame) -> DataFrame:
 def account_for_items(extracts: Extracts, quarantine_dir: str) -> DataFrame:
     """Copy the item rows that gold drops to a quarantine, and total all item rows by outcome."""
     outcomes = item_outcomes(extracts.typed("order"), extracts.typed("order_item"))
+    outcomes = materialize(outcomes, "outcomes")
     dropped = outcomes.where("outcome != 'kept'").drop("fact_rows")
     DatedTable(extracts.spark, quarantine_dir).replace_slices(dropped)
     return outcomes.groupBy(BATCH, "outcome").agg(

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from cartlake.entities import ENTITIES
 from cartlake.frames import union_all
-from cartlake.parallel import run_each
+from cartlake.parallel import WORKERS, run_each
 from cartlake.sources import files
-from cartlake.sources.deliveries import delivery_folder, read_delivery
+from cartlake.sources.deliveries import delivery_folder, read_delivery, survey_deliveries
+from cartlake.sources.drafts import replace_folders
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import temporary_scratch
-from cartlake.sources.slices import SLICE, DatedTable
+from cartlake.sources.slices import PROCESSED_AT, SLICE, UPLOAD_RECORD, DatedTable, stamped
 
 log = logging.getLogger(__name__)
 
@@ -24,26 +24,36 @@ def ingest_bronze(
     """Copy one date's CSV deliveries into bronze, for all entities or just ``only``.
 
     Fields stay text exactly as delivered, except that an empty one becomes null, and rows gain
-    ``processed_at`` and ``batch_ingest_date``. A delivery replaces its own date and no other, and
-    one with nothing but a header empties it. An entity without a folder is skipped with a warning
-    and keeps what it had. A file that lacks a required column fails its entity before anything of
-    it is replaced. Returns the entities ingested.
+    ``processed_at`` and ``batch_ingest_date``. A delivery replaces the earlier one of its date, even
+    if it has nothing but a header; records that were uploaded for that date stay. An entity without
+    a folder is skipped with a warning and keeps what it had. A file that lacks a required column is
+    an error, and its entity and those after it stay as they were. Returns the entities ingested.
     """
     if only and only not in ENTITIES:
         raise ValueError(f"{only!r} is not one of the entities {', '.join(ENTITIES)}")
 
-    def ingest(entity: str) -> str | None:
-        folder = delivery_folder(raw_dir, entity, day)
-        if not files.exists(spark, folder):
+    folders = {}
+    for entity in [only] if only else ENTITIES:
+        if files.exists(spark, folder := delivery_folder(raw_dir, entity, day)):
+            folders[entity] = folder
+        else:
             log.warning("skipping %s: there is no delivery at %s", entity, folder)
-            return None
-        rows = read_delivery(spark, folder, ENTITIES[entity])
-        DatedTable(spark, f"{bronze_dir}/{entity}").replace_slice(day, rows)
-        log.info("bronze %s holds the delivery of %s", entity, day)
-        return entity
-
-    with temporary_scratch(spark):
-        return [entity for entity in run_each(spark, ingest, [only] if only else ENTITIES) if entity]
+    layouts = survey_deliveries(spark, folders)
+    tables = {entity: DatedTable(spark, f"{bronze_dir}/{entity}") for entity in folders}
+
+    def content(name: str) -> DataFrame:
+        delivered = stamped(read_delivery(spark, folders[name], ENTITIES[name], layouts[name]))
+        if not tables[name].has_slice(day):
+            return delivered
+        lineage = f"file_path string, {UPLOAD_RECORD} int, {PROCESSED_AT} timestamp"
+        stored = tables[name].read_slice(day, f"{ENTITIES[name].text_schema}, {lineage}")
+        uploaded = stored.where(F.col(UPLOAD_RECORD).isNotNull())
+        return delivered if uploaded.isEmpty() else union_all([delivered, uploaded])
+
+    slices = {entity: table.slice_folder(day) for entity, table in tables.items()}
+    ingested = replace_folders(spark, slices, content, WORKERS)
+    log.info("bronze holds the deliveries of %s: %s", day, ", ".join(ingested))
+    return ingested
 
 
 def import_extracts(extracts: Extracts, bronze_dir: str) -> None:

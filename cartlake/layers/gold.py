@@ -15,6 +15,7 @@ from cartlake.layers.selection import select_names
 from cartlake.layers.silver import backfill_silver, read_typed
 from cartlake.parallel import WORKERS, run_each
 from cartlake.sources import files
+from cartlake.sources.drafts import replace_folders
 from cartlake.sources.extracts import Extracts, distinct_dates
 from cartlake.sources.scratch import scratch_folder
 from cartlake.tables import TABLES, Table
@@ -33,20 +34,18 @@ def build_gold(
     """Replace the gold tables, or those in the comma list ``only``, with one date of silver.
 
     Tables that are not chosen stay as they were. An entity without rows that date counts as empty.
-    ``workers`` tables are built at a time, and none is started after one has failed. Returns the
-    tables built.
+    ``workers`` tables are built at a time. If one fails, it and those after it stay as they were.
+    Returns the tables built.
     """
 
     @cache
     def source(entity: str) -> DataFrame:
         return read_typed(spark, silver_dir, entity, day)
 
-    def build(name: str) -> str:
-        star.GOLD_TABLES[name](source).write.mode("overwrite").parquet(f"{gold_dir}/{name}")
-        log.info("gold %s is built for %s", name, day)
-        return name
-
-    return run_each(spark, build, select_names(star.GOLD_TABLES, only), workers)
+    folders = {name: f"{gold_dir}/{name}" for name in select_names(star.GOLD_TABLES, only)}
+    built = replace_folders(spark, folders, lambda name: star.GOLD_TABLES[name](source), workers)
+    log.info("gold is built for %s: %s", day, ", ".join(built))
+    return built
 
 
 def gold_of_all_dates(extracts: Extracts, only: str | None = None) -> str:

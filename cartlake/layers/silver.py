@@ -17,9 +17,10 @@ from cartlake.functions.exact import with_plain_numbers
 from cartlake.layers.bronze import import_extracts
 from cartlake.layers.selection import select_names
 from cartlake.parallel import run_each
+from cartlake.sources.drafts import replace_folders
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
-from cartlake.sources.slices import SLICE, DatedTable, as_date
+from cartlake.sources.slices import SLICE, DatedTable, as_date, stamped
 
 log = logging.getLogger(__name__)
 
@@ -47,19 +48,20 @@ def build_silver(
 
     Only that date is read and replaced. Extra bronze columns are dropped and a missing one is an
     error; an entity without a bronze slice counts as empty. ``workers`` entities are built at a
-    time, and none is started after one has failed. Returns the entities built.
+    time. If one fails, it and those after it stay as they were. Returns the entities built.
     """
 
-    def build(name: str) -> str:
+    def build(name: str) -> DataFrame:
         entity, bronze = ENTITIES[name], DatedTable(spark, f"{bronze_dir}/{name}")
         # A slice is read by its own schema, so that a missing column fails and is not read as null.
         text = bronze.read_slice(day, None if bronze.has_slice(day) else entity.text_schema)
-        rows = to_silver(entity, text.withColumn(BATCH, F.lit(as_date(day))))
-        DatedTable(spark, f"{silver_dir}/{name}").replace_slice(day, rows.drop(BATCH))
-        log.info("silver %s is built for %s", name, day)
-        return name
+        return stamped(to_silver(entity, text.withColumn(BATCH, F.lit(as_date(day)))).drop(BATCH))
 
-    return run_each(spark, build, select_names(ENTITIES, only), workers)
+    names = select_names(ENTITIES, only)
+    slices = {name: DatedTable(spark, f"{silver_dir}/{name}").slice_folder(day) for name in names}
+    replace_folders(spark, slices, build, workers)
+    log.info("silver is built for %s: %s", day, ", ".join(names))
+    return names
 
 
 def backfill_silver(extracts: Extracts, entity: str, silver_dir: str) -> DataFrame:
@@ -89,7 +91,8 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from bronze for every date, and count what went in and what was written.
 
     One row per entity and ingestion date with input. ``rows_out`` falls short of ``rows_in`` only
-    by the repeats of a lookup entity; ``null_cells`` counts the missing and unreadable values.
+    by the repeats of a lookup entity; ``null_cells`` counts the missing and unreadable values. An
+    item id is kept as text, so it counts only if it is missing.
     """
     extracts = Extracts(spark, data_dir)
     bronze_dir, silver_dir = scratch_folder(spark, "bronze"), scratch_folder(spark, "silver")
@@ -97,7 +100,8 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     run_each(spark, lambda day: build_silver(spark, bronze_dir, silver_dir, day), extracts.dates())
 
     def tallies(entity: Entity) -> DataFrame:
-        layout = _typed_layout(entity)
+        kinds = zip(entity.typed_names, entity.columns.values())
+        layout = {name: "string" if name in TYPED_BESIDE_TEXT else kind.sql_type for name, kind in kinds}
         nulls = " + ".join(f"int({name} IS NULL)" for name in layout)
         stored = DatedTable(spark, f"{silver_dir}/{entity.name}").read(_schema(layout))
         read = extracts.text(entity.name).selectExpr(BATCH, "true AS is_input", "0 AS nulls")

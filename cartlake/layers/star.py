@@ -136,9 +136,9 @@ def fact_order(source: TypedSource) -> DataFrame:
     Payment values and the review score belong to the order and repeat on each of its items, so
     they must not be summed over this table.
     """
-    # Both are grouped by order, so they meet without a shuffle, and before items multiply the rows.
-    per_order = order_payments(source).join(order_reviews(source), ORDER_IN_BATCH, "full")
-    orders = lookup(located_orders(source), per_order, ORDER_IN_BATCH)
+    # A batch has few rows of one order, so plain joins are safe, and all three share one partitioning.
+    orders = located_orders(source).join(order_payments(source), ORDER_IN_BATCH, "left")
+    orders = orders.join(order_reviews(source), ORDER_IN_BATCH, "left")
     items = with_zip(sellable(source("order_item")), dim_seller(source), "seller")
     return lookup(items, orders, ORDER_IN_BATCH, "inner").select(BATCH, *FACT.columns)
 

@@ -10,10 +10,11 @@ from cartlake.frames import union_all
 from cartlake.functions import csv_text
 from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import materialize, scratch_folder, temporary_scratch
-from cartlake.sources.slices import SLICE, DatedTable
+from cartlake.sources.scratch import materialize, materialize_measured, scratch_folder, temporary_scratch
+from cartlake.sources.slices import SLICE, UPLOAD_RECORD, DatedTable
 
 OK = "ok"
+RECORD_KEY = ("file_path", UPLOAD_RECORD)
 
 
 def _required_columns() -> Column:
@@ -65,51 +66,56 @@ def read_records(judged: DataFrame) -> DataFrame:
     return (
         judged.where(F.col("status") == OK)
         .withColumn("positions", positions)
-        .select(*file_columns, "positions", F.explode(_data_records()).alias("record"))
+        .select(*file_columns, "positions", F.posexplode(_data_records()).alias(UPLOAD_RECORD, "record"))
         # Spread the records, so that one large file is not parsed by one task.
         .hint("rebalance")
         # Exploding a single element keeps the optimizer from splitting the record anew for each column.
         .withColumn("fields", F.explode(F.array(csv_text.raw_fields(F.col("record")))))
-        .select(*file_columns, values.alias("field_values"))
+        .select(*file_columns, UPLOAD_RECORD, values.alias("field_values"))
     )
 
 
 def entity_records(records: DataFrame, entity: Entity) -> DataFrame:
     """The records of one entity as named text columns, each with the file it came from."""
     named = [f"field_values[{position}] AS {name}" for position, name in enumerate(entity.columns)]
-    return records.where(F.col("entity") == entity.name).selectExpr(*named, "file_path", BATCH)
+    return records.where(F.col("entity") == entity.name).selectExpr(*named, *RECORD_KEY, BATCH)
 
 
 def validate_uploads(uploads: DataFrame, quarantine_dir: str) -> DataFrame:
     """Copy refused files to the quarantine, and report every file's status and record counts."""
-    judged = judge_files(uploads)
-    DatedTable(uploads.sparkSession, quarantine_dir).replace_slices(refused_files(judged))
 
     def count_records(condition: Callable[[Column], Column]) -> Column:
         return F.when(F.col("status") == OK, F.size(F.filter("widths", condition))).cast("bigint")
 
     widths = F.transform(_data_records(), lambda record: F.size(csv_text.raw_fields(record)))
-    return judged.withColumn("widths", F.when(F.col("status") == OK, widths)).select(
-        "file_path",
-        "entity",
-        "status",
-        "missing_columns",
-        count_records(lambda width: width > 0).alias("record_count"),
-        count_records(lambda width: width != F.size("header")).alias("ragged_records"),
-    )
-
-
-def ingest_uploads(uploads: DataFrame, bronze_dir: str) -> dict[str, DataFrame]:
-    """Load the sound files into bronze, replacing the dates they fill, and return each entity's table."""
-    spark = uploads.sparkSession
+    counts = {
+        "record_count": count_records(lambda width: width > 0),
+        "ragged_records": count_records(lambda width: width != F.size("header")),
+    }
+    is_ok = F.col("status") == OK
+    counted = judge_files(uploads).withColumn("widths", F.when(is_ok, widths)).withColumns(counts).drop("widths")
+    # Files are judged once, and only the refused ones keep their content.
+    judged = materialize(counted.withColumn("content", F.when(~is_ok, F.col("content"))), "judged-files")
+    DatedTable(uploads.sparkSession, quarantine_dir).replace_slices(refused_files(judged).drop(*counts))
+    return judged.select("file_path", "entity", "status", "missing_columns", *counts)
+
+
+def ingest_uploads(judged: DataFrame, bronze_dir: str) -> None:
+    """Add the records of the sound files to their entity and date in bronze, beside the daily deliveries.
+
+    A record is known by its file and its place there, so a file that is loaded again adds nothing.
+    """
+    spark = judged.sparkSession
     with temporary_scratch(spark):
-        records = materialize(read_records(judge_files(uploads)), "records", partitioned_by="entity")
+        slices = F.collect_set(F.struct("entity", F.col(BATCH).cast("string")))
+        records, seen = materialize_measured(read_records(judged), "records", "entity", slices=slices)
 
-        def write(entity: Entity) -> DataFrame:
-            table = DatedTable(spark, f"{bronze_dir}/{entity.name}")
-            return table.replace_slices(entity_records(records, entity))
+        def write(name: str) -> None:
+            days = [day for entity, day in seen["slices"] if entity == name]
+            table = DatedTable(spark, f"{bronze_dir}/{name}")
+            table.add_missing(days, entity_records(records, ENTITIES[name]), RECORD_KEY)
 
-        return dict(zip(ENTITIES, run_each(spark, write, ENTITIES.values())))
+        run_each(spark, write, sorted({entity for entity, _ in seen["slices"]}))
 
 
 def bronze_file_validation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -130,12 +136,11 @@ def bronze_csv_records(spark: SparkSession, data_dir: str, store_dir: str | None
     order, whatever order the file had. The bronze tables are written to ``store_dir``.
     """
     bronze_dir = store_dir or scratch_folder(spark, "bronze")
+    ingest_uploads(judge_files(Extracts(spark, data_dir).uploads()), bronze_dir)
     return union_all(
-        rows.select(
-            "file_path",
-            F.lit(entity).alias("entity"),
-            F.col(BATCH).alias(SLICE),
-            F.array(*ENTITIES[entity].columns).alias("field_values"),
-        )
-        for entity, rows in ingest_uploads(Extracts(spark, data_dir).uploads(), bronze_dir).items()
+        DatedTable(spark, f"{bronze_dir}/{name}")
+        .read(f"{entity.text_schema}, file_path string, {UPLOAD_RECORD} int")
+        .where(F.col(UPLOAD_RECORD).isNotNull())
+        .select("file_path", F.lit(name).alias("entity"), SLICE, F.array(*entity.columns).alias("field_values"))
+        for name, entity in ENTITIES.items()
     )

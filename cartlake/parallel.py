@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from threading import Event
 from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
@@ -21,26 +20,27 @@ def run_each(
 ) -> list[Result]:
     """Run ``job`` for every item, up to ``workers`` at a time, and return the results in order.
 
-    No item starts after one has failed; those already running finish, and the first failure is raised.
+    Once an item has failed no later one starts; those running finish, and the first failure is raised.
     """
     items = list(items)
     if workers <= 1 or len(items) <= 1:
         return [job(item) for item in items]
-    failed = Event()
+    failed_places = []
 
-    def guarded(item: Item) -> Result | None:
-        if failed.is_set():
+    def guarded(place: int) -> Result | None:
+        if any(failed < place for failed in failed_places):
             return None
         try:
-            return job(item)
+            return job(items[place])
         except BaseException:
-            failed.set()
+            failed_places.append(place)
             raise
 
     with ThreadPoolExecutor(workers) as pool:
         # Each item gets its own copy of the caller's context variables, job group and tags.
         futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(guarded), item) for item in items
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(guarded), place)
+            for place in range(len(items))
         ]
     return [future.result() for future in futures]
 

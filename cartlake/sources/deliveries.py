@@ -1,37 +1,43 @@
-"""CSV deliveries: the files of ``<raw folder>/<entity>/ingestion_date=<date>/``."""
+"""CSV deliveries: the files of ``<raw folder>/<entity>/ingestion_date=<date>/``.
+
+Left to itself, Spark names the columns of a whole folder after one file, which swaps values when
+another orders them differently, and guesses a file's line end from its first line, which garbles
+records when it changes. So one Spark job first surveys all files, and each layout gets its own scan.
+"""
 
 import csv
-import logging
+import json
 from collections import defaultdict
+from collections.abc import Mapping
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cartlake.entities import BATCH, ENTITIES, Entity
 from cartlake.frames import empty_frame, union_all
-from cartlake.parallel import run_each
-from cartlake.sources import files, large_csv
-from cartlake.sources.slices import PROCESSED_AT, SLICE, as_date, folder_dates
-
-log = logging.getLogger(__name__)
+from cartlake.sources import files
+from cartlake.sources.slices import PROCESSED_AT, SLICE, UPLOAD_RECORD, as_date, folder_dates
 
 # RFC 4180: a quote inside a field is doubled. Without the second option Spark drops NUL characters.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# Reading a header is one short request to the storage, so many can wait at once.
-HEADER_READERS = 32
-
-# Splitting a file over tasks takes about this many times the work of reading it in one.
-SPLIT_COST = 8
-# It is never worth the extra jobs for a file below this size, or below this share of its delivery.
-LARGE_FILE_BYTES = 1 << 30
-LARGE_FILE_SHARE = 0.02
+# Normally records are split at LF and lose a CR before it, so LF and CRLF may be mixed freely. Only a
+# file in which a value itself ends with CR must keep to the line end of its header.
+_EITHER = "either"
+_LINE_END = rf"""CASE WHEN first_line RLIKE '\r[^\r]' THEN IF(lines = 1, '\r', NULL)
+                      WHEN NOT has_value_ending_in_cr THEN '{_EITHER}'
+                      WHEN NOT endswith(first_line, '\r') THEN '\n'
+                      WHEN first_without_cr IS NULL OR first_without_cr = last_place THEN '\r\n' END"""
 
 Header = tuple[str, ...]
 
 
+class AmbiguousLineEndsError(ValueError):
+    """A file's carriage returns could belong to its values as well as to its line ends."""
+
+
 def delivery_folder(raw_dir: str, entity: str, day: date | str) -> str:
     return f"{raw_dir}/{entity}/{BATCH}={as_date(day)}"
 
@@ -41,34 +47,107 @@ def delivered_dates(spark: SparkSession, raw_dir: str) -> list[date]:
     return sorted({day for entity in ENTITIES for day in folder_dates(spark, f"{raw_dir}/{entity}", BATCH)})
 
 
-def read_delivery(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """All records of a delivery as text, each file read by its own header.
-
-    Spark names the columns of a whole folder after one file, which silently swaps values when
-    another file orders them differently. So files are grouped by header and each layout gets a
-    scan of its own. Extra columns are kept; a missing one raises ``MissingColumnsError``.
+def _file_layouts(lines: DataFrame) -> DataFrame:
+    """The ``first_line`` and ``line_end`` of each ``file`` that has any text."""
+    has_text = "btrim(value, ' \\t\\r\\ufeff') != ''"
+    per_file = lines.groupBy("entity", "file").agg(
+        F.expr(f"min_by(value, IF({has_text}, place, NULL)) AS first_line"),
+        F.expr(r"bool_or(contains(value, '\r\"') OR contains(value, '\r,')) AS has_value_ending_in_cr"),
+        F.expr(r"min(IF(endswith(value, '\r'), NULL, place)) AS first_without_cr"),
+        F.expr("max(place) AS last_place"),
+        F.expr(rf"NOT min_by({has_text}, IF({has_text} OR endswith(value, '\r'), place, NULL)) AS starts_blank"),
+        F.expr("count(*) AS lines"),
+        # With a set among its aggregates Spark hashes the few files of a task, and does not sort its lines.
+        F.expr(f"array_max(collect_set({has_text})) AS has_text"),
+    )
+    header_line = r"substring_index(first_line, '\r', 1) AS first_line"
+    return per_file.where("has_text").selectExpr(
+        "entity", "file", header_line, "starts_blank", f"{_LINE_END} AS line_end"
+    )
+
+
+def survey_deliveries(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, list[Row]]:
+    """The distinct layouts in each entity's folder: an ``example`` file and its ``line_end``.
+
+    ``files`` names the files of a layout, except for the most common one, which has all the others.
     """
-    sizes = {f"{folder}/{entry.name}": entry.size for entry in files.list_files(spark, folder)}
-    headers = run_each(spark, lambda path: _read_header(spark, path), sizes, HEADER_READERS)
-    large_size = _size_worth_splitting(spark, sum(sizes.values()))
-    layouts, large_files = defaultdict(list), []
-    for path, header in zip(sizes, headers):
-        if not header:
-            continue
-        entity.require_columns(header, path)
-        if sizes[path] > large_size and path.endswith(".csv"):
-            large_files.append((header, path))
-        else:
-            layouts[header].append(path)
-    parts = [_read_files(spark, entity, header, paths) for header, paths in layouts.items()]
-    parts += run_each(spark, lambda file: _read_large_file(spark, entity, *file), large_files)
+    found = defaultdict(list)
+    if not folders:
+        return found
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
+    lines = union_all(
+        spark.read.text(files.literal(folder), lineSep="\n").selectExpr(
+            f"'{entity}' AS entity", "_metadata.file_name AS file", "value", place
+        )
+        for entity, folder in folders.items()
+    )
+    # A header that goes on past its first line cannot be compared by that line.
+    own_header = F.expr("IF(regexp_count(first_line, '\"') % 2 = 1, file, NULL)")
+    layouts = (
+        _file_layouts(lines)
+        .repartition("entity")
+        .groupBy("entity", "first_line", "line_end", "starts_blank", own_header)
+        .agg(F.expr("min(file) AS example"), F.expr("count(*) AS file_count"), F.expr("collect_list(file) AS files"))
+    )
+    rank = F.row_number().over(Window.partitionBy("entity").orderBy(F.size("files").desc(), "example"))
+    for layout in layouts.withColumn("files", F.when(rank > 1, F.col("files"))).collect():
+        found[layout.entity].append(layout)
+    return found
+
+
+def read_delivery(spark: SparkSession, folder: str, entity: Entity, layouts: list[Row]) -> DataFrame:
+    """All records of a surveyed delivery as text, each file read by its own header.
+
+    Extra columns are kept; a missing one raises ``MissingColumnsError``. A quoted field may span
+    lines, so one task reads a whole file.
+    """
+    uncommon = [name for layout in layouts for name in layout.files or ()]
+    conditions = (_is_among(each.files) if each.files else f"NOT {_is_among(uncommon)}" for each in layouts)
+    parts = [_read_layout(spark, folder, entity, *layout) for layout in zip(layouts, conditions)]
     return union_all(parts) if parts else empty_frame(spark, entity.text_schema)
 
 
-def _size_worth_splitting(spark: SparkSession, delivery_size: int) -> float:
-    """The size above which all tasks together read a file sooner than one could while the others wait."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(LARGE_FILE_BYTES, delivery_size * max(LARGE_FILE_SHARE, SPLIT_COST / tasks))
+def _is_among(names: list[str]) -> str:
+    """SQL for whether a record's file is one of these. Spark gives names URL-encoded, so without quotes."""
+    return f"_metadata.file_name IN ({', '.join(map(json.dumps, names))})" if names else "false"
+
+
+def _read_layout(spark: SparkSession, folder: str, entity: Entity, layout: Row, has_layout: str) -> DataFrame:
+    example = f"{folder}/{unquote(layout.example)}"
+    header = _read_header(spark, example)
+    entity.require_columns(header, example)
+    if layout.line_end is None:
+        raise AmbiguousLineEndsError(f"{example} mixes line ends, and has carriage returns in its values too")
+    is_either = layout.line_end == _EITHER
+    reader = spark.read.schema(", ".join(f"field_{position} string" for position in range(len(header))))
+    # Where records are split at LF, Spark would take an empty CRLF line for the header.
+    skips_header = not (is_either and layout.starts_blank)
+    line_end = "\n" if is_either else layout.line_end
+    reader.options(header=skips_header, multiLine=True, lineSep=line_end, **QUOTING)
+    # Spark applies a condition on file names when it lists the folder, so other files are not opened.
+    records = reader.csv(files.literal(folder)).where(has_layout)
+    if is_either:
+        records = _without_carriage_returns(records)
+    if not skips_header:
+        records = _without_headers(records, header, layout.file_count)
+    kept = _kept_fields(entity, header)
+    return records.selectExpr(*(f"field_{position}" for position in kept)).toDF(*kept.values())
+
+
+def _without_headers(records: DataFrame, header: Header, count: int) -> DataFrame:
+    """Drop ``count`` of the records that equal the header."""
+    is_header = F.array(*records.columns) == F.array(*(F.lit(name or None).cast("string") for name in header))
+    surplus = records.where(is_header).groupBy(records.columns).count().where(F.col("count") > count)
+    copies = surplus.withColumn("count", F.explode(F.sequence(F.lit(count + 1), "count"))).drop("count")
+    return records.where(~is_header).union(copies)
+
+
+def _without_carriage_returns(records: DataFrame) -> DataFrame:
+    """Take off the CR that a CRLF left on a record's last field, and drop lines that had nothing else."""
+    first, *others = records.columns
+    is_blank = rf"{first} RLIKE '^[ \t]*\r\\z' AND coalesce({', '.join(others)}) IS NULL"
+    value = r"IF(endswith({0}, '\r'), nullif(left({0}, length({0}) - 1), ''), {0}) AS {0}"
+    return records.where(f"({is_blank}) IS NOT TRUE").selectExpr(*map(value.format, records.columns))
 
 
 def _read_header(spark: SparkSession, path: str) -> Header:
@@ -82,35 +161,9 @@ def _kept_fields(entity: Entity, header: Header) -> dict[int, str]:
 
     Spark compares column names without case. Of names that collide, the required or first one wins.
     """
-    taken, kept = {"", PROCESSED_AT, SLICE}, {}
+    taken, kept = {"", PROCESSED_AT, SLICE, UPLOAD_RECORD}, {}
     for name in (*entity.columns, *header):
         if name.lower() not in taken:
             taken.add(name.lower())
             kept[header.index(name)] = name
     return kept
-
-
-def _record_schema(entity: Entity, header: Header) -> StructType:
-    kept = _kept_fields(entity, header)
-    names = (kept.get(position, f"_dropped_{position}") for position in range(len(header)))
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def _columns(entity: Entity, header: Header) -> list[str]:
-    """The kept names in quotes, as an extra column may have any characters in its name."""
-    return [f"`{name.replace('`', '``')}`" for name in _kept_fields(entity, header).values()]
-
-
-def _read_files(spark: SparkSession, entity: Entity, header: Header, paths: list[str]) -> DataFrame:
-    """Files of one layout, each read by one task, since a quoted field may span lines."""
-    reader = spark.read.schema(_record_schema(entity, header)).options(header=True, multiLine=True, **QUOTING)
-    return reader.csv(list(map(files.literal, paths))).select(_columns(entity, header))
-
-
-def _read_large_file(spark: SparkSession, entity: Entity, header: Header, path: str) -> DataFrame:
-    records = large_csv.data_records(spark, path)
-    if records is None:
-        log.warning("%s has stray quotes or carriage returns, so a single task has to read it", path)
-        return _read_files(spark, entity, header, [path])
-    fields = F.from_csv("text", _record_schema(entity, header).toDDL(), QUOTING)
-    return records.select(fields.alias("fields")).select("fields.*").select(_columns(entity, header))

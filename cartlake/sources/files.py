@@ -90,7 +90,10 @@ def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears whole or not at all. An existing file is an error."""
+    """Create a file that appears whole or not at all. An existing file is an error.
+
+    Of two callers at the same instant only HDFS refuses one; a local or object store may accept both.
+    """
     folder, _ = path.rsplit("/", 1)
     file_system, draft = _resolve(spark, f"{folder}/{unique_name('_draft')}")
     _, target = _resolve(spark, path)
@@ -103,6 +106,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that is not in use."""
+    file_system, location = _resolve(spark, path)
+    _, new_location = _resolve(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Make a new folder below ``parent``, and remove that folder, and nothing else, after the block."""

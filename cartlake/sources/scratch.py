@@ -81,7 +81,9 @@ def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observa
     return rows.observe(observation, *named), observation
 
 
-def materialize_measured(rows: DataFrame, purpose: str, /, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, purpose: str, partitioned_by: str | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and take the named aggregates in the same pass."""
     rows, observation = observed(rows, **measures)
-    return materialize(rows, purpose), observation.get
+    return materialize(rows, purpose, partitioned_by), observation.get

@@ -1,18 +1,21 @@
 """Parquet tables made of one replaceable slice per ingestion date."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartlake.entities import BATCH
 from cartlake.frames import Schema, empty_frame
 from cartlake.sources import files
+from cartlake.sources.drafts import replace_folders
 
 SLICE = "batch_ingest_date"
 PROCESSED_AT = "processed_at"
+# A record's place in the uploaded file that it came from. Records of daily deliveries have none.
+UPLOAD_RECORD = "upload_record"
 
 
 def as_date(day: date | str) -> date:
@@ -32,6 +35,10 @@ def read_existing(spark: SparkSession, schema: Schema, *folders: str) -> DataFra
     return spark.read.schema(schema).parquet(*found) if found else empty_frame(spark, schema)
 
 
+def stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PROCESSED_AT, F.current_timestamp())
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A table stored as ``<folder>/batch_ingest_date=<date>/``. Writes stamp rows with ``processed_at``."""
@@ -59,28 +66,30 @@ class DatedTable:
         return read_existing(self.spark, f"{schema}, {SLICE} date", self.folder)
 
     def replace_slice(self, day: date | str, rows: DataFrame) -> None:
-        """Make ``rows`` the content of one date, even if there are none.
+        """Make ``rows`` the content of one date, even if there are none. If that fails, the old rows stay.
 
         The write addresses the slice's own folder, so several dates can be written at once.
         """
-        stamped = rows.withColumn(PROCESSED_AT, F.current_timestamp())
-        stamped.write.mode("overwrite").parquet(self.slice_folder(day))
+        replace_folders(self.spark, {SLICE: self.slice_folder(day)}, lambda _: stamped(rows))
 
     def replace_slices(self, rows: DataFrame) -> DataFrame:
         """Replace every ``ingestion_date`` that occurs in ``rows``, in one pass.
 
         Returns the stored table, with the columns of ``rows``.
         """
-        schema = self._replace_partitions(rows)
-        stored = read_existing(self.spark, schema, self.folder)
+        sliced = rows.withColumnRenamed(BATCH, SLICE)
+        writer = stamped(sliced).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(SLICE).parquet(self.folder)
+        stored = read_existing(self.spark, sliced.schema, self.folder)
         return stored.withColumnRenamed(SLICE, BATCH).selectExpr(*rows.columns)
 
-    def add_increment(self, number: int, rows: DataFrame) -> None:
-        """Add a stream's increment to its dates. Adding the same increment again replaces it."""
-        self._replace_partitions(rows.withColumn("increment", F.lit(number)), "increment")
+    def add_missing(self, days: Sequence[date | str], rows: DataFrame, key: Sequence[str]) -> None:
+        """Add to ``days`` those of their rows whose ``key`` they lack, so that a repeat adds nothing.
 
-    def _replace_partitions(self, rows: DataFrame, *below_date: str) -> StructType:
-        stamped = rows.withColumnRenamed(BATCH, SLICE).withColumn(PROCESSED_AT, F.current_timestamp())
-        writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(SLICE, *below_date).parquet(self.folder)
-        return stamped.schema
+        Only the key columns of those dates are read.
+        """
+        sliced = rows.withColumnRenamed(BATCH, SLICE)
+        if existing := [files.literal(self.slice_folder(day)) for day in days if self.has_slice(day)]:
+            reader = self.spark.read.schema(sliced.select(*key, SLICE).schema).option("basePath", self.folder)
+            sliced = sliced.join(reader.parquet(*existing), [*key, SLICE], "anti").select(sliced.columns)
+        stamped(sliced).write.mode("append").partitionBy(SLICE).parquet(self.folder)

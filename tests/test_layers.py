@@ -11,6 +11,7 @@ from cartlake.layers.bronze import import_extracts, ingest_bronze, profile_bronz
 from cartlake.layers.drift import silver_null_drift
 from cartlake.layers.gold import build_gold, read_gold
 from cartlake.layers.silver import backfill_silver, build_silver
+from cartlake.parallel import WORKERS
 from cartlake.sources.extracts import Extracts
 from tests.archives import DAY_1, DAY_2, combined, messy_archive, sale, write_deliveries
 from tests.compare import assert_same_rows, rows_of
@@ -118,30 +119,34 @@ def test_silver_builds_only_the_asked_date_and_known_entities(spark, tmp_path, a
     assert folders_in(silver) == ["seller"] and len(stored) == 2 and stored[:1] == first
 
 
-def test_silver_drops_extra_columns_and_stops_at_a_missing_one(spark, tmp_path):
+@pytest.mark.parametrize("workers", [1, WORKERS])
+def test_silver_drops_extra_columns_and_stops_at_a_missing_one(spark, tmp_path, workers):
     for entity in (ENTITY, "seller"):
         rows = spark.range(1).selectExpr(*(f"'x' AS {name}" for name in [*NAMES, "extra"]))
         rows.write.parquet(f"{tmp_path}/bronze/{entity}/batch_ingest_date={DAY_1}")
     with pytest.raises(MissingColumnsError, match="seller_id"):
-        build_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", DAY_1, f"{ENTITY},seller,order")
-    assert folders_in(tmp_path / "silver") == [ENTITY]
+        build_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", DAY_1, f"{ENTITY},seller,order", workers)
+    assert [path.parent.name for path in tmp_path.glob("silver/*/*")] == [ENTITY]
     stored = spark.read.parquet(f"{tmp_path}/silver/{ENTITY}")
     assert stored.columns == [*NAMES, "processed_at", "batch_ingest_date"]
 
 
-def test_gold_replaces_the_chosen_tables_and_stops_at_a_failure(spark, tmp_path, archive_dir):
+@pytest.mark.parametrize("workers", [1, WORKERS])
+def test_gold_replaces_the_chosen_tables_and_stops_at_a_failure(spark, tmp_path, archive_dir, workers):
     silver, gold = f"{tmp_path}/silver", f"{tmp_path}/gold"
     extracts = Extracts(
         spark, archive_dir(combined(sale(DAY_1), sale(DAY_2, seller_id="s2", customer_id="c2")))
     )
     for entity in ("seller", "customer"):
         backfill_silver(extracts, entity, silver)
-    build_gold(spark, silver, gold, DAY_1, "dim_seller,dim_customer,dim_wish")
+    backfill_silver(extracts.of_date(DAY_1), "order", silver)
+    build_gold(spark, silver, gold, DAY_1, "dim_seller,dim_customer,dim_wish,dim_time")
     damaged = Path(silver, "order", f"batch_ingest_date={DAY_2}")
     damaged.mkdir(parents=True)
     (damaged / "part.parquet").write_text("this is not a Parquet file")
     with pytest.raises(Exception, match="part.parquet"):
-        build_gold(spark, silver, gold, DAY_2, "dim_seller,dim_time,dim_customer")
+        build_gold(spark, silver, gold, DAY_2, "dim_seller,dim_time,dim_customer", workers)
+    assert read_gold(spark, gold, "dim_time").select("date_key").collect() == [(20241220,)]
     assert read_gold(spark, gold, "dim_seller").select("seller_id").collect() == [("s2",)]
     assert read_gold(spark, gold, "dim_customer").select("customer_id").collect() == [("c1",)]
 

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.catalog import all_queries, parameters_of
+from cartlake.frames import report_frame
 from cartlake.layers.bronze import bronze_sizes, ingest_bronze, profile_bronze
 from cartlake.layers.gold import build_gold
 from cartlake.layers.silver import build_silver
@@ -25,10 +26,13 @@ from cartlake.plans.publish import load_and_publish
 from cartlake.session import build_session
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import temporary_scratch
+from cartlake.warehouse.constraints import audit_warehouse
 from cartlake.warehouse.history import History, backfill_warehouse
 from cartlake.warehouse.load import load_warehouse
+from cartlake.warehouse.missed import load_missed_date
 from cartlake.warehouse.publication import published_as_of, refresh_warehouse_views, register_views
 from cartlake.warehouse.quality import VOLUME_THRESHOLD, CheckResult, check_warehouse, failed_numbers
+from cartlake.warehouse.quarantine import recover_and_publish
 from cartlake.warehouse.recovery import load_with_recovery
 from cartlake.warehouse.repair import repair_fact
 from cartlake.warehouse.store import Warehouse
@@ -62,6 +66,23 @@ def _publish(spark: SparkSession, **options) -> None:
     _require_clean(load_and_publish(spark, **options))
 
 
+def _recover(spark: SparkSession, **options) -> None:
+    """Move the fact rows that fail a check to a quarantine, check again, and refresh the views if it passes."""
+    _require_clean(recover_and_publish(spark, **options))
+
+
+def _audit(spark: SparkSession, warehouse_dir: str, output_dir: str | None = None) -> None:
+    """Report a stored warehouse's broken references, doubled keys, missing values and overlong text."""
+    report = audit_warehouse(spark, warehouse_dir)
+    violations = sorted(report.collect())
+    for violation in violations:
+        log.error("%s.%s breaks the rule '%s' in %d rows", *violation)
+    if output_dir:
+        report_frame(spark, violations, report.schema).write.parquet(output_dir)
+    if violations:
+        raise ChecksFailed(f"{len(violations)} constraints are violated")
+
+
 def _daily(spark: SparkSession, root_dir: str, day: date, **options) -> None:
     """Run all stages for one date, from its CSV deliveries to the views."""
     folders = Folders.under(root_dir)
@@ -90,6 +111,12 @@ def _backfill(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
     backfill_warehouse(Extracts(spark, data_dir), warehouse_dir)
 
 
+def _load_missed(spark: SparkSession, data_dir: str, warehouse_dir: str, day: date) -> None:
+    """Load a missed date after newer ones, leaving what loading all in order would have."""
+    for name, changes in load_missed_date(Extracts(spark, data_dir), Warehouse(spark, warehouse_dir), day).items():
+        log.info("corrected %s: %s", name, changes)
+
+
 def _repair(spark: SparkSession, data_dir: str, warehouse_dir: str, **options) -> None:
     """Bring frozen fact columns up to each item's latest delivery in an archive."""
     repairs = repair_fact(Warehouse(spark, warehouse_dir), History.of_archive(spark, data_dir), **options)
@@ -105,9 +132,9 @@ def _sql(spark: SparkSession, statement: str, warehouse_dir: str, output_dir: st
     _output(spark.sql(statement), output_dir)
 
 
-def _expired_files(spark: SparkSession, warehouse_dir: str, **options) -> None:
-    """Print the data files that the newest versions of a warehouse no longer use."""
-    for path in Warehouse(spark, warehouse_dir).expired_files(**options):
+def _expired_folders(spark: SparkSession, warehouse_dir: str, **options) -> None:
+    """Print the folders that the newest versions of a warehouse no longer use."""
+    for path in Warehouse(spark, warehouse_dir).expired_folders(**options):
         print(path)
 
 
@@ -138,6 +165,7 @@ ARGUMENTS = {
     "--volume-threshold": {"type": int, "help": f"rows that the fact must exceed ({VOLUME_THRESHOLD})"},
     "--retry-delay": {"type": float, "help": f"seconds before a stage is retried ({RETRY_DELAY_SECONDS})"},
     "--as-of": {"type": date.fromisoformat, "help": "the day from which recency counts (default: today)"},
+    "--database": {"help": "the catalog database in which other sessions find the views"},
     "--sizes-only": {"action": "store_true", "help": "count rows per entity and date, not values per column"},
     "--versions-kept": {"type": int, "help": "how many of the newest versions must stay readable (2)"},
     "--store-dir": {"help": "where a query that stores tables or a model keeps them (default: nowhere)"},
@@ -152,15 +180,18 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "load": (load_warehouse, "--gold-dir --warehouse-dir --only-day --overwrite"),
     "load-with-recovery": (load_with_recovery, "--gold-dir --warehouse-dir --only-day --overwrite"),
     "check": (_check, "--warehouse-dir --volume-threshold"),
-    "views": (refresh_warehouse_views, "--warehouse-dir --as-of"),
-    "publish": (_publish, "--gold-dir --warehouse-dir --day --volume-threshold"),
-    "daily": (_daily, "--root-dir --day --volume-threshold --retry-delay --workers"),
-    "catch-up": (_catch_up, "--root-dir --volume-threshold --retry-delay --workers"),
+    "audit": (_audit, "--warehouse-dir --output-dir"),
+    "recover": (_recover, "--warehouse-dir --volume-threshold"),
+    "views": (refresh_warehouse_views, "--warehouse-dir --as-of --database"),
+    "publish": (_publish, "--gold-dir --warehouse-dir --day --volume-threshold --database"),
+    "daily": (_daily, "--root-dir --day --volume-threshold --retry-delay --workers --database"),
+    "catch-up": (_catch_up, "--root-dir --volume-threshold --retry-delay --workers --database"),
     "profile": (_profile, "--bronze-dir --sizes-only --output-dir"),
     "backfill": (_backfill, "--data-dir --warehouse-dir"),
+    "load-missed": (_load_missed, "--data-dir --warehouse-dir --day"),
     "repair": (_repair, "--data-dir --warehouse-dir --columns"),
     "sql": (_sql, "statement --warehouse-dir --output-dir"),
-    "expired-files": (_expired_files, "--warehouse-dir --versions-kept"),
+    "expired-folders": (_expired_folders, "--warehouse-dir --versions-kept"),
     "query": (_query, "name --data-dir --store-dir --set --output-dir"),
 }
 
@@ -233,7 +264,7 @@ def _print_queries(name: str | None = None) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status, which is 1 when a quality check fails."""
+    """Run a command and return its exit status, which is 1 when a quality check or an audit fails."""
     options = _parse(arguments)
     command = options.pop("command")
     if command == "list":

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 FIRST_LOADED = "first_loaded"
 LAST_LOADED = "last_loaded"
-CHANGE = "_change"
 
 # Keys are dealt out in this many interleaved lanes, each numbered by a task of its own.
 KEY_LANES = 1 << 16
@@ -24,30 +23,36 @@ def with_fresh_keys(rows: DataFrame, name: str, natural_key: Sequence[str], abov
     return laned.selectExpr(*rows.columns, f"{above + 1}L + ({in_lane}) * {KEY_LANES} + _lane AS {name}")
 
 
-def merge(stored: DataFrame, offered: DataFrame, keys: Sequence[str], overwrite: Sequence[str]) -> DataFrame:
-    """Upsert ``offered`` into ``stored``. Both have the same columns and one row per key.
+def revisions(stored: DataFrame, offered: DataFrame, keys: Sequence[str], overwrite: Sequence[str]) -> DataFrame:
+    """The stored rows that have an offer, with what it makes of them in the struct ``revised``.
 
-    A new key is inserted whole. For a known key only the ``overwrite`` columns change, even to
-    null, and only if the offer is not older than the stored row, so running an old date again does
-    not undo newer ones. An offer without ``last_loaded`` overwrites nothing. ``first_loaded`` and
-    ``last_loaded`` widen to span both rows. The added column ``_change`` is 'inserted', 'updated',
-    'unchanged', or null for a row without an offer.
+    Both sides have one row per key. Only the ``overwrite`` columns change, even to null, and only if
+    the offer is not older than the stored row, so running an old date again does not undo newer ones.
+    An offer without ``last_loaded`` overwrites nothing. ``first_loaded`` and ``last_loaded`` widen to
+    span both rows. ``is_updated`` says whether a value changes, ``is_revised`` whether anything does.
     """
-    both = stored.alias("old").join(offered.alias("new"), list(keys), "full")
-    is_new = f"old.{FIRST_LOADED} IS NULL"
     is_current = f"new.{LAST_LOADED} = greatest(old.{LAST_LOADED}, new.{LAST_LOADED})"
-    is_same = " AND ".join(["true", *(f"old.{name} <=> new.{name}" for name in overwrite)])
-
-    def merged(name: str) -> str:
-        if name in keys:
-            return name
-        if name in (FIRST_LOADED, LAST_LOADED):
-            return f"{'least' if name == FIRST_LOADED else 'greatest'}(old.{name}, new.{name}) AS {name}"
-        takes_offer = f"{is_new} OR {is_current}" if name in overwrite else is_new
-        return f"IF({takes_offer}, new.{name}, old.{name}) AS {name}"
-
-    change = (
-        f"CASE WHEN {is_new} THEN 'inserted' WHEN {is_current} AND NOT ({is_same}) THEN 'updated' "
-        f"WHEN new.{FIRST_LOADED} IS NOT NULL THEN 'unchanged' END AS {CHANGE}"
+    values = [f"IF({is_current}, new.{name}, old.{name}) AS {name}" for name in overwrite]
+    values += [f"least(old.{FIRST_LOADED}, new.{FIRST_LOADED}) AS {FIRST_LOADED}"]
+    values += [f"greatest(old.{LAST_LOADED}, new.{LAST_LOADED}) AS {LAST_LOADED}"]
+
+    def differs(columns: Sequence[str]) -> str:
+        return " OR ".join(["false", *(f"NOT {name} <=> revised.{name}" for name in columns)])
+
+    both = stored.alias("old").join(offered.alias("new"), list(keys))
+    return both.selectExpr("old.*", f"struct({', '.join(values)}) AS revised").selectExpr(
+        "*",
+        f"{differs(overwrite)} AS is_updated",
+        f"{differs([*overwrite, FIRST_LOADED, LAST_LOADED])} AS is_revised",
+    )
+
+
+def apply_revisions(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows, each with the fields of the struct ``revised`` that ``changes`` has for its key."""
+    revised = changes.schema["revised"].dataType.names
+    return stored.join(changes.select(*keys, "revised"), list(keys), "left").selectExpr(
+        *(
+            f"IF(revised IS NULL, {name}, revised.{name}) AS {name}" if name in revised else name
+            for name in stored.columns
+        )
     )
-    return both.selectExpr(*map(merged, stored.columns), change)

@@ -21,7 +21,7 @@ from cartlake.sources.deliveries import delivered_dates
 from cartlake.sources.slices import PROCESSED_AT, SLICE, DatedTable, as_date, read_existing
 from cartlake.tables import FACT
 from cartlake.warehouse.load import LoadResult, load_warehouse
-from cartlake.warehouse.publication import published_as_of, refresh_warehouse_views
+from cartlake.warehouse.publication import loaded_until, published_as_of, refresh_warehouse_views
 from cartlake.warehouse.quality import RESULT_SCHEMA, VOLUME_THRESHOLD, CheckResult, failed_numbers
 from cartlake.warehouse.store import Warehouse
 
@@ -93,12 +93,14 @@ def run_daily(
     volume_threshold: int = VOLUME_THRESHOLD,
     retry_delay: float = RETRY_DELAY_SECONDS,
     workers: int = WORKERS,
+    database: str | None = None,
 ) -> DailyResult:
     """Run all stages for one ingestion date, each reading what the one before it wrote.
 
     A stage that fails twice raises, which skips the stages after it. A failed check skips the view
     refresh and leaves the load in place. The same date can be run again at any point, also after a
-    crash. ``workers`` is the number of tables that silver and gold build at a time.
+    crash. ``workers`` is the number of tables that silver and gold build at a time, and
+    ``database`` is where the catalog shows the views to other sessions.
     """
     day = as_date(day)
     run = partial(_run_stage, retry_delay)
@@ -109,7 +111,8 @@ def run_daily(
     checks = run(check_and_record, spark, folders.warehouse, day, volume_threshold)
     passed = not failed_numbers(checks)
     if passed:
-        run(refresh_warehouse_views, spark, folders.warehouse, day)
+        as_of = loaded_until(spark, folders.warehouse, day)
+        run(refresh_warehouse_views, spark, folders.warehouse, as_of, database)
     return DailyResult(loads, checks, views_refreshed=passed)
 
 
@@ -130,7 +133,7 @@ def summarize_run(spark: SparkSession, folders: Folders, day: date | str) -> Run
     }
     labelled = union_all(rows.selectExpr(f"'{name}' AS name") for name, rows in counted.items())
     counts = dict.fromkeys(counted, 0) | dict(labelled.groupBy("name").count().collect())
-    if counts["failed_checks"] or published_as_of(warehouse) != day:
+    if counts["failed_checks"] or (published_as_of(warehouse) or date.min) < day:
         return RunSummary(day, **counts, views_refreshed=False, delivered_revenue=None)
     (revenue,) = warehouse["vw_monthly_revenue"].selectExpr("double(coalesce(sum(gross_revenue), 0))").first()
     return RunSummary(day, **counts, views_refreshed=True, delivered_revenue=revenue)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.entities import BATCH
 from cartlake.frames import report_frame
+from cartlake.sources import files
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
 from cartlake.warehouse import quality
 from cartlake.warehouse.load import load_warehouse
-from cartlake.warehouse.publication import published_as_of, refresh_warehouse_views
+from cartlake.warehouse.publication import loaded_until, published_as_of, refresh_warehouse_views, view_totals
 from cartlake.warehouse.quality import VOLUME_THRESHOLD, CheckResult
 from cartlake.warehouse.replay import temporary_gold
 from cartlake.warehouse.store import Warehouse
@@ -39,6 +40,7 @@ def load_and_publish(
     warehouse_dir: str,
     day: date,
     volume_threshold: int = VOLUME_THRESHOLD,
+    database: str | None = None,
 ) -> list[CheckResult]:
     """Load one date, check, and publish on a clean verdict. After a failed one the load stays."""
     load_warehouse(spark, gold_dir, warehouse_dir, day)
@@ -46,7 +48,7 @@ def load_and_publish(
     if failed := quality.failed_numbers(results):
         log.error("checks %s failed after loading %s; readers keep the earlier views", failed, day)
     else:
-        refresh_warehouse_views(spark, warehouse_dir, day)
+        refresh_warehouse_views(spark, warehouse_dir, loaded_until(spark, warehouse_dir, day), database)
     return results
 
 
@@ -76,3 +78,25 @@ def load_check_publish(
             failed = ",".join(map(str, quality.failed_numbers(results)))
             report.append((day, failed, *_published_totals(Warehouse(spark, warehouse_dir))))
     return report_frame(spark, report, REPORT_SCHEMA)
+
+
+def published_view_catalog(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, volume_threshold: int = 0, database: str = ""
+) -> DataFrame:
+    """Publish every batch in the catalog, and report what another session reads there after each.
+
+    That reader is opened first and knows only the views' names in ``database``, by default a new one.
+    One row per ingestion date and view, once anything is published, with the view's rows and revenue.
+    ``latest_order_date`` is today less the smallest recency that the reader sees, whenever it reads.
+    """
+    warehouse_dir = store_dir or scratch_folder(spark, "warehouse")
+    database = database or files.unique_name("reports").replace("-", "_")
+    reader, report = spark.newSession(), []
+    with temporary_gold(Extracts(spark, data_dir)) as (gold_dir, dates):
+        for day in dates:
+            load_and_publish(spark, gold_dir, warehouse_dir, day, volume_threshold, database)
+            if published := published_as_of(Warehouse(spark, warehouse_dir)):
+                seen = view_totals(reader, f"{database}.").collect()
+                report += [(day, name, published, *totals) for name, *totals in seen]
+    columns = "view_name string, published_date date, row_count bigint, revenue double, latest_order_date date"
+    return report_frame(spark, report, f"{BATCH} date, {columns}")

@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from that split.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streams remember every key, so their state lives on disk and a checkpoint holds only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A run over several dates repeats a few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # There is one user. A class loader for each of its sessions and streams would compile them all anew.

@@ -31,10 +31,10 @@ def _schema(table: str) -> str:
     return UPLOAD_SCHEMA if table == UPLOADS else f"{ENTITIES[table].text_schema}, {BATCH} date"
 
 
-def typed(entity: str, text_rows: DataFrame) -> DataFrame:
-    """Delivered rows of an entity with their batch, typed and renamed."""
+def typed(entity: str, text_rows: DataFrame, *more: str) -> DataFrame:
+    """Delivered rows of an entity with their batch, typed and renamed, and any ``more`` SQL columns."""
     columns = (f"{sql} AS {name}" for name, sql in ENTITIES[entity].typing.items())
-    return text_rows.selectExpr(BATCH, *columns)
+    return text_rows.selectExpr(BATCH, *columns, *more)
 
 
 def distinct_dates(tables: Iterable[DataFrame]) -> list[date]:
@@ -61,6 +61,10 @@ class Extracts:
         """The archive as it stood before the batch of ``day`` arrived."""
         return replace(self, batches=f"{self.batches} AND {BATCH} < DATE '{day}'")
 
+    def without(self, day: date) -> "Extracts":
+        """The archive as if the batch of ``day`` had been missed."""
+        return replace(self, batches=f"{self.batches} AND {BATCH} != DATE '{day}'")
+
     def of_date(self, day: date) -> "Extracts":
         """The batch of ``day`` alone."""
         return replace(self, batches=f"{self.batches} AND {BATCH} = DATE '{day}'")

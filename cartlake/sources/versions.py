@@ -1,37 +1,26 @@
 """Parquet tables that change together or not at all.
 
-Spark writes every change into a new folder, and no data file is ever modified. A small numbered
-manifest lists the files of each table, and a change becomes visible when the next manifest appears.
-So a job that stops early leaves only files that nothing refers to, and a reader keeps one consistent
-state for as long as it likes. A folder takes one writer at a time; a writer that finds its version
-number taken fails.
+Spark writes every change into a new version folder, and nothing written is ever modified. A small
+numbered pointer file says which folders make up each partition of each table, and a change shows when
+the next pointer appears. So a job that stops early leaves only folders that nothing points to, and a
+reader keeps one consistent state for as long as it likes.
+
+A folder takes one writer at a time, which is for the scheduler to ensure. A second writer fails if it
+finds its version number taken, but only on HDFS is that also certain when both commit at one instant.
 """
 
 import json
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
-from itertools import accumulate
-from posixpath import basename, dirname
+from collections.abc import Collection, Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.frames import Schema, as_struct, empty_frame
-from cartlake.operators.joins import lookup
 from cartlake.sources import files
 
-# A table up to this size has so few files that a change touches them all. So it is rewritten whole,
-# without being searched or arranged.
-SMALL_TABLE_BYTES = 256 << 20
-
-# A table's smallest files, up to this total, are cheaper to rewrite than to search. Rewriting them
-# with every change also keeps small files from piling up.
-SMALL_FILE_BYTES = 64 << 20
-
-# An append merges the table's small files once there are more than this many.
-MAX_SMALL_FILES = 32
-
-# Manifests are filed in folders of this many, so that a stream that has run for years lists only a few.
+# Pointers are filed in folders of this many, so that a stream that has run for years lists only a few.
 VERSIONS_PER_FOLDER = 500
 
 
@@ -39,34 +28,17 @@ class MissingTableError(LookupError):
     """The folder holds no table of that name."""
 
 
-@dataclass
-class _Listing:
-    """A table's entry in the manifest. Files are named ``<folder of their write>/<file>``."""
+class _Table(NamedTuple):
+    """A table in a pointer. Its folders are ``<version>``, or ``<version>/part=<number>`` if it has parts."""
 
     schema: dict
-    file_sizes: dict[str, int] = field(default_factory=dict)
-    # Folders whose files all still belong to the table. Spark lists those faster than it finds each file.
-    intact_folders: list[str] = field(default_factory=list)
+    partitioned_by: str | None
+    folders: list[str]
 
-    def swap(self, outgoing: Collection[str], incoming: dict[str, int]) -> None:
-        for path in outgoing:
-            del self.file_sizes[path]
-        self.file_sizes.update(incoming)
-        intact = set(self.intact_folders).difference(map(dirname, outgoing))
-        self.intact_folders = sorted(intact.union(map(dirname, incoming)))
 
-    @property
-    def is_small(self) -> bool:
-        return sum(self.file_sizes.values()) <= SMALL_TABLE_BYTES
-
-    def small_files(self) -> list[str]:
-        paths = sorted(self.file_sizes, key=self.file_sizes.get)
-        totals = accumulate(self.file_sizes[path] for path in paths)
-        return [path for path, total in zip(paths, totals) if total <= SMALL_FILE_BYTES]
-
-    def paths_to_read(self) -> list[str]:
-        intact = set(self.intact_folders)
-        return self.intact_folders + [path for path in self.file_sizes if dirname(path) not in intact]
+def _in_parts(folders: Iterable[str], parts: Collection[int]) -> list[str]:
+    names = {f"part={part}" for part in parts}
+    return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
 
 class TableSet:
@@ -80,131 +52,109 @@ class TableSet:
         self.spark = spark
         self.folder = folder
         self.version = self._latest_version()
-        self._tables, self.notes = self._read_manifest(self.version)
+        self._tables, self.notes = self._read_pointer(self.version)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self._read(name, self.folders(name))
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up a table, relative to its own."""
         if name not in self:
             raise MissingTableError(f"{self.folder} has no table {name}")
-        return self._read(name, self._tables[name].paths_to_read())
+        return self._tables[name].folders
 
-    def data_files(self, name: str) -> list[str]:
-        """The files that make up a table, relative to its folder."""
-        return list(self._tables[name].file_sizes)
+    def create(self, name: str, schema: Schema, partitioned_by: str | None = None) -> None:
+        """Declare an empty table unless it exists. ``partitioned_by`` is SQL for the number of a row's part."""
+        self._tables.setdefault(name, _Table(as_struct(schema).jsonValue(), partitioned_by, []))
 
-    def create(self, name: str, schema: Schema) -> None:
-        """Declare an empty table unless it exists."""
-        if name not in self:
-            self._tables[name] = _Listing(as_struct(schema).jsonValue())
+    def part(self, name: str) -> Column:
+        """The number of the part that a row of a partitioned table belongs to."""
+        return F.expr(f"coalesce({self._tables[name].partitioned_by}, 0)")
+
+    def read_parts(self, name: str, parts: Collection[int]) -> DataFrame:
+        """The rows of some parts. No other part is even listed."""
+        return self._read(name, _in_parts(self.folders(name), parts))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
-        listing = _Listing(rows.schema.jsonValue())
-        listing.swap([], self.write_files(name, rows))
-        self._tables[name] = listing
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored."""
         self.create(name, rows.schema)
-        if len(small := self._tables[name].small_files()) > MAX_SMALL_FILES:
-            self._swap(name, small, self._read(name, small).hint("rebalance"))
-        return self._read(name, set(map(dirname, self._swap(name, [], rows))))
+        written = self.write_version(name, rows)
+        self._tables[name] = self._tables[name]._replace(schema=rows.schema.jsonValue(), folders=written)
 
-    def matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The stored rows that equal a row of ``keys`` in its columns."""
-        return lookup(self[name], keys.distinct(), keys.columns, "left_semi")
+    def append(self, name: str, rows: DataFrame, replacing: Collection[int] = ()) -> None:
+        """Add rows. The parts in ``replacing`` lose the rows that they had; all others keep their files."""
+        outgoing = set(_in_parts(self.folders(name), replacing))
+        kept = [folder for folder in self.folders(name) if folder not in outgoing]
+        self._tables[name] = self._tables[name]._replace(folders=kept + self.write_version(name, rows))
 
-    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files that hold any of ``keys`` with ``change(their rows)``.
-
-        All other files are carried over, and only their key columns are read. ``change`` must
-        pass on the rows that it has no business with, and may add new ones.
-        """
-        listing = self._tables[name]
-        touched = self.data_files(name) if listing.is_small else listing.small_files()
-        if others := sorted(set(self.data_files(name)).difference(touched)):
-            stored = self[name].selectExpr(*keys.columns, "_metadata.file_name AS _file")
-            hits = lookup(stored, keys.distinct(), keys.columns, "left_semi").select("_file").distinct()
-            names = {row["_file"] for row in hits.collect()}
-            touched += [path for path in others if basename(path) in names]
-        self._swap(name, touched, change(self._read(name, touched)))
-
-    def clustered(self, name: str, rows: DataFrame, age: str) -> DataFrame:
-        """Arrange rows for a table that is already large, so that those of one ``age`` share files.
-
-        Changes mostly concern young rows, so a later ``rewrite`` then leaves the settled files
-        alone. Spark splits an age that is too large for one task.
-        """
-        return rows if self._tables[name].is_small else rows.hint("rebalance", age)
+    def gathered(self, name: str, rows: DataFrame) -> DataFrame:
+        """Bring new rows of one part together, so that they make few files. Spark splits a large part."""
+        return rows.withColumn("part", self.part(name)).hint("rebalance", "part").drop("part")
 
     def commit(self) -> None:
         """Show all staged changes to readers at once."""
-        tables = {name: asdict(listing) for name, listing in self._tables.items()}
-        manifest = json.dumps({"tables": tables, "notes": self.notes})
-        files.create_text(self.spark, self._manifest_path(self.version + 1), manifest)
+        tables = {name: table._asdict() for name, table in self._tables.items()}
+        pointer = json.dumps({"tables": tables, "notes": self.notes})
+        files.create_text(self.spark, self._pointer_path(self.version + 1), pointer)
         self.version += 1
 
-    def write_files(self, name: str, rows: DataFrame) -> dict[str, int]:
-        """Write rows into a fresh folder of a table, and return the size of each file."""
-        part = files.unique_name(f"v{self.version + 1}")
-        folder = f"{self.folder}/{name}/{part}"
-        rows.write.parquet(folder)
-        return {f"{part}/{entry.name}": entry.size for entry in files.list_files(self.spark, folder)}
+    def write_version(self, name: str, rows: DataFrame) -> list[str]:
+        """Write rows into a fresh version folder of a table, and return the folders that hold them."""
+        version = files.unique_name(f"v{self.version + 1}")
+        if self._tables[name].partitioned_by:
+            writer = rows.withColumn("part", self.part(name)).write.partitionBy("part")
+        else:
+            writer = rows.write
+        writer.parquet(f"{self.folder}/{name}/{version}")
+        return self._folders_of(name, version)
 
-    def expired_files(self, versions_kept: int = 2) -> list[str]:
-        """The data files that neither the newest ``versions_kept`` versions nor a running writer use.
+    def expired_folders(self, versions_kept: int = 2) -> list[str]:
+        """The folders that neither the newest ``versions_kept`` versions nor a running writer use.
 
         They are only listed. Whether older readers may still need them is for their owner to judge.
         """
         if versions_kept < 1:
             raise ValueError("the newest version must be kept")
-        versions = range(self.version, max(self.version - versions_kept, 0), -1)
-        kept = [self._read_manifest(version)[0] for version in versions]
+        newest = range(self.version, max(self.version - versions_kept, 0), -1)
+        kept = [self._read_pointer(version)[0] for version in newest]
+        finished = {f"v{version}" for version in range(1, self.version + 1)}
         expired = []
         for name in self._tables:
-            used = {path for tables in kept if name in tables for path in tables[name].file_sizes}
-            unused = (path for path in self._finished_files(name) if path not in used)
-            expired += [f"{self.folder}/{name}/{path}" for path in unused]
+            used = {folder for tables in kept if name in tables for folder in tables[name].folders}
+            for version in files.list_folders(self.spark, f"{self.folder}/{name}"):
+                if version.partition("-")[0] in finished:
+                    unused = (folder for folder in self._folders_of(name, version) if folder not in used)
+                    expired += [f"{self.folder}/{name}/{folder}" for folder in unused]
         return expired
 
-    def _finished_files(self, name: str) -> list[str]:
-        """All files written for this or an earlier version, whether or not they were committed."""
-        folder = f"{self.folder}/{name}"
-        finished = {f"v{version}" for version in range(1, self.version + 1)}
-        return [
-            f"{part}/{entry.name}"
-            for part in files.list_folders(self.spark, folder)
-            if part.partition("-")[0] in finished
-            for entry in files.list_files(self.spark, f"{folder}/{part}")
-        ]
-
-    def _swap(self, name: str, outgoing: Collection[str], rows: DataFrame) -> list[str]:
-        written = self.write_files(name, rows)
-        self._tables[name].swap(outgoing, written)
-        return list(written)
-
-    def _read(self, name: str, paths: Collection[str]) -> DataFrame:
+    def _folders_of(self, name: str, version: str) -> list[str]:
+        if not self._tables[name].partitioned_by:
+            return [version]
+        return [f"{version}/{part}" for part in files.list_folders(self.spark, f"{self.folder}/{name}/{version}")]
+
+    def _read(self, name: str, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name].schema)
-        if not paths:
+        if not folders:
             return empty_frame(self.spark, schema)
-        folder = files.literal(f"{self.folder}/{name}")
-        return self.spark.read.schema(schema).parquet(*(f"{folder}/{path}" for path in paths))
+        root = files.literal(f"{self.folder}/{name}")
+        return self.spark.read.schema(schema).parquet(*(f"{root}/{folder}" for folder in folders))
 
     def _latest_version(self) -> int:
         root = f"{self.folder}/_versions"
         for shelf in reversed(files.list_folders(self.spark, root)):
-            if manifests := files.list_files(self.spark, f"{root}/{shelf}"):
-                return int(manifests[-1].name.removesuffix(".json"))
+            if pointers := files.list_files(self.spark, f"{root}/{shelf}"):
+                return int(pointers[-1].name.removesuffix(".json"))
         return 0
 
-    def _read_manifest(self, version: int) -> tuple[dict[str, _Listing], dict]:
+    def _read_pointer(self, version: int) -> tuple[dict[str, _Table], dict]:
         if not version:
             return {}, {}
-        with files.open_lines(self.spark, self._manifest_path(version)) as lines:
-            manifest = json.loads(next(lines))
-        return {name: _Listing(**entry) for name, entry in manifest["tables"].items()}, manifest["notes"]
+        with files.open_lines(self.spark, self._pointer_path(version)) as lines:
+            pointer = json.loads(next(lines))
+        return {name: _Table(**entry) for name, entry in pointer["tables"].items()}, pointer["notes"]
 
-    def _manifest_path(self, version: int) -> str:
+    def _pointer_path(self, version: int) -> str:
         return f"{self.folder}/_versions/{version // VERSIONS_PER_FOLDER:08d}/{version:010d}.json"

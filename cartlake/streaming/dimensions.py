@@ -9,50 +9,46 @@ from cartlake.entities import BATCH, PERSON, ZIP
 from cartlake.operators.merge import LAST_LOADED, with_fresh_keys
 from cartlake.operators.survivors import fields_of, latest_rows, newest_first
 from cartlake.sources.extracts import Extracts, typed
-from cartlake.sources.scratch import materialize_measured, scratch_folder
+from cartlake.sources.scratch import observed, scratch_folder
 from cartlake.sources.versions import TableSet
-from cartlake.streaming.increments import add_unseen, drain, fold_in, table_writer
+from cartlake.streaming.increments import ChangeLog, add_to_totals, drain, table_writer
 
 # Decimal sums are the same however the points are split into increments.
 SUM_TYPE = "decimal(38,18)"
 
-CUSTOMER_TABLES = {
-    "dim_customer": f"""customer_key bigint, customer_id string, {PERSON} string, {ZIP} string,
-        {LAST_LOADED} date""",
-}
-LOCATION_TABLES = {
-    "points": f"{ZIP} string, lat double, lng double",
-    "locations": f"{ZIP} string, point_count bigint, lat_sum {SUM_TYPE}, lng_sum {SUM_TYPE}",
-}
+LOCATION_TABLES = {"locations": f"{ZIP} string, point_count bigint, lat_sum {SUM_TYPE}, lng_sum {SUM_TYPE}"}
 
 
 def _newest_with_first_key(rows: DataFrame) -> DataFrame:
-    # Keys on offer lie above all stored ones, so the smallest is the one already given.
+    # Each increment's keys lie above all earlier ones, so the smallest is the one given on insert.
     chosen = rows.groupBy("customer_id").agg(
         F.min("customer_key").alias("customer_key"),
         F.min(newest_first(LAST_LOADED, [PERSON, ZIP])).alias("row"),
+        F.max("version").alias("version"),
     )
-    return chosen.select("customer_key", "customer_id", *fields_of("row", [PERSON, ZIP, LAST_LOADED]))
+    return chosen.select("customer_key", "customer_id", *fields_of("row", [PERSON, ZIP, LAST_LOADED]), "version")
+
+
+CUSTOMERS = ChangeLog(
+    "dim_customer",
+    f"customer_key bigint, customer_id string, {PERSON} string, {ZIP} string, {LAST_LOADED} date",
+    _newest_with_first_key,
+)
 
 
 def customer_writer(customers: DataFrame, folder: str) -> DataStreamWriter:
-    """Upsert customer rows into ``dim_customer``. An older batch never overwrites a newer one."""
+    """Upsert customer rows into ``CUSTOMERS``. An older batch never overwrites a newer one."""
     key = ["customer_id"]
 
     def upsert(tables: TableSet, increment: DataFrame) -> None:
         highest = tables.notes.get("highest_key", 0)
         newest = latest_rows(increment, key, LAST_LOADED, [PERSON, ZIP])
-        keyed = with_fresh_keys(newest, "customer_key", key, above=highest)
-        offered, seen = materialize_measured(keyed, "customers", highest=F.max("customer_key"))
-        fold_in(tables, "dim_customer", offered, key, _newest_with_first_key, age=LAST_LOADED)
-        tables.notes["highest_key"] = seen["highest"] or highest
+        keyed, seen = observed(with_fresh_keys(newest, "customer_key", key, highest), key=F.max("customer_key"))
+        CUSTOMERS.add(tables, keyed)
+        tables.notes["highest_key"] = seen.get["key"] or highest
 
     shown = ("customer_id", PERSON, f"customer_{ZIP} AS {ZIP}", f"{BATCH} AS {LAST_LOADED}")
-    return table_writer(customers.dropna(subset=key).selectExpr(*shown), folder, CUSTOMER_TABLES, upsert)
-
-
-def _zip_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(ZIP).agg(*(F.sum(name).alias(name) for name in ("point_count", "lat_sum", "lng_sum")))
+    return table_writer(customers.dropna(subset=key).selectExpr(*shown), folder, CUSTOMERS.declaration, upsert)
 
 
 def location_writer(geolocation: DataFrame, folder: str) -> DataStreamWriter:
@@ -60,10 +56,13 @@ def location_writer(geolocation: DataFrame, folder: str) -> DataStreamWriter:
 
     def add_points(tables: TableSet, increment: DataFrame) -> None:
         sums = (f"CAST({axis} AS {SUM_TYPE}) AS {axis}_sum" for axis in ("lat", "lng"))
-        fresh = add_unseen(tables, "points", increment).selectExpr(ZIP, "1L AS point_count", *sums)
-        fold_in(tables, "locations", fresh, [ZIP], _zip_totals, age=ZIP)
+        changes = increment.selectExpr(ZIP, "1L AS point_count", *sums)
+        add_to_totals(tables, "locations", [ZIP], changes, count="point_count")
 
-    return table_writer(on_the_globe(typed("geolocation", geolocation)), folder, LOCATION_TABLES, add_points)
+    # Unlike dropDuplicates, an aggregate reduces the repeats of a point before they meet in one task.
+    points = on_the_globe(typed("geolocation", geolocation)).withColumn("arrived", F.current_timestamp())
+    seen = points.groupBy(ZIP, "lat", "lng").agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
+    return table_writer(seen.where("is_new"), folder, LOCATION_TABLES, add_points, totals=LOCATION_TABLES)
 
 
 def location_centroids(tables: TableSet) -> DataFrame:
@@ -80,7 +79,7 @@ def stream_dim_customer(spark: SparkSession, data_dir: str, store_dir: str | Non
     """
     folder = store_dir or scratch_folder(spark, "customers")
     drain(customer_writer(Extracts(spark, data_dir).stream("customer"), folder))
-    return TableSet(spark, folder)["dim_customer"]
+    return CUSTOMERS.read(TableSet(spark, folder))
 
 
 def stream_location_centroids(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

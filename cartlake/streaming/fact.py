@@ -1,82 +1,101 @@
 """Merge a stream of order items into the fact by the daily load's rules, in any order of arrival."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cartlake.entities import BATCH
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.layers.star import ORDER_IN_BATCH, sellable
 from cartlake.operators.joins import lookup
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.operators.survivors import fields_of, newest_first
-from cartlake.parallel import run_each, run_together
+from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts, typed
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import materialize, materialize_measured, scratch_folder
 from cartlake.sources.versions import TableSet
-from cartlake.streaming.increments import drain, fold_in, table_writer
+from cartlake.streaming.increments import ChangeLog, drain, table_writer
 from cartlake.tables import FACT
 from cartlake.warehouse.history import IS_LOADABLE_ITEM, History, winning_headers, with_key_if_known
 from cartlake.warehouse.load import loaded_on_batch_date, refused_rows
 
-# The last delivery's seller and product are kept only to choose among later rows of the same date.
-FACT_TABLES = {
-    FACT.name: f"""order_id string, order_item_id bigint, customer_id string, product_id string,
-        seller_id string, order_date_key int, price decimal(12,2), freight_value decimal(12,2),
-        order_status string, {FIRST_LOADED} date, {LAST_LOADED} date,
-        last_seller string, last_product string""",
-}
 FACT_REJECTS = "fact_order_rejects"
 
+_FROZEN = [FIRST_LOADED, "seller_id", "product_id", "customer_id", "order_date_key"]
+# The last delivery's seller and product are kept only to choose among later rows of the same date.
+_LATEST = ["last_seller", "last_product", "price", "freight_value", "order_status"]
+
 
 def _first_and_last_delivery(rows: DataFrame) -> DataFrame:
     """Per item, the frozen columns of its first delivery and the updatable ones of its last."""
-    frozen = [FIRST_LOADED, "seller_id", "product_id", "customer_id", "order_date_key"]
-    latest = ["last_seller", "last_product", "price", "freight_value", "order_status"]
     items = rows.groupBy(*FACT.key).agg(
-        F.min(F.struct(*frozen)).alias("first"), F.min(newest_first(LAST_LOADED, latest)).alias("last")
+        F.min(F.struct(*_FROZEN)).alias("first"),
+        F.min(newest_first(LAST_LOADED, _LATEST)).alias("last"),
+        F.max("version").alias("version"),
     )
-    return items.select(*FACT.key, "first.*", *fields_of("last", [LAST_LOADED, *latest])).select(rows.columns)
+    merged = items.select(*FACT.key, "version", "first.*", *fields_of("last", [LAST_LOADED, *_LATEST]))
+    return merged.select(rows.columns)
 
 
-def _merge_accepted(tables: TableSet, items: DataFrame, headers: DataFrame) -> None:
-    accepted = lookup(items.where(IS_LOADABLE_ITEM), winning_headers(headers), ORDER_IN_BATCH, "inner")
-    offered = (
-        loaded_on_batch_date(accepted)
-        .selectExpr("*", "seller_id AS last_seller", "product_id AS last_product")
-        .select(tables[FACT.name].columns)
-    )
-    fold_in(tables, FACT.name, offered, FACT.key, _first_and_last_delivery, age=FACT.clustered_by)
+ITEMS = ChangeLog(
+    FACT.name,
+    f"""order_id string, order_item_id bigint, customer_id string, product_id string, seller_id string,
+        order_date_key int, price decimal(12,2), freight_value decimal(12,2), order_status string,
+        {FIRST_LOADED} date, {LAST_LOADED} date, last_seller string, last_product string""",
+    _first_and_last_delivery,
+)
+
+
+def _accepted(items: DataFrame, winners: DataFrame) -> DataFrame:
+    accepted = loaded_on_batch_date(lookup(items.where(IS_LOADABLE_ITEM), winners, ORDER_IN_BATCH, "inner"))
+    named = accepted.selectExpr("*", "seller_id AS last_seller", "product_id AS last_product")
+    return named.select(*FACT.key, *_FROZEN, LAST_LOADED, *_LATEST)
 
 
 def fact_writer(items: DataFrame, at_rest: Extracts, folder: str) -> DataStreamWriter:
-    """Merge item rows into ``fact_order``, and keep the refused ones in ``fact_order_rejects``.
+    """Merge a file stream of item rows into ``ITEMS``, and keep the others for ``refused_items``.
 
     Orders, customers, products and sellers are read from ``at_rest`` once, when the writer is made.
+    The orders are then reduced and filed by date, so an increment reads only those of its own dates.
     """
-    history = History(at_rest)
-    sources = [
-        history.keyed_headers(),
-        history.first_seen("product", "product_id"),
-        history.first_seen("seller", "seller_id"),
-    ]
-    headers, products, sellers = run_each(at_rest.spark, lambda rows: materialize(rows, "at-rest"), sources)
+    spark, history = at_rest.spark, History(at_rest)
+    headers, products, sellers = run_together(
+        spark,
+        lambda: materialize(history.keyed_headers(), "headers", partitioned_by=BATCH),
+        lambda: materialize(history.first_seen("product", "product_id"), "products"),
+        lambda: materialize(history.first_seen("seller", "seller_id"), "sellers"),
+    )
+    winners = materialize(winning_headers(headers), "winning-headers", partitioned_by=BATCH)
 
     def merge_items(tables: TableSet, increment: DataFrame) -> None:
         keyed = with_key_if_known(with_key_if_known(increment, products, "product"), sellers, "seller")
-        keyed = materialize(keyed, "items")
-        refused = refused_rows(lookup(keyed, headers, ORDER_IN_BATCH, "inner"))
+        keyed, seen = materialize_measured(keyed, "items", days=F.collect_set(F.col(BATCH).cast("string")))
+        in_increment = F.col(BATCH).isin(list(map(date.fromisoformat, seen["days"])))
+        refused = refused_rows(lookup(keyed, headers.where(in_increment), ORDER_IN_BATCH, "inner"))
+        refused = refused.withColumn("version", F.lit(tables.version).cast("bigint"))
+        tables.create(FACT_REJECTS, refused.schema)
         run_together(
-            tables.spark,
-            lambda: _merge_accepted(tables, keyed, headers),
+            spark,
+            lambda: ITEMS.add(tables, _accepted(keyed, winners.where(in_increment))),
             lambda: tables.append(FACT_REJECTS, refused),
         )
 
-    return table_writer(sellable(typed("order_item", items)), folder, FACT_TABLES, merge_items)
+    traced = typed("order_item", items, "_metadata.file_path AS source_file")
+    return table_writer(sellable(traced), folder, ITEMS.declaration, merge_items)
 
 
 def streamed_fact(tables: TableSet) -> DataFrame:
     """The stored fact without the columns that only the merge needs."""
-    return with_plain_numbers(tables[FACT.name].drop("last_seller", "last_product"))
+    return with_plain_numbers(ITEMS.read(tables).drop("last_seller", "last_product"))
+
+
+def refused_items(tables: TableSet) -> DataFrame:
+    """The quarantined rows with their reasons. A file that was read again counts only as it was read last."""
+    rejects = tables[FACT_REJECTS]
+    last_reads = rejects.groupBy("source_file").agg(F.max("version").alias("version"))
+    return lookup(rejects, last_reads, last_reads.columns, "left_semi").drop("version")
 
 
 def stream_warehouse_fact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -1,93 +1,135 @@
-"""Apply a stream's increments to stored tables, each exactly once.
+"""Apply a stream's increments to stored tables, each exactly once and at a cost that history does not raise.
 
-A report may arrive months late and must still count, which rules out watermarks, and without one
-Spark's own state would grow for ever on the executors. So state lives in versioned tables. An
-increment's changes are committed together with its number and its stream's id, and one that is
-offered again after a restart is skipped.
+A report may arrive months late and must still count, which rules out watermarks. What a stream must
+remember per key is therefore an update-mode aggregate in Spark's state store, which hands on only the
+keys that an increment touched. Their new rows are added to a ``ChangeLog``, or to a small table of
+totals. An increment's changes are committed together with its number and its stream's id, and one that
+is offered again after a restart is skipped.
 
 Every ``stream_`` query keeps its tables and its checkpoint in ``store_dir``. Given the same folder
 again, it carries on with the files that have arrived since.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartlake.operators.joins import lookup
-from cartlake.sources.scratch import temporary_scratch
+from cartlake.frames import empty_frame
+from cartlake.sources import files
+from cartlake.sources.scratch import scratch_folder, temporary_scratch
 from cartlake.sources.versions import TableSet
 
 Update = Callable[[TableSet, DataFrame], None]
-Reduction = Callable[[DataFrame], DataFrame]
 
+# Readers of a change log open one folder per increment, so after this many it is folded into one.
+INCREMENTS_PER_FOLD = 500
 
-@contextmanager
-def cached(increment: DataFrame) -> Iterator[DataFrame]:
-    """Keep an increment for the block, so that its source is read once however many jobs use it."""
-    try:
-        yield increment.persist()
-    finally:
-        increment.unpersist()
 
+class ChangeLog(NamedTuple):
+    """A table that increments only add to. ``current`` reduces its rows, with their ``version``, to one per key."""
 
-def table_writer(
-    stream: DataFrame, folder: str, schemas: Mapping[str, str], update: Update
-) -> DataStreamWriter:
-    """A writer that calls ``update`` with the tables in ``folder`` and each increment of ``stream``.
+    name: str
+    schema: str
+    current: Callable[[DataFrame], DataFrame]
 
-    Spark cannot prune an increment's columns afterwards, so the stream should have only those needed.
-    Scratch tables that ``update`` writes are removed after it.
-    """
-    declared = TableSet(stream.sparkSession, folder)
-    if not all(name in declared for name in schemas):
-        for name, schema in schemas.items():
-            declared.create(name, schema)
-        declared.commit()
+    @property
+    def declaration(self) -> dict[str, str]:
+        return {self.name: f"{self.schema}, version bigint"}
 
-    def update_once(increment: DataFrame, number: int) -> None:
-        tables = TableSet(increment.sparkSession, folder)
-        # A stream that starts from a new checkpoint has a new id, and counts its increments from 0 again.
-        stream_id = tables.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if stream_id != tables.notes.get("stream") or number > tables.notes.get("increment", -1):
-            with temporary_scratch(tables.spark), cached(increment):
-                update(tables, increment)
-            tables.notes.update(stream=stream_id, increment=number)
-            tables.commit()
+    def add(self, tables: TableSet, rows: DataFrame) -> None:
+        tables.append(self.name, rows.withColumn("version", F.lit(tables.version).cast("bigint")))
+        if len(tables.folders(self.name)) > INCREMENTS_PER_FOLD:
+            tables.replace(self.name, self.current(tables[self.name]))
 
-    return stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(update_once)
+    def read(self, tables: TableSet) -> DataFrame:
+        return self.current(tables[self.name]).drop("version")
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process what has arrived since the last run, and stop. To keep running, start the writer instead."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def newest_version(*key: str) -> Callable[[DataFrame], DataFrame]:
+    """The reduction of a log in which a key's row replaces those of earlier increments."""
 
+    def current(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "version").alias("row")).select("row.*")
 
-def add_unseen(tables: TableSet, name: str, rows: DataFrame) -> DataFrame:
-    """Append the distinct rows, free of nulls, that a table does not hold yet, and return them."""
-    return tables.append(name, rows.distinct().join(tables.matching(name, rows), rows.columns, "left_anti"))
+    return current
 
 
-def fold_in(
-    tables: TableSet, name: str, rows: DataFrame, key: Sequence[str], reduce: Reduction, age: str
-) -> None:
-    """Reduce ``rows`` together with the stored rows of the same keys.
+def corrections(stream: DataFrame, key: Sequence[str], report: str) -> DataFrame:
+    """The changes to each key's smallest ``report`` so far: the new one with ``sign`` 1, the old with -1.
 
-    Rows of one ``age`` are written together, so that later increments leave settled files alone.
+    The state keeps a key's distinct reports with the time of their increment, which Spark holds fixed
+    within an increment and on its repeats.
     """
+    stamped = stream.withColumn("arrived", F.current_timestamp())
+    seen = stamped.groupBy(*key).agg(F.collect_set(F.struct(report, "arrived")).alias("seen"))
+    earlier = f"filter(seen, each -> each.arrived != now).{report}"
+    return (
+        seen.withColumn("now", F.current_timestamp())
+        .selectExpr(*key, f"array_min(seen.{report}) AS new", f"array_min({earlier}) AS old")
+        .where("NOT new <=> old")
+        .selectExpr(*key, f"stack(2, new, 1L, old, -1L) AS ({report}, sign)")
+        .where(F.col(report).isNotNull())
+    )
+
+
+def add_to_totals(tables: TableSet, name: str, key: Sequence[str], changes: DataFrame, count: str) -> None:
+    """Add signed changes to a small table of totals, and drop the rows whose ``count`` falls to 0."""
+    sums = (F.sum(column).alias(column) for column in changes.columns if column not in key)
+    totals = tables[name].unionByName(changes).groupBy(*key).agg(*sums)
+    tables.replace(name, totals.where(F.col(count) > 0))
 
-    def folded(stored: DataFrame) -> DataFrame:
-        return tables.clustered(name, reduce(stored.unionByName(rows)), age)
 
-    tables.rewrite(name, rows.select(*key), folded)
+def set_down(increment: DataFrame, spark: SparkSession) -> DataFrame:
+    """Compute an increment once, and read it in the caller's session, which knows its size and plans adaptively."""
+    folder = scratch_folder(spark, "increment")
+    increment.write.parquet(folder)
+    return spark.read.schema(increment.schema).parquet(files.literal(folder))
 
 
-def replace_groups(tables: TableSet, name: str, keys: DataFrame, rows: DataFrame, age: str) -> None:
-    """Replace all stored rows that match ``keys`` with ``rows``. ``age`` is as in ``fold_in``."""
+def table_writer(
+    stream: DataFrame,
+    folder: str,
+    schemas: Mapping[str, str],
+    update: Update,
+    totals: Collection[str] = (),
+    partitioned_by: Mapping[str, str] | None = None,
+) -> DataStreamWriter:
+    """A writer that calls ``update`` with the tables in ``folder`` and each increment of ``stream``.
 
-    def replaced(stored: DataFrame) -> DataFrame:
-        kept = lookup(stored, keys.distinct(), keys.columns, "left_anti")
-        return tables.clustered(name, kept.unionByName(rows), age)
+    Spark cannot prune an increment's columns afterwards, so the stream should have only those needed.
+    Scratch tables that ``update`` writes are removed after it. A stream that has lost its checkpoint
+    reads its source again, so the tables named in ``totals`` then start again from nothing.
+    """
+    spark = stream.sparkSession
+    declared = TableSet(spark, folder)
+    if not all(name in declared for name in schemas):
+        for name, schema in schemas.items():
+            declared.create(name, schema, (partitioned_by or {}).get(name))
+        declared.commit()
 
-    tables.rewrite(name, keys, replaced)
+    def update_once(increment: DataFrame, number: int) -> None:
+        tables = TableSet(spark, folder)
+        # A stream that starts from a new checkpoint has a new id, and counts its increments from 0 again.
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with temporary_scratch(spark):
+            # Even an increment that is skipped must be computed, as that is what advances Spark's state.
+            rows = set_down(increment, spark)
+            if stream_id != tables.notes.get("stream", stream_id):
+                for name in totals:
+                    tables.replace(name, empty_frame(spark, schemas[name]))
+            elif number <= tables.notes.get("increment", -1):
+                return
+            update(tables, rows)
+        tables.notes.update(stream=stream_id, increment=number)
+        tables.commit()
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
+    return writer.foreachBatch(update_once)
+
+
+def drain(writer: DataStreamWriter) -> None:
+    """Process what has arrived since the last run, and stop. To keep running, start the writer instead."""
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,5 +1,7 @@
 """Follow single orders as their reports stream in: their statuses, and whether they get paid."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,28 +12,39 @@ from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts, typed
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.versions import TableSet
-from cartlake.streaming.increments import drain, fold_in, replace_groups, table_writer
+from cartlake.streaming.increments import ChangeLog, drain, newest_version, table_writer
 
 PAYMENT_WAIT_DAYS = 31
 
-STATUS_TABLES = {
-    "reports": f"order_id string, {BATCH} date, order_status string",
-    "order_status": """order_id string, reports int, first_status string, last_status string,
-        status_changes int, delivered_on date, reverted boolean""",
-}
-MATCH_TABLES = {
-    "arrivals": f"order_id string, {BATCH} date, is_payment boolean, payment_sequential int",
-    "payment_matches": f"""order_id string, {BATCH} date, payment_count bigint, first_payment_date date,
-        outcome string""",
-}
+STATUSES = ChangeLog(
+    "order_status",
+    """order_id string, reports int, first_status string, last_status string, status_changes int,
+        delivered_on date, reverted boolean""",
+    newest_version("order_id"),
+)
+MATCHES = ChangeLog(
+    "payment_matches",
+    f"order_id string, {BATCH} date, payment_count bigint, first_payment_date date, outcome string",
+    newest_version("order_id", BATCH),
+)
+
 
+def _order_writer(
+    stream: DataFrame, folder: str, log: ChangeLog, summarize: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Keep each order's distinct rows in Spark's state, and summarize anew the orders that an increment names."""
+    row = F.struct(*stream.drop("order_id").columns)
+    seen = stream.dropna(subset="order_id").groupBy("order_id").agg(F.collect_set(row).alias("seen"))
 
-def _one_report_per_date(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_id", BATCH).agg(F.min("order_status").alias("order_status"))
+    def update(tables: TableSet, touched: DataFrame) -> None:
+        log.add(tables, summarize(touched.selectExpr("order_id", "inline(seen)")))
 
+    return table_writer(seen, folder, log.declaration, update)
 
-def status_paths(reports: DataFrame) -> DataFrame:
-    """Summarize each order's reports, of which there is one per ingestion date."""
+
+def status_paths(rows: DataFrame) -> DataFrame:
+    """Summarize each order's reports. Its report of a date has the smallest status given on it."""
+    reports = rows.repartition("order_id").groupBy("order_id", BATCH).agg(F.expr("min(order_status) order_status"))
     # Inside a struct a null status equals another, and differs from having no earlier report.
     status = F.struct("order_status")
     changed = F.lag(status).over(Window.partitionBy("order_id").orderBy(BATCH)) != status
@@ -51,16 +64,8 @@ def status_paths(reports: DataFrame) -> DataFrame:
 
 
 def status_writer(orders: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep ``order_status`` up to date. Only the orders that an increment names are summarized again."""
-
-    def update(tables: TableSet, increment: DataFrame) -> None:
-        fold_in(tables, "reports", increment, ["order_id", BATCH], _one_report_per_date, age=BATCH)
-        touched = increment.select("order_id")
-        paths = status_paths(tables.matching("reports", touched))
-        replace_groups(tables, "order_status", touched, paths, age="delivered_on")
-
-    reports = orders.select("order_id", BATCH, "order_status").dropna(subset="order_id")
-    return table_writer(reports, folder, STATUS_TABLES, update)
+    """Keep ``STATUSES`` up to date."""
+    return _order_writer(orders.select("order_id", BATCH, "order_status"), folder, STATUSES, status_paths)
 
 
 def match_payments(arrivals: DataFrame) -> DataFrame:
@@ -84,18 +89,11 @@ def match_payments(arrivals: DataFrame) -> DataFrame:
 
 
 def payment_match_writer(orders: DataFrame, payments: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep ``payment_matches``. A report shows as unmatched at once, until a payment corrects that."""
-
-    def update(tables: TableSet, increment: DataFrame) -> None:
-        fold_in(tables, "arrivals", increment, ["order_id", BATCH], lambda rows: rows.distinct(), age=BATCH)
-        touched = increment.select("order_id")
-        matches = match_payments(tables.matching("arrivals", touched))
-        replace_groups(tables, "payment_matches", touched, matches, age=BATCH)
-
+    """Keep ``MATCHES``. A report shows as unmatched at once, until a payment corrects that."""
     reported = orders.selectExpr("order_id", BATCH, "false AS is_payment")
     paid = typed("order_payment", payments).withColumn("is_payment", F.lit(True))
     arrivals = union_all([reported, paid.select(*reported.columns, "payment_sequential")])
-    return table_writer(arrivals.dropna(subset="order_id"), folder, MATCH_TABLES, update)
+    return _order_writer(arrivals, folder, MATCHES, match_payments)
 
 
 def stream_order_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -107,7 +105,7 @@ def stream_order_status(spark: SparkSession, data_dir: str, store_dir: str | Non
     """
     folder = store_dir or scratch_folder(spark, "statuses")
     drain(status_writer(Extracts(spark, data_dir).stream("order"), folder))
-    return TableSet(spark, folder)["order_status"]
+    return STATUSES.read(TableSet(spark, folder))
 
 
 def stream_order_payment_match(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -118,4 +116,4 @@ def stream_order_payment_match(spark: SparkSession, data_dir: str, store_dir: st
     """
     extracts, folder = Extracts(spark, data_dir), store_dir or scratch_folder(spark, "payment-matches")
     drain(payment_match_writer(extracts.stream("order"), extracts.stream("order_payment"), folder))
-    return TableSet(spark, folder)["payment_matches"]
+    return MATCHES.read(TableSet(spark, folder))

@@ -3,6 +3,9 @@
 Time is cut into slots as long as the allowed pause, so all events in one slot share a session.
 Sessions are then merged from slots, and even a person who places a third of all orders has no more
 slots than the calendar. Times are kept as seconds on the wall clock.
+
+Such a person's events would not fit one entry of Spark's state, so events and sessions are tables,
+partitioned by time. An increment reads and rewrites only the periods around its own purchases.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,18 +18,23 @@ from cartlake.frames import union_all
 from cartlake.functions.dates import from_wall_seconds, wall_seconds
 from cartlake.operators.joins import lookup
 from cartlake.sources.extracts import Extracts, typed
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.sources.scratch import materialize, materialize_measured, scratch_folder
 from cartlake.sources.versions import TableSet
-from cartlake.streaming.increments import add_unseen, drain, replace_groups, table_writer
+from cartlake.streaming.increments import drain, table_writer
 
 MAX_PAUSE_SECONDS = 30 * 60
+PERIOD_SECONDS = 28 * 24 * 3600
 
 SESSION_TABLES = {
     "events": f"{PERSON} string, order_id string, second bigint",
-    "sessions": f"{PERSON} string, opens bigint, closes bigint, order_count bigint, day date",
+    "sessions": f"{PERSON} string, opens bigint, closes bigint, order_count bigint",
 }
 
 
+def _period(second: str) -> str:
+    return f"floor(({second}) / {PERIOD_SECONDS})"
+
+
 def _slot(second: str) -> Column:
     return F.floor(F.col(second) / MAX_PAUSE_SECONDS)
 
@@ -62,10 +70,39 @@ def _counted_sessions(pieces: DataFrame, events: DataFrame) -> DataFrame:
         lookup(events.withColumn("slot", _slot("second")), slots, [PERSON, "slot"], "inner")
         .groupBy(PERSON, F.col("start").alias("opens"), F.col("end").alias("closes"))
         .agg(F.count_distinct("order_id").alias("order_count"))
-        .withColumn("day", F.to_date(from_wall_seconds(F.col("opens"))))
     )
 
 
+def _periods_between(first_second: str, last_second: str) -> Column:
+    """Aggregate: every period that any row's stretch of time touches."""
+    return F.expr(f"flatten(collect_set(sequence({_period(first_second)}, {_period(last_second)})))")
+
+
+def _add_events(tables: TableSet, events: DataFrame) -> None:
+    """Store the events that are new, and replace the sessions that they begin, extend or unite."""
+    # A session lies in the period in which it opens, which is at most this long before an event that it takes.
+    reach = tables.notes.get("longest_session", 0) + MAX_PAUSE_SECONDS
+    events, periods = materialize_measured(
+        events.distinct(),
+        "events",
+        own=_periods_between("second", "second"),
+        near=_periods_between(f"second - {reach}", f"second + {MAX_PAUSE_SECONDS}"),
+    )
+    fresh = materialize(events.join(tables.read_parts("events", periods["own"]), events.columns, "anti"), "fresh")
+    tables.append("events", tables.gathered("events", fresh))
+    stored = lookup(tables.read_parts("sessions", periods["near"]), fresh.select(PERSON).distinct(), PERSON, "semi")
+    pieces, seen = materialize_measured(
+        _changed_pieces(stored, fresh),
+        "pieces",
+        periods=_periods_between("start", "end"),
+        longest=F.expr("max(end - start)"),
+    )
+    tables.notes["longest_session"] = max(reach - MAX_PAUSE_SECONDS, seen["longest"] or 0)
+    kept = tables.read_parts("sessions", seen["periods"]).join(pieces.where("NOT is_fresh"), [PERSON, "opens"], "anti")
+    sessions = _counted_sessions(pieces, tables.read_parts("events", seen["periods"]))
+    tables.append("sessions", kept.unionByName(tables.gathered("sessions", sessions)), replacing=seen["periods"])
+
+
 def session_writer(orders: DataFrame, at_rest: Extracts, folder: str) -> DataStreamWriter:
     """Keep ``sessions``. A late order may extend or unite sessions; only those are counted again.
 
@@ -75,16 +112,12 @@ def session_writer(orders: DataFrame, at_rest: Extracts, folder: str) -> DataStr
 
     def update(tables: TableSet, increment: DataFrame) -> None:
         events = lookup(increment, persons, "customer_id", "inner").select(PERSON, "order_id", "second")
-        fresh = add_unseen(tables, "events", events)
-        stored = tables.matching("sessions", fresh.select(PERSON))
-        pieces = materialize(_changed_pieces(stored, fresh), "pieces")
-        superseded = pieces.where("NOT is_fresh").select(PERSON, "opens")
-        sessions = _counted_sessions(pieces, tables["events"])
-        replace_groups(tables, "sessions", superseded, sessions, age="day")
+        _add_events(tables, events)
 
     second = wall_seconds(PURCHASED).alias("second")
     purchases = typed("order", orders).select("customer_id", "order_id", second).dropna()
-    return table_writer(purchases, folder, SESSION_TABLES, update)
+    periods = {"events": _period("second"), "sessions": _period("opens")}
+    return table_writer(purchases, folder, SESSION_TABLES, update, partitioned_by=periods)
 
 
 def purchase_sessions(tables: TableSet) -> DataFrame:

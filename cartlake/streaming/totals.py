@@ -1,86 +1,37 @@
 """Running totals over the order stream. A correction takes back what the row it replaces had added."""
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.entities import BATCH, HAS_VALID_AMOUNTS, IS_DELIVERED, PURCHASED
 from cartlake.functions.dates import from_wall_seconds, wall_seconds
 from cartlake.functions.exact import with_plain_numbers
-from cartlake.operators.survivors import latest_rows, newest_first
-from cartlake.parallel import run_together
+from cartlake.operators.survivors import newest_first
 from cartlake.sources.extracts import Extracts, distinct_dates, typed
 from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.versions import TableSet
-from cartlake.streaming.increments import drain, replace_groups, table_writer
+from cartlake.streaming.increments import add_to_totals, corrections, drain, table_writer
 
 HOUR_SECONDS = 3600
 REVENUE_TYPE = "decimal(30,2)"
 
 REVENUE_TABLES = {
-    "orders": f"""order_id string, {BATCH} date, customer_id string, order_status string,
-        {PURCHASED} timestamp_ntz, item_count bigint, gross_revenue {REVENUE_TYPE}""",
     "monthly_revenue": f"""year int, month int, total_orders bigint, item_count bigint,
         gross_revenue {REVENUE_TYPE}""",
 }
 HOURLY_TABLES = {
-    "purchases": "order_id string, second bigint, first_reported date",
     "arrivals": "hour bigint, first_reported date, purchases bigint",
     "hourly_orders": """window_start timestamp_ntz, purchases bigint, purchases_24h bigint,
         late_purchases bigint""",
 }
 
 
-class Ledger(NamedTuple):
-    """A table of the one row per ``key`` that counts so far: the first by ``rank``."""
-
-    name: str
-    key: list[str]
-    rank: Column
-    age: str
-
-
-def _corrections(tables: TableSet, ledger: Ledger, offered: DataFrame) -> DataFrame:
-    """The offered rows that beat their stored row with ``sign`` 1, and the beaten rows with -1."""
-
-    def side(rows: DataFrame, alias: str) -> DataFrame:
-        whole_row = F.struct(*offered.columns).alias(alias)
-        return rows.select(*ledger.key, ledger.rank.alias(f"{alias}_rank"), whole_row)
-
-    stored = tables.matching(ledger.name, offered.select(ledger.key))
-    return (
-        side(offered, "new")
-        .join(side(stored, "old"), ledger.key, "left")
-        .where("old IS NULL OR new_rank < old_rank")
-        .selectExpr("inline(array(struct(new AS row, 1 AS sign), struct(old AS row, -1 AS sign)))")
-        .where("row IS NOT NULL")
-        .select("row.*", "sign")
-    )
-
-
-def _post(tables: TableSet, ledger: Ledger, offered: DataFrame, adjust: Callable[[DataFrame], None]) -> None:
-    """Enter rows with distinct keys into a ledger, and have ``adjust`` apply the signed corrections."""
-    corrections = materialize(_corrections(tables, ledger, offered), "corrections")
-    winners = corrections.where("sign = 1").drop("sign")
-    run_together(
-        tables.spark,
-        lambda: replace_groups(tables, ledger.name, winners.select(ledger.key), winners, ledger.age),
-        lambda: adjust(corrections),
-    )
-
-
-def _add_to_totals(tables: TableSet, name: str, key: list[str], changes: DataFrame, count: str) -> None:
-    """Add signed changes to a small table of totals, and drop the rows whose ``count`` falls to 0."""
-    sums = (F.sum(column).alias(column) for column in changes.columns if column not in key)
-    totals = tables[name].unionByName(changes).groupBy(key).agg(*sums)
-    tables.replace(name, totals.where(F.col(count) > 0))
-
-
-def _monthly_changes(corrections: DataFrame) -> DataFrame:
-    return corrections.where(f"{IS_DELIVERED} AND {PURCHASED} IS NOT NULL AND item_count > 0").selectExpr(
+def _monthly_changes(reports: DataFrame, values: DataFrame) -> DataFrame:
+    counting = reports.select("order_id", "sign", "report.*").where(f"{IS_DELIVERED} AND {PURCHASED} IS NOT NULL")
+    return counting.join(values, "order_id").selectExpr(
         f"year({PURCHASED}) AS year",
         f"month({PURCHASED}) AS month",
         "sign AS total_orders",
@@ -100,19 +51,14 @@ def _order_values(extracts: Extracts) -> DataFrame:
 def revenue_writer(orders: DataFrame, at_rest: Extracts, folder: str) -> DataStreamWriter:
     """Keep ``monthly_revenue``. Items are read from ``at_rest`` once, when the writer is made."""
     values = materialize(_order_values(at_rest), "order-values")
-    deciding = ["customer_id", "order_status", PURCHASED]
-    ledger = Ledger("orders", ["order_id"], rank=newest_first(BATCH, deciding), age=BATCH)
-
-    def update(tables: TableSet, increment: DataFrame) -> None:
-        def adjust(corrections: DataFrame) -> None:
-            changes = _monthly_changes(corrections)
-            _add_to_totals(tables, "monthly_revenue", ["year", "month"], changes, count="total_orders")
 
-        newest = latest_rows(increment, ledger.key, BATCH, deciding)
-        _post(tables, ledger, newest.join(values, "order_id", "left"), adjust)
+    def update(tables: TableSet, reports: DataFrame) -> None:
+        add_to_totals(tables, "monthly_revenue", ["year", "month"], _monthly_changes(reports, values), "total_orders")
 
-    reports = typed("order", orders).select("order_id", BATCH, *deciding).dropna(subset="order_id")
-    return table_writer(reports, folder, REVENUE_TABLES, update)
+    report = newest_first(BATCH, ["customer_id", "order_status", PURCHASED]).alias("report")
+    reports = typed("order", orders).select("order_id", report).dropna(subset="order_id")
+    changes = corrections(reports, ["order_id"], "report")
+    return table_writer(changes, folder, REVENUE_TABLES, update, totals=REVENUE_TABLES)
 
 
 def _hourly_orders(arrivals: DataFrame, batch_dates: Sequence[str]) -> DataFrame:
@@ -137,23 +83,21 @@ def _hourly_orders(arrivals: DataFrame, batch_dates: Sequence[str]) -> DataFrame
 
 def hourly_writer(orders: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``hourly_orders``. A late report corrects the hours that were already written."""
-    ledger = Ledger("purchases", ["order_id", "second"], rank=F.col("first_reported"), age="first_reported")
 
-    def update(tables: TableSet, increment: DataFrame) -> None:
-        new_dates = {day.isoformat() for day in distinct_dates([increment])}
+    def update(tables: TableSet, changes: DataFrame) -> None:
+        new_dates = {day.isoformat() for day in distinct_dates([changes])}
         tables.notes["batch_dates"] = sorted(new_dates.union(tables.notes.get("batch_dates", ())))
-
-        def adjust(corrections: DataFrame) -> None:
-            hour = f"floor(second / {HOUR_SECONDS}) AS hour"
-            changes = corrections.selectExpr(hour, "first_reported", "sign AS purchases")
-            _add_to_totals(tables, "arrivals", ["hour", "first_reported"], changes, count="purchases")
-            tables.replace("hourly_orders", _hourly_orders(tables["arrivals"], tables.notes["batch_dates"]))
-
-        purchases = increment.dropna().groupBy(ledger.key).agg(F.min(BATCH).alias("first_reported"))
-        _post(tables, ledger, purchases, adjust)
+        hour = f"floor(second / {HOUR_SECONDS}) AS hour"
+        arrivals = changes.where("day IS NULL").selectExpr(hour, f"{BATCH} AS first_reported", "sign AS purchases")
+        add_to_totals(tables, "arrivals", ["hour", "first_reported"], arrivals, count="purchases")
+        tables.replace("hourly_orders", _hourly_orders(tables["arrivals"], tables.notes["batch_dates"]))
 
     reports = typed("order", orders).select("order_id", wall_seconds(PURCHASED).alias("second"), BATCH)
-    return table_writer(reports, folder, HOURLY_TABLES, update)
+    # A batch counts even if it reports nothing new, so each row also yields a key for its date alone.
+    keys = f"stack(2, order_id, second, NULL, NULL, NULL, {BATCH}) AS (order_id, second, day)"
+    keyed = reports.selectExpr(BATCH, keys).where("day IS NOT NULL OR order_id IS NOT NULL AND second IS NOT NULL")
+    changes = corrections(keyed, ["order_id", "second", "day"], BATCH)
+    return table_writer(changes, folder, HOURLY_TABLES, update, totals=HOURLY_TABLES)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.entities import BATCH, ENTITIES
 from cartlake.frames import union_all
-from cartlake.layers.uploads import OK, entity_records, judge_files, read_records, refused_files
-from cartlake.parallel import run_each
-from cartlake.sources.extracts import UPLOADS, Extracts
-from cartlake.sources.scratch import materialize, scratch_folder, temporary_scratch
-from cartlake.sources.slices import SLICE, DatedTable
-from cartlake.streaming.increments import cached, drain
+from cartlake.layers.uploads import OK, ingest_uploads, judge_files, refused_files
+from cartlake.sources.extracts import UPLOADS, Extracts, distinct_dates
+from cartlake.sources.scratch import scratch_folder, temporary_scratch
+from cartlake.sources.slices import SLICE, UPLOAD_RECORD, DatedTable
+from cartlake.streaming.increments import drain, set_down
 
 LOADED_FILES = "loaded_files"
 REFUSED_FILES = "refused_files"
@@ -20,22 +19,19 @@ REFUSED_FILES = "refused_files"
 def upload_writer(uploads: DataFrame, bronze_dir: str) -> DataStreamWriter:
     """Append sound files' records to their entity's bronze table, and quarantine the other files.
 
-    Each increment owns a subfolder of every date that it adds to. If it is run again after a stop
-    it replaces just those, so no record is lost or doubled.
+    Only what a date still lacks is added to it. So nothing is lost or doubled if an increment is run
+    again after a stop, or the whole stream after its checkpoint was lost.
     """
+    spark = uploads.sparkSession
 
-    def ingest(increment: DataFrame, number: int) -> None:
-        spark = increment.sparkSession
-        with temporary_scratch(spark), cached(judge_files(increment)) as judged:
-            records = materialize(read_records(judged), "records", partitioned_by="entity")
-            outputs = {name: entity_records(records, entity) for name, entity in ENTITIES.items()}
-            outputs[LOADED_FILES] = judged.where(F.col("status") == OK).select("file_path", "entity", BATCH)
-            outputs[REFUSED_FILES] = refused_files(judged)
-
-            def write(name: str) -> None:
-                DatedTable(spark, f"{bronze_dir}/{name}").add_increment(number, outputs[name])
-
-            run_each(spark, write, outputs)
+    def ingest(increment: DataFrame, _: int) -> None:
+        with temporary_scratch(spark):
+            judged = set_down(judge_files(increment), spark)
+            ingest_uploads(judged, bronze_dir)
+            days = distinct_dates([judged])
+            loaded = judged.where(F.col("status") == OK).select("file_path", "entity", BATCH)
+            for name, rows in ((LOADED_FILES, loaded), (REFUSED_FILES, refused_files(judged))):
+                DatedTable(spark, f"{bronze_dir}/{name}").add_missing(days, rows, ["file_path"])
 
     return uploads.writeStream.option("checkpointLocation", f"{bronze_dir}/_checkpoint").foreachBatch(ingest)
 
@@ -47,7 +43,8 @@ def upload_totals(spark: SparkSession, bronze_dir: str) -> DataFrame:
         return DatedTable(spark, f"{bronze_dir}/{table}").read(schema).withColumn("source", F.lit(table))
 
     parts = [read(table, "entity string") for table in (LOADED_FILES, REFUSED_FILES)]
-    parts += [read(name, "file_path string").withColumn("entity", F.lit(name)) for name in ENTITIES]
+    for name in ENTITIES:
+        parts.append(read(name, f"{UPLOAD_RECORD} int").dropna().withColumn("entity", F.lit(name)))
     return (
         union_all(parts)
         .groupBy("entity", F.col(SLICE).alias(BATCH))

@@ -32,13 +32,19 @@ class Link(NamedTuple):
     gold_column: str
     dimension: str
 
+    @property
+    def shown_as(self) -> str:
+        """The name under which reports show the id or zip that the column points to."""
+        return self.gold_column.removesuffix("_code_prefix")
+
 
 @dataclass(frozen=True)
 class Table:
     """A table of the star. ``columns`` maps the gold columns to their types, ``key`` is the natural key.
 
     A load overwrites the ``updatable`` stored columns of a known key; by default that is all of them.
-    ``required`` columns, like keys, must not be null. Rows equal in ``clustered_by`` share files.
+    ``required`` columns, like keys, must not be null. The stored table has one part per
+    month of ``partitioned_by``, which a load never changes.
     """
 
     name: str
@@ -48,7 +54,7 @@ class Table:
     links: tuple[Link, ...] = ()
     updatable: tuple[str, ...] | None = None
     required: tuple[str, ...] = ()
-    clustered_by: str = FIRST_LOADED
+    partitioned_by: str = f"year({FIRST_LOADED}) * 100 + month({FIRST_LOADED})"
 
     @property
     def gold_schema(self) -> str:
@@ -188,7 +194,7 @@ FACT = Table(
         "review_score",
         "order_status",
     ),
-    clustered_by="order_date_key",
+    partitioned_by="order_date_key div 100",
 )
 
 DIMENSIONS = (DIM_LOCATION, DIM_TIME, DIM_PRODUCT, DIM_CUSTOMER, DIM_SELLER)

@@ -48,12 +48,8 @@ def merge_addresses(tables: TableSet, sellers: DataFrame, day: date) -> None:
     if day.isoformat() < tables.notes.get(f"{HISTORY}.newest", ""):
         raise ValueError(f"the address history is already past {day}")
     reported = sellers.select("seller_id", ZIP, F.lit(day).alias("valid_from"))
-
-    def with_reports(stored: DataFrame) -> DataFrame:
-        return _versions(union_all([stored, reported]))
-
-    tables.create(HISTORY, HISTORY_SCHEMA)
-    tables.rewrite(HISTORY, reported.select("seller_id"), with_reports)
+    # Nearly all sellers come with every batch, so there is no part that a merge would leave alone.
+    tables.replace(HISTORY, _versions(union_all([address_history(tables), reported])))
     tables.notes[f"{HISTORY}.newest"] = day.isoformat()
     tables.commit()
 

@@ -16,6 +16,7 @@ from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
 from cartlake.tables import FACT, MAX_LENGTHS, TABLES, Link, Table, Tables
 from cartlake.warehouse.history import backfill_warehouse
+from cartlake.warehouse.store import Warehouse
 
 
 def _labelled(counts: DataFrame, **labels: str) -> DataFrame:
@@ -102,6 +103,11 @@ def stored_violations(star: Tables) -> DataFrame:
     return _report(parts, orphan_counts(star, FACT.links), by=[])
 
 
+def audit_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The ``stored_violations`` of an existing warehouse as it lies in storage. Nothing is loaded or changed."""
+    return stored_violations(Warehouse(spark, warehouse_dir))
+
+
 def warehouse_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every gold snapshot against the declared lengths, required columns, keys and links.
 

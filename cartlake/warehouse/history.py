@@ -34,6 +34,7 @@ SALES = ("order", "order_item", "customer", "seller", "product")
 ITEM_ORDER = ("seller_id", "product_id", f"seller_{ZIP}", "price", "freight_value")
 HEADER_ORDER = ("customer_id", *star.DATE_KEYS, "order_status")
 
+CUSTOMER_ZIP = f"customer_{ZIP}"
 IS_LOADABLE_ITEM = "order_item_id IS NOT NULL AND product_key IS NOT NULL AND seller_key IS NOT NULL"
 
 
@@ -50,7 +51,8 @@ def winning_headers(keyed_headers: DataFrame, wanted: Collection[str] = HEADER_O
     uses this row, so repeated orders can be reduced before they multiply their items.
     """
     deciding = deciding_columns(HEADER_ORDER, {"customer_id", *wanted})
-    return smallest_rows(keyed_headers.dropna(subset="customer_key"), ORDER_IN_BATCH, deciding)
+    carried = [name for name in keyed_headers.columns if name == CUSTOMER_ZIP]
+    return smallest_rows(keyed_headers.dropna(subset="customer_key"), ORDER_IN_BATCH, deciding, carried)
 
 
 class History:
@@ -93,14 +95,14 @@ class History:
         ids = self.extracts.typed(entity).dropna(subset=column).groupBy(column)
         return ids.agg(F.min(BATCH).alias("known_since"))
 
-    def keyed_headers(self) -> DataFrame:
+    def keyed_headers(self, wanted: Collection[str] = ()) -> DataFrame:
         """The order rows of all dates, with a ``customer_key`` where the customer was known by then."""
-        return self._keyed(star.order_headers(self.extracts.typed), "customer")
+        return self._keyed(star.order_headers(self.extracts.typed), "customer", wanted)
 
-    def keyed_items(self) -> DataFrame:
+    def keyed_items(self, wanted: Collection[str] = ()) -> DataFrame:
         """The item rows of all dates, with a ``product_key`` and a ``seller_key`` where known by then."""
         items = star.sellable(self.extracts.typed("order_item"))
-        return self._keyed(self._keyed(items, "product"), "seller")
+        return self._keyed(self._keyed(items, "product", ()), "seller", wanted)
 
     def refused_deliveries(self) -> DataFrame:
         """The pairs of order row and item row that their date's load refuses, flagged with the reasons."""
@@ -136,25 +138,28 @@ class History:
     def _accepted_deliveries(self, wanted: set[str]) -> DataFrame:
         """The gold fact rows of all dates that their date's load accepts and that can win."""
         source = self.extracts.typed
-        orders = winning_headers(self.keyed_headers(), wanted)
-        items = self.keyed_items().where(IS_LOADABLE_ITEM)
+        orders = winning_headers(self.keyed_headers(wanted), wanted)
+        items = self.keyed_items(wanted).where(IS_LOADABLE_ITEM)
         # Orders, payments and reviews are all grouped by order and batch, so they meet without a shuffle.
         if wanted.intersection(star.PAYMENT_COLUMNS):
             orders = orders.join(star.order_payments(source), ORDER_IN_BATCH, "left")
         if "review_score" in wanted:
             orders = orders.join(star.order_reviews(source), ORDER_IN_BATCH, "left")
-        if f"customer_{ZIP}" in wanted:
-            orders = star.with_zip(orders, self._with_known_zip(star.dim_customer(source)), "customer")
-        if f"seller_{ZIP}" in wanted:
-            items = star.with_zip(items, self._with_known_zip(star.dim_seller(source)), "seller")
         return lookup(items, orders, ORDER_IN_BATCH, "inner")
 
-    def _keyed(self, rows: DataFrame, party: str) -> DataFrame:
-        return with_key_if_known(rows, self.first_seen(party, f"{party}_id"), party)
+    def _keyed(self, rows: DataFrame, party: str, wanted: Collection[str]) -> DataFrame:
+        """Add a party's key and, if it is ``wanted``, the zip that the row's batch gives it, in one join."""
+        if (own_zip := f"{party}_{ZIP}") not in wanted:
+            return with_key_if_known(rows, self.first_seen(party, f"{party}_id"), party)
+        batches = self._with_known_zip(star.GOLD_TABLES[f"dim_{party}"](self.extracts.typed))
+        zips = F.map_from_entries(F.collect_list(F.struct(BATCH, ZIP))).alias("zips")
+        parties = batches.groupBy(f"{party}_id").agg(F.min(BATCH).alias("known_since"), zips)
+        return with_key_if_known(rows, parties, party).selectExpr("* EXCEPT (zips)", f"zips[{BATCH}] AS {own_zip}")
 
     def _with_known_zip(self, dimension: DataFrame) -> DataFrame:
-        seen = lookup(dimension, self.first_seen("geolocation", ZIP), ZIP, "inner")
-        return seen.where(f"known_since <= {BATCH}")
+        """The dimension, with null for each zip that had no location by the row's date."""
+        seen = lookup(dimension, self.first_seen("geolocation", ZIP), ZIP)
+        return seen.selectExpr(f"* EXCEPT ({ZIP}, known_since)", f"IF(known_since <= {BATCH}, {ZIP}, NULL) {ZIP}")
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:

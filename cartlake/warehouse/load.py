@@ -112,8 +112,8 @@ def load_dimensions(
 
 def load_dimension(warehouse: Warehouse, table: Table, batch: DataFrame) -> LoadResult:
     """Upsert one date's rows of a gold dimension. An empty batch warns and leaves the table as it is."""
-    changes = _skipped(table) if batch.isEmpty() else warehouse.upsert(table, loaded_on_batch_date(batch))
-    return LoadResult(table.name, sum(changes), 0, *changes, warehouse.row_count(table))
+    changes = warehouse.upsert(table, loaded_on_batch_date(batch))
+    return _result(warehouse, table, sum(changes), 0, changes)
 
 
 def load_fact(
@@ -122,8 +122,6 @@ def load_fact(
     """Upsert the fact rows whose keys resolved, and make the others of ``day`` that date's quarantine."""
 
     def upsert() -> Changes:
-        if resolved.isEmpty():
-            return _skipped(FACT)
         return warehouse.upsert(FACT, _accepted_rows(resolved), overwrite)
 
     def quarantine() -> dict[str, int]:
@@ -133,12 +131,13 @@ def load_fact(
         return counts.get
 
     changes, counts = run_together(warehouse.spark, upsert, quarantine)
-    return LoadResult(FACT.name, counts["rows"], counts["refused"], *changes, warehouse.row_count(FACT))
+    return _result(warehouse, FACT, counts["rows"], counts["refused"], changes)
 
 
-def _skipped(table: Table) -> Changes:
-    log.warning("the batch has no rows for %s, which stays as it is", table.name)
-    return Changes()
+def _result(warehouse: Warehouse, table: Table, rows: int, refused: int, changes: Changes) -> LoadResult:
+    if not rows:
+        log.warning("the batch has no rows for %s, which stays as it is", table.name)
+    return LoadResult(table.name, rows, refused, *changes, warehouse.row_count(table))
 
 
 def loaded_on_batch_date(rows: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Publication of the five views as one all-or-nothing change.
 
 Their results are stored, so readers do not pay for the joins again and later loads do not show
-through until they are published in turn.
+through until they are published in turn. The publishing session gets them as temporary views; given a
+database, they are also declared in Spark's catalog, where any session finds them by name.
 """
 
+import json
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlake.frames import report_frame, union_all
 from cartlake.parallel import run_each
+from cartlake.sources import files
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder, temporary_scratch
 from cartlake.warehouse import views
@@ -28,13 +30,22 @@ VIEWS = {
     "vw_product_performance": "total_revenue",
     "vw_customer_rfm": "monetary",
 }
+# Stored rows have no order, so the views that are reports sort when they are read.
+_ORDERS = {
+    "vw_monthly_revenue": "ORDER BY year, month",
+    "vw_sales_by_region": "ORDER BY total_revenue DESC",
+    "vw_product_performance": "ORDER BY total_revenue DESC",
+}
 
 
-def refresh_warehouse_views(spark: SparkSession, warehouse_dir: str, as_of: date | None = None) -> None:
+def refresh_warehouse_views(
+    spark: SparkSession, warehouse_dir: str, as_of: date | None = None, database: str | None = None
+) -> None:
     """Replace the five views of a stored warehouse, and register them in this session.
 
     All are computed from one state of the warehouse. If any fails, nothing is committed and readers
-    keep all five earlier ones. Recency counts from ``as_of``, by default today.
+    keep all five earlier ones. The stored recency counts from ``as_of``, by default today. The views
+    are also published in the catalog's ``database``, or in the one that was last given.
     """
     warehouse, as_of = Warehouse(spark, warehouse_dir), as_of or date.today()
     rules = {
@@ -47,7 +58,10 @@ def refresh_warehouse_views(spark: SparkSession, warehouse_dir: str, as_of: date
     with temporary_scratch(spark):
         run_each(spark, lambda name: warehouse.replace(name, rules[name](warehouse)), VIEWS)
     warehouse.notes["views.as_of"] = as_of.isoformat()
-    warehouse.commit()
+    if database := database or warehouse.notes.get("views.database"):
+        _commit_with_catalog(warehouse, database)
+    else:
+        warehouse.commit()
     register_views(warehouse)
     log.info("published the views as of %s", as_of)
 
@@ -58,20 +72,67 @@ def published_as_of(warehouse: Warehouse) -> date | None:
     return date.fromisoformat(as_of) if as_of else None
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make the published views available to SQL in this session, each under its name.
+def loaded_until(spark: SparkSession, warehouse_dir: str, day: date = date.min) -> date:
+    """The date to publish under after loading ``day``. Running an old date again does not move it back."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return max([day, warehouse.newest_date, *warehouse.check_log.dates()])
 
-    Stored rows have no order, so the views that are reports sort when they are read.
-    """
-    orders = {
-        "vw_monthly_revenue": ["year", "month"],
-        "vw_sales_by_region": [F.desc("total_revenue")],
-        "vw_product_performance": [F.desc("total_revenue")],
-    }
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _view_sql(warehouse: Warehouse, name: str, **replaced: str) -> str:
+    """SQL that reads a published view's files, with other expressions for the ``replaced`` columns."""
+    (folder,) = warehouse.folders(name)
+    path = files.literal(files.qualified(warehouse.spark, f"{warehouse.folder}/{name}/{folder}"))
+    columns = ", ".join(f"{replaced.get(column, column)} AS {column}" for column in warehouse[name].columns)
+    return f"SELECT {columns} FROM parquet.{_quoted(path)} {_ORDERS.get(name, '')}"
+
+
+def _declare_views(warehouse: Warehouse, database: str) -> None:
+    """Point the catalog's views at what a warehouse has published. Recency counts to the day of reading."""
+    for name in VIEWS:
+        if name in warehouse:
+            query = _view_sql(warehouse, name, recency_days="datediff(current_date(), last_order_date)")
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {query}")
+        else:
+            warehouse.spark.sql(f"DROP VIEW IF EXISTS {_quoted(database)}.{name}")
+
+
+def _commit_with_catalog(warehouse: Warehouse, database: str) -> None:
+    """The catalog has no transactions, so after any failure its views are pointed back at the earlier files."""
+    spark, warehouse.notes["views.database"] = warehouse.spark, database
+    location = json.dumps(files.qualified(spark, f"{warehouse.folder}/_catalog"), ensure_ascii=False)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {location}")
+    try:
+        _declare_views(warehouse, database)
+        warehouse.commit()
+    except Exception:
+        _declare_views(Warehouse(spark, warehouse.folder), database)
+        raise
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Make the published views, as they are stored, available to SQL in this session under their names."""
     # All five are opened before the first is replaced.
     published = {name: warehouse[name] for name in VIEWS}
     for name, rows in published.items():
-        (rows.orderBy(orders[name]) if name in orders else rows).createOrReplaceTempView(name)
+        warehouse.spark.sql(f"SELECT * FROM {{rows}} {_ORDERS.get(name, '')}", rows=rows).createOrReplaceTempView(name)
+
+
+def view_totals(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """What a session reads under each view's name: its rows, its revenue and, by recency, the latest order."""
+    recency = {"vw_customer_rfm": "min(recency_days)"}
+    return union_all(
+        spark.table(prefix + name).selectExpr(
+            f"'{name}' AS view_name",
+            "count(*) AS row_count",
+            f"double(coalesce(sum({revenue}), 0)) AS revenue",
+            f"date_sub(current_date(), {recency.get(name, 'NULL')}) AS latest_order_date",
+        )
+        for name, revenue in VIEWS.items()
+    )
 
 
 def refresh_views(
@@ -84,13 +145,6 @@ def refresh_views(
     """
     warehouse = backfill_warehouse(Extracts(spark, data_dir), store_dir or scratch_folder(spark, "warehouse"))
     refresh_warehouse_views(spark, warehouse.folder, as_of)
-    totals = union_all(
-        spark.table(name).selectExpr(
-            f"'{name}' AS view_name",
-            "count(*) AS row_count",
-            f"double(coalesce(sum({revenue}), 0)) AS revenue",
-        )
-        for name, revenue in VIEWS.items()
-    )
+    totals = view_totals(spark).drop("latest_order_date")
     # Read at once, before another refresh in this session can replace the views.
     return report_frame(spark, totals.collect(), totals.schema)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.layers.star import DATE_KEYS
-from cartlake.operators.merge import LAST_LOADED
+from cartlake.operators.merge import LAST_LOADED, apply_revisions
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
 from cartlake.tables import FACT
@@ -49,16 +49,12 @@ def repair_fact(
         raise ValueError(f"choose the columns to repair among {', '.join(FACT.attributes)}")
     warehouse.replace(LAST_REPAIR, stale_items(warehouse, history, columns))
     repairs = warehouse[LAST_REPAIR]
-
-    def repaired(stored: DataFrame) -> DataFrame:
-        values = (
-            f"IF(source_date IS NULL, {name}, new_{name}) AS {name}" if name in columns else name
-            for name in stored.columns
-        )
-        rows = stored.join(repairs, list(FACT.key), "left").selectExpr(*values)
-        return warehouse.clustered(FACT.name, rows, FACT.clustered_by)
-
-    warehouse.rewrite(FACT.name, repairs.select(*FACT.key), repaired)
+    stale = warehouse[FACT.name].join(repairs, list(FACT.key), "semi")
+    parts = [part for (part,) in stale.select(warehouse.part(FACT.name)).distinct().collect()]
+    values = ", ".join(f"new_{name} AS {name}" for name in columns)
+    changes = repairs.selectExpr(*FACT.key, f"struct({values}) AS revised")
+    # An item whose purchase day is repaired may thereby move to another month.
+    warehouse.append(FACT.name, apply_revisions(warehouse.read_parts(FACT.name, parts), changes, FACT.key), parts)
     warehouse.commit()
     return repairs
 

@@ -63,7 +63,7 @@ def load_archive(extracts: Extracts, warehouse: Warehouse) -> dict[date, list[Lo
 def readable_fact(warehouse: Warehouse) -> DataFrame:
     """The stored fact with each dimension key replaced by the id or zip that it points to."""
     fact = warehouse[FACT.name]
-    shown = {link: link.gold_column.removesuffix("_code_prefix") for link in FACT.resolved_links}
+    shown = {link: link.shown_as for link in FACT.resolved_links}
     for link, name in shown.items():
         dimension = TABLES[link.dimension]
         ids = warehouse[dimension.name].select(dimension.surrogate_key, *dimension.key)

@@ -1,6 +1,6 @@
 """A restart drill: abort a load while it writes the fact, then run it again and audit every state.
 
-A load relies on its storage to show a manifest whole or not at all. The drill proves on that very
+A load relies on its storage to show a pointer file whole or not at all. The drill proves on that very
 storage that a crash loses no row, doubles none and changes no key.
 """
 
@@ -33,12 +33,12 @@ class _AbortingWarehouse(Warehouse):
         super().__init__(spark, folder)
         self.day = day
 
-    def write_files(self, name: str, rows: DataFrame) -> dict[str, int]:
+    def write_version(self, name: str, rows: DataFrame) -> list[str]:
         if name == FACT.name:
             loaded = F.col(LAST_LOADED)
             aborting = F.when(loaded != self.day, loaded).otherwise(F.raise_error(ABORT_MESSAGE))
             rows = rows.withColumn(LAST_LOADED, aborting)
-        return super().write_files(name, rows)
+        return super().write_version(name, rows)
 
 
 def abort_load(spark: SparkSession, gold_dir: str, warehouse_dir: str, day: date) -> None:

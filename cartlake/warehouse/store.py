@@ -1,14 +1,16 @@
 """The stored star schema: six versioned tables that hand out their own surrogate keys."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH
 from cartlake.operators.joins import lookup
-from cartlake.operators.merge import CHANGE, FIRST_LOADED, merge, with_fresh_keys
+from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED, apply_revisions, revisions, with_fresh_keys
+from cartlake.sources.scratch import materialize_measured, observed, temporary_scratch
 from cartlake.sources.slices import DatedTable
 from cartlake.sources.versions import TableSet
 from cartlake.tables import CREATED_AT, FACT, TABLES, Table
@@ -38,7 +40,7 @@ class Warehouse(TableSet):
     def create_tables(self) -> None:
         """Declare those of the six tables that are missing."""
         for table in TABLES.values():
-            self.create(table.name, table.stored_schema)
+            self.create(table.name, table.stored_schema, table.partitioned_by)
 
     def register_tables(self) -> None:
         """Make this state of the six tables available to SQL in the session, each under its name."""
@@ -51,33 +53,54 @@ class Warehouse(TableSet):
     def row_count(self, table: Table) -> int:
         return self.notes.get(f"{table.name}.rows", 0)
 
+    @property
+    def newest_date(self) -> date:
+        """The latest ingestion date that any row was loaded from."""
+        return max(date.fromisoformat(self.notes.get(f"{name}.newest", str(date.min))) for name in TABLES)
+
     def upsert(self, table: Table, rows: DataFrame, overwrite: Sequence[str] | None = None) -> Changes:
         """Merge rows with distinct natural keys into a table.
 
         Besides the key and the attributes, ``rows`` hold ``first_loaded`` and ``last_loaded``. A new
         key gets its surrogate key and ``created_at``. A known key takes only the ``overwrite``
         columns, by default those that the table declares updatable.
+
+        Known rows are found by their key, in whichever month they lie, by a scan that a small batch is
+        broadcast to. Only the months in which a row changes are rewritten.
         """
         if overwrite is None:
             overwrite = table.updatable or list(table.attributes)
         if unknown := set(overwrite) - set(table.attributes):
             raise ValueError(f"{table.name} has no attributes {', '.join(sorted(unknown))}")
-        offered, observation = self._as_stored(table, rows), Observation()
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return self._tallied(table, merge(stored, offered, table.key, overwrite), observation)
-
         self.create_tables()
-        self.rewrite(table.name, rows.select(*table.key), merged)
-        return self._record(table, observation)
+        if not self.folders(table.name):
+            return self.insert(table, rows)
+        offered = _in_stored_types(table, rows)
+        found = revisions(self[table.name], offered, table.key, overwrite)
+        changed_part = F.when(F.col("is_revised"), self.part(table.name)).alias("part")
+        with temporary_scratch(self.spark):
+            known, seen = materialize_measured(
+                found.select(*table.key, "revised", "is_updated", changed_part),
+                "known",
+                rows=F.count("*"),
+                updated=F.count_if("is_updated"),
+                parts=F.collect_set("part"),
+            )
+            revised = apply_revisions(self.read_parts(table.name, seen["parts"]), known, table.key)
+            new = offered.join(known, list(table.key), "anti") if seen["rows"] else offered
+            inserted = self._write(table, new, revised, seen["parts"])
+        return Changes(inserted, seen["updated"], seen["rows"] - seen["updated"])
 
     def insert(self, table: Table, rows: DataFrame) -> Changes:
         """Like ``upsert`` for rows whose keys are known to be new, so that nothing stored is searched."""
-        offered = self._as_stored(table, rows).withColumn(CHANGE, F.lit("inserted"))
-        observation = Observation()
         self.create_tables()
-        self.append(table.name, self._tallied(table, offered, observation))
-        return self._record(table, observation)
+        return Changes(self._write(table, _in_stored_types(table, rows), self.read_parts(table.name, ()), ()))
+
+    def remove(self, table: Table, rows: DataFrame, parts: Collection[int], count: int) -> None:
+        """Take out ``count`` stored ``rows``, which lie in ``parts``. Their surrogate keys are not used again."""
+        remaining = self.read_parts(table.name, parts).join(rows, list(table.key), "anti")
+        self.append(table.name, remaining.select(*table.stored_columns), replacing=parts)
+        self.notes[f"{table.name}.rows"] = self.row_count(table) - count
 
     def resolve_keys(self, rows: DataFrame, as_of: str = BATCH) -> DataFrame:
         """Add to gold fact rows the surrogate key of each id and zip that they have.
@@ -95,29 +118,34 @@ class Warehouse(TableSet):
             rows = lookup(rows, keys, link.gold_column).selectExpr("* EXCEPT (_key, _since)", key)
         return rows
 
-    def _highest_key(self, table: Table) -> int:
-        return self.notes.get(f"{table.name}.highest_key", 0)
-
-    def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Rows as they would be inserted: in the table's types, keyed, stamped, and with null for NaN."""
-
-        def stored(name: str, sql_type: str) -> str:
-            value = f"nanvl({name}, NULL)" if sql_type == "double" else name
-            return f"CAST({value} AS {sql_type}) AS {name}"
-
+    def _write(self, table: Table, new: DataFrame, revised: DataFrame, parts: Collection[int]) -> int:
+        """Key, stamp and add ``new`` rows, and replace ``parts`` with ``revised``. The write counts the new."""
+        name, highest_key = table.name, self.notes.get(f"{table.name}.highest_key", 0)
         if table.surrogate_key:
-            rows = with_fresh_keys(rows, table.surrogate_key, table.key, above=self._highest_key(table))
-        stamped = rows.withColumn(CREATED_AT, F.current_timestamp())
-        return stamped.selectExpr(*(stored(*column) for column in table.stored_columns.items()))
-
-    def _tallied(self, table: Table, rows: DataFrame, observation: Observation) -> DataFrame:
-        """Merged rows ready to write. The write counts their changes, so no second pass is needed."""
-        counts = (F.expr(f"count_if({CHANGE} = '{change}') AS {change}") for change in Changes._fields)
-        arranged = self.clustered(table.name, rows, table.clustered_by)
-        return arranged.observe(observation, *counts, F.max(table.primary_key).alias("key")).drop(CHANGE)
-
-    def _record(self, table: Table, observation: Observation) -> Changes:
+            new = with_fresh_keys(new, table.surrogate_key, table.key, above=highest_key)
+        # A date's new dimension rows all belong to one part anyway.
+        new = self.gathered(name, new) if table is FACT else new
+        new = new.selectExpr("*", f"current_timestamp() AS {CREATED_AT}", "true AS is_new")
+        rows, observation = observed(
+            revised.unionByName(new, allowMissingColumns=True),
+            inserted=F.count("is_new"),
+            key=F.max(table.primary_key),
+            newest=F.max(LAST_LOADED).cast("string"),
+        )
+        self.append(name, rows.drop("is_new"), replacing=parts)
         seen = observation.get
-        self.notes[f"{table.name}.highest_key"] = max(self._highest_key(table), seen["key"] or 0)
-        self.notes[f"{table.name}.rows"] = self.row_count(table) + seen["inserted"]
-        return Changes(*(seen[change] for change in Changes._fields))
+        self.notes[f"{name}.highest_key"] = max(highest_key, seen["key"] or 0)
+        self.notes[f"{name}.newest"] = max(self.notes.get(f"{name}.newest", str(date.min)), seen["newest"] or "")
+        self.notes[f"{name}.rows"] = self.row_count(table) + seen["inserted"]
+        return seen["inserted"]
+
+
+def _in_stored_types(table: Table, rows: DataFrame) -> DataFrame:
+    """The columns that a batch supplies, in the table's types and with null for NaN."""
+    return rows.selectExpr(
+        *(
+            f"CAST({f'nanvl({name}, NULL)' if sql_type == 'double' else name} AS {sql_type}) AS {name}"
+            for name, sql_type in table.stored_columns.items()
+            if name not in (table.surrogate_key, CREATED_AT)
+        )
+    )

@@ -31,11 +31,14 @@ def with_location(star: Star, rows: DataFrame, party: str, how: str = "inner") -
     return lookup(rows, star["dim_location"].selectExpr(f"location_key AS {key}", *PLACE), key, how)
 
 
+def _categories(star: Star) -> DataFrame:
+    category = f"coalesce({ENGLISH_CATEGORY}, '{UNTRANSLATED}') AS category"
+    return star["dim_product"].selectExpr("product_key", "product_id", category)
+
+
 def with_category(star: Star, rows: DataFrame) -> DataFrame:
     """Add the ``product_id`` and the English ``category`` of each row's product."""
-    category = f"coalesce({ENGLISH_CATEGORY}, '{UNTRANSLATED}') AS category"
-    products = star["dim_product"].selectExpr("product_key", "product_id", category)
-    return lookup(rows, products, "product_key", "inner")
+    return lookup(rows, _categories(star), "product_key", "inner")
 
 
 def revenue_by_month(star: Star) -> DataFrame:
@@ -95,7 +98,7 @@ def revenue_by_category(star: Star) -> DataFrame:
         F.sum("review_score").alias("points"),
     )
     return (
-        with_category(star, products)
+        products.join(_categories(star), "product_key")
         .groupBy("category")
         .agg(
             F.sum("items").alias("total_items_sold"),
@@ -138,7 +141,8 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     ``avg_order_value`` is, despite its name, the mean per item.
     """
     months = revenue_by_month(open_star(spark, data_dir))
-    return with_plain_numbers(months.orderBy("year", "month"))
+    # The calendar bounds the result, so one task sorts it without a further shuffle.
+    return with_plain_numbers(months.coalesce(1).sortWithinPartitions("year", "month"))
 
 
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ OPEN_COLUMNS = SURROGATE_KEYS | {"check_name"}
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over a folder of extracts."""
     with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("raw_*.parquet"):
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.execute(sql)

@@ -3,7 +3,6 @@ import os
 import pytest
 
 from cartlake.session import build_session
-from cartlake.sources import versions
 from tests.archives import messy_archive, write_archive
 
 
@@ -47,13 +46,6 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Have even tiny stored tables searched and rewritten file by file, as large ones are."""
-    monkeypatch.setattr(versions, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(versions, "SMALL_FILE_BYTES", 0)
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

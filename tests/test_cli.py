@@ -1,5 +1,6 @@
 """The commands that work on a bronze folder or a stored warehouse."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -75,13 +76,13 @@ def test_a_repair_shows_in_sql_and_the_files_that_it_replaced_can_go(lake, resul
     statement = "SELECT delivered_date_key FROM fact_order"
     assert result_of("sql", statement, warehouse) == [(None,)]
     assert main(["repair", f"--data-dir={lake}/bronze", warehouse]) == 0
-    assert main(["expired-files", warehouse]) == 0
+    assert main(["expired-folders", warehouse]) == 0
     assert capsys.readouterr().out == ""
-    assert main(["expired-files", warehouse, "--versions-kept=1"]) == 0
+    assert main(["expired-folders", warehouse, "--versions-kept=1"]) == 0
     expired = capsys.readouterr().out.splitlines()
     assert expired
-    for path in expired:
-        Path(path).unlink()
+    for folder in expired:
+        shutil.rmtree(folder)
     assert result_of("sql", statement, warehouse) == [(20250105,)]
 
 

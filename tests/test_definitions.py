@@ -17,7 +17,7 @@ def test_on_messy_rows(spark, messy_dir, name):
 
 
 @pytest.mark.parametrize("name", ["warehouse_load", "warehouse_stale_repair", "seller_address_history"])
-def test_on_large_tables_without_broadcasts(spark, configure, messy_dir, large_tables, many_partitions, name):
+def test_without_broadcasts(spark, configure, messy_dir, many_partitions, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, definition(name)) > 0
 
@@ -36,6 +36,7 @@ def test_views_on_sample_data(spark, sample_dir, name):
         "frequent_category_sets",
         "stream_hourly_orders",
         "warehouse_restart",
+        "quality_failure_recovery",
         "warehouse_late_item_recovery",
         "product_copurchase_rank",
     ],

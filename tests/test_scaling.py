@@ -59,6 +59,21 @@ def test_plans_have_no_forced_broadcast_cross_join_single_task_or_python(spark,
     assert not re.findall("Broadcast|CartesianProduct|SinglePartition|EvalPython|InPandas", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "most"),
+    [
+        ("gold_fact_order", 12),
+        ("monthly_revenue", 15),
+        ("sales_by_region", 25),
+        ("seller_performance", 26),
+        ("product_performance", 22),
+    ],
+)
+def test_shuffles_stay_few(spark, configure, messy_dir, name, most):
+    configure(NO_BROADCASTS)
+    assert plan_of(all_queries()[name](spark, messy_dir)).count("Exchange ") <= most
+
+
 def test_increments_are_planned_adaptively_so_that_their_hot_keys_are_split_too(spark, messy_dir, tmp_path):
     plans = []
 

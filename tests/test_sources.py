@@ -44,23 +44,28 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
         second.commit()
 
 
-def test_rewrite_leaves_files_without_the_keys_alone(spark, tmp_path, large_tables):
+def test_only_the_replaced_parts_lose_their_rows(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
-    tables.append("numbers", spark.range(0, 2, 1, 1))
-    (settled,) = tables.data_files("numbers")
-    tables.append("numbers", spark.range(2, 4, 1, 1))
-    tables.rewrite("numbers", spark.range(3, 4), lambda rows: rows.withColumn("id", F.col("id") * 10))
-    assert ids(tables["numbers"]) == [0, 1, 20, 30]
-    assert settled in tables.data_files("numbers")
-
-
-def test_appends_do_not_pile_up_small_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_SMALL_FILES", 2)
-    tables = TableSet(spark, str(tmp_path))
-    for number in range(4):
-        assert ids(tables.append("numbers", spark.range(number, number + 1, 1, 1))) == [number]
-    assert ids(tables["numbers"]) == [0, 1, 2, 3]
-    assert len(tables.data_files("numbers")) == 2
+    tables.create("numbers", "id bigint", partitioned_by="nullif(id div 10, 0)")
+    tables.append("numbers", spark.range(-15, 30, 10))
+    tables.commit()
+    first = tables.folders("numbers")
+    tables.append("numbers", spark.range(19, 21), replacing=[-1, 1])
+    tables.commit()
+    assert ids(tables["numbers"]) == [-5, 5, 19, 20, 25]
+    assert ids(tables.read_parts("numbers", [0, 2, 7])) == [-5, 5, 20, 25]
+    replaced = [f"{tmp_path}/numbers/{folder}" for folder in first if folder.endswith("1")]
+    assert tables.expired_folders(versions_kept=1) == replaced and tables.expired_folders() == []
+
+
+def test_a_slice_survives_a_failed_replacement(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path))
+    for rows in (spark.range(9), spark.range(2)):
+        table.replace_slice("2025-01-01", rows)
+    with pytest.raises(Exception, match="disk full"):
+        table.replace_slice("2025-01-01", spark.range(5).select(F.raise_error("disk full").cast("int")))
+    assert ids(spark.read.parquet(str(tmp_path))) == [0, 1]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "batch_ingest_date=2025-01-01"]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

@@ -2,6 +2,7 @@
 
 import shutil
 from collections.abc import Callable
+from operator import itemgetter
 from random import Random
 from typing import NamedTuple
 
@@ -13,31 +14,31 @@ from cartlake.sources.extracts import Extracts
 from cartlake.sources.versions import TableSet
 from cartlake.streaming import dimensions, fact, orders, sessions, totals
 from cartlake.streaming.increments import drain
-from tests.archives import DAY_1, DAY_2, messy_archive, sale, write_table
+from tests.archives import DAY_1, DAY_2, combined, messy_archive, sale, write_table
 from tests.compare import assert_matches_sql, run_sql
 
 
 class Stream(NamedTuple):
-    """How a stream is written, and its result: a stored table's name or a function of all its tables."""
+    """How a stream is written, and how its result is read from its tables."""
 
     make_writer: Callable
     entities: list[str]
-    result: str | Callable
+    result: Callable
     needs_rest: bool = False
 
 
 STREAMS = {
-    "stream_dim_customer": Stream(dimensions.customer_writer, ["customer"], "dim_customer"),
+    "stream_dim_customer": Stream(dimensions.customer_writer, ["customer"], dimensions.CUSTOMERS.read),
     "stream_location_centroids": Stream(
         dimensions.location_writer, ["geolocation"], dimensions.location_centroids
     ),
     "stream_warehouse_fact": Stream(fact.fact_writer, ["order_item"], fact.streamed_fact, needs_rest=True),
-    "stream_order_status": Stream(orders.status_writer, ["order"], "order_status"),
+    "stream_order_status": Stream(orders.status_writer, ["order"], orders.STATUSES.read),
     "stream_order_payment_match": Stream(
-        orders.payment_match_writer, ["order", "order_payment"], "payment_matches"
+        orders.payment_match_writer, ["order", "order_payment"], orders.MATCHES.read
     ),
-    "stream_monthly_revenue": Stream(totals.revenue_writer, ["order"], "monthly_revenue", needs_rest=True),
-    "stream_hourly_orders": Stream(totals.hourly_writer, ["order"], "hourly_orders"),
+    "stream_monthly_revenue": Stream(totals.revenue_writer, ["order"], itemgetter("monthly_revenue"), needs_rest=True),
+    "stream_hourly_orders": Stream(totals.hourly_writer, ["order"], itemgetter("hourly_orders")),
     "stream_purchase_sessions": Stream(
         sessions.session_writer, ["order"], sessions.purchase_sessions, needs_rest=True
     ),
@@ -56,18 +57,17 @@ class Feed:
         self.files += 1
         write_table(self.folder / f"raw_{entity}.parquet" / f"{self.files}.parquet", entity, rows)
 
-    def run(self):
-        arriving, result = Extracts(self.spark, str(self.folder)), self.stream.result
+    def run(self, source=None):
+        arriving = Extracts(self.spark, str(source or self.folder))
         sources = [arriving.stream(entity, files_per_increment=1) for entity in self.stream.entities]
         drain(self.stream.make_writer(*sources, *self.at_rest, f"{self.folder}/state"))
-        return with_plain_numbers(result(self.tables()) if callable(result) else self.tables()[result])
+        return with_plain_numbers(self.stream.result(self.tables()))
 
     def tables(self) -> TableSet:
         return TableSet(self.spark, f"{self.folder}/state")
 
 
 @pytest.mark.parametrize("name", STREAMS)
-@pytest.mark.usefixtures("large_tables")
 def test_shuffled_increments_with_a_crash_after_a_commit(spark, messy_dir, tmp_path, monkeypatch, name):
     feed = Feed(spark, name, tmp_path, messy_dir)
     for entity in feed.stream.entities:
@@ -87,7 +87,41 @@ def test_shuffled_increments_with_a_crash_after_a_commit(spark, messy_dir, tmp_p
     assert_matches_sql(feed.run(), messy_dir, definition(name))
     if name == "stream_warehouse_fact":
         _, refused = run_sql(messy_dir, definition("warehouse_fact_rejects"))
-        assert feed.tables()[fact.FACT_REJECTS].count() == len(refused)
+        assert fact.refused_items(feed.tables()).count() == len(refused)
+
+
+@pytest.mark.parametrize("name", ["stream_location_centroids", "stream_warehouse_fact", "stream_hourly_orders"])
+def test_a_lost_checkpoint_counts_nothing_twice(spark, messy_dir, tmp_path, name):
+    original, restored = (Feed(spark, name, tmp_path / folder, messy_dir) for folder in "ab")
+    (entity,) = original.stream.entities
+    original.drop(entity, messy_archive()[entity][::2])
+    original.run()
+    shutil.copytree(original.folder / "state", restored.folder / "state", ignore=shutil.ignore_patterns("_checkpoint"))
+    original.drop(entity, messy_archive()[entity][1::2])
+    assert_matches_sql(restored.run(source=original.folder), messy_dir, definition(name))
+    if name == "stream_warehouse_fact":
+        _, refused = run_sql(messy_dir, definition("warehouse_fact_rejects"))
+        assert fact.refused_items(restored.tables()).count() == len(refused)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_an_increment_opens_no_stored_rows_of_other_keys_and_times(spark, archive_dir, tmp_path, monkeypatch, name):
+    old = {"order_purchase_timestamp": "2023-01-01", "geolocation_lng": "0"}
+    own_keys = ({"customer_id": str(n), "customer_unique_id": str(n), "geolocation_lat": f"0.{n}1"} for n in range(200))
+    history = combined(*(sale(DAY_1, keys["customer_id"], **keys, **old) for keys in own_keys))
+    feed, opened = Feed(spark, name, tmp_path, archive_dir(combined(history, sale(DAY_2)))), []
+
+    def note(tables: TableSet, *arguments, read=TableSet._read):
+        opened.append(read(tables, *arguments))
+        return opened[-1]
+
+    for rows in (history, sale(DAY_2)):
+        for entity in feed.stream.entities:
+            feed.drop(entity, rows[entity])
+        feed.run()
+        monkeypatch.setattr(TableSet, "_read", note)
+    *by_the_increment, _by_the_reader = opened
+    assert all(rows.count() <= 2 for rows in by_the_increment)
 
 
 def test_a_cancellation_takes_its_month_back_despite_a_crash_before_the_commit(

@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartlake.entities import BATCH, ENTITIES
+from cartlake.layers.bronze import ingest_bronze
+from cartlake.layers.silver import build_silver
 from cartlake.layers.uploads import bronze_csv_records, bronze_file_validation, validate_uploads
 from cartlake.sources.extracts import UPLOADS, Extracts
 from cartlake.sources.slices import DatedTable
 from cartlake.streaming.increments import drain
 from cartlake.streaming.uploads import stream_bronze_uploads, upload_totals, upload_writer
-from tests.archives import DAY_1, DAY_2, write_archive, write_table
+from tests.archives import DAY_1, DAY_2, sale, write_archive, write_deliveries, write_table
 from tests.compare import assert_same_rows, rows_of
 
 HEADER = ",".join(ENTITIES["category_translation"].columns)
@@ -137,7 +139,7 @@ def test_an_increment_that_is_written_twice_counts_once(spark, uploads, tmp_path
     def run() -> None:
         drain(upload_writer(Extracts(spark, str(tmp_path)).stream(UPLOADS), f"{tmp_path}/bronze"))
 
-    def write_and_die(*arguments, write=DatedTable.add_increment):
+    def write_and_die(*arguments, write=DatedTable.add_missing):
         write(*arguments)
         raise OSError("lost power")
 
@@ -145,7 +147,31 @@ def test_an_increment_that_is_written_twice_counts_once(spark, uploads, tmp_path
     run()
     arrive(1)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost power"):
-        patch.setattr(DatedTable, "add_increment", write_and_die)
+        patch.setattr(DatedTable, "add_missing", write_and_die)
         run()
     run()
     assert_same_rows(rows_of(upload_totals(spark, f"{tmp_path}/bronze")), expected_totals(uploads[:100]))
+
+
+def test_a_stream_that_lost_its_checkpoint_neither_loses_nor_doubles_a_record(spark, uploads, tmp_path):
+    for number in range(2):
+        write_table(tmp_path / "raw_csv_upload.parquet" / f"{number}.parquet", UPLOADS, uploads[number:40:2])
+        writer = upload_writer(Extracts(spark, str(tmp_path)).stream(UPLOADS), f"{tmp_path}/bronze")
+        drain(writer.option("checkpointLocation", f"{tmp_path}/checkpoint-{number}"))
+    assert_same_rows(rows_of(upload_totals(spark, f"{tmp_path}/bronze")), expected_totals(uploads[:40]))
+
+
+@pytest.mark.parametrize("steps", ["deliver stream", "stream deliver deliver"])
+def test_silver_sees_delivered_and_uploaded_rows_of_one_date(spark, archive_dir, tmp_path, steps):
+    entity, bronze_dir = "category_translation", f"{tmp_path}/bronze"
+    upload = {"file_path": "a.csv", "entity": entity, "content": f"{HEADER}\njogos,games", BATCH: DAY_1}
+    raw_dir = write_deliveries(tmp_path / "raw", sale(DAY_1))
+    for step in steps.split():
+        if step == "deliver":
+            ingest_bronze(spark, raw_dir, bronze_dir, DAY_1, entity)
+        else:
+            stream_bronze_uploads(spark, archive_dir({UPLOADS: [upload]}), bronze_dir)
+    build_silver(spark, bronze_dir, f"{tmp_path}/silver", DAY_1, entity)
+    silver = spark.read.parquet(f"{tmp_path}/silver/{entity}")
+    assert sorted(row[:2] for row in silver.collect()) == [("jogos", "games"), ("livros", "books")]
+    assert upload_totals(spark, bronze_dir).collect() == [(entity, DAY_1, 1, 0, 1)]

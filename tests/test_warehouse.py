@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.frames import report_frame
 from cartlake.layers.gold import gold_of_all_dates
 from cartlake.sources.extracts import Extracts
-from cartlake.tables import DIM_LOCATION, DIM_SELLER, FACT, TABLES
+from cartlake.tables import DIM_LOCATION, FACT, TABLES
 from cartlake.warehouse import views
 from cartlake.warehouse.addresses import address_history, merge_addresses
 from cartlake.warehouse.audit import audit_states
@@ -112,19 +112,19 @@ def test_the_columns_to_overwrite_can_be_chosen(spark, gold_dir, after_first, tm
 
 
 def test_a_load_that_dies_in_the_fact_shows_nothing_and_can_be_restarted_and_repeated(
-    spark, gold_dir, after_first, tmp_path, monkeypatch, large_tables
+    spark, gold_dir, after_first, tmp_path, monkeypatch
 ):
     folder = copy_of(after_first, tmp_path).folder
 
-    def failing_write(self, name, rows, write=Warehouse.write_files):
+    def failing_write(self, name, rows, write=Warehouse.write_version):
         poisoned = rows.withColumn("failure", F.raise_error("disk full").cast("int"))
         return write(self, name, poisoned if name == FACT.name else rows)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr(Warehouse, "write_files", failing_write)
+        patch.setattr(Warehouse, "write_version", failing_write)
         load_warehouse(spark, gold_dir, folder, DAY_2)
     states = {"before": after_first, "stopped": Warehouse(spark, folder)}
-    assert all(states["stopped"].data_files(name) == after_first.data_files(name) for name in TABLES)
+    assert all(states["stopped"].folders(name) == after_first.folders(name) for name in TABLES)
     for stage in ("restarted", "repeated"):
         results = load_warehouse(spark, gold_dir, folder, DAY_2)
         states[stage] = Warehouse(spark, folder)
@@ -154,7 +154,7 @@ def test_an_empty_batch_warns_and_touches_nothing(spark, gold_dir, after_second,
     folder = copy_of(after_second, tmp_path).folder
     assert load_warehouse(spark, gold_dir, folder, DAY_3)[-1] == (FACT.name, 0, 0, 0, 0, 0, 2)
     assert caplog.text.count("stays as it is") == len(TABLES)
-    assert all(Warehouse(spark, folder).data_files(name) == after_second.data_files(name) for name in TABLES)
+    assert all(Warehouse(spark, folder).folders(name) == after_second.folders(name) for name in TABLES)
 
 
 def test_without_a_date_a_load_takes_all_that_gold_holds(spark, gold_dir, after_second, tmp_path):
@@ -176,22 +176,27 @@ def test_not_a_number_is_stored_as_null(spark, tmp_path):
     assert warehouse[DIM_LOCATION.name].select("avg_lat", "avg_lng").collect() == [(None, 2.0)]
 
 
-def test_a_change_to_young_rows_leaves_the_files_of_old_ones_alone(
-    spark, tmp_path, large_tables, many_partitions
-):
-    warehouse = Warehouse(spark, str(tmp_path))
+def test_a_load_after_two_years_rewrites_only_the_months_that_it_changes(spark, archive_dir, tmp_path):
+    def bought(day, order_id: str, month: str, **changes):
+        return sale(day, order_id, customer_id=order_id, order_purchase_timestamp=f"{month}-15", **changes)
+
+    months = [f"{year}-{month:02}" for year in (2023, 2024) for month in range(1, 13)]
+    redated = bought(DAY_2, "2023-05", "2024-08", without=["customer"], price="11.00")
+    story = combined(*(bought(DAY_1, month, month) for month in months), bought(DAY_2, "new", "2025-01"), redated)
+    batches = Extracts(spark, archive_dir(combined(story, bought(DAY_2, "late", "2024-02"))))
+    before = backfill_warehouse(batches.before(DAY_2), str(tmp_path))
+    load_warehouse(spark, gold_of_all_dates(batches.of_date(DAY_2)), str(tmp_path))
+    after = Warehouse(spark, str(tmp_path))
+
+    def months_of(paths: set[str]) -> list[str]:
+        return sorted(path.split("/")[-2].removeprefix("part=") for path in paths)
 
-    def files_after(day, *sellers: str) -> dict[str, str]:
-        batch = report_frame(spark, [(day, seller, str(day)) for seller in sellers], DIM_SELLER.gold_schema)
-        load_dimension(warehouse, DIM_SELLER, batch)
-        return dict(warehouse[DIM_SELLER.name].select("seller_id", "_metadata.file_name").collect())
-
-    old = [f"old{number}" for number in range(50)]
-    files_after(DAY_1, *old)
-    before = files_after(DAY_2, *old, "young")
-    after = files_after(DAY_3, "young", "new")
-    assert {seller for seller in after if after[seller] != before.get(seller)} == {"young", "new"}
-    assert len(after) == warehouse.row_count(DIM_SELLER) == 52
+    old, new = (set(state[FACT.name].inputFiles()) for state in (before, after))
+    assert (len(old), months_of(old - new), months_of(new - old)) == (24, ["202305"], ["202305", "202402", "202501"])
+    assert set(before["dim_customer"].inputFiles()) < set(after["dim_customer"].inputFiles())
+    corrected = after[FACT.name].where("order_id = '2023-05'")
+    assert corrected.select("order_date_key", "price").collect() == [(20230515, 11)]
+    assert after[FACT.name].count() == after.row_count(FACT) == 26
 
 
 def test_daily_loads_carry_on_from_a_backfill(spark, extracts, gold_dir, after_second, tmp_path):

@@ -7,6 +7,7 @@ together and only the level from the category itself.
 from datetime import date
 from math import exp
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +19,35 @@ from cartlake.sources.scratch import materialize
 
 # The Monday from which weeks are forecast, unless another is given.
 FIRST_WEEK = date(2025, 1, 6)
-# Growth is measured over this many weeks, and believed up to this rate either way.
-TREND_WEEKS = 52
-MAX_WEEKLY_GROWTH = 0.05
-# A week weighs this much of the week after it in a category's level.
-MEMORY = 0.97
+# A week weighs this much of the week after it, in the marketplace's growth and in a category's level.
+TREND_MEMORY = 0.9
+LEVEL_MEMORY = 0.98
 # Weekly counts lean to the right, so the typical week lies about this many units below the mean.
 MEAN_ABOVE_MEDIAN = 0.5
 
 
-def forecast_units(weekly: DataFrame, horizon: int) -> DataFrame:
-    """Forecast weeks 0 to ``horizon - 1`` from each category's ``units`` per past, negative, ``week``."""
-    totals = weekly.groupBy("week").agg(F.sum("units").alias("units"))
-    growth, first_week = totals.selectExpr(
-        f"regr_slope(log(units), IF(week >= -{TREND_WEEKS}, week, NULL))", "min(week)"
-    ).first()
-    growth = max(-MAX_WEEKLY_GROWTH, min(MAX_WEEKLY_GROWTH, growth or 0.0))
-    # What the weighted sum of units would be at a level of 1. Weeks without sales count in it too.
-    expected = sum(MEMORY**-week * exp(growth * week) for week in range(first_week or -1, 0))
-    level = F.expr(f"sum(units * pow({MEMORY}, -week))") / expected
-    typical = F.greatest(F.col("level") * F.exp(growth * F.col("week")) - MEAN_ABOVE_MEDIAN, F.lit(0.0))
+def _growth(ages: np.ndarray, rates: np.ndarray) -> float:
+    """The weekly growth of ``rates``, by least squares on their logarithms. One week alone shows none."""
+    weights = TREND_MEMORY**ages
+    centred = ages - np.average(ages, weights=weights)
+    return float(-(weights * centred) @ np.log(rates) / ((weights * centred) @ centred + 1e-6))
+
+
+def forecast_units(weekly: DataFrame, horizon: int, max_growth: float) -> DataFrame:
+    """Forecast weeks 0 to ``horizon - 1`` from each category's ``units`` per past, negative, ``week``.
+
+    All weeks count, with weights that fall with their age whichever way the trend goes, so a purchase
+    with a date in another century changes nothing. A week with sales stands for the idle ones after it too.
+    """
+    totals = sorted(weekly.groupBy("week").agg(F.sum("units")).collect()) or [(-1, 1)]
+    weeks, units = np.array(totals).T
+    ages, spans = weeks[-1] - weeks, np.diff(weeks, append=0)
+    growth = max(-max_growth, min(max_growth, _growth(ages, units / spans)))
+    # The level is a weighted mean of the weeks' units, each first grown to the newest week.
+    weight = LEVEL_MEMORY * exp(-max(growth, 0))
+    grown = F.col("units") * F.pow(F.lit(weight * exp(growth)), int(weeks[-1]) - F.col("week"))
+    level = F.sum(grown) / float(spans @ weight**ages)
+    typical = F.greatest(F.col("level") * F.exp(growth * (F.col("week") + 1)) - MEAN_ABOVE_MEDIAN, F.lit(0.0))
     return (
         weekly.groupBy(CATEGORY)
         .agg(level.alias("level"))
@@ -47,12 +57,13 @@ def forecast_units(weekly: DataFrame, horizon: int) -> DataFrame:
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, first_week: date = FIRST_WEEK, horizon: int = 8
+    spark: SparkSession, data_dir: str, first_week: date = FIRST_WEEK, horizon: int = 8, max_growth: float = 0.05
 ) -> DataFrame:
     """Forecast the units that each category typically sells in a week, beside what was really sold.
 
     Only purchases before ``first_week`` are learned from, whatever their status. Every source category
-    with such a purchase gets one row for each of the ``horizon`` weeks from that day on.
+    with such a purchase gets one row for each of the ``horizon`` weeks from that day on. Weekly
+    growth or decline is believed up to the rate ``max_growth``.
     """
     extracts = Extracts(spark, data_dir)
     week = F.floor(F.datediff(F.to_date(PURCHASED), F.lit(first_week)) / 7).cast("int").alias("week")
@@ -61,7 +72,7 @@ def category_demand_forecast(
     units = lookup(units, extracts.current("product", CATEGORY).dropna(), "product_id", "inner")
     weekly = materialize(units.groupBy(CATEGORY, "week").agg(F.count("*").alias("units")), "weekly-units")
     return (
-        forecast_units(weekly.where("week < 0"), horizon)
+        forecast_units(weekly.where("week < 0"), horizon, max_growth)
         .join(weekly, [CATEGORY, "week"], "left")
         .select(
             CATEGORY,

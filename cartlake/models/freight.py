@@ -23,6 +23,8 @@ CM3_PER_KG = 6000
 IMPLAUSIBLE_SIZE = 10_000_000
 # No amount exceeds ten digits, and so no quote does.
 MAX_QUOTE = 1e10
+# The least charge that is not free shipping.
+MIN_FREIGHT = 0.01
 
 _LOAD = "log1p(greatest(kg, volume_kg))"
 _DISTANCE = "log1p(km / 1000)"
@@ -49,13 +51,14 @@ def describe_items(extracts: Extracts, items: DataFrame) -> DataFrame:
     return lookup(with_distance(extracts, items), parcel_weights(extracts), "product_id")
 
 
-def train_freight(examples: DataFrame, model_dir: str) -> None:
+def train_freight(examples: DataFrame, model_dir: str, min_freight: float = MIN_FREIGHT) -> None:
     """Learn from described items with a ``freight_value``, and store the model.
 
     Fitting the logarithm aims at the typical charge rather than at the outliers. Free shipping is
-    a promotion and says nothing about cost, so it is left out.
+    a promotion and says nothing about cost, so examples below ``min_freight`` are left out.
     """
-    model = fit_regression(examples.where("freight_value > 0"), FEATURES, "log1p(freight_value)")
+    charged = examples.where(F.col("freight_value") >= min_freight)
+    model = fit_regression(charged, FEATURES, "log1p(freight_value)")
     ModelStore(examples.sparkSession, model_dir).save(**asdict(model))
 
 
@@ -67,13 +70,17 @@ def quote_freight(items: DataFrame, model_dir: str) -> DataFrame:
 
 
 def freight_cost_model(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, holdout_start: date = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    holdout_start: date = HOLDOUT_START,
+    min_freight: float = MIN_FREIGHT,
 ) -> DataFrame:
     """Learn to quote an item's freight from its size, its weight and the distance that it travels.
 
     The model is trained on items bought before ``holdout_start`` and kept in ``store_dir``. One row
     per item bought from then on, with the freight really charged and the quote. Missing or absurd
-    sizes and distances drop no item.
+    sizes and distances drop no item. Set ``min_freight`` to 0 to learn from free shipping too.
     """
     extracts, model_dir = Extracts(spark, data_dir), store_dir or scratch_folder(spark, "freight-model")
     items = extracts.current("order_item", "product_id", "seller_id", "freight_value")
@@ -81,6 +88,6 @@ def freight_cost_model(
     sold = lookup(items.where("freight_value >= 0"), with_address(extracts, orders), "order_id", "inner")
     described = describe_items(extracts, sold).drop("product_id", "seller_id", "customer_id")
     examples, is_past = materialize(described, "items"), is_before(PURCHASED, holdout_start)
-    train_freight(examples.where(is_past), model_dir)
+    train_freight(examples.where(is_past), model_dir, min_freight)
     quotes = with_plain_numbers(quote_freight(examples.where(~is_past), model_dir))
     return quotes.select("order_id", "order_item_id", "freight_value", "predicted_freight")

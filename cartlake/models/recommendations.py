@@ -1,4 +1,4 @@
-"""Recommend products from what other people bought just before and after a person's own purchases.
+"""Recommend products from everything else that the buyers of a person's own products have bought.
 
 A candidate's score is its share of all purchases plus its strongest affinity to any product that
 the person owns. Every product thus has a ranked list of related ones, and the bestsellers are one
@@ -15,36 +15,35 @@ from cartlake.analytics.subjects import ordered_products, people
 from cartlake.entities import PERSON, PURCHASED
 from cartlake.frames import union_all
 from cartlake.models.holdout import HOLDOUT_START, is_before
+from cartlake.operators.baskets import describe_members, repeated_pairs
 from cartlake.operators.joins import lookup
-from cartlake.operators.ranking import with_group_places, with_places
+from cartlake.operators.ranking import with_group_places
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize_measured
 
-# Purchases up to this many steps apart in a person's history are related.
-CONTEXT = 3
-# The affinities of a rarely bought product are damped as if it had this many more relations.
-SMOOTHING = 20
+# The affinities of a rarely bought product are damped as if it had this many more buyers.
+SMOOTHING = 5
 
 # What names a ranked list. That of the bestsellers has no source product.
 LIST = ["source", "is_bestsellers"]
 _BESTSELLERS = ("'' AS source", "true AS is_bestsellers")
 
 
-def _affinities(owned: DataFrame) -> DataFrame:
-    """For each ``source`` product, the share of its relations that lead to each other product."""
-    following = f"explode(sequence(place + 1, place + {CONTEXT})) AS place"
-    steps = owned.selectExpr(PERSON, "product_id AS earlier", following).join(owned, [PERSON, "place"])
-    both_ways = steps.selectExpr("stack(2, earlier, product_id, product_id, earlier) AS (source, product_id)")
-    related = materialize(both_ways.groupBy("source", "product_id").count(), "related")
-    totals = related.groupBy("source").agg(F.sum("count").alias("total"))
-    affinity = f"count / (total + {SMOOTHING}) AS affinity"
-    return lookup(related, totals, "source", "inner").selectExpr("source", "product_id", affinity)
+def _affinities(members: DataFrame) -> DataFrame:
+    """For each ``source`` product, the share of its buyers who also bought each other product.
+
+    A person's whole history is one basket. It takes two people to relate two products, so one who has
+    bought half the catalog relates nothing alone, and that history is never paired up.
+    """
+    both_ways = "stack(2, product_a, baskets_a, product_b, product_b, baskets_b, product_a)"
+    related = repeated_pairs(members).selectExpr("together", f"{both_ways} AS (source, buyers, product_id)")
+    return related.selectExpr("source", "product_id", f"together / (buyers + {SMOOTHING}) AS affinity")
 
 
-def _ranked_lists(owned: DataFrame, purchases: int) -> DataFrame:
+def _ranked_lists(members: DataFrame, purchases: int) -> DataFrame:
     """Every list's products with their ``score`` and their ``place`` in it."""
-    popularity = owned.groupBy("product_id").agg(F.expr(f"count(*) / {purchases} AS share"))
-    related = lookup(_affinities(owned), popularity, "product_id", "inner")
+    popularity = members.groupBy("product_id").agg(F.expr(f"count(*) / {purchases} AS share"))
+    related = lookup(_affinities(members), popularity, "product_id", "inner")
     entries = [
         related.selectExpr("source", "false AS is_bestsellers", "product_id", "share + affinity AS score"),
         popularity.selectExpr(*_BESTSELLERS, "product_id", "share AS score"),
@@ -73,10 +72,10 @@ def _candidates(owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """For every person in ``purchases``, the best ``count`` of its products that they have not bought."""
-    firsts = purchases.groupBy(PERSON, "product_id").agg(F.min(PURCHASED).alias("since"))
-    # Global places line up each person's purchases without a window over the person.
-    owned, total = with_places(firsts, [PERSON, "since", "product_id"])
-    offers = _candidates(owned, _ranked_lists(owned, total), count).select(PERSON, "product_id", "score")
+    baskets = purchases.selectExpr(f"{PERSON} AS order_id", "product_id").distinct()
+    members, seen = materialize_measured(describe_members(baskets), "owned", rows=F.count("*"))
+    owned = members.selectExpr(f"order_id AS {PERSON}", "product_id")
+    offers = _candidates(owned, _ranked_lists(members, seen["rows"]), count).select(PERSON, "product_id", "score")
     # Owned products join in without a score, which marks them.
     unowned = (
         union_all([offers, owned.select(PERSON, "product_id")])

@@ -31,9 +31,9 @@ def _standardized(people: DataFrame) -> list[str]:
     ]
 
 
-def _centres(people: DataFrame, axes: list[str], count: int) -> list[Point]:
+def _centres(people: DataFrame, axes: list[str], count: int, cell_width: float) -> list[Point]:
     """Up to ``count`` cluster centres. People are reduced to grid cells once; only those are iterated."""
-    grid = (F.expr(f"floor({axis} / {CELL_WIDTH}) AS cell_{n}") for n, axis in enumerate(axes))
+    grid = (F.expr(f"floor({axis} / {cell_width}) AS cell_{n}") for n, axis in enumerate(axes))
     centroid = F.array(*(F.expr(f"avg({axis})") for axis in axes))
     cells = people.groupBy(*grid).agg(centroid.alias("features"), F.count("*").alias("people"))
     points, seen = materialize_measured(cells, "cells", cells=F.count("*"))
@@ -59,10 +59,10 @@ def _nearest(axes: list[str], centres: list[Point]) -> Column:
     return F.expr(f"array_min(array({', '.join(options)})).cluster")
 
 
-def with_segments(people: DataFrame, count: int = 5) -> DataFrame:
+def with_segments(people: DataFrame, count: int = 5, cell_width: float = CELL_WIDTH) -> DataFrame:
     """Add a ``segment`` to people's recency, frequency and spend, numbered from the highest mean spend."""
     axes = _standardized(people)
-    centres = _centres(people, axes, count)
+    centres = _centres(people, axes, count, cell_width)
     if len(centres) <= 1:
         return people.withColumn("segment", F.lit(1))
     cluster = _nearest(axes, centres)
@@ -71,11 +71,14 @@ def with_segments(people: DataFrame, count: int = 5) -> DataFrame:
     return people.withColumn("segment", F.array_position(richest_first, cluster).cast("int"))
 
 
-def customer_segments(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, cell_width: float = CELL_WIDTH
+) -> DataFrame:
     """Sort every person into one of five segments learned from recency, frequency and spend.
 
     Frequency and spend count by their logarithms, and all three on one scale. Segment 1 spends most
-    on average. People with equal measures share a segment.
+    on average. People with equal measures share a segment. All people are learned from; those within
+    ``cell_width`` standard deviations of each other count as one weighted point.
     """
     people = rfm_measures(open_star(spark, data_dir), as_of).drop("last_order_date")
-    return with_plain_numbers(with_segments(people))
+    return with_plain_numbers(with_segments(people, cell_width=cell_width))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
+from cartlake.sources.scratch import materialize
 
 # About this many products of a basket are paired with the rest of it in one task.
 TILE_WIDTH = 256
@@ -46,14 +47,14 @@ def _side(members: DataFrame, name: str, *more: str) -> DataFrame:
     )
 
 
-def _partners(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Members ``a`` of ``left`` with the members ``b`` of ``right`` in the same order.
+def _partners(left: DataFrame, right: DataFrame, *carried: str) -> DataFrame:
+    """Members ``a`` of ``left`` with the members ``b`` of ``right`` in the same order, and their ``carried`` columns.
 
     ``left`` is dealt into tiles, and ``right`` is copied only to the tiles that got a member.
     """
     tile = f"pmod(xxhash64(product_id), ceil(basket_size / {TILE_WIDTH})) AS tile"
     dealt = _side(left, "a", tile)
-    copied = lookup(_side(right, "b"), dealt.select("order_id", "tile").distinct(), "order_id", "inner")
+    copied = lookup(_side(right, "b", *carried), dealt.select("order_id", "tile").distinct(), "order_id", "inner")
     return dealt.join(copied, ["order_id", "tile"])
 
 
@@ -75,11 +76,25 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
     return counted.where("together >= 2")
 
 
+def _twins(members: DataFrame) -> DataFrame:
+    """Each product's ``leader`` and number of ``twins``: the first of all that lie in exactly its baskets."""
+    sums = (F.sum(F.xxhash64(F.lit(salt), "order_id").cast("decimal(28)")) for salt in range(2))
+    signed = members.groupBy("product_id").agg(F.struct(*sums).alias("signature"))
+    groups = signed.groupBy("signature").agg(F.min("product_id").alias("leader"), F.count("*").alias("twins"))
+    return lookup(signed, groups, "signature", "inner").drop("signature")
+
+
 def neighbour_counts(members: DataFrame) -> DataFrame:
-    """Per product, its distinct ``neighbours``: all of its largest basket, and those met only elsewhere."""
-    met = _partners(_in_smaller_baskets(members), members).select("product_a", "largest_a", "product_b")
-    in_largest = members.selectExpr("order_id AS largest_a", "product_id AS product_b")
-    strangers = lookup(met.distinct(), in_largest, in_largest.columns, "left_anti")
-    elsewhere = strangers.selectExpr("product_a AS product_id", "1L AS found")
-    at_home = members.where("order_id = largest_order").selectExpr("product_id", "largest_size - 1 AS found")
-    return at_home.union(elsewhere).groupBy("product_id").agg(F.sum("found").alias("neighbours"))
+    """Per product, its distinct ``neighbours``: all of its largest basket, and those met only elsewhere.
+
+    Twins have equally many, and are met together. So only their leaders are paired, and count for them all.
+    """
+    twins = materialize(_twins(members), "twins")
+    leading = lookup(members, twins.where("product_id = leader"), "product_id", "inner")
+    met = _partners(_in_smaller_baskets(leading), leading, "twins")
+    met = met.select("product_a", "largest_a", "product_b", "twins").distinct()
+    in_largest = leading.selectExpr("order_id AS largest_a", "product_id AS product_b")
+    elsewhere = lookup(met, in_largest, in_largest.columns, "left_anti").select("product_a", "twins")
+    at_home = leading.where("order_id = largest_order").selectExpr("leader", "largest_size - 1 AS found")
+    counts = at_home.union(elsewhere).groupBy("leader").agg(F.sum("found").alias("neighbours"))
+    return lookup(twins, counts, "leader", "inner").select("product_id", "neighbours")

@@ -13,10 +13,10 @@ from cartlake.definitions import standalone
 from cartlake.entities import ANSWERED, DELIVERED, ENTITIES, PROMISED, PURCHASED
 from cartlake.frames import report_frame
 from cartlake.models.anomalies import order_anomaly_scores
-from cartlake.models.demand import category_demand_forecast
+from cartlake.models.demand import category_demand_forecast, forecast_units
 from cartlake.models.freight import freight_cost_model
 from cartlake.models.lateness import late_delivery_model, open_order_lateness_risk
-from cartlake.models.recommendations import CONTEXT, SMOOTHING, product_recommendations, recommend
+from cartlake.models.recommendations import SMOOTHING, product_recommendations, recommend
 from cartlake.models.segments import customer_segments, with_segments
 from cartlake.models.sentiment import review_text_model
 from cartlake.models.store import ModelStore
@@ -153,11 +153,12 @@ def test_recommendations_equal_scoring_the_whole_catalog(spark, many_partitions)
     buyers, related = Counter(), defaultdict(Counter)
     for history in histories.values():
         buyers.update(history)
-        for at, product in enumerate(history):
-            related[product].update(history[max(at - CONTEXT, 0) : at] + history[at + 1 : at + 1 + CONTEXT])
+        for product in history:
+            related[product].update(history)
 
     def score(history: list[int], product: int) -> float:
-        affinity = max(related[own][product] / (related[own].total() + SMOOTHING) for own in history)
+        shares = (related[own][product] / (buyers[own] + SMOOTHING) for own in history if related[own][product] > 1)
+        affinity = max(shares, default=0)
         return buyers[product] / buyers.total() + affinity
 
     purchases, expected = [], []
@@ -169,6 +170,13 @@ def test_recommendations_equal_scoring_the_whole_catalog(spark, many_partitions)
     assert_same_rows(rows_of(recommend(frame)), expected)
 
 
+def test_a_buyer_of_fifty_thousand_products_is_not_paired_up_but_still_counts(spark):
+    everything = spark.range(50_000).selectExpr("0 AS customer_unique_id", "string(id) AS product_id")
+    others = report_frame(spark, [(1, "7"), (1, "49999"), (2, "7"), (3, "8"), (4, "8")], everything.schema)
+    offers = recommend(everything.union(others), count=1)
+    assert offers.where("customer_unique_id = 2").first().product_id == "49999"
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, sample_dir):
     found = customer_segments(spark, sample_dir).toPandas()
     points = pd.concat([found.recency_days, np.log(found.frequency), np.log1p(found.monetary)], axis=1)
@@ -189,7 +197,23 @@ def test_fewer_distinct_people_than_segments(spark, spends, segments):
     assert [row.segment for row in with_segments(people).collect()] == segments
 
 
-def test_the_forecast_beats_last_years_mean(spark, sample_dir):
+@pytest.mark.parametrize("growth", [0.96, 1.04])
+def test_a_purchase_in_another_century_hardly_moves_the_forecast(spark, growth):
+    def forecast(*odd_weeks: int) -> list[float]:
+        weekly = [("a", week, round(40 * growth**week)) for week in range(-40, 0)]
+        rows = [*weekly, *(("a", week, 1) for week in odd_weeks)]
+        frame = report_frame(spark, rows, "product_category_name string, week int, units bigint")
+        return [row.forecast_units for row in sorted(forecast_units(frame, 8, max_growth=0.05).collect())]
+
+    usual = forecast()
+    assert usual == pytest.approx([40 * growth**week for week in range(8)], rel=0.03)
+    for week_in_1970_or_1500 in (-2871, -27_395):
+        assert forecast(week_in_1970_or_1500) == pytest.approx(usual, rel=0.001)
+
+
+@pytest.mark.parametrize(("scale", "bound"), [("sf0.01", 1.0), ("sf0.1", 0.8)])
+def test_the_forecast_beats_last_years_mean(spark, sample_dir, scale, bound):
+    sample_dir = str(Path(sample_dir).with_name(scale))
     sql = f"""SELECT product_category_name, floor(({PURCHASED}::DATE - DATE '2025-01-06') / 7)::INT AS week
               FROM {SOLD} JOIN current_product USING (product_id)
               WHERE product_category_name IS NOT NULL AND week IS NOT NULL"""
@@ -203,7 +227,7 @@ def test_the_forecast_beats_last_years_mean(spark, sample_dir):
     ]
     assert_same_rows([row[:3] for row in found], expected)
     error = sum(abs(forecast - actual) for _, _, actual, forecast in found)
-    assert error < sum(abs(last_year[category] / 52 - actual) for category, _, actual, _ in found)
+    assert error < bound * sum(abs(last_year[category] / 52 - actual) for category, _, actual, _ in found)
 
 
 def test_extreme_amounts_get_a_finite_anomaly_score(spark, archive_dir):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartlake.frames import report_frame
 from cartlake.operators import baskets
 from cartlake.operators.components import component_roots
-from cartlake.operators.merge import merge, with_fresh_keys
+from cartlake.operators.merge import apply_revisions, revisions, with_fresh_keys
 from cartlake.operators.nearest import nearest_sites
 from cartlake.operators.ranking import exact_medians, with_running_total, with_tiles
 from cartlake.operators.survivors import latest_rows, smallest_rows
@@ -70,7 +70,14 @@ def test_fresh_keys_are_unique_and_independent_of_partitioning(spark):
     assert keyed(2).exceptAll(keyed(7)).isEmpty()
 
 
-def test_merge_overwrites_listed_columns_even_with_null_but_not_from_the_past(spark):
+def _revised(stored, offered, overwrite: list[str]) -> list:
+    """The stored rows after the offers, each with whether a value changed; null if it had no offer."""
+    changes = revisions(stored, offered, ["key"], overwrite).select("key", "revised", "is_updated")
+    rows = apply_revisions(stored, changes, ["key"])
+    return sorted(rows.join(changes.drop("revised"), "key", "left").collect())
+
+
+def test_an_offer_overwrites_listed_columns_even_with_null_but_not_from_the_past(spark):
     def table(*rows: tuple[str, str | None, str, date]):
         schema = "key string, moving string, frozen string, first_loaded date, last_loaded date"
         return report_frame(spark, [(*row, row[-1]) for row in rows], schema)
@@ -82,12 +89,11 @@ def test_merge_overwrites_listed_columns_even_with_null_but_not_from_the_past(sp
         ("same", "old", "new", DAY_3),
         ("stale", "new", "new", DAY_1),
     )
-    assert sorted(merge(stored, offered, ["key"], ["moving"]).collect()) == [
+    assert _revised(stored, offered, ["moving"]) == [
         ("absent", "old", "old", DAY_2, DAY_2, None),
-        ("new", "new", "new", DAY_3, DAY_3, "inserted"),
-        ("nulled", None, "old", DAY_2, DAY_3, "updated"),
-        ("same", "old", "old", DAY_2, DAY_3, "unchanged"),
-        ("stale", "old", "old", DAY_1, DAY_2, "unchanged"),
+        ("nulled", None, "old", DAY_2, DAY_3, True),
+        ("same", "old", "old", DAY_2, DAY_3, False),
+        ("stale", "old", "old", DAY_1, DAY_2, False),
     ]
 
 
@@ -95,8 +101,8 @@ def test_an_undated_offer_overwrites_nothing_and_gives_way_to_any_dated_one(spar
     schema = "key string, value string, first_loaded date, last_loaded date"
     dated = report_frame(spark, [("k", "dated", DAY_1, DAY_1)], schema)
     undated = report_frame(spark, [("k", "undated", DAY_2, None)], schema)
-    assert merge(dated, undated, ["key"], ["value"]).collect() == [("k", "dated", DAY_1, DAY_1, "unchanged")]
-    assert merge(undated, dated, ["key"], ["value"]).collect() == [("k", "dated", DAY_1, DAY_1, "updated")]
+    assert _revised(dated, undated, ["value"]) == [("k", "dated", DAY_1, DAY_1, False)]
+    assert _revised(undated, dated, ["value"]) == [("k", "dated", DAY_1, DAY_1, True)]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
@@ -142,6 +148,13 @@ def test_a_huge_basket_is_never_paired_up(spark):
     assert baskets.neighbour_counts(members).groupBy("neighbours").count().collect() == [(199_999, 200_000)]
 
 
+def test_two_equal_huge_baskets_are_counted_without_their_pairs(spark):
+    equal = spark.range(100_000).selectExpr("id % 2 AS order_id", "id div 2 AS product_id")
+    members = _described(equal.union(spark.range(49_999, 50_001).selectExpr("2", "id")))
+    counts = baskets.neighbour_counts(members).groupBy("neighbours").count()
+    assert sorted(counts.collect()) == [(1, 1), (49_999, 49_999), (50_000, 1)]
+
+
 def _km(a, b) -> float:
     lat_a, lng_a, lat_b, lng_b = map(radians, (*a, *b))
     return 2 * 6371 * asin(

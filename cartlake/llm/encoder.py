@@ -1,19 +1,21 @@
 """Encoding with a ``tokenizers`` vocabulary, without encoding a common word twice.
 
 The supported tokenizers split a text with a pattern and encode each piece on its own. No piece runs
-from a visible character into white space, and the pattern never looks back, so a text can be cut
-before any such white space and its segments encoded apart, with the same ids. Most segments are a
-space and a word that the worker has seen before.
+from a visible character into white space, or from a letter into punctuation, and the pattern never
+looks back. So a text can be cut at those places and its segments encoded apart, with the same ids.
+Most segments are a space and a word that the worker has seen before.
 """
 
 import json
 import os
+import string
 import sys
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +41,10 @@ _SUPPORTED = (
     ),
 )
 
-# A worker remembers this many segments of up to this many bytes, which takes about 100 MB.
-_REMEMBERED_SEGMENTS = 690_000
-_REMEMBERED_BYTES = 32
+# A worker remembers segments of up to 32 bytes until they and their ids fill this many.
+_MEMORY_BYTES = 40 << 20
+_SEGMENT_BYTES = 32
+_SEGMENTS = pa.schema({"segment": pa.binary(), "ids": pa.binary()})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -75,44 +78,61 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._misses = 0
+        self._known, self._encoded_bytes = _SEGMENTS.empty_table(), 0
         # Indexed by two bytes: whether they may be the end of a Unicode white space character.
         self._ends_space = np.zeros((256, 256), bool)
         for space in [*filter(str.isspace, map(chr, range(sys.maxunicode))), "\N{MONGOLIAN VOWEL SEPARATOR}"]:
             *lead, last = space.encode()
             self._ends_space[lead[-1] if lead else slice(None), last] = True
-        self._is_space = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
+        in_special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self._is_space, self._is_letter, self._is_punctuation = (
+            np.isin(np.arange(256), list(map(ord, characters)))
+            for characters in (WHITE_SPACE, string.ascii_letters, set(string.punctuation) - set(in_special))
+        )
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as the bytes of an array of ``ID_TYPE``."""
         data, text_starts = flat_bytes(texts)
-        spaces = np.flatnonzero(self._is_space[data[2:]]) + 2
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = ~self._ends_space[data[spaces - 2], data[spaces - 1]]
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_starts)
         segments = cut_bytes(data, cuts).dictionary_encode()
-        distinct = self._segment_ids(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_starts = flat_bytes(pa.array(distinct, pa.large_binary()).take(segments.indices))
+        distinct = self._segment_ids(segments.dictionary.cast(pa.binary()))
+        ids, id_starts = flat_bytes(distinct.take(segments.indices))
         return cut_bytes(ids, id_starts[np.searchsorted(cuts, text_starts)])
 
-    def _segment_ids(self, segments: list[bytes]) -> list[bytes]:
-        # A full memory takes no new words, as the common ones came first. It is started anew from
-        # time to time, to follow a change of language.
-        if self._misses > 8 * _REMEMBERED_SEGMENTS:
-            self._known, self._misses = {}, 0
-        found = list(map(self._known.get, segments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        self._misses += len(missing)
-        for start in range(0, len(missing), 256):
-            places = missing[start : start + 256]
-            texts = [segments[place].decode() for place in places]
-            for place, encoded in zip(places, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[place] = np.array(encoded.ids, ID_TYPE).tobytes()
-                if len(self._known) < _REMEMBERED_SEGMENTS and len(segments[place]) <= _REMEMBERED_BYTES:
-                    self._known[segments[place]] = found[place]
-        return found
+    def _cuts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero((self._is_space | self._is_punctuation)[data[2:]]) + 2
+        after_visible = ~self._ends_space[data[places - 2], data[places - 1]]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[places] = np.where(self._is_space[data[places]], after_visible, self._is_letter[data[places - 1]])
+        is_cut[text_starts] = True
+        return np.flatnonzero(is_cut)
+
+    def _segment_ids(self, segments: pa.Array) -> pa.Array:
+        """The ids of distinct segments, from memory where it has them."""
+        places = pc.index_in(self._known["segment"], segments)
+        remembered, places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(segments)), places)
+        new = pa.table([segments.take(missing), self._library_ids(segments.take(missing))], schema=_SEGMENTS)
+        self._remember(new)
+        ids = pa.concat_arrays([*remembered.chunks, *new["ids"].chunks])
+        return ids.take(np.argsort(np.append(places, missing)))
+
+    def _library_ids(self, segments: pa.Array) -> pa.Array:
+        texts = segments.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        groups = (texts[start : start + 256] for start in range(0, len(texts), 256))
+        encoded = (self.tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
+        ids = pa.array([each.ids for group in encoded for each in group], pa.list_(pa.uint32()))
+        data = ids.values.to_numpy().astype(ID_TYPE).view(np.uint8)
+        return cut_bytes(data, ids.offsets.to_numpy() * ID_TYPE.itemsize).cast(pa.binary())
+
+    def _remember(self, new: pa.Table) -> None:
+        """A full memory takes no more, as common words come first. It is renewed now and then, for new languages."""
+        self._encoded_bytes += new.nbytes
+        if self._encoded_bytes > 8 * _MEMORY_BYTES:
+            self._known, self._encoded_bytes = _SEGMENTS.empty_table(), 0
+        elif self._encoded_bytes <= _MEMORY_BYTES and len(new):
+            short = new.filter(pc.less_equal(pc.binary_length(new["segment"]), _SEGMENT_BYTES))
+            self._known = pa.concat_tables([self._known, short])
 
 
 @lru_cache(maxsize=1)

@@ -10,7 +10,7 @@ from cartlake.entities import ENTITIES
 from cartlake.frames import union_all
 from cartlake.parallel import WORKERS, run_each
 from cartlake.sources import files
-from cartlake.sources.deliveries import delivery_folder, read_delivery, survey_deliveries
+from cartlake.sources.deliveries import delivery_folder, read_delivery, find_layouts
 from cartlake.sources.drafts import replace_folders
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.slices import PROCESSED_AT, SLICE, UPLOAD_RECORD, DatedTable, stamped
@@ -38,7 +38,7 @@ def ingest_bronze(
             folders[entity] = folder
         else:
             log.warning("skipping %s: there is no delivery at %s", entity, folder)
-    layouts = survey_deliveries(spark, folders)
+    layouts = find_layouts(spark, folders.values())
     tables = {entity: DatedTable(spark, f"{bronze_dir}/{entity}") for entity in folders}
 
     def content(name: str) -> DataFrame:

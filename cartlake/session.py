@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # There is one user. A class loader for each of its sessions and streams would compile them all anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage, so the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
+    # A pointer or a rename says that a table is complete, so no marker file is needed.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Recording the Python call site of every column costs more than planning a daily batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,13 +2,13 @@
 
 Left to itself, Spark names the columns of a whole folder after one file, which swaps values when
 another orders them differently, and guesses a file's line end from its first line, which garbles
-records when it changes. So one Spark job first surveys all files, and each layout gets its own scan.
+records when it changes. So one Spark job first finds the files' layouts, and each gets its own scan.
 """
 
 import csv
 import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection
 from datetime import date
 from urllib.parse import unquote
 
@@ -49,8 +49,8 @@ def delivered_dates(spark: SparkSession, raw_dir: str) -> list[date]:
 
 def _file_layouts(lines: DataFrame) -> DataFrame:
     """The ``first_line`` and ``line_end`` of each ``file`` that has any text."""
-    has_text = "btrim(value, ' \\t\\r\\ufeff') != ''"
-    per_file = lines.groupBy("entity", "file").agg(
+    has_text = r"value NOT IN ('', '\r', '\ufeff', '\ufeff\r')"
+    per_file = lines.groupBy("path").agg(
         F.expr(f"min_by(value, IF({has_text}, place, NULL)) AS first_line"),
         F.expr(r"bool_or(contains(value, '\r\"') OR contains(value, '\r,')) AS has_value_ending_in_cr"),
         F.expr(r"min(IF(endswith(value, '\r'), NULL, place)) AS first_without_cr"),
@@ -60,26 +60,27 @@ def _file_layouts(lines: DataFrame) -> DataFrame:
         # With a set among its aggregates Spark hashes the few files of a task, and does not sort its lines.
         F.expr(f"array_max(collect_set({has_text})) AS has_text"),
     )
-    header_line = r"substring_index(first_line, '\r', 1) AS first_line"
     return per_file.where("has_text").selectExpr(
-        "entity", "file", header_line, "starts_blank", f"{_LINE_END} AS line_end"
+        "split_part(path, '/', -3) AS entity",
+        "split_part(path, '/', -1) AS file",
+        r"substring_index(first_line, '\r', 1) AS first_line",
+        "starts_blank",
+        f"{_LINE_END} AS line_end",
     )
 
 
-def survey_deliveries(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, list[Row]]:
-    """The distinct layouts in each entity's folder: an ``example`` file and its ``line_end``.
+def find_layouts(spark: SparkSession, folders: Collection[str]) -> dict[str, list[Row]]:
+    """Per entity, the distinct layouts in its ``delivery_folder``: an ``example`` file and its ``line_end``.
 
     ``files`` names the files of a layout, except for the most common one, which has all the others.
     """
     found = defaultdict(list)
     if not folders:
         return found
-    place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
-    lines = union_all(
-        spark.read.text(files.literal(folder), lineSep="\n").selectExpr(
-            f"'{entity}' AS entity", "_metadata.file_name AS file", "value", place
-        )
-        for entity, folder in folders.items()
+    lines = spark.read.text(list(map(files.literal, folders)), lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_path AS path",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
     )
     # A header that goes on past its first line cannot be compared by that line.
     own_header = F.expr("IF(regexp_count(first_line, '\"') % 2 = 1, file, NULL)")
@@ -96,7 +97,7 @@ def survey_deliveries(spark: SparkSession, folders: Mapping[str, str]) -> dict[s
 
 
 def read_delivery(spark: SparkSession, folder: str, entity: Entity, layouts: list[Row]) -> DataFrame:
-    """All records of a surveyed delivery as text, each file read by its own header.
+    """All records of a delivery with these ``layouts`` as text, each file read by its own header.
 
     Extra columns are kept; a missing one raises ``MissingColumnsError``. A quoted field may span
     lines, so one task reads a whole file.

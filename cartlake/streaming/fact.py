@@ -19,9 +19,7 @@ from cartlake.sources.versions import TableSet
 from cartlake.streaming.increments import ChangeLog, drain, table_writer
 from cartlake.tables import FACT
 from cartlake.warehouse.history import IS_LOADABLE_ITEM, History, winning_headers, with_key_if_known
-from cartlake.warehouse.load import loaded_on_batch_date, refused_rows
-
-FACT_REJECTS = "fact_order_rejects"
+from cartlake.warehouse.load import REFUSALS, loaded_on_batch_date, refused_rows
 
 _FROZEN = [FIRST_LOADED, "seller_id", "product_id", "customer_id", "order_date_key"]
 # The last delivery's seller and product are kept only to choose among later rows of the same date.
@@ -39,6 +37,12 @@ def _first_and_last_delivery(rows: DataFrame) -> DataFrame:
     return merged.select(rows.columns)
 
 
+def _as_last_read(rows: DataFrame) -> DataFrame:
+    """A file that a stream has read again, having lost its checkpoint, counts only once."""
+    last_reads = rows.groupBy("source_file").agg(F.max("version").alias("version"))
+    return lookup(rows, last_reads, last_reads.columns, "left_semi")
+
+
 ITEMS = ChangeLog(
     FACT.name,
     f"""order_id string, order_item_id bigint, customer_id string, product_id string, seller_id string,
@@ -46,6 +50,14 @@ ITEMS = ChangeLog(
         {FIRST_LOADED} date, {LAST_LOADED} date, last_seller string, last_product string""",
     _first_and_last_delivery,
 )
+REJECTS = ChangeLog(
+    "fact_order_rejects",
+    f"""source_file string, {BATCH} date, order_id string, order_item_id bigint, customer_id string,
+        product_id string, seller_id string, order_date_key int, approved_date_key int, delivered_date_key int,
+        price decimal(12,2), freight_value decimal(12,2), order_status string,
+        {", ".join(f"{reason} boolean" for reason in REFUSALS)}""",
+    _as_last_read,
+)
 
 
 def _accepted(items: DataFrame, winners: DataFrame) -> DataFrame:
@@ -55,7 +67,7 @@ def _accepted(items: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def fact_writer(items: DataFrame, at_rest: Extracts, folder: str) -> DataStreamWriter:
-    """Merge a file stream of item rows into ``ITEMS``, and keep the others for ``refused_items``.
+    """Merge a file stream of item rows into ``ITEMS``, and keep the refused ones in ``REJECTS``.
 
     Orders, customers, products and sellers are read from ``at_rest`` once, when the writer is made.
     The orders are then reduced and filed by date, so an increment reads only those of its own dates.
@@ -74,16 +86,14 @@ def fact_writer(items: DataFrame, at_rest: Extracts, folder: str) -> DataStreamW
         keyed, seen = materialize_measured(keyed, "items", days=F.collect_set(F.col(BATCH).cast("string")))
         in_increment = F.col(BATCH).isin(list(map(date.fromisoformat, seen["days"])))
         refused = refused_rows(lookup(keyed, headers.where(in_increment), ORDER_IN_BATCH, "inner"))
-        refused = refused.withColumn("version", F.lit(tables.version).cast("bigint"))
-        tables.create(FACT_REJECTS, refused.schema)
         run_together(
             spark,
             lambda: ITEMS.add(tables, _accepted(keyed, winners.where(in_increment))),
-            lambda: tables.append(FACT_REJECTS, refused),
+            lambda: REJECTS.add(tables, refused),
         )
 
     traced = typed("order_item", items, "_metadata.file_path AS source_file")
-    return table_writer(sellable(traced), folder, ITEMS.declaration, merge_items)
+    return table_writer(sellable(traced), folder, ITEMS.declaration | REJECTS.declaration, merge_items)
 
 
 def streamed_fact(tables: TableSet) -> DataFrame:
@@ -91,13 +101,6 @@ def streamed_fact(tables: TableSet) -> DataFrame:
     return with_plain_numbers(ITEMS.read(tables).drop("last_seller", "last_product"))
 
 
-def refused_items(tables: TableSet) -> DataFrame:
-    """The quarantined rows with their reasons. A file that was read again counts only as it was read last."""
-    rejects = tables[FACT_REJECTS]
-    last_reads = rejects.groupBy("source_file").agg(F.max("version").alias("version"))
-    return lookup(rejects, last_reads, last_reads.columns, "left_semi").drop("version")
-
-
 def stream_warehouse_fact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The order item fact, kept up to date from a stream of item rows.
 

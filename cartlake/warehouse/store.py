@@ -87,7 +87,9 @@ class Warehouse(TableSet):
                 parts=F.collect_set("part"),
             )
             revised = apply_revisions(self.read_parts(table.name, seen["parts"]), known, table.key)
-            new = offered.join(known, list(table.key), "anti") if seen["rows"] else offered
+            # Unlike an anti-join, this takes the same columns as the join above, and so shares its exchange.
+            matched = offered.join(known.select(*table.key, "revised"), list(table.key), "left")
+            new = matched.where("revised IS NULL").drop("revised")
             inserted = self._write(table, new, revised, seen["parts"])
         return Changes(inserted, seen["updated"], seen["rows"] - seen["updated"])
 

@@ -57,7 +57,7 @@ def test_files_of_all_kinds_in_one_delivery(ingest):
 
 
 @pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\n", "\r\n"]], ids=["lf", "crlf", "mixed"])
-def test_records_survive_a_round_trip_however_the_survey_splits_the_file(ingest, configure, line_ends):
+def test_records_survive_a_round_trip_even_if_many_tasks_look_for_the_layout(ingest, configure, line_ends):
     configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
     random = Random(7)
     pieces = ["a", " ", ",", '"', '""', "\\", "é😀", "#", "\0", HEADER, "\n", "\n\n", "\r\n", "long\n" * 150]

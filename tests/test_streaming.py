@@ -12,7 +12,7 @@ from cartlake.definitions import definition
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.versions import TableSet
-from cartlake.streaming import dimensions, fact, orders, sessions, totals
+from cartlake.streaming import dimensions, fact, increments, orders, sessions, totals
 from cartlake.streaming.increments import drain
 from tests.archives import DAY_1, DAY_2, combined, messy_archive, sale, write_table
 from tests.compare import assert_matches_sql, run_sql
@@ -69,6 +69,7 @@ class Feed:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_increments_with_a_crash_after_a_commit(spark, messy_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(increments, "INCREMENTS_PER_FOLD", 1)
     feed = Feed(spark, name, tmp_path, messy_dir)
     for entity in feed.stream.entities:
         rows = messy_archive()[entity]
@@ -87,7 +88,7 @@ def test_shuffled_increments_with_a_crash_after_a_commit(spark, messy_dir, tmp_p
     assert_matches_sql(feed.run(), messy_dir, definition(name))
     if name == "stream_warehouse_fact":
         _, refused = run_sql(messy_dir, definition("warehouse_fact_rejects"))
-        assert fact.refused_items(feed.tables()).count() == len(refused)
+        assert fact.REJECTS.read(feed.tables()).count() == len(refused)
 
 
 @pytest.mark.parametrize("name", ["stream_location_centroids", "stream_warehouse_fact", "stream_hourly_orders"])
@@ -101,7 +102,7 @@ def test_a_lost_checkpoint_counts_nothing_twice(spark, messy_dir, tmp_path, name
     assert_matches_sql(restored.run(source=original.folder), messy_dir, definition(name))
     if name == "stream_warehouse_fact":
         _, refused = run_sql(messy_dir, definition("warehouse_fact_rejects"))
-        assert fact.refused_items(restored.tables()).count() == len(refused)
+        assert fact.REJECTS.read(restored.tables()).count() == len(refused)
 
 
 @pytest.mark.parametrize("name", STREAMS)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartlake.frames import union_all
-from cartlake.llm.batches import Batches, map_batches, pieces
+from cartlake.llm.batches import Batches, map_batches, pieces, spread
 from cartlake.llm.corpus import one_row_per_id
 from cartlake.llm.encoder import ID_TYPE, broadcast_tokenizer, encodable_text, worker_encoder
 from cartlake.sources.scratch import materialize_measured
@@ -53,7 +53,7 @@ def _chunks(docs: DataFrame, size: int, overlap: int) -> DataFrame:
     whole = docs.selectExpr("doc_id", "bigint(octet_length(text)) n_bytes", "0 chunk", "1 n_chunks", "text")
     is_long = (F.col("n_bytes") > size + overlap) & (F.length("text") > size + overlap)
     cut = map_batches(whole.where(is_long), lambda rows: _cut(rows, size, overlap), f"{_CHUNK}, text string")
-    return whole.where(~is_long).unionByName(cut.repartition("doc_id", "chunk"))
+    return whole.where(~is_long).unionByName(spread(cut, "doc_id", "chunk"))
 
 
 def _encode_with_offsets(tokenizer: Tokenizer, text: str, overlap: int) -> tuple[int, list, list]:

@@ -17,6 +17,7 @@ from cartlake.functions.exact import with_plain_numbers
 from cartlake.layers.bronze import import_extracts
 from cartlake.layers.selection import select_names
 from cartlake.parallel import run_each
+from cartlake.sources import files
 from cartlake.sources.drafts import replace_folders
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
@@ -53,8 +54,9 @@ def build_silver(
 
     def build(name: str) -> DataFrame:
         entity, bronze = ENTITIES[name], DatedTable(spark, f"{bronze_dir}/{name}")
-        # A slice is read by its own schema, so that a missing column fails and is not read as null.
-        text = bronze.read_slice(day, None if bronze.has_slice(day) else entity.text_schema)
+        # A column that the files lack would otherwise be read as null.
+        entity.require_columns(files.parquet_columns(spark, bronze.slice_folder(day)) or entity.columns, "bronze")
+        text = bronze.read_slice(day, entity.text_schema)
         return stamped(to_silver(entity, text.withColumn(BATCH, F.lit(as_date(day)))).drop(BATCH))
 
     names = select_names(ENTITIES, only)

@@ -73,6 +73,16 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _children(spark, folder) if status.isDirectory())
 
 
+def parquet_columns(spark: SparkSession, folder: str) -> list[str] | None:
+    """The columns in the footer of one of a folder's Parquet files, if it has any. Spark would run a job for them."""
+    file_system, pattern = _resolve(spark, f"{literal(folder)}/[!_.]*")
+    if not (found := file_system.globStatus(pattern)):
+        return None
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(file_system.getConf(), found[0]).getFileMetaData().getSchema()
+    return [schema.getFieldName(position) for position in range(schema.getFieldCount())]
+
+
 @contextmanager
 def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
     """Read a UTF-8 file lazily, line by line, decompressing it if its suffix says so."""

@@ -55,10 +55,8 @@ class DatedTable:
     def has_slice(self, day: date | str) -> bool:
         return files.exists(self.spark, self.slice_folder(day))
 
-    def read_slice(self, day: date | str, schema: str | None = None) -> DataFrame:
-        """One date's rows, without listing other dates. Given a schema, a missing slice is empty."""
-        if schema is None:
-            return self.spark.read.parquet(files.literal(self.slice_folder(day)))
+    def read_slice(self, day: date | str, schema: str) -> DataFrame:
+        """The given columns of one date, without listing other dates. A missing slice is empty."""
         return read_existing(self.spark, schema, self.slice_folder(day))
 
     def read(self, schema: str) -> DataFrame:

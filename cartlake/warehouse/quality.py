@@ -74,20 +74,25 @@ def standard_checks(volume_threshold: int = VOLUME_THRESHOLD) -> list[Check]:
     ]
 
 
-def _row_counts(star: Tables, table: str, checks: Sequence[Check]) -> DataFrame:
-    """One ``name`` and ``observed`` count per check on a table's own rows, all from a single scan."""
+def _row_counts(star: Tables, checks: Sequence[Check]) -> DataFrame:
+    """One ``name`` and ``observed`` count per check on a table's own rows, from one scan of each table."""
+
+    def flagged(table: str) -> DataFrame:
+        own = (f"{check.where} AS meets_{number}" for number, check in enumerate(checks) if check.table == table)
+        return star[table].selectExpr(*own)
+
     counts = [
-        F.struct(F.lit(check.name).alias("name"), F.expr(f"count_if({check.where}) AS observed"))
-        for check in checks
-        if check.table == table
+        F.struct(F.lit(check.name).alias("name"), F.expr(f"count_if(meets_{number}) AS observed"))
+        for number, check in enumerate(checks)
     ]
-    return star[table].agg(F.array(*counts).alias("counts")).selectExpr("inline(counts)")
+    rows = union_all(map(flagged, sorted({check.table for check in checks})))
+    return rows.agg(F.array(*counts).alias("counts")).selectExpr("inline(counts)")
 
 
 def _measure(star: Tables, checks: Sequence[Check]) -> list[int]:
     """Measure checks in one query: one scan per table for the row counts, and one for all orphans."""
     counting = [check for check in checks if not check.orphans]
-    parts = [_row_counts(star, table, counting) for table in sorted({check.table for check in counting})]
+    parts = [_row_counts(star, counting)] if counting else []
     if links := [check.orphans for check in checks if check.orphans]:
         parts.append(orphan_counts(star, links).toDF("name", "observed"))
     found = dict(union_all(parts).collect())

@@ -22,6 +22,8 @@ _SHARD_WORDS = 1 << 23
 _MIN_SHARDS = 32
 # A prime above any number of blocks, so that multiplying by it permutes them.
 _PRIME = 10**18 + 3
+# How many documents beside a source's cut are tried for the words by which the cut misses the target.
+_CORRECTION_STEPS = 1024
 
 
 class Mix(NamedTuple):
@@ -65,19 +67,51 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
         is_spent, target = weight * level > supply, F.least(supply, weight * level)
 
 
-def _copies(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Each copy of a document whose middle comes before its source's target, and the block it starts in."""
+def _lined_up(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Each document's ``place`` in line, its source's words ``before`` it, and its number of ``epochs``.
+
+    Those are the times that the stream passes the document's middle before it reaches the target.
+    """
     order = ["source_key", F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    lined_up = with_running_total(sizes.where("size > 0").drop("source"), order, "size").selectExpr(
-        "source_key", "doc_id", "size", "bigint(running_total) - size AS before"
+    in_order = with_running_total(sizes.where("size > 0").drop("source"), order, "size").selectExpr(
+        "source_key", "doc_id", "size", "place", "bigint(running_total) - size AS before"
+    )
+    beginnings = in_order.groupBy("source_key").agg(F.min("before").alias("beginning")).join(sources, "source_key")
+    line = lookup(in_order, beginnings, "source_key", "inner").withColumn("before", F.expr("before - beginning"))
+    return materialize(line.withColumn("epochs", F.expr("ceil((target - before - size / 2) / source_size)")), "line")
+
+
+def _corrections(line: DataFrame) -> DataFrame:
+    """The documents whose ``change`` of one copy makes up for a long document at a source's cut.
+
+    A source that is short walks on from its cut and takes each document that fits the gap. One that is
+    over walks back, and returns each that fits the excess.
+    """
+    cuts = line.groupBy("source_key").agg(
+        F.expr("max(target) - sum(epochs * size) AS gap"),
+        F.expr("min(place) + count_if(epochs > floor(target / source_size)) AS cut"),
+    )
+    nearby = (
+        lookup(line, cuts, "source_key", "inner")
+        .withColumn("steps", F.expr("IF(gap > 0, place - cut, cut - 1 - place)"))
+        .where(F.col("steps").between(0, _CORRECTION_STEPS))
+        .groupBy("source_key", "gap")
+        .agg(F.expr("array_sort(collect_list(struct(steps, size, doc_id))) AS walk"))
     )
-    beginnings = lined_up.groupBy("source_key").agg(F.min("before").alias("beginning")).join(sources, "source_key")
+    fitting = """aggregate(walk, named_struct('room', abs(gap), 'ids', CAST(array() AS array<long>)),
+        (so_far, doc) -> IF(doc.size > so_far.room, so_far,
+            named_struct('room', so_far.room - doc.size, 'ids', array_append(so_far.ids, doc.doc_id)))).ids"""
+    return nearby.selectExpr(f"explode({fitting}) AS doc_id", "IF(gap > 0, 1, -1) AS change")
+
+
+def _copies(line: DataFrame, block_words: int) -> DataFrame:
+    """Each copy that is taken, and the block it starts in. Copies that fill a gap join the last block."""
     return (
-        lookup(lined_up, beginnings, "source_key", "inner")
-        .selectExpr("*", "ceil((target - (before - beginning) - size / 2) / source_size) AS epochs")
+        line.join(_corrections(line), "doc_id", "left")
+        .withColumn("epochs", F.expr("epochs + coalesce(change, 0)"))
         .where("epochs > 0")
         .selectExpr("*", "explode(sequence(0L, epochs - 1)) AS epoch")
-        .selectExpr("*", f"(epoch * source_size + before - beginning) div {block_words} AS block")
+        .selectExpr("*", f"least((epoch * source_size + before) div {block_words}, blocks - 1) AS block")
         .select("source_key", "block", "doc_id", "epoch")
     )
 
@@ -102,9 +136,10 @@ def plan_mix(
     """Plan a mix of ``share`` times all words in ``document_sizes``, by a ``weight`` per ``source``.
 
     No document is taken more than ``max_epochs`` times, the numbers of copies within a source differ by
-    at most one, and a source misses its target by at most half a document. Null is a source like any
-    other. Nothing is taken of documents without words, or of sources without a positive weight; several
-    weights of one source add up. The plan depends on the rows and ``seed``, not on their partitioning.
+    at most one, and a source usually misses its target by less than one of its short documents, at worst
+    by half a long one. Null is a source like any other. Nothing is taken of documents without words, or of
+    sources without a positive weight; several weights of one source add up. The plan depends on the rows
+    and ``seed``, not on their partitioning.
     """
     sizes = sizes.select("doc_id", "source", "size", _source_key())
     weighed = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
@@ -117,7 +152,7 @@ def plan_mix(
     sources = _with_targets(totals, budget, max_epochs).withColumn("blocks", F.ceil(F.col("target") / block_words))
 
     blocks = materialize(_shards_of_blocks(sources, shards, seed), "blocks")
-    placed = _copies(sizes, sources, block_words, seed).join(blocks, ["source_key", "block"])
+    placed = _copies(_lined_up(sizes, sources, seed), block_words).join(blocks, ["source_key", "block"])
     copies = placed.select("doc_id", "epoch", "shard")
     counted = sizes.join(copies.groupBy("doc_id").count(), "doc_id", "left")
     documents = lookup(counted, sources, "source_key").selectExpr(

@@ -87,6 +87,15 @@ def test_a_mix_meets_its_targets_in_shuffled_shards_whatever_the_partitioning(sp
     assert not runs_python(mixed_documents(docs, mix), capsys)
 
 
+def test_short_documents_make_up_for_a_long_one_at_the_cut(spark):
+    sizes = [1000] * 3 + [10] * 600
+    rows = [(1000 * source + n, str(source), size) for source in range(24) for n, size in enumerate(sizes)]
+    weights = report_frame(spark, [(str(source), 1.0) for source in range(24)], "source string, weight double")
+    mix = plan_mix(report_frame(spark, rows, "doc_id long, source string, size long"), weights, 1.5, block_words=100)
+    per_source = mix.documents.groupBy("source").agg(F.sum("taken"), F.min("copies"), F.max("copies"))
+    assert {tuple(row[1:]) for row in per_source.collect()} == {(13_500, 1, 2)}
+
+
 def test_odd_ids_clashing_columns_and_an_empty_table(spark):
     docs = with_odd_ids(spark, "two words").withColumn("source", F.lit("only"))
     mixed = mixed_documents(docs, plan_training_mix(docs))

@@ -15,7 +15,7 @@ from cartlake.frames import report_frame, union_all
 from cartlake.layers.bronze import ingest_bronze
 from cartlake.layers.gold import build_gold, read_gold
 from cartlake.layers.silver import build_silver
-from cartlake.parallel import WORKERS
+from cartlake.parallel import WORKERS, run_together
 from cartlake.plans.publish import check_and_record
 from cartlake.sources.deliveries import delivered_dates
 from cartlake.sources.slices import PROCESSED_AT, SLICE, DatedTable, as_date, read_existing
@@ -86,6 +86,33 @@ def _run_stage(retry_delay: float, stage: Callable[..., Result], *arguments, **o
     return result
 
 
+def _land(spark: SparkSession, folders: Folders, day: date, retry_delay: float, workers: int) -> None:
+    """The stages that write nothing but a date's own slices, and so depend on no other date."""
+    _run_stage(retry_delay, ingest_bronze, spark, folders.raw, folders.bronze, day)
+    _run_stage(retry_delay, build_silver, spark, folders.bronze, folders.silver, day, workers=workers)
+
+
+def _load_and_publish(
+    spark: SparkSession,
+    folders: Folders,
+    day: date,
+    retry_delay: float,
+    workers: int,
+    volume_threshold: int = VOLUME_THRESHOLD,
+    database: str | None = None,
+) -> DailyResult:
+    """The stages that change gold and the warehouse, which dates must go through one at a time."""
+    run = partial(_run_stage, retry_delay)
+    run(build_gold, spark, folders.silver, folders.gold, day, workers=workers)
+    loads = run(load_warehouse, spark, folders.gold, folders.warehouse, day)
+    checks = run(check_and_record, spark, folders.warehouse, day, volume_threshold)
+    passed = not failed_numbers(checks)
+    if passed:
+        as_of = loaded_until(spark, folders.warehouse, day)
+        run(refresh_warehouse_views, spark, folders.warehouse, as_of, database)
+    return DailyResult(loads, checks, views_refreshed=passed)
+
+
 def run_daily(
     spark: SparkSession,
     folders: Folders,
@@ -103,17 +130,8 @@ def run_daily(
     ``database`` is where the catalog shows the views to other sessions.
     """
     day = as_date(day)
-    run = partial(_run_stage, retry_delay)
-    run(ingest_bronze, spark, folders.raw, folders.bronze, day)
-    run(build_silver, spark, folders.bronze, folders.silver, day, workers=workers)
-    run(build_gold, spark, folders.silver, folders.gold, day, workers=workers)
-    loads = run(load_warehouse, spark, folders.gold, folders.warehouse, day)
-    checks = run(check_and_record, spark, folders.warehouse, day, volume_threshold)
-    passed = not failed_numbers(checks)
-    if passed:
-        as_of = loaded_until(spark, folders.warehouse, day)
-        run(refresh_warehouse_views, spark, folders.warehouse, as_of, database)
-    return DailyResult(loads, checks, views_refreshed=passed)
+    _land(spark, folders, day, retry_delay, workers)
+    return _load_and_publish(spark, folders, day, retry_delay, workers, volume_threshold, database)
 
 
 def summarize_run(spark: SparkSession, folders: Folders, day: date | str) -> RunSummary:
@@ -150,13 +168,28 @@ def pending_dates(spark: SparkSession, folders: Folders) -> list[date]:
     return [day for day in delivered_dates(spark, folders.raw) if day > last_run]
 
 
-def run_dates(spark: SparkSession, folders: Folders, days: Iterable[date], **options) -> DataFrame:
+def run_dates(
+    spark: SparkSession,
+    folders: Folders,
+    days: Iterable[date],
+    retry_delay: float = RETRY_DELAY_SECONDS,
+    workers: int = WORKERS,
+    **options,
+) -> DataFrame:
     """Run the daily job for several dates, oldest first, and return one ``RunSummary`` row for each.
 
-    A failed check ends only that date's run. ``options`` are those of ``run_daily``.
+    While one date is loaded, the next one's bronze and silver are built. If that fails, the earlier date
+    still finishes. A failed check ends only that date's run. ``options`` are those of ``run_daily``.
     """
     summaries = []
-    for day in sorted(days):
-        run_daily(spark, folders, day, **options)
+
+    def finish(day: date) -> None:
+        _load_and_publish(spark, folders, day, retry_delay, workers, **options)
         summaries.append(summarize_run(spark, folders, day))
+
+    landed = []
+    for day in sorted(set(map(as_date, days))):
+        run_together(spark, *landed, partial(_land, spark, folders, day, retry_delay, workers))
+        landed = [partial(finish, day)]
+    run_together(spark, *landed)
     return report_frame(spark, summaries, SUMMARY_SCHEMA)

@@ -4,7 +4,7 @@ import pytest
 
 from cartlake.cli import main
 from cartlake.plans import daily
-from cartlake.plans.daily import Folders, pending_dates, run_daily, summarize_run
+from cartlake.plans.daily import Folders, pending_dates, run_daily, run_dates, summarize_run
 from cartlake.plans.publish import load_check_publish
 from cartlake.warehouse.publication import published_as_of
 from cartlake.warehouse.quality import CheckResult, results_frame
@@ -114,3 +114,16 @@ def test_a_second_failure_skips_the_later_stages(spark, monkeypatch):
     with pytest.raises(OSError):
         run_daily(spark, Folders.under("unused"), DAY_1, retry_delay=0)
     assert calls == [*STAGES[:3], "build_gold"]
+
+
+def test_a_date_finishes_although_the_next_one_cannot_be_read(spark, monkeypatch):
+    def ingest_bronze(spark, raw_dir, bronze_dir, day) -> None:
+        if day == DAY_2:
+            raise OSError("storage is away")
+
+    calls = record_stages(monkeypatch, gold_failures=0)
+    monkeypatch.setattr(daily, "ingest_bronze", ingest_bronze)
+    monkeypatch.setattr(daily, "summarize_run", lambda spark, folders, day: calls.append(day))
+    with pytest.raises(OSError):
+        run_dates(spark, Folders.under("unused"), [DAY_3, DAY_1, DAY_2], retry_delay=0)
+    assert calls == [*STAGES[1:], DAY_1]

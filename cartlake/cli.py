@@ -22,6 +22,7 @@ from cartlake.plans.daily import (
     run_dates,
     summarize_run,
 )
+from cartlake.plans.erasure import erase_persons, superseded_folders
 from cartlake.plans.publish import load_and_publish
 from cartlake.session import build_session
 from cartlake.sources.extracts import Extracts
@@ -101,6 +102,15 @@ def _catch_up(spark: SparkSession, root_dir: str, **options) -> None:
         raise ChecksFailed(f"checks failed after loading {', '.join(failed)}")
 
 
+def _erase(spark: SparkSession, root_dir: str, persons: str) -> None:
+    """Erase persons from all layers, and print the superseded folders that you must still destroy."""
+    folders = Folders.under(root_dir)
+    for erased in erase_persons(spark, folders, spark.read.parquet(persons)):
+        log.info("%s", erased)
+    for path in superseded_folders(spark, folders):
+        print(path)
+
+
 def _profile(spark: SparkSession, bronze_dir: str, sizes_only: bool, output_dir: str | None = None) -> None:
     """Show control totals of bronze, to reconcile it with the source."""
     _output((bronze_sizes if sizes_only else profile_bronze)(spark, bronze_dir), output_dir)
@@ -166,6 +176,7 @@ ARGUMENTS = {
     "--retry-delay": {"type": float, "help": f"seconds before a stage is retried ({RETRY_DELAY_SECONDS})"},
     "--as-of": {"type": date.fromisoformat, "help": "the day from which recency counts (default: today)"},
     "--database": {"help": "the catalog database in which other sessions find the views"},
+    "--persons": {"required": True, "help": "a Parquet table with the column customer_unique_id"},
     "--sizes-only": {"action": "store_true", "help": "count rows per entity and date, not values per column"},
     "--versions-kept": {"type": int, "help": "how many of the newest versions must stay readable (2)"},
     "--store-dir": {"help": "where a query that stores tables or a model keeps them (default: nowhere)"},
@@ -186,6 +197,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "publish": (_publish, "--gold-dir --warehouse-dir --day --volume-threshold --database"),
     "daily": (_daily, "--root-dir --day --volume-threshold --retry-delay --workers --database"),
     "catch-up": (_catch_up, "--root-dir --volume-threshold --retry-delay --workers --database"),
+    "erase": (_erase, "--root-dir --persons"),
     "profile": (_profile, "--bronze-dir --sizes-only --output-dir"),
     "backfill": (_backfill, "--data-dir --warehouse-dir"),
     "load-missed": (_load_missed, "--data-dir --warehouse-dir --day"),

@@ -40,6 +40,12 @@ def replace_folders(
     return list(targets)
 
 
+def replaced_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
+    """Where the earlier contents lie of the folders in ``parent`` whose names begin with ``prefix``."""
+    names = files.list_folders(spark, f"{parent}/_replaced")
+    return [f"{parent}/_replaced/{name}" for name in names if name.startswith(prefix)]
+
+
 def _put_in_place(spark: SparkSession, draft: str, target: str) -> None:
     if files.exists(spark, target):
         files.rename(spark, target, f"{dirname(target)}/_replaced/{files.unique_name(basename(target))}")

@@ -58,12 +58,17 @@ def refresh_warehouse_views(
     with temporary_scratch(spark):
         run_each(spark, lambda name: warehouse.replace(name, rules[name](warehouse)), VIEWS)
     warehouse.notes["views.as_of"] = as_of.isoformat()
+    commit_views(warehouse, database)
+    log.info("published the views as of %s", as_of)
+
+
+def commit_views(warehouse: Warehouse, database: str | None = None) -> None:
+    """Commit a warehouse whose views changed, and point this session and the catalog, if it has one, at them."""
     if database := database or warehouse.notes.get("views.database"):
         _commit_with_catalog(warehouse, database)
     else:
         warehouse.commit()
     register_views(warehouse)
-    log.info("published the views as of %s", as_of)
 
 
 def published_as_of(warehouse: Warehouse) -> date | None:

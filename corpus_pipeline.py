@@ -12,7 +12,8 @@ from cartlake.llm.line_dedup import dedup_lines
 from cartlake.llm.mixing import mixed_documents
 from cartlake.llm.recipe import pack_for_training, plan_training_mix, read_table
 from cartlake.llm.simhash import drop_near_duplicates
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import scratch_folder, temporary_scratch
+from cartlake.sources.versions import TableSet
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +61,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on ``documents``. Each result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run all stages on ``documents``. Each result is written as Parquet to ``work_dir`` and read back.
+
+    Given the same ``work_dir`` again, a run that stopped carries on after its last finished stage. By
+    default it is a new one in the shared folder. A stage's intermediate tables go when it has finished.
+    """
+    results = TableSet(spark, work_dir or scratch_folder(spark, "corpus"))
+    if results.notes.setdefault("input", sf_dir) != sf_dir:
+        raise ValueError(f"{work_dir} holds the results for {results.notes['input']}")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if name not in results:
+            with temporary_scratch(spark):
+                results.replace(name, stage(spark, docs, sf_dir))
+            results.commit()
+        docs = results[name]
     return docs

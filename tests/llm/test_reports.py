@@ -63,7 +63,7 @@ def test_source_mix(spark, sample_dir, texts):
         assert row.taken in (0, row.size, 2 * row.size, 3 * row.size)
         taken[row.source_size, row.target] += row.taken
     assert sum(target for _, target in taken) == pytest.approx(sum(sizes))
-    assert all(abs(words - target) <= max(sizes) / 2 for (_, target), words in taken.items())
+    assert all(abs(words - target) <= min(max(sizes) / 2, 0.02 * target) for (_, target), words in taken.items())
 
 
 def test_packed_pieces(spark, sample_dir, texts):
@@ -150,3 +150,24 @@ def test_each_stage_takes_odd_rows(spark, tmp_path, name, stage):
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_stopped_pipeline_carries_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def shout(spark, docs, folder):
+        calls.append("shout")
+        return materialize(docs.selectExpr("doc_id", "upper(text) AS text"), "loud")
+
+    def fail_once(spark, docs, folder):
+        calls.append("fail_once")
+        return docs if calls.count("fail_once") > 1 else docs.where("raise_error('lost') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shout", shout), ("fail_once", fail_once)])
+    folder, work_dir = write_tables(spark, tmp_path, [(1, "quiet", None, None, 5)], []), f"{tmp_path}/work"
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, folder, work_dir)
+    assert corpus_pipeline.run(spark, folder, work_dir).collect() == [(1, "QUIET")]
+    assert calls == ["shout", "fail_once", "fail_once"]
+    with pytest.raises(ValueError, match="holds the results"):
+        corpus_pipeline.run(spark, f"{folder}/other", work_dir)

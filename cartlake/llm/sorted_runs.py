@@ -80,6 +80,11 @@ class LineRuns:
             )
         return found.where(F.col("holders") >= self.min_docs).drop("holders")
 
+    def expired_folders(self) -> list[str]:
+        """The runs that were compacted or never finished. They are only listed; ask while no batch is added."""
+        unused = set(files.list_folders(self._spark, self._folder)) - {run.name for run in self.runs}
+        return [f"{self._folder}/{name}" for name in sorted(unused) if name.startswith("line_run_")]
+
     def _compacted(self, runs: list[Run]) -> list[Run]:
         while len(full := [run for run in runs if run.level == runs[-1].level]) >= self._fan_in:
             # Read as plain files: Spark 4.1 may plan on a union of bucketed tables keeping its buckets,

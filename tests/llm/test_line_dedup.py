@@ -77,3 +77,5 @@ def test_runs_are_sorted_compacted_by_level_and_skip_settled_lines(spark, tmp_pa
         buckets = [pq.read_table(path)["line_hash"].to_pylist() for path in (tmp_path / run.name).glob("part-*")]
         assert all(hashes == sorted(hashes) for hashes in buckets)
         assert len(buckets) == 2 and sum(map(len, buckets)) == size
+    needed = {path.name for path in tmp_path.iterdir() if str(path) not in runs.expired_folders()}
+    assert needed == {"manifests", *(run.name for run in runs.runs)}

@@ -15,7 +15,7 @@ from cartlake.llm.line_dedup import dedup_batch, dedup_lines
 from cartlake.llm.mixing import document_sizes, mixed_documents, plan_mix
 from cartlake.llm.neighbours import build_index, search
 from cartlake.llm.packing import pack, sequences
-from cartlake.llm.repeats import remove_repeats
+from cartlake.llm.repeats import without_repeats
 from cartlake.llm.revisits import resolve_revisits
 from cartlake.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from cartlake.llm.simhash import drop_near_duplicates
@@ -59,8 +59,8 @@ def _new_lines(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _repeats(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Cut later copies of long passages, giving each document's removed spans and kept bytes."""
-    return remove_repeats(spark.read.parquet(args.input), args.min_bytes)
+    """Cut later copies of long passages out of the documents."""
+    return without_repeats(spark.read.parquet(args.input), args.min_bytes)
 
 
 def _near_copies(spark: SparkSession, args: Namespace) -> DataFrame:

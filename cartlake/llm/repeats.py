@@ -13,6 +13,7 @@ would be many times its size, so the suffixes are dealt into groups that can be
 Keys only bring windows together. Every match is decided on the bytes, so the result is exact.
 """
 
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cartlake.frames import union_all
 from cartlake.llm.batches import Batches, flat_bytes, map_batches, map_groups, pieces, runs
-from cartlake.llm.corpus import one_row_per_id, text_bytes
+from cartlake.llm.corpus import one_row_per_id, text_bytes, unpacked, with_notes
 from cartlake.llm.disk import sparing_disk
 from cartlake.llm.suffix_array import anchor_reach, anchored_fragments, longest_previous_factors
 from cartlake.operators.joins import lookup
@@ -165,20 +166,53 @@ def _repeated_windows(texts: DataFrame, length: int, keep_first: bool, lane_size
         fragments = _with_lanes(_rekeyed(compared.where("bytes IS NOT NULL"), length, width), lane_size)
 
 
+def _covered(texts: DataFrame, min_length: int, keep_first: bool, lane_size: int) -> DataFrame:
+    """Per ``doc_id`` that has any, the byte ranges ``covered`` by repeats. They may overlap and have no order."""
+    if min_length < 8 or lane_size < 2:
+        raise ValueError("repeats must have at least 8 bytes, and lanes at least 2 fragments")
+    with sparing_disk(texts.sparkSession):
+        repeated = _repeated_windows(texts, min_length, keep_first, lane_size)
+    span = F.array("start", F.col("start") + F.col("windows") + (min_length - 1))
+    return repeated.groupBy("doc_id").agg(F.collect_list(span).alias("covered"))
+
+
+def _maximal_spans(covered: list[list[int]] | None) -> list[tuple[int, int]]:
+    edges = []
+    for start, end in sorted(covered or ()):
+        if edges and start <= edges[-1]:
+            edges[-1] = max(edges[-1], end)
+        else:
+            edges += [start, end]
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def _outside(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    edges = [0, *chain.from_iterable(spans), len(text)]
+    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
 def _cut_out(batches: Batches) -> Batches:
     for batch in pieces(batches, "text", _PIECE_BYTES):
-        all_spans, all_kept = [], []
-        for text, covered in zip(batch["text"].to_pylist(), batch["covered"].to_pylist()):
-            edges = [0]
-            for start, end in sorted(covered or ()):
-                if len(edges) > 1 and start <= edges[-1]:
-                    edges[-1] = max(edges[-1], end)
-                else:
-                    edges += [start, end]
-            all_spans.append(list(zip(edges[1::2], edges[2::2])))
-            all_kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], [*edges[1::2], None])))
-        rows = batch.select(["doc_id", "n_bytes"]).append_column("spans", pa.array(all_spans, _SPANS))
-        yield rows.append_column("kept", pa.array(all_kept, pa.binary()))
+        spans = list(map(_maximal_spans, batch["covered"].to_pylist()))
+        kept = list(map(_outside, batch["text"].to_pylist(), spans))
+        rows = batch.select(["doc_id", "n_bytes"]).append_column("spans", pa.array(spans, _SPANS))
+        yield rows.append_column("kept", pa.array(kept, pa.binary()))
+
+
+def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """A span without the characters that lie only partly in it. In UTF-8 their later bytes are 10xxxxxx."""
+    while start < end and text[start] >> 6 == 0b10:
+        start += 1
+    while start < end < len(text) and text[end] >> 6 == 0b10:
+        end -= 1
+    return start, end
+
+
+def _cut_out_characters(texts: pa.Array, covered: pa.Array) -> pa.Array:
+    def cut(text: bytes, ranges: list[list[int]] | None) -> bytes:
+        return _outside(text, [_whole_characters(text, *span) for span in _maximal_spans(ranges)])
+
+    return pa.array([cut(text.as_py(), ranges.as_py()) for text, ranges in zip(texts, covered)], pa.binary())
 
 
 def remove_repeats(
@@ -194,16 +228,24 @@ def remove_repeats(
     A null text is empty, and shorter texts than ``min_length`` stay whole. Rows without an id are left
     out, and rows that share one are one document (see ``one_row_per_id``). Other columns are ignored.
     """
-    if min_length < 8 or lane_size < 2:
-        raise ValueError("repeats must have at least 8 bytes, and lanes at least 2 fragments")
     texts = one_row_per_id(docs).select("doc_id", text_bytes().alias("text"))
-    with sparing_disk(docs.sparkSession):
-        repeated = _repeated_windows(texts, min_length, keep_first, lane_size)
-    span = F.array("start", F.col("start") + F.col("windows") + (min_length - 1))
-    covered = repeated.groupBy("doc_id").agg(F.collect_list(span).alias("covered"))
+    covered = _covered(texts, min_length, keep_first, lane_size)
     marked = texts.join(covered.hint("shuffle_hash"), "doc_id", "left")
     return map_batches(
         marked.withColumn("n_bytes", F.octet_length("text").cast("long")),
         _cut_out,
         "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
     )
+
+
+def without_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
+    """The documents, with the later copies that ``remove_repeats`` finds cut out of ``text``.
+
+    A character that is only partly covered stays, so valid text stays valid. A null text stays null, and
+    a document that is all copies stays with an empty one. Ids are treated as in ``remove_repeats``.
+    """
+    docs = one_row_per_id(docs)
+    covered = _covered(docs.select("doc_id", text_bytes().alias("text")), min_length, True, LANE_SIZE)
+    marked = with_notes(docs, covered).withColumn("text", F.col("document.text"))
+    kept = F.arrow_udf(_cut_out_characters, "binary")(text_bytes(), "covered").cast("string")
+    return unpacked(marked, text=F.when(F.isnotnull("text"), kept))

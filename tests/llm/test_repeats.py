@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartlake.llm.repeats import remove_repeats
+from cartlake.llm.repeats import remove_repeats, without_repeats
 from cartlake.llm.suffix_array import anchored_fragments, longest_previous_factors, previous_smaller
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, with_odd_ids
 
@@ -102,3 +102,19 @@ def test_odd_ids_and_an_empty_table(spark):
     text = prose(Random(3), 60)
     assert by_id(remove_repeats(with_odd_ids(spark, text)), "kept") == {1: text.encode(), 2: b""}
     assert remove_repeats(corpus(spark, [])).collect() == []
+
+
+def test_documents_lose_later_copies_but_no_part_of_a_character(spark):
+    # The characters before the passage end with the same byte, and those after it begin with the same.
+    passage = prose(Random(9), 80)
+    texts = [f"é{passage}é", f"ĩ{passage}à", passage, None, ""]
+    assert by_id(without_repeats(corpus(spark, texts)), "text") == {0: texts[0], 1: "ĩà", 2: "", 3: None, 4: ""}
+
+
+def test_documents_keep_their_other_columns(spark):
+    passage = prose(Random(9), 80)
+    docs = with_odd_ids(spark, passage)
+    cleaned = without_repeats(docs)
+    assert by_id(cleaned, "text", "lines") == {1: (passage, "extra"), 2: ("", "extra")}
+    assert cleaned.columns == docs.columns
+    assert without_repeats(corpus(spark, [])).collect() == []

@@ -2,30 +2,28 @@
 
 A long document is cut into chunks that overlap their neighbours, and different tasks encode them with
 offsets. Near a chunk's edge its tokens may be wrong. Two chunks are spliced at a *stable* place in
-their overlap, where both begin a new pre-token, with the same ids on either side, and which is
-further from their edges than a special token is long. That is exact, by induction from the first
-chunk: the left one has seen all that decides the pieces before the place, so the whole text is split
-there too; and the splitting pattern keeps no state, so from there on the right one agrees with it.
+their overlap, where both have a safe boundary (see ``chunk_encoders``) with the same ids on either
+side. That is exact, by induction from the first chunk: the left one has seen all that decides the
+tokens before the place, so the whole text has a boundary there too; and the tokenizer starts afresh
+at it, so from there on the right one agrees with the whole text.
 
 Where an overlap has no such place, as inside one enormous word, the document is cut again with
 wider overlaps. At worst it ends up as a single chunk.
 """
 
-import unicodedata
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cartlake.frames import union_all
 from cartlake.llm.batches import Batches, map_batches, pieces, spread
+from cartlake.llm.chunk_encoders import ChunkEncoder, broadcast_definition, chunk_encoder
 from cartlake.llm.corpus import one_row_per_id
-from cartlake.llm.encoder import ID_TYPE, broadcast_tokenizer, encodable_text, worker_encoder
+from cartlake.llm.encoder import encodable_text
 from cartlake.sources.scratch import materialize_measured
 
 _WIDENING = 16
@@ -56,19 +54,13 @@ def _chunks(docs: DataFrame, size: int, overlap: int) -> DataFrame:
     return whole.where(~is_long).unionByName(spread(cut, "doc_id", "chunk"))
 
 
-def _encode_with_offsets(tokenizer: Tokenizer, text: str, overlap: int) -> tuple[int, list, list]:
+def _encode_with_offsets(encoder: ChunkEncoder, text: str, overlap: int) -> tuple[int, list, list]:
     """A chunk's number of tokens, and the stable places in its first and last ``overlap`` characters."""
-    # The splitting pattern looks at most three characters past a piece.
-    margin = 3 + max((len(token.content) for token in tokenizer.get_added_tokens_decoder().values()), default=0)
-    encoded = tokenizer.encode(text, add_special_tokens=False)
-    ids, offsets = encoded.ids, encoded.offsets
-    piece_starts = (np.flatnonzero(np.diff(encoded.word_ids)) + 1).tolist()
+    (ids, boundaries), margin = encoder.encode(text), encoder.margin
 
     def stable_places(zone_start: int) -> Iterator[tuple[str, int]]:
-        for token in piece_starts:
-            place = offsets[token][0]
-            # Normalization may join a mark with a letter that lies any distance before it.
-            if margin <= place - zone_start <= overlap - margin and not unicodedata.combining(text[place]):
+        for token, place in boundaries:
+            if margin <= place - zone_start <= overlap - margin and encoder.is_safe(text, place):
                 yield f"{place - zone_start} {ids[token - 1]} {ids[token]}", token
 
     head, tail = (list(dict(stable_places(start)).items()) for start in (0, len(text) - overlap))
@@ -76,14 +68,13 @@ def _encode_with_offsets(tokenizer: Tokenizer, text: str, overlap: int) -> tuple
 
 
 def _encode(batches: Batches, definition: Broadcast, overlap: int) -> Batches:
-    encoder = worker_encoder(definition.value)
+    encoder = chunk_encoder(definition.value)
     for batch in pieces(batches, "text", _PIECE_BYTES):
         # A chunk without neighbours needs no offsets.
         has_neighbours = pc.greater(batch["n_chunks"], 1)
-        id_bytes = pc.binary_length(encoder.encode(pc.if_else(has_neighbours, "", batch["text"])))
-        results = [(size // ID_TYPE.itemsize, [], []) for size in id_bytes.to_pylist()]
+        results = [(count, [], []) for count in encoder.count(pc.if_else(has_neighbours, "", batch["text"]))]
         for row in pc.indices_nonzero(has_neighbours).to_pylist():
-            results[row] = _encode_with_offsets(encoder.tokenizer, batch["text"][row].as_py(), overlap)
+            results[row] = _encode_with_offsets(encoder, batch["text"][row].as_py(), overlap)
         counts, heads, tails = zip(*results)
         yield (
             batch.drop_columns("text")
@@ -114,13 +105,14 @@ def count_tokens(
 ) -> DataFrame:
     """Per ``doc_id``, the text's ``n_bytes``, its ``n_tokens`` and the ``n_chunks`` that were spliced.
 
-    The count is the library's for the whole text, without added special tokens; their strings in a
-    text count as one token each. A null or empty text has none. Rows without an id are left out, and
-    rows that share one count once (see ``one_row_per_id``). Other columns are ignored.
+    The tokenizer is a ``tokenizers`` file or a SentencePiece ``.model``. The count is that library's for
+    the whole text, without added special tokens; their strings in a text are treated as it does by
+    default. A null or empty text has no tokens. Rows without an id are left out, and rows that share
+    one count once (see ``one_row_per_id``). Other columns are ignored.
     """
     if overlap_chars < 1:
         raise ValueError("chunks must overlap")
-    definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    definition = broadcast_definition(docs.sparkSession, tokenizer_path)
     texts = one_row_per_id(docs).select("doc_id", encodable_text().alias("text"))
     pending, overlap, finished = texts, overlap_chars, []
     while True:

@@ -12,14 +12,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from cartlake.llm.chunk_encoders import chunk_encoder
 from cartlake.llm.encoder import ID_TYPE, Encoder, tokenizer_file
 from cartlake.llm.packing import pack, sequences
 from cartlake.llm.token_counts import count_tokens
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, with_odd_ids
 
-BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 TRICKY_PIECES = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u180e'sa1.Σ\u0301\u0323漢", "re", "<|", "<|endoftext|>"]
 
 
@@ -33,7 +35,14 @@ def encoder(name: str) -> Encoder:
     return Encoder(Path(tokenizer_file(name)).read_text())
 
 
+@cache
+def piece_library() -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=tokenizer_file(PIECES))
+
+
 def true_ids(name: str, text: str | None) -> list[int]:
+    if name == PIECES:
+        return piece_library().encode(text or "")
     return library(name).encode(text or "", add_special_tokens=False).ids
 
 
@@ -49,7 +58,16 @@ def test_remembered_segments_give_the_ids_of_whole_texts(name, texts):
     assert list(map(as_ids, encoded)) == [true_ids(name, text) for text in texts]
 
 
-@pytest.mark.parametrize("name", [BYTES, WORDS])
+@settings(deadline=None, max_examples=300)
+@given(parts=st.lists(st.sampled_from([*TRICKY_PIECES, "\u2581", "<s>", "the"]) | st.text(max_size=3), min_size=2))
+def test_tokens_after_a_safe_boundary_do_not_depend_on_where_a_chunk_begins(parts):
+    pieces, chunk = chunk_encoder(Path(tokenizer_file(PIECES)).read_bytes()), "".join(parts[1:])
+    (ids, boundaries), whole = pieces.encode(chunk), true_ids(PIECES, "".join(parts))
+    for token, place in boundaries:
+        assert not pieces.is_safe(chunk, place) or ids[token:] == whole[token - len(ids) :]
+
+
+@pytest.mark.parametrize("name", [BYTES, WORDS, PIECES])
 def test_spliced_counts_equal_those_of_whole_texts(spark, name):
     random = Random(1)
     texts = [

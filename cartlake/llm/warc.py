@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from io import BytesIO
 from itertools import takewhile
 from typing import BinaryIO
-from urllib.parse import urljoin, urlsplit, urlunsplit
+from urllib.parse import urlsplit, urlunsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,19 @@ def _normal_escape(escape: re.Match) -> str:
     return character if character in _UNRESERVED else escape[0].upper()
 
 
+def _without_dot_segments(path: str) -> str:
+    """Resolve ``.`` and ``..`` in an absolute path. Empty segments stay, as they may name another resource."""
+    segments = []
+    for segment in path.split("/")[1:]:
+        if segment == "..":
+            del segments[-1:]
+        elif segment != ".":
+            segments.append(segment)
+    if path.endswith(("/.", "/..")):
+        segments.append("")
+    return "/" + "/".join(segments)
+
+
 def canonical_url(url: str | None) -> str | None:
     """One spelling for all URLs of a resource, or None for what is no absolute URL.
 
@@ -50,7 +63,7 @@ def canonical_url(url: str | None) -> str | None:
     host = parts.netloc.rpartition("@")[2].lower().removesuffix(_DEFAULT_PORTS.get(parts.scheme, "")).rstrip(":.")
     if not parts.scheme or not host:
         return None
-    path = urljoin("/", f".{parts.path}") if "/." in parts.path else parts.path
+    path = _without_dot_segments(parts.path) if "/." in parts.path else parts.path
     parameters = [each for each in parts.query.split("&") if each and not _TRACKING.match(each)]
     query = "&".join(sorted(parameters, key=lambda each: each.partition("=")[0]))
     return urlunsplit((parts.scheme, host, path or "/", query, ""))

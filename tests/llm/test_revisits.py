@@ -44,6 +44,9 @@ def resolved(spark, *records: bytes) -> dict:
         ("<https://example.com:443/a/./b/../%7e%2f>", "https://example.com/a/~%2F"),
         ("http://example.com:8080/A?b=2&utm_source=x&a=9&&a=1", "http://example.com:8080/A?a=9&a=1&b=2"),
         ("https://example.com:80/a//b/", "https://example.com:80/a//b/"),
+        ("http://example.com/a//b/./.hidden", "http://example.com/a//b/.hidden"),
+        ("http://example.com/a//../b/c/..", "http://example.com/a/b/"),
+        ("http://example.com/../%2e%2E/.", "http://example.com/"),
         ("http://[::1]:80/.well-known", "http://[::1]/.well-known"),
         *((url, None) for url in ("/relative", "http://[broken", "", None)),
     ],

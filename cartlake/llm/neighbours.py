@@ -183,7 +183,8 @@ def _tiles(postings: DataFrame, probes: DataFrame) -> DataFrame:
     both = postings.selectExpr("vec_id", "embedding", "list_id", "false AS is_query").unionByName(
         probes.selectExpr("*", "true AS is_query")
     )
-    placed = lookup(both, pages.join(lanes, "list_id"), "list_id", "inner").selectExpr(
+    # There is at most one row for each centroid, and those already fit in every task's memory.
+    placed = both.join(F.broadcast(pages.join(lanes, "list_id")), "list_id").selectExpr(
         "*",
         "pmod(xxhash64(vec_id), IF(is_query, lanes, pages)) AS own",
         "explode(sequence(0L, IF(is_query, pages, lanes) - 1)) AS other",

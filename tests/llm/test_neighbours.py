@@ -69,6 +69,14 @@ def test_recall_reaches_nine_tenths(spark, monkeypatch, shape):
     assert index.postings.where("is_resident").count() == 4000 < index.postings.count()
 
 
+def test_postings_are_not_shuffled_by_list_on_the_way_to_their_tiles(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    vectors = report_frame(spark, enumerate(clustered(4, 20).tolist()), VECTORS)
+    search(build_index(vectors), vectors).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "list_id" in line]
+    assert "BroadcastHashJoin" in joins[0]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [2.0, -5.0]), (4, [-1.0, -0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]

@@ -6,10 +6,12 @@ Commands that return documents keep their columns, so one command's output is th
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.frames import report_frame
+from cartlake.llm import stored
 from cartlake.llm.decision_list import drop_rejected, learn_decision_list
 from cartlake.llm.line_dedup import dedup_batch, dedup_lines
 from cartlake.llm.mixing import document_sizes, mixed_documents, plan_mix
@@ -27,25 +29,38 @@ from cartlake.sources import files
 
 log = logging.getLogger(__name__)
 
+Model = TypeVar("Model")
+
 
 def _revisits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the not-modified revisits in WARC files the payloads that they stand for."""
     return resolve_revisits(read_warc(spark, args.input))
 
 
+def _model(spark: SparkSession, args: Namespace, learn: Callable[..., Model], save: Callable, load: Callable) -> Model:
+    """Learn from ``--labels`` and keep the result in ``--model``. Without labels, read it from there."""
+    if not args.labels and not args.model:
+        raise SystemExit("give --labels, --model or both")
+    if not args.labels:
+        return load(spark, args.model)
+    model = learn(spark.read.parquet(args.input), spark.read.parquet(args.labels))
+    if args.model:
+        save(spark, args.model, model)
+    return model
+
+
 def _filter(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Learn quality rules from labels, log them, and keep the documents that pass."""
-    docs = spark.read.parquet(args.input)
-    rules = learn_decision_list(docs, spark.read.parquet(args.labels))
+    """Keep the documents that pass learned quality rules, and log those rules."""
+    rules = _model(spark, args, learn_decision_list, stored.save_decision_list, stored.load_decision_list)
     for rule in rules:
         log.info("rejecting where %s", rule)
-    return drop_rejected(docs, rules)
+    return drop_rejected(spark.read.parquet(args.input), rules)
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Learn a quality classifier from labels, and add its score to every document."""
-    docs = spark.read.parquet(args.input)
-    return score_quality(docs, fit_rule_ensemble(docs, spark.read.parquet(args.labels)))
+    """Add a learned quality classifier's score to every document."""
+    model = _model(spark, args, fit_rule_ensemble, stored.save_rule_ensemble, stored.load_rule_ensemble)
+    return score_quality(spark.read.parquet(args.input), model)
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -86,8 +101,14 @@ def _pack(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Index vectors, and find each query's nearest by inner product."""
-    return search(build_index(spark.read.parquet(args.input)), spark.read.parquet(args.queries), args.k, args.recall)
+    """Find each query's nearest vectors by inner product. The input is a table of vectors, or a kept index."""
+    if stored.holds_index(spark, args.input):
+        index = stored.load_index(spark, args.input)
+    else:
+        index = build_index(spark.read.parquet(args.input))
+    if args.keep_index:
+        stored.save_index(spark, args.keep_index, index)
+    return search(index, spark.read.parquet(args.queries), args.k, args.recall)
 
 
 def _source_weight(text: str) -> tuple[str, float]:
@@ -96,7 +117,8 @@ def _source_weight(text: str) -> tuple[str, float]:
 
 
 _OPTIONS = {
-    "--labels": {"required": True, "help": "table of doc_id and quality, 0 or 1"},
+    "--labels": {"help": "table of doc_id and quality, 0 or 1, to learn from"},
+    "--model": {"help": "new JSON file for what is learned; without --labels, the one to apply"},
     "--min-docs": {"type": int, "default": 3, "help": "documents that make a line common"},
     "--runs-dir": {"required": True, "help": "folder that remembers the lines of earlier batches"},
     "--batch": {"required": True, "help": "name of this batch; a name is counted only once"},
@@ -105,11 +127,12 @@ _OPTIONS = {
     "--weights": {"type": _source_weight, "nargs": "+", "required": True, "metavar": "SOURCE=WEIGHT"},
     "--share": {"type": float, "default": 1.0, "help": "size of the mix, as a multiple of the corpus"},
     "--seed": {"type": int, "default": 0},
-    "--tokenizer": {"required": True, "help": "JSON file of the tokenizers library"},
+    "--tokenizer": {"required": True, "help": "tokenizers file, or for counting also a SentencePiece .model"},
     "--end-id": {"type": int, "required": True, "help": "token that ends each document"},
     "--pad-id": {"type": int, "default": 0, "help": "token that fills the last sequence"},
     "--length": {"type": int, "default": 2048, "help": "tokens per sequence"},
     "--queries": {"required": True, "help": "table of vec_id and embedding, like the input"},
+    "--keep-index": {"help": "folder for the index, which later searches can take as their input"},
     "--k": {"type": int, "default": 20, "help": "neighbours per query"},
     "--recall": {"type": float, "default": 0.96, "help": "share of the true neighbours to aim at"},
 }
@@ -128,8 +151,8 @@ def _parser() -> ArgumentParser:
         own.set_defaults(job=job)
 
     command("revisits", _revisits)
-    command("filter", _filter, "--labels")
-    command("score", _score, "--labels")
+    command("filter", _filter, "--labels", "--model")
+    command("score", _score, "--labels", "--model")
     command("lines", _lines, "--min-docs")
     command("new-lines", _new_lines, "--runs-dir", "--batch", "--min-docs")
     command("repeats", _repeats, "--min-bytes")
@@ -137,7 +160,7 @@ def _parser() -> ArgumentParser:
     command("mix", _mix, "--weights", "--share", "--seed")
     command("tokens", _tokens, "--tokenizer")
     command("pack", _pack, "--tokenizer", "--end-id", "--pad-id", "--length")
-    command("search", _search, "--queries", "--k", "--recall")
+    command("search", _search, "--queries", "--keep-index", "--k", "--recall")
     return parser
 
 

@@ -1,13 +1,16 @@
 """The command line, from tables to tables."""
 
 import os
+from random import Random
 
 import pytest
 
 from cartlake.frames import report_frame
 from cartlake.llm.cli import main
 from cartlake.llm.encoder import tokenizer_file
-from tests.llm.corpora import by_id
+from tests.llm.corpora import by_id, corpus, prose
+from tests.llm.test_neighbours import VECTORS, clustered
+from tests.llm.test_quality import LABELS
 
 DOCS = "doc_id long, text string, source string"
 FOOTER = "a footer that every document carries"
@@ -46,6 +49,34 @@ def test_a_later_batch_loses_the_lines_of_earlier_ones(spark, tmp_path, run):
     assert deliver("tuesday", [1]) == {1: 1}
 
 
+def test_kept_models_judge_a_later_batch_without_labels(spark, tmp_path, run):
+    random = Random(1)
+    texts = [prose(random, 80).replace(" ", "### " if number % 2 else " ") for number in range(44)]
+    corpus(spark, texts[:40]).write.parquet(str(tmp_path / "first"))
+    corpus(spark, texts[40:]).write.parquet(str(tmp_path / "later"))
+    report_frame(spark, [(n, 1 - n % 2) for n in range(40)], LABELS).write.parquet(str(tmp_path / "labels"))
+
+    def applied_later(command: str):
+        model = ("--model", str(tmp_path / f"{command}.json"))
+        run(command, "first", f"{command}-first", "--labels", str(tmp_path / "labels"), *model)
+        return run(command, "later", f"{command}-later", *model)
+
+    assert set(by_id(applied_later("filter"), "text")) == {0, 2}
+    assert set(by_id(applied_later("score").where("score > 0.5"), "text")) == {0, 2}
+    with pytest.raises(SystemExit, match="--labels"):
+        run("filter", "later", "unjudged")
+
+
+def test_a_kept_index_finds_what_the_new_one_found(spark, tmp_path, run):
+    vectors = report_frame(spark, enumerate(clustered(1, 1500).tolist()), VECTORS)
+    vectors.write.parquet(str(tmp_path / "vectors"))
+    vectors.where("vec_id % 50 = 0").write.parquet(str(tmp_path / "queries"))
+    queries = ("--queries", str(tmp_path / "queries"))
+    first = sorted(run("search", "vectors", "first", *queries, "--keep-index", str(tmp_path / "index")).collect())
+    assert len(first) == 30 * 20
+    assert sorted(run("search", "index", "again", *queries).collect()) == first
+
+
 def test_an_existing_output_is_refused_before_any_work(tmp_path, run):
     (tmp_path / "taken").mkdir()
     with pytest.raises(SystemExit):

@@ -47,6 +47,10 @@ def replaced_folders(spark: SparkSession, parent: str, prefix: str = "") -> list
 
 
 def _put_in_place(spark: SparkSession, draft: str, target: str) -> None:
-    if files.exists(spark, target):
-        files.rename(spark, target, f"{dirname(target)}/_replaced/{files.unique_name(basename(target))}")
-    files.rename(spark, draft, target)
+    with ExitStack() as on_failure:
+        if files.exists(spark, target):
+            replaced = f"{dirname(target)}/_replaced/{files.unique_name(basename(target))}"
+            files.rename(spark, target, replaced)
+            on_failure.callback(files.rename, spark, replaced, target)
+        files.rename(spark, draft, target)
+        on_failure.pop_all()

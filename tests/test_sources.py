@@ -112,3 +112,18 @@ def test_no_job_starts_after_a_failure(spark):
     with pytest.raises(KeyError):
         run_each(spark, fail, range(50), workers=2)
     assert len(started) <= 2
+
+
+def test_a_slice_is_put_back_if_its_replacement_cannot_be_renamed(spark, tmp_path, monkeypatch):
+    table, rename = DatedTable(spark, str(tmp_path)), files.rename
+    table.replace_slice("2025-01-01", spark.range(2))
+
+    def refuse_drafts(spark, path: str, new_path: str) -> None:
+        if "/_draft" in path:
+            raise OSError("store unavailable")
+        rename(spark, path, new_path)
+
+    monkeypatch.setattr(files, "rename", refuse_drafts)
+    with pytest.raises(OSError, match="unavailable"):
+        table.replace_slice("2025-01-01", spark.range(5))
+    assert ids(table.read_slice("2025-01-01", "id long")) == [0, 1]

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution describes the whole plan again after every stage, so the short form is much cheaper.
     "spark.sql.ui.explainMode": "simple",
+    # Opening a table lists a folder for each month. Beyond 32 folders, Spark would run a job for that every time.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A pointer or a rename says that a table is complete, so no marker file is needed.
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Recording the Python call site of every column costs more than planning a daily batch.

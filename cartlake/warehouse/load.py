@@ -80,20 +80,26 @@ def commit_loads(warehouse: Warehouse, loads: Mapping[date, Sequence[LoadResult]
 def load_dates(
     warehouse: Warehouse, gold_dir: str, days: Sequence[date], overwrite: Sequence[str] | None = None
 ) -> dict[date, list[LoadResult]]:
-    """Upsert the gold snapshots of ``days`` one after another, oldest first. The caller commits.
+    """Upsert the gold snapshots of ``days`` one after another, oldest first. The caller commits."""
+    days = sorted(days)
+    dimensions = load_dimensions(warehouse, gold_dir, days)
+    facts = load_facts(warehouse, gold_dir, days, overwrite)
+    return {day: [*dimensions[day], facts[day]] for day in days}
+
 
-    Each date's fact rows see the dimensions only as they stood on that date, so catching up on
-    several dates equals loading them singly, while their keys are resolved in one pass.
+def load_facts(
+    warehouse: Warehouse, gold_dir: str, days: Sequence[date], overwrite: Sequence[str] | None = None
+) -> dict[date, LoadResult]:
+    """Upsert the fact rows of ``days`` in that order, once their dimensions are loaded.
+
+    Each date's rows see the dimensions only as they stood on that date, so catching up on several
+    dates equals loading them singly, while their keys are resolved in one pass.
     """
-    days = sorted(days)
-    results = load_dimensions(warehouse, gold_dir, days)
     gold = read_gold(warehouse.spark, gold_dir, FACT.name).where(F.col(BATCH).isin(days))
     with temporary_scratch(warehouse.spark):
         keyed = warehouse.resolve_keys(loaded_on_batch_date(gold))
         resolved = materialize(keyed, "resolved", partitioned_by=BATCH if len(days) > 1 else None)
-        for day in days:
-            results[day].append(load_fact(warehouse, resolved.where(F.col(BATCH) == day), day, overwrite))
-    return results
+        return {day: load_fact(warehouse, resolved.where(F.col(BATCH) == day), day, overwrite) for day in days}
 
 
 def load_dimensions(

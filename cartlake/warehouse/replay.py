@@ -20,7 +20,7 @@ from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder, temporary_scratch
 from cartlake.tables import CREATED_AT, FACT, TABLES
 from cartlake.warehouse.history import History
-from cartlake.warehouse.load import REFUSALS, LoadResult, load_dates, load_dimension
+from cartlake.warehouse.load import REFUSALS, LoadResult, load_dimension, load_dimensions, load_facts
 from cartlake.warehouse.store import Warehouse
 
 LOAD_REPORT_SCHEMA = f"""{BATCH} date, table_name string, input_rows bigint, rejected bigint,
@@ -53,11 +53,18 @@ def temporary_gold(extracts: Extracts, only: str | None = None) -> Iterator[tupl
 
 
 def load_archive(extracts: Extracts, warehouse: Warehouse) -> dict[date, list[LoadResult]]:
-    """Upsert every batch of an archive, oldest first, and commit."""
-    with temporary_gold(extracts) as (gold_dir, dates):
-        results = load_dates(warehouse, gold_dir, dates)
+    """Upsert every batch of an archive, oldest first, and commit. The dimensions load while gold's fact is built."""
+    spark = extracts.spark
+
+    def replay_dimensions() -> dict[date, list[LoadResult]]:
+        with temporary_gold(extracts, only=",".join(DIMENSION_SOURCES)) as (gold_dir, dates):
+            return load_dimensions(warehouse, gold_dir, dates)
+
+    with temporary_scratch(spark):
+        dimensions, fact_dir = run_together(spark, replay_dimensions, lambda: gold_of_all_dates(extracts, FACT.name))
+        facts = load_facts(warehouse, fact_dir, list(dimensions))
     warehouse.commit()
-    return results
+    return {day: [*dimensions[day], facts[day]] for day in dimensions}
 
 
 def readable_fact(warehouse: Warehouse) -> DataFrame:

@@ -77,7 +77,8 @@ def _in_shared_buckets(entries: DataFrame, bucket_limit: int) -> DataFrame:
     )
     shared = buckets.where("members > 1 AND has_home")
     sized = shared.select("key", F.when(F.col("members") > bucket_limit, F.col("varying")).alias("varying"))
-    return lookup(entries, sized, "key", "inner")
+    # Spark takes the entries to be as small as the nodes that they are made from, and would broadcast them.
+    return lookup(entries, sized.hint("merge"), "key", "inner")
 
 
 def _split(crowded: DataFrame, parts: int) -> DataFrame:

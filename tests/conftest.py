@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartlake.session import build_session
 from tests.archives import messy_archive, write_archive
@@ -46,6 +47,19 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Give the physical plans of the test's Parquet writes so far whose path holds some text."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str, **options) -> None:
+        writes.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return lambda text: [plan for path, plan in writes if text in path]
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -106,3 +106,9 @@ def test_one_whole_row_stays_per_group_despite_odd_ids(spark):
 def test_a_distance_that_the_keys_do_not_cover_is_refused(spark):
     with pytest.raises(ValueError):
         near_duplicate_groups(corpus(spark, ["text"]), max_distance=4)
+
+
+def test_bucket_entries_are_never_broadcast(spark, written_plans):
+    group_fingerprints(spark.range(50).selectExpr("id AS doc_id", "xxhash64(id) AS fingerprint"))
+    (plan,) = written_plans("/buckets-")
+    assert "Broadcast" not in plan

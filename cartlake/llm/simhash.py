@@ -146,8 +146,9 @@ def group_fingerprints(
         prints = materialize(prints.select("doc_id", "fingerprint"), "fingerprints")
         nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
         roots = component_roots(_forest(nodes, max_distance, bucket_limit), "node", "root")
-    groups = nodes.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS component_id")
-    return lookup(prints, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rooted = nodes.join(roots.hint("merge"), "node", "left")
+    groups = rooted.selectExpr("fingerprint", "coalesce(root, node) AS component_id")
+    return lookup(prints, groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:

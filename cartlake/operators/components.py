@@ -13,7 +13,8 @@ from cartlake.sources.scratch import materialize_measured
 
 def _with_lowest_neighbour(edges: DataFrame, of: str) -> DataFrame:
     lowest = edges.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("lowest"))
-    return lookup(edges, lowest, of)
+    # Edges compress so well that a table of millions looks small enough to broadcast.
+    return lookup(edges, lowest.hint("merge"), of)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -112,3 +112,9 @@ def test_bucket_entries_are_never_broadcast(spark, written_plans):
     group_fingerprints(spark.range(50).selectExpr("id AS doc_id", "xxhash64(id) AS fingerprint"))
     (plan,) = written_plans("/buckets-")
     assert "Broadcast" not in plan
+
+
+def test_edges_and_groups_are_never_broadcast(spark, written_plans):
+    groups = group_fingerprints(spark.range(6).selectExpr("id AS doc_id", "id AS fingerprint"))
+    plans = [*written_plans("/edges-"), groups._jdf.queryExecution().executedPlan().toString()]
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)

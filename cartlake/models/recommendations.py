@@ -24,6 +24,12 @@ from cartlake.sources.scratch import materialize_measured
 # The affinities of a rarely bought product are damped as if it had this many more buyers.
 SMOOTHING = 5
 
+# Everyone reads the first page of the bestsellers, so its readers are dealt over this many copies of it.
+BESTSELLER_COPIES = 1024
+
+# Offers are reduced in tasks of roughly this many.
+OFFERS_PER_TASK = 250_000
+
 # What names a ranked list. That of the bestsellers has no source product.
 LIST = ["source", "is_bestsellers"]
 _BESTSELLERS = ("'' AS source", "true AS is_bestsellers")
@@ -67,7 +73,11 @@ def _candidates(owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
     # Joining by page keeps a person from meeting the whole list of a popular product.
     pages = union_all(readers).selectExpr("*", f"explode(sequence(1, {_page('depth')})) AS page")
     entries = lists.selectExpr("*", f"{_page('place')} AS page")
-    return lookup(pages, entries, [*LIST, "page"], "inner").where("place <= depth")
+    # Each later page is longer and has fewer readers, so it gets half as many copies.
+    copies = f"IF(is_bestsellers, greatest(shiftright({BESTSELLER_COPIES}L, page - 1), 1), 1)"
+    dealt = pages.selectExpr("*", f"pmod(xxhash64({PERSON}), {copies}) AS copy")
+    copied = entries.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
+    return lookup(dealt, copied, [*LIST, "page", "copy"], "inner").where("place <= depth")
 
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
@@ -76,9 +86,13 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     members, seen = materialize_measured(describe_members(baskets), "owned", rows=F.count("*"))
     owned = members.selectExpr(f"order_id AS {PERSON}", "product_id")
     offers = _candidates(owned, _ranked_lists(members, seen["rows"]), count).select(PERSON, "product_id", "score")
+    # The join multiplies its rows, so they are dealt out anew before any task has to remember them.
+    width = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(width, seen["rows"] * count // OFFERS_PER_TASK)
     # Owned products join in without a score, which marks them.
     unowned = (
         union_all([offers, owned.select(PERSON, "product_id")])
+        .repartition(tasks, PERSON, "product_id")
         .groupBy(PERSON, "product_id")
         .agg(F.max("score").alias("score"), F.expr("every(score IS NOT NULL) AS is_new"))
         .where("is_new")

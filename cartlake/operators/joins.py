@@ -1,8 +1,12 @@
-"""The many-to-one join, safe when one key holds a large share of the rows."""
+"""The many-to-one join, safe when one key holds a large share of the rows, and ways to shuffle less for it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The 64-bit words of a key filter, 4 MB in all.
+FILTER_WORDS = 1 << 19
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -20,3 +24,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
+
+
+def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may occur in ``others``, and those whose key certainly does not.
+
+    Only the first need be shuffled for a join. Rows that share a key stay together. What is broadcast
+    is a Bloom filter of bounded size: beyond some millions of keys it lets more rows through, but
+    never loses a match.
+    """
+    key_hash = f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _hash"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (32, 40, 48))
+    marks = (f"_hash & {FILTER_WORDS - 1} AS _word", f"{bits} AS _bits")
+    words = others.selectExpr(key_hash).selectExpr(*marks).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
+    probed = rows.selectExpr("*", key_hash).selectExpr("*", *marks).join(F.broadcast(words), "_word", "left")
+    may_match = "(coalesce(_set, 0) & _bits) = _bits"
+    return probed.where(may_match).selectExpr(*rows.columns), probed.where(f"NOT {may_match}").selectExpr(*rows.columns)

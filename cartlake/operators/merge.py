@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cartlake.operators.joins import split_by_keys
+
 FIRST_LOADED = "first_loaded"
 LAST_LOADED = "last_loaded"
 
@@ -39,7 +41,8 @@ def revisions(stored: DataFrame, offered: DataFrame, keys: Sequence[str], overwr
     def differs(columns: Sequence[str]) -> str:
         return " OR ".join(["false", *(f"NOT {name} <=> revised.{name}" for name in columns)])
 
-    both = stored.alias("old").join(offered.alias("new"), list(keys))
+    candidates, _ = split_by_keys(stored, offered, keys)
+    both = candidates.alias("old").join(offered.alias("new"), list(keys))
     return both.selectExpr("old.*", f"struct({', '.join(values)}) AS revised").selectExpr(
         "*",
         f"{differs(overwrite)} AS is_updated",
@@ -50,9 +53,11 @@ def revisions(stored: DataFrame, offered: DataFrame, keys: Sequence[str], overwr
 def apply_revisions(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows, each with the fields of the struct ``revised`` that ``changes`` has for its key."""
     revised = changes.schema["revised"].dataType.names
-    return stored.join(changes.select(*keys, "revised"), list(keys), "left").selectExpr(
+    candidates, untouched = split_by_keys(stored, changes, keys)
+    changed = candidates.join(changes.select(*keys, "revised"), list(keys), "left").selectExpr(
         *(
             f"IF(revised IS NULL, {name}, revised.{name}) AS {name}" if name in revised else name
             for name in stored.columns
         )
     )
+    return untouched.unionByName(changed)

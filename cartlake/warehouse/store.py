@@ -65,8 +65,9 @@ class Warehouse(TableSet):
         key gets its surrogate key and ``created_at``. A known key takes only the ``overwrite``
         columns, by default those that the table declares updatable.
 
-        Known rows are found by their key, in whichever month they lie, by a scan that a small batch is
-        broadcast to. Only the months in which a row changes are rewritten.
+        Known rows are found by their key, in whichever month they lie, by a scan that a filter of the
+        batch's keys is broadcast to. Only the months in which a row changes are rewritten, and their other
+        rows are copied without a shuffle.
         """
         if overwrite is None:
             overwrite = table.updatable or list(table.attributes)

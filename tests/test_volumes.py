@@ -1,9 +1,12 @@
 """Jobs move few bytes and give no task a large share, even where nothing is small enough to broadcast."""
 
+import re
+
 import pytest
 
 from cartlake.entities import PERSON
 from cartlake.models.recommendations import _candidates
+from cartlake.operators.merge import apply_revisions, revisions
 
 
 @pytest.fixture(autouse=True)
@@ -17,3 +20,15 @@ def test_the_readers_of_the_bestsellers_are_spread_over_tasks(spark, many_partit
     tasks = _candidates(owned, lists, 10).selectExpr("spark_partition_id() AS task")
     sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     assert sum(sizes) == 2000 * 11 and max(sizes) < sum(sizes) / 4
+
+
+def test_an_upsert_shuffles_only_the_stored_rows_that_are_offered(spark, capsys):
+    loaded = [f"DATE '2025-01-01' AS {name}" for name in ("first_loaded", "last_loaded")]
+    stored = spark.range(50_000).selectExpr("string(id) AS key", "0 AS value", *loaded)
+    offered = spark.range(0, 60_000, 500).selectExpr("string(id) AS key", "1 AS value", *loaded)
+    changes = revisions(stored, offered, ["key"], ["value"])
+    totals = apply_revisions(stored, changes, ["key"]).selectExpr("count(*)", "sum(value)")
+    assert totals.collect() == [(50_000, 100)]
+    totals.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 2000

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import IS_DELIVERED
 from cartlake.frames import report_frame, union_all
 from cartlake.operators.joins import lookup
+from cartlake.sources.scratch import materialize
 from cartlake.tables import CREATED_AT, FACT, TABLES
 from cartlake.warehouse.store import Warehouse
 
@@ -21,14 +22,28 @@ MEASURES = {
 }
 
 
+def _dangling_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``value`` that the fact of a ``step`` points to and that its ``dimension`` lacks."""
+    cells = ", ".join(f"'{link.dimension}', bigint({link.column})" for link in FACT.links)
+    pointers = tables[FACT.name].selectExpr("step", f"stack({len(FACT.links)}, {cells}) AS (dimension, value)")
+    keys = (
+        tables[name].selectExpr("step", f"'{name}' AS dimension", f"bigint({table.primary_key}) AS value", "1 AS found")
+        for name, table in TABLES.items()
+        if table is not FACT
+    )
+    values = union_all([pointers.dropna(), *keys]).groupBy("value", "dimension", "step")
+    return values.agg(F.max("found").alias("found")).where("found IS NULL").drop("found")
+
+
 def _fact_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
     """What each fact row of each step adds to the measures."""
-    fact, dangling = tables[FACT.name], []
+    # Dangling values are normally few, so Spark broadcasts them and the fact rows are not shuffled.
+    fact, missing = tables[FACT.name], materialize(_dangling_values(tables), "dangling")
+    dangling = []
     for column, _, dimension in FACT.links:
-        key = TABLES[dimension].primary_key
-        targets = tables[dimension].selectExpr("step", f"{key} AS {column}", f"true AS has_{column}")
-        fact = lookup(fact, targets.distinct(), [column, "step"])
-        dangling.append(f"({column} IS NOT NULL AND has_{column} IS NULL)")
+        own = missing.where(F.col("dimension") == dimension).selectExpr("value", "step", f"true AS lacks_{column}")
+        fact = lookup(fact.withColumn("value", F.col(column).cast("bigint")), own, ["value", "step"])
+        dangling.append(f"lacks_{column} IS NOT NULL")
     return fact.selectExpr(
         "step",
         "1 AS fact_rows",
@@ -38,7 +53,7 @@ def _fact_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _key_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _key_findings(tables: Mapping[str, DataFrame], steps: int) -> DataFrame:
     """For each natural key and step, whether it is stored twice and whether its identity has changed."""
     identities = union_all(
         tables[name].selectExpr(
@@ -50,14 +65,15 @@ def _key_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, table in TABLES.items()
     )
-    keys = identities.groupBy("key", "name", "step").agg(
-        F.count("*").alias("copies"), F.struct(F.max("number"), F.max(CREATED_AT)).alias("identity")
-    )
-    so_far = Window.partitionBy("key", "name").orderBy("step")
-    has_changed = F.min("identity").over(so_far) != F.max("identity").over(so_far)
-    return keys.select(
-        "step", F.expr("int(copies > 1) AS duplicate_keys"), has_changed.cast("int").alias("rekeyed_rows")
-    )
+    per_step, findings = [], []
+    for step in range(steps):
+        number, created = (f"max(IF(step = {step}, {name}, NULL))" for name in ("number", CREATED_AT))
+        copies = f"count_if(step = {step})"
+        per_step += [f"{copies} AS copies_{step}", f"IF({copies} > 0, struct({number}, {created}), NULL) AS id_{step}"]
+        changes = " OR ".join(f"id_{step} != id_{earlier}" for earlier in range(step + 1))
+        findings.append(f"{step}, int(copies_{step} > 1), int({changes})")
+    keys = identities.groupBy("key", "name").agg(*map(F.expr, per_step))
+    return keys.selectExpr(f"stack({steps}, {', '.join(findings)}) AS (step, duplicate_keys, rekeyed_rows)")
 
 
 def audit_states(spark: SparkSession, states: Mapping[str, Warehouse]) -> DataFrame:
@@ -74,6 +90,6 @@ def audit_states(spark: SparkSession, states: Mapping[str, Warehouse]) -> DataFr
         for name in TABLES
     }
     sums = (F.sum(name).cast(sql_type).alias(name) for name, sql_type in MEASURES.items())
-    totals = union_all([_fact_findings(tables), _key_findings(tables)]).groupBy("step").agg(*sums)
+    totals = union_all([_fact_findings(tables), _key_findings(tables, len(steps))]).groupBy("step").agg(*sums)
     stages = report_frame(spark, enumerate(states), "step int, stage string")
     return stages.join(totals, "step", "left").fillna(0).select("stage", *MEASURES)

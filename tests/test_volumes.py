@@ -7,6 +7,11 @@ import pytest
 from cartlake.entities import PERSON
 from cartlake.models.recommendations import _candidates
 from cartlake.operators.merge import apply_revisions, revisions
+from cartlake.sources.extracts import Extracts
+from cartlake.warehouse.audit import audit_states
+from cartlake.warehouse.history import backfill_warehouse
+from cartlake.warehouse.store import Warehouse
+from tests.test_scaling import plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -14,6 +19,11 @@ def no_broadcasts(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture(scope="module")
+def stored_dir(spark, messy_dir, tmp_path_factory) -> str:
+    return backfill_warehouse(Extracts(spark, messy_dir), str(tmp_path_factory.mktemp("stored"))).folder
+
+
 def test_the_readers_of_the_bestsellers_are_spread_over_tasks(spark, many_partitions):
     owned = spark.range(2000).selectExpr(f"id AS {PERSON}", "'own' AS product_id")
     lists = spark.range(1, 40).selectExpr("IF(id < 30, '', 'other') AS source", "id < 30 AS is_bestsellers", "id place")
@@ -32,3 +42,13 @@ def test_an_upsert_shuffles_only_the_stored_rows_that_are_offered(spark, capsys)
     totals.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
     assert 0 < sum(map(float, shuffled)) < 2000
+
+
+def test_an_audit_finds_orphans_and_new_keys_with_one_shuffle_of_the_natural_keys(spark, stored_dir):
+    sound, damaged = Warehouse(spark, stored_dir), Warehouse(spark, stored_dir)
+    sellers = sound["dim_seller"]
+    damaged.replace("dim_seller", sellers.withColumn("seller_key", -sellers.seller_key))
+    audit = audit_states(spark, {"sound": sound, "damaged": damaged})
+    assert plan_of(audit).count("Exchange hashpartitioning(key#") == 1
+    found = {row.stage: (row.orphan_rows, row.rekeyed_rows) for row in audit.collect()}
+    assert found == {"sound": (0, 0), "damaged": (sound["fact_order"].count(), sellers.count())}

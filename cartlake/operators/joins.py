@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.frames import union_all
+
 # The 64-bit words of a key filter, 4 MB in all.
 FILTER_WORDS = 1 << 19
 
@@ -40,3 +42,14 @@ def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tu
     probed = rows.selectExpr("*", key_hash).selectExpr("*", *marks).join(F.broadcast(words), "_word", "left")
     may_match = "(coalesce(_set, 0) & _bits) = _bits"
     return probed.where(may_match).selectExpr(*rows.columns), probed.where(f"NOT {may_match}").selectExpr(*rows.columns)
+
+
+def with_found(rows: DataFrame, row_id: str, found: Sequence[DataFrame]) -> DataFrame:
+    """Add to wide ``rows`` the columns of several narrow tables that have at most one row per ``row_id``.
+
+    A chain of lookups shuffles the whole row for each. Made on the row's id and one column each, and
+    brought together here, they shuffle it once.
+    """
+    cells = union_all(found)
+    merged = cells.groupBy(row_id).agg(*(F.max(name).alias(name) for name in cells.columns if name != row_id))
+    return rows.join(merged, row_id, "left")

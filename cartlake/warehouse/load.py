@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH
 from cartlake.layers.gold import gold_dates, read_gold
+from cartlake.operators.joins import lookup, with_found
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.operators.survivors import smallest_rows
 from cartlake.parallel import run_each, run_together
@@ -97,11 +98,26 @@ def load_facts(
     """
     gold = read_gold(warehouse.spark, gold_dir, FACT.name).where(F.col(BATCH).isin(days))
     with temporary_scratch(warehouse.spark):
-        keyed = warehouse.resolve_keys(loaded_on_batch_date(gold))
-        resolved = materialize(keyed, "resolved", partitioned_by=BATCH if len(days) > 1 else None)
+        resolved = resolve_offers(warehouse, loaded_on_batch_date(gold), BATCH if len(days) > 1 else None)
         return {day: load_fact(warehouse, resolved.where(F.col(BATCH) == day), day, overwrite) for day in days}
 
 
+def resolve_offers(warehouse: Warehouse, offered: DataFrame, partitioned_by: str | None = None) -> DataFrame:
+    """Write down fact rows with their surrogate keys as of ``first_loaded``, the date of their load.
+
+    ``has_rivals`` is true where the same load may have another row for the item, and otherwise null.
+    """
+    rows = materialize(offered.selectExpr("*", "monotonically_increasing_id() AS _row"), "offered")
+    found = [
+        warehouse.resolve_keys(rows.select("_row", FIRST_LOADED, gold_column), FIRST_LOADED).select("_row", column)
+        for column, gold_column, _ in FACT.resolved_links
+    ]
+    items = rows.selectExpr("_row", f"xxhash64({', '.join(FACT.key)}, {FIRST_LOADED}) AS item")
+    rivals = lookup(items, items.groupBy("item").count().where("count > 1"), "item", "left_semi")
+    keyed = with_found(rows, "_row", [*found, rivals.selectExpr("_row", "true AS has_rivals")])
+    return materialize(keyed.drop("_row"), "resolved", partitioned_by)
+
+
 def load_dimensions(
     warehouse: Warehouse, gold_dir: str, days: Sequence[date]
 ) -> dict[date, list[LoadResult]]:
@@ -125,7 +141,7 @@ def load_dimension(warehouse: Warehouse, table: Table, batch: DataFrame) -> Load
 def load_fact(
     warehouse: Warehouse, resolved: DataFrame, day: date, overwrite: Sequence[str] | None
 ) -> LoadResult:
-    """Upsert the fact rows whose keys resolved, and make the others of ``day`` that date's quarantine."""
+    """Upsert the accepted rows of ``resolve_offers``, and make the others of ``day`` that date's quarantine."""
 
     def upsert() -> Changes:
         return warehouse.upsert(FACT, _accepted_rows(resolved), overwrite)
@@ -158,7 +174,8 @@ def _accepted_rows(resolved: DataFrame) -> DataFrame:
     """
     deciding = [LAST_LOADED, BATCH, *(name for name in FACT.columns if name not in FACT.key)]
     accepted = resolved.where(IS_ACCEPTED)
-    return smallest_rows(accepted, FACT.key, deciding, carried=[FIRST_LOADED, *_RESOLVED_KEYS])
+    winners = smallest_rows(accepted.where("has_rivals"), FACT.key, deciding, carried=[FIRST_LOADED, *_RESOLVED_KEYS])
+    return accepted.where("has_rivals IS NULL").selectExpr(*winners.columns).union(winners)
 
 
 def refused_rows(resolved: DataFrame) -> DataFrame:

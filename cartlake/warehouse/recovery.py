@@ -13,7 +13,7 @@ from cartlake.operators.joins import lookup
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import materialize, temporary_scratch
+from cartlake.sources.scratch import temporary_scratch
 from cartlake.sources.slices import as_date
 from cartlake.tables import FACT
 from cartlake.warehouse import load
@@ -80,7 +80,7 @@ def _load_and_retry(
     waiting = warehouse[WAITING].where(~is_of_day)
     retried = _with_arrived_zips(warehouse, waiting, day).withColumn(FIRST_LOADED, F.lit(day))
     offered = union_all([load.loaded_on_batch_date(gold.where(is_of_day)), retried])
-    resolved = materialize(warehouse.resolve_keys(offered, as_of=FIRST_LOADED), "resolved")
+    resolved = load.resolve_offers(warehouse, offered)
     # No later delivery can mend an unreadable item id, so such rows do not wait.
     held = resolved.where(IS_REFUSED).dropna(subset="order_item_id").select(BATCH, *FACT.columns)
     released = resolved.where(IS_ACCEPTED).where(~is_of_day)

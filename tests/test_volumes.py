@@ -1,15 +1,19 @@
 """Jobs move few bytes and give no task a large share, even where nothing is small enough to broadcast."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from cartlake.entities import PERSON
+from cartlake.layers import star
 from cartlake.models.recommendations import _candidates
 from cartlake.operators.merge import apply_revisions, revisions
 from cartlake.sources.extracts import Extracts
+from cartlake.sources.scratch import materialize
 from cartlake.warehouse.audit import audit_states
 from cartlake.warehouse.history import backfill_warehouse
+from cartlake.warehouse.load import loaded_on_batch_date, resolve_offers
 from cartlake.warehouse.store import Warehouse
 from tests.test_scaling import plan_of
 
@@ -52,3 +56,14 @@ def test_an_audit_finds_orphans_and_new_keys_with_one_shuffle_of_the_natural_key
     assert plan_of(audit).count("Exchange hashpartitioning(key#") == 1
     found = {row.stage: (row.orphan_rows, row.rekeyed_rows) for row in audit.collect()}
     assert found == {"sound": (0, 0), "damaged": (sound["fact_order"].count(), sellers.count())}
+
+
+def test_keys_are_resolved_on_narrow_rows_with_the_result_of_a_chain_of_lookups(
+    spark, messy_dir, stored_dir, written_plans
+):
+    warehouse = Warehouse(spark, stored_dir)
+    gold = materialize(loaded_on_batch_date(star.fact_order(Extracts(spark, messy_dir).typed)), "gold")
+    chained = warehouse.resolve_keys(gold)
+    assert Counter(resolve_offers(warehouse, gold).select(chained.columns).collect()) == Counter(chained.collect())
+    (plan,) = written_plans("/resolved-")
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1

@@ -18,7 +18,7 @@ from cartlake.sources import files
 from cartlake.sources.drafts import replace_folders
 from cartlake.sources.extracts import Extracts, distinct_dates
 from cartlake.sources.scratch import scratch_folder
-from cartlake.tables import TABLES, Table
+from cartlake.tables import COMPRESSION, TABLES, Table
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,8 @@ def gold_of_all_dates(extracts: Extracts, only: str | None = None) -> str:
     gold_dir = scratch_folder(extracts.spark, "gold")
 
     def build(name: str) -> None:
-        star.GOLD_TABLES[name](extracts.typed).write.partitionBy(BATCH).parquet(f"{gold_dir}/{name}")
+        rows = star.GOLD_TABLES[name](extracts.typed)
+        rows.write.partitionBy(BATCH).parquet(f"{gold_dir}/{name}", compression=COMPRESSION)
 
     run_each(extracts.spark, build, select_names(star.GOLD_TABLES, only))
     return gold_dir

@@ -61,13 +61,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_parent_folder(spark)}/{files.unique_name(purpose)}"
 
 
-def materialize(rows: DataFrame, purpose: str, partitioned_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, partitioned_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     This cuts the lineage, and later plans get column pruning and the table's true size.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, partitionBy=partitioned_by)
+    rows.write.parquet(folder, partitionBy=partitioned_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
 
 

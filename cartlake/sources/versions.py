@@ -48,6 +48,9 @@ class TableSet:
     from different threads. ``notes`` holds small JSON values that are committed with the data.
     """
 
+    # The Parquet codec, by default the session's.
+    compression: str | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -108,7 +111,7 @@ class TableSet:
             writer = rows.withColumn("part", self.part(name)).write.partitionBy("part")
         else:
             writer = rows.write
-        writer.parquet(f"{self.folder}/{name}/{version}")
+        writer.parquet(f"{self.folder}/{name}/{version}", compression=self.compression)
         return self._folders_of(name, version)
 
     def expired_folders(self, versions_kept: int = 2) -> list[str]:

@@ -11,6 +11,9 @@ from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 
 CREATED_AT = "created_at"
 
+# The star's bytes are mostly random ids written as text, which Parquet's default codec cannot shrink.
+COMPRESSION = "zstd"
+
 
 class Tables(Protocol):
     """Anything that gives the six tables by name."""

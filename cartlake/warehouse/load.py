@@ -20,7 +20,7 @@ from cartlake.operators.survivors import smallest_rows
 from cartlake.parallel import run_each, run_together
 from cartlake.sources.scratch import materialize, observed, temporary_scratch
 from cartlake.sources.slices import as_date
-from cartlake.tables import DIMENSIONS, FACT, Table
+from cartlake.tables import COMPRESSION, DIMENSIONS, FACT, Table
 from cartlake.warehouse.store import Changes, Warehouse
 
 log = logging.getLogger(__name__)
@@ -107,7 +107,8 @@ def resolve_offers(warehouse: Warehouse, offered: DataFrame, partitioned_by: str
 
     ``has_rivals`` is true where the same load may have another row for the item, and otherwise null.
     """
-    rows = materialize(offered.selectExpr("*", "monotonically_increasing_id() AS _row"), "offered")
+    numbered = offered.selectExpr("*", "monotonically_increasing_id() AS _row")
+    rows = materialize(numbered, "offered", compression=COMPRESSION)
     found = [
         warehouse.resolve_keys(rows.select("_row", FIRST_LOADED, gold_column), FIRST_LOADED).select("_row", column)
         for column, gold_column, _ in FACT.resolved_links
@@ -115,7 +116,7 @@ def resolve_offers(warehouse: Warehouse, offered: DataFrame, partitioned_by: str
     items = rows.selectExpr("_row", f"xxhash64({', '.join(FACT.key)}, {FIRST_LOADED}) AS item")
     rivals = lookup(items, items.groupBy("item").count().where("count > 1"), "item", "left_semi")
     keyed = with_found(rows, "_row", [*found, rivals.selectExpr("_row", "true AS has_rivals")])
-    return materialize(keyed.drop("_row"), "resolved", partitioned_by)
+    return materialize(keyed.drop("_row"), "resolved", partitioned_by, COMPRESSION)
 
 
 def load_dimensions(

@@ -13,7 +13,7 @@ from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED, apply_revisions,
 from cartlake.sources.scratch import materialize_measured, observed, temporary_scratch
 from cartlake.sources.slices import DatedTable
 from cartlake.sources.versions import TableSet
-from cartlake.tables import CREATED_AT, FACT, TABLES, Table
+from cartlake.tables import COMPRESSION, CREATED_AT, FACT, TABLES, Table
 
 
 class Changes(NamedTuple):
@@ -27,6 +27,8 @@ class Changes(NamedTuple):
 class Warehouse(TableSet):
     """The star schema in a folder. Nothing that is written to it shows before ``commit``."""
 
+    compression = COMPRESSION
+
     @property
     def rejects(self) -> DatedTable:
         """The quarantine of refused fact rows."""

@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartlake.entities import PERSON
@@ -67,3 +69,8 @@ def test_keys_are_resolved_on_narrow_rows_with_the_result_of_a_chain_of_lookups(
     assert Counter(resolve_offers(warehouse, gold).select(chained.columns).collect()) == Counter(chained.collect())
     (plan,) = written_plans("/resolved-")
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+def test_the_warehouse_is_stored_with_a_codec_that_shrinks_ids(stored_dir):
+    footers = map(pq.read_metadata, Path(stored_dir).rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartlake.entities import BATCH, ZIP
 from cartlake.layers import star
 from cartlake.layers.star import ORDER_IN_BATCH
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, split_by_keys
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.operators.survivors import deciding_columns, fields_of, smallest_rows
 from cartlake.parallel import run_each
@@ -51,7 +51,8 @@ def winning_headers(keyed_headers: DataFrame, wanted: Collection[str] = HEADER_O
     uses this row, so repeated orders can be reduced before they multiply their items.
     """
     deciding = deciding_columns(HEADER_ORDER, {"customer_id", *wanted})
-    carried = [name for name in keyed_headers.columns if name == CUSTOMER_ZIP]
+    keys = {"customer_key", "customer_location_key"}.intersection(wanted)
+    carried = [name for name in keyed_headers.columns if name in (CUSTOMER_ZIP, *keys)]
     return smallest_rows(keyed_headers.dropna(subset="customer_key"), ORDER_IN_BATCH, deciding, carried)
 
 
@@ -114,13 +115,14 @@ class History:
         It has the item's key, the gold ``columns`` asked for, ``first_loaded`` and ``last_loaded``.
         """
         overwritten = set(map(FACT.gold_name, updatable))
-        latest = [name for name in columns if name in overwritten]
+        latest = [name for name in columns if FACT.gold_name(name) in overwritten]
         frozen = [name for name in columns if name not in (*FACT.key, *latest)]
         deliveries = self._accepted_deliveries(set(columns))
         item_order = [name for name in ITEM_ORDER if name in deliveries.columns]
 
         def winner(day_order: str, wanted: list[str]) -> Column:
-            payload = ", ".join(dict.fromkeys([*deciding_columns(item_order, wanted), BATCH, *wanted]))
+            deciding = deciding_columns(item_order, set(map(FACT.gold_name, wanted)))
+            payload = ", ".join(dict.fromkeys([*deciding, BATCH, *wanted]))
             return F.expr(f"min(struct({day_order} AS _day, {payload}))")
 
         items = deliveries.groupBy(*FACT.key).agg(
@@ -162,6 +164,42 @@ class History:
         return seen.selectExpr(f"* EXCEPT ({ZIP}, known_since)", f"IF(known_since <= {BATCH}, {ZIP}, NULL) {ZIP}")
 
 
+class _KeyedHistory(History):
+    """A history whose items can be asked for their stored columns, since a warehouse holds its dimensions.
+
+    The join that tells whether an id was known also brings its surrogate key, so no row is shuffled for it again.
+    """
+
+    def __init__(self, extracts: Extracts, warehouse: Warehouse, orders: DataFrame | None):
+        super().__init__(extracts)
+        self.warehouse = warehouse
+        self.orders = orders
+
+    def _keyed(self, rows: DataFrame, party: str, wanted: Collection[str]) -> DataFrame:
+        if self.orders is not None:
+            rows, _ = split_by_keys(rows, self.orders, ["order_id"])
+        party_id, dimension = f"{party}_id", f"dim_{party}"
+        parties = self.warehouse[dimension].selectExpr(party_id, f"{party}_key AS _key", f"{FIRST_LOADED} AS _since")
+        keys = [f"IF(_since <= {BATCH}, _key, NULL) AS {party}_key"]
+        if (location := f"{party}_location_key") in wanted:
+            batches = star.GOLD_TABLES[dimension](self.extracts.typed)
+            located = self.warehouse.resolve_keys(batches.selectExpr(f"{party_id} _id", BATCH, f"{ZIP} {party}_{ZIP}"))
+            places = F.map_from_entries(F.collect_list(F.struct(BATCH, location))).alias("_places")
+            parties = parties.join(located.groupBy(F.col("_id").alias(party_id)).agg(places), party_id, "left")
+            keys.append(f"_places[{BATCH}] AS {location}")
+        return lookup(rows, parties, party_id).selectExpr(*rows.columns, *keys)
+
+
+def keyed_final_items(extracts: Extracts, warehouse: Warehouse, since: date | None = None) -> DataFrame:
+    """An archive's final fact rows with the keys of a ``warehouse`` that already holds its dimensions.
+
+    Given ``since``, only the items with an accepted delivery on or after that date are worked out.
+    """
+    orders = extracts.text("order_item").where(F.col(BATCH) >= since) if since else None
+    items = _KeyedHistory(extracts, warehouse, orders).final_items(list(FACT.attributes))
+    return items.where(F.col(LAST_LOADED) >= since) if since else items
+
+
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The warehouse that a folder holds, or else the one that loading it as an archive would leave."""
     stored = Warehouse(spark, folder)
@@ -175,7 +213,6 @@ def backfill_warehouse(extracts: Extracts, warehouse_dir: str) -> Warehouse:
         raise ValueError(f"{warehouse_dir} already holds a warehouse")
     warehouse.create_tables()
     run_each(extracts.spark, lambda table: warehouse.insert(table, history.dimension(table)), DIMENSIONS)
-    items = history.final_items(list(FACT.columns))
-    warehouse.insert(FACT, warehouse.resolve_keys(items, as_of=LAST_LOADED))
+    warehouse.insert(FACT, keyed_final_items(extracts, warehouse))
     warehouse.commit()
     return warehouse

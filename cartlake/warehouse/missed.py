@@ -15,8 +15,8 @@ from cartlake.operators.merge import LAST_LOADED
 from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize, scratch_folder, temporary_scratch
-from cartlake.tables import DIMENSIONS, FACT, TABLES, Table
-from cartlake.warehouse.history import REPORT_DATE, History, backfill_warehouse
+from cartlake.tables import COMPRESSION, DIMENSIONS, FACT, TABLES, Table
+from cartlake.warehouse.history import REPORT_DATE, History, backfill_warehouse, keyed_final_items
 from cartlake.warehouse.store import Changes, Warehouse
 
 
@@ -29,15 +29,15 @@ def load_missed_date(batches: Extracts, warehouse: Warehouse, day: date) -> dict
     is_affected = F.col(LAST_LOADED) >= day
 
     def correct(table: Table, rows: DataFrame) -> Changes:
-        return warehouse.upsert(table, materialize(rows, "corrected"), overwrite=list(table.attributes))
+        corrected = materialize(rows, "corrected", compression=COMPRESSION)
+        return warehouse.upsert(table, corrected, overwrite=list(table.attributes))
 
     warehouse.create_tables()
     with temporary_scratch(warehouse.spark):
         changes = run_each(
             warehouse.spark, lambda table: correct(table, history.dimension(table).where(is_affected)), DIMENSIONS
         )
-        items = history.final_items(list(FACT.columns)).where(is_affected)
-        changes.append(correct(FACT, warehouse.resolve_keys(items, as_of=LAST_LOADED)))
+        changes.append(correct(FACT, keyed_final_items(history.extracts, warehouse, since=day)))
     warehouse.commit()
     return dict(zip(TABLES, changes))
 

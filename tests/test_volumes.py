@@ -74,3 +74,9 @@ def test_keys_are_resolved_on_narrow_rows_with_the_result_of_a_chain_of_lookups(
 def test_the_warehouse_is_stored_with_a_codec_that_shrinks_ids(stored_dir):
     footers = map(pq.read_metadata, Path(stored_dir).rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_a_backfill_joins_items_to_products_and_sellers_once(spark, messy_dir, tmp_path, written_plans):
+    backfill_warehouse(Extracts(spark, messy_dir), str(tmp_path))
+    (plan,) = written_plans("/fact_order/")
+    assert len(re.findall(r"Join \[_key_hash#\w+, (?:product|seller)_id#", plan)) == 2

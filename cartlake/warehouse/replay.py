@@ -14,7 +14,7 @@ from cartlake.entities import BATCH
 from cartlake.frames import report_frame
 from cartlake.functions.exact import with_plain_numbers
 from cartlake.layers.gold import gold_of_all_dates, read_gold
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, with_found
 from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder, temporary_scratch
@@ -69,12 +69,14 @@ def load_archive(extracts: Extracts, warehouse: Warehouse) -> dict[date, list[Lo
 
 def readable_fact(warehouse: Warehouse) -> DataFrame:
     """The stored fact with each dimension key replaced by the id or zip that it points to."""
-    fact = warehouse[FACT.name]
+    fact, found = warehouse[FACT.name], []
     shown = {link: link.shown_as for link in FACT.resolved_links}
     for link, name in shown.items():
         dimension = TABLES[link.dimension]
         ids = warehouse[dimension.name].select(dimension.surrogate_key, *dimension.key)
-        fact = lookup(fact, ids.toDF(link.column, name), link.column)
+        pointers = fact.select(FACT.surrogate_key, link.column)
+        found.append(lookup(pointers, ids.toDF(link.column, name), link.column).drop(link.column))
+    fact = with_found(fact, FACT.surrogate_key, found)
     plain = [name for name in FACT.attributes if name in FACT.columns]
     return with_plain_numbers(fact.select(FACT.surrogate_key, *FACT.key, *shown.values(), *plain))
 

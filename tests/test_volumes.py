@@ -16,6 +16,7 @@ from cartlake.sources.scratch import materialize
 from cartlake.warehouse.audit import audit_states
 from cartlake.warehouse.history import backfill_warehouse
 from cartlake.warehouse.load import loaded_on_batch_date, resolve_offers
+from cartlake.warehouse.replay import readable_fact
 from cartlake.warehouse.store import Warehouse
 from tests.test_scaling import plan_of
 
@@ -80,3 +81,8 @@ def test_a_backfill_joins_items_to_products_and_sellers_once(spark, messy_dir, t
     backfill_warehouse(Extracts(spark, messy_dir), str(tmp_path))
     (plan,) = written_plans("/fact_order/")
     assert len(re.findall(r"Join \[_key_hash#\w+, (?:product|seller)_id#", plan)) == 2
+
+
+def test_whole_fact_rows_are_shuffled_once_to_show_their_ids(spark, stored_dir):
+    plan = plan_of(readable_fact(Warehouse(spark, stored_dir)))
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1

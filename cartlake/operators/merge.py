@@ -13,15 +13,18 @@ LAST_LOADED = "last_loaded"
 KEY_LANES = 1 << 16
 
 
-def with_fresh_keys(rows: DataFrame, name: str, natural_key: Sequence[str], above: int) -> DataFrame:
+def with_fresh_keys(
+    rows: DataFrame, name: str, natural_key: Sequence[str], above: int, dealt_by: Sequence[str] = ()
+) -> DataFrame:
     """Give each row a different number greater than ``above``, leaving gaps.
 
     The numbers depend only on the set of natural keys, not on how rows are partitioned, so a task
-    that runs again hands out the same ones. No rows need to be counted first.
+    that runs again hands out the same ones. No rows need to be counted first. Rows that agree in
+    the SQL expressions ``dealt_by`` are numbered in one task, and then their numbers depend on those too.
     """
     key = ", ".join(natural_key)
     in_lane = f"CAST(row_number() OVER (PARTITION BY _lane ORDER BY {key}) AS bigint) - 1"
-    laned = rows.selectExpr("*", f"pmod(xxhash64({key}), {KEY_LANES}) AS _lane")
+    laned = rows.selectExpr("*", f"pmod(xxhash64({', '.join(dealt_by) or key}), {KEY_LANES}) AS _lane")
     return laned.selectExpr(*rows.columns, f"{above + 1}L + ({in_lane}) * {KEY_LANES} + _lane AS {name}")
 
 

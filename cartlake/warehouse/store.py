@@ -123,13 +123,19 @@ class Warehouse(TableSet):
             rows = lookup(rows, keys, link.gold_column).selectExpr("* EXCEPT (_key, _since)", key)
         return rows
 
+    def _file_groups(self, table: Table) -> list[str]:
+        """SQL that deals a month's new fact rows to a few tasks, so that numbering them also gathers them."""
+        # A date's new dimension rows all belong to one part anyway.
+        if table is not FACT:
+            return []
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8, 8)
+        return [table.partitioned_by, f"pmod(xxhash64({table.key[0]}), {tasks})"]
+
     def _write(self, table: Table, new: DataFrame, revised: DataFrame, parts: Collection[int]) -> int:
         """Key, stamp and add ``new`` rows, and replace ``parts`` with ``revised``. The write counts the new."""
         name, highest_key = table.name, self.notes.get(f"{table.name}.highest_key", 0)
         if table.surrogate_key:
-            new = with_fresh_keys(new, table.surrogate_key, table.key, above=highest_key)
-        # A date's new dimension rows all belong to one part anyway.
-        new = self.gathered(name, new) if table is FACT else new
+            new = with_fresh_keys(new, table.surrogate_key, table.key, highest_key, self._file_groups(table))
         new = new.selectExpr("*", f"current_timestamp() AS {CREATED_AT}", "true AS is_new")
         rows, observation = observed(
             revised.unionByName(new, allowMissingColumns=True),

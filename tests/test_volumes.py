@@ -13,6 +13,7 @@ from cartlake.models.recommendations import _candidates
 from cartlake.operators.merge import apply_revisions, revisions
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize
+from cartlake.tables import FACT
 from cartlake.warehouse.audit import audit_states
 from cartlake.warehouse.history import backfill_warehouse
 from cartlake.warehouse.load import loaded_on_batch_date, resolve_offers
@@ -86,3 +87,11 @@ def test_a_backfill_joins_items_to_products_and_sellers_once(spark, messy_dir, t
 def test_whole_fact_rows_are_shuffled_once_to_show_their_ids(spark, stored_dir):
     plan = plan_of(readable_fact(Warehouse(spark, stored_dir)))
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+def test_new_fact_rows_are_numbered_and_gathered_in_one_shuffle(spark, stored_dir, tmp_path, written_plans):
+    rows, warehouse = Warehouse(spark, stored_dir)[FACT.name], Warehouse(spark, str(tmp_path))
+    warehouse.insert(FACT, rows)
+    (plan,) = written_plans("/fact_order/")
+    assert plan.count("Exchange") == 1
+    assert warehouse.fact(FACT.surrogate_key).distinct().count() == rows.count()

@@ -147,7 +147,10 @@ class History:
             orders = orders.join(star.order_payments(source), ORDER_IN_BATCH, "left")
         if "review_score" in wanted:
             orders = orders.join(star.order_reviews(source), ORDER_IN_BATCH, "left")
-        return lookup(items, orders, ORDER_IN_BATCH, "inner")
+        # The date is kept out of the join's keys. All deliveries of an item then lie in one partition,
+        # where they are reduced without another shuffle.
+        paired = items.join(orders.withColumnRenamed(BATCH, "_order_batch"), "order_id")
+        return paired.where(f"datediff({BATCH}, _order_batch) = 0").drop("_order_batch")
 
     def _keyed(self, rows: DataFrame, party: str, wanted: Collection[str]) -> DataFrame:
         """Add a party's key and, if it is ``wanted``, the zip that the row's batch gives it, in one join."""

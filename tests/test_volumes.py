@@ -15,7 +15,7 @@ from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize
 from cartlake.tables import FACT
 from cartlake.warehouse.audit import audit_states
-from cartlake.warehouse.history import backfill_warehouse
+from cartlake.warehouse.history import History, backfill_warehouse
 from cartlake.warehouse.load import loaded_on_batch_date, resolve_offers
 from cartlake.warehouse.replay import readable_fact
 from cartlake.warehouse.store import Warehouse
@@ -95,3 +95,8 @@ def test_new_fact_rows_are_numbered_and_gathered_in_one_shuffle(spark, stored_di
     (plan,) = written_plans("/fact_order/")
     assert plan.count("Exchange") == 1
     assert warehouse.fact(FACT.surrogate_key).distinct().count() == rows.count()
+
+
+def test_the_deliveries_of_an_item_are_reduced_where_they_meet_their_order(spark, messy_dir):
+    plan = plan_of(History.of_archive(spark, messy_dir).final_items(list(star.DATE_KEYS)))
+    assert not re.search(r"Exchange hashpartitioning\(order_id#\w+, order_item_id#", plan)

@@ -1,5 +1,7 @@
 """Who the buyers are, whether they come back, and how their standing changes."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize
 from cartlake.tables import Star
 from cartlake.warehouse.history import REPORT_DATE, SALES, History
-from cartlake.warehouse.views import rfm_scores
+from cartlake.warehouse.views import RFM_COLUMNS, rfm_scores
 
 
 def segment_moves(spark: SparkSession, before: Star, after: Star) -> DataFrame:
@@ -47,7 +49,8 @@ def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extracts = Extracts(spark, data_dir, SALES)
     newest = max(extracts.dates(), default=REPORT_DATE)
-    return with_plain_numbers(segment_moves(spark, History(extracts.before(newest)), History(extracts)))
+    before, after = History(extracts).states_before([newest, newest + timedelta(days=1)], RFM_COLUMNS)
+    return with_plain_numbers(segment_moves(spark, before, after))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

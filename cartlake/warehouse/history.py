@@ -20,7 +20,8 @@ from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.operators.survivors import deciding_columns, fields_of, smallest_rows
 from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
-from cartlake.tables import DIMENSIONS, FACT, TABLES, Star, Table
+from cartlake.sources.scratch import materialize
+from cartlake.tables import COMPRESSION, DIMENSIONS, FACT, TABLES, Star, Table
 from cartlake.warehouse.load import refused_rows
 from cartlake.warehouse.store import Warehouse
 
@@ -114,10 +115,27 @@ class History:
 
         It has the item's key, the gold ``columns`` asked for, ``first_loaded`` and ``last_loaded``.
         """
+        return self._settled(self._accepted_deliveries(set(columns)), FACT.key, columns, updatable)
+
+    def states_before(self, days: Sequence[date], columns: Sequence[str]) -> list[Star]:
+        """The star as it stood before each of some different ``days``, with just these ``columns`` in its fact.
+
+        No later batch decides whether a delivery is accepted, so one pass serves all the states.
+        """
+        in_gold = [FACT.gold_name(name) for name in columns]
+        deliveries = self._accepted_deliveries(set(in_gold)).withColumn("_until", F.explode(F.lit(list(days))))
+        items = self._settled(deliveries.where(f"{BATCH} < _until"), [*FACT.key, "_until"], in_gold, FACT.updatable)
+        facts = materialize(items.select("_until", *in_gold).toDF("_until", *columns), "facts", compression=COMPRESSION)
+        return [_PastState(self.extracts.before(day), facts.where(F.col("_until") == day)) for day in days]
+
+    @staticmethod
+    def _settled(
+        deliveries: DataFrame, key: Sequence[str], columns: Sequence[str], updatable: Sequence[str]
+    ) -> DataFrame:
+        """Per ``key``, the ``updatable`` ones of the ``columns`` from its last delivery, the others from its first."""
         overwritten = set(map(FACT.gold_name, updatable))
         latest = [name for name in columns if FACT.gold_name(name) in overwritten]
         frozen = [name for name in columns if name not in (*FACT.key, *latest)]
-        deliveries = self._accepted_deliveries(set(columns))
         item_order = [name for name in ITEM_ORDER if name in deliveries.columns]
 
         def winner(day_order: str, wanted: list[str]) -> Column:
@@ -125,12 +143,12 @@ class History:
             payload = ", ".join(dict.fromkeys([*deciding, BATCH, *wanted]))
             return F.expr(f"min(struct({day_order} AS _day, {payload}))")
 
-        items = deliveries.groupBy(*FACT.key).agg(
+        items = deliveries.groupBy(*key).agg(
             winner(f"unix_date({BATCH})", frozen).alias("first"),
             winner(f"-unix_date({BATCH})", latest).alias("last"),
         )
         return items.selectExpr(
-            *FACT.key,
+            *key,
             *fields_of("first", frozen),
             *fields_of("last", latest),
             f"first.{BATCH} AS {FIRST_LOADED}",
@@ -167,6 +185,17 @@ class History:
         return seen.selectExpr(f"* EXCEPT ({ZIP}, known_since)", f"IF(known_since <= {BATCH}, {ZIP}, NULL) {ZIP}")
 
 
+class _PastState(History):
+    """A history with some columns of its fact already worked out."""
+
+    def __init__(self, extracts: Extracts, items: DataFrame):
+        super().__init__(extracts)
+        self.items = items
+
+    def fact(self, *columns: str) -> DataFrame:
+        return self.items.select(*columns)
+
+
 class _KeyedHistory(History):
     """A history whose items can be asked for their stored columns, since a warehouse holds its dimensions.
 

@@ -17,6 +17,7 @@ from cartlake.warehouse.history import REPORT_DATE, open_star
 
 AMOUNTS = ("price", "freight_value")
 PLACE = ("state", "city", "avg_lat", "avg_lng")
+RFM_COLUMNS = ("order_id", "customer_key", "order_date_key", *AMOUNTS)
 RFM_SCORES = ("r_score", "f_score", "m_score")
 
 
@@ -111,7 +112,7 @@ def revenue_by_category(star: Star) -> DataFrame:
 
 def rfm_measures(star: Star, as_of: date) -> DataFrame:
     """Each person's last order, days since then, number of orders and spend, materialized."""
-    items = star.fact("order_id", "customer_key", "order_date_key", *AMOUNTS).dropna(subset="order_date_key")
+    items = star.fact(*RFM_COLUMNS).dropna(subset="order_date_key")
     bought = lookup(items, star["dim_customer"].select("customer_key", PERSON), "customer_key", "inner")
     last_order = F.max(key_date("order_date_key"))
     measures = bought.groupBy(PERSON).agg(

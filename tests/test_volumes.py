@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake.analytics.customers import rfm_segment_migration
 from cartlake.entities import PERSON
 from cartlake.layers import star
 from cartlake.models.recommendations import _candidates
@@ -100,3 +101,8 @@ def test_new_fact_rows_are_numbered_and_gathered_in_one_shuffle(spark, stored_di
 def test_the_deliveries_of_an_item_are_reduced_where_they_meet_their_order(spark, messy_dir):
     plan = plan_of(History.of_archive(spark, messy_dir).final_items(list(star.DATE_KEYS)))
     assert not re.search(r"Exchange hashpartitioning\(order_id#\w+, order_item_id#", plan)
+
+
+def test_segment_migration_works_out_the_items_once_for_both_states(spark, messy_dir, written_plans):
+    rfm_segment_migration(spark, messy_dir)
+    assert sum("product_id#" in plan for plan in written_plans("")) == 1

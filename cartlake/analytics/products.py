@@ -68,14 +68,16 @@ def _page_rank(members: DataFrame, iterations: int) -> DataFrame:
     once_each = members.where("order_id = largest_order").select("product_id", "baskets", "link_weight")
     numbered = with_fresh_keys(once_each, "product", ["product_id"], above=0)
     products, seen = materialize_measured(numbered, "products", count=F.count("*"))
-    spokes = materialize(_spokes(members, products), "spokes")
+    # With the joins' own null filters stated once, all iterations scan alike and so share their shuffles.
+    spokes = materialize(_spokes(members, products), "spokes").where("product IS NOT NULL AND hub IS NOT NULL")
     uniform = 1 / max(seen["count"], 1)
     poured = F.expr("sum(score / link_weight) AS poured")
     score = ((1 - DAMPING) * uniform + DAMPING * F.expr("sum(weight * poured)")).alias("score")
     scores = products.select("product", F.lit(uniform).alias("score"))
     for iteration in range(1, iterations + 1):
         hubs = lookup(spokes, scores, "product", "inner").groupBy("hub").agg(poured)
-        scores = lookup(spokes, hubs, "hub", "inner").groupBy("product").agg(score)
+        # A hub has at most one spoke per product, so its total stays in the partition where it was summed.
+        scores = spokes.join(hubs, "hub").groupBy("product").agg(score)
         if iteration % ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores, "scores")
     return scores.join(products, "product").select("product_id", "score")
@@ -91,7 +93,8 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int
     # The iterations shuffle every id forty times, so they work with numbers in place of text.
     shared = members.groupBy("order_id").count().where("count > 1")
     numbered = lookup(members, with_fresh_keys(shared, "number", ["order_id"], above=0), "order_id", "inner")
-    linked = materialize(describe_members(numbered.selectExpr("number AS order_id", "product_id")), "linked")
+    numbered = materialize(numbered.selectExpr("number AS order_id", "product_id"), "numbered")
+    linked = materialize(describe_members(numbered), "linked")
     return neighbour_counts(linked).join(_page_rank(linked, iterations), "product_id")
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartlake.analytics.customers import rfm_segment_migration
+from cartlake.analytics.products import product_copurchase_rank
 from cartlake.entities import PERSON
 from cartlake.layers import star
 from cartlake.models.recommendations import _candidates
@@ -106,3 +107,8 @@ def test_the_deliveries_of_an_item_are_reduced_where_they_meet_their_order(spark
 def test_segment_migration_works_out_the_items_once_for_both_states(spark, messy_dir, written_plans):
     rfm_segment_migration(spark, messy_dir)
     assert sum("product_id#" in plan for plan in written_plans("")) == 1
+
+
+def test_a_round_of_page_rank_shuffles_the_totals_of_hubs_once(spark, messy_dir):
+    plan = plan_of(product_copurchase_rank(spark, messy_dir, iterations=1))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*hub#", plan)) == 2

@@ -1,8 +1,6 @@
 """Revenue and payments, cut in the ways that the five views do not offer."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.entities import IS_DELIVERED
@@ -40,29 +38,44 @@ def payments_by_month(star: Star) -> DataFrame:
     )
 
 
+def _cube_cells() -> dict[str, Column]:
+    """For each level, the cell that a member's row adds to, and whether it ``is_first`` of its rows there.
+
+    Every subset of the three axes begins one of their rotations, so three sorts serve all eight levels.
+    """
+    cells = {}
+    for start in range(len(CUBE_AXES)):
+        order = CUBE_AXES[start:] + CUBE_AXES[:start]
+        own_rows = Window.partitionBy("member", "is_order").orderBy(*order)
+        for kept in (order[:size] for size in range(len(order) + 1)):
+            level = sum(1 << bit for bit, axis in enumerate(reversed(CUBE_AXES)) if axis not in kept)
+            values = (F.when(F.lit(axis in kept), F.col(axis)).alias(axis) for axis in CUBE_AXES)
+            is_first = F.row_number().over(own_rows) == 1
+            for axis in kept:
+                is_first |= ~F.lag(axis).over(own_rows).eqNullSafe(F.col(axis))
+            cell = F.struct(F.lit(level).alias("level"), *values, is_first.alias("is_first"))
+            cells.setdefault(f"level_{level}", cell)
+    return cells
+
+
 def delivered_cube(star: Star) -> DataFrame:
     """Delivered sales by year, customer state and category, with all subtotals."""
     items = _delivered_items(star, "order_id", "seller_key", "product_key", "customer_location_key", *AMOUNTS)
     items = with_category(star, with_location(star, items, "customer", "left"))
-    # Orders and sellers are reduced before the cube copies each row eight times, and then share one
-    # distinct count. Two distinct counts on the cube of items would copy each item 24 times.
+    # An order or seller is reduced to one row per finest cell, and counts in a subtotal only with its
+    # first row there. So the cube's tasks remember cells, and not the members of each.
     members = (
         items.selectExpr("*", "stack(2, true, order_id, false, string(seller_key)) AS (is_order, member)")
         .groupBy(*CUBE_AXES, "is_order", "member")
         .agg(F.count("*").alias("items"), gross_revenue().alias("revenue"))
     )
-    subsets = [axes for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size)]
-    per_kind = members.groupingSets([["is_order", *axes] for axes in subsets], "is_order", *CUBE_AXES).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.count_distinct("member").alias("members"),
-        F.sum("items").alias("items"),
-        F.sum("revenue").alias("revenue"),
-    )
-    return per_kind.groupBy("level", *CUBE_AXES).agg(
-        F.expr("max(items) AS item_count"),
-        F.expr("max(IF(is_order, members, 0)) AS order_count"),
-        F.expr("max(IF(is_order, 0, members)) AS seller_count"),
-        F.expr("max(revenue) AS revenue"),
+    cells = _cube_cells()
+    copies = members.withColumns(cells).select("is_order", "member", "items", "revenue", F.inline(F.array(*cells)))
+    return copies.groupBy("level", *CUBE_AXES).agg(
+        F.expr("sum(items) FILTER (WHERE is_order) AS item_count"),
+        F.expr("count(member) FILTER (WHERE is_first AND is_order) AS order_count"),
+        F.expr("count(member) FILTER (WHERE is_first AND NOT is_order) AS seller_count"),
+        F.expr("sum(revenue) FILTER (WHERE is_order) AS revenue"),
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from cartlake.analytics.customers import rfm_segment_migration
 from cartlake.analytics.products import product_copurchase_rank
+from cartlake.analytics.revenue import revenue_cube
 from cartlake.entities import PERSON
 from cartlake.layers import star
 from cartlake.models.recommendations import _candidates
@@ -112,3 +113,8 @@ def test_segment_migration_works_out_the_items_once_for_both_states(spark, messy
 def test_a_round_of_page_rank_shuffles_the_totals_of_hubs_once(spark, messy_dir):
     plan = plan_of(product_copurchase_rank(spark, messy_dir, iterations=1))
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*hub#", plan)) == 2
+
+
+def test_the_cube_keeps_no_state_per_member_and_level(spark, stored_dir):
+    keys = re.findall(r"Aggregate\(keys?=\[([^]]*)]", plan_of(revenue_cube(spark, stored_dir)))
+    assert keys and not any("member#" in key and re.search("level#|grouping_id#", key) for key in keys)

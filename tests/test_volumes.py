@@ -13,7 +13,7 @@ from cartlake.analytics.revenue import revenue_cube
 from cartlake.entities import PERSON
 from cartlake.layers import star
 from cartlake.models.recommendations import _candidates
-from cartlake.operators.merge import apply_revisions, revisions
+from cartlake.operators.merge import apply_revisions, revisions, with_fresh_keys
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize
 from cartlake.tables import FACT
@@ -100,6 +100,12 @@ def test_new_fact_rows_are_numbered_and_gathered_in_one_shuffle(spark, stored_di
     assert warehouse.fact(FACT.surrogate_key).distinct().count() == rows.count()
 
 
+def test_the_numbers_of_new_fact_rows_depend_on_their_natural_keys_alone(spark, stored_dir):
+    stored = Warehouse(spark, stored_dir).fact(*FACT.key, FACT.surrogate_key)
+    expected = with_fresh_keys(stored.select(*FACT.key), FACT.surrogate_key, FACT.key, above=0)
+    assert sorted(stored.collect()) == sorted(expected.collect())
+
+
 def test_the_deliveries_of_an_item_are_reduced_where_they_meet_their_order(spark, messy_dir):
     plan = plan_of(History.of_archive(spark, messy_dir).final_items(list(star.DATE_KEYS)))
     assert not re.search(r"Exchange hashpartitioning\(order_id#\w+, order_item_id#", plan)

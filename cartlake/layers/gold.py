@@ -13,15 +13,18 @@ from cartlake.functions.exact import with_plain_numbers
 from cartlake.layers import star
 from cartlake.layers.selection import select_names
 from cartlake.layers.silver import backfill_silver, read_typed
-from cartlake.parallel import WORKERS, run_each
+from cartlake.parallel import WORKERS, run_each, run_together
 from cartlake.sources import files
 from cartlake.sources.drafts import replace_folders
 from cartlake.sources.extracts import Extracts, distinct_dates
 from cartlake.sources.scratch import scratch_folder
-from cartlake.tables import COMPRESSION, TABLES, Table
+from cartlake.tables import COMPRESSION, FACT, TABLES, Table
 
 log = logging.getLogger(__name__)
 
+# The dimensions that the fact takes zips from, and its rule's parameter for each.
+_PARTIES = {"dim_customer": "customers", "dim_seller": "sellers"}
+
 
 def build_gold(
     spark: SparkSession,
@@ -51,15 +54,26 @@ def build_gold(
 def gold_of_all_dates(extracts: Extracts, only: str | None = None) -> str:
     """Write the gold snapshots of all dates side by side into a scratch folder, and return that folder.
 
-    The archive is read once per table, however many dates it has.
+    The archive is read once per table, however many dates it has. If customers and sellers are among
+    the tables, the fact reads them as written.
     """
-    gold_dir = scratch_folder(extracts.spark, "gold")
+    spark, names = extracts.spark, select_names(star.GOLD_TABLES, only)
+    gold_dir, parties = scratch_folder(spark, "gold"), [name for name in names if name in _PARTIES]
 
-    def build(name: str) -> None:
-        rows = star.GOLD_TABLES[name](extracts.typed)
+    def build(name: str, **rules: star.Rule) -> None:
+        rows = star.GOLD_TABLES[name](extracts.typed, **rules)
         rows.write.partitionBy(BATCH).parquet(f"{gold_dir}/{name}", compression=COMPRESSION)
 
-    run_each(extracts.spark, build, select_names(star.GOLD_TABLES, only))
+    def written(name: str) -> star.Rule:
+        return lambda _: read_gold(spark, gold_dir, name)
+
+    def build_parties_and_fact() -> None:
+        run_each(spark, build, parties)
+        if FACT.name in names:
+            build(FACT.name, **{_PARTIES[name]: written(name) for name in parties})
+
+    others = [name for name in names if name not in (*parties, FACT.name)]
+    run_together(spark, build_parties_and_fact, lambda: run_each(spark, build, others))
     return gold_dir
 
 

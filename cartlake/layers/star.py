@@ -51,10 +51,14 @@ def dim_location(source: TypedSource) -> DataFrame:
     return zips.select(BATCH, ZIP, "place.city", "place.state", "avg_lat", "avg_lng")
 
 
+def customer_rows(source: TypedSource) -> DataFrame:
+    """The customer rows that have an id, with their zip prefix under its name in the dimension."""
+    return source("customer").dropna(subset="customer_id").withColumnRenamed(f"customer_{ZIP}", ZIP)
+
+
 def dim_customer(source: TypedSource) -> DataFrame:
     """Per customer id, the person and zip prefix of one real row."""
-    rows = source("customer").dropna(subset="customer_id").withColumnRenamed(f"customer_{ZIP}", ZIP)
-    customers = smallest_rows(rows, ["customer_id", BATCH], [PERSON, ZIP])
+    customers = smallest_rows(customer_rows(source), ["customer_id", BATCH], [PERSON, ZIP])
     return customers.select(BATCH, "customer_id", PERSON, ZIP)
 
 
@@ -124,22 +128,23 @@ def with_zip(rows: DataFrame, dimension: DataFrame, party: str) -> DataFrame:
     return lookup(rows, zips, [f"{party}_id", BATCH])
 
 
-def located_orders(source: TypedSource) -> DataFrame:
+def located_orders(source: TypedSource, customers: Rule = dim_customer) -> DataFrame:
     """The order headers with their customer's zip prefix."""
-    orders = with_zip(order_headers(source), dim_customer(source), "customer")
+    orders = with_zip(order_headers(source), customers(source), "customer")
     return orders.select(BATCH, "order_id", "customer_id", f"customer_{ZIP}", *DATE_KEYS, "order_status")
 
 
-def fact_order(source: TypedSource) -> DataFrame:
+def fact_order(source: TypedSource, customers: Rule = dim_customer, sellers: Rule = dim_seller) -> DataFrame:
     """One row per order row and item row of that order in the same batch.
 
     Payment values and the review score belong to the order and repeat on each of its items, so
-    they must not be summed over this table.
+    they must not be summed over this table. Where the two dimensions that give the zips are already
+    stored, ``customers`` and ``sellers`` can read them instead of working them out again.
     """
     # A batch has few rows of one order, so plain joins are safe, and all three share one partitioning.
-    orders = located_orders(source).join(order_payments(source), ORDER_IN_BATCH, "left")
+    orders = located_orders(source, customers).join(order_payments(source), ORDER_IN_BATCH, "left")
     orders = orders.join(order_reviews(source), ORDER_IN_BATCH, "left")
-    items = with_zip(sellable(source("order_item")), dim_seller(source), "seller")
+    items = with_zip(sellable(source("order_item")), sellers(source), "seller")
     return lookup(items, orders, ORDER_IN_BATCH, "inner").select(BATCH, *FACT.columns)
 
 

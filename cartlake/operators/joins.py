@@ -17,31 +17,38 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Nothing is broadcast on trust: Spark does so when a side's files or shuffle show it to be small.
     Otherwise adaptive execution splits the partitions of hot keys over many tasks, but only if both
     sides come straight from a shuffle and the next step does not rely on the join's partitioning. A
-    grouping by the same key, before or after the join, would silently rule that out. Adding the
-    key's hash to the join keys gives the join shuffles of its own, so it can always be split.
+    grouping by the same key, before or after the join, would silently rule that out. Adding a bit of
+    the key's hash to the join keys gives the join shuffles of its own, so it can always be split.
 
     Where neither side can hold a hot key, a plain ``join`` is cheaper: it reuses their partitioning.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    key_hash = f"xxhash64({', '.join(keys)}) & 1 AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
 
-def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` whose key may occur in ``others``, and those whose key certainly does not.
+def flag_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add to ``rows``, without shuffling them, a ``flag`` that says whether their key may occur in ``others``.
 
-    Only the first need be shuffled for a join. Rows that share a key stay together. What is broadcast
-    is a Bloom filter of bounded size: beyond some millions of keys it lets more rows through, but
-    never loses a match.
+    Rows that share a key get the same flag. What is broadcast is a Bloom filter of bounded size: beyond
+    some millions of keys it flags more rows, but never loses a match.
     """
     key_hash = f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _hash"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (32, 40, 48))
     marks = (f"_hash & {FILTER_WORDS - 1} AS _word", f"{bits} AS _bits")
     words = others.selectExpr(key_hash).selectExpr(*marks).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
     probed = rows.selectExpr("*", key_hash).selectExpr("*", *marks).join(F.broadcast(words), "_word", "left")
-    may_match = "(coalesce(_set, 0) & _bits) = _bits"
-    return probed.where(may_match).selectExpr(*rows.columns), probed.where(f"NOT {may_match}").selectExpr(*rows.columns)
+    return probed.selectExpr(*rows.columns, f"(coalesce(_set, 0) & _bits) = _bits AS {flag}")
+
+
+def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may occur in ``others``, and those whose key certainly does not.
+
+    Only the first need be shuffled for a join. Rows that share a key stay together.
+    """
+    flagged = flag_by_keys(rows, others, keys, "_may_match")
+    return flagged.where("_may_match").drop("_may_match"), flagged.where("NOT _may_match").drop("_may_match")
 
 
 def with_found(rows: DataFrame, row_id: str, found: Sequence[DataFrame]) -> DataFrame:

@@ -25,6 +25,14 @@ def with_fresh_keys(rows: DataFrame, name: str, natural_key: Sequence[str], abov
     return laned.selectExpr(*rows.columns, f"{above + 1}L + ({in_lane}) * {KEY_LANES} + _lane AS {name}")
 
 
+def with_numbers_for(rows: DataFrame, column: str) -> DataFrame:
+    """Replace the values of a column by numbers that are equal exactly where the values are. Null stays null."""
+    in_lane = f"CAST(dense_rank() OVER (PARTITION BY _lane ORDER BY {column}) AS bigint)"
+    number = f"IF({column} IS NULL, NULL, {in_lane} * {KEY_LANES} + _lane) AS {column}"
+    laned = rows.selectExpr("*", f"pmod(xxhash64({column}), {KEY_LANES}) AS _lane")
+    return laned.selectExpr(*(number if name == column else name for name in rows.columns))
+
+
 def revisions(stored: DataFrame, offered: DataFrame, keys: Sequence[str], overwrite: Sequence[str]) -> DataFrame:
     """The stored rows that have an offer, with what it makes of them in the struct ``revised``.
 
@@ -42,7 +50,8 @@ def revisions(stored: DataFrame, offered: DataFrame, keys: Sequence[str], overwr
         return " OR ".join(["false", *(f"NOT {name} <=> revised.{name}" for name in columns)])
 
     candidates, _ = split_by_keys(stored, offered, keys)
-    both = candidates.alias("old").join(offered.alias("new"), list(keys))
+    repeated, _ = split_by_keys(offered, candidates, keys)
+    both = candidates.alias("old").join(repeated.alias("new"), list(keys))
     return both.selectExpr("old.*", f"struct({', '.join(values)}) AS revised").selectExpr(
         "*",
         f"{differs(overwrite)} AS is_updated",

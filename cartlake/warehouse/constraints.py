@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlake.entities import BATCH
 from cartlake.frames import union_all
 from cartlake.layers.gold import gold_of_all_dates, read_gold
+from cartlake.operators.joins import split_by_keys
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder
 from cartlake.tables import FACT, MAX_LENGTHS, TABLES, Link, Table, Tables
@@ -37,7 +38,12 @@ def _cell_violations(table: Table, rows: DataFrame, required: Sequence[str], by:
 
 
 def _duplicates(table: Table, rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
-    copies = rows.dropna(subset=list(key)).groupBy(*by, *key).count()
+    keyed = rows.dropna(subset=list(key))
+    if any(table.columns.get(name) == "string" for name in key):
+        # Text is long, so its hashes are counted first. Only keys whose hash repeats are compared in full.
+        hashed = keyed.withColumn("_digest", F.xxhash64(*by, *key))
+        keyed, _ = split_by_keys(hashed, hashed.groupBy("_digest").count().where("count > 1"), ["_digest"])
+    copies = keyed.groupBy(*by, *key).count()
     surplus = copies.groupBy(*by).agg(F.sum(F.col("count") - 1).alias("violations"))
     return _labelled(surplus, table_name=table.name, column_name=key[-1], rule="duplicate")
 

@@ -12,16 +12,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import BATCH, ZIP
+from cartlake.entities import BATCH, PERSON, ZIP
 from cartlake.layers import star
 from cartlake.layers.star import ORDER_IN_BATCH
 from cartlake.operators.joins import lookup, split_by_keys
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
-from cartlake.operators.survivors import deciding_columns, fields_of, smallest_rows
+from cartlake.operators.survivors import deciding_columns, fields_of, newest_first, smallest_rows
 from cartlake.parallel import run_each
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize
-from cartlake.tables import COMPRESSION, DIMENSIONS, FACT, TABLES, Star, Table
+from cartlake.tables import COMPRESSION, DIM_CUSTOMER, DIMENSIONS, FACT, TABLES, Star, Table
 from cartlake.warehouse.load import refused_rows
 from cartlake.warehouse.store import Warehouse
 
@@ -57,6 +57,17 @@ def winning_headers(keyed_headers: DataFrame, wanted: Collection[str] = HEADER_O
     return smallest_rows(keyed_headers.dropna(subset="customer_key"), ORDER_IN_BATCH, deciding, carried)
 
 
+def _join_by_order(rows: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+    """Join ``rows`` to a table that has one row per order and batch.
+
+    The date is kept out of the join's keys. All deliveries of an order then lie in one partition, where
+    its rows, payments, reviews and items are reduced and meet without another shuffle.
+    """
+    renamed = orders.withColumnsRenamed({"order_id": "_order_id", BATCH: "_order_batch"})
+    is_same = F.expr(f"order_id = _order_id AND datediff({BATCH}, _order_batch) = 0")
+    return rows.join(renamed, is_same, how).drop("_order_id", "_order_batch")
+
+
 class History:
     """The final star schema of an archive.
 
@@ -84,6 +95,8 @@ class History:
 
     def dimension(self, table: Table) -> DataFrame:
         """Each key's latest gold row, with the first and last date that delivered it."""
+        if table is DIM_CUSTOMER:
+            return self._customers()
         batches = star.GOLD_TABLES[table.name](self.extracts.typed).withColumnRenamed(BATCH, LAST_LOADED)
         # A key has one row per batch. One aggregate per attribute lets the optimizer drop the unused.
         return batches.groupBy(*table.key).agg(
@@ -92,6 +105,14 @@ class History:
             F.max(LAST_LOADED).alias(LAST_LOADED),
         )
 
+    def _customers(self) -> DataFrame:
+        """The largest dimension. A batch's gold row is its smallest, so one aggregate picks both batch and row."""
+        customers = star.customer_rows(self.extracts.typed).groupBy("customer_id").agg(
+            F.min(newest_first(BATCH, [PERSON, ZIP])).alias("last"), F.min(BATCH).alias(FIRST_LOADED)
+        )
+        latest = fields_of("last", [PERSON, ZIP])
+        return customers.selectExpr("customer_id", *latest, FIRST_LOADED, f"last.{BATCH} AS {LAST_LOADED}")
+
     def first_seen(self, entity: str, column: str) -> DataFrame:
         """The date, ``known_since``, on which each value of an id column first appeared."""
         ids = self.extracts.typed(entity).dropna(subset=column).groupBy(column)
@@ -157,18 +178,17 @@ class History:
 
     def _accepted_deliveries(self, wanted: set[str]) -> DataFrame:
         """The gold fact rows of all dates that their date's load accepts and that can win."""
-        source = self.extracts.typed
-        orders = winning_headers(self.keyed_headers(wanted), wanted)
-        items = self.keyed_items(wanted).where(IS_LOADABLE_ITEM)
-        # Orders, payments and reviews are all grouped by order and batch, so they meet without a shuffle.
+
+        def by_order(entity: str) -> DataFrame:
+            return self.extracts.typed(entity).dropna(subset="order_id").repartition("order_id")
+
+        headers = self.keyed_headers(wanted).dropna(subset="customer_key").repartition("order_id")
+        orders = winning_headers(headers, wanted)
         if wanted.intersection(star.PAYMENT_COLUMNS):
-            orders = orders.join(star.order_payments(source), ORDER_IN_BATCH, "left")
+            orders = _join_by_order(orders, star.order_payments(by_order), "left")
         if "review_score" in wanted:
-            orders = orders.join(star.order_reviews(source), ORDER_IN_BATCH, "left")
-        # The date is kept out of the join's keys. All deliveries of an item then lie in one partition,
-        # where they are reduced without another shuffle.
-        paired = items.join(orders.withColumnRenamed(BATCH, "_order_batch"), "order_id")
-        return paired.where(f"datediff({BATCH}, _order_batch) = 0").drop("_order_batch")
+            orders = _join_by_order(orders, star.order_reviews(by_order), "left")
+        return _join_by_order(self.keyed_items(wanted).where(IS_LOADABLE_ITEM), orders, "inner")
 
     def _keyed(self, rows: DataFrame, party: str, wanted: Collection[str]) -> DataFrame:
         """Add a party's key and, if it is ``wanted``, the zip that the row's batch gives it, in one join."""

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH
+from cartlake.frames import union_all
 from cartlake.layers.gold import gold_dates, read_gold
-from cartlake.operators.joins import lookup, with_found
+from cartlake.operators.joins import flag_by_keys, with_found
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.operators.survivors import smallest_rows
 from cartlake.parallel import run_each, run_together
@@ -35,7 +36,11 @@ REFUSALS = {
 IS_REFUSED = " OR ".join(REFUSALS.values())
 IS_ACCEPTED = f"NOT ({IS_REFUSED})"
 
+# The ids and zips of a gold fact row, which the warehouse stores as surrogate keys.
+REPLACED_BY_KEYS = [link.gold_column for link in FACT.resolved_links]
+
 _RESOLVED_KEYS = [link.column for link in FACT.resolved_links]
+_REQUIRED_KEYS = ("customer_key", "product_key", "seller_key")
 
 
 class LoadResult(NamedTuple):
@@ -98,27 +103,41 @@ def load_facts(
     """
     gold = read_gold(warehouse.spark, gold_dir, FACT.name).where(F.col(BATCH).isin(days))
     with temporary_scratch(warehouse.spark):
-        resolved = resolve_offers(warehouse, loaded_on_batch_date(gold), BATCH if len(days) > 1 else None)
+        partitioned_by = BATCH if len(days) > 1 else None
+        resolved = resolve_offers(warehouse, loaded_on_batch_date(gold), partitioned_by, spared=REPLACED_BY_KEYS)
         return {day: load_fact(warehouse, resolved.where(F.col(BATCH) == day), day, overwrite) for day in days}
 
 
-def resolve_offers(warehouse: Warehouse, offered: DataFrame, partitioned_by: str | None = None) -> DataFrame:
+def resolve_offers(
+    warehouse: Warehouse, offered: DataFrame, partitioned_by: str | None = None, spared: Sequence[str] = ()
+) -> DataFrame:
     """Write down fact rows with their surrogate keys as of ``first_loaded``, the date of their load.
 
     ``has_rivals`` is true where the same load may have another row for the item, and otherwise null.
+    The ``spared`` columns are kept in those rows and in refused ones. Elsewhere they may be null.
     """
     numbered = offered.selectExpr("*", "monotonically_increasing_id() AS _row")
     rows = materialize(numbered, "offered", compression=COMPRESSION)
-    found = [
-        warehouse.resolve_keys(rows.select("_row", FIRST_LOADED, gold_column), FIRST_LOADED).select("_row", column)
-        for column, gold_column, _ in FACT.resolved_links
-    ]
-    items = rows.selectExpr("_row", f"xxhash64({', '.join(FACT.key)}, {FIRST_LOADED}) AS item")
-    rivals = lookup(items, items.groupBy("item").count().where("count > 1"), "item", "left_semi")
-    keyed = with_found(rows, "_row", [*found, rivals.selectExpr("_row", "true AS has_rivals")])
+    found = {}
+    for column, gold_column, _ in FACT.resolved_links:
+        # Spark adds this filter to only one of a lookup's two uses below, which then could not share its shuffle.
+        ids = rows.where("_row IS NOT NULL").select("_row", FIRST_LOADED, gold_column)
+        found[column] = warehouse.resolve_keys(ids, FIRST_LOADED, filtered=_REQUIRED_KEYS).select("_row", column)
+    unknown = union_all(found[key].where(F.isnull(key)).select("_row") for key in _REQUIRED_KEYS)
+    flagged = flag_by_keys(_with_rivals(rows), unknown, ["_row"], "_may_lack_key")
+    stays_whole = F.expr(f"has_rivals OR _may_lack_key OR {REFUSALS['null_item_id']}")
+    lean = flagged.withColumns({name: F.when(stays_whole, F.col(name)) for name in spared}).drop("_may_lack_key")
+    keyed = with_found(lean, "_row", list(found.values()))
     return materialize(keyed.drop("_row"), "resolved", partitioned_by, COMPRESSION)
 
 
+def _with_rivals(rows: DataFrame) -> DataFrame:
+    """Add ``has_rivals``. Only a hash of each row's item and load is shuffled for it."""
+    items = rows.selectExpr("*", f"xxhash64({', '.join(FACT.key)}, {FIRST_LOADED}) AS _item")
+    flagged = flag_by_keys(items, items.groupBy("_item").count().where("count > 1"), ["_item"], "_is_repeated")
+    return flagged.selectExpr(*rows.columns, "IF(_is_repeated, true, NULL) AS has_rivals")
+
+
 def load_dimensions(
     warehouse: Warehouse, gold_dir: str, days: Sequence[date]
 ) -> dict[date, list[LoadResult]]:

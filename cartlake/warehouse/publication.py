@@ -12,10 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.frames import report_frame, union_all
+from cartlake.operators.merge import with_numbers_for
 from cartlake.parallel import run_each
 from cartlake.sources import files
 from cartlake.sources.extracts import Extracts
-from cartlake.sources.scratch import scratch_folder, temporary_scratch
+from cartlake.sources.scratch import materialize, scratch_folder, temporary_scratch
+from cartlake.tables import COMPRESSION, Star
 from cartlake.warehouse import views
 from cartlake.warehouse.history import REPORT_DATE, backfill_warehouse
 from cartlake.warehouse.store import Warehouse
@@ -37,6 +39,34 @@ _ORDERS = {
     "vw_product_performance": "ORDER BY total_revenue DESC",
 }
 
+# What the views that count orders read of the fact.
+_SALES_COLUMNS = (
+    *views.RFM_COLUMNS,
+    "seller_key",
+    "customer_location_key",
+    "seller_location_key",
+    "review_score",
+    "order_status",
+)
+
+
+class _NumberedOrders:
+    """A star whose fact has a number in place of each order id.
+
+    Four views count orders and none shows them, so the long ids are shuffled once for all of them.
+    """
+
+    def __init__(self, star: Star):
+        self.star = star
+        numbered = with_numbers_for(star.fact(*_SALES_COLUMNS), "order_id")
+        self.sales = materialize(numbered, "sales", compression=COMPRESSION)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.star[name]
+
+    def fact(self, *columns: str) -> DataFrame:
+        return self.sales.select(*columns) if "order_id" in columns else self.star.fact(*columns)
+
 
 def refresh_warehouse_views(
     spark: SparkSession, warehouse_dir: str, as_of: date | None = None, database: str | None = None
@@ -56,7 +86,8 @@ def refresh_warehouse_views(
         "vw_customer_rfm": lambda star: views.rfm_scores(star, as_of),
     }
     with temporary_scratch(spark):
-        run_each(spark, lambda name: warehouse.replace(name, rules[name](warehouse)), VIEWS)
+        numbered = _NumberedOrders(warehouse)
+        run_each(spark, lambda name: warehouse.replace(name, rules[name](numbered)), VIEWS)
     warehouse.notes["views.as_of"] = as_of.isoformat()
     commit_views(warehouse, database)
     log.info("published the views as of %s", as_of)

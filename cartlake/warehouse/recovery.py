@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.entities import BATCH, ZIP
 from cartlake.frames import union_all
 from cartlake.layers.gold import gold_dates, read_gold
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, split_by_keys
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED
 from cartlake.parallel import run_together
 from cartlake.sources.extracts import Extracts
@@ -66,8 +66,9 @@ def _with_arrived_zips(warehouse: Warehouse, waiting: DataFrame, day: date) -> D
     """Fill in the zip of a customer or seller that arrived on ``day``; the row's own batch had none."""
     for party in ("customer", "seller"):
         arrived = warehouse[f"dim_{party}"].where(F.col(FIRST_LOADED) == day).select(f"{party}_id", ZIP)
+        awaited, _ = split_by_keys(arrived, warehouse[WAITING], [f"{party}_id"])
         own_zip = F.coalesce(f"{party}_{ZIP}", ZIP)
-        waiting = lookup(waiting, arrived, f"{party}_id").withColumn(f"{party}_{ZIP}", own_zip).drop(ZIP)
+        waiting = lookup(waiting, awaited, f"{party}_id").withColumn(f"{party}_{ZIP}", own_zip).drop(ZIP)
     return waiting
 
 
@@ -80,7 +81,7 @@ def _load_and_retry(
     waiting = warehouse[WAITING].where(~is_of_day)
     retried = _with_arrived_zips(warehouse, waiting, day).withColumn(FIRST_LOADED, F.lit(day))
     offered = union_all([load.loaded_on_batch_date(gold.where(is_of_day)), retried])
-    resolved = load.resolve_offers(warehouse, offered)
+    resolved = load.resolve_offers(warehouse, offered, spared=load.REPLACED_BY_KEYS)
     # No later delivery can mend an unreadable item id, so such rows do not wait.
     held = resolved.where(IS_REFUSED).dropna(subset="order_item_id").select(BATCH, *FACT.columns)
     released = resolved.where(IS_ACCEPTED).where(~is_of_day)
@@ -98,12 +99,11 @@ def recovery_report(warehouse: Warehouse) -> DataFrame:
     """One row per item that ever waited: since when, until when, and what became of it."""
     _create_tables(warehouse)
     still_waiting = warehouse[WAITING].selectExpr(*FACT.key, f"{BATCH} AS refused_on")
-    items = (
-        union_all([warehouse[RELEASED], still_waiting])
-        .groupBy(*FACT.key)
-        .agg(F.min("refused_on").alias("first_refused"), F.min("ready_on").alias("ready_on"))
-    )
-    return items.join(warehouse[FACT.name], list(FACT.key), "left").selectExpr(
+    waits = union_all([warehouse[RELEASED], still_waiting])
+    dates = (F.min("refused_on").alias("first_refused"), F.min("ready_on").alias("ready_on"))
+    items = waits.groupBy(*FACT.key).agg(*dates)
+    loaded, _ = split_by_keys(warehouse[FACT.name], waits, FACT.key)
+    return items.join(loaded, list(FACT.key), "left").selectExpr(
         *FACT.key,
         "first_refused",
         "ready_on",

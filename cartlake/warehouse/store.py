@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.entities import BATCH
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, split_by_keys
 from cartlake.operators.merge import FIRST_LOADED, LAST_LOADED, apply_revisions, revisions, with_fresh_keys
 from cartlake.sources.scratch import materialize_measured, observed, temporary_scratch
 from cartlake.sources.slices import DatedTable
@@ -90,9 +90,10 @@ class Warehouse(TableSet):
                 parts=F.collect_set("part"),
             )
             revised = apply_revisions(self.read_parts(table.name, seen["parts"]), known, table.key)
+            candidates, unknown = split_by_keys(offered, known, table.key)
             # Unlike an anti-join, this takes the same columns as the join above, and so shares its exchange.
-            matched = offered.join(known.select(*table.key, "revised"), list(table.key), "left")
-            new = matched.where("revised IS NULL").drop("revised")
+            matched = candidates.join(known.select(*table.key, "revised"), list(table.key), "left")
+            new = unknown.unionByName(matched.where("revised IS NULL").drop("revised"))
             inserted = self._write(table, new, revised, seen["parts"])
         return Changes(inserted, seen["updated"], seen["rows"] - seen["updated"])
 
@@ -103,14 +104,16 @@ class Warehouse(TableSet):
 
     def remove(self, table: Table, rows: DataFrame, parts: Collection[int], count: int) -> None:
         """Take out ``count`` stored ``rows``, which lie in ``parts``. Their surrogate keys are not used again."""
-        remaining = self.read_parts(table.name, parts).join(rows, list(table.key), "anti")
+        candidates, untouched = split_by_keys(self.read_parts(table.name, parts), rows, table.key)
+        remaining = untouched.unionByName(candidates.join(rows, list(table.key), "anti"))
         self.append(table.name, remaining.select(*table.stored_columns), replacing=parts)
         self.notes[f"{table.name}.rows"] = self.row_count(table) - count
 
-    def resolve_keys(self, rows: DataFrame, as_of: str = BATCH) -> DataFrame:
+    def resolve_keys(self, rows: DataFrame, as_of: str = BATCH, filtered: Collection[str] = ()) -> DataFrame:
         """Add to gold fact rows the surrogate key of each id and zip that they have.
 
         A key is null where the dimension had no such row by the date in the row's ``as_of`` column.
+        For the ``filtered`` keys, ``rows`` is read twice, so that only the dimension rows it names are shuffled.
         """
         for link in [link for link in FACT.resolved_links if link.gold_column in rows.columns]:
             dimension = TABLES[link.dimension]
@@ -119,6 +122,8 @@ class Warehouse(TableSet):
                 f"{dimension.surrogate_key} AS _key",
                 f"{FIRST_LOADED} AS _since",
             )
+            if link.column in filtered:
+                keys, _ = split_by_keys(keys, rows, [link.gold_column])
             key = f"IF(_since <= {as_of}, _key, NULL) AS {link.column}"
             rows = lookup(rows, keys, link.gold_column).selectExpr("* EXCEPT (_key, _since)", key)
         return rows

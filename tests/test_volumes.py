@@ -1,6 +1,7 @@
 """Jobs move few bytes and give no task a large share, even where nothing is small enough to broadcast."""
 
 import re
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -13,15 +14,18 @@ from cartlake.analytics.revenue import revenue_cube
 from cartlake.entities import PERSON
 from cartlake.layers import star
 from cartlake.models.recommendations import _candidates
-from cartlake.operators.merge import apply_revisions, revisions, with_fresh_keys
+from cartlake.operators.merge import apply_revisions, revisions, with_fresh_keys, with_numbers_for
 from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import materialize
-from cartlake.tables import FACT
+from cartlake.tables import DIM_CUSTOMER, DIM_SELLER, FACT
 from cartlake.warehouse.audit import audit_states
+from cartlake.warehouse.constraints import _duplicates
 from cartlake.warehouse.history import History, backfill_warehouse
 from cartlake.warehouse.load import loaded_on_batch_date, resolve_offers
+from cartlake.warehouse.publication import refresh_warehouse_views
 from cartlake.warehouse.replay import readable_fact
 from cartlake.warehouse.store import Warehouse
+from cartlake.warehouse.views import revenue_by_seller
 from tests.test_scaling import plan_of
 
 
@@ -124,3 +128,51 @@ def test_a_round_of_page_rank_shuffles_the_totals_of_hubs_once(spark, messy_dir)
 def test_the_cube_keeps_no_state_per_member_and_level(spark, stored_dir):
     keys = re.findall(r"Aggregate\(keys?=\[([^]]*)]", plan_of(revenue_cube(spark, stored_dir)))
     assert keys and not any("member#" in key and re.search("level#|grouping_id#", key) for key in keys)
+
+
+def test_order_rows_payments_reviews_and_items_are_each_shuffled_by_order_once(spark, messy_dir):
+    plan = plan_of(History.of_archive(spark, messy_dir)[FACT.name])
+    assert len(re.findall(r"Exchange hashpartitioning\(_?order_id#", plan)) == 4
+
+
+def test_removing_a_row_copies_the_rest_of_its_month_without_a_shuffle(spark, stored_dir, written_plans):
+    warehouse = Warehouse(spark, stored_dir)
+    fact, part = warehouse[FACT.name], warehouse.part(FACT.name)
+    removed = materialize(fact.limit(1), "removed")
+    warehouse.remove(FACT, removed, list(removed.select(part).first()), 1)
+    assert Counter(warehouse[FACT.name].collect()) + Counter(removed.collect()) == Counter(fact.collect())
+    (plan,) = written_plans("/fact_order/")
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+
+
+def test_the_views_share_one_shuffle_of_the_order_ids(spark, stored_dir, tmp_path, written_plans):
+    folder = str(shutil.copytree(stored_dir, tmp_path / "copy"))
+    refresh_warehouse_views(spark, folder)
+    assert sum("order_id:string" in plan for plan in written_plans("")) == 1
+    warehouse = Warehouse(spark, folder)
+    assert Counter(warehouse["vw_seller_performance"].collect()) == Counter(revenue_by_seller(warehouse).collect())
+
+
+def test_numbers_in_place_of_ids_tell_the_same_rows_apart(spark):
+    ids = spark.range(200_000).selectExpr("IF(id < 2, NULL, string(id div 2)) AS id").selectExpr("id", "id AS number")
+    counts = ("count(number)", "count(DISTINCT number)", "count(DISTINCT id, number)")
+    assert with_numbers_for(ids, "number").selectExpr(*counts).first() == (199_998, 99_999, 99_999)
+
+
+def test_the_search_for_duplicates_shuffles_only_the_texts_that_may_repeat(spark, capsys):
+    sellers = spark.range(3010).selectExpr("repeat(md5(string(id % 3000)), 30) AS seller_id")
+    surplus = _duplicates(DIM_SELLER, sellers, DIM_SELLER.key, by=[]).select("violations")
+    assert surplus.collect() == [(10,)]
+    surplus.explain("formatted")
+    units = re.findall(r"ShuffleQueryStage .*sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)
+    assert units and set(units) <= {"B", "KiB"}
+
+
+def test_a_backfill_finds_the_latest_gold_row_of_each_customer_in_one_shuffle(spark, messy_dir):
+    history, expected = History.of_archive(spark, messy_dir), {}
+    for day, customer_id, *values in star.dim_customer(history.extracts.typed).orderBy("ingestion_date").collect():
+        first_loaded = expected[customer_id][-2] if customer_id in expected else day
+        expected[customer_id] = (customer_id, *values, first_loaded, day)
+    customers = history.dimension(DIM_CUSTOMER)
+    assert plan_of(customers).count("Exchange") == 1
+    assert Counter(customers.collect()) == Counter(expected.values())

@@ -51,17 +51,20 @@ def build_gold(
     return built
 
 
-def gold_of_all_dates(extracts: Extracts, only: str | None = None) -> str:
+def gold_of_all_dates(extracts: Extracts, only: str | None = None, numbered: bool = False) -> str:
     """Write the gold snapshots of all dates side by side into a scratch folder, and return that folder.
 
     The archive is read once per table, however many dates it has. If customers and sellers are among
-    the tables, the fact reads them as written.
+    the tables, the fact reads them as written. A ``numbered`` fact has a different ``_row`` in each row,
+    none negative, which spares a load writing the rows down again to number them.
     """
     spark, names = extracts.spark, select_names(star.GOLD_TABLES, only)
     gold_dir, parties = scratch_folder(spark, "gold"), [name for name in names if name in _PARTIES]
 
     def build(name: str, **rules: star.Rule) -> None:
         rows = star.GOLD_TABLES[name](extracts.typed, **rules)
+        if numbered and name == FACT.name:
+            rows = rows.withColumn("_row", F.monotonically_increasing_id())
         rows.write.partitionBy(BATCH).parquet(f"{gold_dir}/{name}", compression=COMPRESSION)
 
     def written(name: str) -> star.Rule:
@@ -77,9 +80,10 @@ def gold_of_all_dates(extracts: Extracts, only: str | None = None) -> str:
     return gold_dir
 
 
-def read_gold(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
-    """A stored gold table, whether it holds one date or a backfill of many."""
-    return spark.read.schema(TABLES[name].gold_schema).parquet(files.literal(f"{gold_dir}/{name}"))
+def read_gold(spark: SparkSession, gold_dir: str, name: str, numbered: bool = False) -> DataFrame:
+    """A stored gold table, whether it holds one date or a backfill of many, with its ``_row`` if ``numbered``."""
+    schema = TABLES[name].gold_schema + (", _row bigint" if numbered else "")
+    return spark.read.schema(schema).parquet(files.literal(f"{gold_dir}/{name}"))
 
 
 def gold_dates(spark: SparkSession, gold_dir: str) -> list[date]:

@@ -10,6 +10,9 @@ from cartlake.frames import union_all
 # The 64-bit words of a key filter, 4 MB in all.
 FILTER_WORDS = 1 << 19
 
+# This many rows with consecutive ids are shuffled to the same task.
+NEIGHBOURS = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
@@ -55,8 +58,14 @@ def with_found(rows: DataFrame, row_id: str, found: Sequence[DataFrame]) -> Data
     """Add to wide ``rows`` the columns of several narrow tables that have at most one row per ``row_id``.
 
     A chain of lookups shuffles the whole row for each. Made on the row's id and one column each, and
-    brought together here, they shuffle it once.
+    brought together here, they shuffle it once. The id is a whole number. Rows with neighbouring ids travel
+    together, so that what they share, such as the order of several items, is compressed on the way.
     """
-    cells = union_all(found)
-    merged = cells.groupBy(row_id).agg(*(F.max(name).alias(name) for name in cells.columns if name != row_id))
-    return rows.join(merged, row_id, "left")
+    cells, run = union_all(found), F.expr(f"coalesce({row_id} div {NEIGHBOURS}, 0)")
+    names = [name for name in cells.columns if name != row_id]
+    filled = cells.dropna(how="all", subset=names).repartition(run)
+    placed = filled.select(run.alias("_run"), F.col(row_id).alias("_found_for"), *names)
+    merged = placed.groupBy("_run", "_found_for").agg(*(F.max(name).alias(name) for name in names))
+    # As a difference, the id stays out of the join's keys, where it would scatter the neighbours again.
+    is_same = (run == F.col("_run")) & F.expr(f"{row_id} - _found_for = 0")
+    return rows.join(merged, is_same, "left").drop("_run", "_found_for")

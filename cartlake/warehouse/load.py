@@ -108,6 +108,12 @@ def load_facts(
         return {day: load_fact(warehouse, resolved.where(F.col(BATCH) == day), day, overwrite) for day in days}
 
 
+def numbered_offers(offered: DataFrame) -> DataFrame:
+    """Write rows down with a unique ``_row``. It is negative, so that they can be offered beside numbered gold."""
+    numbered = offered.selectExpr("*", "-1 - monotonically_increasing_id() AS _row")
+    return materialize(numbered, "offered", compression=COMPRESSION)
+
+
 def resolve_offers(
     warehouse: Warehouse, offered: DataFrame, partitioned_by: str | None = None, spared: Sequence[str] = ()
 ) -> DataFrame:
@@ -115,9 +121,9 @@ def resolve_offers(
 
     ``has_rivals`` is true where the same load may have another row for the item, and otherwise null.
     The ``spared`` columns are kept in those rows and in refused ones. Elsewhere they may be null.
+    Rows that are already stored with a unique number, ``_row``, are not written down first to get one.
     """
-    numbered = offered.selectExpr("*", "monotonically_increasing_id() AS _row")
-    rows = materialize(numbered, "offered", compression=COMPRESSION)
+    rows = offered if "_row" in offered.columns else numbered_offers(offered)
     found = {}
     for column, gold_column, _ in FACT.resolved_links:
         # Spark adds this filter to only one of a lookup's two uses below, which then could not share its shuffle.

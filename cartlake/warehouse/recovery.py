@@ -51,11 +51,15 @@ def _create_tables(warehouse: Warehouse) -> None:
 
 
 def _load_dates(
-    warehouse: Warehouse, gold_dir: str, days: Sequence[date], overwrite: Sequence[str] | None = None
+    warehouse: Warehouse,
+    gold_dir: str,
+    days: Sequence[date],
+    overwrite: Sequence[str] | None = None,
+    numbered: bool = False,
 ) -> dict[date, list[LoadResult]]:
     _create_tables(warehouse)
     results = load.load_dimensions(warehouse, gold_dir, days)
-    gold = read_gold(warehouse.spark, gold_dir, FACT.name)
+    gold = read_gold(warehouse.spark, gold_dir, FACT.name, numbered)
     for day in days:
         with temporary_scratch(warehouse.spark):
             results[day].append(_load_and_retry(warehouse, gold, day, overwrite))
@@ -80,6 +84,8 @@ def _load_and_retry(
     # Waiting rows of this very date are left out, so that running a date again does not hold them twice.
     waiting = warehouse[WAITING].where(~is_of_day)
     retried = _with_arrived_zips(warehouse, waiting, day).withColumn(FIRST_LOADED, F.lit(day))
+    if "_row" in gold.columns:
+        retried = load.numbered_offers(retried)
     offered = union_all([load.loaded_on_batch_date(gold.where(is_of_day)), retried])
     resolved = load.resolve_offers(warehouse, offered, spared=load.REPLACED_BY_KEYS)
     # No later delivery can mend an unreadable item id, so such rows do not wait.
@@ -124,7 +130,7 @@ def warehouse_late_item_recovery(
     five sales entities are loaded into the warehouse in ``store_dir``.
     """
     warehouse = open_warehouse(spark, store_dir)
-    with temporary_gold(Extracts(spark, data_dir, SALES)) as (gold_dir, dates):
-        _load_dates(warehouse, gold_dir, dates)
+    with temporary_gold(Extracts(spark, data_dir, SALES), numbered=True) as (gold_dir, dates):
+        _load_dates(warehouse, gold_dir, dates, numbered=True)
     warehouse.commit()
     return recovery_report(warehouse)

@@ -44,11 +44,13 @@ def open_warehouse(spark: SparkSession, store_dir: str | None) -> Warehouse:
 
 
 @contextmanager
-def temporary_gold(extracts: Extracts, only: str | None = None) -> Iterator[tuple[str, list[date]]]:
+def temporary_gold(
+    extracts: Extracts, only: str | None = None, numbered: bool = False
+) -> Iterator[tuple[str, list[date]]]:
     """What a replay works from: a folder with the gold of all dates, and those dates, oldest first."""
     spark = extracts.spark
     with temporary_scratch(spark):
-        gold_dir, dates = run_together(spark, lambda: gold_of_all_dates(extracts, only), extracts.dates)
+        gold_dir, dates = run_together(spark, lambda: gold_of_all_dates(extracts, only, numbered), extracts.dates)
         yield gold_dir, dates
 
 

@@ -4,15 +4,18 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.layers import star
 from cartlake.layers.gold import gold_of_all_dates, read_gold
+from cartlake.operators.joins import with_found
 from cartlake.sources.extracts import Extracts
 from cartlake.tables import DIM_SELLER, FACT
 from cartlake.warehouse import load
 from cartlake.warehouse.history import backfill_warehouse
+from cartlake.warehouse.recovery import warehouse_late_item_recovery
 from cartlake.warehouse.store import Warehouse
-from tests.archives import DAY_1, combined, sale
+from tests.archives import DAY_1, DAY_2, combined, sale
 from tests.test_scaling import NO_BROADCASTS
 
 
@@ -63,3 +66,26 @@ def test_the_gold_fact_reads_the_customers_that_were_written_beside_it(spark, me
     assert Counter(found.select(expected.columns).collect()) == Counter(expected.collect())
     (plan,) = written_plans(f"/{FACT.name}")
     assert "customer_unique_id" not in plan
+
+
+def test_neighbouring_rows_stay_together_while_found_values_are_added(spark, many_partitions):
+    rows = spark.range(-800, 800)
+    halves = rows.selectExpr("id", "IF(id % 2 = 0, id div 2, NULL) AS half")
+    thirds = rows.where("id % 3 = 0").selectExpr("id", "id div 3 AS third")
+    found = sorted(with_found(rows, "id", [halves, thirds]).withColumn("task", F.spark_partition_id()).collect())
+    expected = [(n, None if n % 2 else n // 2, None if n % 3 else n // 3) for n in range(-800, 800)]
+    assert [row[:3] for row in found] == expected
+    assert len({row.task for row in found}) > 1
+    assert sum(row.task != following.task for row, following in zip(found, found[1:])) < len(found) / 10
+
+
+def test_a_replay_with_recovery_writes_down_only_the_waiting_rows_to_number_them(
+    spark, configure, archive_dir, written_plans
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    story = combined(
+        sale(DAY_1, "early", without=["product"], product_id="late"), sale(DAY_2, "punctual", product_id="late")
+    )
+    report = warehouse_late_item_recovery(spark, archive_dir(story))
+    assert report.collect() == [("early", 1, DAY_1, DAY_2, 31, "recovered")]
+    assert not any("/gold-" in plan for plan in written_plans("/offered-"))

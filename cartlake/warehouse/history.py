@@ -230,16 +230,31 @@ class _KeyedHistory(History):
     def _keyed(self, rows: DataFrame, party: str, wanted: Collection[str]) -> DataFrame:
         if self.orders is not None:
             rows, _ = split_by_keys(rows, self.orders, ["order_id"])
-        party_id, dimension = f"{party}_id", f"dim_{party}"
-        parties = self.warehouse[dimension].selectExpr(party_id, f"{party}_key AS _key", f"{FIRST_LOADED} AS _since")
-        keys = [f"IF(_since <= {BATCH}, _key, NULL) AS {party}_key"]
+        party_id, dimension = f"{party}_id", self.warehouse[f"dim_{party}"]
+        parties = dimension.withColumnsRenamed({party_id: "_id", f"{party}_key": "_number", FIRST_LOADED: "_first"})
+        keys = [f"IF(_first <= {BATCH}, _number, NULL) AS {party}_key"]
         if (location := f"{party}_location_key") in wanted:
-            batches = star.GOLD_TABLES[dimension](self.extracts.typed)
-            located = self.warehouse.resolve_keys(batches.selectExpr(f"{party_id} _id", BATCH, f"{ZIP} {party}_{ZIP}"))
-            places = F.map_from_entries(F.collect_list(F.struct(BATCH, location))).alias("_places")
-            parties = parties.join(located.groupBy(F.col("_id").alias(party_id)).agg(places), party_id, "left")
+            is_whole_customer_base = party == "customer" and self.orders is None
+            parties = self._placed_customers(parties) if is_whole_customer_base else self._placed(parties, party)
             keys.append(f"_places[{BATCH}] AS {location}")
-        return lookup(rows, parties, party_id).selectExpr(*rows.columns, *keys)
+        return lookup(rows, parties.withColumnRenamed("_id", party_id), party_id).selectExpr(*rows.columns, *keys)
+
+    def _placed(self, parties: DataFrame, party: str, source: star.TypedSource | None = None) -> DataFrame:
+        """Stored parties with ``_places``: the location key that each of their batches gave them."""
+        batches = star.GOLD_TABLES[f"dim_{party}"](source or self.extracts.typed)
+        located = self.warehouse.resolve_keys(batches.selectExpr(f"{party}_id _id", BATCH, f"{ZIP} {party}_{ZIP}"))
+        places = F.map_from_entries(F.collect_list(F.struct(BATCH, f"{party}_location_key"))).alias("_places")
+        return parties.select("_id", "_number", "_first").join(located.groupBy("_id").agg(places), "_id", "left")
+
+    def _placed_customers(self, customers: DataFrame) -> DataFrame:
+        """Like ``_placed``. A customer of a single batch is stored with its zip, so only the others are worked out."""
+        is_single = F.expr(f"_first <=> {LAST_LOADED}")
+        single, repeated = customers.where(is_single), customers.where(~is_single)
+        located = self.warehouse.resolve_keys(single.withColumnRenamed(ZIP, CUSTOMER_ZIP), as_of="_first")
+        placed = located.selectExpr("_id", "_number", "_first", "map(_first, customer_location_key) AS _places")
+        ids = repeated.selectExpr("_id AS customer_id")
+        delivered, _ = split_by_keys(self.extracts.typed("customer"), ids, ["customer_id"])
+        return placed.unionByName(self._placed(repeated, "customer", lambda _: delivered))
 
 
 def keyed_final_items(extracts: Extracts, warehouse: Warehouse, since: date | None = None) -> DataFrame:

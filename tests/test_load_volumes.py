@@ -12,7 +12,7 @@ from cartlake.operators.joins import with_found
 from cartlake.sources.extracts import Extracts
 from cartlake.tables import DIM_SELLER, FACT
 from cartlake.warehouse import load
-from cartlake.warehouse.history import backfill_warehouse
+from cartlake.warehouse.history import backfill_warehouse, keyed_final_items
 from cartlake.warehouse.recovery import warehouse_late_item_recovery
 from cartlake.warehouse.store import Warehouse
 from tests.archives import DAY_1, DAY_2, combined, sale
@@ -89,3 +89,23 @@ def test_a_replay_with_recovery_writes_down_only_the_waiting_rows_to_number_them
     report = warehouse_late_item_recovery(spark, archive_dir(story))
     assert report.collect() == [("early", 1, DAY_1, DAY_2, 31, "recovered")]
     assert not any("/gold-" in plan for plan in written_plans("/offered-"))
+
+
+def test_a_backfill_works_out_the_batches_of_repeated_customers_only(spark, archive_dir, tmp_path, capsys):
+    elsewhere = {"customer_zip_code_prefix": "00002", "geolocation_zip_code_prefix": "00002"}
+    story = combined(
+        sale(DAY_1, "before_moving"),
+        sale(DAY_2, "after_moving", **elsewhere),
+        sale(DAY_1, "listed", customer_id="once"),
+        sale(DAY_2, "unlisted", without=["customer"], customer_id="once"),
+        {"customer": [sale(DAY_1, customer_id=f"idle{n}")["customer"][0] for n in range(1000)]},
+    )
+    extracts = Extracts(spark, archive_dir(story))
+    warehouse = backfill_warehouse(extracts, str(tmp_path))
+    zips = dict(warehouse["dim_location"].select("location_key", "zip_code_prefix").collect())
+    items = keyed_final_items(extracts, warehouse)
+    found = {row.order_id: zips.get(row.customer_location_key) for row in items.collect()}
+    assert found == {"before_moving": "00001", "after_moving": "00002", "listed": "00001", "unlisted": None}
+    items.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 3000

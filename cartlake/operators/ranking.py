@@ -84,12 +84,25 @@ def tile_ends(row_count: int, tiles: int) -> list[int]:
 
 
 def _last_rows_of_tiles(rows: DataFrame, measures: Sequence[Column], tie_break: str, tiles: int) -> list[Row]:
-    """The ``value`` and ``tie`` at which each tile of each ``measure`` ends, found by one shared sort."""
+    """The ``value`` and ``tie`` at which each tile of each ``measure`` ends.
+
+    Counts per value show at which values the tiles end. Only the rows with those are sorted by their ties.
+    """
     entries = [F.struct(F.lit(n).alias("measure"), value.alias("value")) for n, value in enumerate(measures)]
     stacked = rows.select(F.inline(F.array(*entries)), F.col(tie_break).alias("tie"))
-    placed, total = with_places(stacked, ["measure", "value", F.asc_nulls_last("tie")])
-    row_count = total // len(measures)
-    places = [n * row_count + end for n in range(len(measures)) for end in tile_ends(row_count, tiles)]
+    row_count = rows.count()
+    ends = [n * row_count + end for n in range(len(measures)) for end in tile_ends(row_count, tiles)]
+    if not ends:
+        return []
+    totals = with_running_total(stacked.groupBy("measure", "value").count(), ["measure", "value"], "count")
+    spans = totals.selectExpr("bigint(running_total) - count AS before", "count", "measure", "value")
+    cuts = spans.where(" OR ".join(f"{end} - before BETWEEN 1 AND count" for end in ends)).collect()
+    is_at_cut, places, kept = F.lit(False), [], 0
+    for before, count, measure, value in sorted(cuts):
+        is_at_cut |= (F.col("measure") == measure) & (F.col("value") == value)
+        places += [kept + end - before for end in ends if before < end <= before + count]
+        kept += count
+    placed, _ = with_places(stacked.where(is_at_cut), ["measure", "value", F.asc_nulls_last("tie")])
     return placed.where(F.col("place").isin(places)).collect()
 
 

@@ -2,14 +2,18 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cartlake.layers import star
 from cartlake.layers.gold import gold_of_all_dates, read_gold
 from cartlake.operators.joins import with_found
+from cartlake.operators.ranking import with_tiles
 from cartlake.sources.extracts import Extracts
+from cartlake.sources.scratch import scratch_folder, temporary_scratch
 from cartlake.tables import DIM_SELLER, FACT
 from cartlake.warehouse import load
 from cartlake.warehouse.history import backfill_warehouse, keyed_final_items
@@ -109,3 +113,17 @@ def test_a_backfill_works_out_the_batches_of_repeated_customers_only(spark, arch
     items.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
     assert 0 < sum(map(float, shuffled)) < 3000
+
+
+def scratch_footers(spark) -> list[pq.FileMetaData]:
+    folder = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
+    return [pq.read_metadata(path) for path in folder.rglob("*.parquet")]
+
+
+def test_tiles_sort_only_the_ids_that_tie_where_a_tile_ends(spark, many_partitions):
+    rows = spark.range(5003).selectExpr("md5(string(id)) AS id", "id % 97 AS days", "decimal(id % 701) / 4 AS spend")
+    expected = rows.selectExpr("*", *(f"ntile(5) OVER (ORDER BY {by}, id)" for by in ("days", "spend DESC")))
+    with temporary_scratch(spark):
+        found = with_tiles(rows, {"recent": F.col("days"), "rich": -F.col("spend")}, "id", 5)
+        assert sorted(found.collect()) == sorted(expected.collect())
+        assert 0 < sum(footer.num_rows for footer in scratch_footers(spark) if "tie" in footer.schema.names) < 500

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
+from cartlake.tables import COMPRESSION
 
 Order = Sequence[Column | str]
 
@@ -24,7 +25,8 @@ _TOTAL_TYPE = "decimal(36,2)"
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = f"(monotonically_increasing_id() & {_POSITION_MASK}) + 1 AS _position"
-    return materialize(ranged.selectExpr("*", "spark_partition_id() AS _range", position), "ranges")
+    numbered = ranged.selectExpr("*", "spark_partition_id() AS _range", position)
+    return materialize(numbered, "ranges", compression=COMPRESSION)
 
 
 def _range_totals(ranges: DataFrame, *totals: Column) -> list[list]:

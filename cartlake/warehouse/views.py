@@ -12,7 +12,7 @@ from cartlake.layers.star import UNTRANSLATED
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import with_tiles
 from cartlake.sources.scratch import materialize
-from cartlake.tables import Star
+from cartlake.tables import COMPRESSION, Star
 from cartlake.warehouse.history import REPORT_DATE, open_star
 
 AMOUNTS = ("price", "freight_value")
@@ -121,7 +121,7 @@ def rfm_measures(star: Star, as_of: date) -> DataFrame:
         F.count_distinct("order_id").alias("frequency"),
         gross_revenue().alias("monetary"),
     )
-    return materialize(measures, "people")
+    return materialize(measures, "people", compression=COMPRESSION)
 
 
 def rfm_orderings() -> dict[str, Column]:

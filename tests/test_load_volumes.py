@@ -19,6 +19,7 @@ from cartlake.warehouse import load
 from cartlake.warehouse.history import backfill_warehouse, keyed_final_items
 from cartlake.warehouse.recovery import warehouse_late_item_recovery
 from cartlake.warehouse.store import Warehouse
+from cartlake.warehouse.views import customer_rfm
 from tests.archives import DAY_1, DAY_2, combined, sale
 from tests.test_scaling import NO_BROADCASTS
 
@@ -127,3 +128,10 @@ def test_tiles_sort_only_the_ids_that_tie_where_a_tile_ends(spark, many_partitio
         found = with_tiles(rows, {"recent": F.col("days"), "rich": -F.col("spend")}, "id", 5)
         assert sorted(found.collect()) == sorted(expected.collect())
         assert 0 < sum(footer.num_rows for footer in scratch_footers(spark) if "tie" in footer.schema.names) < 500
+
+
+def test_the_people_behind_the_scores_are_kept_with_a_codec_that_shrinks_ids(spark, messy_dir):
+    with temporary_scratch(spark):
+        customer_rfm(spark, messy_dir)
+        filled = [footer for footer in scratch_footers(spark) if footer.num_rows]
+    assert {footer.row_group(0).column(0).compression for footer in filled} == {"ZSTD"}

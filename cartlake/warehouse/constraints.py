@@ -43,8 +43,15 @@ def _duplicates(table: Table, rows: DataFrame, key: Sequence[str], by: Sequence[
         # Text is long, so its hashes are counted first. Only keys whose hash repeats are compared in full.
         hashed = keyed.withColumn("_digest", F.xxhash64(*by, *key))
         keyed, _ = split_by_keys(hashed, hashed.groupBy("_digest").count().where("count > 1"), ["_digest"])
-    copies = keyed.groupBy(*by, *key).count()
-    surplus = copies.groupBy(*by).agg(F.sum(F.col("count") - 1).alias("violations"))
+    if list(key) == [table.surrogate_key]:
+        # Surrogate keys lie close together, so 64 of them share a row, in which each sets a bit of its own.
+        number = f"bigint({table.surrogate_key})"
+        groups = keyed.groupBy(*by, F.expr(f"shiftright({number}, 6)"))
+        distinct = f"bit_count(bit_or(shiftleft(1L, int({number} & 63))))"
+    else:
+        groups, distinct = keyed.groupBy(*by, *key), "1"
+    copies = groups.agg(F.expr(f"count(*) - {distinct} AS surplus"))
+    surplus = copies.groupBy(*by).agg(F.sum("surplus").alias("violations"))
     return _labelled(surplus, table_name=table.name, column_name=key[-1], rule="duplicate")
 
 

@@ -16,6 +16,7 @@ from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder, temporary_scratch
 from cartlake.tables import DIM_SELLER, FACT
 from cartlake.warehouse import load
+from cartlake.warehouse.constraints import _duplicates
 from cartlake.warehouse.history import backfill_warehouse, keyed_final_items
 from cartlake.warehouse.recovery import warehouse_late_item_recovery
 from cartlake.warehouse.store import Warehouse
@@ -135,3 +136,12 @@ def test_the_people_behind_the_scores_are_kept_with_a_codec_that_shrinks_ids(spa
         customer_rfm(spark, messy_dir)
         filled = [footer for footer in scratch_footers(spark) if footer.num_rows]
     assert {footer.row_group(0).column(0).compression for footer in filled} == {"ZSTD"}
+
+
+def test_doubled_surrogate_keys_are_counted_without_shuffling_each_key(spark, capsys):
+    numbers = spark.range(-10_000, 10_000).union(spark.range(-70, 70)).union(spark.range(63, 65))
+    surplus = _duplicates(DIM_SELLER, numbers.toDF("seller_key"), ["seller_key"], by=[]).select("violations")
+    assert surplus.collect() == [(142,)]
+    surplus.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 2000

@@ -66,15 +66,23 @@ def _pointers(fact: DataFrame, targets: dict[str, str], sql_type: str, by: Seque
 
 
 def orphan_counts(star: Tables, links: Sequence[Link]) -> DataFrame:
-    """Per ``column_name`` that has any, the stored fact rows whose key is missing from its dimension."""
-    targets = {link.column: link.dimension for link in links}
-    keys = union_all(
-        star[name].selectExpr(f"'{name}' AS dimension", f"bigint({TABLES[name].primary_key}) AS value")
-        for name in dict.fromkeys(targets.values())
+    """Per ``column_name`` that has any, the stored fact rows whose key is missing from its dimension.
+
+    Keys and the values that point to them meet in one aggregate, so a hot value is reduced before the shuffle.
+    """
+    dimensions = list(dict.fromkeys(link.dimension for link in links))
+    targets = {link.column: dimensions.index(link.dimension) for link in links}
+    cells = ", ".join(f"'{name}', {dimension}, bigint({name})" for name, dimension in targets.items())
+    pointers = star[FACT.name].selectExpr(f"stack({len(targets)}, {cells}) AS (column_name, dimension, value)")
+    keys = (
+        star[name].selectExpr(f"{number} AS dimension", f"bigint({TABLES[name].primary_key}) AS value")
+        for number, name in enumerate(dimensions)
     )
-    pointers = _pointers(star[FACT.name], targets, "bigint", by=[])
-    orphans = pointers.join(keys, ["value", "dimension"], "left_anti")
-    return orphans.groupBy("column_name").agg(F.sum("count").alias("violations"))
+    values = union_all([pointers.dropna(), *keys]).groupBy("value", "dimension")
+    counts = (F.expr(f"count_if(column_name = '{name}') AS {name}") for name in targets)
+    orphans = values.agg(F.expr("bool_or(column_name IS NULL) AS is_key"), *counts).where("NOT is_key")
+    totals = orphans.agg(*(F.sum(name).alias(name) for name in targets))
+    return totals.unpivot([], list(targets), "column_name", "violations").where("violations > 0")
 
 
 def _gold_orphans(gold: Tables) -> DataFrame:

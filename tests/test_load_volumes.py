@@ -16,13 +16,13 @@ from cartlake.sources.extracts import Extracts
 from cartlake.sources.scratch import scratch_folder, temporary_scratch
 from cartlake.tables import DIM_SELLER, FACT
 from cartlake.warehouse import load
-from cartlake.warehouse.constraints import _duplicates
+from cartlake.warehouse.constraints import _duplicates, orphan_counts
 from cartlake.warehouse.history import backfill_warehouse, keyed_final_items
 from cartlake.warehouse.recovery import warehouse_late_item_recovery
 from cartlake.warehouse.store import Warehouse
 from cartlake.warehouse.views import customer_rfm
 from tests.archives import DAY_1, DAY_2, combined, sale
-from tests.test_scaling import NO_BROADCASTS
+from tests.test_scaling import NO_BROADCASTS, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -145,3 +145,17 @@ def test_doubled_surrogate_keys_are_counted_without_shuffling_each_key(spark, ca
     surplus.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
     assert 0 < sum(map(float, shuffled)) < 2000
+
+
+def test_keys_and_the_values_that_point_to_them_meet_in_one_shuffle(spark):
+    fact = spark.range(100).selectExpr(
+        "id % 10 AS customer_location_key", "IF(id < 93, NULL, id) AS seller_location_key", "id % 9 AS seller_key"
+    )
+    tables = {
+        FACT.name: fact,
+        "dim_location": spark.range(17).selectExpr("IF(id < 16, id % 8, NULL) AS location_key"),
+        "dim_seller": spark.range(100).toDF("seller_key"),
+    }
+    orphans = orphan_counts(tables, [link for link in FACT.links if link.column in fact.columns])
+    assert plan_of(orphans).count("Exchange hashpartitioning") == 1
+    assert dict(orphans.collect()) == {"customer_location_key": 20, "seller_location_key": 7}
